@@ -1,0 +1,33 @@
+"""Backfilling a stream from a table of past rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetmeter.filesystem import FileSystem
+from fleetmeter.sources.tables import stream_table
+from fleetmeter.streaming.base import Stream
+
+DELIVERIES = 3
+
+
+def replay(stream: Stream, history: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Feed a new stream its history in order of arrival, and return its result.
+
+    The rows are cut into deliveries of about equal size, which land one by one in the stream's
+    `landing` folder. After each the stream catches up and stops, as a scheduled run would. Live files
+    can follow in the same folder.
+    """
+    files = FileSystem(stream.spark)
+    staging, landing = f"{stream.folder}/staging", f"{stream.folder}/landing"
+
+    rows = history.where(stream.needs()).withColumn("arrival", F.unix_seconds(stream.arrival_column))
+    cuts = rows.approxQuantile("arrival", [share / deliveries for share in range(1, deliveries)], 0.01)
+    delivery = sum(((F.col("arrival") > cut).cast("int") for cut in cuts), F.lit(0))
+    rows.withColumn("delivery", delivery).drop("arrival").write.partitionBy("delivery").parquet(staging)
+
+    files.make_folder(landing)
+    for number in range(deliveries):
+        if files.exists(staged := f"{staging}/delivery={number}"):
+            files.move(staged, f"{landing}/history-{number}")
+            stream.start(stream_table(stream.spark, landing, stream.source_table)).awaitTermination()
+    return stream.result()
