@@ -40,6 +40,11 @@ class FileSystem:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
+    def file_count(self, path: str) -> int:
+        """The number of files at or below a path."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getFileCount()
+
     def make_folder(self, folder: str) -> None:
         system, location = self._locate(folder)
         system.mkdirs(location)

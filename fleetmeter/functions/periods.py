@@ -7,14 +7,14 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.text import captured, matches, trimmed
+from fleetmeter.functions.text import captured, matches
 
 HALF_HOUR = 1_800
 DAY = 86_400
 
 _ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)"
-_YEAR_FIRST = r"\A(\d{4})[-/]?(0[1-9]|1[0-2])"
-_MONTH_FIRST = r"\A(0?[1-9]|1[0-2])/\d\d?/(\d{4})(?: |\z)"
+_YEAR_FIRST = r"\d{4}[-/]?(?:0[1-9]|1[0-2])"
+_MONTH_FIRST = r"(?:0?[1-9]|1[0-2])/\d\d?/\d{4}(?= |\s*+\z)"
 
 
 def as_utc(time: datetime) -> datetime:
@@ -97,9 +97,14 @@ def rearranged_time(text: Column, pattern: str, iso_layout: str) -> Column:
     return F.when(matches(text, pattern), iso_time(F.regexp_replace(text, pattern, iso_layout)))
 
 
-def year_and_month(text: Column) -> tuple[Column, Column]:
-    """The year and month of a date that starts `YYYYMM`, `YYYY-MM`, `YYYY/MM` or `M/D/YYYY`."""
-    text = trimmed(text)
-    year = F.coalesce(captured(text, _YEAR_FIRST, 1), captured(text, _MONTH_FIRST, 2))
-    month = F.coalesce(captured(text, _YEAR_FIRST, 2), captured(text, _MONTH_FIRST, 1))
+def leading_date(text: Column) -> Column:
+    """The `YYYYMM`, `YYYY-MM`, `YYYY/MM` or `M/D/YYYY` that a text starts with; null if there is none."""
+    return captured(text, rf"\A\s*+({_YEAR_FIRST}|{_MONTH_FIRST})")
+
+
+def year_and_month(date_text: Column) -> tuple[Column, Column]:
+    """The year and the month of a `leading_date`."""
+    month_first = F.instr(date_text, "/").isin(2, 3)
+    year = F.when(month_first, F.substring(date_text, -4, 4)).otherwise(F.substring(date_text, 1, 4))
+    month = F.when(month_first, F.substring_index(date_text, "/", 1)).otherwise(F.substring(date_text, -2, 2))
     return year.cast("int"), month.cast("int")

@@ -17,12 +17,14 @@ def load_aws_usage(spark: SparkSession, source: str, output: str, table: str) ->
 
     A delivery holds whole periods. It replaces those, adds new ones and leaves all others in place.
     """
-    delivery = _read_delivery(spark, source)
-    location = FileSystem(spark).qualified(Output(output).path("aws_usage"))
+    delivery, files = _read_delivery(spark, source), FileSystem(spark)
+    location = files.qualified(Output(output).path("aws_usage"))
     _register(spark, table, location, delivery.schema)
-    # Rebalancing gives each period few, evenly sized files, and splits a period that dwarfs the others.
-    writer = delivery.hint("rebalance", *PERIOD).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(location, mode="overwrite", partitionBy=list(PERIOD))
+    if not files.matches(f"{source}/year=*/month=*"):
+        # Files that mix periods would each leave a sliver in every folder. Rebalancing gives evenly
+        # sized files instead, and splits a period that dwarfs the others.
+        delivery = delivery.hint("rebalance", *PERIOD)
+    delivery.write.option("partitionOverwriteMode", "dynamic").parquet(location, "overwrite", list(PERIOD))
     spark.catalog.recoverPartitions(table)
     return catalog.billing_periods(spark.table(table))
 
@@ -32,7 +34,7 @@ def merge_legacy_reports(spark: SparkSession, source: str, output: str, line_tab
     reports = open_csv(spark, [f"{source.rstrip('/')}/{catalog.PERIOD_FOLDERS}"], line_table)
     columns = materialize(catalog.header_columns(reports)).frame
     schema = catalog.merged_schema(columns)
-    records = catalog.merged_records(reports, schema).hint("rebalance", *PERIOD)
+    records = catalog.merged_records(reports, schema)
     return catalog.profile_columns(Output(output).table("aws_legacy", records, PERIOD), schema, columns)
 
 

@@ -31,6 +31,11 @@ def count_running_instances(spark: SparkSession, source: str, output: str) -> Da
     return counts.frame
 
 
+def flatten_instance_listing(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Store the nested JSON pages of an instance listing as a table with one row per instance."""
+    return Output(output).table("listed_instances", inventory.flatten_listing(read_documents(spark, source, "ec2_page")))
+
+
 def check_tags(spark: SparkSession, instances: str, output: str) -> DataFrame:
     """Write a notice for each instance that lacks the AutoStop tag or has no tag besides its name."""
     return Output(output).table("tag_notices", inventory.tag_findings(read_table(spark, instances, "ec2_instances")))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetmeter.errors import JobError, NoUsableRecordsError
 from fleetmeter.functions.machines import GCP_SHARED_CORE_VCPUS
-from fleetmeter.jobs.vendor_report import read_report, write_report
-from fleetmeter.plans import azure_usage, vcpus
+from fleetmeter.jobs.vendor_report import write_report
+from fleetmeter.plans import azure_usage, vcpu_files, vcpus
 from fleetmeter.plans.vendor_report import VendorReport
 from fleetmeter.sinks.output import Output, for_export
 from fleetmeter.sources.azure_sizes import read_size_entries
@@ -142,7 +142,9 @@ def _azure_totals(exports: CsvFiles, sku_list: str | None, size_map: str | None,
 
 
 def _report(spark: SparkSession, folder: Output, name: str, *long_files: str) -> VendorReport:
-    report = read_report(open_csv(spark, [folder.path(long_file) for long_file in long_files]))
+    report = VendorReport.of(vcpu_files.usable_records(folder.read_csv(spark, long_files, vcpus.LONG_SCHEMA)))
+    if not report.sums.rows:
+        raise NoUsableRecordsError("no exported group has any vCPU-hours")
     write_report(report, Output(folder.path(name)))
     return report
 

@@ -1,6 +1,7 @@
 """A stored EC2 vCPU table that stays right when line items arrive late or are corrected."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ class AwsVcpuStore:
         rows = vcpus.aws_usage_rows(line_items, Months.completed(run_date)).withColumns(
             {"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)}
         )
-        months = self.machines.merge(rows, lambda both: vcpus.aws_machines(both, also=seen), delivery)
+        self.machines.accumulate(rows, partial(vcpus.aws_machines, also=seen), delivery)
+        months = self.machines.ahead_of(self.groups)
         self.groups.replace(months, vcpus.aws_groups(self.machines.read(months), also=seen), delivery)
 
     def read(self) -> DataFrame:

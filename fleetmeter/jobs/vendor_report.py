@@ -47,20 +47,14 @@ def build_vendor_report(
 ) -> DataFrame:
     """Build the five report tables from long vCPU files, and summarise the run."""
     files, folder = open_csv(spark, patterns, line_table), Output(output)
-    report = read_report(files)
-    sheet_rows, _ = concurrently(spark, partial(write_report, report, folder), partial(_set_aside, files, folder))
-    sheets = F.map_from_arrays(F.lit(list(sheet_rows)), F.lit(list(sheet_rows.values())).cast("array<bigint>"))
-    return report.coverage().select(F.explode(sheets).alias("sheet", "sheet_rows"), "*")
-
-
-def read_report(files: CsvFiles) -> VendorReport:
-    """Sum up the files' records, or fail before anything is written if there are none."""
     report = VendorReport.of(vcpu_files.load_records(files))
     if not report.sums.rows:
         refused = vcpu_files.refused_files(files).take(LOGGED_NOTICES)
         reasons = "".join(f"; {path} lacks {columns}" for path, columns in refused)
-        raise NoUsableRecordsError(f"the long vCPU files hold no usable record{reasons}")
-    return report
+        raise NoUsableRecordsError(f"no usable record in {', '.join(patterns)}{reasons}")
+    sheet_rows, _ = concurrently(spark, partial(write_report, report, folder), partial(_set_aside, files, folder))
+    sheets = F.map_from_arrays(F.lit(list(sheet_rows)), F.lit(list(sheet_rows.values())).cast("array<bigint>"))
+    return report.coverage().select(F.explode(sheets).alias("sheet", "sheet_rows"), "*")
 
 
 def write_report(report: VendorReport, folder: Output) -> dict[str, int]:

@@ -1,6 +1,5 @@
 """Attaching a table with one row per key to a large table whose keys may be very uneven."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -10,17 +9,18 @@ from pyspark.sql import functions as F
 
 from fleetmeter.workspace import materialize
 
+BROADCAST_LIMIT_SETTING = "spark.fleetmeter.broadcastLimitBytes"
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+# Above Spark's own threshold, because the sizes compared with it are measured and not estimated.
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+ROW_OVERHEAD_BYTES = 32
 
 
-def size_in_bytes() -> Column:
-    """An aggregate that overstates, rather than understates, the memory that a frame's rows need."""
-    return F.expr("coalesce(sum(octet_length(to_json(struct(*))) + 32), 0)")
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a lookup may have to be broadcast; negative if the session forbids broadcasts."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 @dataclass(frozen=True)
@@ -32,13 +32,15 @@ class Lookup:
 
     @classmethod
     def measure(cls, frame: DataFrame) -> Self:
-        stored = materialize(frame, size=size_in_bytes())
+        """Compute the table once, taking the length of its rows as JSON for their size."""
+        size = F.expr(f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}), 0)")
+        stored = materialize(frame, size=size)
         return cls(stored.frame, stored.measures["size"])
 
     def attach(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join the lookup to `facts` (`inner` or `left`).
+        """Join the lookup to `facts` (`inner`, `left` or `left_semi`).
 
-        Within the broadcast threshold the facts are not shuffled at all. Beyond it, the heaviest keys
+        Within the broadcast limit the facts are not shuffled at all. Beyond it, the heaviest keys
         are split over as many tasks as their share of the rows calls for.
         """
         if self.size_bytes <= broadcast_limit(facts.sparkSession):

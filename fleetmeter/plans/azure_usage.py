@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.machines import azure_family, azure_vendor
 from fleetmeter.functions.pairs import value_of
-from fleetmeter.functions.periods import Months, year_and_month
+from fleetmeter.functions.periods import Months, leading_date, year_and_month
 from fleetmeter.functions.text import integer, non_empty, number, or_default, trimmed, truncated_number
 from fleetmeter.operators.lookup import Lookup
 from fleetmeter.operators.parsing import evaluate_once, with_json_object
@@ -138,8 +138,9 @@ def _export_lines(exports: CsvFiles, fields: Sequence[str]) -> DataFrame:
 
 
 def _with_month_and_hours(records: DataFrame) -> DataFrame:
+    dated = evaluate_once(records, usage_date=leading_date(F.col("usage_date")))
     year, month = year_and_month(F.col("usage_date"))
-    return evaluate_once(records, year=year, month=month, hours=number(F.col("quantity")))
+    return evaluate_once(dated, year=year, month=month, hours=number(F.col("quantity")))
 
 
 def _metered_vms(exports: CsvFiles, months: Months, fields: Sequence[str]) -> DataFrame:
@@ -172,20 +173,16 @@ def _with_size_and_vcpus(records: DataFrame, info: Column) -> DataFrame:
     sizes = [f"size_{at}" for at in range(len(SIZE_FIELDS))]
     counts = [f"count_{at}" for at in range(len(VCPU_FIELDS))]
     by_position = F.col("details").cast(f"struct<{', '.join(f'{name}: variant' for name in sizes + counts)}>")
-    stated = parsed.withColumn("details", by_position).withColumn("stated", _first_given(counts))
+    stated = evaluate_once(parsed.withColumn("details", by_position), size=_first_given(sizes), vcpus=_first_given(counts))
 
-    text = F.col("stated").cast("string")
-    is_text = F.expr("""startswith(to_json(stated), '"')""")
-    vcpus = F.when(is_text, integer(text)).otherwise(truncated_number(text))
-    return stated.withColumns({"size": _first_given(sizes).cast("string"), "vcpus": vcpus}).drop(
-        "json", "details", "stated"
-    )
+    text = F.col("vcpus").cast("string")
+    truncated = F.when(F.schema_of_variant("vcpus") != "STRING", truncated_number(text))
+    return stated.withColumns({"size": F.col("size").cast("string"), "vcpus": F.coalesce(integer(text), truncated)})
 
 
 def _first_given(fields: Sequence[str]) -> Column:
     """The first of these details that is not null, empty text or the number zero."""
-    given = (
-        f"""if(to_json(details.{field}) IN ('null', '""', '0', '0.0', '-0.0'), NULL, details.{field})"""
-        for field in fields
-    )
-    return F.expr(f"coalesce({', '.join(given)})")
+    return F.expr(f"""
+        get(filter(array({', '.join(f'details.{field}' for field in fields)}), detail ->
+            string(detail) NOT IN ('', '0', '0.0', '-0.0')
+            OR (string(detail) != '' AND schema_of_variant(detail) = 'STRING')), 0)""")

@@ -15,6 +15,7 @@ from fleetmeter.sources.documents import parse_documents
 
 # The provider's codes for a lack of capacity, and the instance families that are watched for it.
 CAPACITY_ERROR = "InsufficientInstanceCapacity"
+GROUP_CAPACITY_ERROR = "InsufficientCapacity"
 CAPACITY_NOTICE = "AWS_EC2_INSUFFICIENT_CAPACITY"
 TRACKED_FAMILIES = ("m6a", "c6a", "r6a", "m7a", "c7a", "r7a")
 
@@ -77,6 +78,25 @@ def error_rate(logs: DataFrame, run_time: datetime, lookback_minutes: int = 60)
     return capacity_errors(recent).groupBy("bin_start").agg(F.expr("count(*) AS error_count"))
 
 
+def errors_by_source(logs: DataFrame) -> DataFrame:
+    """Distinct events with the instances' or the scaling groups' error code, by region and API call."""
+    codes = (CAPACITY_ERROR, GROUP_CAPACITY_ERROR)
+    message = F.col("message")
+    mentioned = F.array_compact(F.array(*(F.when(message.contains(code), code) for code in codes)))
+    errors = logs.select(
+        "event_id",
+        "event_time",
+        "region",
+        F.expr("coalesce(event_name, 'application log') AS source"),
+        F.explode(mentioned).alias("error_code"),
+    )
+    return errors.groupBy("region", "source", "error_code").agg(
+        F.expr("count(DISTINCT event_id) AS events"),
+        F.expr("min(event_time) AS first_at"),
+        F.expr("max(event_time) AS last_at"),
+    )
+
+
 def launch_attempts(logs: DataFrame) -> DataFrame:
     """Each launch request once, however often it was delivered, and whether it `failed` for capacity."""
     events = with_json_object(logs.where(_LAUNCH), "event", F.col("message"), _LAUNCH_FIELDS)
@@ -99,11 +119,20 @@ def hotspots(attempts: DataFrame) -> DataFrame:
 
 def fallback_zones(attempts: DataFrame) -> DataFrame:
     """For each type and zone with failures, the region's zone where that type fails least, if it is better."""
+    return _fallbacks(attempts, "region, instance_type", "availability_zone", "fallback_zone")
+
+
+def fallback_families(attempts: DataFrame) -> DataFrame:
+    """For each type and zone with failures, the zone's type of that size that fails least, if it is better."""
+    same_size = "region, availability_zone, substring_index(instance_type, '.', -1)"
+    return _fallbacks(attempts, same_size, "instance_type", "fallback_type")
+
+
+def _fallbacks(attempts: DataFrame, alike_in: str, varied: str, name: str) -> DataFrame:
+    """Among placements that are alike, the lowest failure rate wins, then most attempts, then the first name."""
     rates = hotspots(attempts.where("availability_zone IS NOT NULL"))
-    best = F.expr("""
-        min(struct(failure_rate, -attempts AS scarcity, availability_zone)) OVER (PARTITION BY region, instance_type)
-    """)
+    best = F.expr(f"min(struct(failure_rate, -attempts AS rarity, {varied})) OVER (PARTITION BY {alike_in})")
     compared = rates.withColumn("best", best).where("failures > 0")
     return compared.withColumn("best", F.expr("if(best.failure_rate < failure_rate, best, NULL)")).selectExpr(
-        *PLACEMENT, "failure_rate", "best.availability_zone AS fallback_zone", "best.failure_rate AS fallback_rate"
+        *PLACEMENT, "failure_rate", f"best.{varied} AS {name}", "best.failure_rate AS fallback_rate"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.machines import aws_region
 from fleetmeter.functions.pairs import first_per_key, tag_keys, tag_value
-from fleetmeter.functions.text import matches_wildcard
+from fleetmeter.functions.text import last_segment, matches_wildcard
 from fleetmeter.sources.documents import parse_documents
 
 NAME_TAG = "Name"
@@ -111,6 +111,18 @@ def flatten_listing(documents: DataFrame) -> DataFrame:
     )
 
 
+def list_gcp_instances(documents: DataFrame) -> DataFrame:
+    """One row per Compute Engine asset, with the short names of its zone and machine type."""
+    assets = parse_documents(documents, "gcp_asset").where("resource.data IS NOT NULL")
+    return assets.select("doc_id", "resource.data.*").select(
+        "doc_id",
+        "name",
+        last_segment(F.col("zone")).alias("zone"),
+        last_segment(F.col("machineType")).alias("machine_type"),
+        "status",
+    )
+
+
 def _labelled(frame: DataFrame, column: str, conditions: Mapping[str, Column]) -> DataFrame:
     """Each row once for every condition that it meets, with that condition's label in `column`."""
     labels = F.array(*(F.when(condition, label) for label, condition in conditions.items()))

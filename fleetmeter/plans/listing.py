@@ -134,7 +134,8 @@ def _links(path: Column, base_url: str) -> dict[str, Column]:
         for icon, extensions in ICON_EXTENSIONS.items()
         for extension in extensions.split()
     }
-    extension = F.lower(F.regexp_extract(path, r"\.([^./]*+)\z", 1))
+    name = last_segment(path)
+    extension = F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))).otherwise("")
     return {
         "url": F.concat(F.lit(f"{base_url.rstrip('/')}/"), path),
         "extension": extension,

@@ -31,6 +31,11 @@ EVENTS = {
     "fp_128": "fp_ops_retired_by_width.pack_128_uops_retired",
     "fp_scalar": "fp_ops_retired_by_width.scalar_uops_retired",
 }
+OPERATION_EVENTS = {
+    "multiply_add": "fp_ops_retired_by_type.vector_mac",
+    "multiply": "fp_ops_retired_by_type.vector_mul",
+    "add": "fp_ops_retired_by_type.vector_add",
+}
 
 # For each grade column: the figure, how it is compared, and the limits of the three better grades.
 GRADES = ("Excellent", "Good", "Fair")
@@ -68,6 +73,13 @@ def analyse_runs(objects: DataFrame) -> DataFrame:
     )
 
 
+def operation_types(objects: DataFrame) -> DataFrame:
+    """Each run's vector operations by type, and the percentage of them that are fused multiply-adds."""
+    counters = _counters(objects, {f"{name}_ops": event for name, event in OPERATION_EVENTS.items()})
+    total = " + ".join(f"{name}_ops" for name in OPERATION_EVENTS)
+    return counters.selectExpr("*", f"{_percentage('multiply_add_ops', f'({total})', 2)} AS fused_pct")
+
+
 def grade_runs(analysis: DataFrame) -> DataFrame:
     """Three grades per run; a figure that is unknown gets none."""
     grades = {}

@@ -1,7 +1,7 @@
 """Which cores the benchmark pods run on, and which of them share an L3 cache.
 
 Everything about a node lies in its one inspection row, and nothing reaches across nodes. The work is
-therefore done with array functions inside that row, and no plan here has a shuffle.
+therefore done with array functions inside that row, without any shuffle of pods or CPUs.
 """
 
 import re
@@ -35,7 +35,7 @@ _LISTED_CPUS = r"""
 # Connected components by a fold: each pod absorbs all groups so far that use one of its caches.
 _SHARING_GROUPS = """
     aggregate(
-        pods,
+        pinned,
         CAST(array() AS array<struct<prefixes: array<string>, caches: array<int>>>),
         (groups, pod) -> array_append(
             filter(groups, other -> NOT arrays_overlap(other.caches, pod.caches)),
@@ -74,7 +74,8 @@ def pinning_summary(nodes: DataFrame, name_contains: str = BENCHMARK_PODS) -> Da
 
 def cache_span(nodes: DataFrame, name_contains: str = BENCHMARK_PODS) -> DataFrame:
     """For each pinned pod, how many L3 caches its cores belong to."""
-    return _pinned(nodes, name_contains).selectExpr("node_name", "cpu_policy", "inline(pods)").selectExpr(
+    pods = _pinned(nodes, name_contains).selectExpr("node_name", "cpu_policy", "inline(pinned)")
+    return pods.selectExpr(
         "node_name",
         "container_prefix",
         "pod_name",
@@ -101,6 +102,18 @@ def cache_sharing_groups(nodes: DataFrame, name_contains: str = BENCHMARK_PODS)
     )
 
 
+def compare_policies(nodes: DataFrame, name_contains: str = BENCHMARK_PODS) -> DataFrame:
+    """For each CPU policy and instance type, how many pods get cores of their own, and how many straddle caches."""
+    inspected = _pinned(nodes.where("cgroup_text IS NOT NULL"), name_contains)
+    counts = inspected.groupBy("cpu_policy", "instance_type").agg(
+        F.expr("count(*) AS nodes"),
+        F.expr("coalesce(sum(array_size(pods)), 0) AS placed_pods"),
+        F.expr("coalesce(sum(array_size(pinned)), 0) AS pinned_pods"),
+        F.expr("coalesce(sum(array_size(filter(pinned, pod -> size(pod.caches) > 1))), 0) AS crossing_pods"),
+    )
+    return counts.withColumn("crossing_share", F.expr("try_divide(crossing_pods, pinned_pods)"))
+
+
 def _placed(nodes: DataFrame, name_contains: str) -> DataFrame:
     """Workers with their `shared_pool`, and as `pods` the wanted ones that have a cgroup."""
     text = F.col("cgroup_text")
@@ -130,21 +143,21 @@ def _placed(nodes: DataFrame, name_contains: str) -> DataFrame:
                 'pod_name', found.pod.name,
                 'pinned', found.cores != '',
                 'cores', if(found.cores != '', found.cores, shared_pool)))""")
-    return read.withColumn("pods", located)
+    return evaluate_once(read, pods=located)
 
 
 def _pinned(nodes: DataFrame, name_contains: str) -> DataFrame:
-    """Workers with their pinned `pods`, each with its caches by the node's own table of CPUs."""
+    """Placed workers with their `pinned` pods, each with its caches by the node's own table of CPUs."""
     listed = evaluate_once(
         _placed(nodes, name_contains),
-        pods=F.expr(f"transform(filter(pods, pod -> pod.pinned), pod -> struct(pod AS pod, {_LISTED_CPUS} AS cpus))"),
+        pinned=F.expr(f"transform(filter(pods, pod -> pod.pinned), pod -> struct(pod AS pod, {_LISTED_CPUS} AS cpus))"),
         known=F.expr("filter(coalesce(cpu_l3, array()), entry -> entry.l3_id IS NOT NULL)"),
     )
     mapped = F.expr("""
-        transform(pods, pinned -> named_struct(
-            'container_prefix', pinned.pod.container_prefix,
-            'pod_name', pinned.pod.pod_name,
-            'cpus', size(pinned.cpus),
-            'caches', array_distinct(filter(known, entry -> array_contains(pinned.cpus, entry.cpu)).l3_id),
-            'unmapped_cpus', size(array_except(pinned.cpus, known.cpu))))""")
-    return listed.withColumn("pods", mapped)
+        transform(pinned, own -> named_struct(
+            'container_prefix', own.pod.container_prefix,
+            'pod_name', own.pod.pod_name,
+            'cpus', size(own.cpus),
+            'caches', array_distinct(filter(known, entry -> array_contains(own.cpus, entry.cpu)).l3_id),
+            'unmapped_cpus', size(array_except(own.cpus, known.cpu))))""")
+    return evaluate_once(listed, pinned=mapped)

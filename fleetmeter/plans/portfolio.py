@@ -30,11 +30,19 @@ BY_SIZE = ("size", "region", "pricing_model")
 
 def aws_portfolio(line_items: DataFrame, run_date: date, unknown_pricing: str = NOT_SUPPORTED) -> DataFrame:
     """Last month's EC2 portfolio, with a row for each zone, size and purchase option."""
-    period = Months.completed(run_date, 1).last
-    usage = ec2_charges(line_items).where(
-        f"year = '{period:%Y}' AND month = '{period:%m}' AND line_item_type = 'Usage'"
+    return _metered(_last_months_usage(line_items, run_date), ["purchase_option"], _pricing_of_option(unknown_pricing))
+
+
+def aws_portfolio_by_region(line_items: DataFrame, run_date: date) -> DataFrame:
+    """Last month's EC2 portfolio with one row per region, size and pricing model.
+
+    The rows per zone cannot simply be added up, since an instance that changed zone is in several.
+    """
+    usage = _last_months_usage(line_items, run_date).withColumns(
+        {"region": aws_region(F.col("zone")), "pricing_model": _pricing_of_option(NOT_SUPPORTED)}
     )
-    return _metered(usage, ["purchase_option"], _pricing_of_option(unknown_pricing))
+    groups = usage.groupBy("region", F.expr("instance_type AS size"), "pricing_model")
+    return _in_template_order(groups.agg(*_instances_and_hours()), "AWS")
 
 
 def legacy_portfolio(reports: CsvFiles) -> DataFrame:
@@ -124,6 +132,11 @@ def snapshot_gap(billed: DataFrame, snapshot: DataFrame) -> DataFrame:
     return gaps.withColumn("finding", finding)
 
 
+def _last_months_usage(line_items: DataFrame, run_date: date) -> DataFrame:
+    period = Months.completed(run_date, 1).last
+    return ec2_charges(line_items).where(f"year = '{period:%Y}' AND month = '{period:%m}' AND line_item_type = 'Usage'")
+
+
 def _legacy_charges(reports: CsvFiles, further_columns: Sequence[str]) -> DataFrame:
     same_name = ["product_code", "usage_type", "resource_id", "usage_amount", *further_columns]
     columns = {name: [name] for name in same_name}
@@ -141,16 +154,23 @@ def _spot_if(condition: Column) -> Column:
     return F.when(condition, SPOT).otherwise(ON_DEMAND)
 
 
-def _metered(usage: DataFrame, pricing_keys: Sequence[str], pricing: Column) -> DataFrame:
-    groups = usage.groupBy("zone", "instance_type", *pricing_keys).agg(
+def _instances_and_hours() -> list[Column]:
+    return [
         F.expr("count(DISTINCT resource_id) AS quantity"),
         F.expr("try_cast(round(sum(hours)) AS bigint) AS total_hours"),
-    )
-    return groups.withColumns({"region": aws_region(F.col("zone")), "pricing_model": pricing}).selectExpr(
-        "'AWS' AS cloud", "region", "instance_type AS size", "quantity", "total_hours", "pricing_model"
-    )
+    ]
+
+
+def _metered(usage: DataFrame, pricing_keys: Sequence[str], pricing: Column) -> DataFrame:
+    groups = usage.groupBy("zone", F.expr("instance_type AS size"), *pricing_keys).agg(*_instances_and_hours())
+    labelled = groups.withColumns({"region": aws_region(F.col("zone")), "pricing_model": pricing})
+    return _in_template_order(labelled, "AWS")
 
 
 def _estimated(vms: DataFrame, cloud: str, quantity: Column, hours_per_month: int) -> DataFrame:
     groups = vms.groupBy(*GROUP).agg(quantity.alias("quantity"), (quantity * hours_per_month).alias("total_hours"))
+    return _in_template_order(groups, cloud)
+
+
+def _in_template_order(groups: DataFrame, cloud: str) -> DataFrame:
     return groups.selectExpr(f"'{cloud}' AS cloud", "region", "size", "quantity", "total_hours", "pricing_model")

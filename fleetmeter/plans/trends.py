@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.machines import VENDORS, aws_region, aws_vendor
 from fleetmeter.functions.periods import Months, hours_in_month, month_label, quarter_name
 from fleetmeter.functions.text import or_default
+from fleetmeter.operators.lookup import Lookup
 from fleetmeter.operators.ordering import value_changes
 from fleetmeter.plans.billing import compute_engine_charges, ec2_charges_in, ec2_usage
 from fleetmeter.plans.vcpus import aws_groups, aws_machines, aws_usage_rows
 from fleetmeter.plans.vendor_report import vendor_sums
+from fleetmeter.workspace import materialize
 
 # A sketch keeps 2^14 hashes: it is exact up to that many instances, and errs by about 0.8 % beyond.
 SKETCH_BITS = 14
@@ -55,11 +57,18 @@ def account_vendor_shift(line_items: DataFrame, run_date: date) -> DataFrame:
 
 def vendor_moves(line_items: DataFrame, run_date: date) -> DataFrame:
     """Per month and pair of vendors, how often an instance's next line item was on another vendor."""
-    usage = ec2_usage(line_items, Months.completed(run_date)).where("resource_id != '' AND instance_type != ''")
-    history = usage.withColumn("to_arch", aws_vendor(F.col("family"))).select(
-        "resource_id", "used_at", "line_item_id", "year", "month", "vcpus", "to_arch"
+    months, identified = Months.completed(run_date), "resource_id != '' AND instance_type != ''"
+    vendor = aws_vendor(F.col("instance_type"))
+    # Few instances ever change vendor. Finding them first, by aggregation alone, spares sorting the rest.
+    types = ec2_charges_in(line_items, months).where(identified).select("resource_id", "instance_type").distinct()
+    vendors = types.groupBy("resource_id").agg(*(F.bool_or(vendor == name).alias(name) for name in VENDORS))
+    movers = vendors.where(f"{' + '.join(f'int({name})' for name in VENDORS)} > 1").select("resource_id")
+
+    usage = Lookup.measure(movers).attach(ec2_usage(line_items, months).where(identified), ["resource_id"], "left_semi")
+    history = materialize(
+        usage.select("resource_id", "used_at", "line_item_id", "year", "month", "vcpus", vendor.alias("to_arch"))
     )
-    moves = value_changes(history, ["resource_id"], ["used_at", "line_item_id"], "to_arch", "from_arch")
+    moves = value_changes(history.frame, ["resource_id"], ["used_at", "line_item_id"], "to_arch", "from_arch")
     return moves.groupBy("year", "month", "from_arch", "to_arch").agg(
         F.expr("count(*) AS moves"), F.expr("count(DISTINCT resource_id) AS instances"), F.expr("sum(vcpus) AS vcpus")
     )

@@ -17,20 +17,20 @@ def load_records(files: CsvFiles, hours_only: bool = False) -> DataFrame:
     loaded = _judged_lines(files).where("fate = 'loaded'")
     if hours_only:
         loaded = loaded.where("vcpus IS NULL")
-    arch = trimmed(F.col("arch"))
-    cleaned = loaded.withColumns(
+    typed = loaded.withColumns(
         {
-            "cloud": trimmed(or_default(F.col("cloud"), "Unknown")),
             "year": F.expr("int(year_number)"),
             "month": F.expr("int(month_number)"),
-            "region": or_default(trimmed(F.col("region")), "unknown"),
-            "arch": F.when(arch.isin(*VENDORS), arch).otherwise(DEFAULT_VENDOR),
-            "family": trimmed(F.expr("coalesce(family, '')")),
             "vcpu_hours": F.col("hours"),
             "vcpus": number(F.col("vcpus")),
         }
     )
-    return cleaned.select("file_path", "line_no", *LONG_COLUMNS)
+    return _with_clean_labels(typed).select("file_path", "line_no", *LONG_COLUMNS)
+
+
+def usable_records(long_table: DataFrame) -> DataFrame:
+    """The records of a long table that is typed already, under the same rules as those of files."""
+    return _with_clean_labels(long_table.where("vcpu_hours > 0 AND vcpu_hours < double('infinity')"))
 
 
 def rejected_records(files: CsvFiles) -> DataFrame:
@@ -54,6 +54,18 @@ def validate_files(files: CsvFiles) -> DataFrame:
     )
 
 
+def _with_clean_labels(records: DataFrame) -> DataFrame:
+    arch = trimmed(F.col("arch"))
+    return records.withColumns(
+        {
+            "cloud": trimmed(or_default(F.col("cloud"), "Unknown")),
+            "region": or_default(trimmed(F.col("region")), "unknown"),
+            "arch": F.when(arch.isin(*VENDORS), arch).otherwise(DEFAULT_VENDOR),
+            "family": trimmed(F.expr("coalesce(family, '')")),
+        }
+    )
+
+
 def _judged_lines(files: CsvFiles) -> DataFrame:
     """Every line with its `fate`, which is null for headers, empty lines and all lines of refused files."""
     lines = evaluate_once(

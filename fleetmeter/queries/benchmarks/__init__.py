@@ -29,6 +29,11 @@ def perf_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return perf_counters.grade_runs(perf_counters.analyse_runs(_objects(spark, data_dir)))
 
 
+def perf_operation_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profiled run's vector multiply-adds, multiplications and additions, and how many are fused."""
+    return perf_counters.operation_types(_objects(spark, data_dir))
+
+
 def sevenzip_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compression and decompression rating of every pass in the 7-Zip logs."""
     return compression.passes(compression.parse_logs(_objects(spark, data_dir)))

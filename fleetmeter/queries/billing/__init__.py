@@ -55,7 +55,7 @@ def aws_vcpu_late_refresh(
 
 def gcp_vcpu_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly Compute Engine vCPU figures, kept current as the billing rows stream in."""
-    return replay(GcpVcpuStream(spark, run_folder(spark, "gcp-vcpus")), load(spark, data_dir, "gcp_billing"))
+    return replay(GcpVcpuStream(spark, run_folder(spark, "gcp-vcpus")), table_path(data_dir, "gcp_billing"))
 
 
 def aws_hours_trend(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -43,7 +43,12 @@ def capacity_error_rate(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def capacity_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct capacity errors per region and half hour, kept current as the logs stream in."""
-    return replay(CapacityErrorStream(spark, run_folder(spark, "capacity-errors")), load(spark, data_dir, "api_logs"))
+    return replay(CapacityErrorStream(spark, run_folder(spark, "capacity-errors")), table_path(data_dir, "api_logs"))
+
+
+def capacity_errors_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which API calls and logs report a lack of capacity in each region, under either error code."""
+    return capacity.errors_by_source(load(spark, data_dir, "api_logs"))
 
 
 def capacity_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +61,11 @@ def capacity_fallback_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.fallback_zones(_attempts(spark, data_dir))
 
 
+def capacity_fallback_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each instance type that is scarce in a zone, the same size of another family to try there instead."""
+    return capacity.fallback_families(_attempts(spark, data_dir))
+
+
 def capacity_failure_model(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The failure risk of the launches of the last two hours, by a model of all earlier ones."""
     return score_attempts(_attempts(spark, data_dir), run_time - SCORED_PERIOD)

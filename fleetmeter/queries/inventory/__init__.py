@@ -25,6 +25,11 @@ def instance_listing_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.flatten_listing(load(spark, data_dir, "resource_docs"))
 
 
+def gcp_instance_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Compute Engine VM of the asset snapshot with its zone, machine type and status."""
+    return inventory.list_gcp_instances(load(spark, data_dir, "resource_docs"))
+
+
 def instance_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instances that each saved search finds, with their placement and CPU options."""
     return inventory.search_instances(load(spark, data_dir, "ec2_instances"), SAVED_SEARCHES)

@@ -24,7 +24,7 @@ def instance_peak_export(spark: SparkSession, data_dir: str, run_time: datetime
 
 def instance_peak_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instance's daily peak of each metric, kept current as the samples stream in."""
-    return replay(DailyPeakStream(spark, run_folder(spark, "daily-peaks")), _points(spark, data_dir))
+    return replay(DailyPeakStream(spark, run_folder(spark, "daily-peaks")), table_path(data_dir, "metric_points"))
 
 
 def metric_period_statistics(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -39,7 +39,7 @@ def memory_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memory_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes of the high-memory alarm, kept current as the samples stream in."""
-    return replay(AlarmEpisodeStream(spark, run_folder(spark, "memory-alarm")), _points(spark, data_dir))
+    return replay(AlarmEpisodeStream(spark, run_folder(spark, "memory-alarm")), table_path(data_dir, "metric_points"))
 
 
 def scaling_group_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,12 @@ def scaling_group_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     return LOSING_CAPACITY.evaluate(_points(spark, data_dir))
 
 
+def scaling_group_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes in which a scaling group kept losing capacity, kept current as the samples stream in."""
+    stream = AlarmEpisodeStream(spark, run_folder(spark, "capacity-alarm"), LOSING_CAPACITY)
+    return replay(stream, table_path(data_dir, "metric_points"))
+
+
 def idle_instance_scan(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The running instances that have idled for two hours, each to be stopped or only reported."""
     instances, points = table_path(data_dir, "ec2_instances"), table_path(data_dir, "metric_points")
@@ -55,7 +61,7 @@ def idle_instance_scan(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def idle_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sliding two-hour windows in which an instance idled, kept current as the samples stream in."""
-    return replay(IdleWindowStream(spark, run_folder(spark, "idle-windows")), _points(spark, data_dir))
+    return replay(IdleWindowStream(spark, run_folder(spark, "idle-windows")), table_path(data_dir, "metric_points"))
 
 
 def cpu_percentiles_approx(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -1,12 +1,4 @@
-WITH breaches AS (
-    SELECT dimension_value AS group_name, date_trunc('minute', timezone('UTC', ts)) AS period_start,
-           max(metric_value) AS maximum
-    FROM metric_points
-    WHERE namespace = 'AWS/AutoScaling' AND metric_name = 'GroupTerminatingCapacity'
-      AND dimension_name = 'AutoScalingGroupName' AND metric_value > 0
-    GROUP BY ALL
-)
 SELECT later.*, earlier.maximum AS previous_maximum
-FROM breaches later
-JOIN breaches earlier
+FROM capacity_breaches later
+JOIN capacity_breaches earlier
     ON earlier.group_name = later.group_name AND earlier.period_start = later.period_start - INTERVAL 1 MINUTE

@@ -33,6 +33,11 @@ def pod_cache_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.cache_span(load(spark, data_dir, "node_dumps"))
 
 
+def cpu_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each CPU policy pins benchmark pods and keeps them within one L3 cache."""
+    return placement.compare_policies(load(spark, data_dir, "node_dumps"))
+
+
 def pod_cache_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of pinned pods that compete for L3 cache, directly or through others."""
     return placement.cache_sharing_groups(load(spark, data_dir, "node_dumps"))

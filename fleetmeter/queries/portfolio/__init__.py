@@ -27,6 +27,11 @@ def aws_portfolio_default_on_demand(
     return portfolio.aws_portfolio(load(spark, data_dir, "aws_usage"), run_time, portfolio.ON_DEMAND)
 
 
+def aws_portfolio_by_region(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Last month's EC2 portfolio with the zones merged, so that an instance counts once in its region."""
+    return portfolio.aws_portfolio_by_region(load(spark, data_dir, "aws_usage"), run_time)
+
+
 def aws_legacy_portfolio_export(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Export last month's EC2 portfolio from legacy reports, in which an ARN marks a reservation."""
     lines = table_path(data_dir, "export_lines")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.plans import telemetry
-from fleetmeter.sources.tables import load
+from fleetmeter.sources.tables import load, table_path
 from fleetmeter.streaming.replay import replay
 from fleetmeter.streaming.telemetry import DashboardStream, MetricPublishStream
 from fleetmeter.workspace import run_folder
@@ -11,12 +11,12 @@ from fleetmeter.workspace import run_folder
 
 def telemetry_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every probe sample as seven named metrics, published as the lines stream in."""
-    return replay(MetricPublishStream(spark, run_folder(spark, "probe-metrics")), _lines(spark, data_dir))
+    return replay(MetricPublishStream(spark, run_folder(spark, "probe-metrics")), table_path(data_dir, "telemetry_lines"))
 
 
 def telemetry_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's 30-second and one-second averages, kept current as the lines stream in."""
-    return replay(DashboardStream(spark, run_folder(spark, "probe-dashboard")), _lines(spark, data_dir))
+    return replay(DashboardStream(spark, run_folder(spark, "probe-dashboard")), table_path(data_dir, "telemetry_lines"))
 
 
 def load_step_profile(spark: SparkSession, data_dir: str) -> DataFrame:

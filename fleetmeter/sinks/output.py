@@ -8,7 +8,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.workspace import Materialized
@@ -43,7 +43,7 @@ class Output:
         return f"{self.folder.rstrip('/')}/{name}"
 
     def csv(
-        self, name: str, frame: DataFrame, order: Sequence[str] = (), header: Mapping[str, str] | None = None
+        self, name: str, frame: DataFrame, order: Sequence[Column | str] = (), header: Mapping[str, str] | None = None
     ) -> int:
         """Write CSV and return the row count. `header` selects columns and gives their headings.
 
@@ -55,6 +55,11 @@ class Output:
             frame = frame.selectExpr(*header).toDF(*header.values())
         return self._write(name, frame, "csv", **_CSV_OPTIONS)
 
+    def read_csv(self, spark: SparkSession, names: Sequence[str], schema: str) -> DataFrame:
+        """Read back what `csv` wrote. Empty fields come back as null."""
+        paths = [self.path(name) for name in names]
+        return spark.read.options(**_CSV_OPTIONS).csv(paths, schema, multiLine=True, lineSep="\n", mode="FAILFAST")
+
     def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored."""
         self._write(name, frame, "parquet", partitionBy=list(partition_by))

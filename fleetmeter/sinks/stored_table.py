@@ -6,6 +6,7 @@ job may stop anywhere and simply run again. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -16,8 +17,12 @@ from pyspark.sql import functions as F
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.sources.tables import empty_frame
 
+log = logging.getLogger(__name__)
+
 DEFAULT_BUCKETS = 8
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 def hash_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
     """A partitioning for tables without a time axis."""
@@ -26,11 +31,15 @@ def hash_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its number, the last numbered batch in it, and each partition's folder."""
+    """One state of a table, with the last numbered `batch` in it.
+
+    For each partition it has the folder, and the batch in which the partition last changed.
+    """
 
     number: int = 0
     batch: int = -1
     folders: dict[str, str] = field(default_factory=dict)
+    changed_in: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -60,6 +69,11 @@ class StoredTable:
     def partitions(self) -> set[int]:
         return set(map(int, self.version.folders))
 
+    def ahead_of(self, derived: "StoredTable") -> set[int]:
+        """The partitions that changed in batches which a table derived from this one has yet to see."""
+        seen = derived.version.batch
+        return {int(partition) for partition, batch in self.version.changed_in.items() if batch > seen}
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         folders = self.version.folders
@@ -69,21 +83,32 @@ class StoredTable:
         paths = [f"{self.folder}/{folders[partition]}" for partition in sorted(wanted)]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
-    ) -> set[int]:
-        """Upsert `rows`, and return the partitions that they touch.
+    def merge(self, rows: DataFrame, combine: Combine, batch: int | None = None) -> None:
+        """Upsert `rows`, rewriting only the partitions that they fall into.
 
         `combine` receives them together with the stored rows of those partitions, and returns what
         the partitions are to hold. Columns that only one side has are null on the other.
         """
+
+        def merge_into(partitions: set[int]) -> None:
+            together = self.read(partitions).unionByName(rows, allowMissingColumns=True)
+            self.replace(partitions, combine(together), batch)
+
+        if self._holds(batch):
+            return
         if not self.partitions():
-            self.replace((), combine(self.read().unionByName(rows, allowMissingColumns=True)), batch)
-            return self.partitions()
-        touched = {row[0] for row in rows.select(self._partition).distinct().collect()}
-        if touched:
-            self.replace(touched, combine(self.read(touched).unionByName(rows, allowMissingColumns=True)), batch)
-        return touched
+            merge_into(set())
+            return
+        rows.persist()
+        try:
+            if touched := {row[0] for row in rows.select(self._partition).distinct().collect()}:
+                merge_into(touched)
+        finally:
+            rows.unpersist()
+
+    def accumulate(self, rows: DataFrame, aggregate: Combine, batch: int | None = None) -> None:
+        """A `merge` by an aggregation that also accepts its own output, and so can shrink the rows first."""
+        self.merge(aggregate(rows), aggregate, batch)
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows whose keys the table does not hold yet."""
@@ -91,16 +116,17 @@ class StoredTable:
 
     def replace(self, partitions: Iterable[int], rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the whole content of the given partitions and of any other that they fall into."""
-        current = self.version
-        if batch is not None and batch <= current.batch:
+        if self._holds(batch):
             return
+        current = self.version
         data = f"data/{current.number + 1:010d}-{uuid4().hex}"
         rows.withColumn("part", self._partition).write.partitionBy("part").parquet(f"{self.folder}/{data}")
 
-        replaced = set(map(str, partitions))
-        folders = {partition: path for partition, path in current.folders.items() if partition not in replaced}
-        folders.update(self._partition_folders(data))
-        updated = Version(current.number + 1, current.batch if batch is None else batch, folders)
+        written = self._partition_folders(data)
+        changed = {*map(str, partitions), *written}
+        kept = {partition: path for partition, path in current.folders.items() if partition not in changed}
+        batch = current.batch if batch is None else batch
+        updated = Version(current.number + 1, batch, kept | written, current.changed_in | dict.fromkeys(changed, batch))
         self._files.publish_text(self._version_file(updated.number), json.dumps(asdict(updated)))
         self._known = updated
 
@@ -116,6 +142,12 @@ class StoredTable:
             if path not in in_use
         ]
 
+    def _holds(self, batch: int | None) -> bool:
+        held = batch is not None and batch <= self.version.batch
+        if held:
+            log.info("%s is at batch %d already; batch %d is skipped", self.folder, self.version.batch, batch)
+        return held
+
     def _partition_folders(self, data: str) -> dict[str, str]:
         names = self._files.names(f"{self.folder}/{data}")
         return {name.removeprefix("part="): f"{data}/{name}" for name in names if name.startswith("part=")}

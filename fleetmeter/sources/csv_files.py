@@ -5,9 +5,10 @@ and the position of each wanted column is joined on from the file's header. One
 number of files and layouts, and a large file is split over many tasks. A record must lie on one line.
 """
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 from typing import Self
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 from fleetmeter.errors import MissingSourceError
 from fleetmeter.filesystem import FileSystem
-from fleetmeter.operators.lookup import Lookup, size_in_bytes
+from fleetmeter.operators.lookup import ROW_OVERHEAD_BYTES, Lookup
 from fleetmeter.operators.parsing import evaluate_once
 from fleetmeter.sources.tables import SCHEMAS, empty_frame, read_table
-from fleetmeter.workspace import materialize
+from fleetmeter.workspace import Materialized, materialize
+
+log = logging.getLogger(__name__)
 
 # For each column to produce, the header names that can supply it, best first.
 Candidates = Mapping[str, Sequence[str]]
@@ -36,22 +39,25 @@ _HEADER_NAMES = r"""
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The numbered `lines` of some files, their `headers` (file_path, names) and the widest header."""
+    """The numbered `lines` of some files, and their `headers` as `(file_path, names)`.
+
+    `uneven` says that a few tasks read most of the lines, as with gzip files, which cannot be split.
+    Parsing costs far more than reading, so the lines are then dealt out to all cores first.
+    """
 
     lines: DataFrame
-    headers: Lookup
-    width: int
+    headers: Materialized
+    uneven: bool = False
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, first_lines: DataFrame | None = None) -> Self:
-        """Open `(file_path, line_no, line_text)` rows. Known `first_lines` spare the search for them."""
-        first_lines = lines.where("line_no = 1") if first_lines is None else first_lines
+    def from_lines(cls, lines: DataFrame, uneven: bool = False) -> Self:
+        """Open `(file_path, line_no, line_text)` rows."""
         headers = materialize(
-            first_lines.selectExpr("file_path", f"{_HEADER_NAMES} AS names"),
-            size=size_in_bytes(),
+            lines.where("line_no = 1").selectExpr("file_path", f"{_HEADER_NAMES} AS names"),
+            path_bytes=F.expr("coalesce(sum(octet_length(file_path)), 0)"),
             width=F.expr("coalesce(max(size(names)), 1)"),
         )
-        return cls(lines, Lookup(headers.frame, headers.measures["size"]), headers.measures["width"])
+        return cls(lines, headers, uneven)
 
     def fields(self, columns: Candidates, ignore_case: bool = False) -> DataFrame:
         """Every line with `file_path`, `line_no`, `is_record` and the wanted columns as text.
@@ -59,16 +65,21 @@ class CsvFiles:
         A column is null exactly where the file lacks it; an empty or missing field is empty text.
         Headers and empty lines are not records, but are kept so that audits see every file.
         """
-        layouts = self._positions(self.headers.frame, columns, ignore_case)
-        lines = self.lines.withColumn("is_record", F.expr("line_no > 1 AND line_text != ''"))
-        placed = replace(self.headers, frame=layouts).attach(lines, ["file_path"], "left")
+        layouts = Lookup(
+            self._positions(self.headers.frame, columns, ignore_case),
+            self.headers.measures["path_bytes"] + self.headers.rows * (2 * ROW_OVERHEAD_BYTES + 8 * len(columns)),
+        )
+        lines = self.lines.repartition(_cores(self.lines)) if self.uneven else self.lines
+        lines = lines.withColumn("is_record", F.expr("line_no > 1 AND line_text != ''"))
 
-        slots = [f"f{slot}" for slot in range(self.width)]
+        slots = [f"f{slot}" for slot in range(self.headers.measures["width"])]
         record = F.from_csv("line_text", F.lit(", ".join(f"{slot} string" for slot in slots)), _DIALECT)
+        parsed = layouts.attach(lines, ["file_path"], "left").withColumn("record", record)
         values = ", ".join(f"coalesce(record.{slot}, '')" for slot in slots)
-        split = evaluate_once(placed, record=record).withColumn("fields", F.expr(f"array({values})"))
         picked = (f"get(fields, positions[{at}] - 1) AS `{name}`" for at, name in enumerate(columns))
-        return split.selectExpr("file_path", "line_no", "is_record", *picked)
+        return evaluate_once(parsed, fields=F.expr(f"array({values})")).selectExpr(
+            "file_path", "line_no", "is_record", *picked
+        )
 
     def records(self, columns: Candidates, ignore_case: bool = False) -> DataFrame:
         """The `fields` of the records alone."""
@@ -104,19 +115,26 @@ def open_csv(
     With `line_table`, the patterns select among the files landed in that Parquet table of lines.
     """
     if line_table:
-        landed = read_table(spark, line_table, "export_lines")
-        selections = {pattern: _landed_paths(pattern) for pattern in patterns}
-        if must_match:
-            _refuse([pattern for pattern, paths in selections.items() if landed.where(paths).isEmpty()])
-        return CsvFiles.from_lines(landed.where(reduce(or_, selections.values())))
-
-    files = FileSystem(spark)
-    found = [pattern for pattern in patterns if files.matches(pattern)]
+        return _open_landed(read_table(spark, line_table, "export_lines"), patterns, must_match)
+    found = list(filter(FileSystem(spark).matches, patterns))
     if must_match:
         _refuse([pattern for pattern in patterns if pattern not in found])
-    if not found:
-        return CsvFiles.from_lines(empty_frame(spark, SCHEMAS["export_lines"]))
-    return _open_raw(spark, found)
+    return _open_raw(spark, found) if found else CsvFiles.from_lines(empty_frame(spark, SCHEMAS["export_lines"]))
+
+
+def _open_landed(lines: DataFrame, patterns: Sequence[str], must_match: bool) -> CsvFiles:
+    selections = {pattern: _landed_paths(pattern) for pattern in patterns}
+    uneven = 2 * lines.rdd.getNumPartitions() < _cores(lines)
+    files = CsvFiles.from_lines(lines.where(reduce(or_, selections.values())), uneven)
+    if must_match:
+        # The headers nearly always settle it, which spares a search through the lines.
+        places = (files.headers.frame, lines)
+        _refuse([name for name, paths in selections.items() if all(place.where(paths).isEmpty() for place in places)])
+    return files
+
+
+def _cores(frame: DataFrame) -> int:
+    return frame.sparkSession.sparkContext.defaultParallelism
 
 
 def _refuse(unmatched: Sequence[str]) -> None:
@@ -151,9 +169,21 @@ def _open_raw(spark: SparkSession, patterns: Sequence[str]) -> CsvFiles:
         "value AS line_text",
     )
     split = ["file_path", "split_start"]
-    counted = text.groupBy(*split).agg(F.expr("count(*) AS lines"), F.expr("max(row_id) AS last_id"))
-    shifts = counted.selectExpr(
-        *split, "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start) - last_id AS shift"
+    counted = text.groupBy(*split).agg(
+        F.expr("count(*) AS lines"),
+        F.expr("max(row_id) AS last_id"),
+        F.expr("""count_if((octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1) AS unpaired"""),
+    )
+    shift = F.expr("sum(lines) OVER (PARTITION BY file_path ORDER BY split_start) - last_id")
+    splits = materialize(
+        counted.withColumn("shift", shift),
+        size=F.expr(f"coalesce(sum(octet_length(file_path) + {2 * ROW_OVERHEAD_BYTES}), 0)"),
+        uneven=F.expr(f"coalesce(max(lines) * {_cores(text)} > 2 * sum(lines), false)"),
+        unpaired=F.sum("unpaired"),
     )
-    numbered = Lookup.measure(shifts).attach(text, split)
-    return CsvFiles.from_lines(numbered.selectExpr("file_path", "row_id + shift AS line_no", "line_text"))
+    if splits.measures["unpaired"]:
+        log.warning("%(unpaired)d lines have an unpaired quote; a record must lie on one line", splits.measures)
+
+    shifts = Lookup(splits.frame.select(*split, "shift"), splits.measures["size"])
+    lines = shifts.attach(text, split).selectExpr("file_path", "row_id + shift AS line_no", "line_text")
+    return CsvFiles.from_lines(lines, splits.measures["uneven"])

@@ -1,5 +1,8 @@
 """The landed Parquet tables and their schemas."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,20 +62,18 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     Folders such as `year=2026/month=01` become columns. Stating the schema keeps them text, and spares
     the job that would infer it.
     """
-    try:
+    with _source_must_exist(source, table):
         return spark.read.schema(SCHEMAS[table]).parquet(source)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingSourceError(f"no {table} data at {source}") from error
-        raise
 
 
-def stream_table(spark: SparkSession, source: str, table: str, batch_bytes: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, table: str, batch_files: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files of a known table keep arriving."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(source)
+    # By default, Spark would ignore a file that was last modified a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
+    if batch_files:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
+    with _source_must_exist(source, table):
+        return reader.parquet(source)
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -88,3 +89,13 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, which the optimizer removes from the plans that use it."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
+@contextmanager
+def _source_must_exist(source: str, table: str) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingSourceError(f"no {table} data at {source}") from error
+        raise

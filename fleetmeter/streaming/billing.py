@@ -28,7 +28,8 @@ class GcpVcpuStream(MergingStream):
         return vcpus.gcp_usage_rows(rows)
 
     def apply(self, prepared: DataFrame, batch: int) -> None:
-        months = self.machines.merge(prepared, vcpus.gcp_machines, batch)
+        self.machines.accumulate(prepared, vcpus.gcp_machines, batch)
+        months = self.machines.ahead_of(self.groups)
         self.groups.replace(months, vcpus.gcp_groups(self.machines.read(months), self.shared_core_vcpus), batch)
 
     def result(self) -> DataFrame:

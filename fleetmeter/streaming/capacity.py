@@ -30,7 +30,8 @@ class CapacityErrorStream(MergingStream):
         return capacity_errors(rows)
 
     def apply(self, prepared: DataFrame, batch: int) -> None:
-        days = self.events.merge(prepared, lambda events: events.distinct(), batch)
+        self.events.accumulate(prepared, lambda events: events.distinct(), batch)
+        days = self.events.ahead_of(self.counts)
         counts = self.events.read(days).groupBy("region", "bin_start").agg(F.expr("count(*) AS error_count"))
         self.counts.replace(days, counts, batch)
 

@@ -28,7 +28,7 @@ class DailyPeakStream(MergingStream):
         return peaks.peak_candidates(rows)
 
     def apply(self, prepared: DataFrame, batch: int) -> None:
-        self.peaks.merge(prepared, peaks.daily_peaks, batch)
+        self.peaks.accumulate(prepared, peaks.daily_peaks, batch)
 
     def result(self) -> DataFrame:
         return self.peaks.read()
@@ -63,7 +63,8 @@ class IdleWindowStream(MergingStream):
         return idleness.half_hour_samples(rows)
 
     def apply(self, prepared: DataFrame, batch: int) -> None:
-        touched = self.half_hours.merge(prepared, idleness.half_hour_usage, batch)
+        self.half_hours.accumulate(prepared, idleness.half_hour_usage, batch)
+        touched = self.half_hours.ahead_of(self.windows)
         # Windows cross midnight: a sample affects those that began the day before, which in turn
         # need the samples of the day after their own.
         reach = range(math.ceil(self.rule.slots * HALF_HOUR / DAY) + 1)
@@ -106,7 +107,8 @@ class AlarmEpisodeStream(MergingStream):
 
     def apply(self, prepared: DataFrame, batch: int) -> None:
         alarm = self.alarm
-        touched = self.periods.merge(prepared, alarm.period_totals, batch)
+        self.periods.accumulate(prepared, alarm.period_totals, batch)
+        touched = self.periods.ahead_of(self.episodes)
         if not touched:
             return
         # Episodes that end before the eve of the first touched day cannot change. The others are rebuilt

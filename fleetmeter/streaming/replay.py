@@ -1,33 +1,52 @@
 """Backfilling a stream from a table of past rows."""
 
+import math
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.filesystem import FileSystem
-from fleetmeter.sources.tables import stream_table
+from fleetmeter.sources.tables import read_table, stream_table
 from fleetmeter.streaming.base import Stream
 
-DELIVERIES = 3
+BATCHES = 3
+
 
+def replay(stream: Stream, source: str, batches: int = BATCHES) -> DataFrame:
+    """Feed a table to a stream in several batches, and return the stream's result."""
+    spark = stream.spark
+    history = read_table(spark, source, stream.source_table)
+    batch_files = math.ceil(FileSystem(spark).file_count(source) / batches)
+    if batch_files >= spark.sparkContext.defaultParallelism and batch_files > 1:
+        stream.start(stream_table(spark, source, stream.source_table, batch_files)).awaitTermination()
+    else:
+        _replay_by_arrival(stream, history, batches)
+    return stream.result()
 
-def replay(stream: Stream, history: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed a new stream its history in order of arrival, and return its result.
 
-    The rows are cut into deliveries of about equal size, which land one by one in the stream's
-    `landing` folder. After each the stream catches up and stops, as a scheduled run would. Live files
-    can follow in the same folder.
+def _replay_by_arrival(stream: Stream, history: DataFrame, batches: int) -> None:
+    """A batch consists of whole files, so a table with few of them is first cut up by time of arrival.
+
+    The pieces land one by one, and after each the stream catches up and stops, as a scheduled run would.
     """
     files = FileSystem(stream.spark)
     staging, landing = f"{stream.folder}/staging", f"{stream.folder}/landing"
+    if not files.exists(staging):
+        rows = history.where(stream.needs()).withColumn("arrival", F.unix_seconds(stream.arrival_column))
+        cuts = rows.approxQuantile("arrival", [share / batches for share in range(1, batches)], 0.01)
+        piece = sum(((F.col("arrival") > cut).cast("int") for cut in cuts), F.lit(0))
+        draft = f"{staging}-{uuid4().hex}"
+        rows.withColumn("piece", piece).drop("arrival").write.partitionBy("piece").parquet(draft)
+        files.move(draft, staging)
 
-    rows = history.where(stream.needs()).withColumn("arrival", F.unix_seconds(stream.arrival_column))
-    cuts = rows.approxQuantile("arrival", [share / deliveries for share in range(1, deliveries)], 0.01)
-    delivery = sum(((F.col("arrival") > cut).cast("int") for cut in cuts), F.lit(0))
-    rows.withColumn("delivery", delivery).drop("arrival").write.partitionBy("delivery").parquet(staging)
+    def catch_up() -> None:
+        stream.start(stream_table(stream.spark, landing, stream.source_table)).awaitTermination()
 
     files.make_folder(landing)
-    for number in range(deliveries):
-        if files.exists(staged := f"{staging}/delivery={number}"):
-            files.move(staged, f"{landing}/history-{number}")
-            stream.start(stream_table(stream.spark, landing, stream.source_table)).awaitTermination()
-    return stream.result()
+    waiting = sorted(int(name.removeprefix("piece=")) for name in files.names(staging) if name.startswith("piece="))
+    for number in waiting:
+        files.move(f"{staging}/piece={number}", f"{landing}/history-{number}")
+        catch_up()
+    if not waiting:
+        catch_up()

@@ -55,7 +55,7 @@ class DashboardStream(MergingStream):
         return telemetry.sample_averages(telemetry.parse_samples(rows))
 
     def apply(self, prepared: DataFrame, batch: int) -> None:
-        self.averages.merge(prepared, telemetry.period_averages, batch)
+        self.averages.accumulate(prepared, telemetry.period_averages, batch)
 
     def result(self) -> DataFrame:
         return telemetry.dashboard_series(self.averages.read())
