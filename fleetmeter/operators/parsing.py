@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.pairs import value_of
 from fleetmeter.functions.text import BLANK, LINE_START
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "suspect"}
 _KEY_VALUE_LINE = rf"{LINE_START}{BLANK}*+((?:[^:\n]*[^:\s])?){BLANK}*+:{BLANK}*+((?:.*\S)?)"
 
 
@@ -27,9 +27,11 @@ def with_json_object(frame: DataFrame, name: str, text: Column, schema: str) ->
     # Spark stops reading after the first value and would accept whatever trails it. Inside an
     # envelope, the closing field is only reached if the text is exactly one value.
     envelope = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"content struct<{schema}>, complete boolean", _STRICT_JSON)
-    checked = F.expr(f"if(`{name}`.complete, `{name}`.content, NULL)")
-    return evaluate_once(frame, **{name: parsed}).withColumn(name, checked)
+    parsed = F.from_json(envelope, f"content struct<{schema}>, complete boolean, suspect string", _STRICT_JSON)
+    # The parser reads on after a field of the wrong type, which is wanted, but also after some syntax
+    # errors. The few texts that it stumbled over get a second opinion.
+    valid = f"{name}.complete AND ({name}.suspect IS NULL OR try_parse_json({name}.suspect) IS NOT NULL)"
+    return evaluate_once(frame, **{name: parsed}).withColumn(name, F.expr(f"if({valid}, {name}.content, NULL)"))
 
 
 def with_report_fields(

@@ -55,15 +55,13 @@ def compute_engine_charges(billing: DataFrame, months: Months | None = None) ->
     started = F.col("usage_start_time")
     if months:
         charges = charges.where(months.hold_time(started))
-    labelled = charges.withColumns(
-        {"day": utc_date(started), "machine_type": tag_value(F.col("system_labels"), MACHINE_TYPE_LABEL)}
-    )
-    return labelled.selectExpr(
-        "year(day) AS year",
-        "month(day) AS month",
-        "location.region",
-        "resource.name AS vm_name",
-        "machine_type",
-        "sku.description AS sku",
-        "usage.amount_in_pricing_units AS amount",
+    day = utc_date(started)
+    return charges.select(
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.expr("location.region"),
+        F.expr("resource.name AS vm_name"),
+        tag_value(F.col("system_labels"), MACHINE_TYPE_LABEL).alias("machine_type"),
+        F.expr("sku.description AS sku"),
+        F.expr("usage.amount_in_pricing_units AS amount"),
     )

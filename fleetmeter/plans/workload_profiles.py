@@ -25,7 +25,7 @@ def cluster_instances(peaks: DataFrame, profiles: int = PROFILES) -> DataFrame:
     """
     logarithms = _logarithms(peaks.where("max_cpu_pct > 0"))
     points = _standardised(logarithms)
-    if logarithms.rows:
+    if any(logarithms.measures[f"spread_{figure}"] for figure in FIGURES):
         labelled = _best_model(points, profiles).transform(points)
     else:
         labelled = points.withColumn("prediction", F.lit(0))

@@ -1,10 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
 import csv
+import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -66,12 +68,18 @@ def read_csv_folder(folder: Path) -> list[list[str]]:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
-        path = table_path(folder, table)
-        files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        connection.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        if os.path.exists(path := table_path(folder, table)):
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows as sorted tuples, with times in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
