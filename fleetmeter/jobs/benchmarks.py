@@ -40,7 +40,8 @@ def open_latest_runs(spark: SparkSession, output: str) -> StoredTable:
 
 def upsert_latest_runs(table: StoredTable, objects: DataFrame) -> None:
     """Point the table at those of the objects' runs that ended later than the stored ones."""
-    table.accumulate(benchmark_runs.finished_runs(benchmark_runs.describe_runs(objects)), benchmark_runs.latest_per_instance)
+    finished = benchmark_runs.finished_runs(benchmark_runs.describe_runs(objects))
+    table.accumulate(finished, benchmark_runs.latest_per_instance)
 
 
 def update_latest_runs(spark: SparkSession, source: str, output: str) -> DataFrame:

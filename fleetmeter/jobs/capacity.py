@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.plans.capacity import TRACKED_FAMILIES, failed_reservations, launch_failures
 from fleetmeter.sinks.output import Output, for_export
+from fleetmeter.sources.aws_replies import read_api_logs
 from fleetmeter.sources.documents import read_documents
-from fleetmeter.sources.tables import read_table
 from fleetmeter.workspace import materialize
 
 
@@ -15,7 +15,7 @@ def report_launch_failures(
     spark: SparkSession, logs: str, output: str, families: Sequence[str] = TRACKED_FAMILIES
 ) -> DataFrame:
     """Write the launches of the tracked instance families that failed for lack of capacity."""
-    failures = materialize(launch_failures(read_table(spark, logs, "api_logs"), families))
+    failures = materialize(launch_failures(read_api_logs(spark, logs), families))
     Output(output).csv("launch_failures", for_export(failures))
     return failures.frame
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetmeter.errors import JobError, MissingSourceError
+from fleetmeter.errors import JobError, NoUsableRecordsError
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.plans import catalog
 from fleetmeter.plans.catalog import PERIOD
 from fleetmeter.sinks.output import Output
 from fleetmeter.sources.csv_files import open_csv
+from fleetmeter.sources.tables import source_must_exist
 from fleetmeter.workspace import materialize
 
 
@@ -32,6 +33,8 @@ def load_aws_usage(spark: SparkSession, source: str, output: str, table: str) ->
 def merge_legacy_reports(spark: SparkSession, source: str, output: str, line_table: str | None = None) -> DataFrame:
     """Store legacy CSV reports whose columns differ as one table, and profile each of its columns."""
     reports = open_csv(spark, [f"{source.rstrip('/')}/{catalog.PERIOD_FOLDERS}"], line_table)
+    if not reports.headers.rows:
+        raise NoUsableRecordsError(f"no report in {source} has a header")
     columns = materialize(catalog.header_columns(reports)).frame
     schema = catalog.merged_schema(columns)
     records = catalog.merged_records(reports, schema)
@@ -40,9 +43,9 @@ def merge_legacy_reports(spark: SparkSession, source: str, output: str, line_tab
 
 def _read_delivery(spark: SparkSession, source: str) -> DataFrame:
     """Read every column that any delivered file has. The period stays text even if it is in folder names."""
-    if not FileSystem(spark).matches(source):
-        raise MissingSourceError(f"no line items at {source}")
-    schema = StructType([field for field in spark.read.parquet(source, mergeSchema=True).schema if field.name not in PERIOD])
+    with source_must_exist(source, "line items"):
+        merged = spark.read.parquet(source, mergeSchema=True).schema
+    schema = StructType([field for field in merged if field.name not in PERIOD])
     for name in PERIOD:
         schema.add(name, "string")
     return spark.read.schema(schema).parquet(source)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.plans import images, inventory
 from fleetmeter.sinks.output import Output, for_export
 from fleetmeter.sinks.stored_table import StoredTable, hash_bucket
+from fleetmeter.sources.aws_replies import read_instances
 from fleetmeter.sources.documents import read_documents
 from fleetmeter.sources.tables import read_table
 from fleetmeter.workspace import concurrently, materialize
@@ -33,12 +34,13 @@ def count_running_instances(spark: SparkSession, source: str, output: str) -> Da
 
 def flatten_instance_listing(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Store the nested JSON pages of an instance listing as a table with one row per instance."""
-    return Output(output).table("listed_instances", inventory.flatten_listing(read_documents(spark, source, "ec2_page")))
+    pages = read_documents(spark, source, "ec2_page")
+    return Output(output).table("listed_instances", inventory.flatten_listing(pages))
 
 
 def check_tags(spark: SparkSession, instances: str, output: str) -> DataFrame:
     """Write a notice for each instance that lacks the AutoStop tag or has no tag besides its name."""
-    return Output(output).table("tag_notices", inventory.tag_findings(read_table(spark, instances, "ec2_instances")))
+    return Output(output).table("tag_notices", inventory.tag_findings(read_instances(spark, instances)))
 
 
 def open_tag_table(spark: SparkSession, output: str) -> StoredTable:
@@ -52,7 +54,7 @@ def add_autostop_tags(spark: SparkSession, instances: str, output: str) -> DataF
     Instances that the table does not know yet enter it with their listed tags first. Stored tags are
     never changed, so running the job again does nothing.
     """
-    listed, table = read_table(spark, instances, "ec2_instances"), open_tag_table(spark, output)
+    listed, table = read_instances(spark, instances), open_tag_table(spark, output)
     table.insert(inventory.tag_rows(listed.join(table.read(), "instance_id", "left_anti")))
 
     missing = materialize(inventory.missing_autostop_tags(listed, table.read()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetmeter.plans.idleness import IdleRule
 from fleetmeter.plans.peaks import instance_peaks
 from fleetmeter.sinks.output import Output, for_export
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.aws_replies import read_instances, read_metric_points
 from fleetmeter.workspace import concurrently, materialize
 
 # The headings of the right-sizing file, and the decimals of its fractional figures.
@@ -37,7 +37,7 @@ def export_instance_peaks(
     period_seconds: int = 60,
 ) -> DataFrame:
     """Export each instance's peak CPU, memory, network, disk bandwidth and IOPS for right-sizing."""
-    inventory, points = read_table(spark, instances, "ec2_instances"), read_table(spark, metrics, "metric_points")
+    inventory, points = read_instances(spark, instances), read_metric_points(spark, metrics)
     peaks = materialize(instance_peaks(inventory, points, run_time, lookback_days, period_seconds))
     printed = for_export(peaks).withColumns(
         {name: F.format_string(f"%.{places}f", F.bround(name, places)) for name, places in PEAK_DECIMALS.items()}
@@ -62,7 +62,7 @@ def scan_idle_instances(
     cpu_threshold: float = IdleRule.cpu_threshold,
 ) -> DataFrame:
     """Write a notice for every idle instance, and the list of those whose tag allows stopping them."""
-    inventory, points = read_table(spark, instances, "ec2_instances"), read_table(spark, metrics, "metric_points")
+    inventory, points = read_instances(spark, instances), read_metric_points(spark, metrics)
     folder = Output(output)
     idle = IdleRule(window_minutes, cpu_threshold).idle_instances(inventory, points, run_time)
     notices = folder.table("idle_notices", idle)

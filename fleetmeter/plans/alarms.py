@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.periods import DAY, period_number, period_time
+from fleetmeter.functions.periods import period_number, period_time
 from fleetmeter.operators.streaks import ends_streak, streak_id
 from fleetmeter.plans.metrics import MEMORY_USE, TERMINATING_CAPACITY, Metric
 
@@ -63,20 +63,19 @@ class Alarm:
             self.metric.key, "period AS first", "period AS last", "level AS worst"
         )
 
-    def episodes(self, spans: DataFrame) -> DataFrame:
+    def episodes(self, spans: DataFrame, section: Column) -> DataFrame:
         """Join adjoining spans into one row for each time the alarm was on.
 
-        `days` lists an episode's span on each day that it covers. Those can be fed in again, so an
-        episode can be extended or cut without going back to the samples of its earlier days.
+        `section` gives the stretch of time, such as the day, in which a span lies. An episode's `spans`
+        have one entry per section. They can be fed in again, so that an episode can be extended or cut
+        without going back to the samples of its earlier sections.
         """
         key, seconds = self.metric.key, self.period_seconds
         streaks = spans.withColumn("streak", streak_id([key], "first", "last"))
         extent = (F.expr("min(first) AS first"), F.expr("max(last) AS last"), F.expr("max(worst) AS worst"))
-        daily = streaks.groupBy(key, "streak", F.expr(f"floor(first * {seconds} / {DAY}) AS day")).agg(*extent)
-        whole = daily.groupBy(key, "streak").agg(
-            *extent,
-            F.expr("max(day) AS last_day"),
-            F.expr("sort_array(collect_list(struct(day, first, last, worst))) AS days"),
+        sections = streaks.groupBy(key, "streak", section).agg(*extent)
+        whole = sections.groupBy(key, "streak").agg(
+            *extent, F.expr("sort_array(collect_list(struct(first, last, worst))) AS spans")
         )
         return whole.where(f"last - first + 1 >= {self.periods}").selectExpr(
             key,
@@ -84,8 +83,7 @@ class Alarm:
             f"timestamp_seconds((last + 1) * {seconds}) AS last_breach_end",
             "last - first + 1 AS periods",
             f"worst AS worst_{self.statistic}",
-            "last_day",
-            "days",
+            "spans",
         )
 
 

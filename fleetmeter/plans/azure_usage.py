@@ -173,7 +173,8 @@ def _with_size_and_vcpus(records: DataFrame, info: Column) -> DataFrame:
     sizes = [f"size_{at}" for at in range(len(SIZE_FIELDS))]
     counts = [f"count_{at}" for at in range(len(VCPU_FIELDS))]
     by_position = F.col("details").cast(f"struct<{', '.join(f'{name}: variant' for name in sizes + counts)}>")
-    stated = evaluate_once(parsed.withColumn("details", by_position), size=_first_given(sizes), vcpus=_first_given(counts))
+    renamed = parsed.withColumn("details", by_position)
+    stated = evaluate_once(renamed, size=_first_given(sizes), vcpus=_first_given(counts))
 
     text = F.col("vcpus").cast("string")
     truncated = F.when(F.schema_of_variant("vcpus") != "STRING", truncated_number(text))

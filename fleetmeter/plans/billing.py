@@ -49,9 +49,13 @@ def ec2_usage(line_items: DataFrame, months: Months) -> DataFrame:
     return sized.withColumns({"region": aws_region(F.col("zone")), "family": aws_family(F.col("instance_type"))})
 
 
+def is_compute_engine_charge() -> Column:
+    return F.expr("service.description = 'Compute Engine'")
+
+
 def compute_engine_charges(billing: DataFrame, months: Months | None = None) -> DataFrame:
     """Compute Engine rows with their nested fields flattened; `machine_type` is null unless it is a VM's."""
-    charges = billing.where("service.description = 'Compute Engine'")
+    charges = billing.where(is_compute_engine_charge())
     started = F.col("usage_start_time")
     if months:
         charges = charges.where(months.hold_time(started))

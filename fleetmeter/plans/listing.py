@@ -120,8 +120,8 @@ def _nodes(keys: DataFrame) -> DataFrame:
     """For each key, a `(kind, path)` row for every folder above it and, if it is a file, for itself."""
     located = keys.withColumn("folder", _folder_of(F.col("key")))
     counted = located.withColumn("folders", F.expr("if(folder = '', 0, size(split(folder, '/')))"))
-    levels = counted.withColumn("level", F.expr("explode(sequence(1, folders + 1))")).where("level <= folders OR is_file")
-    return levels.selectExpr(
+    levels = counted.withColumn("level", F.expr("explode(sequence(1, folders + 1))"))
+    return levels.where("level <= folders OR is_file").selectExpr(
         "if(level <= folders, 'folder', 'file') AS kind",
         "if(level <= folders, substring_index(folder, '/', level), key) AS path",
         "is_file",

@@ -43,7 +43,8 @@ def parse_samples(lines: DataFrame) -> DataFrame:
 def published_metrics(samples: DataFrame) -> DataFrame:
     """Seven named metrics for every sample."""
     rows = ", ".join(f"'{name}', double({reading}), '{unit}'" for reading, (name, unit) in METRICS.items())
-    return samples.selectExpr("instance_id", "ts", f"stack({len(METRICS)}, {rows}) AS (metric_name, metric_value, unit)")
+    metrics = f"stack({len(METRICS)}, {rows}) AS (metric_name, metric_value, unit)"
+    return samples.selectExpr("instance_id", "ts", metrics)
 
 
 def sample_averages(samples: DataFrame) -> DataFrame:
@@ -86,10 +87,8 @@ def load_step_profile(samples: DataFrame, instances: DataFrame) -> DataFrame:
         F.expr("count(*) AS samples"), *(F.expr(f"sum({name}) AS {name}") for name in shown)
     )
     planned = f"transform(sequence(0L, {LOAD_STEPS}), step -> floor(max_cpus * step / {LOAD_STEPS}))"
-    stepped = loads.withColumn("load_step", F.expr(f"int(array_position({planned}, hogs)) - 1"))
-    typed = evaluate_once(stepped, load_step=F.col("load_step")).where("load_step >= 0").join(
-        instances.select("instance_id", "instance_type"), "instance_id", "left"
-    )
+    stepped = evaluate_once(loads, load_step=F.expr(f"int(array_position({planned}, hogs)) - 1"))
+    typed = stepped.where("load_step >= 0").join(instances, "instance_id", "left")
     return typed.fillna({"instance_type": "unknown"}).groupBy("instance_type", "load_step").agg(
         F.expr("sum(samples) AS samples"), *(F.expr(f"sum({name}) / sum(samples) AS avg_{name}") for name in shown)
     )

@@ -43,11 +43,11 @@ def cluster_instances(peaks: DataFrame, profiles: int = PROFILES) -> DataFrame:
 
 def _logarithms(peaks: DataFrame) -> Materialized:
     logarithms = (f"log1p(greatest(double({figure}), 0)) AS {figure}" for figure in FIGURES)
-    return materialize(
-        peaks.selectExpr("uuid", "max_cpu_pct AS cpu", *logarithms),
-        **{f"mean_{figure}": F.avg(figure) for figure in FIGURES},
-        **{f"spread_{figure}": F.expr(f"if(min({figure}) < max({figure}), stddev_pop({figure}), 0)") for figure in FIGURES},
-    )
+    measures = {}
+    for figure in FIGURES:
+        measures[f"mean_{figure}"] = F.avg(figure)
+        measures[f"spread_{figure}"] = F.when(F.min(figure) < F.max(figure), F.stddev_pop(figure))
+    return materialize(peaks.selectExpr("uuid", "max_cpu_pct AS cpu", *logarithms), **measures)
 
 
 def _standardised(logarithms: Materialized) -> DataFrame:
@@ -59,5 +59,6 @@ def _standardised(logarithms: Materialized) -> DataFrame:
 
 
 def _best_model(points: DataFrame, profiles: int) -> KMeansModel:
-    starts = (partial(KMeans(k=profiles, seed=seed, initSteps=3, maxIter=30, tol=0.01).fit, points) for seed in range(STARTS))
+    estimators = (KMeans(k=profiles, seed=seed, initSteps=3, maxIter=30, tol=0.01) for seed in range(STARTS))
+    starts = (partial(estimator.fit, points) for estimator in estimators)
     return min(concurrently(points.sparkSession, *starts), key=lambda model: model.summary.trainingCost)

@@ -7,5 +7,6 @@ WITH levels AS (
 )
 SELECT kind, path, name, coalesce(array_to_string(above, '/'), '') AS parent, (len(above) + 1)::INTEGER AS depth,
        row_number() OVER (
-           PARTITION BY above ORDER BY kind DESC, CASE kind WHEN 'file' THEN lower(name) ELSE name END, path) AS position
+           PARTITION BY above ORDER BY kind DESC, CASE kind WHEN 'file' THEN lower(name) ELSE name END, path
+       ) AS position
 FROM nodes

@@ -3,7 +3,8 @@ WITH scores AS (
     FROM sevenzip_ratings
     GROUP BY ALL
 )
-SELECT logs.object_key, nullif(field['Instance Type'], '') AS instance_type, coalesce(packing.lines, 0)::INTEGER AS runs,
+SELECT logs.object_key, nullif(field['Instance Type'], '') AS instance_type,
+       coalesce(packing.lines, 0)::INTEGER AS runs,
        CASE WHEN runs = 0 THEN 0 ELSE packing.best END AS best_compress,
        coalesce(packing.mean, 0)::BIGINT AS avg_compress,
        CASE WHEN runs = 0 THEN 0 ELSE unpacking.best END AS best_decompress,

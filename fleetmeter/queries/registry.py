@@ -16,7 +16,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    modules = (import_module(f"{queries.__name__}.{area.name}") for area in pkgutil.iter_modules(queries.__path__) if area.ispkg)
+    """The public functions of every subpackage."""
+    areas = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    modules = (import_module(area.name) for area in areas if area.ispkg)
     return {
         name: function
         for module in modules

@@ -11,12 +11,14 @@ from fleetmeter.workspace import run_folder
 
 def telemetry_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every probe sample as seven named metrics, published as the lines stream in."""
-    return replay(MetricPublishStream(spark, run_folder(spark, "probe-metrics")), table_path(data_dir, "telemetry_lines"))
+    stream = MetricPublishStream(spark, run_folder(spark, "probe-metrics"))
+    return replay(stream, table_path(data_dir, "telemetry_lines"))
 
 
 def telemetry_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's 30-second and one-second averages, kept current as the lines stream in."""
-    return replay(DashboardStream(spark, run_folder(spark, "probe-dashboard")), table_path(data_dir, "telemetry_lines"))
+    stream = DashboardStream(spark, run_folder(spark, "probe-dashboard"))
+    return replay(stream, table_path(data_dir, "telemetry_lines"))
 
 
 def load_step_profile(spark: SparkSession, data_dir: str) -> DataFrame:

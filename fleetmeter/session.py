@@ -13,6 +13,8 @@ SETTINGS = {
     # Unlike the INT96 default, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream's batch has more stages than the default cache holds, and would be compiled every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs about twenty JVM calls for every Column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

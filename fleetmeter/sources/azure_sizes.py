@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.errors import MissingSourceError
-from fleetmeter.filesystem import FileSystem
-from fleetmeter.sources.tables import SCHEMAS, empty_frame, is_landed, read_table
+from fleetmeter.sources.tables import SCHEMAS, empty_frame, is_landed, read_table, source_must_exist
 
 _SKU_SCHEMA = "name string, capabilities array<struct<name: string, value: string>>"
 
@@ -24,12 +22,11 @@ def read_size_entries(spark: SparkSession, sku_list: str | None, size_map: str |
 def _read_origin(spark: SparkSession, source: str, origin: str) -> DataFrame:
     if is_landed(source):
         return read_table(spark, source, "azure_sizes").where(f"origin = '{origin}'")
-    if not FileSystem(spark).exists(source):
-        raise MissingSourceError(f"no size data at {source}")
-    if origin == "sku":
-        skus = spark.read.json(source, _SKU_SCHEMA, multiLine=True, mode="FAILFAST")
-        entries = skus.withColumnRenamed("name", "size_name")
-    else:
-        entries = spark.read.csv(source, "size_name string, map_vcpus string", escape='"')
+    with source_must_exist(source, "size data"):
+        if origin == "sku":
+            skus = spark.read.json(source, _SKU_SCHEMA, multiLine=True, mode="FAILFAST")
+            entries = skus.withColumnRenamed("name", "size_name")
+        else:
+            entries = spark.read.csv(source, "size_name string, map_vcpus string", escape='"')
     # The splits of a single file are scanned in file order, so row ids follow the reading order.
     return entries.selectExpr("monotonically_increasing_id() AS entry_no", f"'{origin}' AS origin", "*")

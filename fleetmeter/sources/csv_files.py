@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 # For each column to produce, the header names that can supply it, best first.
 Candidates = Mapping[str, Sequence[str]]
 
+NARROW_FILE_COLUMNS = 32
+
 _DIALECT = {"escape": '"', "maxColumns": "262144"}
 _HEADER_NAMES = r"""
     transform(
@@ -65,17 +67,19 @@ class CsvFiles:
         A column is null exactly where the file lacks it; an empty or missing field is empty text.
         Headers and empty lines are not records, but are kept so that audits see every file.
         """
-        layouts = Lookup(
-            self._positions(self.headers.frame, columns, ignore_case),
-            self.headers.measures["path_bytes"] + self.headers.rows * (2 * ROW_OVERHEAD_BYTES + 8 * len(columns)),
-        )
+        layouts, places = self._compacted(self._positions(self.headers.frame, columns, ignore_case))
+        size = self.headers.measures["path_bytes"] + self.headers.rows * (2 * ROW_OVERHEAD_BYTES + 8 * len(columns))
         lines = self.lines.repartition(_cores(self.lines)) if self.uneven else self.lines
-        lines = lines.withColumn("is_record", F.expr("line_no > 1 AND line_text != ''"))
-
-        slots = [f"f{slot}" for slot in range(self.headers.measures["width"])]
-        record = F.from_csv("line_text", F.lit(", ".join(f"{slot} string" for slot in slots)), _DIALECT)
-        parsed = layouts.attach(lines, ["file_path"], "left").withColumn("record", record)
-        values = ", ".join(f"coalesce(record.{slot}, '')" for slot in slots)
+        placed = Lookup(layouts, size).attach(lines, ["file_path"], "left")
+
+        schema = ", ".join(f"f{place} string" for place in range(1, places[-1] + 1))
+        parsed = placed.withColumns(
+            {
+                "is_record": F.expr("line_no > 1 AND line_text != ''"),
+                "record": F.from_csv("line_text", F.lit(schema), _DIALECT),
+            }
+        )
+        values = ", ".join(f"coalesce(record.f{place}, '')" for place in places)
         picked = (f"get(fields, positions[{at}] - 1) AS `{name}`" for at, name in enumerate(columns))
         return evaluate_once(parsed, fields=F.expr(f"array({values})")).selectExpr(
             "file_path", "line_no", "is_record", *picked
@@ -93,6 +97,18 @@ class CsvFiles:
         missing = checked.select("file_path", F.concat_ws(",", *absent).alias("missing_columns"))
         return missing.where("missing_columns != ''")
 
+    def _compacted(self, layouts: DataFrame) -> tuple[DataFrame, Sequence[int]]:
+        """The places in a line whose fields are worth keeping, and the layouts counted among those alone.
+
+        Billing reports can have hundreds of columns, of which a job needs a few.
+        """
+        if (width := self.headers.measures["width"]) <= NARROW_FILE_COLUMNS:
+            return layouts, range(1, width + 1)
+        used = layouts.select(F.explode("positions")).dropna().distinct()
+        places = sorted({1, *(row[0] for row in used.collect())})
+        among_places = F.transform("positions", lambda position: F.array_position(F.lit(places), position))
+        return layouts.withColumn("positions", among_places), places
+
     @staticmethod
     def _positions(headers: DataFrame, columns: Candidates, ignore_case: bool) -> DataFrame:
         """For each file, the array of the columns' positions from 1; null for one that it lacks."""

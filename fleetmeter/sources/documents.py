@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.errors import MissingSourceError
-from fleetmeter.filesystem import FileSystem
 from fleetmeter.operators.parsing import with_json_object
-from fleetmeter.sources.tables import is_landed, read_table
+from fleetmeter.sources.tables import is_landed, read_table, source_must_exist
 
 # The fields that the jobs use, for each kind of document.
 DOCUMENT_SCHEMAS = {
@@ -47,16 +45,14 @@ def read_documents(spark: SparkSession, source: str, kind: str) -> DataFrame:
     """
     if is_landed(source):
         return read_table(spark, source, "resource_docs").where(F.col("kind") == kind)
-    if not FileSystem(spark).matches(source):
-        raise MissingSourceError(f"no {kind} documents at {source}")
-    if source.removesuffix(".gz").endswith(".jsonl"):
-        bodies = spark.read.text(source).toDF("body")
-    else:
-        readings = [F.from_json("value", "array<string>"), F.array("value")]
+    with source_must_exist(source, f"{kind} documents"):
+        one_per_line = source.removesuffix(".gz").endswith(".jsonl")
+        bodies = spark.read.text(source, wholetext=not one_per_line, recursiveFileLookup=True).toDF("body")
+    if not one_per_line:
+        readings = [F.from_json("body", "array<string>"), F.array("body")]
         if field := _LIST_FIELDS.get(kind):
-            readings.insert(1, F.from_json("value", f"{field} array<string>")[field])
-        replies = spark.read.text(source, wholetext=True, recursiveFileLookup=True)
-        bodies = replies.select(F.explode(F.coalesce(*readings)).alias("body"))
+            readings.insert(1, F.from_json("body", f"{field} array<string>")[field])
+        bodies = bodies.select(F.explode(F.coalesce(*readings)).alias("body"))
     return bodies.select(F.monotonically_increasing_id().alias("doc_id"), F.lit(kind).alias("kind"), "body")
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.errors import MissingSourceError
 from fleetmeter.filesystem import FileSystem
-from fleetmeter.sources.tables import is_landed, read_table
+from fleetmeter.sources.tables import is_landed, read_table, source_must_exist
 
 
 def read_objects(spark: SparkSession, source: str, file_names: str = "*") -> DataFrame:
@@ -15,11 +14,9 @@ def read_objects(spark: SparkSession, source: str, file_names: str = "*") -> Dat
     """
     if is_landed(source):
         return read_table(spark, source, "bench_objects")
-    files = FileSystem(spark)
-    if not files.exists(source):
-        raise MissingSourceError(f"no benchmark results at {source}")
-    above_folder = files.qualified(source).rstrip("/").rpartition("/")[0]
-    found = spark.read.load(source, "binaryFile", recursiveFileLookup=True, pathGlobFilter=file_names)
+    with source_must_exist(source, "benchmark results"):
+        found = spark.read.load(source, "binaryFile", recursiveFileLookup=True, pathGlobFilter=file_names)
+    above_folder = FileSystem(spark).qualified(source).rstrip("/").rpartition("/")[0]
     return found.select(
         F.substr("path", F.lit(len(above_folder) + 2)).alias("object_key"),
         F.col("modificationTime").alias("last_modified"),
@@ -32,9 +29,8 @@ def read_listing(spark: SparkSession, source: str) -> DataFrame:
     """The `object_key` column of the landed objects table, or of text files with one key per line."""
     if is_landed(source):
         return read_table(spark, source, "bench_objects").select("object_key")
-    if not FileSystem(spark).matches(source):
-        raise MissingSourceError(f"no listing at {source}")
-    return spark.read.text(source, recursiveFileLookup=True).toDF("object_key")
+    with source_must_exist(source, "listing"):
+        return spark.read.text(source, recursiveFileLookup=True).toDF("object_key")
 
 
 def reports_named(objects: DataFrame, file_name: str) -> DataFrame:

@@ -62,7 +62,7 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     Folders such as `year=2026/month=01` become columns. Stating the schema keeps them text, and spares
     the job that would infer it.
     """
-    with _source_must_exist(source, table):
+    with source_must_exist(source, f"{table} data"):
         return spark.read.schema(SCHEMAS[table]).parquet(source)
 
 
@@ -72,7 +72,7 @@ def stream_table(spark: SparkSession, source: str, table: str, batch_files: int
     reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
     if batch_files:
         reader = reader.option("maxFilesPerTrigger", batch_files)
-    with _source_must_exist(source, table):
+    with source_must_exist(source, f"{table} data"):
         return reader.parquet(source)
 
 
@@ -92,10 +92,11 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 
 @contextmanager
-def _source_must_exist(source: str, table: str) -> Iterator[None]:
+def source_must_exist(source: str, content: str) -> Iterator[None]:
+    """Turn a reader's complaint about a missing path into a plain message."""
     try:
         yield
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingSourceError(f"no {table} data at {source}") from error
+            raise MissingSourceError(f"no {content} at {source}") from error
         raise

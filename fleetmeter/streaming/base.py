@@ -7,16 +7,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetmeter.errors import JobError
+from fleetmeter.filesystem import FileSystem
+from fleetmeter.sinks.stored_table import StoredTable
+
 
 class Stream(ABC):
-    """A stream whose tables and progress lie together in `folder`; started there again, it resumes."""
+    """A stream whose tables and progress lie together in `folder`; started there again, it resumes.
+
+    `settings` are those that shape the stored rows, and so must stay as they were on the first start.
+    """
 
     source_table: ClassVar[str]
     arrival_column: ClassVar[str] = "received_at"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **settings: object):
         self.spark = spark
         self.folder = folder
+        self._settings = repr(settings)
 
     def needs(self) -> Column:
         """A cheap test that rules out source rows which cannot affect the result."""
@@ -24,6 +32,7 @@ class Stream(ABC):
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process a streaming frame at an interval such as `5 minutes`, or else until it has caught up."""
+        self._pin_settings()
         writer = self.writer(rows).option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -35,9 +44,20 @@ class Stream(ABC):
     def result(self) -> DataFrame:
         """The result over all rows so far."""
 
+    def _pin_settings(self) -> None:
+        files, path = FileSystem(self.spark), f"{self.folder}/settings.txt"
+        if not files.exists(path):
+            files.publish_text(path, self._settings)
+        elif (pinned := files.read_text(path)) != self._settings:
+            raise JobError(f"{self.folder} was built with {pinned}; other settings need a new folder")
+
 
 class MergingStream(Stream):
-    """A stream that merges each batch into stored tables."""
+    """A stream that merges each batch into stored tables.
+
+    A batch rewrites the partitions that it touches. Where a stream takes `partition_seconds`, a day
+    suits a few runs a day, and frequent batches call for less.
+    """
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return self.prepare(rows).writeStream.foreachBatch(self.apply)
@@ -49,3 +69,6 @@ class MergingStream(Stream):
     @abstractmethod
     def apply(self, prepared: DataFrame, batch: int) -> None:
         """Merge one batch. After a stop the last batch comes again, and each table skips it if it has it."""
+
+    def _table(self, name: str, schema: str, partition: Column) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition)

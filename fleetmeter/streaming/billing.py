@@ -1,11 +1,11 @@
 """Streams over billing rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.machines import GCP_SHARED_CORE_VCPUS
 from fleetmeter.plans import vcpus
-from fleetmeter.sinks.stored_table import StoredTable
+from fleetmeter.plans.billing import is_compute_engine_charge
 from fleetmeter.streaming.base import MergingStream
 
 _MACHINES = "year int, month int, region string, machine_type string, vm_name string, vcpu_hours double"
@@ -18,11 +18,14 @@ class GcpVcpuStream(MergingStream):
     arrival_column = "export_time"
 
     def __init__(self, spark: SparkSession, folder: str, shared_core_vcpus: int = GCP_SHARED_CORE_VCPUS):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, shared_core_vcpus=shared_core_vcpus)
         self.shared_core_vcpus = shared_core_vcpus
         month = F.expr("year * 100 + month")
-        self.machines = StoredTable(spark, f"{folder}/machines", _MACHINES, month)
-        self.groups = StoredTable(spark, f"{folder}/groups", vcpus.LONG_SCHEMA, month)
+        self.machines = self._table("machines", _MACHINES, month)
+        self.groups = self._table("groups", vcpus.LONG_SCHEMA, month)
+
+    def needs(self) -> Column:
+        return is_compute_engine_charge()
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return vcpus.gcp_usage_rows(rows)

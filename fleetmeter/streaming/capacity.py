@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.periods import DAY, period_number
 from fleetmeter.plans.capacity import capacity_errors, mentions_capacity_error
-from fleetmeter.sinks.stored_table import StoredTable
 from fleetmeter.streaming.base import MergingStream
 
 
@@ -14,14 +13,12 @@ class CapacityErrorStream(MergingStream):
 
     source_table = "api_logs"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        # A redelivered event has the time of the original, so it meets it in the same day's partition.
-        day = period_number(F.col("bin_start"), DAY)
-        self.events = StoredTable(spark, f"{folder}/events", "event_id bigint, region string, bin_start timestamp", day)
-        self.counts = StoredTable(
-            spark, f"{folder}/counts", "region string, bin_start timestamp, error_count bigint", day
-        )
+    def __init__(self, spark: SparkSession, folder: str, partition_seconds: int = DAY):
+        super().__init__(spark, folder, partition_seconds=partition_seconds)
+        # A redelivered event has the time of the original, so the two meet in one partition.
+        partition = period_number(F.col("bin_start"), partition_seconds)
+        self.events = self._table("events", "event_id bigint, region string, bin_start timestamp", partition)
+        self.counts = self._table("counts", "region string, bin_start timestamp, error_count bigint", partition)
 
     def needs(self) -> Column:
         return mentions_capacity_error()
@@ -31,9 +28,9 @@ class CapacityErrorStream(MergingStream):
 
     def apply(self, prepared: DataFrame, batch: int) -> None:
         self.events.accumulate(prepared, lambda events: events.distinct(), batch)
-        days = self.events.ahead_of(self.counts)
-        counts = self.events.read(days).groupBy("region", "bin_start").agg(F.expr("count(*) AS error_count"))
-        self.counts.replace(days, counts, batch)
+        stale = self.events.ahead_of(self.counts)
+        counts = self.events.read(stale).groupBy("region", "bin_start").agg(F.expr("count(*) AS error_count"))
+        self.counts.replace(stale, counts, batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -5,12 +5,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.periods import DAY, HALF_HOUR, period_number
+from fleetmeter.functions.periods import DAY, HALF_HOUR, period_number, period_time
 from fleetmeter.plans import idleness, peaks
 from fleetmeter.plans.alarms import HIGH_MEMORY, Alarm
 from fleetmeter.plans.idleness import IdleRule
 from fleetmeter.plans.metrics import CPU_USE
-from fleetmeter.sinks.stored_table import StoredTable
 from fleetmeter.streaming.base import MergingStream
 
 
@@ -22,7 +21,7 @@ class DailyPeakStream(MergingStream):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "instance_id string, namespace string, metric_name string, day date, peak double, peak_at timestamp"
-        self.peaks = StoredTable(spark, f"{folder}/peaks", schema, F.unix_date("day"))
+        self.peaks = self._table("peaks", schema, F.unix_date("day"))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return peaks.peak_candidates(rows)
@@ -39,21 +38,20 @@ class IdleWindowStream(MergingStream):
 
     source_table = "metric_points"
 
-    def __init__(self, spark: SparkSession, folder: str, rule: IdleRule = IdleRule()):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, rule: IdleRule = IdleRule(), partition_seconds: int = DAY):
+        super().__init__(spark, folder, rule=rule, partition_seconds=partition_seconds)
         self.rule = rule
-        self._window_day = period_number(F.col("window_start"), DAY)
-        self.half_hours = StoredTable(
-            spark,
-            f"{folder}/half_hours",
+        self._reach = math.ceil(rule.slots * HALF_HOUR / partition_seconds)
+        self._window_partition = period_number(F.col("window_start"), partition_seconds)
+        self.half_hours = self._table(
+            "half_hours",
             "instance_id string, slot bigint, samples bigint, max_cpu_pct double",
-            F.expr(f"floor(slot * {HALF_HOUR} / {DAY})"),
+            period_number(period_time(F.col("slot"), HALF_HOUR), partition_seconds),
         )
-        self.windows = StoredTable(
-            spark,
-            f"{folder}/windows",
+        self.windows = self._table(
+            "windows",
             "instance_id string, window_start timestamp, samples bigint, max_cpu_pct double",
-            self._window_day,
+            self._window_partition,
         )
 
     def needs(self) -> Column:
@@ -64,13 +62,12 @@ class IdleWindowStream(MergingStream):
 
     def apply(self, prepared: DataFrame, batch: int) -> None:
         self.half_hours.accumulate(prepared, idleness.half_hour_usage, batch)
-        touched = self.half_hours.ahead_of(self.windows)
-        # Windows cross midnight: a sample affects those that began the day before, which in turn
-        # need the samples of the day after their own.
-        reach = range(math.ceil(self.rule.slots * HALF_HOUR / DAY) + 1)
-        stale = {day - back for day in touched for back in reach}
-        usage = self.half_hours.read({day + ahead for day in stale for ahead in reach})
-        self.windows.replace(stale, self.rule.idle_windows(usage).where(self._window_day.isin(stale)), batch)
+        # Windows cross the borders of partitions: a sample affects those that began in earlier ones,
+        # and these in turn need the samples of the partitions after their own.
+        steps = range(self._reach + 1)
+        stale = {partition - step for partition in self.half_hours.ahead_of(self.windows) for step in steps}
+        usage = self.half_hours.read({partition + step for partition in stale for step in steps})
+        self.windows.replace(stale, self.rule.idle_windows(usage).where(self._window_partition.isin(stale)), batch)
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -81,22 +78,22 @@ class AlarmEpisodeStream(MergingStream):
 
     source_table = "metric_points"
 
-    def __init__(self, spark: SparkSession, folder: str, alarm: Alarm = HIGH_MEMORY):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, alarm: Alarm = HIGH_MEMORY, partition_seconds: int = DAY):
+        super().__init__(spark, folder, alarm=alarm, partition_seconds=partition_seconds)
         self.alarm = alarm
+        self.partition_seconds = partition_seconds
         key = f"{alarm.metric.key} string"
-        self.periods = StoredTable(
-            spark,
-            f"{folder}/periods",
+        self.periods = self._table(
+            "periods",
             f"{key}, period bigint, samples bigint, total double, highest double",
-            F.expr(f"floor(period * {alarm.period_seconds} / {DAY})"),
+            self._partition_of(F.col("period")),
         )
-        self.episodes = StoredTable(
-            spark,
-            f"{folder}/episodes",
+        self._final_partition = self._partition_of(F.expr("array_max(spans.last)"))
+        self.episodes = self._table(
+            "episodes",
             f"""{key}, alarm_at timestamp, last_breach_end timestamp, periods bigint, worst_{alarm.statistic} double,
-                last_day bigint, days array<struct<day: bigint, first: bigint, last: bigint, worst: double>>""",
-            F.col("last_day"),
+                spans array<struct<first: bigint, last: bigint, worst: double>>""",
+            self._final_partition,
         )
 
     def needs(self) -> Column:
@@ -108,19 +105,27 @@ class AlarmEpisodeStream(MergingStream):
     def apply(self, prepared: DataFrame, batch: int) -> None:
         alarm = self.alarm
         self.periods.accumulate(prepared, alarm.period_totals, batch)
-        touched = self.periods.ahead_of(self.episodes)
-        if not touched:
+        if not (touched := self.periods.ahead_of(self.episodes)):
             return
-        # Episodes that end before the eve of the first touched day cannot change. The others are rebuilt
-        # from the periods since then, plus a lead-in for streaks that were too short to be stored.
-        # Whatever lies before the lead-in comes from the stored episodes' own daily spans.
-        eve = min(touched) - 1
-        first_day = eve - math.ceil(alarm.periods * alarm.period_seconds / DAY)
-        stale = {day for day in self.episodes.partitions() if day >= eve}
-        earlier = self.episodes.read(stale).selectExpr(alarm.metric.key, "inline(days)").where(f"day < {first_day}")
-        recent = alarm.breach_spans(self.periods.read(day for day in self.periods.partitions() if day >= first_day))
-        rebuilt = alarm.episodes(recent.unionByName(earlier.drop("day")))
-        self.episodes.replace(stale, rebuilt.where(f"last_day >= {eve}"), batch)
+        # An episode can only change if it ends next to a touched partition, or later. Those are rebuilt
+        # from the stored periods, with a lead-in for streaks that were too short to be episodes yet.
+        # Whatever they cover before the lead-in comes from their own spans, however far back it goes.
+        first_stale = min(touched) - self._partitions_for(1)
+        first_read = first_stale - self._partitions_for(alarm.periods)
+        stale = {partition for partition in self.episodes.partitions() if partition >= first_stale}
+        recent = self.periods.read({partition for partition in self.periods.partitions() if partition >= first_read})
+
+        span_partition = self._partition_of(F.col("first"))
+        stored_spans = self.episodes.read(stale).selectExpr(alarm.metric.key, "inline(spans)")
+        spans = alarm.breach_spans(recent).unionByName(stored_spans.where(span_partition < first_read))
+        rebuilt = alarm.episodes(spans, span_partition)
+        self.episodes.replace(stale, rebuilt.where(self._final_partition >= first_stale), batch)
 
     def result(self) -> DataFrame:
-        return self.episodes.read().drop("last_day", "days")
+        return self.episodes.read().drop("spans")
+
+    def _partition_of(self, period: Column) -> Column:
+        return period_number(period_time(period, self.alarm.period_seconds), self.partition_seconds)
+
+    def _partitions_for(self, periods: int) -> int:
+        return math.ceil(periods * self.alarm.period_seconds / self.partition_seconds)

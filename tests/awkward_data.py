@@ -18,7 +18,7 @@ from fleetmeter.sources.tables import SCHEMAS
 from tests.support import pairs, utc, write_parquet
 
 ZONES = ["us-east-1a", "us-east-1b", "eu-west-1z", "us-east-1", "US-EAST-1A", "a", "zoné", "zone-a\n", "", None]
-TYPES = ["m7a.large", "m6a.2xlarge", "m7g.large", "a1.metal", "g5.xlarge", "g4ad.xlarge", "m7i-flex.large", "m7a", ".x", ""]
+TYPES = [*"m7a.large m6a.2xlarge m7g.large a1.metal g5.xlarge g4ad.xlarge m7i-flex.large m7a .x".split(), ""]
 NUMBERS = ["24", "2.5", "0.125", "1.5E2", " 8 ", "\t3", "+4", ".5", "6.", "0", "-2.5", "-0"]
 NO_NUMBERS = ["", "NaN", "Infinity", "1,5", "1e999", "4d", "0x10", "1_0", "٤", "1 2", "-", "."]
 SIZES = ["Standard_D2as_v5", "Standard_D4ps_v5", "Standard_E4-2as_v5", "Standard_D2s_v5", "Basic_A1", "Standard_", "_x"]
@@ -67,11 +67,14 @@ class Generator(Random):
     def sheet(self, values: dict[str, list[str]]) -> list[str]:
         keys = [*values, *self.choices(list(values), k=2)]
         pads = ("", "", " ", "\t ")
-        lines = [f"{self.choice(pads)}{key}{self.choice(pads)}: {self.choice(values[key])}{self.choice(pads)}" for key in keys]
+        lines = [
+            f"{self.choice(pads)}{key}{self.choice(pads)}: {self.choice(values[key])}{self.choice(pads)}"
+            for key in keys
+        ]
         return [*lines, "no colon here", ": no key"]
 
     def aws_usage(self) -> list:
-        periods = ["2026-01", "2026-01", "2026-1", "2026-02", "2025-02", "2025-2", "2025-01", "2025-12", "2025-13", "x-01"]
+        periods = "2026-01 2026-01 2026-1 2026-02 2025-02 2025-2 2025-01 2025-12 2025-13 x-01".split()
         items = []
         for number in range(900):
             year, month = self.choice(periods).split("-")
@@ -122,7 +125,9 @@ class Generator(Random):
     def csv_file(self, path: str, values: dict[str, list[str]], columns: list[str]) -> list:
         def line(fields: list[str]) -> str:
             buffer = io.StringIO()
-            csv.writer(buffer, lineterminator="", quoting=self.mostly(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)).writerow(fields)
+            csv.writer(
+                buffer, lineterminator="", quoting=self.mostly(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
+            ).writerow(fields)
             return buffer.getvalue()
 
         def record() -> str:
@@ -131,20 +136,34 @@ class Generator(Random):
 
         header = [*columns, *self.some(lambda: self.pick("note, long", "Note", "note", "", "Year", columns[0]), 2)]
         self.shuffle(header)
-        lines = [self.pick("", "﻿") + line(header), *self.mostly(self.some(record, 50), [])]
+        lines = [self.pick("", "\N{BYTE ORDER MARK}") + line(header), *self.mostly(self.some(record, 50), [])]
         return [(path, number, text) for number, text in enumerate(lines, 1) if number > 1 or self.random() > 0.1]
 
     def azure_details(self) -> str:
         counts = (2, 4, 8.9, 0.5, -2, 0, 0.0, "4", " 16 ", "0", "4.0", "many", "", None, True)
         details = {field: self.choice(counts) for field in azure_usage.VCPU_FIELDS if self.random() < 0.4}
-        details |= {field: self.mostly(self.choice(SIZES), "", 0, None) for field in azure_usage.SIZE_FIELDS if self.random() < 0.7}
+        details |= {
+            field: self.mostly(self.choice(SIZES), "", 0, None)
+            for field in azure_usage.SIZE_FIELDS
+            if self.random() < 0.7
+        }
         text = json.dumps(details)
         return self.mostly(text, ' "' + text.replace('"', '""') + '" ', text[:-1], f"{text}x", f"[{text}]", '"', "")
 
     def export_lines(self) -> list:
         dates = ["2026-01-05", " 202601", "2026/01/99", "1/5/2026", "01/05/2026 10:00", "202502", "12/31/2025"]
         azure_values = {
-            "usage_date": [*dates, *dates, "2025-01-31", "2026-1-5", "13/1/2026", "1/5/2026T10", "1/5/26", "2026-13", ""],
+            "usage_date": [
+                *dates,
+                *dates,
+                "2025-01-31",
+                "2026-1-5",
+                "13/1/2026",
+                "1/5/2026T10",
+                "1/5/26",
+                "2026-13",
+                "",
+            ],
             "category": [*["Virtual Machines"] * 6, "VIRTUAL MACHINES Licenses", "Storage", ""],
             "subcategory": ["Dasv5 Series", " ", ""],
             "service": ["Microsoft.Compute", "microsoft.compute", "Microsoft.Storage", ""],
@@ -184,24 +203,38 @@ class Generator(Random):
             headers = [self.pick(name, name.upper(), name.lower()) for name in spellings]
             lines += self.csv_file(f"azure/sub/{number}.csv", azure, headers)
             period = self.pick(*["year=2026/month=01"] * 3, "year=2025/month=12", "year=2026/month=1")
-            lines += self.csv_file(f"aws_legacy/{period}/{number}.csv", legacy, [n for n in legacy if self.random() > 0.1])
-            lines += self.csv_file(f"vcpu/{number}.csv", long, [n for n in list(long)[: self.pick(7, 8)] if self.random() > 0.03])
+            lines += self.csv_file(
+                f"aws_legacy/{period}/{number}.csv", legacy, [n for n in legacy if self.random() > 0.1]
+            )
+            lines += self.csv_file(
+                f"vcpu/{number}.csv", long, [n for n in list(long)[: self.pick(7, 8)] if self.random() > 0.03]
+            )
         return lines + self.csv_file("vcpu_other/0.csv", long, list(long))
 
     def azure_sizes(self) -> list:
         def capability():
-            return self.mostly({"name": self.pick("vCPUs", "vCPUs", "vcpus", None), "value": self.mostly(self.number_text())})
+            return self.mostly(
+                {"name": self.pick("vCPUs", "vCPUs", "vcpus", None), "value": self.mostly(self.number_text())}
+            )
 
         names = [*SIZES, f" {SIZES[0]} ", *(f"size-{number}" for number in range(20)), "", " ", None]
         return [
-            (number, self.pick("map", "sku", "other"), self.choice(names), self.mostly(self.number_text()), self.mostly(self.some(capability, 3)))
+            (
+                number,
+                self.pick("map", "sku", "other"),
+                self.choice(names),
+                self.mostly(self.number_text()),
+                self.mostly(self.some(capability, 3)),
+            )
             for number in range(120)
         ]
 
     def ec2_instances(self) -> list:
         def tag():
             key = self.pick("Name", "Name", "AutoStop", "AutoStop", "autostop", "team", "", None)
-            return self.mostly({"key": key, "value": self.pick("true", "true", "True", 'my "benchmark",\nhost', "", None)})
+            return self.mostly(
+                {"key": key, "value": self.pick("true", "true", "True", 'my "benchmark",\nhost', "", None)}
+            )
 
         return [
             {
@@ -224,7 +257,12 @@ class Generator(Random):
 
         def instance():
             placement = {"AvailabilityZone": self.choice(ZONES)}
-            return {"InstanceId": "i-1", "InstanceType": self.choice(TYPES), "Placement": placement, "State": {"Name": "running"}}
+            return {
+                "InstanceId": "i-1",
+                "InstanceType": self.choice(TYPES),
+                "Placement": placement,
+                "State": {"Name": "running"},
+            }
 
         def documents() -> dict:
             asset = {
@@ -232,7 +270,10 @@ class Generator(Random):
                 "zone": self.pick("https://x.test/us-west9/zones/us-central1-a", "us-central1-b", "zones/global", "a/"),
                 "machineType": self.pick("types/n2d-standard-8", "t2a", "types/"),
                 "status": self.pick("RUNNING", "running"),
-                "scheduling": {"provisioningModel": self.pick("SPOT", "spot"), "preemptible": self.pick(True, False, "true", 1)},
+                "scheduling": {
+                    "provisioningModel": self.pick("SPOT", "spot"),
+                    "preemptible": self.pick(True, False, "true", 1),
+                },
             }
             properties = {
                 "hardwareProfile": {"vmSize": self.choice(SIZES)},
@@ -243,11 +284,16 @@ class Generator(Random):
                 "gcp_asset": {"resource": {"data": asset}},
                 "azure_resource": {
                     "properties": properties,
-                    "type": self.mostly("Microsoft.Compute/virtualMachines", "microsoft.compute/virtualmachines/extensions"),
+                    "type": self.mostly(
+                        "Microsoft.Compute/virtualMachines", "microsoft.compute/virtualmachines/extensions"
+                    ),
                     "location": self.pick("eastus", "EastUS", "", None),
                 },
                 "aws_config": {
-                    "configuration": {"state": {"name": self.mostly("running", "Running")}, "instanceType": self.choice(TYPES)},
+                    "configuration": {
+                        "state": {"name": self.mostly("running", "Running")},
+                        "instanceType": self.choice(TYPES),
+                    },
                     "resourceType": self.mostly("AWS::EC2::Instance", "AWS::EC2::Volume"),
                     "availabilityZone": self.choice(ZONES),
                 },
@@ -266,7 +312,9 @@ class Generator(Random):
                     "region": "us-east-1",
                     "startTime": moment(),
                 },
-                "ec2_page": {"Reservations": self.some(lambda: {"ReservationId": "r-1", "Instances": self.some(instance, 3)}, 3)},
+                "ec2_page": {
+                    "Reservations": self.some(lambda: {"ReservationId": "r-1", "Instances": self.some(instance, 3)}, 3)
+                },
             }
 
         bodies = [(kind, self.json_text(document)) for _ in range(150) for kind, document in documents().items()]
@@ -275,7 +323,9 @@ class Generator(Random):
     def metric_points(self) -> list:
         def point(key: str, namespace: str, metric: str, ts, values: list, dimension: str = "InstanceId"):
             arrival = ts + timedelta(hours=self.pick(0, 0, 6, 100))
-            return key, self.mostly(dimension, "Other"), self.mostly(namespace, "Custom"), metric, ts, self.mostly(self.choice(values)), arrival
+            return key, self.mostly(dimension, "Other"), self.mostly(
+                namespace, "Custom"
+            ), metric, ts, self.mostly(self.choice(values)), arrival
 
         def instance():
             return f"i-{self.pick(*range(8), 500)}"
@@ -283,24 +333,53 @@ class Generator(Random):
         points = []
         for _ in range(1_500):
             start = self.pick("2026-02-05T11:00", "2026-02-08T22:30", "2026-02-10T09:30")
-            points.append(point(instance(), "AWS/EC2", "CPUUtilization", self.time(start, 900, 12), [*[0.5, 2.0] * 25, 2.25]))
-            points.append(point(instance(), "CWAgent", "mem_used_percent", self.time(start, 150, 60), [70.0, 80.0, 90.0, 95.5]))
+            points.append(
+                point(instance(), "AWS/EC2", "CPUUtilization", self.time(start, 900, 12), [*[0.5, 2.0] * 25, 2.25])
+            )
+            points.append(
+                point(instance(), "CWAgent", "mem_used_percent", self.time(start, 150, 60), [70.0, 80.0, 90.0, 95.5])
+            )
             namespace = self.choice(list(NAMESPACES))
             when = self.time("2026-02-09T12:00", 43_200, 3)
-            points.append(point(f"i-{self.randrange(40)}", namespace, self.choice(NAMESPACES[namespace]), when, [0.0, 30.0, 90.0, -5.0, 2.0**31]))
+            points.append(
+                point(
+                    f"i-{self.randrange(40)}",
+                    namespace,
+                    self.choice(NAMESPACES[namespace]),
+                    when,
+                    [0.0, 30.0, 90.0, -5.0, 2.0**31],
+                )
+            )
         for _ in range(300):
             when = self.time("2026-02-09T23:50", 30, 60)
-            points.append(point(instance(), "AWS/AutoScaling", "GroupTerminatingCapacity", when, [0.0, 1.0, 3.0, -1.0], "AutoScalingGroupName"))
+            points.append(
+                point(
+                    instance(),
+                    "AWS/AutoScaling",
+                    "GroupTerminatingCapacity",
+                    when,
+                    [0.0, 1.0, 3.0, -1.0],
+                    "AutoScalingGroupName",
+                )
+            )
         return self.with_copies(points)
 
     def api_logs(self) -> list:
         def event(number: int):
-            request = {"instanceType": self.choice(TYPES[:4]), "availabilityZone": self.pick(*ZONES[:3], "", None), "maxCount": 1}
+            request = {
+                "instanceType": self.choice(TYPES[:4]),
+                "availabilityZone": self.pick(*ZONES[:3], "", None),
+                "maxCount": 1,
+            }
             error = self.pick("Server.InsufficientInstanceCapacity", "insufficientinstancecapacity", None)
-            message = self.json_text({"errorCode": error, "requestParameters": request, "requestID": self.pick("1c6a9", "0")})
+            message = self.json_text(
+                {"errorCode": error, "requestParameters": request, "requestID": self.pick("1c6a9", "0")}
+            )
             when = self.time("2026-02-10T09:30", 1_800, 7)
             name = self.mostly("RunInstances", "CreateFleet", None)
-            return number, when, self.pick("us-east-1", "eu-west-1"), name, message, when + timedelta(hours=self.pick(0, 6))
+            return number, when, self.pick(
+                "us-east-1", "eu-west-1"
+            ), name, message, when + timedelta(hours=self.pick(0, 6))
 
         return self.with_copies([event(number) for number in range(400)])
 
@@ -310,42 +389,82 @@ class Generator(Random):
             fields[self.randrange(len(fields))] = self.number_text()
             text = self.mostly("", " ") + self.pick("\t", "  ").join(fields) + self.pick("", "\r", " sec")
             when = self.time("2026-02-09T23:59:20", 1, 80)
-            return f"i-{self.pick(1, 2, 500, self.randrange(60))}", when, text, self.randint(-1, 8), self.pick(0, 4, 8, 48), when + timedelta(hours=self.pick(0, 6))
+            return f"i-{self.pick(1, 2, 500, self.randrange(60))}", when, text, self.randint(-1, 8), self.pick(
+                0, 4, 8, 48
+            ), when + timedelta(hours=self.pick(0, 6))
 
         return self.with_copies([line() for _ in range(500)])
 
     def image_probes(self) -> list:
         def dry_run():
             reply = self.pick("error (DryRunOperation)", "dryrunoperation", None)
-            return self.mostly({"instance_type": self.mostly(self.choice(TYPES)), "exit_code": self.pick(0, 254, 254, None), "reply": reply})
+            return self.mostly(
+                {
+                    "instance_type": self.mostly(self.choice(TYPES)),
+                    "exit_code": self.pick(0, 254, 254, None),
+                    "reply": reply,
+                }
+            )
 
         def probe(image: int, order: int):
             details = (self.pick('Linux, "new"', "unknown", None) for _ in range(3))
             found = (self.pick("available", "available", "pending", None), self.mostly("x86_64", "arm64", "%s", None))
             return f"ami-{image}", f"region-{order}", order, *found, *details, self.mostly(self.some(dry_run, 4))
 
-        return self.with_copies([probe(image, order) for image in range(80) for order in self.sample(range(12), self.randint(1, 3))])
+        return self.with_copies(
+            [probe(image, order) for image in range(80) for order in self.sample(range(12), self.randint(1, 3))]
+        )
 
     def node_dumps(self) -> list:
         def container():
             return f"{self.randrange(10):012x}{self.pick('', 'aa', 'bb')}"
 
         def pod():
-            identifier = self.mostly(f"containerd://{container()}", container(), f"docker://{container()}", "containerd://", None)
-            return self.mostly({"pod_name": self.mostly(f"sysbench-{self.randrange(99)}", "Sysbench", None), "container_id": identifier})
+            identifier = self.mostly(
+                f"containerd://{container()}", container(), f"docker://{container()}", "containerd://", None
+            )
+            return self.mostly(
+                {
+                    "pod_name": self.mostly(f"sysbench-{self.randrange(99)}", "Sysbench", None),
+                    "container_id": identifier,
+                }
+            )
 
         def cgroup():
-            cores = ",".join(self.some(lambda: self.pick(*map(str, range(0, 24, 2)), "3-4", " 7-9 ", "11-12", "9-7", "1-", "12345", "0099", "x:y"), 3))
-            return self.mostly(f"/x/cri-containerd-{container()}.scope:{cores}", f"{SHARED_POOL_PATH}:{cores}", SHARED_POOL_PATH, f"/y:cri-containerd-{container()}")
+            cores = ",".join(
+                self.some(
+                    lambda: self.pick(
+                        *map(str, range(0, 24, 2)), "3-4", " 7-9 ", "11-12", "9-7", "1-", "12345", "0099", "x:y"
+                    ),
+                    3,
+                )
+            )
+            return self.mostly(
+                f"/x/cri-containerd-{container()}.scope:{cores}",
+                f"{SHARED_POOL_PATH}:{cores}",
+                SHARED_POOL_PATH,
+                f"/y:cri-containerd-{container()}",
+            )
 
         def node(number: int):
-            keys = [*(f"custom.io/ccd-group-{n}" for n in (0, 1, 2, 7, 10, 50, 51, "01")), "x/custom.io/ccd-group", "customXio/ccd-group-1", None]
-            labels = pairs(*((key, self.pick("true", "false", None)) for key in self.some(lambda: self.choice(keys), 6)))
+            keys = [
+                *(f"custom.io/ccd-group-{n}" for n in (0, 1, 2, 7, 10, 50, 51, "01")),
+                "x/custom.io/ccd-group",
+                "customXio/ccd-group-1",
+                None,
+            ]
+            labels = pairs(
+                *((key, self.pick("true", "false", None)) for key in self.some(lambda: self.choice(keys), 6))
+            )
             labels += self.mostly([], pairs((self.choice(CONTROL_LABELS), None)), [None])
             width = self.pick(2, 4, 4)
-            caches = [self.mostly({"cpu": self.mostly(cpu, 0, None), "l3_id": self.mostly(cpu // width)}) for cpu in range(24)]
+            caches = [
+                self.mostly({"cpu": self.mostly(cpu, 0, None), "l3_id": self.mostly(cpu // width)}) for cpu in range(24)
+            ]
             text = self.text([cgroup() for _ in range(20)])
-            return f"node-{number}", "m7a.large", self.pick("static", None), self.mostly(labels), self.mostly(self.some(pod, 14)), text, self.mostly(caches, [], None)
+            return f"node-{number}", "m7a.large", self.pick("static", None), self.mostly(labels), self.mostly(
+                self.some(pod, 14)
+            ), text, self.mostly(caches, [], None)
 
         return [node(number) for number in range(90)]
 
@@ -354,14 +473,29 @@ class Generator(Random):
         times = ["01-26-2026_07-04", "12-31-2025_23-59", "02-30-2026_07-04", "01-26-2026_24-00", "1-26-2026_07-04", ""]
         counts = ["0", "7", "1,000", "2,500", "30", "950", "999,999,999,999,999,999", "333,333,333,333,333,333"]
         description = {key: ["m7a-large", "M7A-large", "a: b", ""] for key in benchmark_runs.TEXT_KEYS.values()}
-        description |= {"CPUS": whole, "MEM": whole, "DATE": times, "Benchmarks ended at": times, "RESULTS": ["/x", "/x", "/x/GROUP-1"]}
+        description |= {
+            "CPUS": whole,
+            "MEM": whole,
+            "DATE": times,
+            "Benchmarks ended at": times,
+            "RESULTS": ["/x", "/x", "/x/GROUP-1"],
+        }
         facts = {key: whole for key in hosts.FACT_KEYS.values()} | {
             "Instance type": [*TYPES, "m7a.12xlarge", "m7a.48xlarge", "t3.medium", "a.24xlarge.b", "t3.nano"],
             "Model name": ["AMD epyc 9654", "EPYC 9R14", "XEON", ""],
             "Flags": ["avx2 avx fpu avx2", "noavx_avx AVX avx512f\tavx10", ""],
             "Kernel": ["6.8.0-1", ""],
             "Java": ["17.0.2", "21", ""],
-            "Args": ["xlarge", "5.xlarge\t2.8xlarge", "1.xlarge 01.2xlarge 02.xlarge", "0.xlarge", "2.huge xlarge", "3.", "2.2.xlarge", ""],
+            "Args": [
+                "xlarge",
+                "5.xlarge\t2.8xlarge",
+                "1.xlarge 01.2xlarge 02.xlarge",
+                "0.xlarge",
+                "2.huge xlarge",
+                "3.",
+                "2.2.xlarge",
+                "",
+            ],
         }
         matrix = {
             "Matrix size": ["4096 x 4096", "4096 x 4096", "4096x4096", "9" * 12],
@@ -371,28 +505,49 @@ class Generator(Random):
         }
 
         def rating_line():
-            return self.pick("Tot:", "Avr:", "Tot:", "Avr:", " Tot:", "Tot:9") + "".join(f"  {self.choice(whole)}" for _ in range(self.pick(2, 3, 9, 10)))
+            return self.pick("Tot:", "Avr:", "Tot:", "Avr:", " Tot:", "Tot:9") + "".join(
+                f"  {self.choice(whole)}" for _ in range(self.pick(2, 3, 9, 10))
+            )
 
         def counter_line(event: str):
-            return f"  {self.mostly(self.choice(counts), '<not supported>', '<not counted>', '1.5', '9' * 19)}\t{event}{self.mostly('', ':u', ' (50%)')}"
+            reading = self.mostly(self.choice(counts), "<not supported>", "<not counted>", "1.5", "9" * 19)
+            return f"  {reading}\t{event}{self.mostly('', ':u', ' (50%)')}"
 
+        events = [*perf_counters.EVENTS.values(), *perf_counters.OPERATION_EVENTS.values(), "cycles"]
         objects = {}
         for run in range(90):
             texts = {
-                "perf.txt": [counter_line(event) for event in [*perf_counters.EVENTS.values(), "cycles"]],
-                "7zip.txt": self.sheet({"Instance Type": TYPES, "vCPUs": ["4", "4", "8", "0", "x"]}) + self.some(rating_line, 8),
+                "perf.txt": [counter_line(event) for event in events],
+                "7zip.txt": self.sheet(
+                    {"Instance Type": TYPES, "vCPUs": ["4", "4", "8", "0", "x"]}
+                ) + self.some(rating_line, 8),
                 "dgemm.txt": self.sheet(matrix),
                 "INFO": self.sheet(description),
                 "host.txt": self.sheet(facts),
                 "before.lst": self.choices(["a", "b", " b", ""], k=3),
                 "after.lst": self.choices(["a", "b", " b", "c", ""], k=4),
             }
-            objects |= {f"results/run{run}/{name}": self.text(lines) for name, lines in texts.items() if self.random() > 0.1}
-        segments = ["a", "A", "b", "", "Flames", "é", "É", "Zeta", "x.FLAME.svg", " s p ", "raw.tar.GZ", "draft.", ".sh", "結果", "😀", "～"]
-        archives = ["m7a_bare_20250407_235959.zip", "m7a_bare_20240229_000000.zip", "m7a_bare_20250229_000000.zip", "a_b_20250407_240000.zip", "a_b_c_20250407_000000.zip", "a_b_20250407_000000.ZIP", "perf.txt"]
+            objects |= {
+                f"results/run{run}/{name}": self.text(lines) for name, lines in texts.items() if self.random() > 0.1
+            }
+        segments = ["", " s p ", *"a A b Flames é É Zeta x.FLAME.svg raw.tar.GZ draft. .sh 結果 😀 ～".split()]
+        archives = [
+            "m7a_bare_20250407_235959.zip",
+            "m7a_bare_20240229_000000.zip",
+            "m7a_bare_20250229_000000.zip",
+            "a_b_20250407_240000.zip",
+            "a_b_c_20250407_000000.zip",
+            "a_b_20250407_000000.ZIP",
+            "perf.txt",
+        ]
         for _ in range(300):
-            objects.setdefault("/".join(self.choices(segments, k=self.randint(0, 3)) + [self.choice(segments + archives)]), None)
-        return [(key, self.time("2025-12-31", 86_400, 3), self.randrange(1_000), content) for key, content in objects.items()]
+            objects.setdefault(
+                "/".join(self.choices(segments, k=self.randint(0, 3)) + [self.choice(segments + archives)]), None
+            )
+        return [
+            (key, self.time("2025-12-31", 86_400, 3), self.randrange(1_000), content)
+            for key, content in objects.items()
+        ]
 
 
 def write_awkward_data(folder: Path, seed: int) -> str:

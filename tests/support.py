@@ -84,7 +84,9 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows as sorted tuples, with times in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     values = (table.column(name).to_pylist() for name in columns or table.column_names)
-    in_utc = ([item.replace(tzinfo=UTC) if isinstance(item, datetime) else item for item in column] for column in values)
+    in_utc = (
+        [item.replace(tzinfo=UTC) if isinstance(item, datetime) else item for item in column] for column in values
+    )
     return sorted(zip(*in_utc), key=_order)
 
 

@@ -118,7 +118,9 @@ def test_legacy_portfolio_from_plain_and_gzip_files(spark, tmp_path, out):
         tmp_path / "legacy",
         {
             "year=2026/month=01/a.csv": f"{common},resource_id,usage_amount\n{charge},i-1,24\n{charge},i-2,bad\n",
-            "year=2026/month=01/b.csv.gz": gzip.compress(f"usage_amount,reserved_instance_arn,{common}\n5,arn,{charge}".encode()),
+            "year=2026/month=01/b.csv.gz": gzip.compress(
+                f"usage_amount,reserved_instance_arn,{common}\n5,arn,{charge}".encode()
+            ),
             "year=2025/month=12/c.csv": f"{common},usage_amount\n{charge},1000\n",
         },
     )
@@ -152,7 +154,9 @@ def test_azure_portfolio_switches_and_first_page(spark, tmp_path, out, caplog):
     portfolio.export_azure_portfolio(spark, source, str(out), hours_per_month=100, running_only=True)
     assert lines_of(out / "azure_portfolio")[1:] == ["Azure,west,A,1,100,On-Demand", "Azure,east,B,1,100,On-Demand"]
 
-    assert rows(portfolio.azure_first_page(spark, source, 1)) == [(1, "Azure", "west", "A", 2, 1460, "On-Demand", 2, True)]
+    assert rows(portfolio.azure_first_page(spark, source, 1)) == [
+        (1, "Azure", "west", "A", 2, 1460, "On-Demand", 2, True)
+    ]
     assert "first 1 of 2 groups" in caplog.text
 
 
@@ -208,11 +212,18 @@ def test_a_failed_multicloud_report_can_be_rerun_alone(spark, aws_source, gcp_so
     with pytest.raises(ZeroDivisionError):
         vcpu_exports.run_multicloud_report(spark, aws_source, gcp_source, azure_exports, str(out), RUN_DATE)
     summary = vendor_report.build_vendor_report(spark, [f"{out}/*_vcpus"], f"{out}/report")
-    assert rows(summary) == [(sheet, count, 6, 3, "2025-12", "2026-01") for sheet, count in zip(SHEETS, [4, 4, 6, 4, 4])]
+    assert rows(summary) == [
+        (sheet, count, 6, 3, "2025-12", "2026-01") for sheet, count in zip(SHEETS, [4, 4, 6, 4, 4])
+    ]
 
 
 def test_report_tables_peaks_and_set_aside_records(spark, tmp_path, out, caplog):
-    records = ["AWS,2025,8,r,AMD,f,1,4", "AWS,2025,7,r,AMD,f,1.5,10", "AWS,2025,7,r,x,f,2,3", "AWS,2025,8,r,Intel,f,0.5,9"]
+    records = [
+        "AWS,2025,8,r,AMD,f,1,4",
+        "AWS,2025,7,r,AMD,f,1.5,10",
+        "AWS,2025,7,r,x,f,2,3",
+        "AWS,2025,8,r,Intel,f,0.5,9",
+    ]
     source = write_files(
         tmp_path / "in",
         {
@@ -276,7 +287,9 @@ def test_reloads_add_periods_and_columns_and_replace_redelivered_periods(spark,
         assert rows(periods, "month", "row_count", "line_items") == [("01", 2, 1), ("02", 1, 1), ("1", 1, 1)]
 
     write_parquet(tmp_path / "second/year=2026/month=02/a.parquet", columns, [(4, "a", delivered)])
-    write_parquet(tmp_path / "second/year=2026/month=03/a.parquet", f"{columns}, team string", [(5, "a", delivered, "x")])
+    write_parquet(
+        tmp_path / "second/year=2026/month=03/a.parquet", f"{columns}, team string", [(5, "a", delivered, "x")]
+    )
     catalog.load_aws_usage(spark, str(tmp_path / "second"), str(out), table)
     expected = [(1, "01", None), (1, "01", None), (2, "1", None), (4, "02", None), (5, "03", "x")]
     assert rows(spark.table(table), "line_item_id", "month", "team") == expected

@@ -49,7 +49,9 @@ def test_peaks_are_printed_with_fixed_decimals(spark, tmp_path, instances, out,
     metrics = write_parquet(tmp_path / "metrics.parquet", "metric_points", samples)
     utilization.export_instance_peaks(spark, instances, metrics, str(out), NOON, lookback_days=2, period_seconds=300)
     header, *records = (",".join(record) for record in read_csv_folder(out / "instance_peaks"))
-    assert header == "uuid,cloud_csp,instance type,region,max cpu%,max mem used,max network bw,max disk bw used,max iops"
+    assert header == (
+        "uuid,cloud_csp,instance type,region,max cpu%,max mem used,max network bw,max disk bw used,max iops"
+    )
     assert sorted(records)[:2] == [
         "i-1,AWS,m7a.large,us-east-1,5.12,1.50,0.20000000,0.00,2",
         "i-2,AWS,m7a.large,us-east-1,0.00,0.00,0.00000000,0.00,0",
@@ -60,7 +62,9 @@ def test_peaks_are_printed_with_fixed_decimals(spark, tmp_path, instances, out,
 def test_idle_scan_with_its_own_window_and_threshold(spark, tmp_path, instances, out, stored):
     minutes = {"i-1": (11, 70), "i-2": (40, 41), "i-3": (11, 40)}
     samples = [sample(name, "CPUUtilization", ago, 4.0) for name in minutes for ago in minutes[name]]
-    metrics = write_parquet(tmp_path / "m.parquet", "metric_points", [*samples, sample("i-1", "CPUUtilization", 10, 90.0)])
+    metrics = write_parquet(
+        tmp_path / "m.parquet", "metric_points", [*samples, sample("i-1", "CPUUtilization", 10, 90.0)]
+    )
     run_time = datetime(2026, 2, 10, 11, 50)
     utilization.scan_idle_instances(spark, instances, metrics, str(out), run_time, window_minutes=60, cpu_threshold=4.0)
     assert stored("idle_notices", "instance_id", "name", "action") == [("i-1", None, "stop"), ("i-2", "web", "notify")]
@@ -89,7 +93,9 @@ def test_adding_tags_twice_changes_nothing(spark, instances, out, stored):
 
 
 def test_every_image_is_in_exactly_one_file(spark, tmp_path, out):
-    runs = [{"instance_type": name, "exit_code": 254, "reply": "(DryRunOperation)"} for name in ("m7a.large", "c6a.large")]
+    runs = [
+        {"instance_type": name, "exit_code": 254, "reply": "(DryRunOperation)"} for name in ("m7a.large", "c6a.large")
+    ]
     probes = [
         ("ami-1", "east", 1, "available", "x86_64", "Linux", None, 'The "best", really', runs),
         ("ami-2", "east", 1, "available", "arm64", "Linux", "seller", "arm", runs),
@@ -109,9 +115,14 @@ def test_every_image_is_in_exactly_one_file(spark, tmp_path, out):
 
 
 def test_inventory_from_saved_replies(spark, tmp_path, out):
-    item = {"resourceType": "AWS::EC2::Instance", "configuration": {"instanceType": "m7a.large", "state": {"name": "running"}}}
+    item = {
+        "resourceType": "AWS::EC2::Instance",
+        "configuration": {"instanceType": "m7a.large", "state": {"name": "running"}},
+    }
     page = {"Reservations": [{"Instances": []}, {"Instances": [{"InstanceId": "i-1"}, {"InstanceId": "i-2"}]}]}
-    folder = write_files(tmp_path, {"items.json": json.dumps({"Results": [json.dumps(item)] * 2}), "page.json": json.dumps(page)})
+    folder = write_files(
+        tmp_path, {"items.json": json.dumps({"Results": [json.dumps(item)] * 2}), "page.json": json.dumps(page)}
+    )
     inventory.count_running_instances(spark, f"{folder}/items.json", str(out))
     assert read_csv_folder(out / "running_instances")[1:] == [["m7a.large", "", "2"]]
     listed = inventory.flatten_instance_listing(spark, f"{folder}/page.json", str(out))
@@ -124,10 +135,14 @@ def test_capacity_reports(spark, tmp_path, out):
     capacity.report_launch_failures(spark, logs, str(out))
     assert read_csv_folder(out / "launch_failures")[1:] == [["1", "2026-02-10T12:00:00.000000Z", message]] * 2
 
-    reservations = [{"State": "failed", "InstanceType": f"{family}.large", "TotalInstanceCount": 3} for family in ("m7a", "c8a")]
+    reservations = [
+        {"State": "failed", "InstanceType": f"{family}.large", "TotalInstanceCount": 3} for family in ("m7a", "c8a")
+    ]
     write_files(tmp_path, {"reply.json": json.dumps({"CapacityReservations": reservations})})
     capacity.report_failed_reservations(spark, f"{tmp_path}/reply.json", str(out), families=["c8a"])
-    assert [record[1:] for record in read_csv_folder(out / "failed_reservations")[1:]] == [["c8a.large", "", "3", "", ""]]
+    assert [
+        record[1:] for record in read_csv_folder(out / "failed_reservations")[1:]
+    ] == [["c8a.large", "", "3", "", ""]]
 
 
 def test_pod_placement_names_uninspected_workers(spark, tmp_path, out, stored):
@@ -185,7 +200,12 @@ def test_benchmark_reports_from_a_folder(spark, tmp_path, out, stored):
 
 
 def test_only_a_later_run_replaces_the_stored_one(spark, tmp_path, out):
-    for folder, day, latest in (("first", 10, "first"), ("older", 9, "first"), ("newer", 11, "newer"), ("newer", 11, "newer")):
+    for folder, day, latest in (
+        ("first", 10, "first"),
+        ("older", 9, "first"),
+        ("newer", 11, "newer"),
+        ("newer", 11, "newer"),
+    ):
         info = f"INSTANCE: m7a-large\nBenchmarks ended at: 01-{day:02d}-2026_10-00"
         table = benchmarks.update_latest_runs(spark, write_files(tmp_path / folder, {"INFO": info}), str(out))
         assert rows(table, "instance", "object_key") == [("m7a-large", f"{latest}/INFO")]

@@ -73,7 +73,7 @@ def test_integers_whole_numbers_and_truncation(check):
 
 
 def test_trimming_is_limited_to_ascii_white_space(check):
-    check({"\t\v\f a b\r\n": "a b", " a": " a", " ": "", None: None}, text.trimmed)
+    check({"\t\v\f a b\r\n": "a b", "\N{NO-BREAK SPACE}a": "\N{NO-BREAK SPACE}a", " ": "", None: None}, text.trimmed)
 
 
 def test_only_the_star_is_a_wildcard(check):

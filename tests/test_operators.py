@@ -35,7 +35,9 @@ def test_changes_equal_a_window_even_with_a_mass_of_copies(skewed):
     before = F.lag("value").over(Window.partitionBy("key").orderBy("time", "id"))
     expected = skewed.withColumn("before", before).where("before != value")
     copied = expected.where("key = 'hot'").orderBy("id").limit(1).drop("before")
-    with_copies = skewed.union(copied.withColumn("copy", F.expr("explode(sequence(1, 3000))")).repartition(6).drop("copy"))
+    with_copies = skewed.union(
+        copied.withColumn("copy", F.expr("explode(sequence(1, 3000))")).repartition(6).drop("copy")
+    )
     assert_same_rows(value_changes(with_copies, ["key"], ["time", "id"], "value", "before"), expected)
 
 
@@ -62,8 +64,12 @@ def test_large_lookup_splits_the_hot_key(skewed, setting):
 
 
 def test_streaks(spark):
-    spans = frame(spark, "key string, first int, last int", [("a", 1, 1), ("a", 2, 2), ("a", 3, 6), ("a", 8, 8), ("b", 9, 9)])
-    marked = spans.withColumns({"streak": streak_id(["key"], "first", "last"), "third": ends_streak(["key"], "first", 3)})
+    spans = frame(
+        spark, "key string, first int, last int", [("a", 1, 1), ("a", 2, 2), ("a", 3, 6), ("a", 8, 8), ("b", 9, 9)]
+    )
+    marked = spans.withColumns(
+        {"streak": streak_id(["key"], "first", "last"), "third": ends_streak(["key"], "first", 3)}
+    )
     extents = marked.groupBy("key", "streak").agg(F.min("first"), F.max("last")).drop("streak")
     assert rows(extents) == [("a", 1, 6), ("a", 8, 8), ("b", 9, 9)]
     assert rows(marked.where("third"), "key", "first") == [("a", 3)]

@@ -25,7 +25,9 @@ def plan_of(spark, setting):
     return lambda name: physical_plan(all_queries()[name](spark, data_dir("sf0.001")))
 
 
-@pytest.mark.parametrize(("name", "shuffles"), [(name, count) for count in SHUFFLES for name in SHUFFLES[count].split()])
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [(name, count) for count in SHUFFLES for name in SHUFFLES[count].split()]
+)
 def test_one_scan_and_few_shuffles(plan_of, name, shuffles):
     plan = plan_of(name)
     assert plan.count("FileScan") == 1

@@ -67,7 +67,9 @@ def test_an_update_that_stops_halfway_leaves_no_trace(spark, open_table, monkeyp
 
 
 def test_csv_survives_a_round_trip(spark, tmp_path):
-    records = list(enumerate([" padded ", 'a "quoted", word', "back\\slash\\", "two\nlines", "a\r\nb", "größe", "#", None]))
+    records = list(
+        enumerate([" padded ", 'a "quoted", word', "back\\slash\\", "two\nlines", "a\r\nb", "größe", "#", None])
+    )
     folder = Output(str(tmp_path))
     assert folder.csv("texts", frame(spark, "id int, text string", records), ["id"]) == len(records)
     assert read_csv_folder(tmp_path / "texts")[1:] == [[str(number), text or ""] for number, text in records]

@@ -8,12 +8,14 @@ import pytest
 from fleetmeter.errors import MissingSourceError
 from fleetmeter.operators.lookup import BROADCAST_LIMIT_SETTING
 from fleetmeter.plans.azure_usage import size_lookup
+from fleetmeter.plans.peaks import instance_peaks
+from fleetmeter.sources.aws_replies import read_api_logs, read_instances, read_metric_points
 from fleetmeter.sources.azure_sizes import read_size_entries
 from fleetmeter.sources.csv_files import open_csv
 from fleetmeter.sources.documents import parse_documents, read_documents
 from fleetmeter.sources.objects import read_listing, read_objects
 from fleetmeter.sources.tables import read_table, stream_table
-from tests.support import rows, write_files, write_parquet
+from tests.support import frame, pairs, rows, utc, write_files, write_parquet
 
 
 @pytest.mark.parametrize("limit", ["0", "1000000"])
@@ -22,7 +24,7 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path, setting, limit
     folder = write_files(
         tmp_path,
         {
-            "plain file.csv": '﻿id,"note, long",id\r\n1,"say ""hi"", twice",9\r\n\r\n2\r\n',
+            "plain file.csv": '\N{BYTE ORDER MARK}id,"note, long",id\r\n1,"say ""hi"", twice",9\r\n\r\n2\r\n',
             "deep/packed.csv.gz": gzip.compress(b"other,Key\nx, 3 ,surplus\n"),
             "foreign.csv": "other\nx\n",
         },
@@ -46,6 +48,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
     assert rows(files.records({"number": ["number"]}), "line_no", "number") == expected
 
 
+def test_a_few_columns_of_very_wide_files(spark, tmp_path):
+    def wide(numbers: range) -> str:
+        return "\n".join(",".join(f"{prefix}{number}" for number in numbers) for prefix in "cv")
+
+    files = open_csv(spark, [write_files(tmp_path, {"a.csv": wide(range(300)), "b.csv": wide(range(200, 5, -1))})])
+    records = files.records({"early": ["c3"], "late": ["c150"], "absent": ["x"]})
+    assert rows(records, "early", "late", "absent") == [(None, "v150", None), ("v3", "v150", None)]
+
+
 def test_a_file_that_two_patterns_match_is_read_once(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "id\n1\n", "b.csv": "id\n2\n"})
     files = open_csv(spark, [f"{folder}/*.csv", f"{folder}/a.csv", folder])
@@ -84,9 +95,40 @@ def test_documents_come_as_lists_envelopes_single_objects_or_lines(spark, tmp_pa
         assert len(set(rows(documents, "doc_id"))) == len(expected)
 
 
+def test_saved_instance_listings_and_metric_statistics(spark, tmp_path):
+    instance = {
+        "InstanceId": "i-1",
+        "InstanceType": "m7a.large",
+        "Placement": {"AvailabilityZone": "us-east-2a"},
+        "LaunchTime": "2026-01-01T00:00:00+00:00",
+        "CpuOptions": {"CoreCount": 2, "ThreadsPerCore": 1},
+        "Tags": [{"Key": "Name", "Value": "web"}],
+    }
+    listing = json.dumps({"Reservations": [{"OwnerId": "1", "Instances": [instance]}]}, indent=2)
+    datapoints = [{"Timestamp": f"2026-02-{day}T11:00:00+00:00", "Maximum": 9.5 - int(day)} for day in ("01", "02")]
+    statistics = json.dumps({"Label": "CPUUtilization", "Datapoints": datapoints})
+    write_files(tmp_path, {"a.json": listing, "again.json": listing, "metrics/i-1/cpu.json": statistics})
+
+    instances = read_instances(spark, f"{tmp_path}/*.json")
+    assert instances.dtypes == frame(spark, "ec2_instances", []).dtypes
+    assert rows(instances, "launch_time", "tags") == [(utc("2026-01-01"), pairs(("Name", "web")))]
+    peaks = instance_peaks(instances, read_metric_points(spark, f"{tmp_path}/metrics/*/*.json"), utc("2026-02-03"))
+    assert rows(peaks, "uuid", "region", "max_cpu_pct") == [("i-1", "us-east-2", 7.5)]
+
+
+def test_saved_audit_events(spark, tmp_path):
+    message = json.dumps({"awsRegion": "us-east-2"})
+    event = {"EventId": "e-1", "EventName": "RunInstances", "EventTime": "2026-01-01T01:00:00+01:00"}
+    write_files(tmp_path, {"events.json": json.dumps({"Events": [event | {"CloudTrailEvent": message}]})})
+    logs = read_api_logs(spark, f"{tmp_path}/events.json").drop("received_at")
+    assert rows(logs) == [("e-1", utc("2026-01-01"), "us-east-2", "RunInstances", message)]
+
+
 def test_size_files(spark, tmp_path):
     skus = [{"name": "listed", "capabilities": [{"name": "vCPUs", "value": "8"}]}, {"name": "mapped"}]
-    folder = write_files(tmp_path, {"skus.json": json.dumps(skus), "map.csv": "size,vcpus\nlisted,1\nmapped,2\n mapped ,4.9\nx\n"})
+    folder = write_files(
+        tmp_path, {"skus.json": json.dumps(skus), "map.csv": "size,vcpus\nlisted,1\nmapped,2\n mapped ,4.9\nx\n"}
+    )
     entries = read_size_entries(spark, f"{folder}/skus.json", f"{folder}/map.csv")
     assert rows(size_lookup(entries)) == [("listed", 8, "sku"), ("mapped", 4, "map")]
     assert rows(read_size_entries(spark, None, None)) == []
@@ -106,6 +148,7 @@ def test_a_folder_reads_as_objects(spark, tmp_path):
         lambda spark, path: read_documents(spark, path, "gcp_asset"),
         lambda spark, path: read_size_entries(spark, path, None),
         lambda spark, path: open_csv(spark, [f"{path}/*.csv"]),
+        lambda spark, path: read_instances(spark, f"{path}/*.json"),
         read_objects,
         read_listing,
     ],

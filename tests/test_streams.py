@@ -1,12 +1,15 @@
 """Streams count every row once, whatever the batches, the delays and the stops."""
 
+from collections import defaultdict
 from dataclasses import replace
 from datetime import timedelta
+from itertools import groupby
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetmeter.errors import JobError
 from fleetmeter.jobs.streams import STREAMS, run_stream
 from fleetmeter.plans.alarms import HIGH_MEMORY
 from fleetmeter.queries.registry import duckdb_sql
@@ -63,7 +66,9 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, tmp_path, name
 
 def test_a_stop_between_a_streams_two_tables_is_made_good(spark, tmp_path, monkeypatch):
     source, output = tmp_path / "in", str(tmp_path / "out")
-    write_parquet(source / "0.parquet", "metric_points", points("CPUUtilization", dict.fromkeys(range(0, 120, 30), 1.0)))
+    write_parquet(
+        source / "0.parquet", "metric_points", points("CPUUtilization", dict.fromkeys(range(0, 120, 30), 1.0))
+    )
     stopping = IdleWindowStream(spark, output)
     monkeypatch.setattr(stopping.windows, "replace", lambda *_: 1 / 0)
     with pytest.raises(StreamingQueryException):
@@ -83,8 +88,9 @@ def test_replay_takes_several_batches_and_can_be_repeated(spark, tmp_path, files
         assert stream.peaks.version.batch == 2
 
 
-def test_a_late_spike_withdraws_windows_that_began_the_day_before(spark, tmp_path):
-    stream = IdleWindowStream(spark, str(tmp_path))
+@pytest.mark.parametrize("partition_seconds", [3_600, 86_400])
+def test_a_late_spike_withdraws_windows_of_earlier_partitions(spark, tmp_path, partition_seconds):
+    stream = IdleWindowStream(spark, str(tmp_path), partition_seconds=partition_seconds)
     assert rows(feed(stream, 0, points("CPUUtilization", {-120: 1.0, -90: 2.0, -60: 1.0}))) == []
     idle = feed(stream, 1, points("CPUUtilization", {-30: 1.0, 0: 1.0}))
     assert rows(idle, "window_start") == [(utc("2026-02-09T22:00"),), (utc("2026-02-09T22:30"),)]
@@ -103,13 +109,25 @@ def test_late_samples_join_split_and_remove_episodes(spark, tmp_path):
         assert rows(feed(stream, batch, points("mem_used_percent", samples)), "periods", "worst_average") == episodes
 
 
-@pytest.mark.parametrize("periods", [2, 7])
-def test_episodes_of_many_days_equal_a_full_recount(spark, tmp_path, periods):
+@pytest.mark.parametrize(("periods", "partition_hours"), [(2, 4), (7, 24)])
+def test_episodes_over_many_partitions_equal_a_full_recount(spark, tmp_path, periods, partition_hours):
     alarm, random = replace(HIGH_MEMORY, period_seconds=6 * 3_600, periods=periods), Random(periods)
-    stream, seen = AlarmEpisodeStream(spark, str(tmp_path), alarm), []
-    batches = [(range(0, 37), 81), (range(37, 60), 81), ([52], 0), (range(60, 75), 81), ([6, 70], 0), ([52], 200)]
+    stream, seen = AlarmEpisodeStream(spark, str(tmp_path), alarm, partition_hours * 3_600), defaultdict(list)
+    batches = [(range(17), 81), (range(17, 28), 81), ([6, 22], -99), ([22], 400), (range(28, 30), 81)]
     for batch, (numbers, least) in enumerate(batches):
-        arrived = points("mem_used_percent", {number * 360: float(least + random.randrange(60)) for number in numbers})
-        seen += arrived
-        totals = alarm.period_totals(alarm.sample_totals(frame(spark, "metric_points", seen)))
-        assert_same_rows(feed(stream, batch, arrived), alarm.episodes(alarm.breach_spans(totals)).drop("last_day", "days"))
+        arrived = {number: float(least + random.randrange(20)) for number in numbers}
+        for number, value in arrived.items():
+            seen[number].append(value)
+        means = (sum(seen[number]) / len(seen[number]) for number in sorted(seen))
+        streaks = [list(streak) for breaching, streak in groupby(means, lambda mean: mean > 80) if breaching]
+        expected = sorted((len(streak), max(streak)) for streak in streaks if len(streak) >= periods)
+
+        samples = points("mem_used_percent", {number * 360: value for number, value in arrived.items()})
+        assert rows(feed(stream, batch, samples), "periods", "worst_average") == expected
+
+
+def test_a_stream_does_not_resume_with_other_settings(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    assert rows(run_stream(spark, "memory-alarm", f"{tmp_path}/in", f"{tmp_path}/out")) == []
+    with pytest.raises(JobError, match="new folder"):
+        run_stream(spark, "capacity-alarm", f"{tmp_path}/in", f"{tmp_path}/out")
