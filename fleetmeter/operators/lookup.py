@@ -46,8 +46,9 @@ class Lookup:
         if self.size_bytes <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.frame), list(keys), how)
         splits = F.broadcast(_heavy_keys(facts, keys))
+        # A row's salt follows from the partition that it is read in, so a retried task routes it alike.
         salted = facts.join(splits, list(keys), "left").withColumn(
-            "_salt", F.expr("pmod(xxhash64(*, spark_partition_id()), coalesce(_ways, 1))")
+            "_salt", F.expr("spark_partition_id() % coalesce(_ways, 1)")
         )
         repeated = self.frame.join(splits, list(keys), "left").withColumn(
             "_salt", F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))")

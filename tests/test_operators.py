@@ -23,7 +23,7 @@ def skewed(spark, setting):
         (random.choice(["hot", f"key-{random.randrange(400)}"]), random.randrange(20), number, random.choice("aaab"))
         for number in range(4_000)
     ]
-    return frame(spark, "key string, time int, id int, value string", records)
+    return frame(spark, "key string, time int, id int, value string", records).repartition(8)
 
 
 def test_numbering_equals_a_window(skewed):

@@ -39,5 +39,12 @@ def test_equals_sql(name, folder, results):
     assert_same_rows(results[name].result(), expected)
 
 
+@pytest.mark.parametrize("name", ["azure_export_audit", "instance_vendor_moves", "vcpu_file_validation"])
+def test_equals_sql_when_lookups_are_too_large_to_broadcast(spark, tmp_path, setting, name):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folder = write_awkward_data(tmp_path, seed=5)
+    assert_same_rows(all_queries()[name](spark, folder), duckdb_over(folder).sql(duckdb_sql(name)).to_arrow_table())
+
+
 def test_only_estimates_lack_sql():
     assert all_queries().keys() - sql_files().keys() == ESTIMATES
