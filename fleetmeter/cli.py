@@ -82,6 +82,46 @@ JOBS = (
     query,
 )
 
+OPTION_HELP = {
+    "source": "the file, folder or pattern to read",
+    "output": "the folder below which the job's datasets are written",
+    "run_date": "YYYY-MM-DD; the job covers completed months before it",
+    "run_time": "YYYY-MM-DDThh:mm; the job looks back from it",
+    "aws_source": "AWS line items, as Parquet",
+    "gcp_source": "the GCP billing export, as Parquet",
+    "azure_source": "Azure resource documents",
+    "azure_pattern": "a glob pattern or folder of Azure cost export files",
+    "pattern": "a glob pattern or folder of CSV files",
+    "patterns": "glob patterns or folders of CSV files",
+    "line_table": "a Parquet table of landed lines in which to look for the CSV files",
+    "sku_list": "Azure's SKU list, as JSON",
+    "size_map": "a CSV file of size,vcpus lines",
+    "unknown_pricing": "the pricing model for purchase options that are not known",
+    "hours_per_month": "the hours that each machine is assumed to run",
+    "running_only": "leave out machines that are powered off",
+    "shared_core_vcpus": "the vCPUs of machine types that do not state any",
+    "delivery": "the delivery's number; it must be higher than the last one to count",
+    "table": "the name to register in the catalog",
+    "instances": "the instance listing, as Parquet or saved .json replies",
+    "metrics": "monitoring samples, as Parquet or saved .json replies",
+    "logs": "audit events, as Parquet or saved .json replies",
+    "probes": "image lookups with their dry runs, as Parquet",
+    "nodes": "node inspections, as Parquet",
+    "lookback_days": "how many days of samples count",
+    "period_seconds": "the period over which byte and operation metrics are totals",
+    "window_minutes": "how long an instance must have idled, in multiples of 30",
+    "cpu_threshold": "the highest CPU percentage that counts as idle",
+    "families": "the instance families to report on",
+    "name_contains": "the text that marks a benchmark pod's name",
+    "decompress_field": "which field of an Avr: line holds the rating",
+    "base_url": "the address to which a key is appended to make its link",
+    "prefix": "index only the keys that start with this",
+    "name": "which one to run",
+    "every": "an interval such as '5 minutes' at which to keep running",
+    "batch_files": "the most files to take into one batch",
+    "data_dir": "a folder with the landed tables",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetmeter", description="Spark jobs for cloud fleet data. Times are UTC.")
@@ -119,12 +159,15 @@ def _summary(function: Callable) -> str:
 
 def _option(parameter: inspect.Parameter) -> dict:
     """The argparse settings for a job's parameter, from its type and default."""
+    option = {"help": OPTION_HELP[parameter.name]}
     if parameter.annotation is bool:
-        return {"action": "store_true"}
+        return option | {"action": "store_true"}
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    option = {"type": kind.fromisoformat if kind in (date, datetime) else kind}
+    option["type"] = kind.fromisoformat if kind in (date, datetime) else kind
     if get_origin(parameter.annotation) is Sequence:
         option["nargs"] = "+"
     if parameter.default is parameter.empty:
         return option | {"required": True}
-    return option | {"default": parameter.default, "help": "default: %(default)s"}
+    if parameter.default:
+        option["help"] += " (default: %(default)s)"
+    return option | {"default": parameter.default}

@@ -16,7 +16,7 @@ def report_launch_failures(
 ) -> DataFrame:
     """Write the launches of the tracked instance families that failed for lack of capacity."""
     failures = materialize(launch_failures(read_api_logs(spark, logs), families))
-    Output(output).csv("launch_failures", for_export(failures))
+    Output(output).csv("launch_failures", failures.frame)
     return failures.frame
 
 

@@ -36,7 +36,7 @@ def sync_cache_labels(spark: SparkSession, nodes: str, output: str) -> DataFrame
     are wrong get changed, so running the job again does nothing.
     """
     dumps, table = read_table(spark, nodes, "node_dumps"), open_label_table(spark, output)
-    groups = cache_labels.cache_groups(dumps)
+    groups = materialize(cache_labels.cache_groups(dumps)).frame
     guessed = groups.where("detected_groups != cache_groups").select("node_name", "detected_groups")
     warning = f"implausible number of cache groups, assuming {cache_labels.FALLBACK_GROUPS}"
     concurrently(

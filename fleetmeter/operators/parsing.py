@@ -1,5 +1,7 @@
 """Turning a text column into fields, with each text parsed exactly once."""
 
+import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,25 @@ from fleetmeter.functions.pairs import value_of
 from fleetmeter.functions.text import BLANK, LINE_START
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "suspect"}
-_KEY_VALUE_LINE = rf"{LINE_START}{BLANK}*+((?:[^:\n]*[^:\s])?){BLANK}*+:{BLANK}*+((?:.*\S)?)"
+
+# Spark makes no scan split smaller than the first size. The second is enough to keep a parsing task busy.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+PARSE_TASK_BYTES = 2**17
+
+
+def spread(frame: DataFrame, least_bytes: int = 2 * 2**20) -> DataFrame:
+    """Deal out the rows of a table that is too small for its scan to occupy half of the cores.
+
+    Parsing costs far more than reading, so from `least_bytes` on the shuffle pays off. Large tables,
+    and frames of unknown size, are left as they are.
+    """
+    if frame.isStreaming:
+        return frame
+    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if least_bytes <= size < SMALLEST_SPLIT_BYTES * cores / 2:
+        return frame.repartition(min(cores, math.ceil(size / PARSE_TASK_BYTES)))
+    return frame
 
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -42,7 +62,9 @@ def with_report_fields(
     Keys and values are trimmed, and an absent key gives null. A key's first line counts, or with
     `last_wins` its last.
     """
-    keys, values = (F.regexp_extract_all(text, F.lit(_KEY_VALUE_LINE), group) for group in (1, 2))
+    wanted = "|".join(map(re.escape, fields.values()))
+    line = F.lit(rf"{LINE_START}{BLANK}*+({wanted}){BLANK}*+:{BLANK}*+((?:.*\S)?)")
+    keys, values = (F.regexp_extract_all(text, line, group) for group in (1, 2))
     if last_wins:
         keys, values = F.reverse(keys), F.reverse(values)
     parsed = evaluate_once(frame, _keys=keys, _values=values)

@@ -40,6 +40,7 @@ def cache_groups(nodes: DataFrame) -> DataFrame:
 
 def label_changes(labels: DataFrame, groups: DataFrame) -> DataFrame:
     """The `insert`, `update` or `delete` that each wrong managed label of an inspected node needs."""
+    # A node has each managed key once at most, which bounds the map.
     managed = labels.where(f"key IN {MANAGED_KEYS}").groupBy("node_name")
     held = managed.agg(F.expr("map_from_entries(collect_list(struct(key, value))) AS held"))
     compared = groups.join(held, "node_name", "left").withColumn(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.periods import HALF_HOUR, as_utc, iso_time, period_start
 from fleetmeter.functions.text import integer
-from fleetmeter.operators.parsing import with_json_object
+from fleetmeter.operators.parsing import spread, with_json_object
 from fleetmeter.sources.documents import parse_documents
 
 # The provider's codes for a lack of capacity, and the instance families that are watched for it.
@@ -99,7 +99,7 @@ def errors_by_source(logs: DataFrame) -> DataFrame:
 
 def launch_attempts(logs: DataFrame) -> DataFrame:
     """Each launch request once, however often it was delivered, and whether it `failed` for capacity."""
-    events = with_json_object(logs.where(_LAUNCH), "event", F.col("message"), _LAUNCH_FIELDS)
+    events = with_json_object(spread(logs).where(_LAUNCH), "event", F.col("message"), _LAUNCH_FIELDS)
     attempts = events.selectExpr(
         "event_id",
         "event_time",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.choices import first_that_holds
-from fleetmeter.functions.pairs import first_per_key
+from fleetmeter.functions.pairs import first_per_key, value_of
 from fleetmeter.functions.text import BLANK, LINE_START, whole_number
 from fleetmeter.operators.parsing import evaluate_once
 from fleetmeter.sources.objects import reports_named
@@ -57,7 +57,7 @@ def counter_rows(objects: DataFrame) -> DataFrame:
 
 def analyse_runs(objects: DataFrame) -> DataFrame:
     """Instructions per cycle, miss rates, and the share of each vector width in floating-point work."""
-    counters = _counters(objects, EVENTS).withColumn("total_fp_ops", F.expr("fp_512 + fp_256 + fp_128 + fp_scalar"))
+    counters = _counters(objects, EVENTS).withColumn("fp_all", F.expr("fp_512 + fp_256 + fp_128 + fp_scalar"))
     return counters.selectExpr(
         "object_key",
         f"{_ratio('instructions', 'cycles', 3)} AS ipc",
@@ -65,19 +65,19 @@ def analyse_runs(objects: DataFrame) -> DataFrame:
         f"{_percentage('branch_misses', 'branches', 3)} AS branch_miss_pct",
         f"{_percentage('l1_misses', 'l1_loads', 2)} AS l1_miss_pct",
         f"{_percentage('llc_misses', 'llc_loads', 2)} AS llc_miss_pct",
-        "total_fp_ops",
-        f"{_percentage('fp_512', 'total_fp_ops', 2)} AS pct_512",
-        f"{_percentage('fp_256', 'total_fp_ops', 4)} AS pct_256",
-        f"{_percentage('fp_128', 'total_fp_ops', 4)} AS pct_128",
-        f"{_percentage('fp_scalar', 'total_fp_ops', 6)} AS pct_scalar",
+        "bigint(fp_all) AS total_fp_ops",
+        f"{_percentage('fp_512', 'fp_all', 2)} AS pct_512",
+        f"{_percentage('fp_256', 'fp_all', 4)} AS pct_256",
+        f"{_percentage('fp_128', 'fp_all', 4)} AS pct_128",
+        f"{_percentage('fp_scalar', 'fp_all', 6)} AS pct_scalar",
     )
 
 
 def operation_types(objects: DataFrame) -> DataFrame:
     """Each run's vector operations by type, and the percentage of them that are fused multiply-adds."""
-    counters = _counters(objects, {f"{name}_ops": event for name, event in OPERATION_EVENTS.items()})
-    total = " + ".join(f"{name}_ops" for name in OPERATION_EVENTS)
-    return counters.selectExpr("*", f"{_percentage('multiply_add_ops', f'({total})', 2)} AS fused_pct")
+    counters = _counters(objects, OPERATION_EVENTS).withColumn("operations", F.expr(" + ".join(OPERATION_EVENTS)))
+    counts = (f"bigint({name}) AS {name}_ops" for name in OPERATION_EVENTS)
+    return counters.selectExpr("object_key", *counts, f"{_percentage('multiply_add', 'operations', 2)} AS fused_pct")
 
 
 def grade_runs(analysis: DataFrame) -> DataFrame:
@@ -98,15 +98,16 @@ def _readings(objects: DataFrame) -> DataFrame:
 
 
 def _counters(objects: DataFrame, events: Mapping[str, str]) -> DataFrame:
-    columns = (f"get(counts, array_position(events, '{event}') - 1) AS {name}" for name, event in events.items())
-    return _readings(objects).selectExpr("object_key", *columns)
+    """A column for each event. Counts can be too large for a double to hold exactly, so they are decimals."""
+    listed, counts = F.col("events"), F.col("counts")
+    columns = {name: value_of(listed, counts, event).cast("decimal(18)") for name, event in events.items()}
+    return evaluate_once(_readings(objects), **columns)
 
 
 def _ratio(part: str, whole: str, decimals: int, factor: int = 1) -> str:
-    """A quotient cut off after some decimals. Counts pass 2^53, so it is worked out in exact decimals."""
-    scaled = f"CAST({part} AS decimal(19)) * {factor * 10**decimals}"
-    divisor = f"CAST({whole} AS decimal(19))"
-    return f"if({whole} != 0, double(({scaled} - {scaled} % {divisor}) / ({divisor} * {10**decimals})), NULL)"
+    """The exact quotient of two counters, cut off after some decimals."""
+    scaled = f"{part} * {factor * 10**decimals}"
+    return f"if({whole} != 0, double(({scaled} - {scaled} % {whole}) / ({whole} * {10**decimals})), NULL)"
 
 
 def _percentage(part: str, whole: str, decimals: int) -> str:

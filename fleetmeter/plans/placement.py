@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.pairs import first_per_key, tag_keys
 from fleetmeter.functions.text import LINE_START, lines
-from fleetmeter.operators.parsing import evaluate_once
+from fleetmeter.operators.parsing import evaluate_once, spread
 
 BENCHMARK_PODS = "sysbench"
 
@@ -126,7 +126,7 @@ def _placed(nodes: DataFrame, name_contains: str) -> DataFrame:
     containers = F.expr(f"""
         transform(lines, line -> nullif(regexp_extract(substring_index(line, ':', 1), '{CONTAINER_IN_PATH}'), ''))""")
     read = evaluate_once(
-        workers(nodes).withColumns({"pods": wanted, "lines": lines(text)}),
+        workers(spread(nodes)).withColumns({"pods": wanted, "lines": lines(text)}),
         pods=first_per_key(latest_first, "prefix"),
         containers=containers,
         cores=F.expr("transform(lines, line -> substr(line, length(substring_index(line, ':', 1)) + 2))"),

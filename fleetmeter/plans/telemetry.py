@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.text import DECIMAL
-from fleetmeter.operators.parsing import evaluate_once
+from fleetmeter.functions.text import DECIMAL, words
+from fleetmeter.operators.parsing import evaluate_once, spread
 
 # The fields of a probe line, in their order.
 FIELDS = ("avg_mhz", "busy_pct", "busy_mhz", "poll_pct", "c1_pct", "c2_pct")
@@ -33,8 +33,8 @@ _SAMPLE_LINE = rf"\A(?=[0-9])(?:{DECIMAL}(?:\s++|\z)){{{len(FIELDS)}}}"
 
 def parse_samples(lines: DataFrame) -> DataFrame:
     """The lines that start with six numbers, with those as columns. Headers and warnings drop out."""
-    numeric = lines.where(F.col("line_text").rlike(_SAMPLE_LINE))
-    split = numeric.withColumn("fields", F.split("line_text", r"\s+", len(FIELDS) + 1))
+    text = F.col("line_text")
+    split = spread(lines).withColumn("fields", F.when(text.rlike(_SAMPLE_LINE), words(text)))
     readings = {name: F.expr(f"try_cast(get(fields, {at}) AS double)") for at, name in enumerate(FIELDS)}
     finite = f"greatest({', '.join(f'abs({name})' for name in FIELDS)}) < double('infinity')"
     return evaluate_once(split, **readings).where(finite).drop("line_text", "fields")

@@ -32,6 +32,7 @@ def cluster_instances(peaks: DataFrame, profiles: int = PROFILES) -> DataFrame:
 
     centre = ", ".join(f"avg({figure}) AS {figure}" for figure in FIGURES)
     means = labelled.groupBy("prediction").agg(F.expr(f"struct({centre}) AS centre"), F.expr("avg(cpu) AS mean_cpu"))
+    # There is one row per cluster from here on.
     numbered = means.agg(F.expr("sort_array(collect_list(struct(mean_cpu, prediction, centre))) AS clusters"))
     clusters = numbered.selectExpr("posexplode(clusters) AS (cluster_id, cluster)").select("cluster_id", "cluster.*")
 

@@ -43,9 +43,9 @@ class Version:
 
 
 class StoredTable:
-    """A table at `folder`, split by the integer expression `partition` (a day, a month or a bucket).
+    """A table at `folder`, split by an integer expression with few values: a day, a month or a bucket.
 
-    The expression must be the same whenever the table is opened. Updates that are not idempotent by
+    `partition` must be the same whenever the table is opened. Updates that are not idempotent by
     themselves pass an ascending `batch` number; a batch that the table already holds is skipped.
     """
 

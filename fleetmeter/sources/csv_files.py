@@ -2,11 +2,9 @@
 
 Spark's CSV reader applies one column order to all files. Here the files are read as numbered lines,
 and the position of each wanted column is joined on from the file's header. One plan thus serves any
-number of files and layouts, and a large file is split over many tasks. A record must lie on one line.
+number of files and layouts, and a large file is split over many tasks.
 """
 
-import logging
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,12 +17,11 @@ from pyspark.sql import functions as F
 from fleetmeter.errors import MissingSourceError
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.operators.lookup import ROW_OVERHEAD_BYTES, Lookup
-from fleetmeter.operators.parsing import evaluate_once
+from fleetmeter.operators.parsing import evaluate_once, spread
+from fleetmeter.sources.csv_lines import path_matches, read_lines
 from fleetmeter.sources.tables import SCHEMAS, empty_frame, read_table
 from fleetmeter.workspace import Materialized, materialize
 
-log = logging.getLogger(__name__)
-
 # For each column to produce, the header names that can supply it, best first.
 Candidates = Mapping[str, Sequence[str]]
 
@@ -41,25 +38,20 @@ _HEADER_NAMES = r"""
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The numbered `lines` of some files, and their `headers` as `(file_path, names)`.
-
-    `uneven` says that a few tasks read most of the lines, as with gzip files, which cannot be split.
-    Parsing costs far more than reading, so the lines are then dealt out to all cores first.
-    """
+    """The numbered `lines` of some files, and their `headers` as `(file_path, names)`."""
 
     lines: DataFrame
     headers: Materialized
-    uneven: bool = False
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, uneven: bool = False) -> Self:
+    def from_lines(cls, lines: DataFrame) -> Self:
         """Open `(file_path, line_no, line_text)` rows."""
         headers = materialize(
             lines.where("line_no = 1").selectExpr("file_path", f"{_HEADER_NAMES} AS names"),
             path_bytes=F.expr("coalesce(sum(octet_length(file_path)), 0)"),
             width=F.expr("coalesce(max(size(names)), 1)"),
         )
-        return cls(lines, headers, uneven)
+        return cls(lines, headers)
 
     def fields(self, columns: Candidates, ignore_case: bool = False) -> DataFrame:
         """Every line with `file_path`, `line_no`, `is_record` and the wanted columns as text.
@@ -69,8 +61,7 @@ class CsvFiles:
         """
         layouts, places = self._compacted(self._positions(self.headers.frame, columns, ignore_case))
         size = self.headers.measures["path_bytes"] + self.headers.rows * (2 * ROW_OVERHEAD_BYTES + 8 * len(columns))
-        lines = self.lines.repartition(_cores(self.lines)) if self.uneven else self.lines
-        placed = Lookup(layouts, size).attach(lines, ["file_path"], "left")
+        placed = Lookup(layouts, size).attach(spread(self.lines, least_bytes=2**19), ["file_path"], "left")
 
         schema = ", ".join(f"f{place} string" for place in range(1, places[-1] + 1))
         parsed = placed.withColumns(
@@ -135,13 +126,12 @@ def open_csv(
     found = list(filter(FileSystem(spark).matches, patterns))
     if must_match:
         _refuse([pattern for pattern in patterns if pattern not in found])
-    return _open_raw(spark, found) if found else CsvFiles.from_lines(empty_frame(spark, SCHEMAS["export_lines"]))
+    return CsvFiles.from_lines(read_lines(spark, found) if found else empty_frame(spark, SCHEMAS["export_lines"]))
 
 
 def _open_landed(lines: DataFrame, patterns: Sequence[str], must_match: bool) -> CsvFiles:
-    selections = {pattern: _landed_paths(pattern) for pattern in patterns}
-    uneven = 2 * lines.rdd.getNumPartitions() < _cores(lines)
-    files = CsvFiles.from_lines(lines.where(reduce(or_, selections.values())), uneven)
+    selections = {pattern: path_matches(pattern) for pattern in patterns}
+    files = CsvFiles.from_lines(lines.where(reduce(or_, selections.values())))
     if must_match:
         # The headers nearly always settle it, which spares a search through the lines.
         places = (files.headers.frame, lines)
@@ -149,57 +139,6 @@ def _open_landed(lines: DataFrame, patterns: Sequence[str], must_match: bool) ->
     return files
 
 
-def _cores(frame: DataFrame) -> int:
-    return frame.sparkSession.sparkContext.defaultParallelism
-
-
 def _refuse(unmatched: Sequence[str]) -> None:
     if unmatched:
         raise MissingSourceError(f"no file matches {', '.join(unmatched)}")
-
-
-def _landed_paths(pattern: str) -> Column:
-    """A glob pattern as a test on `file_path`, with its literal start apart so that the scan can use it."""
-    wildcards = {"*": "[^/]*", "?": "[^/]"}
-    pieces = re.split(r"(\*|\?|\[[^\]]+\])", pattern)
-    regex = "".join(
-        wildcards.get(piece, piece) if at % 2 else re.escape(piece) for at, piece in enumerate(pieces)
-    )
-    path = F.col("file_path")
-    if pattern.endswith("/") and len(pieces) == 1:
-        return path.startswith(pattern)
-    ending = "" if pattern.endswith("/") else r"(?:/|\z)"
-    return path.startswith(pieces[0]) & path.rlike(rf"\A{regex}{ending}")
-
-
-def _open_raw(spark: SparkSession, patterns: Sequence[str]) -> CsvFiles:
-    """Number the lines of files without shuffling them.
-
-    A first pass counts the lines of each file split. A scan always yields a split's lines in file
-    order, also when it is retried, so the second pass can turn row ids into line numbers.
-    """
-    text = spark.read.text(list(patterns), recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS row_id",
-        "value AS line_text",
-    )
-    split = ["file_path", "split_start"]
-    counted = text.groupBy(*split).agg(
-        F.expr("count(*) AS lines"),
-        F.expr("max(row_id) AS last_id"),
-        F.expr("""count_if((octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1) AS unpaired"""),
-    )
-    shift = F.expr("sum(lines) OVER (PARTITION BY file_path ORDER BY split_start) - last_id")
-    splits = materialize(
-        counted.withColumn("shift", shift),
-        size=F.expr(f"coalesce(sum(octet_length(file_path) + {2 * ROW_OVERHEAD_BYTES}), 0)"),
-        uneven=F.expr(f"coalesce(max(lines) * {_cores(text)} > 2 * sum(lines), false)"),
-        unpaired=F.sum("unpaired"),
-    )
-    if splits.measures["unpaired"]:
-        log.warning("%(unpaired)d lines have an unpaired quote; a record must lie on one line", splits.measures)
-
-    shifts = Lookup(splits.frame.select(*split, "shift"), splits.measures["size"])
-    lines = shifts.attach(text, split).selectExpr("file_path", "row_id + shift AS line_no", "line_text")
-    return CsvFiles.from_lines(lines, splits.measures["uneven"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.operators.parsing import with_json_object
+from fleetmeter.operators.parsing import spread, with_json_object
 from fleetmeter.sources.tables import is_landed, read_table, source_must_exist
 
 # The fields that the jobs use, for each kind of document.
@@ -58,6 +58,6 @@ def read_documents(spark: SparkSession, source: str, kind: str) -> DataFrame:
 
 def parse_documents(documents: DataFrame, kind: str) -> DataFrame:
     """`doc_id` and the top-level fields of each document of a kind; all null for an invalid body."""
-    of_kind = documents.where(F.col("kind") == kind)
+    of_kind = spread(documents).where(F.col("kind") == kind)
     parsed = with_json_object(of_kind, "document", F.col("body"), DOCUMENT_SCHEMAS[kind])
     return parsed.selectExpr("doc_id", "document.*")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.filesystem import FileSystem
+from fleetmeter.operators.parsing import spread
 from fleetmeter.sources.tables import is_landed, read_table, source_must_exist
 
 
@@ -34,5 +35,5 @@ def read_listing(spark: SparkSession, source: str) -> DataFrame:
 
 
 def reports_named(objects: DataFrame, file_name: str) -> DataFrame:
-    """The objects with that file name whose text is known."""
-    return objects.where(F.col("object_key").endswith(f"/{file_name}")).where("content IS NOT NULL")
+    """The objects with that file name whose text is known, ready to be parsed."""
+    return spread(objects).where(F.col("object_key").endswith(f"/{file_name}")).where("content IS NOT NULL")

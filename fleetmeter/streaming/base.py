@@ -24,6 +24,7 @@ class Stream(ABC):
     def __init__(self, spark: SparkSession, folder: str, **settings: object):
         self.spark = spark
         self.folder = folder
+        self.progress_folder = f"{folder}/progress"
         self._settings = repr(settings)
 
     def needs(self) -> Column:
@@ -33,7 +34,7 @@ class Stream(ABC):
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process a streaming frame at an interval such as `5 minutes`, or else until it has caught up."""
         self._pin_settings()
-        writer = self.writer(rows).option("checkpointLocation", f"{self.folder}/progress")
+        writer = self.writer(rows).option("checkpointLocation", self.progress_folder)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     @abstractmethod

@@ -7,21 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.filesystem import FileSystem
+from fleetmeter.operators.parsing import spread
 from fleetmeter.sources.tables import read_table, stream_table
 from fleetmeter.streaming.base import Stream
 
 BATCHES = 3
+LEAST_BATCH_FILES = 8
+
+_STAGING = "staging"
 
 
 def replay(stream: Stream, source: str, batches: int = BATCHES) -> DataFrame:
     """Feed a table to a stream in several batches, and return the stream's result."""
     spark = stream.spark
-    history = read_table(spark, source, stream.source_table)
-    batch_files = math.ceil(FileSystem(spark).file_count(source) / batches)
-    if batch_files >= spark.sparkContext.defaultParallelism and batch_files > 1:
-        stream.start(stream_table(spark, source, stream.source_table, batch_files)).awaitTermination()
-    else:
+    history, files = read_table(spark, source, stream.source_table), FileSystem(spark)
+    batch_files = math.ceil(files.file_count(source) / batches)
+    # A replay that resumes must go on the way it began, or it would meet the same rows in other files.
+    begun_in_pieces = files.exists(f"{stream.folder}/{_STAGING}")
+    if begun_in_pieces or (batch_files < LEAST_BATCH_FILES and not files.exists(stream.progress_folder)):
         _replay_by_arrival(stream, history, batches)
+    else:
+        stream.start(stream_table(spark, source, stream.source_table, batch_files)).awaitTermination()
     return stream.result()
 
 
@@ -31,13 +37,14 @@ def _replay_by_arrival(stream: Stream, history: DataFrame, batches: int) -> None
     The pieces land one by one, and after each the stream catches up and stops, as a scheduled run would.
     """
     files = FileSystem(stream.spark)
-    staging, landing = f"{stream.folder}/staging", f"{stream.folder}/landing"
+    staging, landing = f"{stream.folder}/{_STAGING}", f"{stream.folder}/landing"
     if not files.exists(staging):
-        rows = history.where(stream.needs()).withColumn("arrival", F.unix_seconds(stream.arrival_column))
-        cuts = rows.approxQuantile("arrival", [share / batches for share in range(1, batches)], 0.01)
-        piece = sum(((F.col("arrival") > cut).cast("int") for cut in cuts), F.lit(0))
+        rows, arrival = history.where(stream.needs()), F.unix_seconds(stream.arrival_column)
+        shares = [share / batches for share in range(1, batches)]
+        cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, relativeError=0.01)
+        piece = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
         draft = f"{staging}-{uuid4().hex}"
-        rows.withColumn("piece", piece).drop("arrival").write.partitionBy("piece").parquet(draft)
+        spread(rows).withColumn("piece", piece).write.partitionBy("piece").parquet(draft)
         files.move(draft, staging)
 
     def catch_up() -> None:

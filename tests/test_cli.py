@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from fleetmeter import cli
+from fleetmeter.queries.registry import all_queries
 from tests.support import data_dir, read_csv_folder, rows
 
 
@@ -31,6 +34,13 @@ def test_switches_lists_and_required_options():
         parse(["export-azure-portfolio", "--source", "a"])
 
 
+def test_every_job_and_analysis_is_documented():
+    root = Path(__file__).parent.parent
+    readme, analyses = (root / "README.md").read_text(), (root / "docs/analyses.md").read_text()
+    assert [job for job in cli.JOBS if job.__name__.replace("_", "-") not in readme] == []
+    assert [name for name in all_queries() if f"`{name}`" not in analyses] == []
+
+
 def test_analyses_are_listed_with_their_purpose(capsys):
     assert cli.main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

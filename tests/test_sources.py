@@ -1,7 +1,9 @@
 """Reading raw files. All file contents are made up for the tests."""
 
+import csv
 import gzip
 import json
+from random import Random
 
 import pytest
 
@@ -48,6 +50,19 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
     assert rows(files.records({"number": ["number"]}), "line_no", "number") == expected
 
 
+def test_line_breaks_inside_quotes_stay_in_their_record(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    random = Random(1)
+    records = [["".join(random.choices('ab",\n ', k=random.randrange(7))) for _ in "xy"] for _ in range(500)]
+    with (tmp_path / "broken.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([["x", "y\ny"], *records])
+    write_files(tmp_path, {"stray.csv": 'x\n5" disk\nplain\n3" disk\n'})
+
+    read = open_csv(spark, [str(tmp_path)]).records({"x": ["x"], "y": ["y\ny"]})
+    assert rows(read.where("y IS NOT NULL"), "x", "y") == sorted(map(tuple, records))
+    assert rows(read.where("y IS NULL"), "line_no", "x") == [(2, '5" disk'), (3, "plain"), (4, '3" disk')]
+
+
 def test_a_few_columns_of_very_wide_files(spark, tmp_path):
     def wide(numbers: range) -> str:
         return "\n".join(",".join(f"{prefix}{number}" for number in numbers) for prefix in "cv")

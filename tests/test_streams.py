@@ -76,9 +76,9 @@ def test_a_stop_between_a_streams_two_tables_is_made_good(spark, tmp_path, monke
     assert rows(run_stream(spark, "idle-windows", str(source), output)) == [("i-1", MIDNIGHT, 4, 1.0)]
 
 
-@pytest.mark.parametrize("files_per_core", [0, 3])
-def test_replay_takes_several_batches_and_can_be_repeated(spark, tmp_path, files_per_core):
-    records, files = Generator(3).metric_points(), max(1, files_per_core * spark.sparkContext.defaultParallelism)
+@pytest.mark.parametrize("files", [1, 30])
+def test_replay_takes_several_batches_and_can_be_repeated(spark, tmp_path, files):
+    records = Generator(3).metric_points()
     for number in range(files):
         write_parquet(tmp_path / f"metric_points.parquet/{number}.parquet", "metric_points", records[number::files])
     expected = duckdb_over(str(tmp_path)).sql(duckdb_sql("instance_peak_stream")).to_arrow_table()
