@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.sources.tables import empty_frame
+from fleetmeter.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -89,22 +90,15 @@ class StoredTable:
         `combine` receives them together with the stored rows of those partitions, and returns what
         the partitions are to hold. Columns that only one side has are null on the other.
         """
-
-        def merge_into(partitions: set[int]) -> None:
-            together = self.read(partitions).unionByName(rows, allowMissingColumns=True)
-            self.replace(partitions, combine(together), batch)
-
         if self._holds(batch):
             return
-        if not self.partitions():
-            merge_into(set())
-            return
-        rows.persist()
-        try:
-            if touched := {row[0] for row in rows.select(self._partition).distinct().collect()}:
-                merge_into(touched)
-        finally:
-            rows.unpersist()
+        touched = []
+        if self.partitions():
+            changes = materialize(rows, partitions=F.collect_set(self._partition))
+            rows, touched = changes.frame, list(changes.measures["partitions"])
+            if not touched:
+                return
+        self.replace(touched, combine(self.read(touched).unionByName(rows, allowMissingColumns=True)), batch)
 
     def accumulate(self, rows: DataFrame, aggregate: Combine, batch: int | None = None) -> None:
         """A `merge` by an aggregation that also accepts its own output, and so can shrink the rows first."""
