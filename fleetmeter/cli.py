@@ -137,6 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command that the arguments name, and return the exit code."""
     options = vars(build_parser().parse_args(arguments))
     job, master = options.pop("job"), options.pop("master")
     if job is None:

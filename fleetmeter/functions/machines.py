@@ -49,6 +49,7 @@ def aws_family(instance_type: Column) -> Column:
 
 
 def aws_vendor(type_or_family: Column) -> Column:
+    """The CPU vendor by the letters after the generation: `g` is ARM, `a` is AMD."""
     return _vendor(type_or_family, AWS_VENDOR_PATTERNS)
 
 
@@ -58,10 +59,12 @@ def gcp_family(machine_type: Column) -> Column:
 
 
 def gcp_vendor(machine_type: Column) -> Column:
+    """The CPU vendor by the machine series."""
     return _vendor(machine_type, GCP_VENDOR_PATTERNS)
 
 
 def gcp_vcpus(machine_type: Column, shared_core_vcpus: int = GCP_SHARED_CORE_VCPUS) -> Column:
+    """The vCPUs that a type states, as the 8 in `n2-custom-8-16384`, or else `shared_core_vcpus`."""
     return F.coalesce(captured(machine_type, GCP_VCPU_PATTERN).try_cast("bigint"), F.lit(shared_core_vcpus))
 
 
@@ -71,6 +74,7 @@ def azure_family(size: Column) -> Column:
 
 
 def azure_vendor(size: Column) -> Column:
+    """The CPU vendor by the letters after the vCPU count: `p` is ARM, `a` is AMD."""
     return _vendor(F.replace(size, F.lit(AZURE_TIER)), AZURE_VENDOR_PATTERNS)
 
 

@@ -42,7 +42,7 @@ class Months:
     def hold_month(self, year: Column, month: Column) -> Column:
         """Whether an integer year and month is one of these months."""
         first, last = (start.year * 100 + start.month for start in (self.first, self.last))
-        return (year * 100 + month).between(first, last) & month.between(1, 12)
+        return (year.cast("bigint") * 100 + month).between(first, last) & month.between(1, 12)
 
     def hold_time(self, time: Column) -> Column:
         """Whether a timestamp lies in these months, as a range that a Parquet scan can use."""

@@ -44,6 +44,7 @@ def check_tags(spark: SparkSession, instances: str, output: str) -> DataFrame:
 
 
 def open_tag_table(spark: SparkSession, output: str) -> StoredTable:
+    """The stored tags, one row per instance and key; `added` marks those that the job supplied."""
     schema = "instance_id string, tag_key string, tag_value string, added boolean"
     return StoredTable(spark, Output(output).path("tags"), schema, hash_bucket("instance_id"))
 

@@ -25,6 +25,7 @@ def report_pod_placement(
 
 
 def open_label_table(spark: SparkSession, output: str) -> StoredTable:
+    """The stored labels, one row per node and key."""
     schema = "node_name string, key string, value string"
     return StoredTable(spark, Output(output).path("labels"), schema, hash_bucket("node_name"))
 

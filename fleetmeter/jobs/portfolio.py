@@ -102,6 +102,7 @@ def azure_first_page(spark: SparkSession, source: str, page_size: int = PAGE_SIZ
 
 
 def last_month_folder(source: str, run_date: date) -> str:
+    """The `year=/month=` folder of the month before the run date."""
     return f"{source.rstrip('/')}/{Months.completed(run_date, 1).last:year=%Y/month=%m}/"
 
 

@@ -97,6 +97,7 @@ def run_multicloud_report(
 
 
 def warn_of_skipped_files(exports: CsvFiles, folder: Output) -> None:
+    """Write a notice for each Azure export file that has no date or no quantity column."""
     folder.notices("skipped_azure_files", azure_usage.skipped_files(exports), "file skipped for missing columns")
 
 

@@ -43,6 +43,7 @@ def export_records(exports: CsvFiles, fields: Sequence[str] = tuple(HEADERS)) ->
 
 
 def skipped_files(exports: CsvFiles) -> DataFrame:
+    """The files that cannot be used, each with the required fields that it lacks."""
     return exports.lacking({field: HEADERS[field] for field in REQUIRED}, ignore_case=True)
 
 

@@ -57,6 +57,7 @@ def finished_runs(runs: DataFrame) -> DataFrame:
 
 
 def latest_per_instance(finished: DataFrame) -> DataFrame:
+    """Each instance type's run that ended last; of runs that ended together, the one with the greatest key."""
     latest = F.expr("max_by(struct(object_key, ended_at, jvm, gc, heap), struct(ended_at, object_key)) AS latest")
     return finished.groupBy("instance").agg(latest).select("instance", "latest.*")
 

@@ -38,6 +38,7 @@ def launch_failures(logs: DataFrame, families: Sequence[str] = TRACKED_FAMILIES)
 
 
 def failed_reservations(documents: DataFrame, families: Sequence[str] = TRACKED_FAMILIES) -> DataFrame:
+    """The capacity reservations for instances of these families that failed."""
     instance_type = F.col("InstanceType")
     in_family = reduce(or_, (instance_type.startswith(f"{family}.") for family in families))
     failed = parse_documents(documents, "capacity_reservation").where("State = 'failed'").where(in_family)
@@ -52,6 +53,7 @@ def failed_reservations(documents: DataFrame, families: Sequence[str] = TRACKED_
 
 
 def pending_for_capacity(instances: DataFrame) -> DataFrame:
+    """The pending instances whose stated reason mentions capacity."""
     stuck = instances.where("state = 'pending' AND contains(state_reason, 'capacity')")
     return stuck.select("instance_id", "state_reason")
 

@@ -32,6 +32,7 @@ def parse_logs(objects: DataFrame, decompress_field: int = DECOMPRESS_FIELD) ->
 
 
 def passes(logs: DataFrame) -> DataFrame:
+    """One row per pass, which pairs a log's nth compression rating with its nth decompression rating."""
     return logs.selectExpr("*", "posexplode(compress) AS (position, compress_mips)").selectExpr(
         "object_key",
         "position + 1 AS run_no",

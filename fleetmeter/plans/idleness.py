@@ -19,6 +19,8 @@ from fleetmeter.plans.metrics import CPU_USE
 
 @dataclass(frozen=True)
 class IdleRule:
+    """For how long, and up to what percentage of CPU use, an instance must idle."""
+
     window_minutes: int = 120
     cpu_threshold: float = 2.0
 

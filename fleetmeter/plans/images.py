@@ -43,8 +43,10 @@ def judge_images(probes: DataFrame) -> DataFrame:
 
 
 def compatible(judged: DataFrame) -> DataFrame:
+    """The judged images that launch, with the instance types that they launch on."""
     return judged.where("error_message IS NULL").select(*COMPATIBLE_COLUMNS)
 
 
 def incompatible(judged: DataFrame) -> DataFrame:
+    """All other judged images, with the reason."""
     return judged.where("error_message IS NOT NULL").select(*INCOMPATIBLE_COLUMNS)

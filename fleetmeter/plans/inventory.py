@@ -38,6 +38,7 @@ class Search:
 
 
 def with_region_and_name(instances: DataFrame) -> DataFrame:
+    """Add each instance's `region` and the `name` that its tag gives it."""
     return instances.withColumns(
         {"region": aws_region(F.col("availability_zone")), "name": tag_value(F.col("tags"), NAME_TAG)}
     )

@@ -70,5 +70,19 @@ def daily_peaks(candidates: DataFrame) -> DataFrame:
     )
 
 
+def peaks_of_whole_days(instances: DataFrame, daily: DataFrame, run_time: datetime, days: int = 5) -> DataFrame:
+    """`instance_peaks` over the last whole days, from their `daily_peaks` instead of the samples."""
+    midnight = as_utc(run_time).replace(hour=0, minute=0, second=0, microsecond=0)
+    points = daily.where(F.col("peak_at") < midnight).selectExpr(
+        "instance_id AS dimension_value",
+        f"'{INSTANCE_DIMENSION}' AS dimension_name",
+        "namespace",
+        "metric_name",
+        "peak_at AS ts",
+        "peak AS metric_value",
+    )
+    return instance_peaks(instances, points, midnight, days)
+
+
 def _total(metrics: Sequence[str]) -> str:
     return f"({' + '.join(f'coalesce({name}, 0)' for name in metrics)})"

@@ -9,7 +9,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.pairs import first_per_key, tag_keys
+from fleetmeter.functions.pairs import tag_keys
 from fleetmeter.functions.text import LINE_START, lines
 from fleetmeter.operators.parsing import evaluate_once, spread
 
@@ -22,6 +22,31 @@ CONTAINER_SCHEME = "containerd://"
 PREFIX_LENGTH = 12
 CONTAINER_IN_PATH = f"cri-containerd-([a-f0-9]{{{PREFIX_LENGTH}}})"
 
+# A node's pods and cgroup lines are sorted together by container, pods first, each in listed order.
+_POD_ENTRIES = rf"""
+    transform(pods, (pod, position) -> named_struct(
+        'container', left(regexp_replace(pod.container_id, r'\A{CONTAINER_SCHEME}', ''), {PREFIX_LENGTH}),
+        'is_cgroup', false,
+        'position', position,
+        'text', pod.pod_name))"""
+_CGROUP_ENTRIES = f"""
+    transform(lines, (line, position) -> named_struct(
+        'container', regexp_extract(substring_index(line, ':', 1), '{CONTAINER_IN_PATH}'),
+        'is_cgroup', true,
+        'position', position,
+        'text', substr(line, length(substring_index(line, ':', 1)) + 2)))"""
+
+# That makes neighbours of the two entries that count: a container's last pod and its first cgroup.
+_PLACED_PODS = """
+    array_compact(zip_with(entries, slice(entries, 2, size(entries)), (pod, cgroup) -> if(
+        NOT pod.is_cgroup AND cgroup.is_cgroup AND pod.container = cgroup.container AND pod.container != '',
+        named_struct(
+            'container_prefix', pod.container,
+            'pod_name', pod.text,
+            'pinned', cgroup.text != '',
+            'cores', if(cgroup.text != '', cgroup.text, shared_pool)),
+        NULL)))"""
+
 # The distinct CPUs that a pod's list such as `4-7,9` names.
 _LISTED_CPUS = r"""
     array_distinct(flatten(transform(
@@ -32,26 +57,27 @@ _LISTED_CPUS = r"""
             ends -> ends[0] <= element_at(ends, -1)),
         ends -> sequence(ends[0], element_at(ends, -1)))))"""
 
-# Connected components by a fold: each pod absorbs all groups so far that use one of its caches.
-_SHARING_GROUPS = """
-    aggregate(
-        pinned,
-        CAST(array() AS array<struct<prefixes: array<string>, caches: array<int>>>),
-        (groups, pod) -> array_append(
-            filter(groups, other -> NOT arrays_overlap(other.caches, pod.caches)),
-            aggregate(
-                filter(groups, other -> arrays_overlap(other.caches, pod.caches)),
-                named_struct('prefixes', array(pod.container_prefix), 'caches', pod.caches),
-                (merged, other) -> named_struct(
-                    'prefixes', merged.prefixes || other.prefixes,
-                    'caches', array_union(merged.caches, other.caches)))))"""
+# Connected components by a fold: each pod's set of caches absorbs all sets so far that it overlaps.
+_LINKED_CACHES = """
+    aggregate(array_distinct(pinned.caches), CAST(array() AS array<array<int>>), (sets, caches) -> array_append(
+        filter(sets, other -> NOT arrays_overlap(other, caches)),
+        array_union(caches, flatten(filter(sets, other -> arrays_overlap(other, caches))))))"""
+
+# The pods of each component, and every pod without a known cache on its own.
+_SHARING_GROUPS = f"""
+    transform({_LINKED_CACHES}, caches -> named_struct(
+        'prefixes', filter(pinned, pod -> arrays_overlap(pod.caches, caches)).container_prefix, 'caches', caches))
+    || transform(filter(pinned, pod -> size(pod.caches) = 0), pod -> named_struct(
+        'prefixes', array(pod.container_prefix), 'caches', pod.caches))"""
 
 
 def workers(nodes: DataFrame) -> DataFrame:
+    """The nodes that are not control nodes."""
     return nodes.where(~F.arrays_overlap(tag_keys(F.col("labels")), F.lit(list(CONTROL_LABELS))))
 
 
 def uninspected_workers(nodes: DataFrame) -> DataFrame:
+    """The workers whose cgroups could not be read, so that their pods are missing from the results."""
     return workers(nodes).where("cgroup_text IS NULL").select("node_name")
 
 
@@ -119,31 +145,12 @@ def _placed(nodes: DataFrame, name_contains: str) -> DataFrame:
     text = F.col("cgroup_text")
     pool_line = rf"{LINE_START}{re.escape(SHARED_POOL_PATH)}(?::(.*?))?(?:\r?\n|\z)"
     wanted = F.filter("pods", lambda pod: pod["pod_name"].contains(name_contains))
-    latest_first = F.expr(rf"""
-        transform(reverse(pods), pod -> named_struct(
-            'prefix', left(regexp_replace(pod.container_id, r'\A{CONTAINER_SCHEME}', ''), {PREFIX_LENGTH}),
-            'name', pod.pod_name))""")
-    containers = F.expr(f"""
-        transform(lines, line -> nullif(regexp_extract(substring_index(line, ':', 1), '{CONTAINER_IN_PATH}'), ''))""")
     read = evaluate_once(
         workers(spread(nodes)).withColumns({"pods": wanted, "lines": lines(text)}),
-        pods=first_per_key(latest_first, "prefix"),
-        containers=containers,
-        cores=F.expr("transform(lines, line -> substr(line, length(substring_index(line, ':', 1)) + 2))"),
+        entries=F.expr(f"sort_array({_POD_ENTRIES} || {_CGROUP_ENTRIES})"),
         shared_pool=F.replace(F.regexp_extract(text, pool_line, 1), F.lit(" ")),
     )
-    located = F.expr("""
-        transform(
-            filter(
-                transform(pods, pod -> named_struct(
-                    'pod', pod, 'cores', get(cores, array_position(containers, pod.prefix) - 1))),
-                found -> found.cores IS NOT NULL),
-            found -> named_struct(
-                'container_prefix', found.pod.prefix,
-                'pod_name', found.pod.name,
-                'pinned', found.cores != '',
-                'cores', if(found.cores != '', found.cores, shared_pool)))""")
-    return evaluate_once(read, pods=located)
+    return evaluate_once(read, pods=F.expr(_PLACED_PODS))
 
 
 def _pinned(nodes: DataFrame, name_contains: str) -> DataFrame:

@@ -39,6 +39,7 @@ def rejected_records(files: CsvFiles) -> DataFrame:
 
 
 def refused_files(files: CsvFiles) -> DataFrame:
+    """The files that are left out whole, each with the required columns that it lacks."""
     return files.lacking({name: [name] for name in REQUIRED})
 
 

@@ -32,6 +32,7 @@ def aws_vcpu_table(line_items: DataFrame, run_date: date) -> DataFrame:
 
 
 def aws_usage_rows(line_items: DataFrame, months: Months) -> DataFrame:
+    """Every line item of instance usage in these months, with its `vcpu_hours`."""
     return ec2_usage(line_items, months).withColumn("vcpu_hours", F.expr("hours * vcpus"))
 
 

@@ -38,6 +38,7 @@ class VendorReport:
         return self.sums.measures["with_vcpus"] > 0
 
     def monthly(self, keys: Sequence[str]) -> DataFrame:
+        """Hours, vCPUs and shares for each month, `BY_ACCOUNT` or `BY_REGION`."""
         figures = self._with_totals_and_shares(self._by_month(keys))
         return _rounded(_with_month_names(figures), [*keys, "year", "month", "quarter"])
 
@@ -51,6 +52,7 @@ class VendorReport:
         return _rounded(self._with_totals_and_shares(figures), [*keys, "year", "quarter"])
 
     def family_detail(self) -> DataFrame:
+        """Hours and vCPUs for each region, month, vendor and machine family."""
         keys = ("cloud", "region", "year", "month", "quarter", "arch", "family")
         return _with_month_names(self.sums.frame).selectExpr(
             *keys, f"{_whole('hours')} AS vcpu_hours", f"{_whole(self._vcpus_shown('vcpus'))} AS vcpus"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.jobs import utilization
 from fleetmeter.plans import metrics
 from fleetmeter.plans.alarms import HIGH_MEMORY, LOSING_CAPACITY
-from fleetmeter.plans.peaks import instance_peaks
+from fleetmeter.plans.peaks import instance_peaks, peaks_of_whole_days
 from fleetmeter.plans.workload_profiles import cluster_instances
 from fleetmeter.queries import SNAPSHOT_TIME
 from fleetmeter.sources.tables import load, table_path
@@ -27,6 +27,11 @@ def instance_peak_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(DailyPeakStream(spark, run_folder(spark, "daily-peaks")), table_path(data_dir, "metric_points"))
 
 
+def instance_peaks_from_daily(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Every instance's peak figures over the last five whole days, from the stored daily peaks."""
+    return peaks_of_whole_days(load(spark, data_dir, "ec2_instances"), instance_peak_stream(spark, data_dir), run_time)
+
+
 def metric_period_statistics(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The five-minute average and maximum of every series over the last hour."""
     return metrics.period_statistics(_points(spark, data_dir), run_time)

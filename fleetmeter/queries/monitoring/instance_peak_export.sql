@@ -1,20 +1 @@
-WITH peaks AS (
-    SELECT dimension_value AS instance_id, metric_name AS metric, max(metric_value) AS peak
-    FROM metric_points
-    WHERE dimension_name = 'InstanceId'
-      AND namespace = CASE WHEN starts_with(metric_name, 'mem_') THEN 'CWAgent' ELSE 'AWS/EC2' END
-      AND ts BETWEEN TIMESTAMPTZ '2026-02-09 12:00:00+00' AND TIMESTAMPTZ '2026-02-10 12:00:00+00'
-    GROUP BY ALL
-)
-SELECT instance_id AS uuid, 'AWS' AS cloud_csp, instance_type, region,
-       coalesce(sum(peak) FILTER (metric = 'CPUUtilization'), 0) AS max_cpu_pct,
-       CASE WHEN sum(peak) FILTER (metric = 'mem_used') != 0
-            THEN sum(peak) FILTER (metric SIMILAR TO 'mem_(used|cached|buffered|slab)') / 2 ** 30
-            ELSE 0 END AS max_mem_gb,
-       coalesce(sum(peak) FILTER (metric SIMILAR TO 'Network(In|Out)'), 0) * 8 / 60000000 AS max_net_mbps,
-       coalesce(sum(peak) FILTER (metric SIMILAR TO '(EBS|Disk)(Read|Write)Bytes'), 0) / (60 * 2 ** 20) AS max_disk_mbs,
-       round_even(coalesce(sum(peak) FILTER (metric SIMILAR TO '(EBS|Disk)(Read|Write)Ops'), 0) / 60, 0)::BIGINT
-           AS max_iops
-FROM named_instances
-LEFT JOIN peaks USING (instance_id)
-GROUP BY ALL
+SELECT * EXCLUDE (span, reports_memory) FROM peak_figures WHERE span = 'last day'

@@ -29,6 +29,7 @@ def all_queries() -> dict[str, Query]:
 
 @cache
 def sql_files() -> dict[str, Path]:
+    """The SQL files by name: those of the analyses, and the views that they share."""
     return {path.stem: path for path in Path(queries.__file__).parent.glob("*/*.sql")}
 
 

@@ -37,6 +37,8 @@ def for_export(result: Materialized) -> DataFrame:
 
 @dataclass(frozen=True)
 class Output:
+    """Writes named datasets below `folder`."""
+
     folder: str
 
     def path(self, name: str) -> str:

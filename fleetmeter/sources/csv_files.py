@@ -27,13 +27,13 @@ Candidates = Mapping[str, Sequence[str]]
 
 NARROW_FILE_COLUMNS = 32
 
-_DIALECT = {"escape": '"', "maxColumns": "262144"}
-_HEADER_NAMES = r"""
+_PARSER_COLUMNS = 20_480
+_DIALECT = {"escape": '"', "maxColumns": str(_PARSER_COLUMNS)}
+_FIELD = r'(?:"[^"]*+")*+[^,]*+'
+_HEADER_NAMES = rf"""
     transform(
-        regexp_extract_all(
-            regexp_replace(line_text, r'\A\x{FEFF}', '') || ',', r'((?:"[^"]*+")*+[^,]*+),'),
-        name -> if(name LIKE '"%"', replace(substr(name, 2, length(name) - 2), '""', '"'), name))
-"""
+        regexp_extract_all(regexp_replace(line_text, r'\A\uFEFF', '') || ',', r'({_FIELD}),'),
+        name -> if(name LIKE '"%"', replace(substr(name, 2, length(name) - 2), '""', '"'), name))"""
 
 
 @dataclass(frozen=True)
@@ -62,13 +62,8 @@ class CsvFiles:
         layouts, places = self._compacted(self._positions(self.headers.frame, columns, ignore_case))
         size = self.headers.measures["path_bytes"] + self.headers.rows * (2 * ROW_OVERHEAD_BYTES + 8 * len(columns))
         placed = Lookup(layouts, size).attach(spread(self.lines, least_bytes=2**19), ["file_path"], "left")
-
-        schema = ", ".join(f"f{place} string" for place in range(1, places[-1] + 1))
         parsed = placed.withColumns(
-            {
-                "is_record": F.expr("line_no > 1 AND line_text != ''"),
-                "record": F.from_csv("line_text", F.lit(schema), _DIALECT),
-            }
+            {"is_record": F.expr("line_no > 1 AND line_text != ''"), "record": _record(F.col("line_text"), places[-1])}
         )
         values = ", ".join(f"coalesce(record.f{place}, '')" for place in places)
         picked = (f"get(fields, positions[{at}] - 1) AS `{name}`" for at, name in enumerate(columns))
@@ -139,6 +134,15 @@ def _open_landed(lines: DataFrame, patterns: Sequence[str], must_match: bool) ->
     return files
 
 
+def _record(line: Column, width: int) -> Column:
+    """A line as a struct of the fields `f1` to `f<width>`."""
+    # One corrupt line with more fields than the parser holds would fail the job. Where a line is long
+    # enough for that, the surplus fields, which no column refers to, are not shown to the parser.
+    without_surplus = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+", 0)
+    safe = F.when(F.octet_length(line) < _PARSER_COLUMNS, line).otherwise(without_surplus)
+    return F.from_csv(safe, F.lit(", ".join(f"f{place} string" for place in range(1, width + 1))), _DIALECT)
+
+
 def _refuse(unmatched: Sequence[str]) -> None:
     if unmatched:
         raise MissingSourceError(f"no file matches {', '.join(unmatched)}")

@@ -13,7 +13,7 @@ from fleetmeter.plans.azure_usage import size_lookup
 from fleetmeter.plans.peaks import instance_peaks
 from fleetmeter.sources.aws_replies import read_api_logs, read_instances, read_metric_points
 from fleetmeter.sources.azure_sizes import read_size_entries
-from fleetmeter.sources.csv_files import open_csv
+from fleetmeter.sources.csv_files import CsvFiles, open_csv
 from fleetmeter.sources.documents import parse_documents, read_documents
 from fleetmeter.sources.objects import read_listing, read_objects
 from fleetmeter.sources.tables import read_table, stream_table
@@ -72,6 +72,13 @@ def test_a_few_columns_of_very_wide_files(spark, tmp_path):
     assert rows(records, "early", "late", "absent") == [(None, "v150", None), ("v3", "v150", None)]
 
 
+def test_huge_fields_stay_whole_and_a_flood_of_commas_does_no_harm(spark):
+    huge = 'a", ' * 100_000
+    lines = [("f", 1, "id,note"), ("f", 2, '1,"' + huge.replace('"', '""') + '",x'), ("f", 3, "2" + "," * 100_000)]
+    records = CsvFiles.from_lines(frame(spark, "export_lines", lines)).records({"id": ["id"], "note": ["note"]})
+    assert rows(records, "id", "note") == [("1", huge), ("2", "")]
+
+
 def test_a_file_that_two_patterns_match_is_read_once(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": "id\n1\n", "b.csv": "id\n2\n"})
     files = open_csv(spark, [f"{folder}/*.csv", f"{folder}/a.csv", folder])
