@@ -17,6 +17,7 @@ from fleetmeter.jobs import (
     capacity,
     catalog,
     inventory,
+    landing,
     nodes,
     portfolio,
     streams,
@@ -78,6 +79,12 @@ JOBS = (
     benchmarks.update_latest_runs,
     benchmarks.index_bucket,
     benchmarks.find_new_profiles,
+    landing.land_csv_files,
+    landing.land_azure_sizes,
+    landing.land_documents,
+    landing.land_instances,
+    landing.land_metrics,
+    landing.land_benchmark_results,
     streams.run_stream,
     query,
 )
@@ -118,8 +125,9 @@ OPTION_HELP = {
     "prefix": "index only the keys that start with this",
     "name": "which one to run",
     "every": "an interval such as '5 minutes' at which to keep running",
+    "snapshot": "once caught up, also write the whole result as a plain Parquet table",
     "batch_files": "the most files to take into one batch",
-    "data_dir": "a folder with the landed tables",
+    "data_dir": "the folder of the landed tables",
 }
 
 

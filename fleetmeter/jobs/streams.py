@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.errors import JobError
 from fleetmeter.plans.alarms import HIGH_MEMORY, LOSING_CAPACITY
+from fleetmeter.sinks.output import Output
 from fleetmeter.sources.tables import stream_table
 from fleetmeter.streaming.billing import GcpVcpuStream
 from fleetmeter.streaming.capacity import CapacityErrorStream
@@ -25,11 +26,17 @@ STREAMS = {
 
 
 def run_stream(
-    spark: SparkSession, name: str, source: str, output: str, every: str | None = None, batch_files: int | None = None
+    spark: SparkSession,
+    name: str,
+    source: str,
+    output: str,
+    every: str | None = None,
+    batch_files: int | None = None,
+    snapshot: bool = False,
 ) -> DataFrame:
     """Follow a folder of Parquet files with one of the streams, at an interval or until it has caught up."""
     if name not in STREAMS:
         raise JobError(f"no stream is called {name}; choose from {', '.join(STREAMS)}")
     stream = STREAMS[name](spark, output)
     stream.start(stream_table(spark, source, stream.source_table, batch_files), every).awaitTermination()
-    return stream.result()
+    return Output(output).table("snapshot", stream.result()) if snapshot else stream.result()

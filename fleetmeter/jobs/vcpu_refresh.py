@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.periods import Months
+from fleetmeter.jobs.vcpu_exports import AWS_FILE
 from fleetmeter.plans import vcpus
+from fleetmeter.sinks.output import Output
 from fleetmeter.sinks.stored_table import StoredTable
 from fleetmeter.sources.tables import read_table
 
@@ -45,7 +47,9 @@ class AwsVcpuStore:
 
 
 def refresh_aws_vcpus(spark: SparkSession, source: str, output: str, delivery: int, run_date: date) -> DataFrame:
-    """Merge one numbered delivery of line items into the stored EC2 vCPU table."""
+    """Merge one numbered delivery of line items into the stored EC2 vCPU table, and export the table."""
     store = AwsVcpuStore(spark, output)
     store.apply(read_table(spark, source, "aws_usage"), delivery, run_date)
-    return store.read()
+    table = store.read()
+    Output(output).csv(AWS_FILE, table.select(*vcpus.LONG_COLUMNS), vcpus.GROUP)
+    return table

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetmeter.operators.lookup import Lookup
 from fleetmeter.operators.ordering import number_within
 from fleetmeter.operators.parsing import spread
+from fleetmeter.sources.tables import source_must_exist
 from fleetmeter.workspace import materialize, run_folder
 
 _HAS_UNPAIRED_QUOTE = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
@@ -35,7 +36,9 @@ def read_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
 
     A record with line breaks inside quotes becomes one row, under the number of its first line.
     """
-    text = spark.read.text(list(patterns), recursiveFileLookup=True).selectExpr(
+    with source_must_exist(", ".join(patterns), "CSV files"):
+        files = spark.read.text(list(patterns), recursiveFileLookup=True)
+    text = files.selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_id",

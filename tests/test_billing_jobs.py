@@ -275,6 +275,7 @@ def test_a_late_delivery_survives_a_stop_and_a_repeat(spark, tmp_path, aws_sourc
             (12, "m7a", 80.0, 8, "unchanged"),
         ]
     assert store.groups.version.folders["202512"] == december
+    assert "AWS,2026,1,us-east-1,AMD,m7a,2000.0,24" in lines_of(out / "aws_vcpus")
 
 
 def test_reloads_add_periods_and_columns_and_replace_redelivered_periods(spark, tmp_path, out):

@@ -73,7 +73,8 @@ def test_a_stop_between_a_streams_two_tables_is_made_good(spark, tmp_path, monke
     monkeypatch.setattr(stopping.windows, "replace", lambda *_: 1 / 0)
     with pytest.raises(StreamingQueryException):
         stopping.start(stream_table(spark, str(source), "metric_points")).awaitTermination()
-    assert rows(run_stream(spark, "idle-windows", str(source), output)) == [("i-1", MIDNIGHT, 4, 1.0)]
+    run_stream(spark, "idle-windows", str(source), output, snapshot=True)
+    assert rows(spark.read.parquet(f"{output}/snapshot")) == [("i-1", MIDNIGHT, 4, 1.0)]
 
 
 @pytest.mark.parametrize("files", [1, 30])
