@@ -16,10 +16,9 @@ from fleetmeter.workspace import materialize
 def number_within(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column `name`, which numbers each group's rows from 1. The keys must not be null."""
     ordered = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    identified = ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     # The checkpoint makes both uses below see the same slices and row ids.
-    sliced = materialize(
-        ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    ).frame
+    sliced = materialize(identified).frame
     pieces = sliced.groupBy(*keys, "_slice").agg(F.expr("count(*) AS _rows"), F.expr("max(_row) AS _last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
     shifts = pieces.select(*keys, "_slice", (rows_so_far - F.col("_last")).alias("_shift"))

@@ -31,11 +31,12 @@ def label_rows(nodes: DataFrame) -> DataFrame:
 
 def cache_groups(nodes: DataFrame) -> DataFrame:
     """Each node's detected and assumed number of groups, and the label `keys` that it should have."""
-    return nodes.selectExpr(
+    counted = nodes.selectExpr(
         "node_name",
         "coalesce(array_size(array_except(cpu_l3.l3_id, array(NULL))), 0) AS detected_groups",
         f"if(detected_groups BETWEEN 1 AND {MOST_GROUPS}, detected_groups, {FALLBACK_GROUPS}) AS cache_groups",
-    ).withColumn("keys", F.expr(f"transform(sequence(0, cache_groups - 1), number -> '{CACHE_LABEL}-' || number)"))
+    )
+    return counted.selectExpr("*", f"transform(sequence(0, cache_groups - 1), n -> '{CACHE_LABEL}-' || n) AS keys")
 
 
 def label_changes(labels: DataFrame, groups: DataFrame) -> DataFrame:

@@ -111,9 +111,8 @@ def forecast_vendor_shares(records: DataFrame, months_ahead: int = 3, least_mont
     """Extend the least-squares line through each vendor's monthly share of a cloud region's vCPU-hours."""
     dated = records.selectExpr("cloud", "region", "arch", "vcpu_hours AS hours", "year * 12 + month - 1 AS month_no")
     monthly = dated.groupBy("cloud", "region", "month_no").agg(*vendor_sums("hours"), F.expr("sum(hours) AS hours"))
-    shares = monthly.withColumns(
-        {vendor: F.expr(f"coalesce({vendor.lower()}_hours, 0) / hours") for vendor in VENDORS}
-    ).unpivot(["cloud", "region", "month_no"], list(VENDORS), "arch", "share")
+    by_vendor = {vendor: F.expr(f"coalesce({vendor.lower()}_hours, 0) / hours") for vendor in VENDORS}
+    shares = monthly.withColumns(by_vendor).unpivot(["cloud", "region", "month_no"], list(VENDORS), "arch", "share")
     lines = shares.groupBy("cloud", "region", "arch").agg(
         F.expr("int(count(*)) AS months_fitted"),
         F.expr("max(month_no) AS last_month"),

@@ -69,11 +69,8 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
         F.expr("max(line_no) AS last_line"),
         F.expr("min_by(opens, line_no) AS opens"),
     )
-    members = materialize(
-        spans.where("opens").selectExpr(
-            "file_path", "first_line", "explode(sequence(first_line, last_line)) AS line_no"
-        )
-    ).frame
+    covered = spans.where("opens").withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
+    members = materialize(covered.select(*line, "first_line")).frame
     text = F.expr(r"listagg(line_text, '\n') WITHIN GROUP (ORDER BY line_no)")
     records = lines.join(members, line).groupBy("file_path", "first_line").agg(text)
     return lines.join(members, line, "left_anti").drop("unpaired").union(records)

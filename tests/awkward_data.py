@@ -12,6 +12,7 @@ from random import Random
 
 from fleetmeter.plans import azure_usage, benchmark_runs, hosts, perf_counters
 from fleetmeter.plans.billing import MACHINE_TYPE_LABEL
+from fleetmeter.plans.metrics import CPU_USE, MEMORY_USE, TERMINATING_CAPACITY, Metric
 from fleetmeter.plans.peaks import NAMESPACES
 from fleetmeter.plans.placement import CONTROL_LABELS, SHARED_POOL_PATH
 from fleetmeter.sources.tables import SCHEMAS
@@ -125,9 +126,8 @@ class Generator(Random):
     def csv_file(self, path: str, values: dict[str, list[str]], columns: list[str]) -> list:
         def line(fields: list[str]) -> str:
             buffer = io.StringIO()
-            csv.writer(
-                buffer, lineterminator="", quoting=self.mostly(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
-            ).writerow(fields)
+            quoting = self.mostly(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
+            csv.writer(buffer, lineterminator="", quoting=quoting).writerow(fields)
             return buffer.getvalue()
 
         def record() -> str:
@@ -153,17 +153,7 @@ class Generator(Random):
     def export_lines(self) -> list:
         dates = ["2026-01-05", " 202601", "2026/01/99", "1/5/2026", "01/05/2026 10:00", "202502", "12/31/2025"]
         azure_values = {
-            "usage_date": [
-                *dates,
-                *dates,
-                "2025-01-31",
-                "2026-1-5",
-                "13/1/2026",
-                "1/5/2026T10",
-                "1/5/26",
-                "2026-13",
-                "",
-            ],
+            "usage_date": dates * 2 + ["2025-01-31", "2026-1-5", "13/1/2026", "1/5/2026T10", "1/5/26", "2026-13", ""],
             "category": [*["Virtual Machines"] * 6, "VIRTUAL MACHINES Licenses", "Storage", ""],
             "subcategory": ["Dasv5 Series", " ", ""],
             "service": ["Microsoft.Compute", "microsoft.compute", "Microsoft.Storage", ""],
@@ -321,47 +311,22 @@ class Generator(Random):
         return [(number, *body) for number, body in enumerate(self.with_copies(bodies))]
 
     def metric_points(self) -> list:
-        def point(key: str, namespace: str, metric: str, ts, values: list, dimension: str = "InstanceId"):
-            arrival = ts + timedelta(hours=self.pick(0, 0, 6, 100))
-            return key, self.mostly(dimension, "Other"), self.mostly(
-                namespace, "Custom"
-            ), metric, ts, self.mostly(self.choice(values)), arrival
-
-        def instance():
-            return f"i-{self.pick(*range(8), 500)}"
+        def point(metric: Metric, when, values: list, senders: int = 8):
+            sender = f"i-{self.pick(*range(senders), 500)}"
+            series = (self.mostly(metric.dimension, "Other"), self.mostly(metric.namespace, "Custom"), metric.name)
+            arrival = when + timedelta(hours=self.pick(0, 0, 6, 100))
+            return sender, *series, when, self.mostly(self.choice(values)), arrival
 
+        sized = [Metric(namespace, name) for namespace, names in NAMESPACES.items() for name in names]
         points = []
         for _ in range(1_500):
             start = self.pick("2026-02-05T11:00", "2026-02-08T22:30", "2026-02-10T09:30")
-            points.append(
-                point(instance(), "AWS/EC2", "CPUUtilization", self.time(start, 900, 12), [*[0.5, 2.0] * 25, 2.25])
-            )
-            points.append(
-                point(instance(), "CWAgent", "mem_used_percent", self.time(start, 150, 60), [70.0, 80.0, 90.0, 95.5])
-            )
-            namespace = self.choice(list(NAMESPACES))
-            when = self.time("2026-02-09T12:00", 43_200, 3)
-            points.append(
-                point(
-                    f"i-{self.randrange(40)}",
-                    namespace,
-                    self.choice(NAMESPACES[namespace]),
-                    when,
-                    [0.0, 30.0, 90.0, -5.0, 2.0**31],
-                )
-            )
+            points.append(point(CPU_USE, self.time(start, 900, 12), [0.5, 2.0] * 25 + [2.25]))
+            points.append(point(MEMORY_USE, self.time(start, 150, 60), [70.0, 80.0, 90.0, 95.5]))
+            on_a_border = self.time("2026-02-09T12:00", 43_200, 3)
+            points.append(point(self.choice(sized), on_a_border, [0.0, 30.0, 90.0, -5.0, 2.0**31], senders=40))
         for _ in range(300):
-            when = self.time("2026-02-09T23:50", 30, 60)
-            points.append(
-                point(
-                    instance(),
-                    "AWS/AutoScaling",
-                    "GroupTerminatingCapacity",
-                    when,
-                    [0.0, 1.0, 3.0, -1.0],
-                    "AutoScalingGroupName",
-                )
-            )
+            points.append(point(TERMINATING_CAPACITY, self.time("2026-02-09T23:50", 30, 60), [0.0, 1.0, 3.0, -1.0]))
         return self.with_copies(points)
 
     def api_logs(self) -> list:
@@ -377,9 +342,8 @@ class Generator(Random):
             )
             when = self.time("2026-02-10T09:30", 1_800, 7)
             name = self.mostly("RunInstances", "CreateFleet", None)
-            return number, when, self.pick(
-                "us-east-1", "eu-west-1"
-            ), name, message, when + timedelta(hours=self.pick(0, 6))
+            arrival = when + timedelta(hours=self.pick(0, 6))
+            return number, when, self.pick("us-east-1", "eu-west-1"), name, message, arrival
 
         return self.with_copies([event(number) for number in range(400)])
 
@@ -389,9 +353,9 @@ class Generator(Random):
             fields[self.randrange(len(fields))] = self.number_text()
             text = self.mostly("", " ") + self.pick("\t", "  ").join(fields) + self.pick("", "\r", " sec")
             when = self.time("2026-02-09T23:59:20", 1, 80)
-            return f"i-{self.pick(1, 2, 500, self.randrange(60))}", when, text, self.randint(-1, 8), self.pick(
-                0, 4, 8, 48
-            ), when + timedelta(hours=self.pick(0, 6))
+            instance = f"i-{self.pick(1, 2, 500, self.randrange(60))}"
+            arrival = when + timedelta(hours=self.pick(0, 6))
+            return instance, when, text, self.randint(-1, 8), self.pick(0, 4, 8, 48), arrival
 
         return self.with_copies([line() for _ in range(500)])
 
@@ -431,14 +395,8 @@ class Generator(Random):
             )
 
         def cgroup():
-            cores = ",".join(
-                self.some(
-                    lambda: self.pick(
-                        *map(str, range(0, 24, 2)), "3-4", " 7-9 ", "11-12", "9-7", "1-", "12345", "0099", "x:y"
-                    ),
-                    3,
-                )
-            )
+            entries = [*map(str, range(0, 24, 2)), "3-4", " 7-9 ", "11-12", "9-7", "1-", "12345", "0099", "x:y"]
+            cores = ",".join(self.some(lambda: self.choice(entries), 3))
             return self.mostly(
                 f"/x/cri-containerd-{container()}.scope:{cores}",
                 f"{SHARED_POOL_PATH}:{cores}",
@@ -462,9 +420,8 @@ class Generator(Random):
                 self.mostly({"cpu": self.mostly(cpu, 0, None), "l3_id": self.mostly(cpu // width)}) for cpu in range(24)
             ]
             text = self.text([cgroup() for _ in range(20)])
-            return f"node-{number}", "m7a.large", self.pick("static", None), self.mostly(labels), self.mostly(
-                self.some(pod, 14)
-            ), text, self.mostly(caches, [], None)
+            inspected = (self.mostly(labels), self.mostly(self.some(pod, 14)), text, self.mostly(caches, [], None))
+            return f"node-{number}", "m7a.large", self.pick("static", None), *inspected
 
         return [node(number) for number in range(90)]
 
@@ -497,6 +454,7 @@ class Generator(Random):
                 "",
             ],
         }
+        log_header = {"Instance Type": TYPES, "vCPUs": ["4", "4", "8", "0", "x"]}
         matrix = {
             "Matrix size": ["4096 x 4096", "4096 x 4096", "4096x4096", "9" * 12],
             "Total iterations": whole,
@@ -505,9 +463,8 @@ class Generator(Random):
         }
 
         def rating_line():
-            return self.pick("Tot:", "Avr:", "Tot:", "Avr:", " Tot:", "Tot:9") + "".join(
-                f"  {self.choice(whole)}" for _ in range(self.pick(2, 3, 9, 10))
-            )
+            label = self.pick("Tot:", "Avr:", "Tot:", "Avr:", " Tot:", "Tot:9")
+            return "  ".join([label, *self.choices(whole, k=self.pick(2, 3, 9, 10))])
 
         def counter_line(event: str):
             reading = self.mostly(self.choice(counts), "<not supported>", "<not counted>", "1.5", "9" * 19)
@@ -518,9 +475,7 @@ class Generator(Random):
         for run in range(90):
             texts = {
                 "perf.txt": [counter_line(event) for event in events],
-                "7zip.txt": self.sheet(
-                    {"Instance Type": TYPES, "vCPUs": ["4", "4", "8", "0", "x"]}
-                ) + self.some(rating_line, 8),
+                "7zip.txt": self.sheet(log_header) + self.some(rating_line, 8),
                 "dgemm.txt": self.sheet(matrix),
                 "INFO": self.sheet(description),
                 "host.txt": self.sheet(facts),

@@ -89,11 +89,9 @@ def test_cpu_percentiles_have_the_right_rank(spark, folder):
 def test_percentiles_hold_when_summaries_are_compressed_and_merged(spark):
     sample = ("i-1", "InstanceId", "AWS/EC2", "CPUUtilization", SNAPSHOT_TIME)
     values = F.expr("explode(transform(sequence(1, 200000), n -> sqrt(n)))")
-    points = frame(
-        spark, "metric_points", [sample]
-    ).withColumn("metric_value", values).repartitionByRange(40, "metric_value")
+    points = frame(spark, "metric_points", [sample]).withColumn("metric_value", values)
     instances = frame(spark, "ec2_instances", [("i-1", "account", "m7a.large")])
-    estimates = rows(metrics.cpu_percentiles(points, instances, SNAPSHOT_TIME))
+    estimates = rows(metrics.cpu_percentiles(points.repartitionByRange(40, "metric_value"), instances, SNAPSHOT_TIME))
     assert_percentiles(estimates, {"m7a.large": [math.sqrt(number) for number in range(1, 200_001)]})
 
 

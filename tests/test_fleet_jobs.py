@@ -140,9 +140,8 @@ def test_capacity_reports(spark, tmp_path, out):
     ]
     write_files(tmp_path, {"reply.json": json.dumps({"CapacityReservations": reservations})})
     capacity.report_failed_reservations(spark, f"{tmp_path}/reply.json", str(out), families=["c8a"])
-    assert [
-        record[1:] for record in read_csv_folder(out / "failed_reservations")[1:]
-    ] == [["c8a.large", "", "3", "", ""]]
+    _, (_, *reservation) = read_csv_folder(out / "failed_reservations")
+    assert reservation == ["c8a.large", "", "3", "", ""]
 
 
 def test_pod_placement_names_uninspected_workers(spark, tmp_path, out, stored):
