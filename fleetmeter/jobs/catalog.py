@@ -19,7 +19,7 @@ def load_aws_usage(spark: SparkSession, source: str, output: str, table: str) ->
     A delivery holds whole periods. It replaces those, adds new ones and leaves all others in place.
     """
     delivery, files = _read_delivery(spark, source), FileSystem(spark)
-    location = files.qualified(Output(output).path("aws_usage"))
+    location = files.qualified(Output(output).claim(spark, "aws_usage"))
     _register(spark, table, location, delivery.schema)
     if not files.matches(f"{source}/year=*/month=*"):
         # Files that mix periods would each leave a sliver in every folder. Rebalancing gives evenly

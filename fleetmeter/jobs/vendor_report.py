@@ -71,8 +71,9 @@ def write_report(report: VendorReport, folder: Output) -> dict[str, int]:
     }
     counts = concurrently(spark, *(partial(folder.csv, name, *sheet) for name, sheet in sheets.items()))
     basis = "the provisioned vCPUs" if report.has_vcpus else "the vCPU-hours"
-    FileSystem(spark).write_text(folder.path("About.txt"), LEGEND.format(basis=basis))
-    log.info("wrote the vendor report to %s", folder.folder)
+    FileSystem(spark).write_text(folder.claim(spark, "About.txt"), LEGEND.format(basis=basis))
+    if log.isEnabledFor(logging.INFO):
+        log.info("wrote %s from %d records of %d clouds, %s to %s", folder.folder, *report.coverage().first())
     return dict(zip(sheets, counts))
 
 

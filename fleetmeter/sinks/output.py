@@ -1,7 +1,7 @@
 """A job's output folder.
 
-Every dataset has a subfolder with a fixed name. A rerun replaces those datasets, and leaves whatever
-else lies in the output folder alone.
+Every dataset has a subfolder with a fixed name. A rerun replaces the datasets that a job wrote, and
+leaves whatever else lies in the output folder alone, even if it has one of those names.
 """
 
 import logging
@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.errors import JobError
+from fleetmeter.filesystem import FileSystem
 from fleetmeter.workspace import Materialized
 
 log = logging.getLogger(__name__)
@@ -44,6 +46,15 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"
 
+    def claim(self, spark: SparkSession, name: str) -> str:
+        """The path to write a dataset to, provided that nothing but a job's earlier output lies there."""
+        files, mark = FileSystem(spark), self.path(f"_datasets/{name}")
+        if not files.exists(mark):
+            if files.exists(self.path(name)):
+                raise JobError(f"{self.path(name)} was not written by a job and is not replaced; choose another folder")
+            files.make_folder(mark)
+        return self.path(name)
+
     def csv(
         self, name: str, frame: DataFrame, order: Sequence[Column | str] = (), header: Mapping[str, str] | None = None
     ) -> int:
@@ -79,7 +90,7 @@ class Output:
     def _write(self, name: str, frame: DataFrame, file_format: str, **options) -> int:
         written = Observation()
         counted = frame.observe(written, F.expr("count(*) AS rows"))
-        counted.write.save(self.path(name), file_format, "overwrite", **options)
+        counted.write.save(self.claim(frame.sparkSession, name), file_format, "overwrite", **options)
         return written.get["rows"]
 
     def _stored(self, name: str, frame: DataFrame) -> DataFrame:

@@ -232,13 +232,14 @@ def test_report_tables_peaks_and_set_aside_records(spark, tmp_path, out, caplog)
             "bad.txt": "cloud,year,month,vcpu_hours\nGCP,2025,7,5",
         },
     )
+    caplog.set_level(logging.INFO, "fleetmeter")
     vendor_report.build_vendor_report(spark, [f"{source}/*.csv", f"{source}/*.txt"], str(out))
     assert [record[2] for record in read_csv_folder(out / "Account-Monthly")] == ["month", "Jul", "Aug", "Jul"]
     assert lines_of(out / "Account-Quarterly")[1:] == [
         f"AWS,2025,Q3,2,2,0,5,9,10,0,19,{10 / 19},0.0",
         "Azure,2025,Q3,0,5,0,5,0,0,0,0,0.0,0.0",
     ]
-    assert "bad.txt, arch,region" in caplog.text
+    assert "bad.txt, arch,region" in caplog.text and "5 records of 2 clouds, 2025-07 to 2025-08" in caplog.text
     assert rows(spark.read.parquet(f"{out}/rejected_records"), "line_no", "month") == [(6, "13")]
 
     vendor_report.build_vendor_report(spark, [f"{source}/old.txt"], str(out))

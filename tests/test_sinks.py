@@ -13,7 +13,7 @@ from fleetmeter.sinks import output
 from fleetmeter.sinks.output import Output, for_export
 from fleetmeter.sinks.stored_table import StoredTable
 from fleetmeter.workspace import materialize, shared_root
-from tests.support import frame, read_csv_folder, rows
+from tests.support import frame, read_csv_folder, rows, write_files
 
 SCHEMA = "day int, key string, total bigint"
 
@@ -76,6 +76,14 @@ def test_csv_survives_a_round_trip(spark, tmp_path):
     assert rows(folder.read_csv(spark, ["texts"], "id int, text string")) == records
 
 
+def test_only_a_jobs_own_output_is_replaced(spark, tmp_path):
+    folder = Output(write_files(tmp_path, {"theirs/data.csv": "kept"}))
+    assert [folder.table("ours", spark.range(count)).count() for count in (3, 2)] == [3, 2]
+    with pytest.raises(JobError, match="not replaced"):
+        folder.table("theirs", spark.range(1))
+    assert (tmp_path / "theirs/data.csv").read_text() == "kept"
+
+
 def test_a_large_export_is_ordered_across_its_parts(spark, tmp_path, setting, monkeypatch):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(output, "SINGLE_FILE_ROWS", 100)
