@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark import inheritable_thread_target
 
@@ -14,6 +15,10 @@ EXACT = sorted(all_queries().keys() & sql_files().keys())
 ESTIMATES = {"capacity_failure_model", "cpu_percentiles_approx", "instance_counts_approx", "utilization_clusters"}
 
 
+def column_types(table: pa.Table) -> list[str]:
+    return ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "awkward"])
 def folder(request, spark, tmp_path_factory) -> str:
     if request.param == "awkward":
@@ -36,7 +41,9 @@ def results(request, spark, folder) -> Iterator[dict[str, Future]]:
 def test_equals_sql(name, folder, results):
     expected = duckdb_over(folder).sql(duckdb_sql(name)).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(results[name].result(), expected)
+    result = results[name].result()
+    assert_same_rows(result, expected)
+    assert column_types(result) == column_types(expected)
 
 
 @pytest.mark.parametrize("name", ["azure_export_audit", "instance_vendor_moves", "vcpu_file_validation"])
