@@ -84,8 +84,10 @@ def run_multicloud_report(
     folder = Output(output)
 
     def write_azure() -> None:
-        exports = open_csv(spark, [azure_pattern], line_table)
-        _write_azure(_azure_totals(exports, sku_list, size_map, folder), folder)
+        totals = _azure_totals(open_csv(spark, [azure_pattern], line_table), sku_list, size_map, folder)
+        if not totals.measures["used"]:
+            log.warning("no VM usage with known vCPUs in %s; the report goes without Azure", azure_pattern)
+        _write_azure(totals, folder)
 
     concurrently(
         spark,
@@ -137,7 +139,7 @@ def _azure_totals(exports: CsvFiles, sku_list: str | None, size_map: str | None,
 
     totals, _ = concurrently(spark, aggregate, partial(warn_of_skipped_files, exports, folder))
     log.info("Azure records: %(scanned)d scanned, %(used)d used, %(no_vcpus)d without vCPUs", totals.measures)
-    if not totals.measures["with_instances"]:
+    if totals.measures["used"] and not totals.measures["with_instances"]:
         log.warning("no usable Azure record has a resource id, so provisioned vCPUs are unknown")
     return totals
 
@@ -155,4 +157,4 @@ def _try_report(spark: SparkSession, folder: Output, long_file: str) -> None:
     try:
         _report(spark, folder, f"{long_file}_report", long_file)
     except (JobError, PySparkException, Py4JJavaError) as error:
-        log.warning("no report was built (%s); %s is kept to build it from", error, folder.path(long_file))
+        log.warning("no report was built from %s, and any earlier one is stale: %s", folder.path(long_file), error)

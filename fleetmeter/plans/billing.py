@@ -9,6 +9,8 @@ from fleetmeter.functions.periods import Months, utc_date
 from fleetmeter.functions.text import number
 from fleetmeter.operators.parsing import evaluate_once
 
+# What marks a charge for a machine: a word in the AWS usage type, and a GCP label.
+INSTANCE_USAGE = "BoxUsage"
 MACHINE_TYPE_LABEL = "compute.googleapis.com/machine_spec"
 
 _SHORT_NAMES = {
@@ -27,7 +29,7 @@ _SHORT_NAMES = {
 
 def is_instance_charge() -> Column:
     """Whether a line item bills the running time of an EC2 instance, as opposed to disks or traffic."""
-    return F.expr("product_code = 'AmazonEC2' AND contains(usage_type, 'BoxUsage')")
+    return F.expr(f"product_code = 'AmazonEC2' AND contains(usage_type, '{INSTANCE_USAGE}')")
 
 
 def ec2_charges(line_items: DataFrame) -> DataFrame:

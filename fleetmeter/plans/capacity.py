@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.periods import HALF_HOUR, as_utc, iso_time, period_start
 from fleetmeter.functions.text import integer
 from fleetmeter.operators.parsing import spread, with_json_object
-from fleetmeter.sources.documents import parse_documents
+from fleetmeter.sources.documents import mentioning, parse_documents
 
 # The provider's codes for a lack of capacity, and the instance families that are watched for it.
 CAPACITY_ERROR = "InsufficientInstanceCapacity"
@@ -41,7 +41,8 @@ def failed_reservations(documents: DataFrame, families: Sequence[str] = TRACKED_
     """The capacity reservations for instances of these families that failed."""
     instance_type = F.col("InstanceType")
     in_family = reduce(or_, (instance_type.startswith(f"{family}.") for family in families))
-    failed = parse_documents(documents, "capacity_reservation").where("State = 'failed'").where(in_family)
+    reservations = parse_documents(mentioning(documents, "failed"), "capacity_reservation")
+    failed = reservations.where("State = 'failed'").where(in_family)
     return failed.select(
         "doc_id",
         instance_type.alias("instance_type"),
@@ -60,7 +61,7 @@ def pending_for_capacity(instances: DataFrame) -> DataFrame:
 
 def health_notices(documents: DataFrame) -> DataFrame:
     """The provider's notices of insufficient capacity that are open or yet to begin."""
-    events = parse_documents(documents, "health_event")
+    events = parse_documents(mentioning(documents, CAPACITY_NOTICE), "health_event")
     current = events.where(f"eventTypeCode = '{CAPACITY_NOTICE}' AND statusCode IN ('open', 'upcoming')")
     return current.withColumn("start_time", iso_time(F.col("startTime"))).selectExpr(
         "doc_id", "arn", "region", "statusCode AS status", "start_time"

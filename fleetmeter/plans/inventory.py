@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.machines import aws_region
 from fleetmeter.functions.pairs import first_per_key, tag_keys, tag_value
 from fleetmeter.functions.text import last_segment, matches_wildcard
-from fleetmeter.sources.documents import parse_documents
+from fleetmeter.sources.documents import mentioning, parse_documents
 
 NAME_TAG = "Name"
 AUTOSTOP_TAG = "AutoStop"
+INSTANCE_RESOURCE = "AWS::EC2::Instance"
 
 _RESERVATIONS = """array<struct<
     ReservationId: string,
@@ -80,8 +81,8 @@ def missing_autostop_tags(instances: DataFrame, tags: DataFrame) -> DataFrame:
 
 def running_counts(documents: DataFrame) -> DataFrame:
     """Running instances by type and zone, according to their configuration items."""
-    items = parse_documents(documents, "aws_config")
-    running = items.where("resourceType = 'AWS::EC2::Instance' AND configuration.state.name = 'running'")
+    items = parse_documents(mentioning(documents, INSTANCE_RESOURCE), "aws_config")
+    running = items.where(f"resourceType = '{INSTANCE_RESOURCE}' AND configuration.state.name = 'running'")
     placed = running.selectExpr("configuration.instanceType AS instance_type", "availabilityZone AS availability_zone")
     return placed.groupBy("instance_type", "availability_zone").agg(F.expr("count(*) AS instances"))
 

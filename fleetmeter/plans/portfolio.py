@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.machines import aws_region
 from fleetmeter.functions.periods import Months
 from fleetmeter.functions.text import last_segment, number
-from fleetmeter.plans.billing import compute_engine_charges, ec2_charges, is_instance_charge
+from fleetmeter.plans.billing import INSTANCE_USAGE, compute_engine_charges, ec2_charges, is_instance_charge
 from fleetmeter.sources.csv_files import CsvFiles
 from fleetmeter.sources.documents import parse_documents
 from fleetmeter.workspace import Materialized
@@ -141,7 +141,7 @@ def _legacy_charges(reports: CsvFiles, further_columns: Sequence[str]) -> DataFr
     same_name = ["product_code", "usage_type", "resource_id", "usage_amount", *further_columns]
     columns = {name: [name] for name in same_name}
     columns |= {"zone": ["availability_zone"], "instance_type": ["product_instance_type"]}
-    charges = reports.records(columns).fillna("").where(is_instance_charge())
+    charges = reports.mentioning(INSTANCE_USAGE).records(columns).fillna("").where(is_instance_charge())
     return charges.withColumn("hours", number(F.col("usage_amount")))
 
 

@@ -26,7 +26,7 @@ Combine = Callable[[DataFrame], DataFrame]
 
 
 def hash_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A partitioning for tables without a time axis."""
+    """A partitioning for tables without a time axis. It limits what an update rewrites, not how many tasks write."""
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 

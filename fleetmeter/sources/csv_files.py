@@ -6,7 +6,7 @@ number of files and layouts, and a large file is split over many tasks.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 from typing import Self
@@ -53,6 +53,10 @@ class CsvFiles:
         )
         return cls(lines, headers)
 
+    def mentioning(self, word: str) -> Self:
+        """Rule out, without parsing them, lines in which no field can contain a word that has no quotes."""
+        return replace(self, lines=self.lines.where(F.col("line_text").contains(word)))
+
     def fields(self, columns: Candidates, ignore_case: bool = False) -> DataFrame:
         """Every line with `file_path`, `line_no`, `is_record` and the wanted columns as text.
 

@@ -56,6 +56,15 @@ def read_documents(spark: SparkSession, source: str, kind: str) -> DataFrame:
     return bodies.select(F.monotonically_increasing_id().alias("doc_id"), F.lit(kind).alias("kind"), "body")
 
 
+def mentioning(documents: DataFrame, value: str) -> DataFrame:
+    """Rule out, without parsing them, documents in which no field can have this value.
+
+    A body with a backslash stays in, since it might spell the value with escapes.
+    """
+    body = F.col("body")
+    return documents.where(body.contains(value) | body.contains("\\"))
+
+
 def parse_documents(documents: DataFrame, kind: str) -> DataFrame:
     """`doc_id` and the top-level fields of each document of a kind; all null for an invalid body."""
     of_kind = spread(documents).where(F.col("kind") == kind)

@@ -14,7 +14,7 @@ from fleetmeter.plans.peaks import instance_peaks
 from fleetmeter.sources.aws_replies import read_api_logs, read_instances, read_metric_points
 from fleetmeter.sources.azure_sizes import read_size_entries
 from fleetmeter.sources.csv_files import CsvFiles, open_csv
-from fleetmeter.sources.documents import parse_documents, read_documents
+from fleetmeter.sources.documents import mentioning, parse_documents, read_documents
 from fleetmeter.sources.objects import read_listing, read_objects
 from fleetmeter.sources.tables import read_table, stream_table
 from tests.support import frame, pairs, rows, utc, write_files, write_parquet
@@ -117,6 +117,13 @@ def test_documents_come_as_lists_envelopes_single_objects_or_lines(spark, tmp_pa
         assert len(set(rows(documents, "doc_id"))) == len(expected)
 
 
+def test_a_value_that_is_spelled_with_escapes_is_not_ruled_out(spark):
+    states = ["failed", r"f\u0061iled", "active"]
+    bodies = [(number, "capacity_reservation", f'{{"State": "{state}"}}') for number, state in enumerate(states)]
+    kept = parse_documents(mentioning(frame(spark, "resource_docs", bodies), "failed"), "capacity_reservation")
+    assert rows(kept, "doc_id", "State") == [(0, "failed"), (1, "failed")]
+
+
 def test_saved_instance_listings_and_metric_statistics(spark, tmp_path):
     instance = {
         "InstanceId": "i-1",
