@@ -1,17 +1,21 @@
 """Landing billing data as tables stored by period, which is the layout that the exports prune by."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetmeter.errors import JobError, NoUsableRecordsError
+from fleetmeter.errors import JobError
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.plans import catalog
 from fleetmeter.plans.catalog import PERIOD
 from fleetmeter.sinks.output import Output
 from fleetmeter.sources.csv_files import open_csv
-from fleetmeter.sources.tables import source_must_exist
+from fleetmeter.sources.tables import empty_frame, source_must_exist
 from fleetmeter.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 def load_aws_usage(spark: SparkSession, source: str, output: str, table: str) -> DataFrame:
     """Land AWS line items in year and month folders, register them as a table and list its periods.
@@ -32,9 +36,11 @@ def load_aws_usage(spark: SparkSession, source: str, output: str, table: str) ->
 
 def merge_legacy_reports(spark: SparkSession, source: str, output: str, line_table: str | None = None) -> DataFrame:
     """Store legacy CSV reports whose columns differ as one table, and profile each of its columns."""
-    reports = open_csv(spark, [f"{source.rstrip('/')}/{catalog.PERIOD_FOLDERS}"], line_table)
+    pattern = f"{source.rstrip('/')}/{catalog.PERIOD_FOLDERS}"
+    reports = open_csv(spark, [pattern], line_table, must_match=not line_table)
     if not reports.headers.rows:
-        raise NoUsableRecordsError(f"no report in {source} has a header")
+        log.warning("no report with a header matches %s; nothing written", pattern)
+        return empty_frame(spark, catalog.PROFILE_SCHEMA)
     columns = materialize(catalog.header_columns(reports)).frame
     schema = catalog.merged_schema(columns)
     records = catalog.merged_records(reports, schema)

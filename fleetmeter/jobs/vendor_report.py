@@ -36,9 +36,13 @@ def load_vcpu_files(
     spark: SparkSession, patterns: Sequence[str], output: str, line_table: str | None = None
 ) -> DataFrame:
     """Load long vCPU files into a typed table, setting aside refused files and rejected records."""
-    files, folder = open_csv(spark, patterns, line_table), Output(output)
+    return store_vcpu_records(open_csv(spark, patterns, line_table), Output(output))
+
+
+def store_vcpu_records(files: CsvFiles, folder: Output) -> DataFrame:
+    """The work of `load_vcpu_files`, on files that are open already."""
     store = partial(folder.table, "vcpu_records", vcpu_files.load_records(files))
-    records, _ = concurrently(spark, store, partial(_set_aside, files, folder))
+    records, _ = concurrently(files.lines.sparkSession, store, partial(_set_aside, files, folder))
     return records
 
 

@@ -10,6 +10,9 @@ from fleetmeter.sources.csv_files import CsvFiles
 
 PERIOD = ("year", "month")
 PERIOD_FOLDERS = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]/"
+PROFILE_SCHEMA = (
+    "column_name string, files bigint, records bigint, filled bigint, first_period string, last_period string"
+)
 
 # More distinct header names than this means that some files have no header line.
 MOST_COLUMNS = 10_000

@@ -9,6 +9,7 @@ from fleetmeter.plans import trends, vcpu_files
 from fleetmeter.plans.vendor_report import BY_ACCOUNT, BY_REGION, VCPU_COLUMNS, VendorReport
 from fleetmeter.queries import SNAPSHOT_TIME
 from fleetmeter.queries.azure import EXPORT_FILES
+from fleetmeter.sinks.output import Output
 from fleetmeter.sources.csv_files import CsvFiles, open_csv
 from fleetmeter.sources.tables import table_path
 from fleetmeter.workspace import run_folder
@@ -39,8 +40,7 @@ def vcpu_report_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vcpu_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the handed-in files as clean, typed records, setting aside what cannot be used."""
-    lines = table_path(data_dir, "export_lines")
-    return vendor_report.load_vcpu_files(spark, [LONG_FILES], run_folder(spark, "vcpu-files"), lines)
+    return vendor_report.store_vcpu_records(_files(spark, data_dir), Output(run_folder(spark, "vcpu-files")))
 
 
 def vcpu_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -248,6 +248,14 @@ def test_report_tables_peaks_and_set_aside_records(spark, tmp_path, out, caplog)
     assert spark.read.parquet(f"{out}/rejected_records").isEmpty()
 
 
+def test_loading_stores_clean_records_and_sets_the_rest_aside(spark, tmp_path, out):
+    text = f"{LONG_HEADER}\n,2025.0,7, ,arm,,1.5,x\nAWS,FY25,7,r,AMD,f,1,1\nAWS,2025,7,r,AMD,f,0,1"
+    vendor_report.load_vcpu_files(spark, [write_files(tmp_path / "in", {"a.csv": text})], str(out))
+    stored = spark.read.parquet(f"{out}/vcpu_records").drop("file_path")
+    assert rows(stored) == [(2, "Unknown", 2025, 7, "unknown", "Intel", "", 1.5, None)]
+    assert rows(spark.read.parquet(f"{out}/rejected_records"), "line_no", "year") == [(3, "FY25")]
+
+
 def test_a_report_without_records_writes_nothing(spark, tmp_path, out):
     source = write_files(tmp_path / "in", {"bad.csv": "cloud,year,month,region,arch\nAWS,2025,1,r,AMD"})
     with pytest.raises(NoUsableRecordsError, match="bad.csv lacks vcpu_hours"):
@@ -307,3 +315,7 @@ def test_legacy_reports_are_stored_under_their_merged_schema(spark, tmp_path, ou
     stored = spark.read.parquet(f"{out}/aws_legacy")
     assert stored.columns == ["Cost", "a.b/c d", "cost_", "id", "year_", "year", "month"]
     assert rows(stored) == [(None, None, "", "1", None, 2025, 12), ("9", "x", None, "2", "y", 2026, 1)]
+
+    no_lines = write_parquet(tmp_path / "lines.parquet", "export_lines", [])
+    nothing = catalog.merge_legacy_reports(spark, "legacy", str(out), no_lines)
+    assert (rows(nothing), nothing.dtypes) == ([], profile.dtypes)
