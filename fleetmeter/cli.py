@@ -127,6 +127,7 @@ OPTION_HELP = {
     "every": "an interval such as '5 minutes' at which to keep running",
     "snapshot": "once caught up, also write the whole result as a plain Parquet table",
     "batch_files": "the most files to take into one batch",
+    "partition_seconds": "the time that one stored partition covers, a day unless given; less suits frequent batches",
     "data_dir": "the folder of the landed tables",
 }
 

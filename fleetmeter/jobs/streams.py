@@ -1,5 +1,6 @@
 """Running the streams on folders of arriving files."""
 
+import inspect
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,15 @@ def run_stream(
     output: str,
     every: str | None = None,
     batch_files: int | None = None,
+    partition_seconds: int | None = None
     snapshot: bool = False,
 ) -> DataFrame:
     """Follow a folder of Parquet files with one of the streams, at an interval or until it has caught up."""
     if name not in STREAMS:
         raise JobError(f"no stream is called {name}; choose from {', '.join(STREAMS)}")
-    stream = STREAMS[name](spark, output)
+    settings = {"partition_seconds": partition_seconds} if partition_seconds else {}
+    if not settings.keys() <= inspect.signature(STREAMS[name]).parameters.keys():
+        raise JobError(f"the partitions of {name} have a fixed length")
+    stream = STREAMS[name](spark, output, **settings)
     stream.start(stream_table(spark, source, stream.source_table, batch_files), every).awaitTermination()
     return Output(output).table("snapshot", stream.result()) if snapshot else stream.result()

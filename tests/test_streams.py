@@ -132,3 +132,7 @@ def test_a_stream_does_not_resume_with_other_settings(spark, tmp_path):
     assert rows(run_stream(spark, "memory-alarm", f"{tmp_path}/in", f"{tmp_path}/out")) == []
     with pytest.raises(JobError, match="new folder"):
         run_stream(spark, "capacity-alarm", f"{tmp_path}/in", f"{tmp_path}/out")
+    with pytest.raises(JobError, match="new folder"):
+        run_stream(spark, "memory-alarm", f"{tmp_path}/in", f"{tmp_path}/out", partition_seconds=3_600)
+    with pytest.raises(JobError, match="fixed length"):
+        run_stream(spark, "gcp-vcpus", f"{tmp_path}/in", f"{tmp_path}/other", partition_seconds=3_600)
