@@ -33,7 +33,7 @@ def run_stream(
     output: str,
     every: str | None = None,
     batch_files: int | None = None,
-    partition_seconds: int | None = None
+    partition_seconds: int | None = None,
     snapshot: bool = False,
 ) -> DataFrame:
     """Follow a folder of Parquet files with one of the streams, at an interval or until it has caught up."""
