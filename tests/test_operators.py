@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetmeter.operators import parsing
 from fleetmeter.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from fleetmeter.operators.ordering import number_within, value_changes
-from fleetmeter.operators.parsing import evaluate_once, with_json_object, with_report_fields
+from fleetmeter.operators.parsing import evaluate_once, spread, with_json_object, with_report_fields
 from fleetmeter.operators.streaks import ends_streak, streak_id
-from tests.support import assert_same_rows, frame, physical_plan, rows
+from fleetmeter.sources.tables import load
+from tests.support import assert_same_rows, data_dir, frame, physical_plan, rows
 
 
 @pytest.fixture
@@ -80,6 +82,14 @@ def test_a_costly_column_is_not_copied_into_filters(spark):
     assert physical_plan(hashed.where("digest > '1' AND digest < 'e'")).count("md5(") == 1
 
 
+def test_only_tables_of_middling_size_are_spread(spark, monkeypatch):
+    logs = load(spark, data_dir("sf0.1"), "api_logs")
+    assert spread(logs, least_bytes=2**30) is logs
+    assert "Exchange" in physical_plan(spread(logs, least_bytes=1))
+    monkeypatch.setattr(parsing, "SMALLEST_SPLIT_BYTES", 1)
+    assert spread(logs, least_bytes=1) is logs
+
+
 def test_json_is_accepted_exactly_when_it_is_one_valid_object(spark):
     # Made-up JSON, corrupted in every way that one deletion, insertion or cut can.
     valid = '{"a":"x\\n","b":{"c":"y","d":[1,{"e":null}]},"f":"z"}'
