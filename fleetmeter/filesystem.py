@@ -60,10 +60,13 @@ class FileSystem:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, location = self._locate(path)
         with closing(system.create(location, True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a new file so that readers see either all of it or nothing."""

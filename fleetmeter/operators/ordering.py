@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmeter.workspace import materialize
+from fleetmeter.workspace import checkpoint
 
 
 def number_within(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -18,13 +18,25 @@ def number_within(frame: DataFrame, keys: Sequence[str], order: Sequence[str], n
     ordered = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     identified = ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     # The checkpoint makes both uses below see the same slices and row ids.
-    sliced = materialize(identified).frame
+    sliced = checkpoint(identified)
     pieces = sliced.groupBy(*keys, "_slice").agg(F.expr("count(*) AS _rows"), F.expr("max(_row) AS _last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
     shifts = pieces.select(*keys, "_slice", (rows_so_far - F.col("_last")).alias("_shift"))
     return sliced.join(shifts, [*keys, "_slice"]).select(*frame.columns, F.expr("_row + _shift").alias(name))
 
 
+def total_before(frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the column `name`, the sum of `value` over the earlier rows of the group. Null keys form a group."""
+    ranged = frame.repartitionByRange(*keys, *order)
+    sliced = checkpoint(ranged.withColumn("_piece", F.struct(*keys, F.spark_partition_id().alias("_slice"))))
+    pieces = sliced.groupBy(*keys, "_piece").agg(F.sum(value).alias("_sum"))
+    pieces_so_far = F.sum("_sum").over(Window.partitionBy(*keys).orderBy("_piece"))
+    bases = pieces.select("_piece", (pieces_so_far - F.col("_sum")).alias("_base"))
+    earlier = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_base") + F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    return sliced.join(bases, "_piece").select(*frame.columns, total.alias(name))
+
+
 def value_changes(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, previous: str
 ) -> DataFrame:

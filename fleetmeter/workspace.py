@@ -1,6 +1,5 @@
 """The cluster's shared working folder, and results kept in it so that they survive executor loss."""
 
-import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -11,20 +10,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.errors import JobError
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach: the session's checkpoint folder, or else one in its warehouse."""
     context = spark.sparkContext
     active = context.getCheckpointDir()
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or active
-    if not root:
-        if not context.master.startswith("local"):
-            raise JobError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="fleetmeter-")
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or active or f"{spark.conf.get(WAREHOUSE_SETTING)}/checkpoints"
     if not active:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -35,6 +29,22 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/fleetmeter/{purpose}-{uuid4().hex}"
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a result once for several uses."""
+    shared_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def working_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute a result once and keep it as Parquet below the shared root.
+
+    Unlike a checkpoint, the table is compressed, is read by column and tells the planner its true size.
+    """
+    folder = run_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Materialized:
     """A checkpointed result, with the figures that were measured while it was computed."""
