@@ -2,11 +2,12 @@
 
 Content has many characters per tag and few of them in links. The node whose children's densities have the
 greatest sum is the core of the article, and the densities on its path to the body are the thresholds for
-what else belongs to it. Parts that the markup itself labels as menus, adverts, comments and the like are
-counted as links, and never returned.
+what else belongs to it. Furniture (what the markup labels as menus, adverts and the like, and threads of
+reader comments) is counted as links, and never returned.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,10 @@ from fleetmeter.llm.tasks import Columns, portion_function
 # Within the article, a group of at least so many links with this share of its text in them is a menu.
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.7
+# The line that names a comment's author or date is no longer than this.
+_BYLINE_CHARS = 60
+_COMMENT_TAGS = {"article", "div", "li", "section"}
+_WRAPPER_TAGS = {"article", "div", "form", "main", "section", "table", "td"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -36,16 +41,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = parse_blocks(html)
-    _settle_furniture(nodes)
-    for node in reversed(nodes[1:]):
-        if node.is_furniture:
-            node.link_chars, node.link_tags = node.chars, node.tags
-        node.parent.chars += node.chars
-        node.parent.tags += node.tags + bool(node.tag)
-        node.parent.link_chars += node.link_chars
-        node.parent.link_tags += node.link_tags
+    _clear_wrappers(nodes)
+    _mark_threads(nodes)
+    _add_up(nodes)
     density = {node: composite_density(node, nodes[0]) for node in nodes}
-    core = max(nodes, key=lambda node: sum(density[child] for child in node.children))
+    core = _narrowed(max(nodes, key=lambda node: sum(density[child] for child in node.children)), nodes)
 
     chosen = set(_article_parts(core, density))
     for node in nodes[1:]:
@@ -71,26 +71,75 @@ def _main_texts(pages: ArrowColumn) -> Columns:
     return {"text": [main_text(html or "") for html in pages.to_pylist()]}
 
 
-def _settle_furniture(nodes: list[Node]) -> None:
-    """Pass each label on to everything inside, unless it is on a wrapper of the whole page, as a form may be."""
-    landmarks = [node for node in nodes if node.tag == "main"][:1]
-    if not landmarks:
-        titles = (node for node in nodes if node.tag == "h1")
-        title = next(titles, None)
-        if title and any(node.tag in ("article", "form") for node in _path(title)) and next(titles, None) is None:
-            landmarks = [title]
-    for landmark in landmarks:
-        for node in _path(landmark):
+def _clear_wrappers(nodes: list[Node]) -> None:
+    """Disbelieve a label, such as that of a page-wide form, if it would take the headline and most of the text."""
+    body = nodes[0]
+    labelled_by, text = {body: body}, Counter()
+    for node in nodes[1:]:
+        labelled_by[node] = node if node.is_furniture else labelled_by[node.parent]
+        text[labelled_by[node]] += node.plain_chars
+    homes = [labelled_by[node] for node in nodes if node.tag in ("h1", "main")]
+    if body not in homes:
+        for node in _path(max([body, *(home for home in homes if home.tag in _WRAPPER_TAGS)], key=text.__getitem__)):
             node.is_furniture = False
     for node in nodes[1:]:
         node.is_furniture |= node.parent.is_furniture
 
 
+def _mark_threads(nodes: list[Node]) -> None:
+    """Unlabelled comments are neighbours of one kind that each open with a byline, and come after some prose."""
+    opening, runs = {}, Counter()
+    for node in reversed(nodes[1:]):
+        if not node.is_furniture and (first := node if node.text else opening.get(node)):
+            opening[node.parent] = first
+            runs[node.parent] += runs[node] or 1
+
+    signed, after_prose = [], False
+    for node in nodes:
+        after_prose |= node.plain_chars > _BYLINE_CHARS and not node.is_furniture
+        if node.tag == "h1":
+            signed, after_prose = [], False
+        elif after_prose and node.tag in _COMMENT_TAGS and runs[node] > 1 and _is_byline(opening[node]):
+            signed.append(node)
+    alike = Counter((node.parent, node.tag, node.style) for node in signed)
+    for node in signed:
+        node.is_furniture = alike[node.parent, node.tag, node.style] > 1
+    for node in nodes[1:]:
+        node.is_furniture |= node.parent.is_furniture
+
+
+def _is_byline(run: Node) -> bool:
+    if run.chars > _BYLINE_CHARS or run.parent.tag in HEADINGS or run.text.endswith((".", "?", "!")):
+        return False
+    return bool(run.tags) or run.text.endswith(":") or any(map(str.isdigit, run.text))
+
+
+def _add_up(nodes: list[Node]) -> None:
+    for node in reversed(nodes[1:]):
+        if node.is_furniture:
+            node.link_chars, node.link_tags = node.chars, node.tags
+        node.parent.chars += node.chars
+        node.parent.tags += node.tags + bool(node.tag)
+        node.parent.link_chars += node.link_chars
+        node.parent.link_tags += node.link_tags
+
+
+def _narrowed(core: Node, nodes: list[Node]) -> Node:
+    """On a page with few tags a mere frame can have the greatest sum; its part with the headline and the most text counts."""
+    headline = next((node for node in nodes if node.tag == "h1" and not node.is_furniture), None)
+    around_headline = set(_path(headline)) - {headline}
+    while core.children and _heaviest(core) in around_headline:
+        if sum(child.plain_chars for child in core.children if child.tag in PROSE) > _heaviest(core).plain_chars:
+            break
+        core = _heaviest(core)
+    return core
+
+
 def _article_parts(core: Node, density: dict[Node, float]) -> Iterator[Node]:
     """The core, and beside each node of its path whatever continues the article.
 
     Inside an `article` element that is everything. Elsewhere it is the headline, and prose or further sections
-    that are at least as dense as the thinnest node of the path so far.
+    that are at least as dense as the thinnest node of the path so far. The cells of a layout table are no sections.
     """
     if not density[core]:
         return
@@ -105,10 +154,10 @@ def _article_parts(core: Node, density: dict[Node, float]) -> Iterator[Node]:
             yield from parent.children
         elif node.tag in PROSE:
             yield from (other for other in parent.children if other.tag in PROSE and density[other])
-        else:
+        elif len(parent.children) > 1:
             shape = _shape(node)
             loose = (other for other in parent.children if enclosing is None and other.tag in PROSE)
-            sections = (other for other in parent.children if _shape(other) == shape)
+            sections = (other for other in parent.children if node.tag not in ("td", "tr") and _shape(other) == shape)
             yield from (other for other in (*loose, *sections) if density[other] >= threshold)
             if enclosing is None and depth < 2:
                 yield from (other for other in parent.children[:place] if other.tag in HEADINGS and density[other])
@@ -121,9 +170,17 @@ def _path(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
-def _shape(node: Node) -> tuple[str, str, str]:
-    """What sections of one article have in common: their tag and class, and the tag that holds most of their text."""
-    return node.tag, node.style, max(node.children, key=lambda child: child.chars, default=node).tag
+def _heaviest(node: Node) -> Node:
+    return max(node.children, key=lambda child: child.plain_chars)
+
+
+def _shape(node: Node) -> list[tuple[str, str]]:
+    """What sections of one article have in common: the tags and classes on the way to most of their text."""
+    shape = []
+    while node.children:
+        shape.append((node.tag, node.style))
+        node = _heaviest(node)
+    return shape
 
 
 def _is_menu(node: Node) -> bool:

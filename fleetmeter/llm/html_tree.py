@@ -56,6 +56,10 @@ class Node:
     link_chars: int = 0
     link_tags: int = 0
 
+    @property
+    def plain_chars(self) -> int:
+        return self.chars - self.link_chars
+
 
 def parse_blocks(html: str) -> list[Node]:
     """The nodes of a page in document order, beginning with its body. Any text is accepted."""
