@@ -52,6 +52,7 @@ JOBS = (
     portfolio.export_gcp_portfolio,
     portfolio.export_gcp_asset_portfolio,
     portfolio.export_azure_portfolio,
+    portfolio.export_azure_billing_portfolio,
     portfolio.export_multicloud_portfolio,
     vcpu_exports.export_aws_vcpus,
     vcpu_exports.export_gcp_vcpus,
@@ -64,9 +65,15 @@ JOBS = (
     catalog.load_aws_usage,
     catalog.merge_legacy_reports,
     utilization.export_instance_peaks,
+    utilization.export_stored_peaks,
+    utilization.recommend_sizes,
+    utilization.export_metric_statistics,
+    utilization.evaluate_alarm,
     utilization.scan_idle_instances,
     inventory.count_running_instances,
     inventory.flatten_instance_listing,
+    inventory.search_instances,
+    inventory.plan_benchmark_hosts,
     inventory.check_tags,
     inventory.add_autostop_tags,
     inventory.check_images,
@@ -76,14 +83,21 @@ JOBS = (
     nodes.sync_cache_labels,
     benchmarks.analyse_perf_reports,
     benchmarks.summarise_compression_logs,
+    benchmarks.score_benchmarks,
     benchmarks.update_latest_runs,
     benchmarks.index_bucket,
+    benchmarks.search_bucket,
     benchmarks.find_new_profiles,
     landing.land_csv_files,
     landing.land_azure_sizes,
     landing.land_documents,
     landing.land_instances,
     landing.land_metrics,
+    landing.land_metric_replies,
+    landing.land_audit_logs,
+    landing.land_probe_text,
+    landing.land_node_inspections,
+    landing.land_image_lookups,
     landing.land_benchmark_results,
     streams.run_stream,
     query,
@@ -107,7 +121,7 @@ OPTION_HELP = {
     "hours_per_month": "the hours that each machine is assumed to run",
     "running_only": "leave out machines that are powered off",
     "shared_core_vcpus": "the vCPUs of machine types that do not state any",
-    "delivery": "the delivery's number; it must be higher than the last one to count",
+    "delivery": "the delivery's number; each number counts once, in whatever order they come",
     "table": "the name to register in the catalog",
     "instances": "the instance listing, as Parquet or saved .json replies",
     "metrics": "monitoring samples, as Parquet or saved .json replies",
@@ -115,7 +129,7 @@ OPTION_HELP = {
     "probes": "image lookups with their dry runs, as Parquet",
     "nodes": "node inspections, as Parquet",
     "lookback_days": "how many days of samples count",
-    "period_seconds": "the period over which byte and operation metrics are totals",
+    "period_seconds": "the length of one period of the metrics",
     "window_minutes": "how long an instance must have idled, in multiples of 30",
     "cpu_threshold": "the highest CPU percentage that counts as idle",
     "families": "the instance families to report on",
@@ -126,9 +140,25 @@ OPTION_HELP = {
     "name": "which one to run",
     "every": "an interval such as '5 minutes' at which to keep running",
     "snapshot": "once caught up, also write the whole result as a plain Parquet table",
-    "batch_files": "the most files to take into one batch",
+    "batch_bytes": "the most input to take into one batch",
     "partition_seconds": "the time that one stored partition covers, a day unless given; less suits frequent batches",
     "data_dir": "the folder of the landed tables",
+    "store": "the output folder of a daily-peaks stream",
+    "target_percent": "the utilization that the peaks may reach on the recommended size",
+    "lookback_minutes": "how many minutes of samples count",
+    "namespace": "the metrics' namespace, such as AWS/EC2",
+    "metric": "the metric's name, such as CPUUtilization",
+    "dimension": "what the metrics are reported by, such as InstanceId",
+    "statistic": "the statistic to use, such as Average or Maximum",
+    "statistics": "the statistics to land",
+    "threshold": "the value above which a period breaches",
+    "periods": "how many periods in a row must breach",
+    "region": "the region that the replies came from, unless they lie in region=<name> folders",
+    "type_pattern": "what the whole instance type must match; * is any text",
+    "name_pattern": "what the whole Name tag must match; * is any text",
+    "states": "the states that an instance may be in",
+    "instance_types": "the types to be benchmarked",
+    "term": "the text to look for, in any case",
 }
 
 

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.plans import benchmark_runs, compression, listing, perf_counters
+from fleetmeter.plans import benchmark_runs, compression, listing, perf_counters, scorecard
 from fleetmeter.sinks.output import Output
 from fleetmeter.sinks.stored_table import StoredTable
 from fleetmeter.sources.objects import read_listing, read_objects
-from fleetmeter.workspace import concurrently, materialize
+from fleetmeter.workspace import checkpoint, concurrently
 
 
 def analyse_perf_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -23,7 +23,7 @@ def summarise_compression_logs(
 ) -> DataFrame:
     """Write the ratings of every pass, and each log's best and mean, for a folder of 7-Zip logs."""
     objects, folder = read_objects(spark, source, compression.REPORT_NAME), Output(output)
-    logs = materialize(compression.parse_logs(objects, decompress_field)).frame
+    logs = checkpoint(compression.parse_logs(objects, decompress_field))
     _, summaries = concurrently(
         spark,
         partial(folder.table, "compression_passes", compression.passes(logs)),
@@ -32,6 +32,13 @@ def summarise_compression_logs(
     return summaries
 
 
+def score_benchmarks(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write the scores of every finished run, and each instance type's median scores side by side."""
+    objects, folder = read_objects(spark, source, f"{{{','.join(scorecard.REPORT_NAMES)}}}"), Output(output)
+    scores = folder.table("run_scores", scorecard.run_scores(objects))
+    return folder.table("scorecard", scorecard.scorecard(scores))
+
+
 def open_latest_runs(spark: SparkSession, output: str) -> StoredTable:
     """The table has one row per instance type, so it needs no partitions."""
     schema = "instance string, object_key string, ended_at timestamp, jvm string, gc string, heap string"
@@ -57,6 +64,11 @@ def index_bucket(spark: SparkSession, source: str, output: str, base_url: str, p
     return Output(output).table("bucket_index", listing.index(keys, base_url))
 
 
+def search_bucket(spark: SparkSession, source: str, output: str, term: str) -> DataFrame:
+    """Write the listed files whose path contains a term, and the folders that lead to them."""
+    return Output(output).table("found_files", listing.search(read_listing(spark, source), term))
+
+
 def find_new_profiles(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the profiler folders that each run created, and name the runs that created none."""
     objects, folder = read_objects(spark, source, listing.LISTING_NAMES), Output(output)

@@ -5,25 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.plans.capacity import TRACKED_FAMILIES, failed_reservations, launch_failures
-from fleetmeter.sinks.output import Output, for_export
+from fleetmeter.sinks.output import Output
 from fleetmeter.sources.aws_replies import read_api_logs
 from fleetmeter.sources.documents import read_documents
-from fleetmeter.workspace import materialize
+from fleetmeter.workspace import checkpoint
 
 
 def report_launch_failures(
     spark: SparkSession, logs: str, output: str, families: Sequence[str] = TRACKED_FAMILIES
 ) -> DataFrame:
     """Write the launches of the tracked instance families that failed for lack of capacity."""
-    failures = materialize(launch_failures(read_api_logs(spark, logs), families))
-    Output(output).csv("launch_failures", failures.frame)
-    return failures.frame
+    failures = launch_failures(read_api_logs(spark, logs), families)
+    Output(output).csv("launch_failures", failures)
+    return failures
 
 
 def report_failed_reservations(
     spark: SparkSession, source: str, output: str, families: Sequence[str] = TRACKED_FAMILIES
 ) -> DataFrame:
     """Write the failed capacity reservations of the tracked instance families."""
-    failed = materialize(failed_reservations(read_documents(spark, source, "capacity_reservation"), families))
-    Output(output).csv("failed_reservations", for_export(failed))
-    return failed.frame
+    failed = checkpoint(failed_reservations(read_documents(spark, source, "capacity_reservation"), families))
+    Output(output).csv("failed_reservations", failed)
+    return failed

@@ -12,7 +12,7 @@ from fleetmeter.plans.catalog import PERIOD
 from fleetmeter.sinks.output import Output
 from fleetmeter.sources.csv_files import open_csv
 from fleetmeter.sources.tables import empty_frame, source_must_exist
-from fleetmeter.workspace import materialize
+from fleetmeter.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +41,9 @@ def merge_legacy_reports(spark: SparkSession, source: str, output: str, line_tab
     if not reports.headers.rows:
         log.warning("no report with a header matches %s; nothing written", pattern)
         return empty_frame(spark, catalog.PROFILE_SCHEMA)
-    columns = materialize(catalog.header_columns(reports)).frame
-    schema = catalog.merged_schema(columns)
-    records = catalog.merged_records(reports, schema)
-    return catalog.profile_columns(Output(output).table("aws_legacy", records, PERIOD), schema, columns)
+    profile = checkpoint(catalog.profile_columns(reports))
+    Output(output).table("aws_legacy", catalog.merged_records(reports, catalog.merged_schema(profile)), PERIOD)
+    return profile
 
 
 def _read_delivery(spark: SparkSession, source: str) -> DataFrame:

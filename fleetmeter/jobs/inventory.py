@@ -1,16 +1,17 @@
 """Inventory counts, tag upkeep and the check of machine images."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.plans import images, inventory
-from fleetmeter.sinks.output import Output, for_export
+from fleetmeter.sinks.output import Output
 from fleetmeter.sinks.stored_table import StoredTable, hash_bucket
 from fleetmeter.sources.aws_replies import read_instances
 from fleetmeter.sources.documents import read_documents
 from fleetmeter.sources.tables import read_table
-from fleetmeter.workspace import concurrently, materialize
+from fleetmeter.workspace import checkpoint, concurrently, materialize
 
 # The headings of the two image reports.
 IMAGE_HEADINGS = {
@@ -27,9 +28,9 @@ IMAGE_HEADINGS = {
 
 def count_running_instances(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the running EC2 instances by type and zone, counted from configuration items."""
-    counts = materialize(inventory.running_counts(read_documents(spark, source, "aws_config")))
-    Output(output).csv("running_instances", for_export(counts), ["instance_type", "availability_zone"])
-    return counts.frame
+    counts = checkpoint(inventory.running_counts(read_documents(spark, source, "aws_config")))
+    Output(output).csv("running_instances", counts, ["instance_type", "availability_zone"])
+    return counts
 
 
 def flatten_instance_listing(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -38,6 +39,28 @@ def flatten_instance_listing(spark: SparkSession, source: str, output: str) -> D
     return Output(output).table("listed_instances", inventory.flatten_listing(pages))
 
 
+def search_instances(
+    spark: SparkSession,
+    instances: str,
+    output: str,
+    type_pattern: str | None = None,
+    name_pattern: str | None = None,
+    states: Sequence[str] = (),
+) -> DataFrame:
+    """Write the instances that meet all the given conditions, with their placement and CPU options."""
+    search = inventory.Search(type_pattern, name_pattern, states)
+    found = inventory.search_instances(read_instances(spark, instances), {"search": search})
+    return Output(output).table("found_instances", found.drop("search_name"))
+
+
+def plan_benchmark_hosts(
+    spark: SparkSession, instances: str, output: str, instance_types: Sequence[str], name_pattern: str
+) -> DataFrame:
+    """Write for each type to be benchmarked which pending or running host to reuse, or that one must be launched."""
+    hosts = inventory.host_reuse(read_instances(spark, instances), instance_types, name_pattern)
+    return Output(output).table("benchmark_hosts", hosts)
+
+
 def check_tags(spark: SparkSession, instances: str, output: str) -> DataFrame:
     """Write a notice for each instance that lacks the AutoStop tag or has no tag besides its name."""
     return Output(output).table("tag_notices", inventory.tag_findings(read_instances(spark, instances)))
@@ -69,14 +92,14 @@ def add_autostop_tags(spark: SparkSession, instances: str, output: str) -> DataF
 
 def check_images(spark: SparkSession, probes: str, output: str) -> DataFrame:
     """Sort machine images into a file of compatible ones and a file of all others with their reasons."""
-    judged, folder = materialize(images.judge_images(read_table(spark, probes, "image_probes"))), Output(output)
+    judged, folder = checkpoint(images.judge_images(read_table(spark, probes, "image_probes"))), Output(output)
 
     def write(name: str, report: DataFrame) -> None:
         folder.csv(name, report, ["image_id"], {column: IMAGE_HEADINGS[column] for column in report.columns})
 
     concurrently(
         spark,
-        partial(write, "compatible_images", images.compatible(for_export(judged))),
-        partial(write, "incompatible_images", images.incompatible(for_export(judged))),
+        partial(write, "compatible_images", images.compatible(judged)),
+        partial(write, "incompatible_images", images.incompatible(judged)),
     )
-    return judged.frame
+    return judged

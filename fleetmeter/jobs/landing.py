@@ -1,19 +1,28 @@
 """Turning raw files into the tables of a data folder, on which every ready-made analysis can then run."""
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.errors import MissingSourceError
 from fleetmeter.filesystem import FileSystem
-from fleetmeter.plans import benchmark_runs, compression, hosts, listing, perf_counters
+from fleetmeter.plans import benchmark_runs, compression, hosts, listing, perf_counters, placement
+from fleetmeter.sinks.appended_table import AppendedTable
 from fleetmeter.sinks.output import Output
-from fleetmeter.sources.aws_replies import read_instances, read_metric_points
+from fleetmeter.sources.aws_replies import read_datapoints, read_events, read_instances
 from fleetmeter.sources.azure_sizes import read_size_entries
 from fleetmeter.sources.csv_lines import read_lines
-from fleetmeter.sources.documents import DOCUMENT_SCHEMAS, read_documents
+from fleetmeter.sources.documents import DOCUMENT_SCHEMAS, invalid_documents, read_documents
+from fleetmeter.sources.image_lookups import read_image_lookups
+from fleetmeter.sources.inspections import read_inspections
 from fleetmeter.sources.objects import read_objects
+from fleetmeter.sources.saved_files import Parsed, path_below
+from fleetmeter.sources.tables import BATCH_BYTES, SCHEMAS, arriving_files, source_must_exist
+from fleetmeter.streaming.telemetry import ProbeTextStream
+from fleetmeter.workspace import concurrently, working_table
 
 TEXT_REPORTS = (
     perf_counters.REPORT_NAME,
@@ -27,9 +36,7 @@ TEXT_REPORTS = (
 
 def land_csv_files(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
     """Land the CSV files below a folder, such as its azure, aws_legacy and vcpu folders, as export_lines."""
-    # Spark names files by URI, in which a plus sign is not an escaped space.
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    below_source = F.substr(path, F.lit(len(FileSystem(spark).qualified(source).rstrip("/")) + 2))
+    below_source = path_below(spark, source, F.col("file_path"))
     return _land(read_lines(spark, [source]).withColumn("file_path", below_source), data_dir, "export_lines")
 
 
@@ -47,7 +54,9 @@ def land_documents(spark: SparkSession, source: str, data_dir: str) -> DataFrame
         raise MissingSourceError(f"{source} has none of the folders {', '.join(DOCUMENT_SCHEMAS)}")
     by_kind = (read_documents(spark, f"{source}/{kind}", kind) for kind in kinds)
     documents = reduce(lambda earlier, later: earlier.unionByName(later), by_kind)
-    return _land(documents.withColumn("doc_id", F.monotonically_increasing_id()), data_dir, "resource_docs")
+    landed = _land(documents.withColumn("doc_id", F.monotonically_increasing_id()), data_dir, "resource_docs")
+    Output(data_dir).notices("notices/resource_docs", invalid_documents(landed), "not a JSON object")
+    return landed
 
 
 def land_instances(spark: SparkSession, instances: str, data_dir: str) -> DataFrame:
@@ -55,9 +64,74 @@ def land_instances(spark: SparkSession, instances: str, data_dir: str) -> DataFr
     return _land(read_instances(spark, instances), data_dir, "ec2_instances")
 
 
-def land_metrics(spark: SparkSession, metrics: str, data_dir: str) -> DataFrame:
-    """Land saved metric statistics as metric_points."""
-    return _land(read_metric_points(spark, metrics), data_dir, "metric_points")
+def land_metrics(
+    spark: SparkSession,
+    source: str,
+    data_dir: str,
+    statistic: str,
+    namespace: str | None = None,
+    dimension: str | None = None,
+) -> DataFrame:
+    """Land one statistic of saved metric replies as metric_points, for the analyses to take as samples."""
+    parsed = read_datapoints(spark, source, [statistic], namespace, dimension)
+    return _land_parsed(parsed._replace(rows=parsed.rows.drop("statistic")), data_dir, "metric_points")
+
+
+def land_metric_replies(
+    spark: SparkSession,
+    source: str,
+    data_dir: str,
+    statistics: Sequence[str] = ("Average", "Maximum"),
+    namespace: str | None = None,
+    dimension: str | None = None,
+) -> DataFrame:
+    """Land several statistics of saved metric replies as metric_datapoints, of which each alarm takes its own."""
+    return _land_parsed(read_datapoints(spark, source, statistics, namespace, dimension), data_dir, "metric_datapoints")
+
+
+def land_audit_logs(spark: SparkSession, source: str, data_dir: str, region: str | None = None) -> DataFrame:
+    """Add saved audit events and log lines to api_logs. Each id lands once, so downloads may overlap or repeat."""
+    events, unreadable = read_events(spark, source, region)
+    folder = Output(data_dir)
+    schema = f"{SCHEMAS['api_logs']}, source_id string, source string"
+    table = AppendedTable(spark, folder.claim(spark, "api_logs.parquet"), schema)
+    delivered, _ = concurrently(
+        spark,
+        partial(working_table, events.dropDuplicates(["source_id"]), "events"),
+        partial(folder.notices, "notices/api_logs", unreadable, "cannot be read"),
+    )
+    # A repeated event has the time of the original, so only that stretch of the stored ids is read.
+    first, last = delivered.selectExpr("unix_micros(min(event_time))", "unix_micros(max(event_time))").first()
+    bounds = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last))
+    new = delivered.join(table.read().where(F.col("event_time").between(*bounds)), "source_id", "left_anti")
+    if not new.isEmpty():
+        table.append(new, f"delivery-{uuid4().hex}")
+    return table.read()
+
+
+def land_probe_text(
+    spark: SparkSession, source: str, data_dir: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream a folder of the CPU probe's text into telemetry_lines. Started again, it takes only the new files."""
+    with source_must_exist(source, "probe text"):
+        text = arriving_files(spark, batch_bytes).text(source)
+    folder = Output(data_dir)
+    stream = ProbeTextStream(spark, folder.path("probe_landing"), folder.claim(spark, "telemetry_lines.parquet"))
+    stream.start(text, every).awaitTermination()
+    folder.notices("notices/telemetry_lines", stream.unreadable.read(), "cannot be read")
+    return stream.result()
+
+
+def land_node_inspections(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
+    """Land a folder of saved node lists, pod lists, CPU sets and cache maps as node_dumps."""
+    nodes = _land_parsed(read_inspections(spark, source), data_dir, "node_dumps")
+    Output(data_dir).notices("notices/uninspected_nodes", placement.uninspected_workers(nodes), "worker not inspected")
+    return nodes
+
+
+def land_image_lookups(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
+    """Land a folder of saved image lookups and trial launches as image_probes."""
+    return _land_parsed(read_image_lookups(spark, source), data_dir, "image_probes")
 
 
 def land_benchmark_results(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
@@ -70,3 +144,9 @@ def land_benchmark_results(spark: SparkSession, source: str, data_dir: str) -> D
 
 def _land(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
     return Output(data_dir).table(f"{table}.parquet", rows)
+
+
+def _land_parsed(parsed: Parsed, data_dir: str, table: str) -> DataFrame:
+    report = partial(Output(data_dir).notices, f"notices/{table}", parsed.unreadable, "cannot be read")
+    landed, _ = concurrently(parsed.rows.sparkSession, partial(_land, parsed.rows, data_dir, table), report)
+    return landed

@@ -8,7 +8,7 @@ from fleetmeter.plans import cache_labels, placement
 from fleetmeter.sinks.output import Output
 from fleetmeter.sinks.stored_table import StoredTable, hash_bucket
 from fleetmeter.sources.tables import read_table
-from fleetmeter.workspace import concurrently, materialize
+from fleetmeter.workspace import checkpoint, concurrently
 
 
 def report_pod_placement(
@@ -37,7 +37,7 @@ def sync_cache_labels(spark: SparkSession, nodes: str, output: str) -> DataFrame
     are wrong get changed, so running the job again does nothing.
     """
     dumps, table = read_table(spark, nodes, "node_dumps"), open_label_table(spark, output)
-    groups = materialize(cache_labels.cache_groups(dumps)).frame
+    groups = checkpoint(cache_labels.cache_groups(dumps))
     guessed = groups.where("detected_groups != cache_groups").select("node_name", "detected_groups")
     warning = f"implausible number of cache groups, assuming {cache_labels.FALLBACK_GROUPS}"
     concurrently(
@@ -45,6 +45,6 @@ def sync_cache_labels(spark: SparkSession, nodes: str, output: str) -> DataFrame
         partial(table.insert, cache_labels.label_rows(dumps.join(table.read(), "node_name", "left_anti"))),
         partial(Output(output).notices, "fallback_nodes", guessed, warning),
     )
-    changes = materialize(cache_labels.label_changes(table.read(), groups)).frame
+    changes = checkpoint(cache_labels.label_changes(table.read(), groups))
     table.merge(changes, cache_labels.apply_changes)
     return cache_labels.sync_summary(groups, changes, table.read())

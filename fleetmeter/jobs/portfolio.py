@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.errors import MissingSourceError
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.functions.periods import Months
-from fleetmeter.plans import portfolio
+from fleetmeter.jobs.vcpu_exports import warn_of_skipped_files
+from fleetmeter.plans import azure_usage, portfolio
 from fleetmeter.plans.portfolio import HOURS_PER_MONTH, NOT_SUPPORTED, PAGE_SIZE
-from fleetmeter.sinks.output import Output, for_export
+from fleetmeter.sinks.output import Output
 from fleetmeter.sources.csv_files import open_csv
-from fleetmeter.sources.documents import read_documents
-from fleetmeter.sources.tables import read_table
+from fleetmeter.sources.documents import invalid_documents, read_documents
+from fleetmeter.sources.tables import is_landed, read_table
 from fleetmeter.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -66,6 +67,7 @@ def export_gcp_asset_portfolio(
     if assets.isEmpty():
         log.warning("no Compute Engine assets in %s; nothing written", source)
         return groups
+    _warn_of_invalid(assets, source, output)
     return _export(groups, output, "gcp_asset_portfolio", portfolio.GROUP)
 
 
@@ -73,8 +75,18 @@ def export_azure_portfolio(
     spark: SparkSession, source: str, output: str, hours_per_month: int = HOURS_PER_MONTH, running_only: bool = False
 ) -> DataFrame:
     """Export a portfolio estimate from Azure resource documents."""
-    groups = portfolio.azure_portfolio(read_documents(spark, source, "azure_resource"), hours_per_month, running_only)
-    return _export(groups, output, "azure_portfolio")
+    resources = read_documents(spark, source, "azure_resource")
+    _warn_of_invalid(resources, source, output)
+    return _export(portfolio.azure_portfolio(resources, hours_per_month, running_only), output, "azure_portfolio")
+
+
+def export_azure_billing_portfolio(
+    spark: SparkSession, pattern: str, output: str, run_date: date, line_table: str | None = None
+) -> DataFrame:
+    """Export last month's Azure portfolio, with metered hours, from cost export files of any mix of layouts."""
+    exports = open_csv(spark, [pattern], line_table, must_match=not line_table)
+    warn_of_skipped_files(azure_usage.skipped_files(exports), Output(output))
+    return _export(portfolio.azure_billed_portfolio(exports, run_date), output, "azure_billing_portfolio")
 
 
 def export_multicloud_portfolio(
@@ -106,9 +118,15 @@ def last_month_folder(source: str, run_date: date) -> str:
     return f"{source.rstrip('/')}/{Months.completed(run_date, 1).last:year=%Y/month=%m}/"
 
 
+def _warn_of_invalid(documents: DataFrame, source: str, output: str) -> None:
+    """Those of a landed table were reported when it was landed."""
+    if not is_landed(source):
+        Output(output).notices("invalid_documents", invalid_documents(documents), "not a JSON object")
+
+
 def _export(groups: DataFrame, output: str, name: str, order: Sequence[str] = portfolio.BY_SIZE) -> DataFrame:
     result, folder = materialize(groups), Output(output)
-    folder.csv(name, for_export(result), order, TEMPLATE)
+    folder.csv(name, result.frame, order, TEMPLATE)
     lines = [TEMPLATE.values(), *result.frame.orderBy(*order).take(PREVIEW_LINES - 1)]
     preview = "\n".join(",".join("" if value is None else str(value) for value in line) for line in lines)
     log.info("wrote %d rows to %s, starting:\n%s", result.rows, folder.path(name), preview)

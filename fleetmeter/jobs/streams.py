@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.errors import JobError
 from fleetmeter.plans.alarms import HIGH_MEMORY, LOSING_CAPACITY
 from fleetmeter.sinks.output import Output
-from fleetmeter.sources.tables import stream_table
+from fleetmeter.sources.tables import BATCH_BYTES, stream_table
 from fleetmeter.streaming.billing import GcpVcpuStream
 from fleetmeter.streaming.capacity import CapacityErrorStream
 from fleetmeter.streaming.metrics import AlarmEpisodeStream, DailyPeakStream, IdleWindowStream
@@ -32,7 +32,7 @@ def run_stream(
     source: str,
     output: str,
     every: str | None = None,
-    batch_files: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
     partition_seconds: int | None = None,
     snapshot: bool = False,
 ) -> DataFrame:
@@ -43,5 +43,5 @@ def run_stream(
     if not settings.keys() <= inspect.signature(STREAMS[name]).parameters.keys():
         raise JobError(f"the partitions of {name} have a fixed length")
     stream = STREAMS[name](spark, output, **settings)
-    stream.start(stream_table(spark, source, stream.source_table, batch_files), every).awaitTermination()
+    stream.start(stream_table(spark, source, stream.source_table, batch_bytes), every).awaitTermination()
     return Output(output).table("snapshot", stream.result()) if snapshot else stream.result()

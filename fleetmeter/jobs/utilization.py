@@ -1,4 +1,4 @@
-"""Right-sizing input and the scan for idle instances."""
+"""Right-sizing, statistics and alarms, and the scan for idle instances."""
 
 from datetime import datetime
 from functools import partial
@@ -6,11 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.errors import MissingSourceError
+from fleetmeter.plans import rightsizing
+from fleetmeter.plans.alarms import Alarm
 from fleetmeter.plans.idleness import IdleRule
-from fleetmeter.plans.peaks import instance_peaks
-from fleetmeter.sinks.output import Output, for_export
+from fleetmeter.plans.metrics import INSTANCE_DIMENSION, Metric, period_statistics
+from fleetmeter.plans.peaks import instance_peaks, peaks_of_whole_days
+from fleetmeter.sinks.output import Output
 from fleetmeter.sources.aws_replies import read_instances, read_metric_points
-from fleetmeter.workspace import concurrently, materialize
+from fleetmeter.sources.tables import read_table
+from fleetmeter.streaming.metrics import DailyPeakStream
+from fleetmeter.workspace import checkpoint, concurrently
 
 # The headings of the right-sizing file, and the decimals of its fractional figures.
 PEAK_HEADER = {
@@ -37,19 +43,74 @@ def export_instance_peaks(
     period_seconds: int = 60,
 ) -> DataFrame:
     """Export each instance's peak CPU, memory, network, disk bandwidth and IOPS for right-sizing."""
-    inventory, points = read_instances(spark, instances), read_metric_points(spark, metrics)
-    peaks = materialize(instance_peaks(inventory, points, run_time, lookback_days, period_seconds))
-    printed = for_export(peaks).withColumns(
-        {name: F.format_string(f"%.{places}f", F.bround(name, places)) for name, places in PEAK_DECIMALS.items()}
-    )
-    without_memory = peaks.frame.where("NOT reports_memory").select("uuid")
-    folder = Output(output)
-    concurrently(
-        spark,
-        partial(folder.csv, "instance_peaks", printed, header=PEAK_HEADER),
-        partial(folder.notices, "without_memory_metrics", without_memory, "instance without memory metrics"),
-    )
-    return peaks.frame.drop("reports_memory")
+    inventory, points = read_instances(spark, instances), read_metric_points(spark, metrics, "Maximum")
+    return _export_peaks(instance_peaks(inventory, points, run_time, lookback_days, period_seconds), output)
+
+
+def export_stored_peaks(
+    spark: SparkSession, instances: str, store: str, output: str, run_time: datetime, lookback_days: int = 5
+) -> DataFrame:
+    """Export the same figures over the last whole days from a daily-peaks stream's table, reading no samples."""
+    daily = DailyPeakStream(spark, store).peaks
+    if not daily.version.number:
+        raise MissingSourceError(f"no daily peaks at {store}")
+    peaks = peaks_of_whole_days(read_instances(spark, instances), daily.read(), run_time, lookback_days)
+    return _export_peaks(peaks, output)
+
+
+def recommend_sizes(
+    spark: SparkSession,
+    instances: str,
+    metrics: str,
+    aws_source: str,
+    output: str,
+    run_time: datetime,
+    lookback_days: int = rightsizing.LOOKBACK_DAYS,
+    target_percent: float = rightsizing.TARGET_PERCENT,
+) -> DataFrame:
+    """Write for every running instance the smallest billed size of its family that holds its CPU and memory peaks."""
+    inventory, points = read_instances(spark, instances), read_metric_points(spark, metrics, "Maximum")
+    types = rightsizing.known_types(read_table(spark, aws_source, "aws_usage"))
+    advice = rightsizing.recommend_sizes(inventory, points, types, run_time, lookback_days, target_percent)
+    return Output(output).table("recommendations", advice)
+
+
+def export_metric_statistics(
+    spark: SparkSession,
+    metrics: str,
+    output: str,
+    run_time: datetime,
+    lookback_minutes: int = 60,
+    period_seconds: int = 300,
+    namespace: str | None = None,
+    metric: str | None = None,
+    statistic: str = "Average",
+) -> DataFrame:
+    """Write the count, average and maximum per period of every series, or of those of one namespace or metric."""
+    points = read_metric_points(spark, metrics, statistic, namespace)
+    for column, wanted in (("namespace", namespace), ("metric_name", metric)):
+        if wanted:
+            points = points.where(F.col(column) == wanted)
+    return Output(output).table("statistics", period_statistics(points, run_time, lookback_minutes, period_seconds))
+
+
+def evaluate_alarm(
+    spark: SparkSession,
+    metrics: str,
+    output: str,
+    namespace: str,
+    metric: str,
+    statistic: str,
+    threshold: float,
+    period_seconds: int,
+    periods: int = Alarm.periods,
+    dimension: str = INSTANCE_DIMENSION,
+) -> DataFrame:
+    """Write the periods in which a metric's statistic has been above a threshold for so many periods running."""
+    watched = Metric(namespace, metric, dimension, key="dimension_value")
+    alarm = Alarm(watched, statistic.lower(), threshold, period_seconds, periods)
+    points = read_metric_points(spark, metrics, statistic.title(), namespace, dimension)
+    return Output(output).table("alarms", alarm.evaluate(points))
 
 
 def scan_idle_instances(
@@ -62,9 +123,24 @@ def scan_idle_instances(
     cpu_threshold: float = IdleRule.cpu_threshold,
 ) -> DataFrame:
     """Write a notice for every idle instance, and the list of those whose tag allows stopping them."""
-    inventory, points = read_instances(spark, instances), read_metric_points(spark, metrics)
+    inventory, points = read_instances(spark, instances), read_metric_points(spark, metrics, "Maximum")
     folder = Output(output)
     idle = IdleRule(window_minutes, cpu_threshold).idle_instances(inventory, points, run_time)
     notices = folder.table("idle_notices", idle)
     folder.table("stop_list", notices.where("action = 'stop'").select("instance_id", "region"))
     return notices
+
+
+def _export_peaks(figures: DataFrame, output: str) -> DataFrame:
+    peaks = checkpoint(figures)
+    printed = peaks.withColumns(
+        {name: F.format_string(f"%.{places}f", F.bround(name, places)) for name, places in PEAK_DECIMALS.items()}
+    )
+    without_memory = peaks.where("NOT reports_memory").select("uuid")
+    folder = Output(output)
+    concurrently(
+        peaks.sparkSession,
+        partial(folder.csv, "instance_peaks", printed, header=PEAK_HEADER),
+        partial(folder.notices, "without_memory_metrics", without_memory, "instance without memory metrics"),
+    )
+    return peaks.drop("reports_memory")

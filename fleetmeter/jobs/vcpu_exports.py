@@ -14,11 +14,11 @@ from fleetmeter.functions.machines import GCP_SHARED_CORE_VCPUS
 from fleetmeter.jobs.vendor_report import write_report
 from fleetmeter.plans import azure_usage, vcpu_files, vcpus
 from fleetmeter.plans.vendor_report import VendorReport
-from fleetmeter.sinks.output import Output, for_export
+from fleetmeter.sinks.output import Output
 from fleetmeter.sources.azure_sizes import read_size_entries
 from fleetmeter.sources.csv_files import CsvFiles, open_csv
 from fleetmeter.sources.tables import read_table
-from fleetmeter.workspace import Materialized, concurrently, materialize
+from fleetmeter.workspace import Materialized, checkpoint, concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ def ingest_azure_exports(spark: SparkSession, pattern: str, output: str, line_ta
     """Store the records of Azure cost export files as one table of common fields."""
     exports, folder = open_csv(spark, [pattern], line_table), Output(output)
     store = partial(folder.table, "azure_records", azure_usage.export_records(exports))
-    records, _ = concurrently(spark, store, partial(warn_of_skipped_files, exports, folder))
+    records, _ = concurrently(spark, store, partial(warn_of_skipped_files, azure_usage.skipped_files(exports), folder))
     return records
 
 
@@ -98,9 +98,9 @@ def run_multicloud_report(
     return _report(spark, folder, "report", AWS_FILE, GCP_FILE, AZURE_FILE).overview()
 
 
-def warn_of_skipped_files(exports: CsvFiles, folder: Output) -> None:
+def warn_of_skipped_files(skipped: DataFrame, folder: Output) -> None:
     """Write a notice for each Azure export file that has no date or no quantity column."""
-    folder.notices("skipped_azure_files", azure_usage.skipped_files(exports), "file skipped for missing columns")
+    folder.notices("skipped_azure_files", skipped, "file skipped for missing columns")
 
 
 def _write_aws(spark: SparkSession, source: str, folder: Output, run_date: date) -> DataFrame:
@@ -113,31 +113,28 @@ def _write_gcp(spark: SparkSession, source: str, folder: Output, run_date: date,
 
 
 def _write_long(table: DataFrame, folder: Output, name: str) -> DataFrame:
-    result = materialize(table)
-    folder.csv(name, for_export(result), vcpus.GROUP)
-    return result.frame
+    result = checkpoint(table)
+    folder.csv(name, result, vcpus.GROUP)
+    return result
 
 
 def _write_azure(totals: Materialized, folder: Output) -> DataFrame:
-    folder.csv(AZURE_FILE, azure_usage.azure_vcpu_table(for_export(totals)), vcpus.GROUP)
-    return azure_usage.azure_vcpu_table(totals.frame)
+    table = azure_usage.azure_vcpu_table(totals.frame)
+    folder.csv(AZURE_FILE, table, vcpus.GROUP)
+    return table
 
 
 def _azure_totals(exports: CsvFiles, sku_list: str | None, size_map: str | None, folder: Output) -> Materialized:
     """Aggregate the exports in one pass, and tell what became of their files and records."""
-    spark = exports.lines.sparkSession
-
-    def aggregate() -> Materialized:
-        sizes = azure_usage.size_lookup(read_size_entries(spark, sku_list, size_map))
-        return materialize(
-            azure_usage.usage_totals(azure_usage.resolve_usage(exports, sizes)),
-            scanned=F.expr("coalesce(sum(records), 0)"),
-            used=F.expr("coalesce(sum(if(outcome = 'used', records, 0)), 0)"),
-            no_vcpus=F.expr("coalesce(sum(if(outcome = 'no_vcpus', records, 0)), 0)"),
-            with_instances=F.count("vcpus"),
-        )
-
-    totals, _ = concurrently(spark, aggregate, partial(warn_of_skipped_files, exports, folder))
+    sizes = azure_usage.size_lookup(read_size_entries(exports.lines.sparkSession, sku_list, size_map))
+    totals = materialize(
+        azure_usage.usage_totals(exports, sizes),
+        scanned=F.expr("coalesce(sum(if(skipped IS NULL, records, 0)), 0)"),
+        used=F.expr("coalesce(sum(if(outcome = 'used', records, 0)), 0)"),
+        no_vcpus=F.expr("coalesce(sum(if(outcome = 'no_vcpus', records, 0)), 0)"),
+        with_instances=F.count("vcpus"),
+    )
+    warn_of_skipped_files(totals.frame.where("skipped IS NOT NULL").select("skipped.*"), folder)
     log.info("Azure records: %(scanned)d scanned, %(used)d used, %(no_vcpus)d without vCPUs", totals.measures)
     if totals.measures["used"] and not totals.measures["with_instances"]:
         log.warning("no usable Azure record has a resource id, so provisioned vCPUs are unknown")

@@ -6,14 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.periods import Months
+from fleetmeter.functions.periods import ALL_MONTHS, Months
 from fleetmeter.jobs.vcpu_exports import AWS_FILE
 from fleetmeter.plans import vcpus
 from fleetmeter.sinks.output import Output
-from fleetmeter.sinks.stored_table import StoredTable
+from fleetmeter.sinks.stored_table import Batch, StoredTable
 from fleetmeter.sources.tables import read_table
 
-_DELIVERIES = "first_delivery int, last_delivery int"
+# The first and the last refresh that touched a row, counted in the order in which they were applied.
+_REFRESHES = "first_refresh int, last_refresh int"
 _MACHINES = "year int, month int, region string, family string, resource_id string, vcpu_hours double, vcpus double"
 
 
@@ -26,30 +27,33 @@ class AwsVcpuStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         month = F.expr("year * 100 + month")
-        self.machines = StoredTable(spark, f"{folder}/machines", f"{_MACHINES}, {_DELIVERIES}", month)
-        self.groups = StoredTable(spark, f"{folder}/groups", f"{vcpus.LONG_SCHEMA}, {_DELIVERIES}", month)
-
-    def apply(self, line_items: DataFrame, delivery: int, run_date: date) -> None:
-        """Add the line items of a delivery. Deliveries are numbered upward, and each counts only once."""
-        seen = (F.expr("min(first_delivery) AS first_delivery"), F.expr("max(last_delivery) AS last_delivery"))
-        rows = vcpus.aws_usage_rows(line_items, Months.completed(run_date)).withColumns(
-            {"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)}
+        self.machines = StoredTable(spark, f"{folder}/machines", f"{_MACHINES}, {_REFRESHES}", month)
+        self.groups = StoredTable(spark, f"{folder}/groups", f"{vcpus.LONG_SCHEMA}, {_REFRESHES}", month)
+
+    def apply(self, line_items: DataFrame, delivery: int) -> None:
+        """Add a delivery's line items of all months. Deliveries may come in any order, and each number counts once."""
+        seen = (F.expr("min(first_refresh) AS first_refresh"), F.expr("max(last_refresh) AS last_refresh"))
+        refresh = F.lit(self.machines.version.number + 1)
+        rows = vcpus.aws_usage_rows(line_items, ALL_MONTHS).withColumns(
+            {"first_refresh": refresh, "last_refresh": refresh}
         )
-        self.machines.accumulate(rows, partial(vcpus.aws_machines, also=seen), delivery)
+        self.machines.accumulate(rows, partial(vcpus.aws_machines, also=seen), Batch(0, f"delivery-{delivery}"))
         months = self.machines.ahead_of(self.groups)
-        self.groups.replace(months, vcpus.aws_groups(self.machines.read(months), also=seen), delivery)
+        self.groups.replace(months, vcpus.aws_groups(self.machines.read(months), also=seen), self.machines.as_batch())
 
-    def read(self) -> DataFrame:
-        """The table, with what the latest delivery did to each group as `change_kind`."""
-        latest = self.groups.version.batch
-        change = F.when(F.col("first_delivery") == latest, "inserted").when(F.col("last_delivery") == latest, "updated")
-        return self.groups.read().select(*vcpus.LONG_COLUMNS, change.otherwise("unchanged").alias("change_kind"))
+    def read(self, run_date: date) -> DataFrame:
+        """The twelve completed months, with what the latest refresh did to each group as `change_kind`."""
+        latest, months = self.machines.version.number, Months.completed(run_date)
+        first, last = (start.year * 100 + start.month for start in (months.first, months.last))
+        change = F.when(F.col("first_refresh") == latest, "inserted").when(F.col("last_refresh") == latest, "updated")
+        groups = self.groups.read(range(first, last + 1))
+        return groups.select(*vcpus.LONG_COLUMNS, change.otherwise("unchanged").alias("change_kind"))
 
 
 def refresh_aws_vcpus(spark: SparkSession, source: str, output: str, delivery: int, run_date: date) -> DataFrame:
     """Merge one numbered delivery of line items into the stored EC2 vCPU table, and export the table."""
     store = AwsVcpuStore(spark, output)
-    store.apply(read_table(spark, source, "aws_usage"), delivery, run_date)
-    table = store.read()
+    store.apply(read_table(spark, source, "aws_usage"), delivery)
+    table = store.read(run_date)
     Output(output).csv(AWS_FILE, table.select(*vcpus.LONG_COLUMNS), vcpus.GROUP)
     return table

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +11,9 @@ from fleetmeter.errors import NoUsableRecordsError
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.plans import vcpu_files
 from fleetmeter.plans.vendor_report import BY_ACCOUNT, BY_REGION, VendorReport
-from fleetmeter.sinks.output import LOGGED_NOTICES, Output, for_export
+from fleetmeter.sinks.output import LOGGED_NOTICES, Output
 from fleetmeter.sources.csv_files import CsvFiles, open_csv
-from fleetmeter.workspace import concurrently
+from fleetmeter.workspace import concurrently, working_table
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +40,9 @@ def load_vcpu_files(
 
 def store_vcpu_records(files: CsvFiles, folder: Output) -> DataFrame:
     """The work of `load_vcpu_files`, on files that are open already."""
-    store = partial(folder.table, "vcpu_records", vcpu_files.load_records(files))
-    records, _ = concurrently(files.lines.sparkSession, store, partial(_set_aside, files, folder))
+    judged = _judged(files)
+    store = partial(folder.table, "vcpu_records", vcpu_files.load_records(judged))
+    records, _ = concurrently(judged.sparkSession, store, partial(_set_aside, judged, folder))
     return records
 
 
@@ -50,13 +50,15 @@ def build_vendor_report(
     spark: SparkSession, patterns: Sequence[str], output: str, line_table: str | None = None
 ) -> DataFrame:
     """Build the five report tables from long vCPU files, and summarise the run."""
-    files, folder = open_csv(spark, patterns, line_table), Output(output)
-    report = VendorReport.of(vcpu_files.load_records(files))
+    judged, folder = _judged(open_csv(spark, patterns, line_table)), Output(output)
+    report = VendorReport.of(vcpu_files.load_records(judged))
     if not report.sums.rows:
-        refused = vcpu_files.refused_files(files).take(LOGGED_NOTICES)
-        reasons = "".join(f"; {path} lacks {columns}" for path, columns in refused)
-        raise NoUsableRecordsError(f"no usable record in {', '.join(patterns)}{reasons}")
-    sheet_rows, _ = concurrently(spark, partial(write_report, report, folder), partial(_set_aside, files, folder))
+        refused = vcpu_files.refused_files(judged)
+        reasons = "".join(f"; {path} lacks {columns}" for path, columns in refused.take(LOGGED_NOTICES))
+        raise NoUsableRecordsError(
+            f"no usable record in {', '.join(patterns)}; files refused: {refused.count()}{reasons}"
+        )
+    sheet_rows, _ = concurrently(spark, partial(write_report, report, folder), partial(_set_aside, judged, folder))
     sheets = F.map_from_arrays(F.lit(list(sheet_rows)), F.lit(list(sheet_rows.values())).cast("array<bigint>"))
     return report.coverage().select(F.explode(sheets).alias("sheet", "sheet_rows"), "*")
 
@@ -64,16 +66,20 @@ def build_vendor_report(
 def write_report(report: VendorReport, folder: Output) -> dict[str, int]:
     """Write the five tables and their legend, and return each table's number of rows."""
     spark = report.sums.frame.sparkSession
-    tables = VendorReport(replace(report.sums, frame=for_export(report.sums)))
     month = F.month(F.to_date("month", "MMM"))
     sheets = {
-        "Account-Monthly": (tables.monthly(BY_ACCOUNT), [*BY_ACCOUNT, "year", month]),
-        "Region-Monthly": (tables.monthly(BY_REGION), [*BY_REGION, "year", month]),
-        "Account-Quarterly": (tables.quarterly(BY_ACCOUNT), [*BY_ACCOUNT, "year", "quarter"]),
-        "Region-Quarterly": (tables.quarterly(BY_REGION), [*BY_REGION, "year", "quarter"]),
-        "Family-Detail": (tables.family_detail(), [*BY_REGION, "year", month, "arch", "family"]),
+        "Account-Monthly": (report.monthly(BY_ACCOUNT), [*BY_ACCOUNT, "year", month]),
+        "Region-Monthly": (report.monthly(BY_REGION), [*BY_REGION, "year", month]),
+        "Account-Quarterly": (report.quarterly(BY_ACCOUNT), [*BY_ACCOUNT, "year", "quarter"]),
+        "Region-Quarterly": (report.quarterly(BY_REGION), [*BY_REGION, "year", "quarter"]),
+        "Family-Detail": (report.family_detail(), [*BY_REGION, "year", month, "arch", "family"]),
     }
-    counts = concurrently(spark, *(partial(folder.csv, name, *sheet) for name, sheet in sheets.items()))
+
+    def write(name: str, table: DataFrame, order: list) -> int:
+        folder.csv(name, table, order)
+        return folder.read_csv(spark, [name], table.schema.toDDL()).count()
+
+    counts = concurrently(spark, *(partial(write, name, *sheet) for name, sheet in sheets.items()))
     basis = "the provisioned vCPUs" if report.has_vcpus else "the vCPU-hours"
     FileSystem(spark).write_text(folder.claim(spark, "About.txt"), LEGEND.format(basis=basis))
     if log.isEnabledFor(logging.INFO):
@@ -81,9 +87,14 @@ def write_report(report: VendorReport, folder: Output) -> dict[str, int]:
     return dict(zip(sheets, counts))
 
 
-def _set_aside(files: CsvFiles, folder: Output) -> None:
+def _judged(files: CsvFiles) -> DataFrame:
+    """Parse each line once, for the records that are loaded as well as for what is set aside."""
+    return working_table(vcpu_files.judge_lines(files), "vcpu-lines")
+
+
+def _set_aside(judged: DataFrame, folder: Output) -> None:
     concurrently(
-        files.lines.sparkSession,
-        partial(folder.notices, "refused_files", vcpu_files.refused_files(files), "file refused for missing columns"),
-        partial(folder.notices, "rejected_records", vcpu_files.rejected_records(files), "bad year or month"),
+        judged.sparkSession,
+        partial(folder.notices, "refused_files", vcpu_files.refused_files(judged), "file refused for missing columns"),
+        partial(folder.notices, "rejected_records", vcpu_files.rejected_records(judged), "bad year or month"),
     )

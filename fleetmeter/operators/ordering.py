@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetmeter.operators.lookup import Lookup
 from fleetmeter.workspace import checkpoint
 
 
@@ -37,6 +38,16 @@ def total_before(frame: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return sliced.join(bases, "_piece").select(*frame.columns, total.alias(name))
 
 
+def exact_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The `median` of each group that has a non-null `value`; for an even count, the mean of the middle two."""
+    counted = checkpoint(frame.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_rows")))
+    group = F.struct(*keys).alias("_group")
+    sizes = counted.groupBy(group).agg(F.sum("_rows").alias("_size"))
+    ranked = total_before(counted, keys, [value], "_rows", "_below").select("*", group)
+    middle = Lookup.measure(sizes).attach(ranked, ["_group"]).where("_size BETWEEN 2 * _below AND 2 * (_below + _rows)")
+    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+
+
 def value_changes(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, previous: str
 ) -> DataFrame:

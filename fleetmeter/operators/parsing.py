@@ -1,6 +1,5 @@
 """Turning a text column into fields, with each text parsed exactly once."""
 
-import math
 import re
 from collections.abc import Mapping
 
@@ -12,25 +11,6 @@ from fleetmeter.functions.text import BLANK, LINE_START
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "suspect"}
 
-# Spark makes no scan split smaller than the first size. The second is enough to keep a parsing task busy.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-PARSE_TASK_BYTES = 2**17
-
-
-def spread(frame: DataFrame, least_bytes: int = 2 * 2**20) -> DataFrame:
-    """Deal out the rows of a table that is too small for its scan to occupy half of the cores.
-
-    Parsing costs far more than reading, so from `least_bytes` on the shuffle pays off. Large tables,
-    and frames of unknown size, are left as they are.
-    """
-    if frame.isStreaming:
-        return frame
-    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if least_bytes <= size < SMALLEST_SPLIT_BYTES * cores / 2:
-        return frame.repartition(min(cores, math.ceil(size / PARSE_TASK_BYTES)))
-    return frame
-
 
 def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for expressions that are too costly to repeat.
@@ -44,14 +24,16 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 def with_json_object(frame: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add the struct `name` with the `schema` fields of a JSON object; null for any other text."""
-    # Spark stops reading after the first value and would accept whatever trails it. Inside an
-    # envelope, the closing field is only reached if the text is exactly one value.
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"content struct<{schema}>, complete boolean, suspect string", _STRICT_JSON)
+    # Spark stops reading after the first value and would accept whatever trails it. Inside an object, only a
+    # comma or a brace may follow the value, and in an array of one only a bracket; so in both, nothing may.
+    in_object = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
+    in_array = F.concat(F.lit("["), text, F.lit("]"))
+    parsed = F.from_json(in_object, f"content struct<{schema}>, complete boolean, suspect string", _STRICT_JSON)
     # The parser reads on after a field of the wrong type, which is wanted, but also after some syntax
     # errors. The few texts that it stumbled over get a second opinion.
     valid = f"{name}.complete AND ({name}.suspect IS NULL OR try_parse_json({name}.suspect) IS NOT NULL)"
-    return evaluate_once(frame, **{name: parsed}).withColumn(name, F.expr(f"if({valid}, {name}.content, NULL)"))
+    checked = evaluate_once(frame, **{name: F.when(F.json_array_length(in_array) == 1, parsed)})
+    return checked.withColumn(name, F.expr(f"if({valid}, {name}.content, NULL)"))
 
 
 def with_report_fields(

@@ -1,14 +1,17 @@
 """Alarms that fire when a metric stays above a threshold for several periods in a row."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetmeter.errors import JobError
 from fleetmeter.functions.periods import period_number, period_time
 from fleetmeter.operators.streaks import ends_streak, streak_id
-from fleetmeter.plans.metrics import MEMORY_USE, TERMINATING_CAPACITY, Metric
+from fleetmeter.plans.metrics import MEMORY_USE, SERIES, TERMINATING_CAPACITY, Metric
 
 _STATISTICS = {"average": "total / samples", "maximum": "highest"}
 
@@ -23,6 +26,12 @@ class Alarm:
     period_seconds: int
     periods: int = 2
 
+    def __post_init__(self):
+        if self.statistic not in _STATISTICS:
+            raise JobError(f"an alarm watches the {' or the '.join(_STATISTICS)}, not the {self.statistic}")
+        if self.period_seconds < 1 or self.periods < 1:
+            raise JobError("an alarm needs at least one period of at least a second")
+
     def sample_totals(self, points: DataFrame) -> DataFrame:
         """Every sample, in the shape of its period's totals."""
         samples = self.metric.samples(points).withColumn("period", period_number(F.col("ts"), self.period_seconds))
@@ -89,3 +98,18 @@ class Alarm:
 
 HIGH_MEMORY = Alarm(MEMORY_USE, "average", threshold=80, period_seconds=300)
 LOSING_CAPACITY = Alarm(TERMINATING_CAPACITY, "maximum", threshold=0, period_seconds=60)
+
+
+def mark_alarms(datapoints: DataFrame, alarms: Sequence[Alarm]) -> DataFrame:
+    """Every datapoint, and whether one of the alarms on its series and statistic is on in its period."""
+
+    def alarming(alarm: Alarm) -> DataFrame:
+        metric, statistic = alarm.metric, alarm.statistic.title()
+        periods = alarm.evaluate(datapoints.where(F.col("statistic") == statistic))
+        names = map(F.lit, (metric.namespace, metric.name, metric.dimension))
+        return periods.select(*names, metric.key, "period_start", F.lit(statistic), F.lit(True))
+
+    key = [*SERIES, "period_start", "statistic"]
+    on = reduce(lambda some, more: some.union(more), map(alarming, alarms)).toDF(*key, "in_alarm").distinct()
+    marked = datapoints.withColumnRenamed("ts", "period_start").join(on, key, "left")
+    return marked.selectExpr(*key, "metric_value", "in_alarm IS TRUE AS in_alarm")

@@ -13,7 +13,7 @@ from fleetmeter.functions.text import integer, non_empty, number, or_default, tr
 from fleetmeter.operators.lookup import Lookup
 from fleetmeter.operators.parsing import evaluate_once, with_json_object
 from fleetmeter.plans.vcpus import GROUP
-from fleetmeter.sources.csv_files import CsvFiles
+from fleetmeter.sources.csv_files import CsvFiles, absent_columns
 
 # The headers under which the legacy and FOCUS layouts give each field, best first. Case is ignored.
 HEADERS = {
@@ -28,12 +28,14 @@ HEADERS = {
     "resource_id": ("ResourceId", "InstanceId"),
 }
 REQUIRED = ("usage_date", "quantity")
+PRICING_HEADERS = {"pricing": ("PricingModel",)}
 
 # The spellings under which a record's JSON details give the VM's size and vCPUs, best first.
 SIZE_FIELDS = ("ServiceType", "serviceType")
 VCPU_FIELDS = ("VCPUs", "vCPUs", "vCpus")
 
 _FILE_IS_READABLE = " AND ".join(f"{field} IS NOT NULL" for field in REQUIRED)
+_IS_VM = "coalesce(contains(lower(category), 'virtual machines'), contains(lower(service), 'compute'), true)"
 _USAGE_FIELDS = ("category", "service", "region", "info", "resource_id")
 
 
@@ -68,19 +70,23 @@ def resolve_usage(exports: CsvFiles, sizes: DataFrame) -> DataFrame:
 
     The other outcomes are, in order of precedence, `not_vm`, `bad_date`, `no_quantity` and `no_vcpus`.
     """
-    resolved = _with_outcome(export_records(exports, _USAGE_FIELDS), sizes)
-    figures = ("year", "month", "hours", "size", "vcpus", "region", "resource_id")
-    if_used = (f"if(outcome = 'used', {name}, NULL) AS {name}" for name in figures)
-    return resolved.selectExpr("file_path", "line_no", "outcome", *if_used)
+    return _figures_if_used(_with_outcome(export_records(exports, _USAGE_FIELDS), sizes))
 
 
-def usage_totals(resolved: DataFrame) -> DataFrame:
+def usage_totals(exports: CsvFiles, sizes: DataFrame) -> DataFrame:
     """The groups of the long table, and a row for each other outcome, all with their number of `records`.
 
-    An instance counts with the vCPUs of its last record, by file and then line.
+    An instance counts with the vCPUs of its last record, by file and then line. Each file that cannot be
+    used has a row without outcome, in which `skipped` holds its `file_path` and `missing_columns`.
     """
+    notice = F.struct("file_path", absent_columns(REQUIRED).alias("missing_columns"))
+    lines = _export_lines(exports, _USAGE_FIELDS).withColumn("skipped", F.when(~F.expr(_FILE_IS_READABLE), notice))
+    judged = _with_outcome(lines.where("is_record OR skipped IS NOT NULL"), sizes)
+    resolved = _figures_if_used(judged.withColumn("outcome", F.expr("if(skipped IS NULL, outcome, NULL)")), "skipped")
+
     # Hash aggregation on the raw fields shrinks the records before anything is classified or sorted.
-    runs = resolved.groupBy("outcome", "year", "month", "region", "size", "resource_id", "vcpus", "file_path").agg(
+    fate = ("outcome", "skipped")
+    runs = resolved.groupBy(*fate, "year", "month", "region", "size", "resource_id", "vcpus", "file_path").agg(
         F.expr("sum(hours * vcpus) AS vcpu_hours"), F.expr("max(line_no) AS last_line"), F.expr("count(*) AS records")
     )
     classified = runs.withColumns(
@@ -92,10 +98,10 @@ def usage_totals(resolved: DataFrame) -> DataFrame:
         }
     )
     sums = (F.expr("sum(vcpu_hours) AS vcpu_hours"), F.expr("sum(records) AS records"))
-    machines = classified.groupBy("outcome", *GROUP, "instance").agg(
+    machines = classified.groupBy(*fate, *GROUP, "instance").agg(
         *sums, F.expr("max_by(vcpus, struct(file_path, last_line)) AS vcpus")
     )
-    return machines.groupBy("outcome", *GROUP).agg(
+    return machines.groupBy(*fate, *GROUP).agg(
         *sums, F.expr("try_sum(if(instance IS NULL, NULL, vcpus)) AS vcpus")
     )
 
@@ -133,11 +139,25 @@ def series_trend(exports: CsvFiles, run_date: date) -> DataFrame:
     return usage.groupBy("year", "month", series).agg(F.expr("sum(hours) AS hours")).where("hours IS NOT NULL")
 
 
+def last_months_vms(exports: CsvFiles, run_date: date) -> DataFrame:
+    """Last month's records of VMs, as opposed to their licences, with `hours`, `size` and the stated `pricing`."""
+    records = export_records(exports, (*_USAGE_FIELDS, "pricing"))
+    machines = records.where(f"{_IS_VM} AND coalesce(lower(category) = 'virtual machines', true)")
+    in_month = Months.completed(run_date, 1).hold_month(F.col("year"), F.col("month"))
+    return _with_size_and_vcpus(_with_month_and_hours(machines).where(in_month), F.col("info"))
+
+
 def _export_lines(exports: CsvFiles, fields: Sequence[str]) -> DataFrame:
-    wanted = {field: names for field, names in HEADERS.items() if field in (*REQUIRED, *fields)}
+    wanted = {field: names for field, names in (HEADERS | PRICING_HEADERS).items() if field in (*REQUIRED, *fields)}
     return exports.fields(wanted, ignore_case=True)
 
 
+def _figures_if_used(records: DataFrame, *others: str) -> DataFrame:
+    figures = ("year", "month", "hours", "size", "vcpus", "region", "resource_id")
+    if_used = (f"if(outcome = 'used', {name}, NULL) AS {name}" for name in figures)
+    return records.selectExpr("file_path", "line_no", "outcome", *if_used, *others)
+
+
 def _with_month_and_hours(records: DataFrame) -> DataFrame:
     dated = evaluate_once(records, usage_date=leading_date(F.col("usage_date")))
     year, month = year_and_month(F.col("usage_date"))
@@ -150,9 +170,8 @@ def _metered_vms(exports: CsvFiles, months: Months, fields: Sequence[str]) -> Da
 
 
 def _with_outcome(records: DataFrame, sizes: DataFrame) -> DataFrame:
-    rejection = F.expr("""
-        CASE WHEN NOT coalesce(contains(lower(category), 'virtual machines'), contains(lower(service), 'compute'))
-                 THEN 'not_vm'
+    rejection = F.expr(f"""
+        CASE WHEN NOT {_IS_VM} THEN 'not_vm'
              WHEN year IS NULL THEN 'bad_date'
              WHEN hours IS NULL OR hours <= 0 THEN 'no_quantity'
         END""")
@@ -175,7 +194,9 @@ def _with_size_and_vcpus(records: DataFrame, info: Column) -> DataFrame:
     counts = [f"count_{at}" for at in range(len(VCPU_FIELDS))]
     by_position = F.col("details").cast(f"struct<{', '.join(f'{name}: variant' for name in sizes + counts)}>")
     renamed = parsed.withColumn("details", by_position)
-    stated = evaluate_once(renamed, size=_first_given(sizes), vcpus=_first_given(counts))
+    # A zero under the last spelling stands, and so keeps the size from being looked up.
+    last_count = F.col("details")[counts[-1]]
+    stated = evaluate_once(renamed, size=_first_given(sizes), vcpus=F.coalesce(_first_given(counts), last_count))
 
     text = F.col("vcpus").cast("string")
     truncated = F.when(F.schema_of_variant("vcpus") != "STRING", truncated_number(text))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.periods import HALF_HOUR, as_utc, iso_time, period_start
 from fleetmeter.functions.text import integer
-from fleetmeter.operators.parsing import spread, with_json_object
+from fleetmeter.operators.parsing import with_json_object
 from fleetmeter.sources.documents import mentioning, parse_documents
 
 # The provider's codes for a lack of capacity, and the instance families that are watched for it.
@@ -29,6 +29,11 @@ def mentions_capacity_error() -> Column:
     return F.col("message").contains(CAPACITY_ERROR)
 
 
+def mark_capacity_errors(logs: DataFrame) -> DataFrame:
+    """Add `capacity_error`: whether the row's message mentions the error."""
+    return logs.withColumn("capacity_error", F.coalesce(mentions_capacity_error(), F.lit(False)))
+
+
 def launch_failures(logs: DataFrame, families: Sequence[str] = TRACKED_FAMILIES) -> DataFrame:
     """Launch events that mention the error and a family. It searches text, so cut-off events count too."""
     message = F.col("message")
@@ -102,7 +107,7 @@ def errors_by_source(logs: DataFrame) -> DataFrame:
 
 def launch_attempts(logs: DataFrame) -> DataFrame:
     """Each launch request once, however often it was delivered, and whether it `failed` for capacity."""
-    events = with_json_object(spread(logs).where(_LAUNCH), "event", F.col("message"), _LAUNCH_FIELDS)
+    events = with_json_object(logs.where(_LAUNCH), "event", F.col("message"), _LAUNCH_FIELDS)
     attempts = events.selectExpr(
         "event_id",
         "event_time",

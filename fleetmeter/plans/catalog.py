@@ -5,7 +5,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.errors import JobError
 from fleetmeter.sources.csv_files import CsvFiles
 
 PERIOD = ("year", "month")
@@ -14,9 +13,6 @@ PROFILE_SCHEMA = (
     "column_name string, files bigint, records bigint, filled bigint, first_period string, last_period string"
 )
 
-# More distinct header names than this means that some files have no header line.
-MOST_COLUMNS = 10_000
-
 _PERIOD_IN_PATH = "/year=([0-9]{4})/month=([0-9]{2})/"
 
 
@@ -37,22 +33,21 @@ def billing_periods(line_items: DataFrame) -> DataFrame:
     )
 
 
-def header_columns(reports: CsvFiles) -> DataFrame:
-    """Every header name, with the number of files that have it and their first and last period."""
-    named = _with_period(reports.headers.frame).selectExpr(
-        "explode(array_distinct(names)) AS column_name", "concat(year, '-', month) AS period"
-    )
-    return named.groupBy("column_name").agg(
-        F.expr("count(*) AS files"), F.expr("min(period) AS first_period"), F.expr("max(period) AS last_period")
+def profile_columns(reports: CsvFiles) -> DataFrame:
+    """Every header name with the files and records that have it, how many fill it, and its first and last period."""
+    counts = _with_period(reports.column_counts()).withColumn("period", F.concat_ws("-", *PERIOD))
+    return counts.groupBy("column_name").agg(
+        F.expr("count(*) AS files"),
+        F.expr("sum(records) AS records"),
+        F.expr("sum(filled) AS filled"),
+        F.expr("min(period) AS first_period"),
+        F.expr("max(period) AS last_period"),
     )
 
 
-def merged_schema(columns: DataFrame) -> dict[str, str]:
+def merged_schema(profile: DataFrame) -> dict[str, str]:
     """The header name behind each column of the merged table."""
-    names = sorted(row.column_name for row in columns.take(MOST_COLUMNS + 1))
-    if len(names) > MOST_COLUMNS:
-        raise JobError(f"the reports have more than {MOST_COLUMNS} different columns; do all of them have a header?")
-    return _distinct_column_names(names)
+    return _distinct_column_names(sorted(name for (name,) in profile.select("column_name").collect()))
 
 
 def merged_records(reports: CsvFiles, schema: Mapping[str, str]) -> DataFrame:
@@ -62,18 +57,6 @@ def merged_records(reports: CsvFiles, schema: Mapping[str, str]) -> DataFrame:
     return _with_period(reports.records(slots)).select(*slots, *PERIOD).toDF(*schema, *PERIOD)
 
 
-def profile_columns(merged: DataFrame, schema: Mapping[str, str], columns: DataFrame) -> DataFrame:
-    """Add to `header_columns` how many records have each column, and how many of them fill it."""
-    slots = [f"column_{at}" for at in range(len(schema))]
-    counts = ", ".join(f"named_struct('records', count({slot}), 'filled', count_if({slot} != ''))" for slot in slots)
-    totals = merged.toDF(*slots, *PERIOD).agg(F.expr(f"array({counts}) AS counts"))
-    by_name = F.map_from_arrays(F.lit(list(schema.values())), "counts")
-    filled = totals.select(F.explode(by_name).alias("column_name", "counts"))
-    return columns.join(filled, "column_name").select(
-        "column_name", "files", "counts.records", "counts.filled", "first_period", "last_period"
-    )
-
-
 def _with_period(frame: DataFrame) -> DataFrame:
     return frame.withColumns(
         {name: F.regexp_extract("file_path", _PERIOD_IN_PATH, group) for group, name in enumerate(PERIOD, 1)}

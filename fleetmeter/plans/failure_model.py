@@ -1,16 +1,16 @@
 """How likely a launch is to fail for lack of capacity, learned from earlier launches."""
 
-import json
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.periods import as_utc
 from fleetmeter.plans.capacity import PLACEMENT
-from fleetmeter.workspace import Materialized, materialize
+from fleetmeter.workspace import Materialized, checkpoint, materialize
 
 # Coarse traits beside fine ones let the model rate types and zones that it has rarely or never seen.
 _TRAITS = {
@@ -30,7 +30,7 @@ LEAST_RISK = 1e-6
 
 def score_attempts(attempts: DataFrame, train_until: datetime) -> DataFrame:
     """Fit a logistic regression on the attempts before `train_until` and give each later one its `risk`."""
-    attempts = materialize(attempts).frame
+    attempts = checkpoint(attempts)
     is_past = F.col("event_time") < as_utc(train_until)
     # The fit iterates over weighted placements, whose number does not grow with the number of attempts.
     cells = attempts.where(is_past).groupBy(*PLACEMENT, "failed").agg(F.expr("count(*) AS weight"))
@@ -51,20 +51,7 @@ def _with_risk(attempts: DataFrame, history: Materialized) -> DataFrame:
         weightCol="weight", regParam=1 / (PRIOR_VARIANCE * seen), standardization=False, tol=1e-4
     )
     model = regression.fit(_with_features(history.frame).withColumn("label", F.expr("double(failed)")))
-    return _with_features(attempts).withColumn("risk", _probability(model, F.col("features")))
-
-
-def _probability(model: LogisticRegressionModel, features: Column) -> Column:
-    """The model's prediction as a plain expression.
-
-    `model.transform` would ship the training summary to the executors, and with it the session, which
-    Spark cannot serialise once it has observed a query.
-    """
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    sparse = F.unwrap_udt(features)
-    terms = F.zip_with(sparse["indices"], sparse["values"], lambda index, value: F.get(weights, index) * value)
-    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
-    return 1 / (1 + F.exp(-log_odds))
+    return model.transform(_with_features(attempts)).withColumn("risk", vector_to_array(F.col("probability"))[1])
 
 
 def _with_features(placements: DataFrame) -> DataFrame:

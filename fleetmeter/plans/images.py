@@ -16,17 +16,27 @@ NO_TYPE_PASSED = "No AMD instances compatible (marketplace restrictions)"
 COMPATIBLE_COLUMNS = ("image_id", "region", "architecture", "platform", "owner_alias", "image_name", "compatible_types")
 INCOMPATIBLE_COLUMNS = ("image_id", "region", "platform", "owner_alias", "image_name", "error_message")
 
+_PASSING_TYPES = f"""
+    filter(dry_runs, run ->
+        run.instance_type IS NOT NULL AND (run.exit_code = 0 OR contains(run.reply, '{DRY_RUN_PASSED}'))
+    ).instance_type"""
+
+
+def lookup_outcomes(probes: DataFrame) -> DataFrame:
+    """Every lookup with its details, its number of trial launches, and the types that passed in the order tried."""
+    return probes.selectExpr(
+        *("image_id", "region_ord", "region", "architecture", "state", "platform", "owner_alias", "image_name"),
+        "coalesce(array_size(dry_runs), 0L) AS dry_run_count",
+        f"array_join(nullif({_PASSING_TYPES}, array()), ';') AS passed_types",
+    )
+
 
 def judge_images(probes: DataFrame) -> DataFrame:
     """One row per image, from the first region that offers it. `error_message` is null if it is compatible."""
-    passing = F.expr(f"""
-        filter(dry_runs, run ->
-            run.instance_type IS NOT NULL AND (run.exit_code = 0 OR contains(run.reply, '{DRY_RUN_PASSED}'))
-        ).instance_type""")
     first_available = F.expr("""
         min_by(struct(region, architecture, platform, owner_alias, image_name, passing),
                if(state = 'available', region_ord, NULL)) AS probe""")
-    chosen = probes.withColumn("passing", passing).groupBy("image_id").agg(first_available)
+    chosen = probes.withColumn("passing", F.expr(_PASSING_TYPES)).groupBy("image_id").agg(first_available)
     details = ("platform", "owner_alias", "image_name")
     return chosen.selectExpr(
         "image_id",

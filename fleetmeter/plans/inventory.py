@@ -54,6 +54,18 @@ def search_instances(instances: DataFrame, searches: Mapping[str, Search]) -> Da
     )
 
 
+def host_reuse(instances: DataFrame, instance_types: Sequence[str], name_pattern: str) -> DataFrame:
+    """For each type, the first pending or running host of a matching name, or that one must be launched."""
+    named = instances.where(F.col("instance_type").isin(*instance_types))
+    candidates = with_region_and_name(named).where(Search(None, name_pattern, ["pending", "running"]).finds())
+    hosts = candidates.select("instance_type", F.struct("instance_id", "state", "name").alias("host"))
+    wanted = instances.sparkSession.range(1).select(F.explode(F.lit(list(instance_types))).alias("instance_type"))
+    chosen = hosts.unionByName(wanted, allowMissingColumns=True).groupBy("instance_type")
+    return chosen.agg(F.expr("count(host) AS candidates"), F.expr("min(host) AS host")).selectExpr(
+        "instance_type", "if(candidates > 0, 'reuse', 'launch') AS action", "candidates", "host.*"
+    )
+
+
 def tag_findings(instances: DataFrame) -> DataFrame:
     """The instances without an AutoStop tag, and those with no tag besides their name."""
     keys = tag_keys(F.col("tags"))

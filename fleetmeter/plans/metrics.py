@@ -10,6 +10,7 @@ from fleetmeter.functions.periods import as_utc, period_start
 from fleetmeter.operators.lookup import Lookup
 
 INSTANCE_DIMENSION = "InstanceId"
+SERIES = ("namespace", "metric_name", "dimension_name", "dimension_value")
 
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2_000
@@ -49,9 +50,8 @@ def period_statistics(
     """The count, average and maximum of every series in each period before the run time."""
     ts, end = F.col("ts"), as_utc(run_time)
     recent = points.where((ts >= end - timedelta(minutes=lookback_minutes)) & (ts < end))
-    series = ("namespace", "metric_name", "dimension_name", "dimension_value")
     periods = recent.where("metric_value IS NOT NULL").groupBy(
-        *series, period_start(ts, period_seconds).alias("period_start")
+        *SERIES, period_start(ts, period_seconds).alias("period_start")
     )
     return periods.agg(
         F.expr("count(*) AS samples"), F.expr("avg(metric_value) AS average"), F.expr("max(metric_value) AS maximum")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.pairs import tag_keys
 from fleetmeter.functions.text import LINE_START, lines
-from fleetmeter.operators.parsing import evaluate_once, spread
+from fleetmeter.operators.parsing import evaluate_once
 
 BENCHMARK_PODS = "sysbench"
 
@@ -140,13 +140,33 @@ def compare_policies(nodes: DataFrame, name_contains: str = BENCHMARK_PODS) -> D
     return counts.withColumn("crossing_share", F.expr("try_divide(crossing_pods, pinned_pods)"))
 
 
+def inspection_summary(nodes: DataFrame, name_contains: str = BENCHMARK_PODS) -> DataFrame:
+    """For every node, control nodes too, what its inspection holds and how its pods are placed."""
+    placed = _pinned(nodes, name_contains).selectExpr(
+        "node_name",
+        "array_size(pods) AS placed_pods",
+        "array_size(pinned) AS pinned_pods",
+        "array_size(filter(pinned, pod -> size(pod.caches) > 1)) AS crossing_pods",
+    )
+    held = nodes.selectExpr(
+        "node_name",
+        "cgroup_text IS NOT NULL AS inspected",
+        "array_size(array_except(labels.key, array(NULL))) AS label_count",
+        "array_size(pods) AS pod_count",
+        "array_size(array_except(cpu_l3.cpu, array(NULL))) AS mapped_cpus",
+        "array_size(array_except(cpu_l3.l3_id, array(NULL))) AS caches",
+    )
+    joined = held.join(placed, "node_name", "left")
+    return joined.withColumns({name: F.expr(f"coalesce({name}, 0L)") for name in joined.columns[2:]})
+
+
 def _placed(nodes: DataFrame, name_contains: str) -> DataFrame:
     """Workers with their `shared_pool`, and as `pods` the wanted ones that have a cgroup."""
     text = F.col("cgroup_text")
     pool_line = rf"{LINE_START}{re.escape(SHARED_POOL_PATH)}(?::(.*?))?(?:\r?\n|\z)"
     wanted = F.filter("pods", lambda pod: pod["pod_name"].contains(name_contains))
     read = evaluate_once(
-        workers(spread(nodes)).withColumns({"pods": wanted, "lines": lines(text)}),
+        workers(nodes).withColumns({"pods": wanted, "lines": lines(text)}),
         entries=F.expr(f"sort_array({_POD_ENTRIES} || {_CGROUP_ENTRIES})"),
         shared_pool=F.replace(F.regexp_extract(text, pool_line, 1), F.lit(" ")),
     )

@@ -1,7 +1,7 @@
 """VM portfolios: how many machines of each size ran in each region, for how long, at which pricing.
 
-Every portfolio has the columns cloud, region, size, quantity, total_hours and pricing_model. AWS meters
-the hours; for the other sources each machine is assumed to run for the whole month.
+Every portfolio has the columns cloud, region, size, quantity, total_hours and pricing_model. The AWS and Azure
+bills meter the hours; for the other sources each machine is assumed to run for the whole month.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.machines import aws_region
 from fleetmeter.functions.periods import Months
-from fleetmeter.functions.text import last_segment, number
+from fleetmeter.functions.text import last_segment, non_empty, number, trimmed
+from fleetmeter.plans.azure_usage import last_months_vms
 from fleetmeter.plans.billing import INSTANCE_USAGE, compute_engine_charges, ec2_charges, is_instance_charge
 from fleetmeter.sources.csv_files import CsvFiles
 from fleetmeter.sources.documents import parse_documents
@@ -106,6 +107,19 @@ def azure_portfolio(
     return _estimated(vms, "Azure", F.count("*"), hours_per_month)
 
 
+def azure_billed_portfolio(exports: CsvFiles, run_date: date) -> DataFrame:
+    """The VMs and hours that Azure's exports bill for last month. A resized VM counts under each size."""
+    pricing = F.lower(trimmed(F.col("pricing")))
+    usage = last_months_vms(exports, run_date).fillna("", ["region", "size"]).withColumns(
+        {
+            "region": trimmed(F.col("region")),
+            "resource_id": non_empty(F.lower(trimmed(F.col("resource_id")))),
+            "pricing_model": F.when(pricing == "reservation", RESERVED).otherwise(_spot_if(pricing == "spot")),
+        }
+    )
+    return _in_template_order(usage.groupBy(*GROUP).agg(*_instances_and_hours()), "Azure")
+
+
 def first_page(portfolio: Materialized, page_size: int = PAGE_SIZE) -> DataFrame:
     """The first groups by size, numbered, each saying how many there are in all."""
     page = portfolio.frame.orderBy(*BY_SIZE).limit(page_size)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.text import DECIMAL, words
-from fleetmeter.operators.parsing import evaluate_once, spread
+from fleetmeter.functions.periods import iso_time
+from fleetmeter.functions.text import DECIMAL, integer, words
+from fleetmeter.operators.parsing import evaluate_once
 
 # The fields of a probe line, in their order.
 FIELDS = ("avg_mhz", "busy_pct", "busy_mhz", "poll_pct", "c1_pct", "c2_pct")
@@ -31,13 +32,41 @@ LOAD_STEPS = 10
 _SAMPLE_LINE = rf"\A(?=[0-9])(?:{DECIMAL}(?:\s++|\z)){{{len(FIELDS)}}}"
 
 
+def parse_probe_text(text: DataFrame) -> DataFrame:
+    """Split each `value` into the instance, ISO 8601 time, load processes, full load and probe line that tabs join.
+
+    A line is `complete` if it has all five; the probe line keeps any further tabs.
+    """
+    instance, time, hogs, max_cpus, line = (F.get("parts", at) for at in range(5))
+    parsed = evaluate_once(
+        evaluate_once(text, parts=F.split("value", "\t", 5)),
+        instance_id=instance,
+        ts=iso_time(time),
+        line_text=line,
+        hogs=integer(hogs).try_cast("int"),
+        max_cpus=integer(max_cpus).try_cast("int"),
+    )
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in ("ts", "line_text", "hogs", "max_cpus"))
+    return parsed.drop("parts").withColumn("complete", F.expr(complete))
+
+
 def parse_samples(lines: DataFrame) -> DataFrame:
     """The lines that start with six numbers, with those as columns. Headers and warnings drop out."""
-    text = F.col("line_text")
-    split = spread(lines).withColumn("fields", F.when(text.rlike(_SAMPLE_LINE), words(text)))
-    readings = {name: F.expr(f"try_cast(get(fields, {at}) AS double)") for at, name in enumerate(FIELDS)}
-    finite = f"greatest({', '.join(f'abs({name})' for name in FIELDS)}) < double('infinity')"
-    return evaluate_once(split, **readings).where(finite).drop("line_text", "fields")
+    return _with_readings(lines).where("is_sample").drop("line_text", "is_sample")
+
+
+def line_accounts(lines: DataFrame) -> DataFrame:
+    """For each instance, how many of its lines are samples, are malformed ones, or are something else."""
+    judged = _with_readings(lines).withColumn("is_numeric", F.col("line_text").rlike(r"\A[0-9]"))
+    return judged.groupBy("instance_id").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("count_if(is_sample) AS samples"),
+        F.expr("count_if(is_numeric AND NOT is_sample) AS malformed"),
+        F.expr("count_if(NOT is_numeric) AS ignored"),
+        F.expr("min(ts) AS first_ts"),
+        F.expr("max(ts) AS last_ts"),
+        *(F.expr(f"avg({name}) FILTER (WHERE is_sample) AS avg_{name}") for name in ("busy_pct", "busy_mhz")),
+    )
 
 
 def published_metrics(samples: DataFrame) -> DataFrame:
@@ -111,3 +140,11 @@ def frequency_by_load(samples: DataFrame, least_samples: int = 10) -> DataFrame:
         "idle_mhz + 100 * slope AS full_load_mhz",
         "sqrt(greatest(variance - slope * covariance, 0)) AS rmse",
     )
+
+
+def _with_readings(lines: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    split = lines.withColumn("fields", F.when(text.rlike(_SAMPLE_LINE), words(text)))
+    readings = {name: F.expr(f"try_cast(get(fields, {at}) AS double)") for at, name in enumerate(FIELDS)}
+    finite = f"greatest({', '.join(f'abs({name})' for name in FIELDS)}) < double('infinity')"
+    return evaluate_once(split, **readings).drop("fields").withColumn("is_sample", F.expr(f"({finite}) IS TRUE"))

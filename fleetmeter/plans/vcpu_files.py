@@ -7,14 +7,35 @@ from fleetmeter.functions.machines import DEFAULT_VENDOR, VENDORS
 from fleetmeter.functions.text import number, or_default, trimmed, truncated_number
 from fleetmeter.operators.parsing import evaluate_once
 from fleetmeter.plans.vcpus import LONG_COLUMNS
-from fleetmeter.sources.csv_files import CsvFiles
+from fleetmeter.sources.csv_files import CsvFiles, absent_columns
 
 REQUIRED = ("arch", "cloud", "month", "region", "vcpu_hours", "year")
 
 
-def load_records(files: CsvFiles, hours_only: bool = False) -> DataFrame:
+def judge_lines(files: CsvFiles) -> DataFrame:
+    """Every line with its fields, the `missing_columns` of its file and its `fate`.
+
+    The fate is null for headers, empty lines and all lines of refused files.
+    """
+    lines = evaluate_once(
+        files.fields({name: [name] for name in LONG_COLUMNS}),
+        missing_columns=absent_columns(REQUIRED),
+        hours=number(F.col("vcpu_hours")),
+        year_number=truncated_number(F.col("year")),
+        month_number=truncated_number(F.col("month")),
+    )
+    fate = F.expr("""
+        CASE WHEN NOT is_record OR missing_columns != '' THEN NULL
+             WHEN hours IS NULL OR hours <= 0 THEN 'dropped'
+             WHEN year_number BETWEEN 1000 AND 9999 AND month_number BETWEEN 1 AND 12 THEN 'loaded'
+             ELSE 'rejected'
+        END""")
+    return lines.withColumn("fate", fate)
+
+
+def load_records(judged: DataFrame, hours_only: bool = False) -> DataFrame:
     """The usable records, cleaned and typed. `hours_only` keeps just the files without a vcpus column."""
-    loaded = _judged_lines(files).where("fate = 'loaded'")
+    loaded = judged.where("fate = 'loaded'")
     if hours_only:
         loaded = loaded.where("vcpus IS NULL")
     typed = loaded.withColumns(
@@ -33,22 +54,20 @@ def usable_records(long_table: DataFrame) -> DataFrame:
     return _with_clean_labels(long_table.where("vcpu_hours > 0 AND vcpu_hours < double('infinity')"))
 
 
-def rejected_records(files: CsvFiles) -> DataFrame:
+def rejected_records(judged: DataFrame) -> DataFrame:
     """The records that have hours but no valid year or month, with their fields as they stand."""
-    return _judged_lines(files).where("fate = 'rejected'").select("file_path", "line_no", *LONG_COLUMNS)
+    return judged.where("fate = 'rejected'").select("file_path", "line_no", *LONG_COLUMNS)
 
 
-def refused_files(files: CsvFiles) -> DataFrame:
+def refused_files(judged: DataFrame) -> DataFrame:
     """The files that are left out whole, each with the required columns that it lacks."""
-    return files.lacking({name: [name] for name in REQUIRED})
+    return judged.where("missing_columns != ''").select("file_path", "missing_columns").distinct()
 
 
-def validate_files(files: CsvFiles) -> DataFrame:
+def validate_files(judged: DataFrame) -> DataFrame:
     """For each file, the required columns that it lacks and what became of its records."""
-    missing = ", ".join(f"if(count({name}) = 0, '{name}', NULL)" for name in REQUIRED)
     fates = (F.expr(f"count_if(fate = '{fate}') AS {fate}") for fate in ("dropped", "rejected", "loaded"))
-    return _judged_lines(files).groupBy("file_path").agg(
-        F.expr(f"concat_ws(',', {missing}) AS missing_columns"),
+    return judged.groupBy("file_path", "missing_columns").agg(
         F.expr("count(vcpus) > 0 AS has_vcpus_column"),
         F.expr("count_if(is_record) AS records"),
         *fates,
@@ -65,21 +84,3 @@ def _with_clean_labels(records: DataFrame) -> DataFrame:
             "family": trimmed(F.expr("coalesce(family, '')")),
         }
     )
-
-
-def _judged_lines(files: CsvFiles) -> DataFrame:
-    """Every line with its `fate`, which is null for headers, empty lines and all lines of refused files."""
-    lines = evaluate_once(
-        files.fields({name: [name] for name in LONG_COLUMNS}),
-        hours=number(F.col("vcpu_hours")),
-        year_number=truncated_number(F.col("year")),
-        month_number=truncated_number(F.col("month")),
-    )
-    refused = " OR ".join(f"{name} IS NULL" for name in REQUIRED)
-    fate = F.expr(f"""
-        CASE WHEN NOT is_record OR {refused} THEN NULL
-             WHEN hours IS NULL OR hours <= 0 THEN 'dropped'
-             WHEN year_number BETWEEN 1000 AND 9999 AND month_number BETWEEN 1 AND 12 THEN 'loaded'
-             ELSE 'rejected'
-        END""")
-    return lines.withColumn("fate", fate)

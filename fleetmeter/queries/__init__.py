@@ -5,7 +5,10 @@ a new folder below the cluster's shared working folder. The `.sql` files state t
 DuckDB, and the tests hold the two against each other.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 # When the data folder's snapshot was taken. Analyses that depend on the time accept another `run_time`.
 SNAPSHOT_TIME = datetime(2026, 2, 10, 12, tzinfo=UTC)
+
+# Streams work off a snapshot in order of arrival: its history, then its last day, then its last two hours.
+ARRIVAL_CUTS = (SNAPSHOT_TIME - timedelta(days=1), SNAPSHOT_TIME - timedelta(hours=2))

@@ -24,7 +24,7 @@ def azure_vcpu_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def azure_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all export files under common field names, with a warning for each skipped file."""
     exports = _exports(spark, data_dir)
-    vcpu_exports.warn_of_skipped_files(exports, Output(run_folder(spark, "azure-ingest")))
+    vcpu_exports.warn_of_skipped_files(azure_usage.skipped_files(exports), Output(run_folder(spark, "azure-ingest")))
     return azure_usage.export_records(exports)
 
 

@@ -1,17 +1,8 @@
-WITH unwrapped AS (
+WITH stated AS (
     SELECT *,
-           CASE WHEN trimmed_info LIKE '"%"'
-                THEN replace(substr(trimmed_info, 2, length(trimmed_info) - 2), '""', '"')
-                ELSE trimmed_info END AS bare,
-           CASE WHEN json_valid(bare) THEN bare END AS details
-    FROM azure_records
-), stated AS (
-    SELECT *,
-           [item FOR item IN json_extract(details, ['$.ServiceType', '$.serviceType'])
-                 IF item::VARCHAR NOT IN ('null', '""', '0', '0.0')][1] ->> '$' AS size,
-           [item FOR item IN json_extract(details, ['$.VCPUs', '$.vCPUs', '$.vCpus'])
-                 IF item::VARCHAR NOT IN ('null', '""', '0', '0.0')][1] AS given
-    FROM unwrapped
+           coalesce([item FOR item IN json_extract(details, ['$.VCPUs', '$.vCPUs'])
+                          IF item::VARCHAR NOT IN ('null', '""', '0', '0.0')][1], details -> '$.vCpus') AS given
+    FROM azure_details
 ), counted AS (
     SELECT stated.*,
            coalesce(
@@ -23,8 +14,7 @@ WITH unwrapped AS (
     LEFT JOIN azure_size_lookup known USING (size)
 ), judged AS (
     SELECT *,
-           CASE WHEN category NOT ILIKE '%virtual machines%' THEN 'not_vm'
-                WHEN category IS NULL AND service NOT ILIKE '%compute%' THEN 'not_vm'
+           CASE WHEN not_vm THEN 'not_vm'
                 WHEN year IS NULL THEN 'bad_date'
                 WHEN coalesce(hours, 0) <= 0 THEN 'no_quantity'
                 WHEN coalesce(vcpus, 0) = 0 THEN 'no_vcpus'

@@ -60,6 +60,11 @@ def run_info_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_runs.describe_runs(_objects(spark, data_dir))
 
 
+def benchmark_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every finished run's scores, and return each instance type's median scores side by side."""
+    return jobs.score_benchmarks(spark, table_path(data_dir, "bench_objects"), run_folder(spark, "scorecard"))
+
+
 def latest_run_upsert(spark: SparkSession, data_dir: str, updated_at: datetime = PREVIOUS_UPDATE_TIME) -> DataFrame:
     """Store each instance type's newest run as of the previous update, then merge in the runs since."""
     objects, table = _objects(spark, data_dir), jobs.open_latest_runs(spark, run_folder(spark, "latest-runs"))

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from fleetmeter.jobs import catalog, vcpu_exports
 from fleetmeter.jobs.vcpu_refresh import AwsVcpuStore
 from fleetmeter.plans import trends, vcpus
-from fleetmeter.queries import SNAPSHOT_TIME
+from fleetmeter.queries import ARRIVAL_CUTS, SNAPSHOT_TIME
 from fleetmeter.queries.portfolio import LEGACY_FOLDER
 from fleetmeter.sources.tables import load, table_path
 from fleetmeter.streaming.billing import GcpVcpuStream
-from fleetmeter.streaming.replay import replay
 from fleetmeter.workspace import run_folder
 
 PREVIOUS_EXPORT_TIME = datetime(2026, 1, 15, tzinfo=UTC)
@@ -48,14 +47,15 @@ def aws_vcpu_late_refresh(
     """Store the EC2 vCPU table as of the previous export, then refresh it with what has arrived since."""
     line_items, store = load(spark, data_dir, "aws_usage"), AwsVcpuStore(spark, run_folder(spark, "vcpu-refresh"))
     arrived_since = F.col("delivered_at") >= exported_at
-    store.apply(line_items.where(~arrived_since), 1, run_time)
-    store.apply(line_items.where(arrived_since), 2, run_time)
-    return store.read()
+    store.apply(line_items.where(~arrived_since), 1)
+    store.apply(line_items.where(arrived_since), 2)
+    return store.read(run_time)
 
 
 def gcp_vcpu_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly Compute Engine vCPU figures, kept current as the billing rows stream in."""
-    return replay(GcpVcpuStream(spark, run_folder(spark, "gcp-vcpus")), table_path(data_dir, "gcp_billing"))
+    stream = GcpVcpuStream(spark, run_folder(spark, "gcp-vcpus"))
+    return stream.catch_up(table_path(data_dir, "gcp_billing"), ARRIVAL_CUTS)
 
 
 def aws_hours_trend(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:

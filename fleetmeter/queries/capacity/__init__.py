@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.jobs import capacity as jobs
 from fleetmeter.plans import capacity
 from fleetmeter.plans.failure_model import score_attempts
-from fleetmeter.queries import SNAPSHOT_TIME
+from fleetmeter.queries import ARRIVAL_CUTS, SNAPSHOT_TIME
 from fleetmeter.sources.tables import load, table_path
 from fleetmeter.streaming.capacity import CapacityErrorStream
-from fleetmeter.streaming.replay import replay
 from fleetmeter.workspace import run_folder
 
 SCORED_PERIOD = timedelta(hours=2)
@@ -43,7 +42,8 @@ def capacity_error_rate(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def capacity_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct capacity errors per region and half hour, kept current as the logs stream in."""
-    return replay(CapacityErrorStream(spark, run_folder(spark, "capacity-errors")), table_path(data_dir, "api_logs"))
+    stream = CapacityErrorStream(spark, run_folder(spark, "capacity-errors"))
+    return stream.catch_up(table_path(data_dir, "api_logs"), ARRIVAL_CUTS)
 
 
 def capacity_errors_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ SAVED_SEARCHES = {
     "one_type": Search(type_pattern="m6a.2xlarge"),
     "benchmark_hosts": Search(name_pattern="*benchmark*", states=["pending", "running"]),
 }
+BENCHMARKED_SIZES = "xlarge 2xlarge 4xlarge 8xlarge 12xlarge 16xlarge 24xlarge 32xlarge 48xlarge metal-48xl".split()
 
 
 def aws_config_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,12 @@ def instance_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.search_instances(load(spark, data_dir, "ec2_instances"), SAVED_SEARCHES)
 
 
+def benchmark_host_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each size of m7a to be benchmarked, the benchmark host to reuse, or that one must be launched."""
+    instances, types = table_path(data_dir, "ec2_instances"), [f"m7a.{size}" for size in BENCHMARKED_SIZES]
+    return jobs.plan_benchmark_hosts(spark, instances, run_folder(spark, "hosts"), types, "*benchmark*")
+
+
 def tag_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write notices for instances without an AutoStop tag or without any tag but their name."""
     return jobs.check_tags(spark, table_path(data_dir, "ec2_instances"), run_folder(spark, "tags"))

@@ -9,10 +9,9 @@ from fleetmeter.plans import metrics
 from fleetmeter.plans.alarms import HIGH_MEMORY, LOSING_CAPACITY
 from fleetmeter.plans.peaks import instance_peaks, peaks_of_whole_days
 from fleetmeter.plans.workload_profiles import cluster_instances
-from fleetmeter.queries import SNAPSHOT_TIME
+from fleetmeter.queries import ARRIVAL_CUTS, SNAPSHOT_TIME
 from fleetmeter.sources.tables import load, table_path
 from fleetmeter.streaming.metrics import AlarmEpisodeStream, DailyPeakStream, IdleWindowStream
-from fleetmeter.streaming.replay import replay
 from fleetmeter.workspace import run_folder
 
 
@@ -24,12 +23,25 @@ def instance_peak_export(spark: SparkSession, data_dir: str, run_time: datetime
 
 def instance_peak_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instance's daily peak of each metric, kept current as the samples stream in."""
-    return replay(DailyPeakStream(spark, run_folder(spark, "daily-peaks")), table_path(data_dir, "metric_points"))
+    stream = DailyPeakStream(spark, run_folder(spark, "daily-peaks"))
+    return stream.catch_up(table_path(data_dir, "metric_points"), ARRIVAL_CUTS)
 
 
-def instance_peaks_from_daily(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Every instance's peak figures over the last five whole days, from the stored daily peaks."""
-    return peaks_of_whole_days(load(spark, data_dir, "ec2_instances"), instance_peak_stream(spark, data_dir), run_time)
+def instance_peaks_from_daily(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, store: str | None = None
+) -> DataFrame:
+    """Every instance's peak figures over the last five whole days, from the stored daily peaks.
+
+    Given the folder of a daily-peaks stream as `store`, it reads no samples. Otherwise it builds one first.
+    """
+    daily = DailyPeakStream(spark, store).result() if store else instance_peak_stream(spark, data_dir)
+    return peaks_of_whole_days(load(spark, data_dir, "ec2_instances"), daily, run_time)
+
+
+def instance_rightsizing(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Write for every running instance the smallest size of its family that holds its five-day peaks at 80 %."""
+    sources = (table_path(data_dir, table) for table in ("ec2_instances", "metric_points", "aws_usage"))
+    return utilization.recommend_sizes(spark, *sources, run_folder(spark, "rightsizing"), run_time)
 
 
 def metric_period_statistics(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -44,7 +56,8 @@ def memory_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memory_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes of the high-memory alarm, kept current as the samples stream in."""
-    return replay(AlarmEpisodeStream(spark, run_folder(spark, "memory-alarm")), table_path(data_dir, "metric_points"))
+    stream = AlarmEpisodeStream(spark, run_folder(spark, "memory-alarm"))
+    return stream.catch_up(table_path(data_dir, "metric_points"), ARRIVAL_CUTS)
 
 
 def scaling_group_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +68,7 @@ def scaling_group_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaling_group_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes in which a scaling group kept losing capacity, kept current as the samples stream in."""
     stream = AlarmEpisodeStream(spark, run_folder(spark, "capacity-alarm"), LOSING_CAPACITY)
-    return replay(stream, table_path(data_dir, "metric_points"))
+    return stream.catch_up(table_path(data_dir, "metric_points"), ARRIVAL_CUTS)
 
 
 def idle_instance_scan(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -66,7 +79,8 @@ def idle_instance_scan(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def idle_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sliding two-hour windows in which an instance idled, kept current as the samples stream in."""
-    return replay(IdleWindowStream(spark, run_folder(spark, "idle-windows")), table_path(data_dir, "metric_points"))
+    stream = IdleWindowStream(spark, run_folder(spark, "idle-windows"))
+    return stream.catch_up(table_path(data_dir, "metric_points"), ARRIVAL_CUTS)
 
 
 def cpu_percentiles_approx(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.jobs import portfolio as jobs
 from fleetmeter.plans import portfolio
 from fleetmeter.queries import SNAPSHOT_TIME
+from fleetmeter.queries.azure import EXPORT_FILES
 from fleetmeter.sources.csv_files import open_csv
 from fleetmeter.sources.tables import load, table_path
 from fleetmeter.workspace import run_folder
@@ -61,6 +62,12 @@ def azure_resource_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_azure_portfolio(spark, table_path(data_dir, "resource_docs"), run_folder(spark, "portfolio"))
 
 
+def azure_billing_portfolio(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Export the Azure VMs that the cost exports bill for last month, with their metered hours."""
+    lines = table_path(data_dir, "export_lines")
+    return jobs.export_azure_billing_portfolio(spark, EXPORT_FILES, run_folder(spark, "portfolio"), run_time, lines)
+
+
 def azure_portfolio_first_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first thousand groups of the Azure portfolio, and whether there are more."""
     return jobs.azure_first_page(spark, table_path(data_dir, "resource_docs"))

@@ -3,7 +3,7 @@
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 from importlib import import_module
 from pathlib import Path
@@ -33,14 +33,14 @@ def sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(queries.__file__).parent.glob("*/*.sql")}
 
 
-def duckdb_sql(name: str) -> str:
+def duckdb_sql(name: str, own_files: Mapping[str, Path] | None = None) -> str:
     """One self-contained statement for `<name>.sql`. A file may select from other files by their names."""
-    steps: dict[str, str] = {}
+    files, steps = sql_files() | dict(own_files or {}), {}
 
     def include(step: str) -> None:
-        text = sql_files()[step].read_text(encoding="utf-8").strip()
+        text = files[step].read_text(encoding="utf-8").strip()
         for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if table in sql_files() and table not in steps:
+            if table in files and table not in steps:
                 include(table)
         steps[step] = text
 

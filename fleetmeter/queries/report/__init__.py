@@ -45,7 +45,7 @@ def vcpu_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vcpu_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each handed-in file, its missing columns and how many records were dropped, rejected and loaded."""
-    return vcpu_files.validate_files(_files(spark, data_dir))
+    return vcpu_files.validate_files(_lines(spark, data_dir))
 
 
 def vcpu_account_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,18 +75,22 @@ def vcpu_family_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vcpu_hours_only_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report over the files that give no provisioned vCPUs, with shares of vCPU-hours."""
-    records = vcpu_files.load_records(_files(spark, data_dir), hours_only=True)
+    records = vcpu_files.load_records(_lines(spark, data_dir), hours_only=True)
     return VendorReport.of(records).monthly(BY_ACCOUNT).drop(*VCPU_COLUMNS)
 
 
 def vendor_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's share of a cloud region's vCPU-hours, projected three months ahead."""
-    return trends.forecast_vendor_shares(vcpu_files.load_records(_files(spark, data_dir)))
+    return trends.forecast_vendor_shares(vcpu_files.load_records(_lines(spark, data_dir)))
 
 
 def _files(spark: SparkSession, data_dir: str) -> CsvFiles:
     return open_csv(spark, [LONG_FILES], table_path(data_dir, "export_lines"), must_match=False)
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vcpu_files.judge_lines(_files(spark, data_dir))
+
+
 def _report(spark: SparkSession, data_dir: str) -> VendorReport:
-    return VendorReport.of(vcpu_files.load_records(_files(spark, data_dir)))
+    return VendorReport.of(vcpu_files.load_records(_lines(spark, data_dir)))

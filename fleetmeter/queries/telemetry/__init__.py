@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.plans import telemetry
+from fleetmeter.queries import ARRIVAL_CUTS
 from fleetmeter.sources.tables import load, table_path
-from fleetmeter.streaming.replay import replay
 from fleetmeter.streaming.telemetry import DashboardStream, MetricPublishStream
 from fleetmeter.workspace import run_folder
 
@@ -12,13 +12,13 @@ from fleetmeter.workspace import run_folder
 def telemetry_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every probe sample as seven named metrics, published as the lines stream in."""
     stream = MetricPublishStream(spark, run_folder(spark, "probe-metrics"))
-    return replay(stream, table_path(data_dir, "telemetry_lines"))
+    return stream.catch_up(table_path(data_dir, "telemetry_lines"), ARRIVAL_CUTS)
 
 
 def telemetry_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's 30-second and one-second averages, kept current as the lines stream in."""
     stream = DashboardStream(spark, run_folder(spark, "probe-dashboard"))
-    return replay(stream, table_path(data_dir, "telemetry_lines"))
+    return stream.catch_up(table_path(data_dir, "telemetry_lines"), ARRIVAL_CUTS)
 
 
 def load_step_profile(spark: SparkSession, data_dir: str) -> DataFrame:

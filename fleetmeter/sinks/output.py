@@ -8,16 +8,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetmeter.errors import JobError
 from fleetmeter.filesystem import FileSystem
-from fleetmeter.workspace import Materialized
 
 log = logging.getLogger(__name__)
 
-SINGLE_FILE_ROWS = 100_000
 LOGGED_NOTICES = 20
 
 # RFC 4180 quoting, with values written exactly as they are.
@@ -32,11 +29,6 @@ _CSV_OPTIONS = {
 }
 
 
-def for_export(result: Materialized) -> DataFrame:
-    """A result laid out for writing: as one file if it was measured to be small, else in parallel."""
-    return result.frame.coalesce(1) if result.rows <= SINGLE_FILE_ROWS else result.frame
-
-
 @dataclass(frozen=True)
 class Output:
     """Writes named datasets below `folder`."""
@@ -57,8 +49,8 @@ class Output:
 
     def csv(
         self, name: str, frame: DataFrame, order: Sequence[Column | str] = (), header: Mapping[str, str] | None = None
-    ) -> int:
-        """Write CSV and return the row count. `header` selects columns and gives their headings.
+    ) -> None:
+        """Write CSV. `header` selects columns and gives their headings.
 
         With `order`, the part files are sorted, and follow each other in the order of their names.
         """
@@ -66,7 +58,7 @@ class Output:
             frame = frame.orderBy(*order)
         if header:
             frame = frame.selectExpr(*header).toDF(*header.values())
-        return self._write(name, frame, "csv", **_CSV_OPTIONS)
+        self._write(name, frame, "csv", **_CSV_OPTIONS)
 
     def read_csv(self, spark: SparkSession, names: Sequence[str], schema: str) -> DataFrame:
         """Read back what `csv` wrote. Empty fields come back as null."""
@@ -76,22 +68,18 @@ class Output:
     def table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored."""
         self._write(name, frame, "parquet", partitionBy=list(partition_by))
-        return self._stored(name, frame)
+        return frame.sparkSession.read.schema(frame.schema).parquet(self.path(name))
 
     def notices(self, name: str, frame: DataFrame, warning: str) -> int:
         """Write one row per notice as a Parquet table, log the first of them, and return their number."""
-        count = self._write(name, frame, "parquet")
+        stored = self.table(name, frame)
+        first = stored.take(LOGGED_NOTICES)
+        count = stored.count() if first else 0
+        for notice in first:
+            log.warning("%s: %s", warning, ", ".join(map(str, notice)))
         if count:
-            for notice in self._stored(name, frame).take(min(count, LOGGED_NOTICES)):
-                log.warning("%s: %s", warning, ", ".join(map(str, notice)))
             log.warning("%s: %d in all, listed in %s", warning, count, self.path(name))
         return count
 
-    def _write(self, name: str, frame: DataFrame, file_format: str, **options) -> int:
-        written = Observation()
-        counted = frame.observe(written, F.expr("count(*) AS rows"))
-        counted.write.save(self.claim(frame.sparkSession, name), file_format, "overwrite", **options)
-        return written.get["rows"]
-
-    def _stored(self, name: str, frame: DataFrame) -> DataFrame:
-        return frame.sparkSession.read.schema(frame.schema).parquet(self.path(name))
+    def _write(self, name: str, frame: DataFrame, file_format: str, **options) -> None:
+        frame.write.save(self.claim(frame.sparkSession, name), file_format, "overwrite", **options)

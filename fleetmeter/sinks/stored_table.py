@@ -9,6 +9,7 @@ import json
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,15 +31,25 @@ def hash_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
+class Batch(NamedTuple):
+    """Names an update that must count only once. The batches of one `feed` come in ascending order."""
+
+    number: int
+    feed: str = "all"
+
+    def __str__(self) -> str:
+        return f"{self.feed}-{self.number}"
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table, with the last numbered `batch` in it.
+    """One state of a table, with the last batch of each feed that is in it.
 
-    For each partition it has the folder, and the batch in which the partition last changed.
+    For each partition it has the folder, and the version in which the partition last changed.
     """
 
     number: int = 0
-    batch: int = -1
+    batches: dict[str, int] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
 
@@ -47,7 +58,7 @@ class StoredTable:
     """A table at `folder`, split by an integer expression with few values: a day, a month or a bucket.
 
     `partition` must be the same whenever the table is opened. Updates that are not idempotent by
-    themselves pass an ascending `batch` number; a batch that the table already holds is skipped.
+    themselves pass a `batch`; one that the table already holds is skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column):
@@ -70,10 +81,14 @@ class StoredTable:
     def partitions(self) -> set[int]:
         return set(map(int, self.version.folders))
 
+    def as_batch(self) -> Batch:
+        """This table's state, as the batch under which a table derived from it catches up."""
+        return Batch(self.version.number, "upstream")
+
     def ahead_of(self, derived: "StoredTable") -> set[int]:
-        """The partitions that changed in batches which a table derived from this one has yet to see."""
-        seen = derived.version.batch
-        return {int(partition) for partition, batch in self.version.changed_in.items() if batch > seen}
+        """The partitions that have changed since a table derived from this one last caught up."""
+        seen = derived.version.batches.get(self.as_batch().feed, 0)
+        return {int(partition) for partition, number in self.version.changed_in.items() if number > seen}
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
@@ -84,7 +99,7 @@ class StoredTable:
         paths = [f"{self.folder}/{folders[partition]}" for partition in sorted(wanted)]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def merge(self, rows: DataFrame, combine: Combine, batch: int | None = None) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
         """Upsert `rows`, rewriting only the partitions that they fall into.
 
         `combine` receives them together with the stored rows of those partitions, and returns what
@@ -96,11 +111,11 @@ class StoredTable:
         if self.partitions():
             changes = materialize(rows, partitions=F.collect_set(self._partition))
             rows, touched = changes.frame, list(changes.measures["partitions"])
-            if not touched:
+            if not touched and not batch:
                 return
         self.replace(touched, combine(self.read(touched).unionByName(rows, allowMissingColumns=True)), batch)
 
-    def accumulate(self, rows: DataFrame, aggregate: Combine, batch: int | None = None) -> None:
+    def accumulate(self, rows: DataFrame, aggregate: Combine, batch: Batch | None = None) -> None:
         """A `merge` by an aggregation that also accepts its own output, and so can shrink the rows first."""
         self.merge(aggregate(rows), aggregate, batch)
 
@@ -108,7 +123,7 @@ class StoredTable:
         """Add rows whose keys the table does not hold yet."""
         self.merge(rows, lambda stored_and_new: stored_and_new)
 
-    def replace(self, partitions: Iterable[int], rows: DataFrame, batch: int | None = None) -> None:
+    def replace(self, partitions: Iterable[int], rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the whole content of the given partitions and of any other that they fall into."""
         if self._holds(batch):
             return
@@ -119,8 +134,8 @@ class StoredTable:
         written = self._partition_folders(data)
         changed = {*map(str, partitions), *written}
         kept = {partition: path for partition, path in current.folders.items() if partition not in changed}
-        batch = current.batch if batch is None else batch
-        updated = Version(current.number + 1, batch, kept | written, current.changed_in | dict.fromkeys(changed, batch))
+        number, batches = current.number + 1, current.batches | ({batch.feed: batch.number} if batch else {})
+        updated = Version(number, batches, kept | written, current.changed_in | dict.fromkeys(changed, number))
         self._files.publish_text(self._version_file(updated.number), json.dumps(asdict(updated)))
         self._known = updated
 
@@ -136,10 +151,10 @@ class StoredTable:
             if path not in in_use
         ]
 
-    def _holds(self, batch: int | None) -> bool:
-        held = batch is not None and batch <= self.version.batch
+    def _holds(self, batch: Batch | None) -> bool:
+        held = batch is not None and batch.number <= self.version.batches.get(batch.feed, -1)
         if held:
-            log.info("%s is at batch %d already; batch %d is skipped", self.folder, self.version.batch, batch)
+            log.info("%s holds the batch %s already; it is skipped", self.folder, str(batch))
         return held
 
     def _partition_folders(self, data: str) -> dict[str, str]:

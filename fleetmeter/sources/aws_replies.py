@@ -3,9 +3,16 @@
 A source that ends in `.json`, such as `replies/*.json`, stands for saved replies.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.errors import JobError
+from fleetmeter.functions.periods import iso_time
+from fleetmeter.functions.text import captured, number
+from fleetmeter.operators.parsing import evaluate_once, with_json_object
+from fleetmeter.sources.saved_files import Parsed, percent_decoded, read_texts, unreadable
 from fleetmeter.sources.tables import read_table, source_must_exist
 
 _INSTANCE_LISTING = """
@@ -16,16 +23,29 @@ _INSTANCE_LISTING = """
             State: struct<Name: string>, StateTransitionReason: string, LaunchTime: timestamp,
             CpuOptions: struct<CoreCount: int, ThreadsPerCore: int>,
             Tags: array<struct<Key: string, Value: string>>>>>>"""
-_METRIC_STATISTICS = "Label string, Datapoints array<struct<Timestamp: timestamp, Maximum: double, Average: double>>"
-_EVENT_LOOKUP = """
-    Events array<struct<EventId: string, EventName: string, EventTime: timestamp, CloudTrailEvent: string>>"""
+_METRIC_STATISTICS = """
+    Label string, Datapoints array<map<string, string>>,
+    Namespace string, Dimensions array<struct<Name: string, Value: string>>"""
+_EVENTS = """
+    Events array<struct<EventId: string, EventName: string, EventTime: string, CloudTrailEvent: string>>,
+    events array<struct<eventId: string, timestamp: string, message: string>>"""
+
+# The namespace and dimension that the provider uses for a metric of this name.
+_USUAL_NAMESPACE = """
+    CASE WHEN startswith(Label, 'mem_') THEN 'CWAgent' WHEN startswith(Label, 'Group') THEN 'AWS/AutoScaling'
+         ELSE 'AWS/EC2' END"""
+_USUAL_DIMENSION = "if(startswith(Label, 'Group'), 'AutoScalingGroupName', 'InstanceId')"
+# How Spark names the folder of an empty partition value.
+_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_instances(spark: SparkSession, source: str) -> DataFrame:
     """The `ec2_instances` table; replies are those of `ec2 describe-instances`."""
     if not source.endswith(".json"):
         return read_table(spark, source, "ec2_instances")
-    reservations = _replies(spark, source, _INSTANCE_LISTING).selectExpr("inline(Reservations)", "saved_at")
+    with source_must_exist(source, "saved replies"):
+        replies = spark.read.option("timeZone", "UTC").json(source, _INSTANCE_LISTING, multiLine=True, mode="FAILFAST")
+    reservations = replies.selectExpr("inline(Reservations)", "_metadata.file_modification_time AS saved_at")
     listed = reservations.selectExpr("OwnerId", "inline(Instances)", "saved_at").selectExpr(
         "InstanceId AS instance_id",
         "OwnerId AS account_id",
@@ -41,41 +61,98 @@ def read_instances(spark: SparkSession, source: str) -> DataFrame:
     return listed.where("age = 1").drop("age")
 
 
-def read_metric_points(spark: SparkSession, source: str) -> DataFrame:
-    """The `metric_points` table; replies are those of `cloudwatch get-metric-statistics` for an instance.
+def read_metric_points(
+    spark: SparkSession, source: str, statistic: str, namespace: str | None = None, dimension: str | None = None
+) -> DataFrame:
+    """The `metric_points` table, or one `statistic` of saved replies or landed datapoints in its shape."""
+    if source.endswith(".json"):
+        points = _all_readable(read_datapoints(spark, source, [statistic], namespace, dimension))
+    else:
+        points = read_table(spark, source, "metric_points", "statistic string")
+    return points.where(F.isnull("statistic") | (F.col("statistic") == statistic)).drop("statistic")
+
 
-    A reply does not say whom it is about, so it must be saved as `<instance id>/<any name>.json`.
+def read_datapoints(
+    spark: SparkSession, source: str, statistics: Sequence[str], namespace: str | None, dimension: str | None
+) -> Parsed:
+    """Replies of `cloudwatch get-metric-statistics` as `metric_points`, with a row for each `statistic` they give.
+
+    A reply does not say whom it is about. That is taken from `Namespace` and `Dimensions` if the request's were
+    saved in it, else from the arguments and the name of the file's folder, else from the metric's name.
     """
-    if not source.endswith(".json"):
-        return read_table(spark, source, "metric_points")
-    return _replies(spark, source, _METRIC_STATISTICS).selectExpr("*", "inline(Datapoints)").selectExpr(
-        "split_part(saved_as, '/', -2) AS dimension_value",
-        "'InstanceId' AS dimension_name",
-        "if(startswith(Label, 'mem_'), 'CWAgent', 'AWS/EC2') AS namespace",
-        "Label AS metric_name",
-        "Timestamp AS ts",
-        "coalesce(Maximum, Average) AS metric_value",
-        "saved_at AS received_at",
+    replies = with_json_object(read_texts(spark, source), "reply", F.col("body"), _METRIC_STATISTICS)
+    replies = replies.select("*", "reply.*")
+    timed = F.forall("Datapoints", lambda point: iso_time(point["Timestamp"]).isNotNull())
+    readable = F.coalesce(F.isnotnull("Label") & timed, F.lit(False))
+    subject = F.get("Dimensions", 0)
+    points = replies.where(readable).select(
+        F.coalesce(subject["Value"], percent_decoded(F.expr("split_part(saved_as, '/', -2)"))).alias("dimension_value"),
+        F.coalesce(subject["Name"], F.lit(dimension), F.expr(_USUAL_DIMENSION)).alias("dimension_name"),
+        F.coalesce("Namespace", F.lit(namespace), F.expr(_USUAL_NAMESPACE)).alias("namespace"),
+        F.col("Label").alias("metric_name"),
+        F.col("saved_at").alias("received_at"),
+        F.explode("Datapoints").alias("point"),
     )
+    values = points.withColumn("statistic", F.explode(F.lit(sorted(set(statistics))))).withColumns(
+        {"ts": iso_time(F.expr("point['Timestamp']")), "metric_value": F.expr("try_cast(point[statistic] AS double)")}
+    )
+    return Parsed(values.where("metric_value IS NOT NULL").drop("point"), unreadable(replies.where(~readable)))
 
 
 def read_api_logs(spark: SparkSession, source: str) -> DataFrame:
-    """The `api_logs` table, with the provider's event ids; replies are those of `cloudtrail lookup-events`."""
+    """The `api_logs` table, or saved replies in its shape but with the provider's event ids."""
     if not source.endswith(".json"):
         return read_table(spark, source, "api_logs")
-    return _replies(spark, source, _EVENT_LOOKUP).selectExpr("inline(Events)", "saved_at").selectExpr(
-        "EventId AS event_id",
-        "EventTime AS event_time",
-        "get_json_object(CloudTrailEvent, '$.awsRegion') AS region",
-        "EventName AS event_name",
-        "CloudTrailEvent AS message",
-        "saved_at AS received_at",
+    events = _all_readable(read_events(spark, source))
+    return events.withColumn("event_id", F.col("source_id")).drop("source_id", "source")
+
+
+def read_events(spark: SparkSession, source: str, region: str | None = None) -> Parsed:
+    """Replies of `cloudtrail lookup-events` and `logs filter-log-events` as `api_logs`.
+
+    The provider's id is kept as `source_id`, with `source` saying `audit` or `log`; `event_id` is its hash. Without
+    `region`, that of a folder `region=<name>` counts, and then the event's own. A reply is unreadable if it has
+    no list of events, or some event without an id or a time; its other events are read all the same.
+    """
+    replies = with_json_object(read_texts(spark, source), "reply", F.col("body"), _EVENTS)
+    # The two lists' names differ only in case, which Spark ignores, so they are told apart by position.
+    lists = F.col("reply").cast(
+        "struct<audit: array<struct<id: string, name: string, time: string, message: string>>,"
+        "log: array<struct<id: string, time: string, message: string>>>"
+    )
+    audit = F.transform(lists["audit"], lambda event: _event(event, "audit", event["name"], micros_per_unit=10**6))
+    log = F.transform(lists["log"], lambda event: _event(event, "log", F.lit(None), micros_per_unit=10**3))
+    listed = evaluate_once(replies, listed=F.coalesce(audit, log))
+    in_path = percent_decoded(percent_decoded(captured(F.col("saved_as"), ".*/region=([^/]+)/")))
+    stated = F.coalesce(F.replace(in_path, F.lit(_EMPTY_FOLDER_VALUE)), F.get_json_object("message", "$.awsRegion"))
+    rows = listed.select("saved_as", "saved_at", F.inline("listed")).dropna(subset=["source_id", "event_time"]).select(
+        F.xxhash64("source_id").alias("event_id"),
+        "event_time",
+        F.coalesce(F.lit(region), stated, F.lit("unknown")).alias("region"),
+        "event_name",
+        "message",
+        F.col("saved_at").alias("received_at"),
+        "source_id",
+        "source",
     )
+    complete = "forall(listed, event -> event.source_id IS NOT NULL AND event.event_time IS NOT NULL)"
+    return Parsed(rows, unreadable(listed.where(f"{complete} IS NOT TRUE")))
 
 
-def _replies(spark: SparkSession, source: str, schema: str) -> DataFrame:
-    with source_must_exist(source, "saved replies"):
-        replies = spark.read.option("timeZone", "UTC").json(source, schema, multiLine=True, mode="FAILFAST")
-    return replies.withColumns(
-        {"saved_as": F.col("_metadata.file_path"), "saved_at": F.col("_metadata.file_modification_time")}
+def _event(event: Column, source: str, name: Column, micros_per_unit: int) -> Column:
+    """An event of either list. Its time is in ISO 8601, or counts units since the epoch."""
+    since_epoch = F.timestamp_micros(F.rint(number(event["time"]) * micros_per_unit).try_cast("long"))
+    return F.struct(
+        event["id"].alias("source_id"),
+        F.lit(source).alias("source"),
+        F.coalesce(iso_time(event["time"]), since_epoch).alias("event_time"),
+        name.cast("string").alias("event_name"),
+        event["message"].alias("message"),
     )
+
+
+def _all_readable(parsed: Parsed) -> DataFrame:
+    """Only the landing jobs set replies aside. An analysis that reads them directly does not go on without one."""
+    if first := parsed.unreadable.first():
+        raise JobError(f"cannot read {first.saved_as}; landing the replies would set it aside")
+    return parsed.rows

@@ -3,11 +3,15 @@
 Spark's CSV reader applies one column order to all files. Here the files are read as numbered lines,
 and the position of each wanted column is joined on from the file's header. One plan thus serves any
 number of files and layouts, and a large file is split over many tasks.
+
+Every line is one record. A quote that is never closed takes in the rest of its line and no more.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import starmap
 from operator import or_
 from typing import Self
 
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetmeter.errors import MissingSourceError
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.operators.lookup import ROW_OVERHEAD_BYTES, Lookup
-from fleetmeter.operators.parsing import evaluate_once, spread
+from fleetmeter.operators.parsing import evaluate_once
 from fleetmeter.sources.csv_lines import path_matches, read_lines
 from fleetmeter.sources.tables import SCHEMAS, empty_frame, read_table
 from fleetmeter.workspace import Materialized, materialize
@@ -25,15 +29,9 @@ from fleetmeter.workspace import Materialized, materialize
 # For each column to produce, the header names that can supply it, best first.
 Candidates = Mapping[str, Sequence[str]]
 
-NARROW_FILE_COLUMNS = 32
-
-_PARSER_COLUMNS = 20_480
-_DIALECT = {"escape": '"', "maxColumns": str(_PARSER_COLUMNS)}
-_FIELD = r'(?:"[^"]*+")*+[^,]*+'
-_HEADER_NAMES = rf"""
-    transform(
-        regexp_extract_all(regexp_replace(line_text, r'\A\uFEFF', '') || ',', r'({_FIELD}),'),
-        name -> if(name LIKE '"%"', replace(substr(name, 2, length(name) - 2), '""', '"'), name))"""
+_RAW_FIELDS = r"""regexp_extract_all(',' || line_text, r',((?:"[^"]*+"?+)*+[^,]*+)')"""
+_UNQUOTED = """if(startswith({0}, '"'), regexp_replace(substr({0}, 2), '"("?)', '$1'), {0})"""
+_IS_RECORD = "line_no > 1 AND line_text != ''"
 
 
 @dataclass(frozen=True)
@@ -46,10 +44,10 @@ class CsvFiles:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Self:
         """Open `(file_path, line_no, line_text)` rows."""
+        first_lines = lines.where("line_no = 1").withColumn("line_text", F.regexp_replace("line_text", r"\A\uFEFF", ""))
         headers = materialize(
-            lines.where("line_no = 1").selectExpr("file_path", f"{_HEADER_NAMES} AS names"),
+            first_lines.selectExpr("file_path", f"transform({_RAW_FIELDS}, raw -> {_UNQUOTED.format('raw')}) AS names"),
             path_bytes=F.expr("coalesce(sum(octet_length(file_path)), 0)"),
-            width=F.expr("coalesce(max(size(names)), 1)"),
         )
         return cls(lines, headers)
 
@@ -63,16 +61,16 @@ class CsvFiles:
         A column is null exactly where the file lacks it; an empty or missing field is empty text.
         Headers and empty lines are not records, but are kept so that audits see every file.
         """
-        layouts, places = self._compacted(self._positions(self.headers.frame, columns, ignore_case))
+        layouts = self._positions(self.headers.frame, columns, ignore_case)
         size = self.headers.measures["path_bytes"] + self.headers.rows * (2 * ROW_OVERHEAD_BYTES + 8 * len(columns))
-        placed = Lookup(layouts, size).attach(spread(self.lines, least_bytes=2**19), ["file_path"], "left")
-        parsed = placed.withColumns(
-            {"is_record": F.expr("line_no > 1 AND line_text != ''"), "record": _record(F.col("line_text"), places[-1])}
-        )
-        values = ", ".join(f"coalesce(record.f{place}, '')" for place in places)
-        picked = (f"get(fields, positions[{at}] - 1) AS `{name}`" for at, name in enumerate(columns))
-        return evaluate_once(parsed, fields=F.expr(f"array({values})")).selectExpr(
-            "file_path", "line_no", "is_record", *picked
+        placed = Lookup(layouts, size).attach(self.lines, ["file_path"], "left")
+
+        def picked(at: int, name: str) -> str:
+            value = _UNQUOTED.format(f"get(fields, positions[{at}] - 1)")
+            return f"if(positions[{at}] IS NULL, NULL, coalesce({value}, '')) AS `{name}`"
+
+        return evaluate_once(placed, fields=F.expr(_RAW_FIELDS)).selectExpr(
+            "file_path", "line_no", f"{_IS_RECORD} AS is_record", *starmap(picked, enumerate(columns))
         )
 
     def records(self, columns: Candidates, ignore_case: bool = False) -> DataFrame:
@@ -87,30 +85,37 @@ class CsvFiles:
         missing = checked.select("file_path", F.concat_ws(",", *absent).alias("missing_columns"))
         return missing.where("missing_columns != ''")
 
-    def _compacted(self, layouts: DataFrame) -> tuple[DataFrame, Sequence[int]]:
-        """The places in a line whose fields are worth keeping, and the layouts counted among those alone.
-
-        Billing reports can have hundreds of columns, of which a job needs a few.
-        """
-        if (width := self.headers.measures["width"]) <= NARROW_FILE_COLUMNS:
-            return layouts, range(1, width + 1)
-        used = layouts.select(F.explode("positions")).dropna().distinct()
-        places = sorted({1, *(row[0] for row in used.collect())})
-        among_places = F.transform("positions", lambda position: F.array_position(F.lit(places), position))
-        return layouts.withColumn("positions", among_places), places
+    def column_counts(self) -> DataFrame:
+        """For each file and each `column_name` of its header: its `records`, and in how many the field is `filled`."""
+        # Position 0 stands for the record itself.
+        filled = f"transform({_RAW_FIELDS}, (raw, at) -> if({_UNQUOTED.format('raw')} != '', at + 1, NULL))"
+        positions = F.expr(f"explode(array_prepend(array_compact({filled}), 0)) AS position")
+        counts = self.lines.where(_IS_RECORD).select("file_path", positions).groupBy("file_path", "position").count()
+        by_file = counts.groupBy("file_path").agg(F.expr("map_from_entries(collect_list((position, count))) AS counts"))
+        named = self.headers.frame.join(by_file, "file_path", "left").selectExpr(
+            "file_path",
+            "coalesce(counts[0], 0) AS records",
+            "inline(transform(names, (name, at) -> (name AS column_name, at AS at, counts[at + 1] AS filled)))",
+        )
+        first_of_name = F.expr("coalesce(min_by(filled, at), 0) AS filled")
+        return named.groupBy("file_path", "column_name", "records").agg(first_of_name)
 
     @staticmethod
     def _positions(headers: DataFrame, columns: Candidates, ignore_case: bool) -> DataFrame:
         """For each file, the array of the columns' positions from 1; null for one that it lacks."""
+        spellings = [[name.lower() if ignore_case else name for name in names] for names in columns.values()]
         if ignore_case:
             headers = headers.withColumn("names", F.expr("transform(names, name -> lower(name))"))
-        names = F.col("names")
+        found = "array_remove(transform(candidates, name -> int(array_position(names, name))), 0)"
+        wanted = F.from_json(F.lit(json.dumps(spellings)), "array<array<string>>")
+        return headers.withColumn("wanted", wanted).selectExpr(
+            "file_path", f"transform(wanted, candidates -> get({found}, 0)) AS positions"
+        )
 
-        def position(candidates: Sequence[str]) -> Column:
-            spellings = (name.lower() if ignore_case else name for name in candidates)
-            return F.coalesce(*(F.nullifzero(F.array_position(names, name)) for name in spellings))
 
-        return headers.select("file_path", F.array(*map(position, columns.values())).alias("positions"))
+def absent_columns(names: Sequence[str]) -> Column:
+    """For a row of `CsvFiles.fields`, those of the named columns that its file lacks, joined by commas."""
+    return F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in names))
 
 
 def open_csv(
@@ -138,15 +143,6 @@ def _open_landed(lines: DataFrame, patterns: Sequence[str], must_match: bool) ->
     return files
 
 
-def _record(line: Column, width: int) -> Column:
-    """A line as a struct of the fields `f1` to `f<width>`."""
-    # One corrupt line with more fields than the parser holds would fail the job. Where a line is long
-    # enough for that, the surplus fields, which no column refers to, are not shown to the parser.
-    without_surplus = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+", 0)
-    safe = F.when(F.octet_length(line) < _PARSER_COLUMNS, line).otherwise(without_surplus)
-    return F.from_csv(safe, F.lit(", ".join(f"f{place} string" for place in range(1, width + 1))), _DIALECT)
-
-
 def _refuse(unmatched: Sequence[str]) -> None:
     if unmatched:
         raise MissingSourceError(f"no file matches {', '.join(unmatched)}")

@@ -7,13 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.operators.lookup import Lookup
-from fleetmeter.operators.ordering import number_within
-from fleetmeter.operators.parsing import spread
 from fleetmeter.sources.tables import source_must_exist
-from fleetmeter.workspace import materialize, run_folder
-
-_HAS_UNPAIRED_QUOTE = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-_ENDS_INSIDE_QUOTES = r'\A(?:(?:"[^"]*+")++,|[^",][^,]*+,|,)*+(?:"[^"]*+")*+"[^"]*+\z'
+from fleetmeter.workspace import working_table
 
 
 def path_matches(pattern: str) -> Column:
@@ -33,8 +28,6 @@ def read_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     The files are read once, into a Parquet table in the working folder. That fixes each line's split and
     row id, which a second scan might assign differently, and lets many tasks share a gzip file. Counting
     the lines of each split then turns row ids into line numbers.
-
-    A record with line breaks inside quotes becomes one row, under the number of its first line.
     """
     with source_must_exist(", ".join(patterns), "CSV files"):
         files = spark.read.text(list(patterns), recursiveFileLookup=True)
@@ -43,34 +36,13 @@ def read_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_id",
         "value AS line_text",
-        f"{_HAS_UNPAIRED_QUOTE} AS unpaired",
     )
-    folder = run_folder(spark, "csv-lines")
-    text.write.parquet(folder)
-    landed = spark.read.schema(text.schema).parquet(folder)
+    landed = working_table(text, "csv-lines")
 
     split = ["file_path", "split_start"]
     counted = landed.groupBy(*split).agg(F.expr("count(*) AS lines"), F.expr("max(row_id) AS last_id"))
     shifts = counted.selectExpr(
         *split, "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start) - last_id AS shift"
     )
-    shifted = Lookup.measure(shifts).attach(spread(landed), split)
-    lines = shifted.selectExpr("file_path", "row_id + shift AS line_no", "line_text", "unpaired")
-    return lines.drop("unpaired") if landed.where("unpaired").isEmpty() else _join_broken_records(lines)
-
-
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """A file's lines with an unpaired quote alternately open and close a record; stray quotes open none."""
-    line = ["file_path", "line_no"]
-    marks = lines.where("unpaired").select(*line, F.col("line_text").rlike(_ENDS_INSIDE_QUOTES).alias("opens"))
-    paired = number_within(marks, ["file_path"], ["line_no"], "mark").groupBy("file_path", F.expr("(mark + 1) DIV 2"))
-    spans = paired.agg(
-        F.expr("min(line_no) AS first_line"),
-        F.expr("max(line_no) AS last_line"),
-        F.expr("min_by(opens, line_no) AS opens"),
-    )
-    covered = spans.where("opens").withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
-    members = materialize(covered.select(*line, "first_line")).frame
-    text = F.expr(r"listagg(line_text, '\n') WITHIN GROUP (ORDER BY line_no)")
-    records = lines.join(members, line).groupBy("file_path", "first_line").agg(text)
-    return lines.join(members, line, "left_anti").drop("unpaired").union(records)
+    shifted = Lookup.measure(shifts).attach(landed, split)
+    return shifted.selectExpr("file_path", "row_id + shift AS line_no", "line_text")

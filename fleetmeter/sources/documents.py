@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.operators.parsing import spread, with_json_object
-from fleetmeter.sources.tables import is_landed, read_table, source_must_exist
+from fleetmeter.operators.parsing import with_json_object
+from fleetmeter.sources.saved_files import read_texts
+from fleetmeter.sources.tables import is_landed, read_table
 
 # The fields that the jobs use, for each kind of document.
 DOCUMENT_SCHEMAS = {
@@ -40,22 +41,25 @@ _LIST_FIELDS = {
 def read_documents(spark: SparkSession, source: str, kind: str) -> DataFrame:
     """Read the landed documents table, or JSON files of one kind, as `(doc_id, kind, body)`.
 
-    A `.jsonl` source has one document per line and is split over tasks. Any other file is a saved
+    A `.jsonl` file has one document per line and is split over tasks. Any other file is a saved
     reply, which is parsed whole: a list of documents, an object that wraps the list, or one document.
     """
     if is_landed(source):
         return read_table(spark, source, "resource_docs").where(F.col("kind") == kind)
-    with source_must_exist(source, f"{kind} documents"):
-        one_per_line = source.removesuffix(".gz").endswith(".jsonl")
-        bodies = spark.read.text(source, wholetext=not one_per_line, recursiveFileLookup=True).toDF("body")
-    if not one_per_line:
-        readings = [F.from_json("body", "array<string>"), F.array("body")]
-        if field := _LIST_FIELDS.get(kind):
-            readings.insert(1, F.from_json("body", f"{field} array<string>")[field])
-        bodies = bodies.select(F.explode(F.coalesce(*readings)).alias("body"))
+    readings = [F.from_json("body", "array<string>")]
+    if field := _LIST_FIELDS.get(kind):
+        readings.append(F.from_json("body", f"{field} array<string>")[field])
+    listed = F.coalesce(F.when(~F.col("is_line"), F.coalesce(*readings)), F.array("body"))
+    bodies = read_texts(spark, source, f"{kind} documents").select(F.explode(listed).alias("body"))
     return bodies.select(F.monotonically_increasing_id().alias("doc_id"), F.lit(kind).alias("kind"), "body")
 
 
+def invalid_documents(documents: DataFrame) -> DataFrame:
+    """The `kind` and `opening` of each body that is not one JSON object, and that every analysis thus skips."""
+    parsed = with_json_object(documents, "document", F.col("body"), "name string")
+    return parsed.where("document IS NULL").selectExpr("kind", "left(body, 80) AS opening")
+
+
 def mentioning(documents: DataFrame, value: str) -> DataFrame:
     """Rule out, without parsing them, documents in which no field can have this value.
 
@@ -67,6 +71,6 @@ def mentioning(documents: DataFrame, value: str) -> DataFrame:
 
 def parse_documents(documents: DataFrame, kind: str) -> DataFrame:
     """`doc_id` and the top-level fields of each document of a kind; all null for an invalid body."""
-    of_kind = spread(documents).where(F.col("kind") == kind)
+    of_kind = documents.where(F.col("kind") == kind)
     parsed = with_json_object(of_kind, "document", F.col("body"), DOCUMENT_SCHEMAS[kind])
     return parsed.selectExpr("doc_id", "document.*")

@@ -5,9 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetmeter.errors import MissingSourceError
 
+# A stream takes in at most so much at a time, which bounds what is redone after a failure.
+BATCH_BYTES = 2**36
+
 _PAIRS = "array<struct<key: string, value: string>>"
 
 SCHEMAS = {
@@ -56,24 +60,26 @@ def is_landed(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read a Parquet file or folder as one of the known tables.
+def read_table(spark: SparkSession, source: str, table: str, *further_fields: str) -> DataFrame:
+    """Read a Parquet file or folder as one of the known tables. Further fields are null if it lacks them.
 
     Folders such as `year=2026/month=01` become columns. Stating the schema keeps them text, and spares
     the job that would infer it.
     """
     with source_must_exist(source, f"{table} data"):
-        return spark.read.schema(SCHEMAS[table]).parquet(source)
+        return spark.read.schema(", ".join([SCHEMAS[table], *further_fields])).parquet(source)
 
 
-def stream_table(spark: SparkSession, source: str, table: str, batch_files: int | None = None) -> DataFrame:
-    """Follow a folder into which Parquet files of a known table keep arriving."""
-    # By default, Spark would ignore a file that was last modified a week before the newest one.
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if batch_files:
-        reader = reader.option("maxFilesPerTrigger", batch_files)
+def stream_table(spark: SparkSession, source: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Follow a file or folder of a known table, into which more Parquet files may keep arriving."""
     with source_must_exist(source, f"{table} data"):
-        return reader.parquet(source)
+        return arriving_files(spark, batch_bytes).schema(SCHEMAS[table]).parquet(source)
+
+
+def arriving_files(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader that takes every file once, in place, in batches of whole files."""
+    # By default, Spark would ignore a file that was last modified a week before the newest one.
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
 def table_path(data_dir: str, table: str) -> str:

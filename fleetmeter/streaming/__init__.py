@@ -2,5 +2,6 @@
 
 Billing rows come months late and samples hours late, and none may be dropped, so there is no watermark.
 Spark's state store would then have to hold every group forever. These streams keep their partial
-aggregates in time-partitioned tables instead, and each batch rewrites only the periods that it touches.
+aggregates in time-partitioned tables instead, and a batch either appends or rewrites only the periods that
+it touches.
 """

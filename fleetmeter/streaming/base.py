@@ -1,21 +1,28 @@
 """What all streams have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetmeter.errors import JobError
 from fleetmeter.filesystem import FileSystem
-from fleetmeter.sinks.stored_table import StoredTable
+from fleetmeter.functions.periods import as_utc
+from fleetmeter.sinks.stored_table import Batch, StoredTable
+from fleetmeter.sources.tables import BATCH_BYTES, stream_table
 
 
 class Stream(ABC):
     """A stream whose tables and progress lie together in `folder`; started there again, it resumes.
 
     `settings` are those that shape the stored rows, and so must stay as they were on the first start.
+    Where a stream takes `partition_seconds`, a batch rewrites the partitions that it touches: a day suits
+    a few runs a day, and frequent batches call for less.
     """
 
     source_table: ClassVar[str]
@@ -24,52 +31,54 @@ class Stream(ABC):
     def __init__(self, spark: SparkSession, folder: str, **settings: object):
         self.spark = spark
         self.folder = folder
-        self.progress_folder = f"{folder}/progress"
-        self._settings = repr(settings)
-
-    def needs(self) -> Column:
-        """A cheap test that rules out source rows which cannot affect the result."""
-        return F.lit(True)
+        self._settings = settings
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process a streaming frame at an interval such as `5 minutes`, or else until it has caught up."""
-        self._pin_settings()
-        writer = self.writer(rows).option("checkpointLocation", self.progress_folder)
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        self._pin_settings(cuts=[])
+        return self._start(rows, 0, every)
+
+    def catch_up(self, source: str, cuts: Sequence[datetime] = (), batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """Stream the files of a table that were not seen yet, where they lie, and return the result.
+
+        `cuts` divide the rows by their time of arrival. The stretches between them are worked off one after
+        the other, each with its own progress and with its bounds pushed down to the scan.
+        """
+        cuts, arrival = sorted(map(as_utc, cuts)), F.col(self.arrival_column)
+        self._pin_settings(cuts=[cut.isoformat() for cut in cuts])
+        for stretch, (since, until) in enumerate(pairwise([None, *cuts, None])):
+            rows = stream_table(self.spark, source, self.source_table, batch_bytes)
+            if since:
+                rows = rows.where(arrival >= since)
+            if until:
+                rows = rows.where((arrival < until) | arrival.isNull())
+            self._start(rows, stretch).awaitTermination()
+        return self.result()
 
     @abstractmethod
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        """Where the source rows go."""
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The row-by-row part of the work. It runs in the streaming plan, so its filters reach the scan."""
 
     @abstractmethod
-    def result(self) -> DataFrame:
-        """The result over all rows so far."""
-
-    def _pin_settings(self) -> None:
-        files, path = FileSystem(self.spark), f"{self.folder}/settings.txt"
-        if not files.exists(path):
-            files.publish_text(path, self._settings)
-        elif (pinned := files.read_text(path)) != self._settings:
-            raise JobError(f"{self.folder} was built with {pinned}; other settings need a new folder")
-
-
-class MergingStream(Stream):
-    """A stream that merges each batch into stored tables.
-
-    A batch rewrites the partitions that it touches. Where a stream takes `partition_seconds`, a day
-    suits a few runs a day, and frequent batches call for less.
-    """
-
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return self.prepare(rows).writeStream.foreachBatch(self.apply)
+    def apply(self, prepared: DataFrame, batch: Batch) -> None:
+        """Store one batch. After a stop the last batch comes again, and each table skips it if it has it."""
 
     @abstractmethod
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """The row-by-row part of the work. It runs in the streaming plan, so its filters reach the scan."""
+    def result(self) -> DataFrame:
+        """The result over all rows so far."""
 
-    @abstractmethod
-    def apply(self, prepared: DataFrame, batch: int) -> None:
-        """Merge one batch. After a stop the last batch comes again, and each table skips it if it has it."""
+    def _start(self, rows: DataFrame, stretch: int, every: str | None = None) -> StreamingQuery:
+        feed = f"stretch-{stretch}"
+        writer = self.prepare(rows).writeStream.option("checkpointLocation", f"{self.folder}/progress/{feed}")
+        writer = writer.foreachBatch(lambda prepared, number: self.apply(prepared, Batch(number, feed)))
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def _table(self, name: str, schema: str, partition: Column) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition)
+
+    def _pin_settings(self, **more: object) -> None:
+        files, path, settings = FileSystem(self.spark), f"{self.folder}/settings.txt", repr(self._settings | more)
+        if not files.exists(path):
+            files.publish_text(path, settings)
+        elif (pinned := files.read_text(path)) != settings:
+            raise JobError(f"{self.folder} was built with {pinned}; other settings need a new folder")

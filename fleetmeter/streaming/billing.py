@@ -1,17 +1,17 @@
 """Streams over billing rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.machines import GCP_SHARED_CORE_VCPUS
 from fleetmeter.plans import vcpus
-from fleetmeter.plans.billing import is_compute_engine_charge
-from fleetmeter.streaming.base import MergingStream
+from fleetmeter.sinks.stored_table import Batch
+from fleetmeter.streaming.base import Stream
 
 _MACHINES = "year int, month int, region string, machine_type string, vm_name string, vcpu_hours double"
 
 
-class GcpVcpuStream(MergingStream):
+class GcpVcpuStream(Stream):
     """Keeps the long Compute Engine vCPU table current. A VM counts once a month, whichever batches bill it."""
 
     source_table = "gcp_billing"
@@ -24,16 +24,14 @@ class GcpVcpuStream(MergingStream):
         self.machines = self._table("machines", _MACHINES, month)
         self.groups = self._table("groups", vcpus.LONG_SCHEMA, month)
 
-    def needs(self) -> Column:
-        return is_compute_engine_charge()
-
     def prepare(self, rows: DataFrame) -> DataFrame:
         return vcpus.gcp_usage_rows(rows)
 
-    def apply(self, prepared: DataFrame, batch: int) -> None:
+    def apply(self, prepared: DataFrame, batch: Batch) -> None:
         self.machines.accumulate(prepared, vcpus.gcp_machines, batch)
         months = self.machines.ahead_of(self.groups)
-        self.groups.replace(months, vcpus.gcp_groups(self.machines.read(months), self.shared_core_vcpus), batch)
+        groups = vcpus.gcp_groups(self.machines.read(months), self.shared_core_vcpus)
+        self.groups.replace(months, groups, self.machines.as_batch())
 
     def result(self) -> DataFrame:
         return self.groups.read()

@@ -1,14 +1,15 @@
 """Streams over audit events and log lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.periods import DAY, period_number
-from fleetmeter.plans.capacity import capacity_errors, mentions_capacity_error
-from fleetmeter.streaming.base import MergingStream
+from fleetmeter.plans.capacity import capacity_errors
+from fleetmeter.sinks.stored_table import Batch
+from fleetmeter.streaming.base import Stream
 
 
-class CapacityErrorStream(MergingStream):
+class CapacityErrorStream(Stream):
     """Keeps the number of capacity errors per region and half hour current, counting each event once."""
 
     source_table = "api_logs"
@@ -20,17 +21,14 @@ class CapacityErrorStream(MergingStream):
         self.events = self._table("events", "event_id bigint, region string, bin_start timestamp", partition)
         self.counts = self._table("counts", "region string, bin_start timestamp, error_count bigint", partition)
 
-    def needs(self) -> Column:
-        return mentions_capacity_error()
-
     def prepare(self, rows: DataFrame) -> DataFrame:
         return capacity_errors(rows)
 
-    def apply(self, prepared: DataFrame, batch: int) -> None:
+    def apply(self, prepared: DataFrame, batch: Batch) -> None:
         self.events.accumulate(prepared, lambda events: events.distinct(), batch)
         stale = self.events.ahead_of(self.counts)
         counts = self.events.read(stale).groupBy("region", "bin_start").agg(F.expr("count(*) AS error_count"))
-        self.counts.replace(stale, counts, batch)
+        self.counts.replace(stale, counts, self.events.as_batch())
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -9,11 +9,11 @@ from fleetmeter.functions.periods import DAY, HALF_HOUR, period_number, period_t
 from fleetmeter.plans import idleness, peaks
 from fleetmeter.plans.alarms import HIGH_MEMORY, Alarm
 from fleetmeter.plans.idleness import IdleRule
-from fleetmeter.plans.metrics import CPU_USE
-from fleetmeter.streaming.base import MergingStream
+from fleetmeter.sinks.stored_table import Batch
+from fleetmeter.streaming.base import Stream
 
 
-class DailyPeakStream(MergingStream):
+class DailyPeakStream(Stream):
     """Keeps each instance's daily peak of every metric current, so that exports need not scan samples."""
 
     source_table = "metric_points"
@@ -26,14 +26,14 @@ class DailyPeakStream(MergingStream):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return peaks.peak_candidates(rows)
 
-    def apply(self, prepared: DataFrame, batch: int) -> None:
+    def apply(self, prepared: DataFrame, batch: Batch) -> None:
         self.peaks.accumulate(prepared, peaks.daily_peaks, batch)
 
     def result(self) -> DataFrame:
         return self.peaks.read()
 
 
-class IdleWindowStream(MergingStream):
+class IdleWindowStream(Stream):
     """Keeps the sliding windows in which an instance was idle current. A late spike withdraws its windows."""
 
     source_table = "metric_points"
@@ -54,26 +54,24 @@ class IdleWindowStream(MergingStream):
             self._window_partition,
         )
 
-    def needs(self) -> Column:
-        return CPU_USE.selects()
-
     def prepare(self, rows: DataFrame) -> DataFrame:
         return idleness.half_hour_samples(rows)
 
-    def apply(self, prepared: DataFrame, batch: int) -> None:
+    def apply(self, prepared: DataFrame, batch: Batch) -> None:
         self.half_hours.accumulate(prepared, idleness.half_hour_usage, batch)
         # Windows cross the borders of partitions: a sample affects those that began in earlier ones,
         # and these in turn need the samples of the partitions after their own.
         steps = range(self._reach + 1)
         stale = {partition - step for partition in self.half_hours.ahead_of(self.windows) for step in steps}
         usage = self.half_hours.read({partition + step for partition in stale for step in steps})
-        self.windows.replace(stale, self.rule.idle_windows(usage).where(self._window_partition.isin(stale)), batch)
+        windows = self.rule.idle_windows(usage).where(self._window_partition.isin(stale))
+        self.windows.replace(stale, windows, self.half_hours.as_batch())
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
 
-class AlarmEpisodeStream(MergingStream):
+class AlarmEpisodeStream(Stream):
     """Keeps one row for each time an alarm was on. Late samples may join, split or remove episodes."""
 
     source_table = "metric_points"
@@ -96,13 +94,10 @@ class AlarmEpisodeStream(MergingStream):
             self._final_partition,
         )
 
-    def needs(self) -> Column:
-        return self.alarm.metric.selects()
-
     def prepare(self, rows: DataFrame) -> DataFrame:
         return self.alarm.sample_totals(rows)
 
-    def apply(self, prepared: DataFrame, batch: int) -> None:
+    def apply(self, prepared: DataFrame, batch: Batch) -> None:
         alarm = self.alarm
         self.periods.accumulate(prepared, alarm.period_totals, batch)
         if not (touched := self.periods.ahead_of(self.episodes)):
@@ -119,7 +114,7 @@ class AlarmEpisodeStream(MergingStream):
         stored_spans = self.episodes.read(stale).selectExpr(alarm.metric.key, "inline(spans)")
         spans = alarm.breach_spans(recent).unionByName(stored_spans.where(span_partition < first_read))
         rebuilt = alarm.episodes(spans, span_partition)
-        self.episodes.replace(stale, rebuilt.where(self._final_partition >= first_stale), batch)
+        self.episodes.replace(stale, rebuilt.where(self._final_partition >= first_stale), self.periods.as_batch())
 
     def result(self) -> DataFrame:
         return self.episodes.read().drop("spans")

@@ -1,17 +1,34 @@
-"""Streams over the CPU probe's output."""
+"""Streams over the CPU probe's output. They only ever append, so a batch costs no more than its own rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from fleetmeter.filesystem import FileSystem
-from fleetmeter.functions.periods import DAY, period_number, utc_date
+from fleetmeter.functions.periods import utc_date
 from fleetmeter.plans import telemetry
-from fleetmeter.sinks.stored_table import StoredTable
-from fleetmeter.sources.tables import empty_frame
-from fleetmeter.streaming.base import MergingStream, Stream
+from fleetmeter.sinks.appended_table import AppendedTable
+from fleetmeter.sinks.stored_table import Batch
+from fleetmeter.sources.tables import SCHEMAS
+from fleetmeter.streaming.base import Stream
 
-_METRICS = "instance_id string, ts timestamp, metric_name string, metric_value double, unit string"
+
+class ProbeTextStream(Stream):
+    """Appends the lines of the probe's text files to the table at `target`, and keeps incomplete ones apart."""
+
+    def __init__(self, spark: SparkSession, folder: str, target: str):
+        super().__init__(spark, folder)
+        self.lines = AppendedTable(spark, target, SCHEMAS["telemetry_lines"])
+        self.unreadable = AppendedTable(spark, f"{folder}/unreadable", "saved_as string, value string")
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        origin = ("_metadata.file_path AS saved_as", "_metadata.file_modification_time AS received_at")
+        return telemetry.parse_probe_text(rows.selectExpr("value", *origin))
+
+    def apply(self, prepared: DataFrame, batch: Batch) -> None:
+        self.lines.append(prepared.where("complete").drop("value", "saved_as", "complete"), str(batch))
+        self.unreadable.append(prepared.where("NOT complete").select("saved_as", "value"), str(batch))
+
+    def result(self) -> DataFrame:
+        return self.lines.read()
 
 
 class MetricPublishStream(Stream):
@@ -19,43 +36,43 @@ class MetricPublishStream(Stream):
 
     source_table = "telemetry_lines"
 
-    @property
-    def table(self) -> str:
-        return f"{self.folder}/metrics"
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = "instance_id string, ts timestamp, metric_name string, metric_value double, unit string"
+        self.metrics = AppendedTable(spark, f"{folder}/metrics", schema)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return telemetry.parse_samples(rows).select("instance_id", "ts", *telemetry.METRICS)
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        metrics = telemetry.published_metrics(telemetry.parse_samples(rows)).withColumn("day", utc_date(F.col("ts")))
-        return metrics.writeStream.format("parquet").partitionBy("day").option("path", self.table)
+    def apply(self, prepared: DataFrame, batch: Batch) -> None:
+        # Gathering each day's samples gives few files of even size, and is cheapest before they become seven rows.
+        day = utc_date(F.col("ts"))
+        samples = prepared.withColumn("day", day).hint("rebalance", "day")
+        self.metrics.append(telemetry.published_metrics(samples).withColumn("day", day), str(batch), ["day"])
 
     def result(self) -> DataFrame:
-        if not FileSystem(self.spark).exists(self.table):
-            return empty_frame(self.spark, _METRICS)
-        return self.spark.read.schema(_METRICS).parquet(self.table).drop("day")
+        return self.metrics.read()
 
 
-class DashboardStream(MergingStream):
+class DashboardStream(Stream):
     """Keeps the load-test dashboard's 30-second and one-second averages current.
 
-    A batch rewrites the partitions that it touches, so frequent batches call for short partitions.
+    Each batch appends its own averages with their weights. Those of one period are combined on reading.
     """
 
     source_table = "telemetry_lines"
 
-    def __init__(self, spark: SparkSession, folder: str, partition_seconds: int = DAY):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         readings = ", ".join(f"{reading} double" for reading in telemetry.METRICS)
-        self.averages = StoredTable(
-            spark,
-            f"{folder}/averages",
-            f"instance_id string, period_seconds int, period_start timestamp, samples bigint, {readings}",
-            period_number(F.col("period_start"), partition_seconds),
-        )
+        schema = f"instance_id string, period_seconds int, period_start timestamp, samples bigint, {readings}"
+        self.averages = AppendedTable(spark, f"{folder}/averages", schema)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return telemetry.sample_averages(telemetry.parse_samples(rows))
 
-    def apply(self, prepared: DataFrame, batch: int) -> None:
-        self.averages.accumulate(prepared, telemetry.period_averages, batch)
+    def apply(self, prepared: DataFrame, batch: Batch) -> None:
+        self.averages.append(telemetry.period_averages(prepared), str(batch))
 
     def result(self) -> DataFrame:
-        return telemetry.dashboard_series(self.averages.read())
+        return telemetry.dashboard_series(telemetry.period_averages(self.averages.read()))

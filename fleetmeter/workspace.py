@@ -7,7 +7,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,7 +47,7 @@ def working_table(frame: DataFrame, purpose: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Materialized:
-    """A checkpointed result, with the figures that were measured while it was computed."""
+    """A checkpointed result, with figures that were measured on it."""
 
     frame: DataFrame
     rows: int
@@ -55,12 +55,10 @@ class Materialized:
 
 
 def materialize(frame: DataFrame, **measures: Column) -> Materialized:
-    """Compute a result once for several uses, taking its row count and `measures` in the same pass."""
-    shared_root(frame.sparkSession)
-    observation = Observation()
+    """A `checkpoint`, together with its row count and the aggregates `measures`."""
+    stored = checkpoint(frame)
     named = [measure.alias(name) for name, measure in measures.items()]
-    stored = frame.observe(observation, F.expr("count(*) AS rows"), *named).checkpoint()
-    figures = observation.get
+    figures = stored.agg(F.expr("count(*) AS rows"), *named).collect()[0].asDict()
     return Materialized(stored, figures.pop("rows"), figures)
 
 

@@ -9,10 +9,12 @@ from uuid import uuid4
 import pytest
 
 from fleetmeter.errors import JobError, MissingSourceError, NoUsableRecordsError
-from fleetmeter.jobs import catalog, portfolio, vcpu_exports, vendor_report
+from fleetmeter.jobs import catalog, landing, portfolio, vcpu_exports, vendor_report
 from fleetmeter.jobs.vcpu_refresh import AwsVcpuStore, refresh_aws_vcpus
-from fleetmeter.plans.billing import MACHINE_TYPE_LABEL
-from tests.support import frame, pairs, read_csv_folder, rows, utc, write_files, write_parquet
+from fleetmeter.plans.catalog import profile_columns
+from fleetmeter.sources.csv_files import CsvFiles
+from tests.records import azure_vm, gcp_charge, line_item
+from tests.support import frame, read_csv_folder, rows, utc, write_files, write_parquet
 
 RUN_DATE = date(2026, 2, 10)
 TEMPLATE = ["Cloud", "Region", "Size", "Quantity", "Total number of hours per month", "Pricing Model"]
@@ -20,39 +22,6 @@ LONG_HEADER = "cloud,year,month,region,arch,family,vcpu_hours,vcpus"
 SHEETS = ["Account-Monthly", "Account-Quarterly", "Family-Detail", "Region-Monthly", "Region-Quarterly"]
 
 
-def line_item(resource: str, hours: float, instance_type="m7a.2xlarge", vcpus="8", period="2026-01", **fields) -> dict:
-    return {
-        "line_item_line_item_type": "Usage",
-        "line_item_product_code": "AmazonEC2",
-        "line_item_usage_type": "BoxUsage",
-        "line_item_availability_zone": "us-east-1a",
-        "line_item_resource_id": resource,
-        "line_item_usage_amount": hours,
-        "product_instance_type": instance_type,
-        "product_vcpu": vcpus,
-        "year": period[:4],
-        "month": period[5:],
-    } | fields
-
-
-def gcp_charge(name: str, machine_type: str, amount: float, sku="Instance Core") -> dict:
-    return {
-        "service": {"description": "Compute Engine"},
-        "sku": {"description": sku},
-        "usage_start_time": utc("2026-01-31T23:59"),
-        "location": {"region": "us-central1"},
-        "resource": {"name": name},
-        "usage": {"amount_in_pricing_units": amount},
-        "system_labels": pairs((MACHINE_TYPE_LABEL, machine_type)),
-    }
-
-
-def azure_vm(size: str, location: str, state="running") -> dict:
-    view = {"instanceView": {"powerState": {"code": f"PowerState/{state}"}}}
-    properties = {"hardwareProfile": {"vmSize": size}, "extended": view}
-    return {"type": "Microsoft.Compute/virtualMachines", "location": location, "properties": properties}
-
-
 def lines_of(folder) -> list[str]:
     return [",".join(record) for record in read_csv_folder(folder)]
 
@@ -273,7 +242,7 @@ def test_a_late_delivery_survives_a_stop_and_a_repeat(spark, tmp_path, aws_sourc
     december = store.groups.version.folders["202512"]
     monkeypatch.setattr(store.groups, "replace", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
-        store.apply(spark.read.parquet(late), 2, RUN_DATE)
+        store.apply(spark.read.parquet(late), 2)
 
     for _ in range(2):
         table = refresh_aws_vcpus(spark, late, str(out), 2, RUN_DATE)
@@ -287,6 +256,53 @@ def test_a_late_delivery_survives_a_stop_and_a_repeat(spark, tmp_path, aws_sourc
     assert "AWS,2026,1,us-east-1,AMD,m7a,2000.0,24" in lines_of(out / "aws_vcpus")
 
 
+def test_a_refresh_keeps_the_running_month_and_shows_only_twelve(spark, out):
+    store = AwsVcpuStore(spark, str(out))
+    store.apply(
+        frame(spark, "aws_usage", [line_item("i-0", 25.0, period=month) for month in ("2025-02", "2026-02")]), 1
+    )
+    assert rows(store.read(RUN_DATE), "year", "vcpu_hours") == [(2025, 200.0)]
+    store.apply(frame(spark, "aws_usage", [line_item("i-0", 0.25, period="2026-02")]), 2)
+    assert rows(store.read(date(2026, 3, 2)), "year", "vcpu_hours", "vcpus") == [(2026, 202.0, 8)]
+
+
+def test_deliveries_count_once_in_any_order(spark, out):
+    store, items = AwsVcpuStore(spark, str(out)), frame(spark, "aws_usage", [line_item("i-0", 0.25)])
+    for delivery in (1, 3, 2, 3):
+        store.apply(items, delivery)
+    assert rows(store.read(RUN_DATE), "vcpu_hours", "change_kind") == [(6.0, "updated")]
+    store.apply(items.limit(0), 4)
+    assert rows(store.read(RUN_DATE), "vcpu_hours", "change_kind") == [(6.0, "unchanged")]
+
+
+@pytest.mark.parametrize("form", ["plain", "gzip", "landed"])
+def test_lines_that_are_cut_off_inside_quotes_do_not_swallow_others(spark, tmp_path, out, form):
+    def content(header: str, record: str) -> bytes:
+        cut_off = f'{record},"{{""note"":""cut'
+        text = "\n".join([header, cut_off, *[record] * 100, cut_off]).encode()
+        return gzip.compress(text) if form == "gzip" else text
+
+    name = "a.csv.gz" if form == "gzip" else "a.csv"
+    files = {
+        f"azure/{name}": content("Date,Quantity,AdditionalInfo", '202601,1,"{""VCPUs"":2}"'),
+        f"legacy/year=2026/month=01/{name}": content(
+            "line_item_type,product_code,usage_type,product_instance_type,usage_amount", "Usage,AmazonEC2,BoxUsage,m,1"
+        ),
+        f"vcpu/{name}": content(LONG_HEADER, "AWS,2025,7,r,AMD,f,1,1"),
+    }
+    root, lines = write_files(tmp_path / "in", files) + "/", None
+    if form == "landed":
+        landing.land_csv_files(spark, root, str(tmp_path))
+        root, lines = "", f"{tmp_path}/export_lines.parquet"
+
+    azure = vcpu_exports.export_azure_vcpus(spark, f"{root}azure", str(out), line_table=lines)
+    assert rows(azure, "vcpu_hours") == [(204.0,)]
+    legacy = portfolio.export_aws_legacy_portfolio(spark, f"{root}legacy", str(out), RUN_DATE, lines)
+    assert rows(legacy, "total_hours") == [(102,)]
+    report = vendor_report.build_vendor_report(spark, [f"{root}vcpu"], str(out), lines)
+    assert set(rows(report, "input_rows")) == {(102,)}
+
+
 def test_reloads_add_periods_and_columns_and_replace_redelivered_periods(spark, tmp_path, out):
     table, delivered = f"line_items_{uuid4().hex}", utc("2026-02-01")
     columns = "line_item_id bigint, line_item_usage_account_id string, delivered_at timestamp"
@@ -319,3 +335,11 @@ def test_legacy_reports_are_stored_under_their_merged_schema(spark, tmp_path, ou
     no_lines = write_parquet(tmp_path / "lines.parquet", "export_lines", [])
     nothing = catalog.merge_legacy_reports(spark, "legacy", str(out), no_lines)
     assert (rows(nothing), nothing.dtypes) == ([], profile.dtypes)
+
+
+def test_any_number_of_header_names_is_profiled(spark):
+    names = [f"c{number}" for number in range(12_000)]
+    path = "legacy/year=2026/month=01/a.csv"
+    lines = frame(spark, "export_lines", [(path, 1, ",".join([*names, "c1"])), (path, 2, 'x,"",y')])
+    profile = profile_columns(CsvFiles.from_lines(lines))
+    assert rows(profile, "column_name", "filled") == sorted((name, int(name in ("c0", "c2"))) for name in names)

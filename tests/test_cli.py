@@ -4,7 +4,8 @@ import pytest
 
 from fleetmeter import cli
 from fleetmeter.queries.registry import all_queries
-from tests.support import data_dir, read_csv_folder, rows
+from tests.records import instance, sample
+from tests.support import data_dir, read_csv_folder, rows, write_files, write_parquet
 
 
 def test_a_job_runs_with_typed_options(spark, tmp_path):
@@ -21,6 +22,30 @@ def test_an_analysis_runs_at_another_time(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "gcp_core_sku_trend")), "year", "month")[-1] == (2025, 5)
 
 
+def test_searches_alarms_and_statistics_take_the_users_own_terms(spark, tmp_path):
+    def result(table: str, column: str, command: str) -> list:
+        assert cli.main([*command.split(), "--output", str(tmp_path / "out")]) == 0
+        return [value for (value,) in rows(spark.read.parquet(f"{tmp_path}/out/{table}"), column)]
+
+    listed = [
+        instance("i-1", name="web-1"), instance("i-2", name="web-2", state="stopped"), instance("i-3", "c7g.large")
+    ]
+    instances = write_parquet(tmp_path / "instances.parquet", "ec2_instances", listed)
+    loads = [sample("i-1", "CPUUtilization", f"2026-02-10T11:0{minute}", 50.0 + minute) for minute in range(4)]
+    metrics = write_parquet(tmp_path / "metrics.parquet", "metric_points", loads)
+    listing = write_files(tmp_path / "listing", {"keys.txt": "a/Heap.log\nb/flame.svg"})
+
+    search = f"search-instances --instances {instances} --type-pattern m7* --states stopped pending"
+    assert result("found_instances", "instance_id", search) == ["i-2"]
+    hosts = f"plan-benchmark-hosts --instances {instances} --instance-types m7a.xlarge c7g.large --name-pattern web*"
+    assert result("benchmark_hosts", "instance_id", hosts) == [None, "i-1"]
+    rule = "--namespace AWS/EC2 --metric CPUUtilization --statistic Maximum --threshold 50 --period-seconds 60"
+    assert result("alarms", "maximum", f"evaluate-alarm --metrics {metrics} {rule} --periods 3") == [53.0]
+    statistics = f"export-metric-statistics --metrics {metrics} --run-time 2026-02-10T11:03 --period-seconds 120"
+    assert result("statistics", "average", statistics) == [50.5, 52.0]
+    assert result("found_files", "path", f"search-bucket --source {listing} --term heap") == ["a", "a/Heap.log"]
+
+
 def test_a_failure_is_one_line_and_an_exit_code(spark, tmp_path, capsys):
     assert cli.main(["check-tags", "--instances", f"{tmp_path}/absent", "--output", str(tmp_path)]) == 1
     assert capsys.readouterr().err.endswith(f"error: no ec2_instances data at {tmp_path}/absent\n")

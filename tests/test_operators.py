@@ -7,13 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetmeter.operators import parsing
 from fleetmeter.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
-from fleetmeter.operators.ordering import number_within, value_changes
-from fleetmeter.operators.parsing import evaluate_once, spread, with_json_object, with_report_fields
+from fleetmeter.operators.ordering import exact_medians, number_within, total_before, value_changes
+from fleetmeter.operators.parsing import evaluate_once, with_json_object, with_report_fields
 from fleetmeter.operators.streaks import ends_streak, streak_id
-from fleetmeter.sources.tables import load
-from tests.support import assert_same_rows, data_dir, frame, physical_plan, rows
+from tests.support import assert_same_rows, frame, physical_plan, rows
 
 
 @pytest.fixture
@@ -33,6 +31,19 @@ def test_numbering_equals_a_window(skewed):
     assert_same_rows(number_within(skewed, ["key"], ["time", "id"], "place"), skewed.withColumn("place", expected))
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_totals_equal_a_window(skewed, keys):
+    records = skewed.withColumn("key", F.expr("nullif(key, 'hot')"))
+    expected = F.sum("time").over(Window.partitionBy(*keys).orderBy("id")) - F.col("time")
+    assert_same_rows(total_before(records, keys, ["id"], "time", "before"), records.withColumn("before", expected))
+
+
+def test_medians_equal_the_built_in_one(skewed):
+    records = skewed.selectExpr("nullif(key, 'hot') AS key", "nullif(time, 3) AS time")
+    expected = records.groupBy("key").agg(F.median("time").alias("median")).where("median IS NOT NULL")
+    assert_same_rows(exact_medians(records, ["key"], "time"), expected)
+
+
 def test_changes_equal_a_window_even_with_a_mass_of_copies(skewed):
     before = F.lag("value").over(Window.partitionBy("key").orderBy("time", "id"))
     expected = skewed.withColumn("before", before).where("before != value")
@@ -82,19 +93,14 @@ def test_a_costly_column_is_not_copied_into_filters(spark):
     assert physical_plan(hashed.where("digest > '1' AND digest < 'e'")).count("md5(") == 1
 
 
-def test_only_tables_of_middling_size_are_spread(spark, monkeypatch):
-    logs = load(spark, data_dir("sf0.1"), "api_logs")
-    assert spread(logs, least_bytes=2**30) is logs
-    assert "Exchange" in physical_plan(spread(logs, least_bytes=1))
-    monkeypatch.setattr(parsing, "SMALLEST_SPLIT_BYTES", 1)
-    assert spread(logs, least_bytes=1) is logs
-
-
 def test_json_is_accepted_exactly_when_it_is_one_valid_object(spark):
     # Made-up JSON, corrupted in every way that one deletion, insertion or cut can.
     valid = '{"a":"x\\n","b":{"c":"y","d":[1,{"e":null}]},"f":"z"}'
     texts = {valid[:at] + rest for at in range(len(valid) + 1) for rest in ("", valid[at + 1 :])}
     texts |= {valid[:at] + extra + valid[at:] for at in range(len(valid) + 1) for extra in "{}[],:\"'x\\\t"}
+    texts |= {
+        valid + tail for tail in (',"name":"x"', ',"complete":true} junk', "] junk", f",{valid}", ',"content":{}')
+    }
 
     def is_object(text: str) -> bool:
         try:

@@ -38,7 +38,7 @@ def test_one_scan_and_few_shuffles(plan_of, name, shuffles):
 @pytest.mark.parametrize("name", ["azure_usage_resolve", "azure_export_audit"])
 def test_csv_and_json_are_parsed_once(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("from_csv(") == plan.count("from_json(") == 1
+    assert plan.count("regexp_extract_all(") == plan.count("from_json(") == 1
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,5 @@
 """Outputs, stored tables and the shared working folder."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +9,10 @@ from pyspark.sql import functions as F
 from fleetmeter.errors import JobError
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.sinks import output
-from fleetmeter.sinks.output import Output, for_export
-from fleetmeter.sinks.stored_table import StoredTable
-from fleetmeter.workspace import materialize, shared_root
+from fleetmeter.sinks.appended_table import AppendedTable
+from fleetmeter.sinks.output import Output
+from fleetmeter.sinks.stored_table import Batch, StoredTable
+from fleetmeter.workspace import shared_root
 from tests.support import frame, read_csv_folder, rows, write_files
 
 SCHEMA = "day int, key string, total bigint"
@@ -30,9 +30,9 @@ def open_table(spark, tmp_path):
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, open_table):
     table, reader = open_table(), open_table()
     assert rows(reader.read()) == []
-    table.accumulate(frame(spark, SCHEMA, [(-1, "a", 1), (2, "a", 1), (2, None, 1)]), add_up, 0)
+    table.accumulate(frame(spark, SCHEMA, [(-1, "a", 1), (2, "a", 1), (2, None, 1)]), add_up, Batch(0))
     before = table.version.folders
-    table.accumulate(frame(spark, SCHEMA, [(2, None, 5), (3, "b", 1)]), add_up, 1)
+    table.accumulate(frame(spark, SCHEMA, [(2, None, 5), (3, "b", 1)]), add_up, Batch(1))
 
     assert rows(reader.read()) == [(-1, "a", 1), (2, None, 6), (2, "a", 1), (3, "b", 1)]
     assert table.version.folders["-1"] == before["-1"]
@@ -41,10 +41,26 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, open_tabl
 
 def test_a_batch_counts_once(spark, open_table):
     for batch in (0, 0, 1, 0, 1):
+        open_table().accumulate(frame(spark, SCHEMA, [(1, "a", 1)]), add_up, Batch(batch))
+    assert rows(open_table().read()) == [(1, "a", 2)]
+
+
+def test_each_feed_numbers_its_own_batches(spark, open_table):
+    for batch in (Batch(5, "a"), Batch(0, "b"), Batch(5, "a"), Batch(0, "b")):
         open_table().accumulate(frame(spark, SCHEMA, [(1, "a", 1)]), add_up, batch)
     assert rows(open_table().read()) == [(1, "a", 2)]
 
 
+def test_an_appended_batch_is_there_once_or_not_at_all(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path / "table"), "id bigint")
+    with pytest.raises(PySparkException):
+        table.append(spark.range(9).where("assert_true(id < 8) IS NULL"), "first")
+    assert rows(table.read()) == []
+    for batch in ("first", "second", "first"):
+        table.append(spark.range(1), batch)
+    assert rows(table.read()) == [(0,), (0,)]
+
+
 def test_a_partition_can_become_empty(spark, open_table):
     table = open_table()
     table.insert(frame(spark, SCHEMA, [(1, "a", 1), (2, "a", 1)]))
@@ -54,15 +70,15 @@ def test_a_partition_can_become_empty(spark, open_table):
 
 def test_an_update_that_stops_halfway_leaves_no_trace(spark, open_table, monkeypatch):
     update = frame(spark, SCHEMA, [(1, "a", 1), (2, "a", 1)])
-    open_table().accumulate(update, add_up, 0)
+    open_table().accumulate(update, add_up, Batch(0))
     with pytest.raises(PySparkException):
-        open_table().replace([1, 2], open_table().read().where("assert_true(day = 1) IS NULL"), 1)
+        open_table().replace([1, 2], open_table().read().where("assert_true(day = 1) IS NULL"), Batch(1))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(FileSystem, "move", lambda *_: 1 / 0)
-        open_table().accumulate(update, add_up, 1)
+        open_table().accumulate(update, add_up, Batch(1))
     assert rows(open_table().read()) == [(1, "a", 1), (2, "a", 1)]
 
-    open_table().accumulate(update, add_up, 1)
+    open_table().accumulate(update, add_up, Batch(1))
     assert rows(open_table().read()) == [(1, "a", 2), (2, "a", 2)]
 
 
@@ -71,7 +87,7 @@ def test_csv_survives_a_round_trip(spark, tmp_path):
         enumerate([" padded ", 'a "quoted", word', "back\\slash\\", "two\nlines", "a\r\nb", "größe", "#", None])
     )
     folder = Output(str(tmp_path))
-    assert folder.csv("texts", frame(spark, "id int, text string", records), ["id"]) == len(records)
+    folder.csv("texts", frame(spark, "id int, text string", records), ["id"])
     assert read_csv_folder(tmp_path / "texts")[1:] == [[str(number), text or ""] for number, text in records]
     assert rows(folder.read_csv(spark, ["texts"], "id int, text string")) == records
 
@@ -84,11 +100,9 @@ def test_only_a_jobs_own_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "theirs/data.csv").read_text() == "kept"
 
 
-def test_a_large_export_is_ordered_across_its_parts(spark, tmp_path, setting, monkeypatch):
+def test_a_large_export_is_ordered_across_its_parts(spark, tmp_path, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(output, "SINGLE_FILE_ROWS", 100)
-    numbers = materialize(spark.range(1_000).selectExpr("id * 7 % 1000 AS id"))
-    assert Output(str(tmp_path)).csv("numbers", for_export(numbers), ["id"]) == 1_000
+    Output(str(tmp_path)).csv("numbers", spark.range(1_000).selectExpr("id * 7 % 1000 AS id"), ["id"])
     assert len(list((tmp_path / "numbers").glob("part-*.csv"))) > 1
     assert read_csv_folder(tmp_path / "numbers")[1:] == [[str(number)] for number in range(1_000)]
 
@@ -110,7 +124,7 @@ def test_the_configured_working_folder_is_used():
     assert [shared_root(session)] == session.sparkContext.folders == ["hdfs:///shared"]
 
 
-def test_only_a_local_session_falls_back_to_a_temporary_folder():
-    assert Path(shared_root(stand_in_session("local[2]", {}))).is_dir()
-    with pytest.raises(JobError, match="spark.checkpoint.dir"):
-        shared_root(stand_in_session("yarn", {}))
+@pytest.mark.parametrize("master", ["local[2]", "yarn"])
+def test_the_warehouse_stands_in_for_an_unset_working_folder(master):
+    session = stand_in_session(master, {"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert [shared_root(session)] == session.sparkContext.folders == ["hdfs:///warehouse/checkpoints"]

@@ -50,19 +50,27 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
     assert rows(files.records({"number": ["number"]}), "line_no", "number") == expected
 
 
-def test_line_breaks_inside_quotes_stay_in_their_record(spark, tmp_path, setting):
+def test_fields_equal_those_that_were_written(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "2000")
     random = Random(1)
-    records = [["".join(random.choices('ab",\n ', k=random.randrange(7))) for _ in "xy"] for _ in range(500)]
-    with (tmp_path / "broken.csv").open("w", newline="") as file:
-        csv.writer(file).writerows([["x", "y\ny"], *records])
+    records = [["".join(random.choices('ab",\\ ', k=random.randrange(7))) for _ in "xy"] for _ in range(500)]
+    with (tmp_path / "quoted.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([["x", 'y,"y'], *records])
     write_files(tmp_path, {"stray.csv": 'x\n5" disk\nplain\n3" disk\n'})
 
-    read = open_csv(spark, [str(tmp_path)]).records({"x": ["x"], "y": ["y\ny"]})
+    read = open_csv(spark, [str(tmp_path)]).records({"x": ["x"], "y": ['y,"y']})
     assert rows(read.where("y IS NOT NULL"), "x", "y") == sorted(map(tuple, records))
     assert rows(read.where("y IS NULL"), "line_no", "x") == [(2, '5" disk'), (3, "plain"), (4, '3" disk')]
 
 
+@pytest.mark.parametrize("length", [100, 30_000])
+def test_an_unclosed_quote_takes_in_its_own_line_at_any_length(spark, length):
+    rest = "x," + "y" * length
+    lines = [("f", 1, "id,note"), ("f", 2, f'1,"{rest}'), ("f", 3, "2,plain")]
+    records = CsvFiles.from_lines(frame(spark, "export_lines", lines)).records({"id": ["id"], "note": ["note"]})
+    assert rows(records, "id", "note") == [("1", rest), ("2", "plain")]
+
+
 def test_a_few_columns_of_very_wide_files(spark, tmp_path):
     def wide(numbers: range) -> str:
         return "\n".join(",".join(f"{prefix}{number}" for number in numbers) for prefix in "cv")
@@ -108,10 +116,11 @@ def test_documents_come_as_lists_envelopes_single_objects_or_lines(spark, tmp_pa
             "replies/list.json": json.dumps([resource("a"), resource("b")], indent=2),
             "replies/envelope.json": json.dumps({"count": 1, "data": [resource("c")]}),
             "replies/single.json": json.dumps(resource("d")),
-            "lines.jsonl": "\n".join(json.dumps(resource(location)) for location in "ef"),
+            "replies/lines.jsonl": "\n".join(json.dumps(resource(location)) for location in "ef"),
+            "replies/deep/more.jsonl.gz": gzip.compress(f"{json.dumps(resource('g'))}\n\n".encode() * 2),
         },
     )
-    for source, expected in (("replies", "abcd"), ("lines.jsonl", "ef")):
+    for source, expected in (("replies", "abcdefgg"), ("replies/lines.jsonl", "ef")):
         documents = parse_documents(read_documents(spark, str(tmp_path / source), "azure_resource"), "azure_resource")
         assert rows(documents, "location") == [(location,) for location in expected]
         assert len(set(rows(documents, "doc_id"))) == len(expected)
@@ -141,7 +150,8 @@ def test_saved_instance_listings_and_metric_statistics(spark, tmp_path):
     instances = read_instances(spark, f"{tmp_path}/*.json")
     assert instances.dtypes == frame(spark, "ec2_instances", []).dtypes
     assert rows(instances, "launch_time", "tags") == [(utc("2026-01-01"), pairs(("Name", "web")))]
-    peaks = instance_peaks(instances, read_metric_points(spark, f"{tmp_path}/metrics/*/*.json"), utc("2026-02-03"))
+    points = read_metric_points(spark, f"{tmp_path}/metrics/*/*.json", "Maximum")
+    peaks = instance_peaks(instances, points, utc("2026-02-03"))
     assert rows(peaks, "uuid", "region", "max_cpu_pct") == [("i-1", "us-east-2", 7.5)]
 
 

@@ -13,9 +13,10 @@ from fleetmeter.errors import JobError
 from fleetmeter.jobs.streams import STREAMS, run_stream
 from fleetmeter.plans.alarms import HIGH_MEMORY
 from fleetmeter.queries.registry import duckdb_sql
+from fleetmeter.sinks.stored_table import Batch
 from fleetmeter.sources.tables import stream_table, table_path
 from fleetmeter.streaming.metrics import AlarmEpisodeStream, DailyPeakStream, IdleWindowStream
-from fleetmeter.streaming.replay import replay
+from fleetmeter.streaming.telemetry import DashboardStream
 from tests.awkward_data import Generator
 from tests.support import assert_same_rows, duckdb_over, frame, rows, utc, write_parquet
 
@@ -41,8 +42,12 @@ def points(metric: str, values_by_minute: dict[int, float]) -> list[tuple]:
     ]
 
 
+def probe_line(megahertz: int, time=MIDNIGHT, received=MIDNIGHT) -> tuple:
+    return ("i-1", time, f"{megahertz} 1 1 1 1 1", 0, 8, received)
+
+
 def feed(stream, batch: int, records: list[tuple]):
-    stream.apply(stream.prepare(frame(stream.spark, stream.source_table, records)), batch)
+    stream.apply(stream.prepare(frame(stream.spark, stream.source_table, records)), Batch(batch))
     return stream.result()
 
 
@@ -56,7 +61,7 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, tmp_path, name
     write_parquet(source / "0.parquet", table, records[::2])
     run_stream(spark, name, str(source), str(output))
     # Without its commit marker, the batch looks as if the stream had stopped just after writing it.
-    for marker in (output / "progress/commits").iterdir():
+    for marker in (output / "progress/stretch-0/commits").iterdir():
         marker.unlink()
     write_parquet(source / "1.parquet", table, records[1::2])
     result = run_stream(spark, name, str(source), str(output))
@@ -77,16 +82,49 @@ def test_a_stop_between_a_streams_two_tables_is_made_good(spark, tmp_path, monke
     assert rows(spark.read.parquet(f"{output}/snapshot")) == [("i-1", MIDNIGHT, 4, 1.0)]
 
 
-@pytest.mark.parametrize("files", [1, 30])
-def test_replay_takes_several_batches_and_can_be_repeated(spark, tmp_path, files):
-    records = Generator(3).metric_points()
+@pytest.mark.parametrize("files", [1, 21, 22])
+def test_catching_up_takes_several_batches_resumes_and_finds_new_files(spark, tmp_path, files):
+    def arrive(number: int) -> None:
+        lines = [probe_line(100, received=MIDNIGHT + timedelta(seconds=delay)) for delay in (-1, 0)]
+        write_parquet(tmp_path / f"telemetry_lines.parquet/{number}.parquet", "telemetry_lines", lines)
+
+    def samples() -> set[tuple]:
+        stream = DashboardStream(spark, str(tmp_path / "out"))
+        return set(rows(stream.catch_up(table_path(str(tmp_path), "telemetry_lines"), [MIDNIGHT]), "samples"))
+
     for number in range(files):
-        write_parquet(tmp_path / f"metric_points.parquet/{number}.parquet", "metric_points", records[number::files])
+        arrive(number)
+    assert samples() == samples() == {(2 * files,)}
+    assert len(list(tmp_path.glob("out/averages/batch=*"))) == 2
+    arrive(files)
+    assert samples() == {(2 * files + 2,)}
+
+
+def test_batches_are_bounded_by_bytes_and_cuts_cannot_change(spark, tmp_path):
+    records, source = Generator(3).metric_points(), table_path(str(tmp_path), "metric_points")
+    for number in range(3):
+        write_parquet(tmp_path / f"metric_points.parquet/{number}.parquet", "metric_points", records[number::3])
+    stream = DailyPeakStream(spark, str(tmp_path / "out"))
     expected = duckdb_over(str(tmp_path)).sql(duckdb_sql("instance_peak_stream")).to_arrow_table()
-    for _ in range(2):
-        stream = DailyPeakStream(spark, str(tmp_path / "out"))
-        assert_same_rows(replay(stream, table_path(str(tmp_path), "metric_points")), expected)
-        assert stream.peaks.version.batch == 2
+    assert_same_rows(stream.catch_up(source, batch_bytes=1), expected)
+    assert stream.peaks.version.number == 3
+    with pytest.raises(JobError, match="new folder"):
+        stream.catch_up(source, [MIDNIGHT])
+
+
+def test_a_dashboard_batch_rewrites_nothing_and_a_period_stays_one_row(spark, tmp_path):
+    source, output = str(tmp_path / "in"), tmp_path / "out"
+    day = [probe_line(100, MIDNIGHT + timedelta(minutes=minute)) for minute in range(100)]
+    write_parquet(tmp_path / "in/0.parquet", "telemetry_lines", day)
+    run_stream(spark, "probe-dashboard", source, str(output))
+    write_parquet(tmp_path / "in/1.parquet", "telemetry_lines", [probe_line(300)])
+    with pytest.raises(JobError):
+        run_stream(spark, "probe-dashboard", source, str(output), partition_seconds=3_600)
+
+    result = run_stream(spark, "probe-dashboard", source, str(output))
+    updated = result.where("metric_name = 'AverageMHz' AND average != 100")
+    assert rows(updated, "period_seconds", "samples", "average") == [(1, 2, 200.0), (30, 2, 200.0)]
+    assert spark.read.parquet(f"{output}/averages").count() == 2 * (len(day) + 1)
 
 
 @pytest.mark.parametrize("partition_seconds", [3_600, 86_400])
