@@ -6,7 +6,8 @@ WITH RECURSIVE usable AS MATERIALIZED (
 links AS MATERIALIZED (
     SELECT one.vec_id, other.vec_id AS partner
     FROM usable one JOIN usable other ON len(one.vector) = len(other.vector) AND one.vec_id <> other.vec_id
-    WHERE CASE WHEN len(one.vector) = len(other.vector) THEN list_cosine_similarity(one.vector, other.vector) END >= 0.95
+    WHERE CASE WHEN len(one.vector) = len(other.vector)
+               THEN list_cosine_similarity(one.vector, other.vector) END >= 0.95
 ),
 reached(vec_id, target) AS (
     SELECT vec_id, vec_id FROM embeddings

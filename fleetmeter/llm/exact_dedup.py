@@ -41,7 +41,7 @@ def exact_duplicates(documents: DataFrame, prefix_bytes: int = 256) -> DataFrame
 
 
 def drop_exact_copies(documents: DataFrame, **options) -> DataFrame:
-    """Exactly one row for each distinct text, with all its columns: one of the document that `exact_duplicates` keeps."""
+    """One row for each distinct text, with all its columns, of the document that `exact_duplicates` keeps."""
     verdicts = exact_duplicates(documents, **options).withColumn("key", F.struct("doc_id", "fingerprint"))
     return keep_documents(documents, verdicts, F.struct("doc_id", F.xxhash64(_content()).alias("fingerprint")))
 

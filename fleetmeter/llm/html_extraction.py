@@ -125,7 +125,7 @@ def _add_up(nodes: list[Node]) -> None:
 
 
 def _narrowed(core: Node, nodes: list[Node]) -> Node:
-    """On a page with few tags a mere frame can have the greatest sum; its part with the headline and the most text counts."""
+    """Where tags are few, a mere frame can win. Its part with both the headline and the most text counts then."""
     headline = next((node for node in nodes if node.tag == "h1" and not node.is_furniture), None)
     around_headline = set(_path(headline)) - {headline}
     while core.children and _heaviest(core) in around_headline:

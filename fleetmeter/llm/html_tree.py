@@ -15,7 +15,9 @@ _BLOCKS = PROSE | set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = {"body", "head", "html"}
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = {"aside", "dialog", "footer", "form", "menu", "nav"}
 # For elements whose end tag is optional: the open elements that one of them ends, and those that shield them.
 _IMPLIED_ENDS = {

@@ -44,7 +44,7 @@ class Hyperspace:
             raise ValueError("the dimensions must be a multiple of 8, and the order at least 2")
 
     def bundle(self, texts: ArrowColumn, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Add each text to the profile that `targets` names for it. Returns the profiles and their numbers of letters."""
+        """Add each text to the profile that `targets` names. Returns the profiles and their numbers of letters."""
         strings, gap, count = as_texts(texts).to_pylist(), " " * self.order, targets.max() + 1
         joined = f" {gap.join(strings)}{gap}"
         starts = bounds_of([len(string) + self.order for string in strings])

@@ -25,7 +25,7 @@ BLOCK_BYTES = 2**21
 
 
 class Tile(NamedTuple):
-    """The nodes of two blocks by ascending `id`, and the positions of either block's; both are the same on the diagonal."""
+    """The nodes of two blocks, or of one that meets itself, by ascending `id`, and where either block's lie."""
 
     nodes: pa.Table
     left: np.ndarray

@@ -109,7 +109,8 @@ class LatticeLanguageModel:
         totals = np.cumsum([size for _, size in classes])
         admitted = [level for (level, _), total in zip(classes, totals) if total <= limit]
         common = short.where(frequency >= min(admitted, default=math.inf))
-        return map_portions(common, partial(_score_words, pieces), "word string, count long, log double", "word").toArrow()
+        schema = "word string, count long, log double"
+        return map_portions(common, partial(_score_words, pieces), schema, sized_by="word").toArrow()
 
 
 def _gain(counts: np.ndarray | int) -> np.ndarray:

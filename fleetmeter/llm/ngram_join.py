@@ -84,7 +84,8 @@ def jaccard_join(
     banding = Banding.for_recall(threshold, recall, max_hashes)
     texts = documents.selectExpr("CAST(doc_id AS long) AS id", "xxhash64(text) AS fingerprint", "text")
     schema = "id long, fingerprint long, digest binary, bytes long, bands array<long>"
-    members = collapse_copies(map_portions(texts, partial(_sketch, banding, words, seed), schema, size=_SIGNATURE_BYTES))
+    sketches = map_portions(texts, partial(_sketch, banding, words, seed), schema, size=_SIGNATURE_BYTES)
+    members = collapse_copies(sketches)
     buckets = representatives(members).select("id", "bytes", F.explode("bands").alias("bucket"))
     classes = link_classes(members, buckets, texts, partial(_similar_pairs, words, threshold), block_rows)
     return classes.withColumnRenamed("id", "doc_id")
@@ -130,11 +131,11 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 def _sketch(banding: Banding, words: int, seed: int, portion: pa.Table) -> Columns:
     sets = ngram_sets(portion["text"], words)
-    digests = [xxhash.xxh3_128_digest(grams) if len(grams) else None for grams in np.split(sets.values, sets.bounds[1:-1])]
+    each_set = np.split(sets.values, sets.bounds[1:-1])
     return {
         "id": portion["id"],
         "fingerprint": portion["fingerprint"],
-        "digest": digests,
+        "digest": [xxhash.xxh3_128_digest(grams) if len(grams) else None for grams in each_set],
         "bytes": pc.binary_length(portion["text"]),
         "bands": matrix_rows(banding.band_hashes(sets, seed)),
     }

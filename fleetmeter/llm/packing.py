@@ -47,7 +47,7 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class Tiers:
-    """The context sizes, the sequences per step, and the gap that is padded rather than closed by cutting a document."""
+    """The context sizes, the sequences per step, and the widest gap for which no document is cut."""
 
     windows: tuple[int, ...] = (256, 512, 1024, 2048)
     ranks: int = 8

@@ -62,7 +62,8 @@ class Codes(NamedTuple):
         correction = self.records["correction"][left, None]
         from_rotation = (1 - cosine**2) * np.maximum(1 - correction**2, 0) / (bits - 1)
         from_rounding = self.records["step"][right] ** 2 / 4
-        return self.estimates(left, right) + np.sqrt(from_rotation + from_rounding) * (confidence / correction) >= cosine
+        margin = np.sqrt(from_rotation + from_rounding) * (confidence / correction)
+        return self.estimates(left, right) + margin >= cosine
 
 
 def _code_bits(dimensions: int) -> int:

@@ -168,7 +168,8 @@ def _record_head(row: dict) -> bytes:
     if row["record_type"] == "revisit":
         fields["WARC-Profile"] = _REVISIT_PROFILE
     if row["http_head"]:
-        fields["Content-Type"] = f"application/http;msgtype={'request' if row['record_type'] == 'request' else 'response'}"
+        direction = "request" if row["record_type"] == "request" else "response"
+        fields["Content-Type"] = f"application/http;msgtype={direction}"
     fields["Content-Length"] = len(row["http_head"]) + row["payload_bytes"]
     lines = "".join(f"{field}: {value}\r\n" for field, value in fields.items())
     return f"WARC/1.1\r\n{lines}\r\n".encode() + row["http_head"]
@@ -228,7 +229,8 @@ def _archive_rows(archive: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
                 raise ValueError(f"record {record['record_id']} is cut off")
             digest.update(chunk)
             missing -= len(chunk)
-            yield record | {"chunk_no": number, "chunk": chunk, "running_digest": digest.hexdigest(), "is_last": not missing}
+            progress = {"running_digest": digest.hexdigest(), "is_last": not missing}
+            yield record | {"chunk_no": number, "chunk": chunk} | progress
             if not missing:
                 break
         _check_digest(record, digest.digest())

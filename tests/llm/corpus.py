@@ -17,8 +17,9 @@ from tests.support import frame
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
 # Names that the operators use for columns of their own.
-CLASHING = """id key kept rows size count digest fingerprint content length prefix document origin copies score lang_pred
-    verdict pool start ids node block payload record_id chunk n_chars weight target word _word _noted _salt""".split()
+CLASHING = """id key kept rows size count digest fingerprint content length prefix document origin copies score
+    lang_pred verdict pool start ids node block payload record_id chunk n_chars weight target word
+    _word _noted _salt""".split()
 
 
 def with_clashes(table: DataFrame) -> DataFrame:

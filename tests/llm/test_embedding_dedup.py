@@ -36,7 +36,9 @@ def test_links_equal_brute_force(spark, block_rows):
 
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
-    usable = [[1.0, 1.0], [1e300, 1.1e300], [1e-310, 1e-310], [-1.0, -1.0], [1.0, 1.0, 0.0], [2.0], [3.0], [1.0] * 1_500]
+    usable = [
+        [1.0, 1.0], [1e300, 1.1e300], [1e-310, 1e-310], [-1.0, -1.0], [1.0, 1.0, 0.0], [2.0], [3.0], [1.0] * 1_500
+    ]
     records = [*enumerate(unusable + usable), (7, [1.0, 1.0]), (None, [1.0, 1.0]), (None, None)]
     linked = {7: (2, 7), 8: (2, 7), 9: (2, 7), 12: (1, 12), 13: (1, 12)}
     expected = [(key, *linked.get(key, (0, key))) for key in [None, *range(15)]]

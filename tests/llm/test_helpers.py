@@ -19,7 +19,9 @@ from tests.llm.corpus import link_summary, prose, token_ids
 from tests.support import frame, rows
 
 SPACES = " \n\n\t\r\x0b\x00\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
-FRAGMENTS = [*SPACES, "  ", "\N{COMBINING ACUTE ACCENT}", "a", "Bé", "ΟΔΟΣ", "中", "😀", "'s", "12", ".", "<|endoftext|>"]
+FRAGMENTS = [
+    *SPACES, "  ", "\N{COMBINING ACUTE ACCENT}", "a", "Bé", "ΟΔΟΣ", "中", "😀", "'s", "12", ".", ", ", "<|endoftext|>"
+]
 
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -37,10 +39,21 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary):
     check()
 
 
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_any_letters_are_encoded_as_by_the_tokenizer(vocabulary):
+    text = prose(0, 30_000, "".join(filter(str.isalpha, map(chr, range(0x600)))))
+    ids, _ = DocumentEncoder.from_file(vocabulary_path(vocabulary), end_id=7).encode(pa.array([text]))
+    assert [ids.tolist()] == token_ids(vocabulary, [text], 7)
+
+
 def test_forgetting_words_changes_no_ids(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
-    encoder, texts = DocumentEncoder.from_file(vocabulary_path("byte_bpe_50k.json"), 1), [prose(n % 3, 200) for n in range(6)]
-    assert [encoder.encode(pa.array([text])).values.tolist() for text in texts] == token_ids("byte_bpe_50k.json", texts, 1)
+    encoder, texts = DocumentEncoder.from_file(vocabulary_path("byte_bpe_50k.json"), 1), [
+        prose(n % 3, 200) for n in range(6)
+    ]
+    assert [encoder.encode(pa.array([text])).values.tolist() for text in texts] == token_ids(
+        "byte_bpe_50k.json", texts, 1
+    )
 
 
 def test_a_tokenizer_whose_words_depend_on_each_other_is_refused(tmp_path):

@@ -23,22 +23,25 @@ PARTS = {
     "divs": "".join(f"<div>{block}</div>" for block in BLOCKS[1:]),
     "links": "<ul>" + "".join(f"<li><a href=/{n}>{prose(n, 3)}</a>" for n in range(10, 18)) + "</ul>",
     "noise": prose(4, 25),
-    "remarks": "".join(f"<div><div><a href=/u>user{n}</a> wrote:</div><p>{prose(n, 90)}</p></div>" for n in range(20, 26)),
+    "remarks": "".join(
+        f"<div><div><a href=/u>user{n}</a> wrote:</div><p>{prose(n, 90)}</p></div>" for n in range(20, 26)
+    ),
 }
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1><nav>{links}</nav></header><main><article><header>{title}</header>{opening}"
     "<aside>{noise}</aside>{rest}<footer>{noise}</footer></article><section id=comments>{remarks}</section></main>",
     "labelled": "<div class='page has-sidebar'><div class=cookieBanner>{noise}</div><div class=post>{title}"
-    "<div class=text>{opening}<div class=ad-slot>{noise}</div>{rest}</div></div><div class=comment-list>{remarks}</div>",
-    "unlabelled": "<div>{noise}</div><div>{links}</div><div><div>{title}{body}</div><div><h3>More</h3>{links}</div></div>"
-    "<div><h3>6 answers</h3>{remarks}</div><div><p>{noise}</p><a href=/>Imprint</a></div>",
+    "<div class=text>{opening}<div class=ad-slot>{noise}</div>{rest}</div></div><div class=comment-list>{remarks}",
+    "unlabelled": "<div>{noise}</div><div>{links}</div><div><div>{title}{body}</div><div><h3>More</h3>{links}</div>"
+    "</div><div><h3>6 answers</h3>{remarks}</div><div><p>{noise}</p><a href=/>Imprint</a></div>",
     "sections": "<div>{links}</div><div>{title}<div class=x1y>{opening}</div>{links}<div class=x1y>{rest}</div></div>",
-    "table": "<table><tr><td colspan=2>{noise}<tr><td>{links}<td>{title}{bare}<tr><td><a href=/>Home</a> {noise}</table>",
+    "table": "<table><tr><td>{noise}<tr><td>{links}<td>{title}{bare}<tr><td><a href=/>Home</a> {noise}</table>",
     "blocks": "<div>{links}</div><div>{title}{divs}{links}</div><form><p>{noise}</p><button>Send</button></form>",
     "all in a form": "<form><div>{links}</div><div>{title}{body}<p hidden>{noise}</p></div></form>",
-    "misleading wrapper": "<div class=layout-sidebar-left><div class=sidebar>{noise}</div><div>{title}{body}</div></div>",
+    "wrapper": "<div class=layout-sidebar-left><div class=sidebar>{noise}</div><div>{title}{body}</div></div>",
     "flat": "{links}{title}{body}<script>document.write('<p>x</p>')</script><style>p {{}}</style><!-- {noise} -->",
 }
+FRAGMENTS = '< > </ <! <![ <? & &# &#x9999999; -- ]]> a p h1 li td div nav body script = " / word'.split()
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -49,12 +52,13 @@ def test_only_the_article_is_left(layout):
 
 def test_inline_markup_references_and_white_space():
     page = """<article><h2> A &amp;amp; <i>B</i>&#233; </h2><p>un<b>broken
-        <a href="x>y">linked</a>\t1 < 2<p>next<br>line<ul><li>one<li><a href=/>two</a></ul><table><td>cell</table>tail"""
+        <a href="x>y">linked</a>\t1 < 2<p>next<br>line<ul><li>one<li><a href=/>two</a></ul>
+        <table><td>cell</table>tail"""
     assert main_text(page) == "A &amp; Bé\nunbroken linked 1 < 2\nnext\nline\none\ntwo\ncell\ntail"
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? & &# &#x9999999; -- ]]> a p li td div nav body script = \" / word".split() + [" "])))
+@given(st.lists(st.sampled_from([" ", *FRAGMENTS])))
 def test_any_text_is_accepted(fragments):
     assert all(block == block.strip() for block in main_text("".join(fragments)).split("\n"))
 
@@ -62,7 +66,9 @@ def test_any_text_is_accepted(fragments):
 def test_odd_rows(spark):
     long = prose(0, 300_000)
     records = [(0, "a", None), (1, "b", ""), (2, "c", "<nav>menu</nav>"), (3, "d", "<div>" * 20_000 + long)]
-    pages = with_clashes(frame(spark, "page_id long, url string, html string", [*records, *[(None, None, "plain")] * 2]))
+    pages = with_clashes(
+        frame(spark, "page_id long, url string, html string", [*records, *[(None, None, "plain")] * 2])
+    )
     expected = [*[(None, None, "plain")] * 2, (0, "a", ""), (1, "b", ""), (2, "c", ""), (3, "d", long)]
     assert rows(extract_main_text(pages.withColumn("text", pages.url))) == expected
     assert rows(extract_main_text(pages.limit(0))) == []

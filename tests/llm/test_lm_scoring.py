@@ -54,8 +54,12 @@ def test_odd_rows_equal_the_formulas(spark, common_words):
     counts = Counter(token for text in training for token in tokens(text))
     end = (len(training) + 1) / (counts.total() + 2)
     for (key, text), found in zip(scored, rows(model.score(documents(spark, scored), common_words)), strict=True):
-        base = sum(math.log10((counts[token] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for token in tokens(text))
-        words = [sum(probability(pieces, 1 - end) for pieces in segmentations(b" " + word)) for word in tokens(text)[:-1]]
+        base = sum(
+            math.log10((counts[token] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for token in tokens(text)
+        )
+        words = [
+            sum(probability(pieces, 1 - end) for pieces in segmentations(b" " + word)) for word in tokens(text)[:-1]
+        ]
         assert found[:4] == (key, len(tokens(text)), sum(token in counts for token in tokens(text)), counts.total())
         assert found[4:] == pytest.approx((base, math.log10(end * math.prod(words))))
 

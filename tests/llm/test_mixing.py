@@ -33,7 +33,9 @@ def test_the_excess_is_reshared_until_no_target_is_above_its_limit(spark):
     again = standard_mixture(given.repartition(5))
     assert rows(again.decisions()) == rows(decisions)
     assert again.documents().dtypes == given.dtypes
-    assert Counter(key for (key,) in rows(again.documents(), "doc_id")) == +Counter(dict(rows(decisions, "doc_id", "copies")))
+    assert Counter(key for (key,) in rows(again.documents(), "doc_id")) == +Counter(
+        dict(rows(decisions, "doc_id", "copies"))
+    )
 
 
 def test_quality_weighs_on_the_draw(spark):

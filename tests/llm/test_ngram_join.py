@@ -18,7 +18,9 @@ def brute_force(records: list[tuple]) -> list[tuple]:
         common = len(one & other) if min(len(one), len(other)) >= 0.8 * max(len(one), len(other)) else 0
         return common > 0 and 5 * common >= 4 * (len(one) + len(other) - common)
 
-    return link_summary([key for key, _ in records], np.array([[similar(one, other) for other in sets] for one in sets]))
+    return link_summary(
+        [key for key, _ in records], np.array([[similar(one, other) for other in sets] for one in sets])
+    )
 
 
 @pytest.mark.parametrize("block_rows", [16, 512])
@@ -39,7 +41,9 @@ def test_the_sample_corpus_equals_brute_force(spark):
 
 def test_odd_rows(spark):
     long, nine = prose(3, 100_000), prose(4, 9)
-    texts = [None, "", " \n", "one two", "One\ttwo", "one two three", nine, nine.rpartition(" ")[0], long, f"{long} end"]
+    texts = [
+        None, "", " \n", "one two", "One\ttwo", "one two three", nine, nine.rpartition(" ")[0], long, f"{long} end"
+    ]
     texts.append(f"{long} {prose(5, 50_000)}")
     given = documents(spark, [*enumerate(texts), (3, "one two"), (None, nine), (None, "other")])
     linked = {3: 3, 4: 3, 6: 6, 7: 6, 8: 8, 9: 8}

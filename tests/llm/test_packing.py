@@ -46,7 +46,9 @@ def test_every_token_of_odd_rows_comes_back_from_the_sequences(spark, encoder):
     pieces = pack_documents(documents(spark, records), encoder, pool_bytes=2**14).checkpoint()
 
     by_row, by_sequence = defaultdict(list), defaultdict(list)
-    for doc_id, copy, start, length, total, ids in rows(pieces, "doc_id", "copy", "start", "length", "doc_tokens", "ids"):
+    for doc_id, copy, start, length, total, ids in rows(
+        pieces, "doc_id", "copy", "start", "length", "doc_tokens", "ids"
+    ):
         assert (start, length) == (len(by_row[doc_id, copy, total]), len(unpacked(ids)))
         by_row[doc_id, copy, total] += unpacked(ids)
     expected = zip(records, token_ids(VOCABULARY, (text for _, text in records), 1))
@@ -56,7 +58,9 @@ def test_every_token_of_odd_rows_comes_back_from_the_sequences(spark, encoder):
     for sequence, offset, ids in rows(pieces, "sequence_id", "offset", "ids"):
         assert offset == len(by_sequence[sequence])
         by_sequence[sequence] += unpacked(ids)
-    for sequence, window, lengths, ids in rows(assemble_sequences(pieces, 9), "sequence_id", "window", "lengths", "ids"):
+    for sequence, window, lengths, ids in rows(
+        assemble_sequences(pieces, 9), "sequence_id", "window", "lengths", "ids"
+    ):
         assert unpacked(ids) == by_sequence[sequence] + [9] * (window - sum(lengths)) and sum(lengths) <= window
 
 

@@ -7,7 +7,9 @@ from tests.support import rows, write_parquet
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(key, prose(key, 200, "aeinrst"), "xx", "few" if key < 20 else "many") for key in range(40)]
-    odd = [(40, None), (41, "12 34", "xx"), (42, "中文"), (-1, clean[0][1]), (None, clean[1][1]), (43, f"{clean[2][1]} sat")]
+    odd = [
+        (40, None), (41, "12 34", "xx"), (42, "中文"), (-1, clean[0][1]), (None, clean[1][1]), (43, f"{clean[2][1]} sat")
+    ]
     docs, kept = documents(spark, clean + odd + clean[3:4]), {}
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
@@ -26,6 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_a_very_long_document_and_no_document(spark, tmp_path):
     text = prose(0, 200_000)
-    for name, records, tokens in (("long", [(1, text, "xx")], len(*token_ids("byte_bpe_50k.json", [text], 1))), ("none", [], 0)):
+    for name, records, tokens in (
+        ("long", [(1, text, "xx")], len(*token_ids("byte_bpe_50k.json", [text], 1))), ("none", [], 0)
+    ):
         write_parquet(tmp_path / name / "documents.parquet", DOCUMENTS, records)
         assert sum(length for (length,) in rows(corpus_pipeline.run(spark, str(tmp_path / name)), "length")) == tokens

@@ -24,11 +24,15 @@ def folder(request, spark, tmp_path) -> str:
     vectors = random.standard_normal((40, 16))[random.integers(40, size=200)] + random.normal(0, 0.22, (200, 16))
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, enumerate(texts))
     write_parquet(tmp_path / "pages.parquet", "page_id long, html string, url string", enumerate(texts))
-    write_parquet(tmp_path / "embeddings.parquet", "vec_id long, embedding array<float>", enumerate([None, *vectors.tolist()]))
+    write_parquet(
+        tmp_path / "embeddings.parquet", "vec_id long, embedding array<float>", enumerate([None, *vectors.tolist()])
+    )
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("query", [queries.embedding_near_duplicates, queries.exact_copy_groups, queries.warc_round_trip])
+@pytest.mark.parametrize(
+    "query", [queries.embedding_near_duplicates, queries.exact_copy_groups, queries.warc_round_trip]
+)
 def test_equals_sql(spark, folder, query):
     expected = duckdb_over_corpus(folder).sql(queries.duckdb_sql(query.__name__)).to_arrow_table()
     assert_same_rows(query(spark, folder), expected)
@@ -47,11 +51,15 @@ def test_token_checksums(spark):
     assert sum(length for _, _, length, _ in pieces) == sum(map(len, packed.values()))
 
 
-@pytest.mark.parametrize(("query", "folds", "fold"), [(queries.language_predictions, 4, 2), (queries.lattice_likelihoods, 5, 1)])
+@pytest.mark.parametrize(
+    ("query", "folds", "fold"), [(queries.language_predictions, 4, 2), (queries.lattice_likelihoods, 5, 1)]
+)
 def test_nothing_is_learned_from_held_out_documents(spark, tmp_path, query, folds, fold):
     def trained_on(held_out_text: str, held_out_lang: str):
         held_out = [zlib.crc32(str(key).encode()) % folds == fold for key in range(40)]
-        records = [(key, held_out_text, held_out_lang) if held else (key, prose(key, 50), "xx") for key, held in enumerate(held_out)]
+        records = [(key, held_out_text, held_out_lang) if held else (
+            key, prose(key, 50), "xx"
+        ) for key, held in enumerate(held_out)]
         write_parquet(tmp_path / held_out_lang / "documents.parquet", DOCUMENTS, records)
         result = query(spark, str(tmp_path / held_out_lang))
         assert rows(result, "doc_id", "held_out") == list(enumerate(held_out))

@@ -27,8 +27,8 @@ def sha1(payload: bytes) -> str:
 
 def resource(payload: bytes, digest_of: bytes | None = None) -> bytes:
     digest = base64.b32encode(hashlib.sha1(digest_of or payload).digest())
-    head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Payload-Digest: sha1:%b\r\nContent-Length: %d" % (digest, len(payload))
-    return b"%b\r\n\r\n%b\r\n\r\n" % (head, payload)
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Payload-Digest: sha1:%b" % digest
+    return b"%b\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (head, len(payload), payload)
 
 
 def test_odd_pages_round_trip(spark, tmp_path):
@@ -44,7 +44,9 @@ def test_odd_pages_round_trip(spark, tmp_path):
     assert {row[:5] for row in found} == {
         (key, len(payload), sha1(payload), *kinds.get(key, ("response", None))) for key, payload in payloads
     }
-    assert len(found) == 10 and (found[0][5], found[7][5][21:]) == ("about:blank", "%C3%A4%20b%0D%0AWARC-Type:%20revisit")
+    assert len(found) == 10 and (found[0][5], found[7][5][21:]) == (
+        "about:blank", "%C3%A4%20b%0D%0AWARC-Type:%20revisit"
+    )
     with pytest.raises(JobError, match="not empty"):
         warc.write_archives(warc.page_chunks(pages(spark, []), NOON), folder)
 
@@ -58,7 +60,8 @@ def test_the_bytes_of_a_record_and_its_running_digests(spark, tmp_path):
     warc.write_archives(warc.page_chunks(pages(spark, [(7, "http://a.test/", "hello")]), NOON), f"{tmp_path}/first")
     (archive,) = tmp_path.glob("first/*")
     head, block = gzip.decompress(archive.read_bytes()).split(b"\r\n\r\n", 1)
-    assert block == b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 5"
+    assert block.split(b"\r\n\r\n") == [http_head, b"hello", b""]
     assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:")
     assert b"WARC-Date: 2026-02-10T12:00:00Z" in head and head.endswith(b"Content-Length: %d" % (len(block) - 4))
 
@@ -69,7 +72,9 @@ def test_the_bytes_of_a_record_and_its_running_digests(spark, tmp_path):
         (2, b"o", sha1(b"hello"), True),
     ]
     warc.write_archives(warc.in_record_order(chunks.repartition(3)), f"{tmp_path}/copy")
-    assert [gzip.decompress(copy.read_bytes()) for copy in tmp_path.glob("copy/*")] == [gzip.decompress(archive.read_bytes())]
+    assert [gzip.decompress(copy.read_bytes()) for copy in tmp_path.glob("copy/*")] == [
+        gzip.decompress(archive.read_bytes())
+    ]
     with pytest.raises(PythonException, match="incomplete or out of order"):
         warc.write_archives(chunks.where("chunk_no != 1"), f"{tmp_path}/broken")
     assert rows(warc.read_chunks(spark, f"{tmp_path}/broken")) == []
@@ -81,7 +86,9 @@ def test_the_bytes_of_a_record_and_its_running_digests(spark, tmp_path):
 )
 def test_foreign_archives_are_read_unless_damaged(spark, tmp_path, damaged, complaint):
     write_files(tmp_path, {"good/a.warc": resource(b"one") + resource(b""), "bad/a.warc": resource(b"one") + damaged})
-    assert rows(warc.read_chunks(spark, f"{tmp_path}/good"), "record_type", "chunk") == [("resource", b""), ("resource", b"one")]
+    assert rows(warc.read_chunks(spark, f"{tmp_path}/good"), "record_type", "chunk") == [
+        ("resource", b""), ("resource", b"one")
+    ]
     with pytest.raises(PythonException, match=complaint):
         warc.read_chunks(spark, f"{tmp_path}/bad").count()
 
