@@ -1,8 +1,8 @@
 """Language identification with hyperdimensional profiles (Joshi, Halseth and Kanerva, 2016).
 
 Every letter has a random vector of +1 and -1. An n-gram's vector is the product of its letters' vectors,
-each rotated by its place. A text's profile is the sum of its n-grams' vectors, and a language's
-prototype is the sum of its texts' profiles.
+each rotated by its place. A text's profile is the sum of its n-grams' vectors. In a language's
+prototype each n-gram counts with the square root of its frequency, which lifts rare ones above the noise.
 """
 
 import hashlib
@@ -15,27 +15,26 @@ from typing import Self
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.errors import JobError
-from fleetmeter.llm.arrays import ArrowColumn, as_texts, bounds_of
+from fleetmeter.llm.arrays import ArrowColumn, as_texts, bounds_of, matrix_rows
 from fleetmeter.llm.tasks import Batches, Columns, map_tasks, portion_function, portions
 
 UNDETERMINED = "und"
 
 # Bounds on the table of counts (profiles by distinct n-grams), and on the characters and n-grams handled at once.
 _COUNT_CELLS = 2**24
-_CHARACTERS = 2**19
-_NGRAMS = 128
+_CHARACTERS = 2**20
+_NGRAMS = 64
 
 
 @dataclass(frozen=True)
 class Hyperspace:
     """Vectors of so many `dimensions` for n-grams of `order` characters, one for each letter of a text."""
 
-    dimensions: int = 2048
+    dimensions: int = 4096
     order: int = 3
     seed: int = 0
 
@@ -43,21 +42,41 @@ class Hyperspace:
         if self.dimensions % 8 or self.order < 2:
             raise ValueError("the dimensions must be a multiple of 8, and the order at least 2")
 
-    def bundle(self, texts: ArrowColumn, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Add each text to the profile that `targets` names. Returns the profiles and their numbers of letters."""
-        strings, gap, count = as_texts(texts).to_pylist(), " " * self.order, targets.max() + 1
+    def profiles(self, texts: ArrowColumn) -> np.ndarray:
+        """A row for each text; all zeros if it has no letter."""
+        profiles = np.zeros((len(texts), self.dimensions))
+        for counts, grams in self.count_ngrams(texts, np.arange(len(texts))):
+            profiles += self.bundle(counts.astype(np.float32), grams)
+        return profiles
+
+    def count_ngrams(self, texts: ArrowColumn, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one stretch of the texts after another: how often each group has each n-gram, and those n-grams."""
+        strings, gap, count = as_texts(texts).to_pylist(), " " * self.order, groups.max() + 1
         joined = f" {gap.join(strings)}{gap}"
         starts = bounds_of([len(string) + self.order for string in strings])
-        minus_ones, letters = np.zeros((count, self.dimensions)), np.zeros(count)
         step = min(_CHARACTERS, _COUNT_CELLS // count)
         for first in range(0, starts[-1] - self.order, step):
             window = joined[first : first + step + self.order - 1].encode("utf-32-le")
             places, codes, grams = self._ngrams(_symbols().take(np.frombuffer(window, "<u4")))
-            cells = np.repeat(targets * len(grams), np.diff(np.searchsorted(places, starts - first))) + codes
-            counts = np.bincount(cells, minlength=count * len(grams)).reshape(count, len(grams))
-            minus_ones += self._count_minus_ones(counts.astype(np.float32), grams)
-            letters += counts.sum(axis=1)
-        return letters[:, None] - 2 * minus_ones, letters
+            cells = np.repeat(groups * len(grams), np.diff(np.searchsorted(places, starts - first))) + codes
+            yield np.bincount(cells, minlength=count * len(grams)).reshape(count, len(grams)), grams
+
+    def bundle(self, weights: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """For each row of weights, the weighted sum of the n-grams' vectors.
+
+        A set bit stands for -1, so that binding is exclusive or. Each place rotates a letter's vector by a byte.
+        """
+        alphabet, spelled = np.unique(grams, return_inverse=True)
+        size = self.dimensions // 8
+        noise = b"".join(hashlib.shake_128(f"{self.seed} {symbol}".encode()).digest(size) for symbol in alphabet)
+        letters = np.frombuffer(noise, np.uint8).reshape(len(alphabet), size)
+        rotated = [np.roll(letters, place, axis=1) for place in range(self.order)]
+        negative = np.zeros((len(weights), self.dimensions), weights.dtype)
+        for start in range(0, len(grams), _NGRAMS):
+            some = slice(start, start + _NGRAMS)
+            bound = np.bitwise_xor.reduce([table[column] for table, column in zip(rotated, spelled[some].T)])
+            negative += weights[:, some] @ np.unpackbits(bound, axis=1).astype(weights.dtype)
+        return weights.sum(axis=1, keepdims=True) - 2 * negative
 
     def _ngrams(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places of the n-grams whose second character is a letter, which distinct one is at each, and those."""
@@ -72,20 +91,6 @@ class Hyperspace:
         examples[codes] = places
         return places, codes, windows[examples]
 
-    def _count_minus_ones(self, counts: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """A set bit stands for -1, so that binding is exclusive or; a place rotates a letter's vector by a byte."""
-        alphabet, spelled = np.unique(grams, return_inverse=True)
-        size = self.dimensions // 8
-        noise = b"".join(hashlib.shake_128(f"{self.seed} {symbol}".encode()).digest(size) for symbol in alphabet)
-        vectors = np.frombuffer(noise, np.uint8).reshape(len(alphabet), size)
-        rotated = [np.roll(vectors, place, axis=1) for place in range(self.order)]
-        total = np.zeros((len(counts), self.dimensions), np.float32)
-        for start in range(0, len(grams), _NGRAMS):
-            some = slice(start, start + _NGRAMS)
-            bound = np.bitwise_xor.reduce([table[column] for table, column in zip(rotated, spelled[some].T)])
-            total += counts[:, some] @ np.unpackbits(bound, axis=1).astype(np.float32)
-        return total
-
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -102,10 +107,12 @@ class LanguageProfiles:
         Tasks add up whole numbers, so the prototypes do not depend on partitioning. `max_languages` bounds the
         model that is sent to the executors; more distinct labels are refused.
         """
-        examples = labelled.select("text", "lang").dropna()
         if labelled.agg(F.count_distinct("lang")).first()[0] > max_languages:
             raise JobError(f"the labels name more than {max_languages} languages")
-        sums = map_tasks(examples, partial(_bundle_by_language, space), "lang string, profile array<long>")
+        examples = labelled.select("text", "lang").dropna()
+        counts = map_tasks(examples, partial(_count_by_language, space), "lang string, gram array<int>, count long")
+        weights = counts.groupBy("lang", "gram").agg(F.expr("rint(sqrt(sum(count))) AS weight"))
+        sums = map_tasks(weights, partial(_bundle_by_language, space), "lang string, profile array<long>")
         components = sums.select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("sum"))
         table = components.toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
         prototypes = table["sum"].to_numpy().reshape(-1, space.dimensions).astype(np.float64)
@@ -120,35 +127,47 @@ class LanguageProfiles:
         """
         return documents.select("doc_id", self._verdict(documents).alias("verdict")).select("doc_id", "verdict.*")
 
-    def keep_identified(self, documents: DataFrame, chance_score: float = 0.1) -> DataFrame:
-        """The rows, with all their columns, that score above `chance_score` in `identify`; `und` never does.
+    def keep_identified(self, documents: DataFrame, significance: float = 3) -> DataFrame:
+        """The rows, with all their columns, whose score in `identify` lies so many standard errors above chance.
 
-        Text that shares no n-grams with a language scores around `dimensions ** -0.5`, a fifth of the default.
+        The cosine of unrelated vectors has a standard error of `dimensions ** -0.5`. `und` is never kept.
         """
-        return documents.where(self._verdict(documents)["score"] > chance_score)
+        return documents.where(self._verdict(documents)["score"] > significance / self.space.dimensions**0.5)
 
     def _verdict(self, documents: DataFrame) -> Column:
         schema = "lang_pred string, score double"
-        return portion_function(documents.sparkSession, self._predict, schema, size=2**18, rows=128)(F.col("text"))
+        return portion_function(documents.sparkSession, self._predict, schema, size=2**18, rows=64)(F.col("text"))
 
     def _predict(self, texts: ArrowColumn) -> Columns:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        profiles, letters = self.space.bundle(texts, np.arange(len(texts)))
+        profiles = self.space.profiles(texts)
         cosines = np.einsum("td,ld->tl", _unit_rows(profiles), self.prototypes)
         best = np.array(self.languages, object)[cosines.argmax(axis=1)]
-        return {"lang_pred": np.where(letters > 0, best, UNDETERMINED), "score": cosines.max(axis=1).clip(0, 1)}
+        best[~profiles.any(axis=1)] = UNDETERMINED
+        return {"lang_pred": best, "score": cosines.max(axis=1).clip(0, 1)}
 
 
-def _bundle_by_language(space: Hyperspace, batches: Batches) -> Iterator[Columns]:
-    totals: dict[str, np.ndarray] = {}
+def _count_by_language(space: Hyperspace, batches: Batches) -> Iterator[Columns]:
     for portion in portions(batches, "text"):
         labels = portion["lang"].combine_chunks().dictionary_encode()
-        profiles, letters = space.bundle(portion["text"], labels.indices.to_numpy().astype(np.int64))
-        for language, profile, count in zip(labels.dictionary.to_pylist(), profiles.astype(np.int64), letters):
-            if count:
-                totals[language] = totals.get(language, 0) + profile
-    yield {"lang": list(totals), "profile": pa.array(list(totals.values()), pa.list_(pa.int64()))}
+        for counts, grams in space.count_ngrams(portion["text"], labels.indices.to_numpy().astype(np.int64)):
+            languages, seen = np.nonzero(counts)
+            yield {
+                "lang": labels.dictionary.take(languages), "gram": matrix_rows(grams[seen]), "count": counts[counts > 0]
+            }
+
+
+def _bundle_by_language(space: Hyperspace, batches: Batches) -> Iterator[Columns]:
+    totals: dict[str, np.ndarray] = {}
+    for batch in batches:
+        labels = batch["lang"].dictionary_encode()
+        weights = np.zeros((len(labels.dictionary), len(batch)))
+        weights[labels.indices.to_numpy(), np.arange(len(batch))] = batch["weight"].to_numpy()
+        profiles = space.bundle(weights, batch["gram"].flatten().to_numpy().reshape(len(batch), space.order))
+        for language, profile in zip(labels.dictionary.to_pylist(), profiles.astype(np.int64)):
+            totals[language] = totals.get(language, 0) + profile
+    yield {"lang": list(totals), "profile": list(totals.values())}
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -31,9 +31,8 @@ def test_a_profile_is_the_sum_of_products_of_rotated_letter_vectors(monkeypatch,
         return sum(np.prod([letter(c, at) for at, c in enumerate(gram)], axis=0) for gram in grams).tolist()
 
     monkeypatch.setattr(language_id, "_CHARACTERS", window)
-    found, letters = Hyperspace(256).bundle(pa.array(["Été, 1 a a", None, "ab"]), np.arange(3))
+    found = Hyperspace(256).profiles(pa.array(["Été, 1 a a", None, "ab"]))
     assert found.tolist() == [profile(" ét", "été", "té ", " a ", " a "), [0] * 256, profile(" ab", "ab ")]
-    assert letters.tolist() == [5, 0, 2]
 
 
 def test_held_out_accuracy(spark):
@@ -44,6 +43,13 @@ def test_held_out_accuracy(spark):
     assert sum(predicted == label for predicted, label, _ in held_out) > 0.97 * len(held_out)
 
 
+def test_two_words_mostly_suffice(spark):
+    corpus = load(spark, data_dir("sf0.01"), "documents")
+    openings = corpus.where("doc_id % 2 = 1").selectExpr("lang AS doc_id", "substring_index(text, ' ', 2) AS text")
+    found = rows(LanguageProfiles.learn(corpus.where("doc_id % 2 = 0")).identify(openings))
+    assert sum(label == predicted for label, predicted, _ in found) > 0.95 * len(found)
+
+
 def test_odd_rows(spark, profiles):
     mostly_greek = f"{prose(3, 50_000, LATIN)} {prose(4, 250_000, GREEK)}"
     records = [(0, None), (1, ""), (2, "12 \N{COMBINING TILDE} 😀", "la"), (3, mostly_greek, "la"), (4, "中文")]
