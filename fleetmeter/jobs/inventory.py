@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.plans import images, inventory
+from fleetmeter.sinks.appended_table import AppendedTable
 from fleetmeter.sinks.output import Output
-from fleetmeter.sinks.stored_table import StoredTable, hash_bucket
 from fleetmeter.sources.aws_replies import read_instances
 from fleetmeter.sources.documents import read_documents
 from fleetmeter.sources.tables import read_table
@@ -66,27 +66,27 @@ def check_tags(spark: SparkSession, instances: str, output: str) -> DataFrame:
     return Output(output).table("tag_notices", inventory.tag_findings(read_instances(spark, instances)))
 
 
-def open_tag_table(spark: SparkSession, output: str) -> StoredTable:
+def open_tag_table(spark: SparkSession, output: str) -> AppendedTable:
     """The stored tags, one row per instance and key; `added` marks those that the job supplied."""
     schema = "instance_id string, tag_key string, tag_value string, added boolean"
-    return StoredTable(spark, Output(output).path("tags"), schema, hash_bucket("instance_id"))
+    return AppendedTable(spark, Output(output).claim(spark, "tags"), schema)
 
 
 def add_autostop_tags(spark: SparkSession, instances: str, output: str) -> DataFrame:
     """Give every instance in the stored tag table an AutoStop tag, with a warning for each one added.
 
     Instances that the table does not know yet enter it with their listed tags first. Stored tags are
-    never changed, so running the job again does nothing.
+    never changed or rewritten, and running the job again does nothing.
     """
     listed, table = read_instances(spark, instances), open_tag_table(spark, output)
-    table.insert(inventory.tag_rows(listed.join(table.read(), "instance_id", "left_anti")))
+    table.extend(inventory.tag_rows(listed.join(table.read(), "instance_id", "left_anti")))
 
     missing = materialize(inventory.missing_autostop_tags(listed, table.read()))
     if missing.rows:
         # The warnings go first: should the job stop between the two steps, a rerun writes them again.
-        warnings = f"tag_warnings/version={table.version.number + 1}"
+        warnings = f"tag_warnings/batch={table.batch_count() + 1}"
         Output(output).notices(warnings, missing.frame.drop("added"), "missing tag added")
-        table.insert(missing.frame)
+        table.extend(missing.frame)
     return table.read()
 
 

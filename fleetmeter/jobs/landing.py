@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,9 +102,7 @@ def land_audit_logs(spark: SparkSession, source: str, data_dir: str, region: str
     # A repeated event has the time of the original, so only that stretch of the stored ids is read.
     first, last = delivered.selectExpr("unix_micros(min(event_time))", "unix_micros(max(event_time))").first()
     bounds = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last))
-    new = delivered.join(table.read().where(F.col("event_time").between(*bounds)), "source_id", "left_anti")
-    if not new.isEmpty():
-        table.append(new, f"delivery-{uuid4().hex}")
+    table.extend(delivered.join(table.read().where(F.col("event_time").between(*bounds)), "source_id", "left_anti"))
     return table.read()
 
 

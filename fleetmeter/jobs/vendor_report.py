@@ -58,13 +58,15 @@ def build_vendor_report(
         raise NoUsableRecordsError(
             f"no usable record in {', '.join(patterns)}; files refused: {refused.count()}{reasons}"
         )
-    sheet_rows, _ = concurrently(spark, partial(write_report, report, folder), partial(_set_aside, judged, folder))
-    sheets = F.map_from_arrays(F.lit(list(sheet_rows)), F.lit(list(sheet_rows.values())).cast("array<bigint>"))
+    tables, _ = concurrently(spark, partial(write_report, report, folder), partial(_set_aside, judged, folder))
+    written = (folder.read_csv(spark, [name], table.schema.toDDL()) for name, table in tables.items())
+    counts = concurrently(spark, *(table.count for table in written))
+    sheets = F.map_from_arrays(F.lit(list(tables)), F.lit(counts).cast("array<bigint>"))
     return report.coverage().select(F.explode(sheets).alias("sheet", "sheet_rows"), "*")
 
 
-def write_report(report: VendorReport, folder: Output) -> dict[str, int]:
-    """Write the five tables and their legend, and return each table's number of rows."""
+def write_report(report: VendorReport, folder: Output) -> dict[str, DataFrame]:
+    """Write the five tables and their legend, and return the tables by name."""
     spark = report.sums.frame.sparkSession
     month = F.month(F.to_date("month", "MMM"))
     sheets = {
@@ -74,17 +76,12 @@ def write_report(report: VendorReport, folder: Output) -> dict[str, int]:
         "Region-Quarterly": (report.quarterly(BY_REGION), [*BY_REGION, "year", "quarter"]),
         "Family-Detail": (report.family_detail(), [*BY_REGION, "year", month, "arch", "family"]),
     }
-
-    def write(name: str, table: DataFrame, order: list) -> int:
-        folder.csv(name, table, order)
-        return folder.read_csv(spark, [name], table.schema.toDDL()).count()
-
-    counts = concurrently(spark, *(partial(write, name, *sheet) for name, sheet in sheets.items()))
+    concurrently(spark, *(partial(folder.csv, name, *sheet) for name, sheet in sheets.items()))
     basis = "the provisioned vCPUs" if report.has_vcpus else "the vCPU-hours"
     FileSystem(spark).write_text(folder.claim(spark, "About.txt"), LEGEND.format(basis=basis))
     if log.isEnabledFor(logging.INFO):
         log.info("wrote %s from %d records of %d clouds, %s to %s", folder.folder, *report.coverage().first())
-    return dict(zip(sheets, counts))
+    return {name: table for name, (table, _) in sheets.items()}
 
 
 def _judged(files: CsvFiles) -> DataFrame:

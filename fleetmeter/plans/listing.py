@@ -91,9 +91,9 @@ def new_entries(objects: DataFrame) -> DataFrame:
 
 
 def unproductive_runs(objects: DataFrame, entries: DataFrame) -> DataFrame:
-    """The runs that took a listing afterwards but have none of the `new_entries`."""
-    finished = _run_listings(objects).where("sign = 1").select("run_folder")
-    return finished.join(entries.select("run_folder").distinct(), "run_folder", "left_anti")
+    """The runs that took a listing but have none of the `new_entries`; an empty `after.lst` may have gone unseen."""
+    runs = _run_listings(objects).select("run_folder").distinct()
+    return runs.join(entries.select("run_folder").distinct(), "run_folder", "left_anti")
 
 
 def _run_listings(objects: DataFrame) -> DataFrame:

@@ -26,6 +26,14 @@ class AppendedTable:
             rows.write.parquet(draft, partitionBy=list(partition_by))
             files.move(draft, target)
 
+    def extend(self, rows: DataFrame) -> None:
+        """Add rows, if there are any, as the next numbered batch."""
+        if not rows.isEmpty():
+            self.append(rows, str(self.batch_count() + 1))
+
+    def batch_count(self) -> int:
+        return sum(name.startswith("batch=") for name in FileSystem(self.spark).names(self.folder))
+
     def read(self) -> DataFrame:
         FileSystem(self.spark).make_folder(self.folder)
         return self.spark.read.schema(self.schema).parquet(self.folder).select(StructType.fromDDL(self.schema).names)

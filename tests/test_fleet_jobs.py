@@ -88,7 +88,7 @@ def test_adding_tags_twice_changes_nothing(spark, instances, out, stored):
             ("i-3", "AutoStop", None, False),
         ]
         assert stored("tag_warnings", "instance_id") == [("i-2",)]
-        versions.append(inventory.open_tag_table(spark, str(out)).version)
+        versions.append(inventory.open_tag_table(spark, str(out)).batch_count())
     assert versions[0] == versions[1]
 
 
