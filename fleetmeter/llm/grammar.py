@@ -10,7 +10,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pandas as pd
 
-from fleetmeter.llm.arrays import bounds_of
+from fleetmeter.llm.arrays import bounds_of, ranges
 from fleetmeter.llm.tokens import ID_TYPE
 
 # A rule and its length take the room of four symbols.
@@ -82,10 +82,16 @@ def _stored_types(symbols: int) -> tuple[np.dtype, ...]:
 
 def _replacements(sequence: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of one pass's replacements, the number of the new rule at each, and those rules' pairs."""
-    codes, pairs = pd.factorize(sequence[:-1] * alphabet + sequence[1:])
-    counts = np.bincount(codes)
+    pairs, origins = _sorted_with_origins(sequence[:-1] * alphabet + sequence[1:])
+    reach = LEAST_USES - 1
+    edges = np.flatnonzero(np.diff(pairs[reach:] == pairs[:-reach], prepend=False, append=False))
+    firsts, counts = edges[::2], edges[1::2] - edges[::2] + reach
     # Equally frequent pairs rank in a scrambled order, or a repeated passage would shrink by one pair a pass.
-    ranks = np.where(counts >= LEAST_USES, counts << 16 | np.arange(len(pairs)) * 40503 & 0xFFFF, 0)[codes]
+    ranking = np.lexsort((np.arange(len(counts)) * 40503 & 0xFFFF, counts))
+    firsts, counts = firsts[ranking], counts[ranking]
+    ranks = np.zeros(len(pairs), np.int32)
+    ranks[origins[ranges(firsts, counts).values]] = np.repeat(np.arange(1, len(counts) + 1, dtype=np.int32), counts)
+
     best = ranks > 0
     best[1:] &= ranks[1:] >= ranks[:-1]
     best[:-1] &= ranks[:-1] >= ranks[1:]
@@ -94,8 +100,20 @@ def _replacements(sequence: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.n
     # In a run of one symbol the pairs overlap, and every second one is taken.
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
     places = places[(places - run_starts) & 1 == 0]
-    chosen = codes[places]
-    worthwhile = np.bincount(chosen, minlength=len(pairs)) >= LEAST_USES
+    chosen = ranks[places] - 1
+    worthwhile = np.bincount(chosen, minlength=len(counts)) >= LEAST_USES
     kept = worthwhile[chosen]
     numbers = (np.cumsum(worthwhile) - 1)[chosen[kept]]
-    return places[kept], numbers, np.stack(np.divmod(pairs[worthwhile], alphabet), axis=1)
+    return places[kept], numbers, np.stack(np.divmod(pairs[firsts[worthwhile]], alphabet), axis=1)
+
+
+def _sorted_with_origins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorting is several times faster than an argsort, so positions ride along in the low bits wherever they fit."""
+    bits = len(values).bit_length()
+    if int(values.max()).bit_length() + bits > 63:
+        origins = np.argsort(values)
+        return values[origins], origins
+    packed = values << bits
+    packed |= np.arange(len(values))
+    packed.sort()
+    return packed >> bits, packed & (1 << bits) - 1

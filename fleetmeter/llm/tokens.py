@@ -1,8 +1,10 @@
 """Token ids from a vocabulary file of the `tokenizers` library, with each distinct word encoded once."""
 
 import os
+import re
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
@@ -12,15 +14,16 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fleetmeter.errors import JobError
-from fleetmeter.llm.arrays import ArrowColumn, Ragged, bounds_of, ranges, utf8_bytes
+from fleetmeter.llm.arrays import ArrowColumn, Ragged, ranges, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 2**20
 
-_WORDS_PER_CALL = 1024
 # The first UTF-8 bytes of all white space beyond ASCII.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_PROBE = "It's 1024 km.\n\nNo,  we'll\tstay:\r\n  (été)   здесь?\n!\n\n"
+# Latin, Greek and Cyrillic letters, none of which changes with its neighbours when text is normalised.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_PROBE = "It's 1024 km.\n\nNo,  we'll\tstay:\r\n  (été)   здесь?\n! CamelCase a.b,c\n\n"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -58,11 +61,16 @@ class _WordMemory:
     """The ids of the words that this process has met, each with the white space before it."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self._model = tokenizer, tokenizer.model
         # White space before an added token is tokenized as if it ended the text, so no cut is made there.
         added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[_SPACE_LEADS + added] = False
+        self._spelling = _spelling(tokenizer)
+        self._plain = frozenset(map(chr, self._spelling))
+        self._ends_letter = np.zeros((256, 256), bool)
+        for *lead, last in (letter.encode() for letter in self._plain - {" "}):
+            self._ends_letter[lead or slice(None), last] = True
         self._words = pa.array([], pa.large_string())
         self._ids = Ragged(np.zeros(0, ID_TYPE), np.zeros(1, np.int64))
 
@@ -75,11 +83,18 @@ class _WordMemory:
         return Ragged(self._ids.values[positions], ids_before[words_before])
 
     def _cut(self, texts: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
-        """Cut before every space or line feed that is surely the last white space ahead of a word."""
+        """Cut before every space or line feed that is surely the last white space ahead of a word.
+
+        Such a line feed stands alone, as does a comma or full stop that closes a word. Fewer words are then distinct.
+        """
         data, bounds = utf8_bytes(texts)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        spaces = spaces[self._opens_word[data[spaces + 1]]]
+        lasts = spaces[spaces > 2] - 1
+        marks = lasts[(data[lasts] == ord(",")) | (data[lasts] == ord("."))]
         cut = np.zeros(len(data) + 1, bool)
-        cut[spaces] = self._opens_word[data[spaces + 1]]
+        cut[spaces] = cut[spaces[data[spaces] == ord("\n")] + 1] = True
+        cut[marks[self._ends_letter[data[marks - 2], data[marks - 1]]]] = True
         cut[bounds - 1] = False
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
@@ -99,14 +114,17 @@ class _WordMemory:
         return slots
 
     def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids.values], [self._ids.lengths]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        learned = list(map(self._word_ids, words.to_numpy(zero_copy_only=False)))
+        ids = np.fromiter(chain.from_iterable(learned), ID_TYPE)
+        stops = len(self._ids.values) + np.fromiter(map(len, learned), np.int64).cumsum()
         self._words = pa.concat_arrays([self._words, words])
-        self._ids = Ragged(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
+        self._ids = Ragged(np.concatenate([self._ids.values, ids]), np.concatenate([self._ids.bounds, stops]))
+
+    def _word_ids(self, word: str) -> list[int]:
+        """A word of plain letters goes straight to the model. The steps before that cost four times as much."""
+        if word.removeprefix(" ").isalpha() and self._plain.issuperset(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def _make_room(self) -> None:
         """Forget the latest words, since frequent words tend to be met early."""
@@ -116,6 +134,18 @@ class _WordMemory:
             self._ids = Ragged(self._ids.values[: self._ids.bounds[kept]], self._ids.bounds[: kept + 1])
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets to see of each letter that does not break a word up, and of a space before a word."""
+    spelling = {}
+    for before, character in [("", " "), *(("a", letter) for letter in _LETTERS)]:
+        text = f"{before}{character}a"
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else [(text, None)]
+        if len(parts) == 1 and (seen := re.fullmatch(f"{before}(.*)a", parts[0][0])):
+            spelling[ord(character)] = seen[1]
+    return spelling
+
+
 @lru_cache(maxsize=1)
 def _word_memory(definition: str) -> _WordMemory:
     tokenizer = Tokenizer.from_str(definition)
