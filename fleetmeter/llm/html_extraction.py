@@ -1,14 +1,16 @@
 """The main text of web pages by composite text density (Sun, Song and Liao, 2011).
 
 Content has many characters per tag and few of them in links. The node whose children's densities have the
-greatest sum is the core of the article, and the densities on its path to the body are the thresholds for
-what else belongs to it. Furniture (what the markup labels as menus, adverts and the like, and threads of
-reader comments) is counted as links, and never returned.
+greatest sum is the core of the article, and the least density on its path to the body is the threshold for
+what else belongs to it. Furniture (menus, threads of reader comments, and whatever the markup labels as
+adverts, notices and the like) is counted as links, and never returned.
 """
 
 import math
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +19,19 @@ from fleetmeter.llm.arrays import ArrowColumn
 from fleetmeter.llm.html_tree import HEADINGS, PROSE, Node, parse_blocks
 from fleetmeter.llm.tasks import Columns, portion_function
 
-# Within the article, a group of at least so many links with this share of its text in them is a menu.
+# A run is a link if this share of it is linked, and so many links make a menu.
+_LINK_SHARE = 0.7
 _MENU_LINKS = 3
-_MENU_LINK_SHARE = 0.7
+# A box with a menu is a sidebar if this share of it is linked.
+_SIDEBAR_SHARE = 0.2
 # The line that names a comment's author or date is no longer than this.
 _BYLINE_CHARS = 60
-_COMMENT_TAGS = {"article", "div", "li", "section"}
-_WRAPPER_TAGS = {"article", "div", "form", "main", "section", "table", "td"}
+# The container of a headline is taken for the article's once it has this share of the page's text.
+_ARTICLE_SHARE = 0.2
+_SUBHEADINGS = HEADINGS - {"h1"}
+_BOXES = {"article", "div", "section"}
+_ENTRIES = _BOXES | {"li"}
+_WRAPPERS = _BOXES | {"form", "main", "table", "td"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -42,26 +50,22 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = parse_blocks(html)
     _clear_wrappers(nodes)
+    _mark_menus(nodes)
     _mark_threads(nodes)
     _add_up(nodes)
     density = {node: composite_density(node, nodes[0]) for node in nodes}
-    core = _narrowed(max(nodes, key=lambda node: sum(density[child] for child in node.children)), nodes)
-
-    chosen = set(_article_parts(core, density))
-    for node in nodes[1:]:
-        if node.is_furniture or (node is not core and _is_menu(node)):
-            chosen.discard(node)
-        elif node.parent in chosen:
-            chosen.add(node)
-    return "\n".join(node.text for node in nodes if node.text and node in chosen)
+    scope = _scope(nodes)
+    core = max(_within(nodes, {scope}), key=lambda node: sum(density[child] for child in node.children))
+    article = _within(nodes, set(_article_parts(core, scope, density)))
+    return "\n".join(node.text for node in article if node.text and not node.is_furniture)
 
 
 def composite_density(node: Node, body: Node) -> float:
     """Characters per tag, weighted by how rare links are in the node. Counts of zero are taken as one."""
-    if node.chars <= node.link_chars:
+    if node.plain_chars <= 0:
         return 0.0
     tags = max(node.tags, 1)
-    own_links = node.chars / (node.chars - node.link_chars) * node.link_chars
+    own_links = node.chars / node.plain_chars * node.link_chars
     expected_links = max(body.link_chars, 1) / body.chars * node.chars
     rarity = node.chars / max(node.link_chars, 1) * tags / max(node.link_tags, 1)
     return node.chars / tags * math.log(rarity, math.log(max(own_links + expected_links, 1) + math.e))
@@ -80,38 +84,56 @@ def _clear_wrappers(nodes: list[Node]) -> None:
         text[labelled_by[node]] += node.plain_chars
     homes = [labelled_by[node] for node in nodes if node.tag in ("h1", "main")]
     if body not in homes:
-        for node in _path(max([body, *(home for home in homes if home.tag in _WRAPPER_TAGS)], key=text.__getitem__)):
+        for node in _path(max([body, *(home for home in homes if home.tag in _WRAPPERS)], key=text.__getitem__)):
             node.is_furniture = False
-    for node in nodes[1:]:
-        node.is_furniture |= node.parent.is_furniture
+    _mark(nodes, {node for node in nodes if node.is_furniture})
 
 
-def _mark_threads(nodes: list[Node]) -> None:
-    """Unlabelled comments are neighbours of one kind that each open with a byline, and come after some prose."""
-    opening, runs = {}, Counter()
+def _mark_menus(nodes: list[Node]) -> None:
+    """A box that holds nothing but links and their heading is a menu, and so is a list or line of several links."""
+    links = Counter({node: max(node.link_tags, 1) for node in nodes if _is_link(node)})
+    texts = {node for node in nodes if node.text and node not in links and node.parent.tag not in _SUBHEADINGS}
     for node in reversed(nodes[1:]):
-        if not node.is_furniture and (first := node if node.text else opening.get(node)):
-            opening[node.parent] = first
-            runs[node.parent] += runs[node] or 1
-
-    signed, after_prose = [], False
-    for node in nodes:
-        after_prose |= node.plain_chars > _BYLINE_CHARS and not node.is_furniture
-        if node.tag == "h1":
-            signed, after_prose = [], False
-        elif after_prose and node.tag in _COMMENT_TAGS and runs[node] > 1 and _is_byline(opening[node]):
-            signed.append(node)
-    alike = Counter((node.parent, node.tag, node.style) for node in signed)
-    for node in signed:
-        node.is_furniture = alike[node.parent, node.tag, node.style] > 1
-    for node in nodes[1:]:
-        node.is_furniture |= node.parent.is_furniture
+        links[node.parent] += links[node]
+    linked = {node for node, count in links.items() if count >= (1 if node.tag in _BOXES else _MENU_LINKS)}
+    _mark(nodes, linked - _containing(nodes, texts))
 
 
-def _is_byline(run: Node) -> bool:
-    if run.chars > _BYLINE_CHARS or run.parent.tag in HEADINGS or run.text.endswith((".", "?", "!")):
+def _mark_threads(nodes: list[Node]) -> None:
+    """Unlabelled comments and teasers are neighbours that open alike, with a byline, and that no paragraph follows."""
+    with_headline = _containing(nodes, {node for node in nodes if node.tag == "h1"})
+    with_link = _containing(nodes, set(filter(_is_link, nodes)))
+    first_run, last_run, followed, with_paragraph = {}, {}, set(), set()
+    for node in reversed(nodes[1:]):
+        if node.text or node in first_run:
+            first_run[node.parent] = first_run.get(node, node)
+            last_run.setdefault(node.parent, last_run.get(node, node))
+            if node.parent in with_paragraph:
+                followed.add(node)
+            if node.tag == "p":
+                with_paragraph.add(node.parent)
+
+    series = defaultdict(set)
+    for node in first_run.keys() - followed - with_headline:
+        first = first_run[node]
+        is_entry = node.tag in _ENTRIES and first is not last_run[node] and node.parent not in followed
+        if is_entry and _is_byline(first, node in with_link):
+            series[node.parent, node.tag, node.style, first.parent.tag, _is_link(first)].add(node)
+    threads = set(_within(nodes, {entry for entries in series.values() if len(entries) > 1 for entry in entries}))
+    if any(node.plain_chars > _BYLINE_CHARS and not node.is_furniture for node in nodes if node not in threads):
+        _mark(nodes, threads)
+
+
+def _is_link(node: Node) -> bool:
+    return bool(node.text) and node.link_chars >= _LINK_SHARE * node.chars and node.parent.tag != "h1"
+
+
+def _is_byline(run: Node, beside_link: bool) -> bool:
+    """A short line that is no sentence or subheading, with a link nearby, a date, or a colon at its end."""
+    is_subheading = run.parent.tag in ("h2", "h3") and not _is_link(run)
+    if run.chars > _BYLINE_CHARS or run.text.endswith((".", "?", "!")) or is_subheading:
         return False
-    return bool(run.tags) or run.text.endswith(":") or any(map(str.isdigit, run.text))
+    return beside_link or (run.parent.tag not in HEADINGS and bool(re.search(r"\d|:$", run.text)))
 
 
 def _add_up(nodes: list[Node]) -> None:
@@ -124,66 +146,76 @@ def _add_up(nodes: list[Node]) -> None:
         node.parent.link_tags += node.link_tags
 
 
-def _narrowed(core: Node, nodes: list[Node]) -> Node:
-    """Where tags are few, a mere frame can win. Its part with both the headline and the most text counts then."""
-    headline = next((node for node in nodes if node.tag == "h1" and not node.is_furniture), None)
-    around_headline = set(_path(headline)) - {headline}
-    while core.children and _heaviest(core) in around_headline:
-        if sum(child.plain_chars for child in core.children if child.tag in PROSE) > _heaviest(core).plain_chars:
-            break
-        core = _heaviest(core)
-    return core
-
+def _scope(nodes: list[Node]) -> Node:
+    """Where to look for the core: in the element that says it is the article, or around the headline, or anywhere."""
+    headline = next((node for node in nodes if node.tag == "h1" and node.plain_chars), None)
+    enough = _ARTICLE_SHARE * nodes[0].plain_chars
+    declared = [node for node in nodes if node.tag in ("article", "main") and node.plain_chars >= enough]
+    candidates = (
+        *(node for node in _path(headline) if node.tag == "article"),
+        *(node for node in _path(headline) if node.plain_chars >= enough and node.plain_chars > headline.plain_chars),
+    )
+    return next((node for node in (*candidates, *declared) if node.parent), nodes[0])
 
-def _article_parts(core: Node, density: dict[Node, float]) -> Iterator[Node]:
-    """The core, and beside each node of its path whatever continues the article.
 
-    Inside an `article` element that is everything. Elsewhere it is the headline, and prose or further sections
-    that are at least as dense as the thinnest node of the path so far. The cells of a layout table are no sections.
-    """
-    if not density[core]:
-        return
+def _article_parts(core: Node, scope: Node, density: dict[Node, float]) -> Iterator[Node]:
+    """The core, and beside each node of its path all that is prose, is free of links or reaches the threshold."""
+    while _is_frame(core):
+        core = _heaviest(core)
     yield core
-    path = list(_path(core))
-    enclosing = next((depth for depth, node in enumerate(path) if node.tag == "article"), None)
-    threshold = density[core]
-    for depth, (node, parent) in enumerate(zip(path, path[1:])):
-        threshold = min(threshold, density[parent])
-        place = parent.children.index(node)
-        if enclosing is not None and depth < enclosing:
-            yield from parent.children
-        elif node.tag in PROSE:
-            yield from (other for other in parent.children if other.tag in PROSE and density[other])
-        elif len(parent.children) > 1:
-            shape = _shape(node)
-            loose = (other for other in parent.children if enclosing is None and other.tag in PROSE)
-            sections = (other for other in parent.children if node.tag not in ("td", "tr") and _shape(other) == shape)
-            yield from (other for other in (*loose, *sections) if density[other] >= threshold)
-            if enclosing is None and depth < 2:
-                yield from (other for other in parent.children[:place] if other.tag in HEADINGS and density[other])
-
-
-def _path(node: Node | None) -> Iterator[Node]:
-    """The node and its ancestors up to the body."""
-    while node:
-        yield node
-        node = node.parent
+    threshold = min(density[node] for node in _path(core))
+    for node, parent in pairwise(_path(core)):
+        if node is scope:
+            return
+        if _is_frame(parent):
+            yield from (other for other in parent.children if node.style and other.style == node.style)
+            return
+        for other in parent.children:
+            if density[other] >= threshold or other.tag in PROSE or not other.link_chars:
+                yield other
+
+
+def _is_frame(node: Node) -> bool:
+    """Whether a node only lays out boxes beside a sidebar. Where tags are few, that can have the greatest sum."""
+    if not node.children or node.tag == "article" or any(child.tag == "h1" for child in node.children):
+        return False
+    heaviest = _heaviest(node)
+    prose = sum(child.plain_chars for child in node.children if child.text or child.tag in PROSE)
+    others = (child for child in node.children if child is not heaviest)
+    return prose < heaviest.plain_chars and any(
+        other.link_tags >= _MENU_LINKS and other.link_chars >= _SIDEBAR_SHARE * other.chars for other in others
+    )
 
 
 def _heaviest(node: Node) -> Node:
     return max(node.children, key=lambda child: child.plain_chars)
 
 
-def _shape(node: Node) -> list[tuple[str, str]]:
-    """What sections of one article have in common: the tags and classes on the way to most of their text."""
-    shape = []
-    while node.children:
-        shape.append((node.tag, node.style))
-        node = _heaviest(node)
-    return shape
+def _mark(nodes: list[Node], furniture: set[Node]) -> None:
+    for node in _within(nodes, furniture):
+        node.is_furniture = True
 
 
-def _is_menu(node: Node) -> bool:
-    if node.link_tags < _MENU_LINKS or node.link_chars < _MENU_LINK_SHARE * node.chars:
-        return False
-    return all(child.link_chars or child.tag in HEADINGS or not child.chars for child in node.children)
+def _within(nodes: list[Node], roots: set[Node]) -> Iterator[Node]:
+    """The roots and all that they contain, in document order."""
+    inside = set(roots)
+    for node in nodes:
+        if node in inside or node.parent in inside:
+            inside.add(node)
+            yield node
+
+
+def _containing(nodes: list[Node], leaves: set[Node]) -> set[Node]:
+    """These nodes and all that contain one of them."""
+    found = set(leaves)
+    for node in reversed(nodes[1:]):
+        if node in found:
+            found.add(node.parent)
+    return found
+
+
+def _path(node: Node | None) -> Iterator[Node]:
+    """The node and its ancestors up to the body."""
+    while node:
+        yield node
+        node = node.parent

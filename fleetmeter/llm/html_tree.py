@@ -68,7 +68,8 @@ def parse_blocks(html: str) -> list[Node]:
     builder = _Builder()
     # Browsers take a marked section for a comment; the standard parser raises on those that it does not know.
     builder.feed(html.replace("<![", "<!-["))
-    builder.close()
+    # This flushes the last text. Closing the parser would take quadratic time over a tag that never ends.
+    builder.feed("\n")
     builder.end_run()
     return builder.nodes
 

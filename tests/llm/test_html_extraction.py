@@ -50,6 +50,14 @@ def test_only_the_article_is_left(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+def test_steps_that_look_like_comments_stay_and_a_short_article_beats_a_long_sidebar():
+    steps = "".join(f"<li><b>Step {number}:</b><p>{prose(number, 30)}" for number in range(3))
+    article = f"<div><h1>Recipe</h1><p>{prose(5, 30)}<ol>{steps}</ol><p>Enjoy.</div>"
+    sidebar = "".join(f"<p>{prose(number, 60)}" for number in range(10, 15))
+    blocks = main_text(f"<div>{sidebar}{PARTS['links']}</div>{article}").split("\n")
+    assert (blocks[0], blocks[2], blocks[-1], len(blocks)) == ("Recipe", "Step 0:", "Enjoy.", 9)
+
+
 def test_inline_markup_references_and_white_space():
     page = """<article><h2> A &amp;amp; <i>B</i>&#233; </h2><p>un<b>broken
         <a href="x>y">linked</a>\t1 < 2<p>next<br>line<ul><li>one<li><a href=/>two</a></ul>
@@ -63,6 +71,10 @@ def test_any_text_is_accepted(fragments):
     assert all(block == block.strip() for block in main_text("".join(fragments)).split("\n"))
 
 
+def test_a_tag_that_never_ends_is_dropped():
+    assert main_text("<p>R&D " + "<a " * 50_000) == main_text("R&D") == "R&D"
+
+
 def test_odd_rows(spark):
     long = prose(0, 300_000)
     records = [(0, "a", None), (1, "b", ""), (2, "c", "<nav>menu</nav>"), (3, "d", "<div>" * 20_000 + long)]
