@@ -70,7 +70,7 @@ def embedding_duplicates(
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and
     neither do vectors of different lengths. Equal vectors all link with each other. Rows that share an id
     are one item, and one of their vectors, always the same, stands for it. Rows without an id link with
-    nothing and are reported together as one kept row.
+    nothing and are reported together as one kept row. Other columns are ignored, and no rows give no rows.
     """
     index = CellIndex.for_recall(embeddings.count(), cell_rows, threshold, recall)
     vectors = embeddings.selectExpr(

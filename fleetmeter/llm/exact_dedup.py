@@ -18,7 +18,7 @@ def exact_duplicates(documents: DataFrame, prefix_bytes: int = 256) -> DataFrame
     Returns per document its `doc_id`, `keep_id`, `group_size` (the rows with its text), `kept`, its own number
     of `rows` and a `fingerprint` of its text. Null text equals empty text, and texts of any length count
     whole. Rows with the same id and text are one document; an id with several texts is several. A null id
-    is smaller than any other.
+    is smaller than any other. Other columns are ignored, and no rows give no rows.
     """
     texts = documents.select("doc_id", _content().alias("content"))
     outline = {"length": F.length("content"), "prefix": F.xxhash64(F.substring("content", 1, prefix_bytes))}

@@ -40,7 +40,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space in a block becomes one space, and blocks (which a line break
     also ends) are joined by a line feed in page order. Broken markup is read as far as it makes sense, at any
     length and depth. The text is empty if the html is null or has no main text. If two nodes tie for the
-    core, the first counts. Nothing is shuffled.
+    core, the first counts. Other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     extract = portion_function(pages.sparkSession, _main_texts, "text string")
     return pages.select("page_id", "url", extract(F.col("html"))["text"].alias("text"))

@@ -124,6 +124,7 @@ class LanguageProfiles:
         The prediction is the language whose prototype has the greatest cosine with the profile of the whole
         `text`, however long, and on a tie the first. The score is that cosine, or 0 if it is negative. A text
         that is null or has no letter is `und` with score 0, and so is every text if nothing was learned.
+        Other columns are ignored, and no rows give no rows.
         """
         return documents.select("doc_id", self._verdict(documents).alias("verdict")).select("doc_id", "verdict.*")
 

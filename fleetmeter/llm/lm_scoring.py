@@ -69,7 +69,7 @@ class LatticeLanguageModel:
         Tokens are the words between ASCII white space, with A to Z in lower case, and then one end; null or empty
         text is the end alone. `n_tokens` counts them, `n_known` those seen in training, and `train_tokens` all
         seen there. `score` is the log10 probability over all segmentations, and `base_score` that of the
-        smoothed word counts.
+        smoothed word counts. Other columns are ignored, and no rows give no rows.
 
         Up to `common_words` frequent words are looked up in the tasks and only the others by a join, which
         therefore has no hot keys from the training text. The scores do not depend on that number.

@@ -80,7 +80,8 @@ def mix_sources(
 
     Null is a source like any other, and a source without a positive weight gets nothing. Null sizes count
     as 0, and a quality that is null or not positive comes last. Every row counts, with or without an id.
-    Rows with equal keys, as repeated rows have, are taken equally often.
+    Rows with equal keys, as repeated rows have, are taken equally often. Other columns pass through
+    untouched, whatever their names, and no rows give no rows.
     """
     size = word_count(F.col("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))
     quality = prose_share(F.col("text")) if quality is None else F.nanvl(quality.cast("double"), F.lit(0.0))

@@ -79,7 +79,7 @@ def jaccard_join(
     Words are lower-cased and end at ASCII white space. A text of fewer words is one n-gram; one that is
     null or has no words links with nothing; one of any length counts whole. Rows that share an id are
     one document, and one of their texts, always the same, stands for it. Rows without an id link with
-    nothing and are reported together as one kept row.
+    nothing and are reported together as one kept row. Other columns are ignored, and no rows give no rows.
     """
     banding = Banding.for_recall(threshold, recall, max_hashes)
     texts = documents.selectExpr("CAST(doc_id AS long) AS id", "xxhash64(text) AS fingerprint", "text")

@@ -38,6 +38,7 @@ class TokenStore:
 
         Null or empty text is the end id alone, and a text of any length lies whole in one shard. Every row
         is stored: those without an id come first, and those that share one follow a hash of their text.
+        Other columns are ignored, and no rows give an empty store.
         """
         texts = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
         order = ["doc_id", F.xxhash64("text")]

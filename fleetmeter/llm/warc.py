@@ -59,7 +59,7 @@ def page_chunks(
     Of pages with equal payloads of at least `revisit_bytes`, the one with the largest id is a response and the
     others revisit it. Null html is an empty payload, one of any length is stored whole, a null url becomes
     `about:blank`, and a null id is smaller than any other. Repeats of a row are one record; pages that share
-    only their id are separate records.
+    only their id are separate records. Other columns are ignored, and no rows give no rows.
     """
     identity = F.md5(F.to_json(F.struct("page_id", "url", F.xxhash64("payload"))))
     records = pages.selectExpr(

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from fleetmeter.llm import queries
+from fleetmeter.llm.__main__ import main
 from tests.llm.corpus import DOCUMENTS, duckdb_over_corpus, prose, token_ids
 from tests.support import assert_same_rows, data_dir, rows, write_parquet
 
@@ -66,3 +67,9 @@ def test_nothing_is_learned_from_held_out_documents(spark, tmp_path, query, fold
         return result.where("NOT held_out")
 
     assert_same_rows(trained_on(prose(1, 50), "xx"), trained_on(prose(2, 500), "yy"))
+
+
+def test_the_command_line_writes_a_querys_result(spark, tmp_path):
+    main(["page_main_texts", "--data-dir", data_dir("sf0.001"), "--output", str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / "page_main_texts"))
+    assert_same_rows(stored, queries.page_main_texts(spark, data_dir("sf0.001")))
