@@ -10,7 +10,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -119,34 +119,44 @@ class LanguageProfiles:
         return cls(space, tuple(table["lang"].unique().to_pylist()), _unit_rows(prototypes))
 
     def identify(self, documents: DataFrame) -> DataFrame:
-        """Per row, also a repeated one or one without an id: `doc_id`, `lang_pred` and `score`.
+        """Per row, also a repeated one or one without an id: `doc_id`, `lang_pred`, `score` and `admixture`.
 
         The prediction is the language whose prototype has the greatest cosine with the profile of the whole
         `text`, however long, and on a tie the first. The score is that cosine, or 0 if it is negative. A text
         that is null or has no letter is `und` with score 0, and so is every text if nothing was learned.
         Other columns are ignored, and no rows give no rows.
+
+        The admixture is the second greatest weight in the least-squares blend of prototypes that gives the profile.
+        It is near 0 for one language, even among close relatives, and above a half for equal parts of two.
         """
         return documents.select("doc_id", self._verdict(documents).alias("verdict")).select("doc_id", "verdict.*")
 
-    def keep_identified(self, documents: DataFrame, significance: float = 3) -> DataFrame:
-        """The rows, with all their columns, whose score in `identify` lies so many standard errors above chance.
+    def keep_identified(self, documents: DataFrame, significance: float = 3, max_admixture: float = 0.4) -> DataFrame:
+        """The rows, with all their columns, that `identify` finds to be in one learned language.
 
-        The cosine of unrelated vectors has a standard error of `dimensions ** -0.5`. `und` is never kept.
+        The score must lie so many standard errors (`dimensions ** -0.5`) above chance, which that of `und` never does.
         """
-        return documents.where(self._verdict(documents)["score"] > significance / self.space.dimensions**0.5)
+        verdict, chance = self._verdict(documents), significance / self.space.dimensions**0.5
+        return documents.where((verdict["score"] > chance) & (verdict["admixture"] <= max_admixture))
 
     def _verdict(self, documents: DataFrame) -> Column:
-        schema = "lang_pred string, score double"
+        schema = "lang_pred string, score double, admixture double"
         return portion_function(documents.sparkSession, self._predict, schema, size=2**18, rows=64)(F.col("text"))
 
     def _predict(self, texts: ArrowColumn) -> Columns:
+        zeros = np.zeros(len(texts))
         if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": zeros, "admixture": zeros}
         profiles = self.space.profiles(texts)
         cosines = np.einsum("td,ld->tl", _unit_rows(profiles), self.prototypes)
         best = np.array(self.languages, object)[cosines.argmax(axis=1)]
         best[~profiles.any(axis=1)] = UNDETERMINED
-        return {"lang_pred": best, "score": cosines.max(axis=1).clip(0, 1)}
+        weights = np.sort(np.column_stack([zeros, zeros, cosines @ self._unmixing]))
+        return {"lang_pred": best, "score": cosines.max(axis=1).clip(0, 1), "admixture": weights[:, -2]}
+
+    @cached_property
+    def _unmixing(self) -> np.ndarray:
+        return np.linalg.pinv(self.prototypes @ self.prototypes.T, hermitian=True)
 
 
 def _count_by_language(space: Hyperspace, batches: Batches) -> Iterator[Columns]:

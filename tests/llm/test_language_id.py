@@ -16,7 +16,7 @@ LATIN, GREEK = "aeinrst", "αεινρστ"
 
 @pytest.fixture(scope="module")
 def profiles(spark) -> LanguageProfiles:
-    texts = {"la": prose(0, 3_000, LATIN), "twin": prose(0, 3_000, LATIN), "gr": prose(1, 3_000, GREEK)}
+    texts = {"la": prose(0, 3_000, LATIN), "gr": prose(1, 3_000, GREEK)}
     texts |= {None: prose(2, 3_000, "xyz"), "digits": "123", "none": None}
     return LanguageProfiles.learn(documents(spark, [(0, text, lang) for lang, text in texts.items()]))
 
@@ -47,15 +47,16 @@ def test_two_words_mostly_suffice(spark):
     corpus = load(spark, data_dir("sf0.01"), "documents")
     openings = corpus.where("doc_id % 2 = 1").selectExpr("lang AS doc_id", "substring_index(text, ' ', 2) AS text")
     found = rows(LanguageProfiles.learn(corpus.where("doc_id % 2 = 0")).identify(openings))
-    assert sum(label == predicted for label, predicted, _ in found) > 0.95 * len(found)
+    assert sum(label == predicted for label, predicted, *_ in found) > 0.95 * len(found)
 
 
 def test_odd_rows(spark, profiles):
     mostly_greek = f"{prose(3, 50_000, LATIN)} {prose(4, 250_000, GREEK)}"
     records = [(0, None), (1, ""), (2, "12 \N{COMBINING TILDE} 😀", "la"), (3, mostly_greek, "la"), (4, "中文")]
+    records.append((5, f"{prose(6, 500, LATIN)} {prose(7, 500, GREEK)}"))
     given = documents(spark, [*records, *[(None, prose(5, 40, LATIN).upper(), "gr")] * 2])
     found = rows(profiles.identify(given))
-    assert profiles.languages == ("gr", "la", "twin")
+    assert profiles.languages == ("gr", "la")
     assert [row[1] for row in found[:6]] == ["la", "la", "und", "und", "und", "gr"]
     assert [row[2] for row in found[2:5]] == [0, 0, 0] and found[6][1] in profiles.languages
 
@@ -64,8 +65,13 @@ def test_odd_rows(spark, profiles):
     assert rows(profiles.identify(given.limit(0))) == []
 
 
+def test_a_tie_goes_to_the_first_language(spark):
+    given = documents(spark, [(0, "the same text", lang) for lang in ("y", "x")])
+    assert rows(LanguageProfiles.learn(given).identify(given), "lang_pred") == [("x",), ("x",)]
+
+
 def test_without_labels_nothing_is_identified_and_too_many_are_refused(spark):
     given = documents(spark, [(0, "word")])
-    assert rows(LanguageProfiles.learn(given).identify(given)) == [(0, "und", 0.0)]
+    assert rows(LanguageProfiles.learn(given).identify(given)) == [(0, "und", 0.0, 0.0)]
     with pytest.raises(JobError, match="more than 1 "):
         LanguageProfiles.learn(documents(spark, [(0, "a", "x"), (1, "b", "y")]), max_languages=1)
