@@ -14,7 +14,7 @@ from fleetmeter.workspace import working_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows whose whole text resembles one of the languages that the labelled rows teach.
+    """Keep the rows whose whole text is in one, and only one, of the languages that the labelled rows teach.
 
     Text that is null or has no letter goes, and so does everything if no row is labelled. A row's own label
     and id play no part, and repeated rows stay repeated.
