@@ -25,13 +25,14 @@ Batches = Iterator[pa.RecordBatch]
 PORTION_BYTES = 2**22
 PORTION_ROWS = 2**16
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "fleetmeter-tasks.zip"
 _shipping = Lock()
 
 
 def map_tasks(frame: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Turn the stream of each task's batches into any number of sets of `schema` columns."""
-    _ship_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return frame.mapInArrow(lambda batches: _as_batches(function(batches), fields), schema)
 
@@ -47,7 +48,7 @@ def map_groups(
     frame: DataFrame, keys: Sequence[str], function: Callable[[tuple, Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each group's key and stream of batches into any number of sets of `schema` columns."""
-    _ship_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +61,7 @@ def portion_function(
     spark: SparkSession, function: Callable[[pa.ChunkedArray], Columns], schema: str, **limits: int
 ) -> Callable[[Column], Column]:
     """A column function from a text to a `schema` struct, computed on `portions`. Other columns stay in the JVM."""
-    _ship_package(spark)
+    _prepare(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -95,6 +96,13 @@ def _as_batches(results: Iterable[Columns], fields: pa.Schema) -> Batches:
         yield from pa.table(columns, schema=fields).to_batches()
 
 
+def _prepare(spark: SparkSession) -> None:
+    # Unless the user chose a size, a batch need be no larger than a portion. Both sides hold one outside the heap.
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, PORTION_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed."""
     with _shipping:
