@@ -36,6 +36,8 @@ _FURNITURE_WORDS = set(
     "menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
     "replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words that tell an article's own header from that of the page.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # A name that starts with one of these describes the page's state or topic, as in `has-sidebar` and `tag-cookies`.
 _QUALIFIED = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -106,7 +108,8 @@ class _Builder(HTMLParser):
             self._links += tag == "a" and not unseen
         elif not unseen:
             self.end_run()
-            page_header = (tag == "header" or "header" in labels) and not (self._open["article"] or self._open["main"])
+            of_article = self._open["article"] or self._open["main"] or not labels.isdisjoint(_ARTICLE_WORDS)
+            page_header = (tag == "header" or "header" in labels) and not of_article
             furniture = tag in _FURNITURE or ((labelled or page_header) and tag not in HEADINGS)
             block = self._add(Node(tag, block, named.get("class", ""), furniture))
         self._stack.append(_Open(tag, block, unseen))

@@ -36,6 +36,7 @@ LAYOUTS = {
     "</div><div><h3>6 answers</h3>{remarks}</div><div><p>{noise}</p><a href=/>Imprint</a></div>",
     "sections": "<div>{links}</div><div>{title}<div class=x1y>{opening}</div>{links}<div class=x1y>{rest}</div></div>",
     "table": "<table><tr><td>{noise}<tr><td>{links}<td>{title}{bare}<tr><td><a href=/>Home</a> {noise}</table>",
+    "two headers": "<div id=header>{noise}</div><div><div class=post-header>{title}</div><div>{body}</div></div>",
     "blocks": "<div>{links}</div><div>{title}{divs}{links}</div><form><p>{noise}</p><button>Send</button></form>",
     "all in a form": "<form><div>{links}</div><div>{title}{body}<p hidden>{noise}</p></div></form>",
     "wrapper": "<div class=layout-sidebar-left><div class=sidebar>{noise}</div><div>{title}{body}</div></div>",

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetmeter.llm.grammar import Grammar
+from fleetmeter.llm.grammar import Grammar, _sorted_with_origins
 from fleetmeter.llm.token_store import TokenStore
 from fleetmeter.llm.tokens import DocumentEncoder, vocabulary_path
 from tests.llm.corpus import documents, prose, token_ids, unpacked
@@ -40,6 +40,12 @@ def test_repeats_shrink_to_a_few_symbols(passage, repeats):
     assert len(grammar.sequence) < 100 and grammar.expand(77_777, 88_888).tolist() == ids[77_777:88_888].tolist()
 
 
+@pytest.mark.parametrize("greatest", [9, 2**62])
+def test_pairs_sort_alike_whether_or_not_their_positions_fit_beside_them(greatest):
+    values, origins = _sorted_with_origins(np.array([greatest, 0, 5]))
+    assert (values.tolist(), origins.tolist()) == ([0, 5, greatest], [1, 2, 0])
+
+
 def test_odd_rows_round_trip_in_order_over_many_shards(spark, tmp_path, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     records = [(None, "no id"), (-3, None), (-2, " \n"), *[(-1, "Said again")] * 2, (0, prose(0, 100_000))]
