@@ -54,7 +54,7 @@ def merged_records(reports: CsvFiles, schema: Mapping[str, str]) -> DataFrame:
     """All records under the merged schema, with year and month. Columns that a file lacks are null."""
     # Header names may hold any character, so they are only applied at the very end.
     slots = {f"column_{at}": [header] for at, header in enumerate(schema.values())}
-    return _with_period(reports.records(slots)).select(*slots, *PERIOD).toDF(*schema, *PERIOD)
+    return _with_period(reports.records(slots)).selectExpr(*slots, *PERIOD).toDF(*schema, *PERIOD)
 
 
 def _with_period(frame: DataFrame) -> DataFrame:

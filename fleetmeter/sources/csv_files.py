@@ -11,7 +11,6 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import starmap
 from operator import or_
 from typing import Self
 
@@ -64,13 +63,11 @@ class CsvFiles:
         layouts = self._positions(self.headers.frame, columns, ignore_case)
         size = self.headers.measures["path_bytes"] + self.headers.rows * (2 * ROW_OVERHEAD_BYTES + 8 * len(columns))
         placed = Lookup(layouts, size).attach(self.lines, ["file_path"], "left")
-
-        def picked(at: int, name: str) -> str:
-            value = _UNQUOTED.format(f"get(fields, positions[{at}] - 1)")
-            return f"if(positions[{at}] IS NULL, NULL, coalesce({value}, '')) AS `{name}`"
-
-        return evaluate_once(placed, fields=F.expr(_RAW_FIELDS)).selectExpr(
-            "file_path", "line_no", f"{_IS_RECORD} AS is_record", *starmap(picked, enumerate(columns))
+        value = f"if(position IS NULL, NULL, coalesce({_UNQUOTED.format('get(raw, position - 1)')}, ''))"
+        wanted = F.expr(f"flatten(transform(array({_RAW_FIELDS}), raw -> transform(positions, position -> {value})))")
+        picked = (f"get(fields, {at}) AS `{name}`" for at, name in enumerate(columns))
+        return evaluate_once(placed, fields=wanted).selectExpr(
+            "file_path", "line_no", f"{_IS_RECORD} AS is_record", *picked
         )
 
     def records(self, columns: Candidates, ignore_case: bool = False) -> DataFrame:
