@@ -7,8 +7,6 @@ adverts, notices and the like) is counted as links, and never returned.
 """
 
 import math
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -16,22 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.arrays import ArrowColumn
-from fleetmeter.llm.html_tree import HEADINGS, PROSE, Node, parse_blocks
+from fleetmeter.llm.html_furniture import MENU_LINKS, find_headline, mark_furniture
+from fleetmeter.llm.html_tree import PROSE, Node, parse_page, path, within
 from fleetmeter.llm.tasks import Columns, portion_function
 
-# A run is a link if this share of it is linked, and so many links make a menu.
-_LINK_SHARE = 0.7
-_MENU_LINKS = 3
 # A box with a menu is a sidebar if this share of it is linked.
 _SIDEBAR_SHARE = 0.2
-# The line that names a comment's author or date is no longer than this.
-_BYLINE_CHARS = 60
 # The container of a headline is taken for the article's once it has this share of the page's text.
 _ARTICLE_SHARE = 0.2
-_SUBHEADINGS = HEADINGS - {"h1"}
-_BOXES = {"article", "div", "section"}
-_ENTRIES = _BOXES | {"li"}
-_WRAPPERS = _BOXES | {"form", "main", "table", "td"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -48,16 +38,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    nodes = parse_blocks(html)
-    _clear_wrappers(nodes)
-    _mark_menus(nodes)
-    _mark_threads(nodes)
+    page = parse_page(html)
+    nodes, headline = page.nodes, find_headline(page)
+    mark_furniture(nodes, headline)
     _add_up(nodes)
     density = {node: composite_density(node, nodes[0]) for node in nodes}
-    scope = _scope(nodes)
-    core = max(_within(nodes, {scope}), key=lambda node: sum(density[child] for child in node.children))
-    article = _within(nodes, set(_article_parts(core, scope, density)))
-    return "\n".join(node.text for node in article if node.text and not node.is_furniture)
+    scope = _scope(nodes, headline)
+    core = max(within(nodes, {scope}), key=lambda node: sum(density[child] for child in node.children))
+    parts = {*_article_parts(core, scope, headline, density), *_continuations(scope), *filter(None, [headline])}
+    return "\n".join(node.text for node in within(nodes, parts) if node.text and not node.is_furniture)
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -75,67 +64,6 @@ def _main_texts(pages: ArrowColumn) -> Columns:
     return {"text": [main_text(html or "") for html in pages.to_pylist()]}
 
 
-def _clear_wrappers(nodes: list[Node]) -> None:
-    """Disbelieve a label, such as that of a page-wide form, if it would take the headline and most of the text."""
-    body = nodes[0]
-    labelled_by, text = {body: body}, Counter()
-    for node in nodes[1:]:
-        labelled_by[node] = node if node.is_furniture else labelled_by[node.parent]
-        text[labelled_by[node]] += node.plain_chars
-    homes = [labelled_by[node] for node in nodes if node.tag in ("h1", "main")]
-    if body not in homes:
-        for node in _path(max([body, *(home for home in homes if home.tag in _WRAPPERS)], key=text.__getitem__)):
-            node.is_furniture = False
-    _mark(nodes, {node for node in nodes if node.is_furniture})
-
-
-def _mark_menus(nodes: list[Node]) -> None:
-    """A box that holds nothing but links and their heading is a menu, and so is a list or line of several links."""
-    links = Counter({node: max(node.link_tags, 1) for node in nodes if _is_link(node)})
-    texts = {node for node in nodes if node.text and node not in links and node.parent.tag not in _SUBHEADINGS}
-    for node in reversed(nodes[1:]):
-        links[node.parent] += links[node]
-    linked = {node for node, count in links.items() if count >= (1 if node.tag in _BOXES else _MENU_LINKS)}
-    _mark(nodes, linked - _containing(nodes, texts))
-
-
-def _mark_threads(nodes: list[Node]) -> None:
-    """Unlabelled comments and teasers are neighbours that open alike, with a byline, and that no paragraph follows."""
-    with_headline = _containing(nodes, {node for node in nodes if node.tag == "h1"})
-    with_link = _containing(nodes, set(filter(_is_link, nodes)))
-    first_run, last_run, followed, with_paragraph = {}, {}, set(), set()
-    for node in reversed(nodes[1:]):
-        if node.text or node in first_run:
-            first_run[node.parent] = first_run.get(node, node)
-            last_run.setdefault(node.parent, last_run.get(node, node))
-            if node.parent in with_paragraph:
-                followed.add(node)
-            if node.tag == "p":
-                with_paragraph.add(node.parent)
-
-    series = defaultdict(set)
-    for node in first_run.keys() - followed - with_headline:
-        first = first_run[node]
-        is_entry = node.tag in _ENTRIES and first is not last_run[node] and node.parent not in followed
-        if is_entry and _is_byline(first, node in with_link):
-            series[node.parent, node.tag, node.style, first.parent.tag, _is_link(first)].add(node)
-    threads = set(_within(nodes, {entry for entries in series.values() if len(entries) > 1 for entry in entries}))
-    if any(node.plain_chars > _BYLINE_CHARS and not node.is_furniture for node in nodes if node not in threads):
-        _mark(nodes, threads)
-
-
-def _is_link(node: Node) -> bool:
-    return bool(node.text) and node.link_chars >= _LINK_SHARE * node.chars and node.parent.tag != "h1"
-
-
-def _is_byline(run: Node, beside_link: bool) -> bool:
-    """A short line that is no sentence or subheading, with a link nearby, a date, or a colon at its end."""
-    is_subheading = run.parent.tag in ("h2", "h3") and not _is_link(run)
-    if run.chars > _BYLINE_CHARS or run.text.endswith((".", "?", "!")) or is_subheading:
-        return False
-    return beside_link or (run.parent.tag not in HEADINGS and bool(re.search(r"\d|:$", run.text)))
-
-
 def _add_up(nodes: list[Node]) -> None:
     for node in reversed(nodes[1:]):
         if node.is_furniture:
@@ -146,31 +74,53 @@ def _add_up(nodes: list[Node]) -> None:
         node.parent.link_tags += node.link_tags
 
 
-def _scope(nodes: list[Node]) -> Node:
-    """Where to look for the core: in the element that says it is the article, or around the headline, or anywhere."""
-    headline = next((node for node in nodes if node.tag == "h1" and node.plain_chars), None)
-    enough = _ARTICLE_SHARE * nodes[0].plain_chars
-    declared = [node for node in nodes if node.tag in ("article", "main") and node.plain_chars >= enough]
+def _scope(nodes: list[Node], headline: Node | None) -> Node:
+    """Where to look for the core: in the element that says it is the article, or around the headline, or anywhere.
+
+    Many comments can outweigh the article, so it also suffices to hold as much as the page's longest flow of text.
+    """
+    share = _ARTICLE_SHARE * nodes[0].plain_chars
+    enough = min(share, max(map(_flow, nodes)))
     candidates = (
-        *(node for node in _path(headline) if node.tag == "article"),
-        *(node for node in _path(headline) if node.plain_chars >= enough and node.plain_chars > headline.plain_chars),
+        *(node for node in path(headline) if node.tag == "article"),
+        *(node for node in path(headline) if node.plain_chars >= enough and node.plain_chars > headline.plain_chars),
+        *(node for node in nodes if node.tag in ("article", "main") and node.plain_chars >= share),
     )
-    return next((node for node in (*candidates, *declared) if node.parent), nodes[0])
+    return next((node for node in candidates if node.parent), nodes[0])
+
+
+def _flow(node: Node) -> int:
+    """The characters in a node's own paragraphs, whatever tag they have."""
+    blocks = (child for child in node.children if child.tag == "p" or (child.tag != "li" and len(child.children) <= 1))
+    return sum(block.plain_chars for block in blocks)
+
+
+def _continuations(scope: Node) -> Iterator[Node]:
+    """Later boxes in which the text goes on: of the same kind as the first, or with more in their paragraphs."""
+    if scope.tag not in ("div", "header", "section"):
+        return
+    siblings = scope.parent.children
+    for other in siblings[siblings.index(scope) + 1 :]:
+        alike = (other.tag, other.style) == (scope.tag, scope.style) and (scope.style or scope.tag == "section")
+        paragraphs = sum(child.plain_chars for child in other.children if child.tag == "p")
+        if 2 * paragraphs > other.chars and (alike or paragraphs > scope.plain_chars) and not _is_sidebar(other):
+            yield other
 
 
-def _article_parts(core: Node, scope: Node, density: dict[Node, float]) -> Iterator[Node]:
+def _article_parts(core: Node, scope: Node, headline: Node | None, density: dict[Node, float]) -> Iterator[Node]:
     """The core, and beside each node of its path all that is prose, is free of links or reaches the threshold."""
     while _is_frame(core):
         core = _heaviest(core)
     yield core
-    threshold = min(density[node] for node in _path(core))
-    for node, parent in pairwise(_path(core)):
-        if node is scope:
+    threshold, headed = min(density[node] for node in path(core)), set(path(headline))
+    for node, parent in pairwise(path(core)):
+        if node is scope or node.tag == "article":
             return
         if _is_frame(parent):
             yield from (other for other in parent.children if node.style and other.style == node.style)
             return
-        for other in parent.children:
+        first = next(place for place, other in enumerate(parent.children) if other in headed or other is node)
+        for other in parent.children[first if headline and parent.tag != "article" else 0 :]:
             if density[other] >= threshold or other.tag in PROSE or not other.link_chars:
                 yield other
 
@@ -181,41 +131,12 @@ def _is_frame(node: Node) -> bool:
         return False
     heaviest = _heaviest(node)
     prose = sum(child.plain_chars for child in node.children if child.text or child.tag in PROSE)
-    others = (child for child in node.children if child is not heaviest)
-    return prose < heaviest.plain_chars and any(
-        other.link_tags >= _MENU_LINKS and other.link_chars >= _SIDEBAR_SHARE * other.chars for other in others
-    )
-
-
-def _heaviest(node: Node) -> Node:
-    return max(node.children, key=lambda child: child.plain_chars)
-
+    return prose < heaviest.plain_chars and any(_is_sidebar(child) for child in node.children if child is not heaviest)
 
-def _mark(nodes: list[Node], furniture: set[Node]) -> None:
-    for node in _within(nodes, furniture):
-        node.is_furniture = True
 
+def _is_sidebar(node: Node) -> bool:
+    return node.link_tags >= MENU_LINKS and node.link_chars >= _SIDEBAR_SHARE * node.chars
 
-def _within(nodes: list[Node], roots: set[Node]) -> Iterator[Node]:
-    """The roots and all that they contain, in document order."""
-    inside = set(roots)
-    for node in nodes:
-        if node in inside or node.parent in inside:
-            inside.add(node)
-            yield node
 
-
-def _containing(nodes: list[Node], leaves: set[Node]) -> set[Node]:
-    """These nodes and all that contain one of them."""
-    found = set(leaves)
-    for node in reversed(nodes[1:]):
-        if node in found:
-            found.add(node.parent)
-    return found
-
-
-def _path(node: Node | None) -> Iterator[Node]:
-    """The node and its ancestors up to the body."""
-    while node:
-        yield node
-        node = node.parent
+def _heaviest(node: Node) -> Node:
+    return max(node.children, key=lambda child: child.plain_chars)

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -32,17 +33,20 @@ _IMPLIED_ENDS = {
 # Words in a class, id or ARIA role by which sites label what surrounds an article.
 _FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead "
-    "menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer "
+    "gdpr masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 # Words that tell an article's own header from that of the page.
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
-# A name that starts with one of these describes the page's state or topic, as in `has-sidebar` and `tag-cookies`.
-_QUALIFIED = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# Names that describe the page's state or topic, as in `has-sidebar`, `tag-cookies` and `ad-free`.
+_QUALIFIED = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S*|\S*[-_](?:enabled|free)(?!\S))")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED = re.compile(r"[a-zA-Z]*\d+[a-zA-Z][a-zA-Z\d]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A box with a text field after no more than so many blocks is a form, even without the tag.
+_PROMPT_BLOCKS = 2
 
 
 @dataclass(eq=False, slots=True)
@@ -65,15 +69,47 @@ class Node:
         return self.chars - self.link_chars
 
 
-def parse_blocks(html: str) -> list[Node]:
-    """The nodes of a page in document order, beginning with its body. Any text is accepted."""
+class Page(NamedTuple):
+    """A page's title, and its nodes in document order, beginning with the body."""
+
+    title: str
+    nodes: list[Node]
+
+
+def parse_page(html: str) -> Page:
+    """Any text is accepted."""
     builder = _Builder()
     # Browsers take a marked section for a comment; the standard parser raises on those that it does not know.
     builder.feed(html.replace("<![", "<!-["))
     # This flushes the last text. Closing the parser would take quadratic time over a tag that never ends.
     builder.feed("\n")
     builder.end_run()
-    return builder.nodes
+    return Page(" ".join("".join(builder.title_parts).split()), builder.nodes)
+
+
+def within(nodes: list[Node], roots: set[Node]) -> Iterator[Node]:
+    """The roots and all that they contain, in document order."""
+    inside = set(roots)
+    for node in nodes:
+        if node in inside or node.parent in inside:
+            inside.add(node)
+            yield node
+
+
+def containing(nodes: list[Node], leaves: set[Node]) -> set[Node]:
+    """These nodes and all that contain one of them."""
+    found = set(leaves)
+    for node in reversed(nodes[1:]):
+        if node in found:
+            found.add(node.parent)
+    return found
+
+
+def path(node: Node | None) -> Iterator[Node]:
+    """The node and its ancestors up to the body."""
+    while node:
+        yield node
+        node = node.parent
 
 
 class _Open(NamedTuple):
@@ -85,7 +121,7 @@ class _Open(NamedTuple):
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.nodes = [Node("body", None)]
+        self.nodes, self.title_parts = [Node("body", None)], []
         self._stack, self._open = [_Open("body", self.nodes[0], False)], Counter()
         self._parts, self._linked, self._tags, self._links = [], [], 0, 0
 
@@ -94,11 +130,13 @@ class _Builder(HTMLParser):
             return
         self._imply_ends(tag)
         _, block, unseen = self._stack[-1]
-        if tag in _VOID:
+        named = {name: value or "" for name, value in attrs}
+        if _asks_for_text(tag, named) and not unseen and block.tag == "div" and len(block.children) <= _PROMPT_BLOCKS:
+            block.is_furniture = True
+        if tag in _VOID or (tag == "a" and named and named.keys() <= {"id", "name"}):
             if tag in ("br", "hr") and not unseen:
                 self.end_run()
             return
-        named = {name: value or "" for name, value in attrs}
         labels = _labels(named) if named else set()
         unseen = unseen or tag in _UNSEEN or bool(named and _is_hidden(named))
         labelled = not labels.isdisjoint(_FURNITURE_WORDS)
@@ -132,6 +170,8 @@ class _Builder(HTMLParser):
             self._parts.append(data)
             if self._open["a"]:
                 self._linked.append(data)
+        elif self._stack[-1].tag == "title" and not self._open["svg"]:
+            self.title_parts.append(data)
 
     def end_run(self) -> None:
         if text := " ".join("".join(self._parts).split()):
@@ -163,6 +203,10 @@ def _labels(attributes: dict[str, str]) -> set[str]:
     return {word.lower() for part in parts for word in _WORD.findall(part)}
 
 
+def _asks_for_text(tag: str, attributes: dict[str, str]) -> bool:
+    return tag == "textarea" or (tag == "input" and attributes.get("type", "text") in ("email", "search", "text"))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return hidden or bool(_HIDING_STYLE.search(attributes.get("style", "")))

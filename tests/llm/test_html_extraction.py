@@ -26,6 +26,8 @@ PARTS = {
     "remarks": "".join(
         f"<div><div><a href=/u>user{n}</a> wrote:</div><p>{prose(n, 90)}</p></div>" for n in range(20, 26)
     ),
+    "subtitle": f"<h2>{BLOCKS[0]}</h2>",
+    "chatter": "".join(f"<div><b>anna</b><p>{prose(n, 60)}</p></div>" for n in range(30, 60)),
 }
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1><nav>{links}</nav></header><main><article><header>{title}</header>{opening}"
@@ -41,6 +43,26 @@ LAYOUTS = {
     "all in a form": "<form><div>{links}</div><div>{title}{body}<p hidden>{noise}</p></div></form>",
     "wrapper": "<div class=layout-sidebar-left><div class=sidebar>{noise}</div><div>{title}{body}</div></div>",
     "flat": "{links}{title}{body}<script>document.write('<p>x</p>')</script><style>p {{}}</style><!-- {noise} -->",
+    "headline in a section": "<nav>{links}</nav><main><section>{title}{opening}</section><section>{rest}</section>",
+    "boxes around an advert": "<div><div>{title}{opening}</div><div class=ad>{noise}</div><div>{rest}</div></div>",
+    "wrapper in main": "<main><div class=content-sidebar><article>{title}{body}</article><aside>{noise}</aside>",
+    "wrapper under a logo": "<div><h1>Site</h1></div><div class=content-sidebar><article>{title}{body}</article>",
+    "state in a class": "<main>{title}<div class='content ad-free'>{body}</div></main>",
+    "long thread": "<div>{links}</div><div><div>{title}{body}</div><div>{chatter}</div></div>",
+    "captioned thread": "<article>{title}{body}<section><h2>Comments</h2>{chatter}</section></article>",
+    "counted thread": "<div>{title}<div>{body}</div><h3>30 comments</h3><div>{chatter}</div></div>",
+    "nested articles": "<article>{title}{body}<section><article><p>{noise}</p></article></section></article>",
+    "heading of a form": "<main>{title}{body}<div><h3>Write to us</h3><form><input></form></div></main>",
+    "captioned advert": "<article>{title}{opening}<div><span>Sponsored</span><p>{noise}</p></div>{rest}</article>",
+    "field without a form": "<article>{title}{opening}<div><p>{noise}</p><input type=email></div>{rest}</article>",
+    "open anchor": "<a href=#top>Skip</a><div>{links}</div><div><a name=top>{title}{body}</div>",
+}
+# Layouts in which only the page's title tells which heading is the headline.
+TITLED_LAYOUTS = {
+    "logo above": "<div><h1>Site</h1>{links}</div><div>{noise}</div><div>{subtitle}{body}</div><div>{noise}</div>",
+    "thread beside": "<div>{links}</div><div><div>{subtitle}{body}</div><div>{chatter}</div></div>",
+    "all in a form": "<form><div>{links}</div><div>{subtitle}{body}</div></form>",
+    "own header": "<header><h1>Site</h1>{links}</header><section><header>{title}</header>{body}</section>",
 }
 FRAGMENTS = '< > </ <! <![ <? & &# &#x9999999; -- ]]> a p h1 li td div nav body script = " / word'.split()
 
@@ -51,6 +73,16 @@ def test_only_the_article_is_left(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("layout", LAYOUTS | TITLED_LAYOUTS)
+def test_the_title_may_quote_both_the_headline_and_the_site(layout):
+    body = (LAYOUTS | TITLED_LAYOUTS)[layout].format(**PARTS)
+    assert main_text(f"<title>{BLOCKS[0]} | Site</title>{body}").split("\n") == BLOCKS
+
+
+def test_a_page_without_a_headline_may_lie_in_a_form():
+    assert main_text("<form><div>{links}</div><div>{body}</div></form>".format(**PARTS)).split("\n") == BLOCKS[1:]
+
+
 def test_steps_that_look_like_comments_stay_and_a_short_article_beats_a_long_sidebar():
     steps = "".join(f"<li><b>Step {number}:</b><p>{prose(number, 30)}" for number in range(3))
     article = f"<div><h1>Recipe</h1><p>{prose(5, 30)}<ol>{steps}</ol><p>Enjoy.</div>"
