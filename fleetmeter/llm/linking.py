@@ -93,14 +93,10 @@ def link_classes(
     one tile. There `verify` sees their `sketch_columns` and their rows of `contents`, which are found by
     `id` and `fingerprint`, and returns the linked pairs. Copies count as linked with each other.
     """
-    seats = working_table(_seat(buckets, block_rows), "seats")
-    described = seats.join(members.select("id", "fingerprint", "copies", *sketch_columns), "id")
-    needed = flag_possible(contents, seats, F.col("id"), "needed").where("needed").drop("needed")
-    tiles = needed.dropDuplicates(["id", "fingerprint"]).join(in_tiles(described), ["id", "fingerprint"])
-    found = map_groups(tiles, ["first", "second"], partial(_summarise, verify), "node long, links long, root long")
-    found = working_table(found, "links")
-
-    roots = connected_components(found.where("node != root").selectExpr("node AS high", "root AS low"))
+    parts = _parts(buckets, block_rows)
+    meetings = parts.join(parts.selectExpr("bucket", "block AS other"), "bucket")
+    found = _examine(meetings, members.select("id", "fingerprint", "copies", *sketch_columns), contents, verify)
+    roots = _roots(found)
     linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
     return members.join(working_table(linked, "classes"), "node", "left").selectExpr(
         "id",
@@ -111,25 +107,75 @@ def link_classes(
     )
 
 
-def _seat(buckets: DataFrame, block_rows: int) -> DataFrame:
-    """Each node's `id` and `block`, once for every `other` block (or its own) in which it has a candidate."""
+def span_classes(
+    members: DataFrame, buckets: DataFrame, contents: DataFrame, verify: Verifier, block_rows: int
+) -> DataFrame:
+    """The result of `link_classes` without `n_links`, for which a crowd of near copies takes only linear work.
+
+    Each block first meets itself and one hub block of each of its buckets, which unites nearly all of a crowd.
+    The remaining tiles are then examined too, except between nodes that are already in the same large class.
+    """
+    nodes, parts = members.select("id", "fingerprint", "copies"), _parts(buckets, block_rows)
+    hubs = parts.groupBy("bucket").agg(F.expr("min((block, ids)) AS hub"), F.expr("count(*) AS blocks"))
+    hubs = working_table(hubs.where("blocks > 1").select("bucket", "hub.*", "blocks"), "hubs")
+    at_home = parts.selectExpr("block", "block AS other", "ids")
+    roots = _roots(_examine(at_home.union(_mutual_meetings(parts, hubs)), nodes, contents, verify))
+
+    unfinished = hubs.where("blocks > 2")
+    if not unfinished.isEmpty():
+        meetings = _meetings_across_classes(buckets.join(unfinished, "bucket", "left_semi"), roots, block_rows)
+        roots = _roots(roots.union(_examine(meetings, nodes, contents, verify).select("node", "root")))
+    return members.join(roots, "node", "left").selectExpr(
+        "id", "coalesce(root, node) AS class_id", "id <=> coalesce(root, node) AS kept", "rows"
+    )
+
+
+def _parts(buckets: DataFrame, block_rows: int, *kinds: str) -> DataFrame:
+    """The `ids` that each shared `bucket` has in each `block`. A block's nodes agree in the columns `kinds`."""
     # A node's anchor is the least hash among all that it shares a bucket with, so neighbours mostly agree on it.
     anchors = buckets.groupBy("bucket").agg(F.expr("min(xxhash64(id)) anchor"), F.expr("count(*) nodes"))
     shared = buckets.join(working_table(anchors.where("nodes > 1").drop("nodes"), "anchors"), "bucket")
-    homes = shared.groupBy("id", "bytes").agg(F.expr("min(anchor) anchor"), F.expr("collect_list(bucket) buckets"))
+    homes = shared.groupBy("id", "bytes", *kinds).agg(
+        F.xxhash64(F.min("anchor"), *kinds).alias("anchor"), F.expr("collect_list(bucket) buckets")
+    )
     homes = working_table(homes, "homes")
 
     load = F.greatest(F.ceil(F.count("*") / block_rows), F.ceil(F.sum("bytes") / BLOCK_BYTES))
     crowds = working_table(homes.groupBy("anchor").agg(load.alias("slices")).where("slices > 1"), "crowds")
-    placed = homes.join(crowds, "anchor", "left").select(
-        "id", F.xxhash64("anchor", slice_of(F.col("slices"))).alias("block"), F.explode("buckets").alias("bucket")
-    )
-    parts = working_table(placed.groupBy("bucket", "block").agg(F.collect_list("id").alias("ids")), "parts")
-    meetings = parts.join(parts.selectExpr("bucket", "block AS other"), "bucket")
+    block = F.xxhash64("anchor", slice_of(F.col("slices"))).alias("block")
+    placed = homes.join(crowds, "anchor", "left").select("id", block, F.explode("buckets").alias("bucket"), *kinds)
+    return working_table(placed.groupBy("bucket", "block", *kinds).agg(F.collect_list("id").alias("ids")), "parts")
+
+
+def _mutual_meetings(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each part of `guests` with each part of `hosts` in its bucket, as seen from either side."""
+    pairs = guests.join(hosts.selectExpr("bucket", "block AS other", "ids AS other_ids"), "bucket")
+    return pairs.selectExpr("stack(2, block, other, ids, other, block, other_ids) AS (block, other, ids)")
+
+
+def _meetings_across_classes(buckets: DataFrame, roots: DataFrame, block_rows: int) -> DataFrame:
+    """Give each large class, a clan, blocks of its own. Those of a bucket's greatest clan need not meet each other."""
+    clans = roots.groupBy("root").count().where(F.col("count") >= block_rows).select("root")
+    kin = roots.join(working_table(clans, "clans"), "root").selectExpr("node AS id", "root AS clan")
+    kin = working_table(kin.union(clans.select("root", "root")), "kin")
+    parts = _parts(buckets.join(kin, "id", "left"), block_rows, "clan")
+    greatest = working_table(parts.groupBy("bucket").agg(F.mode("clan").alias("greatest")), "greatest-clans")
+    return _mutual_meetings(parts.join(greatest, "bucket").where("(clan = greatest) IS NOT TRUE"), parts)
+
+
+def _examine(meetings: DataFrame, nodes: DataFrame, contents: DataFrame, verify: Verifier) -> DataFrame:
+    """Verify the tiles in which the `ids` of a `block` meet an `other`. Gives per tile and `node`: `links`, `root`."""
     guests = meetings.where("block != other OR size(ids) > 1").groupBy("block", "other")
-    return guests.agg(F.expr("array_distinct(flatten(collect_set(ids))) ids")).selectExpr(
-        "explode(ids) AS id", "block", "other"
-    )
+    seats = guests.agg(F.expr("array_distinct(flatten(collect_set(ids))) ids"))
+    seats = working_table(seats.selectExpr("explode(ids) AS id", "block", "other"), "seats")
+    needed = flag_possible(contents, seats, F.col("id"), "needed").where("needed").drop("needed")
+    tiles = needed.dropDuplicates(["id", "fingerprint"]).join(in_tiles(seats.join(nodes, "id")), ["id", "fingerprint"])
+    found = map_groups(tiles, ["first", "second"], partial(_summarise, verify), "node long, links long, root long")
+    return working_table(found, "links")
+
+
+def _roots(forests: DataFrame) -> DataFrame:
+    return connected_components(forests.where("node != root").selectExpr("node AS high", "root AS low"))
 
 
 def _summarise(verify: Verifier, _: tuple, batches: Batches) -> Iterator[Columns]:

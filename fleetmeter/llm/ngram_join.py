@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.arrays import ArrowColumn, Ragged, bounds_of, matrix_rows, ranges, split_words
-from fleetmeter.llm.linking import BLOCK_ROWS, Tile, collapse_copies, link_classes, representatives
+from fleetmeter.llm.linking import BLOCK_ROWS, Tile, collapse_copies, link_classes, representatives, span_classes
 from fleetmeter.llm.sparse_join import keep_documents
 from fleetmeter.llm.tasks import Columns, map_portions
 
@@ -68,13 +68,15 @@ def jaccard_join(
     max_hashes: int = 192,
     block_rows: int = BLOCK_ROWS,
     seed: int = 0,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of `words`-grams have a Jaccard similarity of at least `threshold`.
 
     Returns per `doc_id` its `n_links` (other documents linked directly, copies included), its `class_id`
     (the smallest id that it reaches by links), `kept` (it is that smallest) and its number of `rows`.
     Every link is verified on the full sets, held as 64-bit hashes. A pair exactly at the threshold is
-    found with probability `recall`, and a more similar one with more.
+    found with probability `recall`, and a more similar one with more. Without `count_links` the classes are
+    the same, `n_links` is left out, and pairs inside a large class are not verified once it is known.
 
     Words are lower-cased and end at ASCII white space. A text of fewer words is one n-gram; one that is
     null or has no words links with nothing; one of any length counts whole. Rows that share an id are
@@ -87,13 +89,14 @@ def jaccard_join(
     sketches = map_portions(texts, partial(_sketch, banding, words, seed), schema, size=_SIGNATURE_BYTES)
     members = collapse_copies(sketches)
     buckets = representatives(members).select("id", "bytes", F.explode("bands").alias("bucket"))
-    classes = link_classes(members, buckets, texts, partial(_similar_pairs, words, threshold), block_rows)
+    link = link_classes if count_links else span_classes
+    classes = link(members, buckets, texts, partial(_similar_pairs, words, threshold), block_rows)
     return classes.withColumnRenamed("id", "doc_id")
 
 
 def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
     """One row of the document with the smallest id of each class of `jaccard_join`. Rows without an id all stay."""
-    verdicts = jaccard_join(documents, **options).withColumnRenamed("doc_id", "key")
+    verdicts = jaccard_join(documents, count_links=False, **options).withColumnRenamed("doc_id", "key")
     kept = keep_documents(documents.where("doc_id IS NOT NULL"), verdicts, F.col("doc_id").cast("long"))
     return kept.union(documents.where("doc_id IS NULL"))
 

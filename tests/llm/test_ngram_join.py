@@ -4,8 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fleetmeter.llm import linking
 from fleetmeter.llm.ngram_join import Banding, drop_near_copies, jaccard_join, ngram_sets
 from fleetmeter.llm.queries import load, ngram_jaccard_classes
+from fleetmeter.workspace import working_table
 from tests.llm.corpus import documents, link_summary, prose
 from tests.support import data_dir, rows
 
@@ -31,7 +33,36 @@ def test_a_crowd_copies_a_chain_and_a_shared_passage_equal_brute_force(spark, bl
     sharing = [f"{prose(2, 60)} {prose(100 + n, random.randint(3, 40))}" for n in range(100)]
     texts = crowd + chain + sharing + [crowd[0].upper()] * 150
     records = list(zip(random.sample(range(10**6), len(texts)), texts))
-    assert rows(jaccard_join(documents(spark, records), block_rows=block_rows).drop("rows")) == brute_force(records)
+    given, expected = documents(spark, records), brute_force(records)
+    assert rows(jaccard_join(given, block_rows=block_rows).drop("rows")) == expected
+    uncounted = jaccard_join(given, block_rows=block_rows, count_links=False)
+    assert rows(uncounted.drop("rows")) == [(key, *verdict) for key, _, *verdict in expected]
+
+
+def test_a_stray_whose_only_link_lies_in_some_far_block_of_a_crowd_joins_its_class(spark):
+    base = prose(0, 104)
+    crowd = [f"{base} {prose(n, 10)}" for n in range(1, 101)]
+    strays = [f"{text} {prose(1000 + n, 25)}" for n, text in enumerate(crowd[:20])]
+    records = list(enumerate([*strays, *crowd, *(f"{base} {prose(2000 + n, 40)}" for n in range(10))]))
+    expected = brute_force(records)
+    assert {row[1] for row in expected[:20]} == {1} and {row[1] for row in expected[120:]} == {0}
+    classes = jaccard_join(documents(spark, records), block_rows=8, count_links=False)
+    assert rows(classes, "doc_id", "class_id") == [(key, smallest) for key, _, smallest, _ in expected]
+
+
+def test_dropping_a_crowd_moves_each_text_only_a_few_times(spark, monkeypatch):
+    seats = []
+
+    def counting(table, purpose):
+        stored = working_table(table, purpose)
+        seats.extend([stored.count()] if purpose == "seats" else [])
+        return stored
+
+    monkeypatch.setattr(linking, "working_table", counting)
+    base = prose(0, 100)
+    crowd = documents(spark, [(number, f"{base} {number}") for number in range(2_000)])
+    assert rows(drop_near_copies(crowd, block_rows=20), "doc_id") == [(0,)]
+    assert sum(seats) <= 4 * 2_000
 
 
 def test_the_sample_corpus_equals_brute_force(spark):
