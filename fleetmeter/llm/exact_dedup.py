@@ -23,7 +23,7 @@ def exact_duplicates(documents: DataFrame, prefix_bytes: int = 256) -> DataFrame
     texts = documents.select("doc_id", _content().alias("content"))
     outline = {"length": F.length("content"), "prefix": F.xxhash64(F.substring("content", 1, prefix_bytes))}
     outlined = texts.withColumns(outline)
-    outlines = working_table(outlined.select(*outline), "outlines")
+    outlines = working_table(outlined.groupBy(*outline).count(), "outlines")
     same_length = outlines.join(_shared(outlines, ["length"]), "length", "left_semi")
     same_prefix = _shared(same_length, ["length", "prefix"])
 
@@ -50,6 +50,7 @@ def _content() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
-def _shared(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that more than one row has."""
-    return working_table(frame.groupBy(*keys).count().where("count > 1").select(*keys), "shared-keys")
+def _shared(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that more than one text has. Copies come as one row with their `count`, however many they are."""
+    totals = outlines.groupBy(*keys).agg(F.sum("count").alias("texts"))
+    return working_table(totals.where("texts > 1").select(*keys), "shared-keys")

@@ -3,15 +3,18 @@
 import os
 from collections.abc import Hashable, Iterable
 from random import Random
+from types import ModuleType
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetmeter.llm.tokens import vocabulary_path
 from fleetmeter.sources.tables import table_path
+from fleetmeter.workspace import working_table
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
@@ -54,6 +57,20 @@ def link_summary(ids: list[Hashable], linked: np.ndarray) -> list[tuple]:
     return sorted(zip(ids, linked.sum(axis=1).tolist(), smallest.tolist(), (smallest == ids).tolist()))
 
 
+def watch_stored_rows(monkeypatch: pytest.MonkeyPatch, module: ModuleType, watched: str) -> list[int]:
+    """A list that gains the row count of each working table that the module stores for this purpose."""
+    counts = []
+
+    def counting(table: DataFrame, purpose: str) -> DataFrame:
+        stored = working_table(table, purpose)
+        if purpose == watched:
+            counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(module, "working_table", counting)
+    return counts
+
+
 def duckdb_over_corpus(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in ("documents", "embeddings", "pages"):

@@ -1,5 +1,6 @@
+from fleetmeter.llm import exact_dedup
 from fleetmeter.llm.exact_dedup import drop_exact_copies, exact_duplicates
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, watch_stored_rows
 from tests.support import rows
 
 LONG = "x" * 1_000_000
@@ -39,7 +40,9 @@ def test_only_survivors_are_hashed_in_full(spark):
     assert set(rows(result, "kept")) == {(True,)}
 
 
-def test_a_third_of_all_rows_may_be_copies(spark):
+def test_a_third_of_all_rows_may_be_copies(spark, monkeypatch):
+    outlines = watch_stored_rows(monkeypatch, exact_dedup, "outlines")
     given = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text")
     sizes = exact_duplicates(given).groupBy("group_size", "kept").count()
     assert rows(sizes) == [(1, True, 20_000), (10_000, False, 9_999), (10_000, True, 1)]
+    assert outlines == [20_001]

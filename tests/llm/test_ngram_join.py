@@ -7,8 +7,7 @@ import pytest
 from fleetmeter.llm import linking
 from fleetmeter.llm.ngram_join import Banding, drop_near_copies, jaccard_join, ngram_sets
 from fleetmeter.llm.queries import load, ngram_jaccard_classes
-from fleetmeter.workspace import working_table
-from tests.llm.corpus import documents, link_summary, prose
+from tests.llm.corpus import documents, link_summary, prose, watch_stored_rows
 from tests.support import data_dir, rows
 
 
@@ -51,14 +50,7 @@ def test_a_stray_whose_only_link_lies_in_some_far_block_of_a_crowd_joins_its_cla
 
 
 def test_dropping_a_crowd_moves_each_text_only_a_few_times(spark, monkeypatch):
-    seats = []
-
-    def counting(table, purpose):
-        stored = working_table(table, purpose)
-        seats.extend([stored.count()] if purpose == "seats" else [])
-        return stored
-
-    monkeypatch.setattr(linking, "working_table", counting)
+    seats = watch_stored_rows(monkeypatch, linking, "seats")
     base = prose(0, 100)
     crowd = documents(spark, [(number, f"{base} {number}") for number in range(2_000)])
     assert rows(drop_near_copies(crowd, block_rows=20), "doc_id") == [(0,)]
