@@ -29,6 +29,12 @@ class Ragged(NamedTuple):
         buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """These rows in this order, without an index for every value."""
+        _, offsets, data = self.as_binary().take(rows).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(rows) + 1) // self.values.itemsize
+        return Ragged(np.frombuffer(data or b"", self.values.dtype, bounds[-1]), bounds)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of consecutive rows of these lengths."""

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 from threading import Lock
+from time import monotonic
 from typing import Any
 
 import numpy as np
@@ -27,6 +28,8 @@ PORTION_ROWS = 2**16
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "fleetmeter-tasks.zip"
+# Work that took this long hands its freed memory back, since Spark keeps idle workers alive.
+_RELEASE_SECONDS = 0.2
 _shipping = Lock()
 
 
@@ -92,8 +95,13 @@ def portions(
 
 
 def _as_batches(results: Iterable[Columns], fields: pa.Schema) -> Batches:
+    # Arrow's own allocator keeps what it frees. On the system's, NumPy can use the same memory again.
+    pa.set_memory_pool(pa.system_memory_pool())
+    began = monotonic()
     for columns in results:
         yield from pa.table(columns, schema=fields).to_batches()
+    if monotonic() - began >= _RELEASE_SECONDS:
+        pa.system_memory_pool().release_unused()
 
 
 def _prepare(spark: SparkSession) -> None:

@@ -14,11 +14,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fleetmeter.errors import JobError
-from fleetmeter.llm.arrays import ArrowColumn, Ragged, ranges, utf8_bytes
+from fleetmeter.llm.arrays import ArrowColumn, Ragged, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 2**20
 
+_WORDS_AT_ONCE = 2**12
 # The first UTF-8 bytes of all white space beyond ASCII.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 # Latin, Greek and Cyrillic letters, none of which changes with its neighbours when text is normalised.
@@ -75,12 +76,14 @@ class _WordMemory:
         self._ids = Ragged(np.zeros(0, ID_TYPE), np.zeros(1, np.int64))
 
     def encode(self, texts: ArrowColumn) -> Ragged:
+        words, (which, words_before) = self._distinct_words(texts)
+        ids, ids_before = self._ids_of(words).take(which)
+        return Ragged(ids, ids_before[words_before])
+
+    def _distinct_words(self, texts: ArrowColumn) -> tuple[pa.Array, Ragged]:
         words, words_before = self._cut(texts)
         distinct = words.dictionary_encode()
-        slots = self._slots(distinct.dictionary)
-        starts, stops, which = self._ids.bounds[slots], self._ids.bounds[slots + 1], distinct.indices.to_numpy()
-        positions, ids_before = ranges(starts[which], (stops - starts)[which])
-        return Ragged(self._ids.values[positions], ids_before[words_before])
+        return distinct.dictionary, Ragged(distinct.indices.to_numpy(), words_before)
 
     def _cut(self, texts: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
         """Cut before every space or line feed that is surely the last white space ahead of a word.
@@ -101,8 +104,8 @@ class _WordMemory:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return words, np.searchsorted(cuts, bounds)
 
-    def _slots(self, words: pa.Array) -> np.ndarray:
-        """Where each of some distinct words is remembered, after learning those that were not."""
+    def _ids_of(self, words: pa.Array) -> Ragged:
+        """The ids of some distinct words, after learning those that were not remembered."""
         self._make_room()
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked >= 0)
@@ -111,14 +114,18 @@ class _WordMemory:
         new = np.flatnonzero(slots < 0)
         slots[new] = len(self._words) + np.arange(len(new))
         self._learn(words.take(new))
-        return slots
+        return self._ids.take(slots)
 
     def _learn(self, words: pa.Array) -> None:
-        learned = list(map(self._word_ids, words.to_numpy(zero_copy_only=False)))
-        ids = np.fromiter(chain.from_iterable(learned), ID_TYPE)
-        stops = len(self._ids.values) + np.fromiter(map(len, learned), np.int64).cumsum()
+        ids, bounds = [self._ids.values], [self._ids.bounds]
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            learned = list(map(self._word_ids, words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)))
+            ids.append(np.fromiter(chain.from_iterable(learned), ID_TYPE))
+            bounds.append(bounds[-1][-1] + np.fromiter(map(len, learned), np.int64).cumsum())
         self._words = pa.concat_arrays([self._words, words])
-        self._ids = Ragged(np.concatenate([self._ids.values, ids]), np.concatenate([self._ids.bounds, stops]))
+        self._ids = Ragged(np.concatenate(ids), np.concatenate(bounds))
+        # The longer copies do not fit into the holes that the shorter ones leave.
+        pa.system_memory_pool().release_unused()
 
     def _word_ids(self, word: str) -> list[int]:
         """A word of plain letters goes straight to the model. The steps before that cost four times as much."""
