@@ -16,7 +16,10 @@ QUERIES = (
     queries.lattice_likelihoods,
     queries.exact_copy_groups,
     queries.ngram_jaccard_classes,
+    queries.repeated_passages,
     queries.embedding_near_duplicates,
+    queries.whitened_components,
+    queries.importance_draw,
     queries.source_mixture,
     queries.packed_sequences,
     queries.token_store_round_trip,

@@ -57,9 +57,15 @@ def as_texts(column: ArrowColumn) -> pa.LargeStringArray:
 
 def utf8_bytes(column: ArrowColumn) -> Ragged:
     """The bytes of each text."""
-    texts = as_texts(column)
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
+    return raw_bytes(as_texts(column))
+
+
+def raw_bytes(column: ArrowColumn) -> Ragged:
+    """The bytes of each value of a text or binary column without nulls."""
+    values = column.cast(pa.large_binary())
+    values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 

@@ -15,11 +15,14 @@ from fleetmeter.llm.lm_scoring import LatticeLanguageModel
 from fleetmeter.llm.mixing import Mixture, cyclic_weights, mix_sources
 from fleetmeter.llm.ngram_join import jaccard_join
 from fleetmeter.llm.packing import pack_documents
+from fleetmeter.llm.resampling import ImportanceModel, resample
+from fleetmeter.llm.substring_dedup import remove_repeats
 from fleetmeter.llm.token_store import TokenStore
 from fleetmeter.llm.tokens import DocumentEncoder, vocabulary_path
+from fleetmeter.llm.whitening import Moments, Whitening, is_finite
 from fleetmeter.queries import SNAPSHOT_TIME
 from fleetmeter.sources.tables import table_path
-from fleetmeter.workspace import run_folder
+from fleetmeter.workspace import run_folder, working_table
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +90,55 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mixture(load(spark, data_dir, "documents")).decisions()
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    return remove_repeats(load(spark, data_dir, "documents"), window_bytes=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and its rank in a draw of one in twenty."""
+    documents = load(spark, data_dir, "documents")
+    model = ImportanceModel.fit(documents, load(spark, data_dir, "benchmark"), buckets=10_000, orders=3)
+    draw = resample(documents, model, share=0.05, min_words=20, seed=42)
+    return draw.scores.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector, in steps of 1/256, whitened on the four leading components of the distinct ones."""
+    embedding = F.col("embedding").cast("array<double>")
+    steps = F.transform(embedding, lambda entry: F.floor(256 * entry)).alias("steps")
+    vectors = load(spark, data_dir, "embeddings").where(is_finite(embedding)).select("vec_id", steps)
+    distinct = working_table(vectors.select("steps").distinct(), "distinct-vectors")
+    whitening = Whitening.fit(distinct, "steps", components=4)
+    count, fitted = whitening.moments.count, F.size("steps") == len(whitening.axes)
+    measured = vectors.where(fitted).withColumn("deviation", _deviation(distinct.where(fitted), count))
+    whitened = whitening.apply(measured, "steps")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "at").alias("explained"),
+        F.lit(Moments.of(whitening.apply(distinct, "steps"), "whitened").identity_error()).alias("identity_error"),
+    )
+
+
+def _deviation(fitted: DataFrame, count: int) -> Column:
+    """The exact squared distance of `steps` from the fitted mean, times `count` squared; null beyond a bigint."""
+    entries = fitted.select(F.posexplode("steps").alias("at", "entry"))
+    totals = entries.groupBy("at").agg(F.expr("try_cast(sum(CAST(entry AS decimal(38))) AS bigint)")).collect()
+    sums = F.lit([total for _, total in sorted(totals)]).cast("array<long>")
+    gaps = F.zip_with("steps", sums, lambda entry, total: F.try_subtract(F.try_multiply(entry, F.lit(count)), total))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def standard_mixture(documents: DataFrame) -> Mixture:
     """As many words as there are, from sources that weigh 1, 2 and 3 in turn, in at most three epochs of each."""
     return mix_sources(documents, cyclic_weights(documents, (1, 2, 3)), budget_share=1.0, max_epochs=3)

@@ -64,7 +64,6 @@ def portion_function(
     spark: SparkSession, function: Callable[[pa.ChunkedArray], Columns], schema: str, **limits: int
 ) -> Callable[[Column], Column]:
     """A column function from a text to a `schema` struct, computed on `portions`. Other columns stay in the JVM."""
-    _prepare(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -72,7 +71,15 @@ def portion_function(
         results = _as_batches((function(part["text"]) for part in parts), fields)
         return pa.chunked_array(map(pa.RecordBatch.to_struct_array, results), pa.struct(fields)).combine_chunks()
 
-    return F.arrow_udf(apply, schema)
+    return array_function(spark, apply, schema)
+
+
+def array_function(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], data_type: str
+) -> Callable[[Column], Column]:
+    """A column function that is computed on one Arrow batch of values at a time."""
+    _prepare(spark)
+    return F.arrow_udf(function, data_type)
 
 
 def portions(
