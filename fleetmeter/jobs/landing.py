@@ -1,28 +1,31 @@
 """Turning raw files into the tables of a data folder, on which every ready-made analysis can then run."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.errors import MissingSourceError
+from fleetmeter.errors import JobError, MissingSourceError
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.plans import benchmark_runs, compression, hosts, listing, perf_counters, placement
 from fleetmeter.sinks.appended_table import AppendedTable
+from fleetmeter.sinks.metric_store import MetricStore
 from fleetmeter.sinks.output import Output
 from fleetmeter.sources.aws_replies import read_datapoints, read_events, read_instances
 from fleetmeter.sources.azure_sizes import read_size_entries
 from fleetmeter.sources.csv_lines import read_lines
-from fleetmeter.sources.documents import DOCUMENT_SCHEMAS, invalid_documents, read_documents
+from fleetmeter.sources.documents import DOCUMENT_SCHEMAS, invalid_documents, read_saved_documents
+from fleetmeter.sources.growing_files import follow_lines
 from fleetmeter.sources.image_lookups import read_image_lookups
 from fleetmeter.sources.inspections import read_inspections
 from fleetmeter.sources.objects import read_objects
 from fleetmeter.sources.saved_files import Parsed, path_below
-from fleetmeter.sources.tables import BATCH_BYTES, SCHEMAS, arriving_files, source_must_exist
-from fleetmeter.streaming.telemetry import ProbeTextStream
+from fleetmeter.sources.tables import BATCH_BYTES, SCHEMAS, arriving_files, load, source_must_exist
+from fleetmeter.streaming.telemetry import ProbeTailStream, ProbeTextStream
 from fleetmeter.workspace import concurrently, working_table
 
+METRIC_STORE = "metric_datapoints"
 TEXT_REPORTS = (
     perf_counters.REPORT_NAME,
     compression.REPORT_NAME,
@@ -51,11 +54,14 @@ def land_documents(spark: SparkSession, source: str, data_dir: str) -> DataFrame
     kinds = sorted(DOCUMENT_SCHEMAS.keys() & FileSystem(spark).names(source))
     if not kinds:
         raise MissingSourceError(f"{source} has none of the folders {', '.join(DOCUMENT_SCHEMAS)}")
-    by_kind = (read_documents(spark, f"{source}/{kind}", kind) for kind in kinds)
-    documents = reduce(lambda earlier, later: earlier.unionByName(later), by_kind)
-    landed = _land(documents.withColumn("doc_id", F.monotonically_increasing_id()), data_dir, "resource_docs")
-    Output(data_dir).notices("notices/resource_docs", invalid_documents(landed), "not a JSON object")
-    return landed
+    return _land_documents(spark, {kind: f"{source}/{kind}" for kind in kinds}, data_dir)
+
+
+def land_inventory_replies(spark: SparkSession, source: str, data_dir: str, kind: str) -> DataFrame:
+    """Land saved JSON replies of any size as one kind of resource_docs, and keep the other kinds."""
+    if kind not in DOCUMENT_SCHEMAS:
+        raise JobError(f"no kind of document is called {kind}; choose from {', '.join(DOCUMENT_SCHEMAS)}")
+    return _land_documents(spark, {kind: source}, data_dir)
 
 
 def land_instances(spark: SparkSession, instances: str, data_dir: str) -> DataFrame:
@@ -71,9 +77,15 @@ def land_metrics(
     namespace: str | None = None,
     dimension: str | None = None,
 ) -> DataFrame:
-    """Land one statistic of saved metric replies as metric_points, for the analyses to take as samples."""
-    parsed = read_datapoints(spark, source, [statistic], namespace, dimension)
-    return _land_parsed(parsed._replace(rows=parsed.rows.drop("statistic")), data_dir, "metric_points")
+    """Add one statistic of saved metric replies to metric_points, for the analyses to take as samples.
+
+    Each series has one value per period, that of the latest landing.
+    """
+    folder, dimensions = Output(data_dir), [dimension] if dimension else []
+    parsed = read_datapoints(spark, source, [statistic], namespace, dimensions)
+    store = MetricStore(spark, folder.claim(spark, "metric_landing"))
+    _merge_parsed(parsed, store, store.table.version.number + 1, folder, "metric_points")
+    return _land(store.points().drop("statistic"), data_dir, "metric_points")
 
 
 def land_metric_replies(
@@ -82,10 +94,17 @@ def land_metric_replies(
     data_dir: str,
     statistics: Sequence[str] = ("Average", "Maximum"),
     namespace: str | None = None,
-    dimension: str | None = None,
+    dimensions: Sequence[str] = (),
+    download: int = 0,
 ) -> DataFrame:
-    """Land several statistics of saved metric replies as metric_datapoints, of which each alarm takes its own."""
-    return _land_parsed(read_datapoints(spark, source, statistics, namespace, dimension), data_dir, "metric_datapoints")
+    """Merge saved metric replies into the store metric_datapoints, from which each alarm takes its statistic.
+
+    Requests may overlap and be landed in any order: the highest download wins, and within it the latest reply.
+    """
+    folder, parsed = Output(data_dir), read_datapoints(spark, source, statistics, namespace, dimensions)
+    store = MetricStore(spark, folder.claim(spark, METRIC_STORE))
+    _merge_parsed(parsed, store, download, folder, METRIC_STORE)
+    return store.points()
 
 
 def land_audit_logs(spark: SparkSession, source: str, data_dir: str, region: str | None = None) -> DataFrame:
@@ -109,7 +128,10 @@ def land_audit_logs(spark: SparkSession, source: str, data_dir: str, region: str
 def land_probe_text(
     spark: SparkSession, source: str, data_dir: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stream a folder of the CPU probe's text into telemetry_lines. Started again, it takes only the new files."""
+    """Stream a folder of the CPU probe's text into telemetry_lines. Started again, it takes only the new files.
+
+    A file must be complete when it appears. For files that are still being written, use follow-probe-files.
+    """
     with source_must_exist(source, "probe text"):
         text = arriving_files(spark, batch_bytes).text(source)
     folder = Output(data_dir)
@@ -119,6 +141,15 @@ def land_probe_text(
     return stream.result()
 
 
+def follow_probe_files(spark: SparkSession, source: str, data_dir: str, every: str | None = None) -> DataFrame:
+    """Stream files that CPU probes keep appending to into telemetry_lines. A line lands once, when it is finished."""
+    lines, folder = follow_lines(spark, source), Output(data_dir)
+    stream = ProbeTailStream(spark, folder.path("probe_following"), folder.claim(spark, "telemetry_lines.parquet"))
+    landed = stream.follow(lines, every)
+    folder.notices("notices/followed_lines", stream.unreadable.read(), "cannot be read")
+    return landed
+
+
 def land_node_inspections(spark: SparkSession, source: str, data_dir: str) -> DataFrame:
     """Land a folder of saved node lists, pod lists, CPU sets and cache maps as node_dumps."""
     nodes = _land_parsed(read_inspections(spark, source), data_dir, "node_dumps")
@@ -147,3 +178,28 @@ def _land_parsed(parsed: Parsed, data_dir: str, table: str) -> DataFrame:
     report = partial(Output(data_dir).notices, f"notices/{table}", parsed.unreadable, "cannot be read")
     landed, _ = concurrently(parsed.rows.sparkSession, partial(_land, parsed.rows, data_dir, table), report)
     return landed
+
+
+def _merge_parsed(parsed: Parsed, store: MetricStore, download: int, folder: Output, table: str) -> None:
+    report = partial(folder.notices, f"notices/{table}", parsed.unreadable, "cannot be read")
+    concurrently(parsed.rows.sparkSession, partial(store.merge, parsed.rows, download), report)
+
+
+def _land_documents(spark: SparkSession, sources: Mapping[str, str], data_dir: str) -> DataFrame:
+    """Each kind's documents replace its earlier ones, unless unreadable replies are all there is of them."""
+    folder = Output(data_dir)
+    parsed = {kind: read_saved_documents(spark, source, kind) for kind, source in sources.items()}
+    table = folder.claim(spark, "resource_docs.parquet")
+    FileSystem(spark).make_folder(table)
+    for kind, (documents, unreadable) in parsed.items():
+        if unreadable.isEmpty() or not documents.isEmpty():
+            documents.select("doc_id", "body").write.parquet(f"{table}/kind={kind}", "overwrite")
+    landed = load(spark, data_dir, "resource_docs").select("doc_id", "kind", "body")
+    invalid = invalid_documents(landed.where(F.col("kind").isin(*sources)))
+    broken = reduce(lambda some, more: some.union(more), (replies.unreadable for replies in parsed.values()))
+    concurrently(
+        spark,
+        partial(folder.notices, "notices/resource_docs", invalid, "not a JSON object"),
+        partial(folder.notices, "notices/resource_replies", broken, "cut off or not JSON"),
+    )
+    return landed

@@ -137,6 +137,21 @@ def list_gcp_instances(documents: DataFrame) -> DataFrame:
     )
 
 
+def list_machines(documents: DataFrame) -> DataFrame:
+    """Every Compute Engine asset and every listed EC2 instance, in the fields that both have."""
+    assets = parse_documents(documents, "gcp_asset").select("resource.data.*").select(
+        F.lit("GCP").alias("cloud"),
+        F.col("name").alias("machine"),
+        F.col("status").alias("state"),
+        last_segment(F.col("zone")).alias("zone"),
+        last_segment(F.col("machineType")).alias("size"),
+    )
+    instances = flatten_listing(documents).selectExpr(
+        "'AWS' cloud", "instance_id machine", "state", "availability_zone zone", "instance_type size", "reservation_id"
+    )
+    return assets.unionByName(instances, allowMissingColumns=True)
+
+
 def _labelled(frame: DataFrame, column: str, conditions: Mapping[str, Column]) -> DataFrame:
     """Each row once for every condition that it meets, with that condition's label in `column`."""
     labels = F.array(*(F.when(condition, label) for label, condition in conditions.items()))

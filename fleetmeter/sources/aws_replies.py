@@ -8,12 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.errors import JobError
+from fleetmeter.filesystem import FileSystem
 from fleetmeter.functions.periods import iso_time
 from fleetmeter.functions.text import captured, number
 from fleetmeter.operators.parsing import evaluate_once, with_json_object
+from fleetmeter.sinks.metric_store import DIMENSIONS, MetricStore, as_points, last_saved
+from fleetmeter.sources.documents import read_saved_documents
 from fleetmeter.sources.saved_files import Parsed, percent_decoded, read_texts, unreadable
-from fleetmeter.sources.tables import read_table, source_must_exist
+from fleetmeter.sources.tables import read_table
 
 _INSTANCE_LISTING = """
     Reservations array<struct<
@@ -43,9 +45,9 @@ def read_instances(spark: SparkSession, source: str) -> DataFrame:
     """The `ec2_instances` table; replies are those of `ec2 describe-instances`."""
     if not source.endswith(".json"):
         return read_table(spark, source, "ec2_instances")
-    with source_must_exist(source, "saved replies"):
-        replies = spark.read.option("timeZone", "UTC").json(source, _INSTANCE_LISTING, multiLine=True, mode="FAILFAST")
-    reservations = replies.selectExpr("inline(Reservations)", "_metadata.file_modification_time AS saved_at")
+    pages = read_saved_documents(spark, source, "ec2_page").all_rows()
+    page = F.from_json("body", _INSTANCE_LISTING, {"timeZone": "UTC", "mode": "FAILFAST"})
+    reservations = pages.select(F.inline(page["Reservations"]), "saved_at")
     listed = reservations.selectExpr("OwnerId", "inline(Instances)", "saved_at").selectExpr(
         "InstanceId AS instance_id",
         "OwnerId AS account_id",
@@ -64,32 +66,36 @@ def read_instances(spark: SparkSession, source: str) -> DataFrame:
 def read_metric_points(
     spark: SparkSession, source: str, statistic: str, namespace: str | None = None, dimension: str | None = None
 ) -> DataFrame:
-    """The `metric_points` table, or one `statistic` of saved replies or landed datapoints in its shape."""
+    """The `metric_points` table, or one `statistic` of saved replies or of a metric store in its shape."""
     if source.endswith(".json"):
-        points = _all_readable(read_datapoints(spark, source, [statistic], namespace, dimension))
+        saved = read_datapoints(spark, source, [statistic], namespace, [dimension] if dimension else [])
+        points = as_points(last_saved(saved.all_rows()))
+    elif FileSystem(spark).matches(f"{source}/versions/*.json"):
+        points = MetricStore(spark, source).points()
     else:
         points = read_table(spark, source, "metric_points", "statistic string")
     return points.where(F.isnull("statistic") | (F.col("statistic") == statistic)).drop("statistic")
 
 
 def read_datapoints(
-    spark: SparkSession, source: str, statistics: Sequence[str], namespace: str | None, dimension: str | None
+    spark: SparkSession, source: str, statistics: Sequence[str], namespace: str | None, dimensions: Sequence[str]
 ) -> Parsed:
-    """Replies of `cloudwatch get-metric-statistics` as `metric_points`, with a row for each `statistic` they give.
+    """Replies of `cloudwatch get-metric-statistics`, as a row for each datapoint and `statistic` that they give.
 
     A reply does not say whom it is about. That is taken from `Namespace` and `Dimensions` if the request's were
-    saved in it, else from the arguments and the name of the file's folder, else from the metric's name.
+    saved in it, else from the arguments, else from the metric's name. Each of `dimensions` is `Name=Value`, or just
+    a name whose value is that of the file's folder. The result has them as a sorted set.
     """
     replies = with_json_object(read_texts(spark, source), "reply", F.col("body"), _METRIC_STATISTICS)
     replies = replies.select("*", "reply.*")
     timed = F.forall("Datapoints", lambda point: iso_time(point["Timestamp"]).isNotNull())
-    readable = F.coalesce(F.isnotnull("Label") & timed, F.lit(False))
-    subject = F.get("Dimensions", 0)
+    named = F.expr("forall(Dimensions, one -> one.Name || one.Value IS NOT NULL) IS NOT FALSE")
+    readable = F.coalesce(F.isnotnull("Label") & timed & named, F.lit(False))
+    subject = F.coalesce(F.col("Dimensions").cast(DIMENSIONS), _requested_dimensions(dimensions))
     points = replies.where(readable).select(
-        F.coalesce(subject["Value"], percent_decoded(F.expr("split_part(saved_as, '/', -2)"))).alias("dimension_value"),
-        F.coalesce(subject["Name"], F.lit(dimension), F.expr(_USUAL_DIMENSION)).alias("dimension_name"),
         F.coalesce("Namespace", F.lit(namespace), F.expr(_USUAL_NAMESPACE)).alias("namespace"),
         F.col("Label").alias("metric_name"),
+        F.sort_array(F.array_distinct(subject)).alias("dimensions"),
         F.col("saved_at").alias("received_at"),
         F.explode("Datapoints").alias("point"),
     )
@@ -103,7 +109,7 @@ def read_api_logs(spark: SparkSession, source: str) -> DataFrame:
     """The `api_logs` table, or saved replies in its shape but with the provider's event ids."""
     if not source.endswith(".json"):
         return read_table(spark, source, "api_logs")
-    events = _all_readable(read_events(spark, source))
+    events = read_events(spark, source).all_rows()
     return events.withColumn("event_id", F.col("source_id")).drop("source_id", "source")
 
 
@@ -151,8 +157,9 @@ def _event(event: Column, source: str, name: Column, micros_per_unit: int) -> Co
     )
 
 
-def _all_readable(parsed: Parsed) -> DataFrame:
-    """Only the landing jobs set replies aside. An analysis that reads them directly does not go on without one."""
-    if first := parsed.unreadable.first():
-        raise JobError(f"cannot read {first.saved_as}; landing the replies would set it aside")
-    return parsed.rows
+def _requested_dimensions(dimensions: Sequence[str]) -> Column:
+    folder = percent_decoded(F.expr("split_part(saved_as, '/', -2)"))
+    stated = [dimension.partition("=") for dimension in dimensions]
+    pairs = [F.struct(F.lit(name), F.lit(value) if has_value else folder) for name, has_value, value in stated]
+    usual = [F.struct(F.expr(_USUAL_DIMENSION), folder)]
+    return F.array(*(pair.cast("struct<name: string, value: string>") for pair in pairs or usual))

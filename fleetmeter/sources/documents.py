@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.operators.parsing import with_json_object
-from fleetmeter.sources.saved_files import read_texts
+from fleetmeter.sources.json_lists import read_lists
+from fleetmeter.sources.saved_files import OPENING_LENGTH, Parsed, read_texts
 from fleetmeter.sources.tables import is_landed, read_table
 
 # The fields that the jobs use, for each kind of document.
@@ -35,29 +36,42 @@ _LIST_FIELDS = {
     "aws_config": "Results",
     "capacity_reservation": "CapacityReservations",
     "health_event": "events",
+    "ec2_page": "Reservations",
 }
 
 
 def read_documents(spark: SparkSession, source: str, kind: str) -> DataFrame:
-    """Read the landed documents table, or JSON files of one kind, as `(doc_id, kind, body)`.
-
-    A `.jsonl` file has one document per line and is split over tasks. Any other file is a saved
-    reply, which is parsed whole: a list of documents, an object that wraps the list, or one document.
-    """
+    """Read the landed documents table, or JSON files of one kind, as `(doc_id, kind, body)`."""
     if is_landed(source):
         return read_table(spark, source, "resource_docs").where(F.col("kind") == kind)
-    readings = [F.from_json("body", "array<string>")]
-    if field := _LIST_FIELDS.get(kind):
-        readings.append(F.from_json("body", f"{field} array<string>")[field])
-    listed = F.coalesce(F.when(~F.col("is_line"), F.coalesce(*readings)), F.array("body"))
-    bodies = read_texts(spark, source, f"{kind} documents").select(F.explode(listed).alias("body"))
-    return bodies.select(F.monotonically_increasing_id().alias("doc_id"), F.lit(kind).alias("kind"), "body")
+    return read_saved_documents(spark, source, kind).all_rows().drop("saved_at")
+
+
+def read_saved_documents(spark: SparkSession, source: str, kind: str) -> Parsed:
+    """The documents in JSON files of one kind, with when they were `saved_at`. No `doc_id` is that of another kind.
+
+    A `.jsonl` file has one document per line. Any other file is a saved reply of any size: a list of documents, an
+    object that wraps the list, or one document. A long instance listing becomes several pages.
+    """
+    replies = read_lists(spark, source, _LIST_FIELDS[kind])
+    if kind == "ec2_page":
+        page = F.concat(F.lit('{"Reservations":['), F.array_join("elements", ","), F.lit("]}"))
+        listed = replies.rows.select(F.when(F.col("listed"), page).otherwise(F.get("elements", 0)), "saved_at")
+    else:
+        # Some services list each document as a JSON string.
+        element = F.col("element")
+        unquoted = F.from_json(F.concat(F.lit("["), element, F.lit("]")), "array<string>")[0]
+        elements = replies.rows.withColumn("element", F.explode("elements"))
+        listed = elements.select(F.when(element.startswith('"'), unquoted).otherwise(element), "saved_at")
+    lines = read_texts(spark, source).where("is_line").select("body", "saved_at")
+    doc_id = F.monotonically_increasing_id() * len(_LIST_FIELDS) + list(_LIST_FIELDS).index(kind)
+    return replies._replace(rows=lines.union(listed).select(doc_id.alias("doc_id"), F.lit(kind).alias("kind"), "*"))
 
 
 def invalid_documents(documents: DataFrame) -> DataFrame:
     """The `kind` and `opening` of each body that is not one JSON object, and that every analysis thus skips."""
     parsed = with_json_object(documents, "document", F.col("body"), "name string")
-    return parsed.where("document IS NULL").selectExpr("kind", "left(body, 80) AS opening")
+    return parsed.where("document IS NULL").selectExpr("kind", f"left(body, {OPENING_LENGTH}) AS opening")
 
 
 def mentioning(documents: DataFrame, value: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A `.jsonl` file, plain or gzip, holds one JSON text per line, and so do the part files of a folder named like
 one. That suits large dumps, which are then split over tasks, and spares the file system millions of small
-files. Any other file is one text, and is read whole.
+files. Any other file is one text. It is read whole here, and in chunks by `json_lists`.
 """
 
 from typing import NamedTuple
@@ -10,10 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.errors import JobError
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.operators.parsing import with_json_object
 from fleetmeter.sources.tables import source_must_exist
 
+OPENING_LENGTH = 80
+
 
 class Parsed(NamedTuple):
     """The `rows` that some saved texts give, and the `saved_as` and `opening` of each text that is `unreadable`."""
@@ -21,10 +24,21 @@ class Parsed(NamedTuple):
     rows: DataFrame
     unreadable: DataFrame
 
+    def all_rows(self) -> DataFrame:
+        """Only the landing jobs set replies aside. An analysis that reads them directly does not go on without one."""
+        if first := self.unreadable.first():
+            raise JobError(f"cannot read {first.saved_as}; landing the replies would set it aside")
+        return self.rows
+
+
+def holds_lines() -> Column:
+    """Whether the file being scanned has one text per line."""
+    return F.col("_metadata.file_path").rlike(r"\.jsonl(/|(\.gz)?\z)")
+
 
 def read_texts(spark: SparkSession, source: str, content: str = "saved replies") -> DataFrame:
     """Each text's `body`, the URI that it is `saved_as`, when it was `saved_at`, and whether it `is_line` of a file."""
-    one_per_line = F.col("_metadata.file_path").rlike(r"\.jsonl(/|(\.gz)?\z)")
+    one_per_line = holds_lines()
     with source_must_exist(source, content):
         lines, files = (spark.read.text(source, wholetext=whole, recursiveFileLookup=True) for whole in (False, True))
     columns = ("value AS body", "_metadata.file_path AS saved_as", "_metadata.file_modification_time AS saved_at")
@@ -47,7 +61,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def unreadable(texts: DataFrame) -> DataFrame:
     """What a notice says about a text that cannot be used."""
-    return texts.selectExpr("saved_as", "left(body, 80) AS opening")
+    return texts.selectExpr("saved_as", f"left(body, {OPENING_LENGTH}) AS opening")
 
 
 def percent_decoded(text: Column) -> Column:

@@ -69,10 +69,17 @@ class Stream(ABC):
 
     def _start(self, rows: DataFrame, stretch: int, every: str | None = None) -> StreamingQuery:
         feed = f"stretch-{stretch}"
-        writer = self.prepare(rows).writeStream.option("checkpointLocation", f"{self.folder}/progress/{feed}")
+        writer = self.prepare(rows).writeStream.option("checkpointLocation", self._progress(stretch))
         writer = writer.foreachBatch(lambda prepared, number: self.apply(prepared, Batch(number, feed)))
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
+    def _progress(self, stretch: int = 0) -> str:
+        return f"{self.folder}/progress/stretch-{stretch}"
+
+    def _last_batch(self, log: str) -> int:
+        """The newest batch that Spark has planned (`offsets`) or finished (`commits`); -1 if there is none."""
+        return max(map(int, filter(str.isdigit, FileSystem(self.spark).names(f"{self._progress()}/{log}"))), default=-1)
+
     def _table(self, name: str, schema: str, partition: Column) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition)
 

@@ -31,6 +31,40 @@ class ProbeTextStream(Stream):
         return self.lines.read()
 
 
+class ProbeTailStream(Stream):
+    """Appends the finished lines of files that probes keep writing to the table at `target`, with their places."""
+
+    def __init__(self, spark: SparkSession, folder: str, target: str):
+        super().__init__(spark, folder)
+        self.lines = AppendedTable(spark, target, f"{SCHEMAS['telemetry_lines']}, saved_as string, byte_offset bigint")
+        self.unreadable = AppendedTable(spark, f"{folder}/unreadable", "saved_as string, byte_offset long, value string")
+
+    def follow(self, lines: DataFrame, every: str | None = None) -> DataFrame:
+        """Land the rows of `follow_lines` at an interval, or else all that are there now."""
+        # Without an interval, a run of this source is one batch, which after a failure only makes up for the lost one.
+        if self._last_batch("offsets") > self._last_batch("commits"):
+            self.start(lines).awaitTermination()
+        self.start(lines, every).awaitTermination()
+        return self.result()
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return telemetry.parse_probe_text(rows.withColumnRenamed("saved_at", "received_at"))
+
+    def apply(self, prepared: DataFrame, batch: Batch) -> None:
+        name = f"tail-{batch.number}"
+        prepared.persist()
+        try:
+            self.lines.append(prepared.where("complete").drop("value", "complete"), name)
+            incomplete = prepared.where("NOT complete").select("saved_as", "byte_offset", "value")
+            if not incomplete.isEmpty():
+                self.unreadable.append(incomplete, name)
+        finally:
+            prepared.unpersist()
+
+    def result(self) -> DataFrame:
+        return self.lines.read()
+
+
 class MetricPublishStream(Stream):
     """Appends every probe sample as seven named metrics to a Parquet table in day folders."""
 

@@ -88,7 +88,7 @@ def test_each_alarm_gets_its_own_statistic(spark, metric_replies, data, notices)
         rule = ("CWAgent", "mem_used_percent", statistic, 80, 300)
         return rows(utilization.evaluate_alarm(spark, source, f"{data}/out", *rule), "dimension_value")
 
-    table = f"{data}/metric_datapoints.parquet"
+    table = f"{data}/{landing.METRIC_STORE}"
     assert (alarms(table, "Average"), alarms(table, "Maximum")) == ([], [("i-1",)])
     assert alarms(f"{metric_replies}/i-1/*.json", "Average") == []
     with pytest.raises(JobError, match="cut.json"):
@@ -101,7 +101,12 @@ def test_one_statistic_as_samples(spark, metric_replies, data):
     landing.land_metrics(spark, metric_replies, data, "Maximum")
     assert rows(monitoring.scaling_group_alarm(spark, data)) == [("web pool", utc("2026-02-10T11:01"), 1.0, 1.0)]
     landed = landing.land_metrics(spark, f"{metric_replies}/i-1", data, "Maximum", "Agent", "Host")
-    assert set(rows(landed, "namespace", "dimension_name", "dimension_value")) == {("Agent", "Host", "i-1")}
+    assert rows(landed, "namespace", "dimension_name", "dimension_value", "metric_value") == [
+        *[("AWS/AutoScaling", "AutoScalingGroupName", "web pool", 1.0)] * 3,
+        *[("Agent", "Host", "i-1", 95.0)] * 2,
+        *[("CWAgent", "InstanceId", "i-1", 95.0)] * 2,
+        ("Own", "Queue", "orders", 2.5),
+    ]
 
 
 def test_overlapping_downloads_of_events_and_log_lines(spark, tmp_path, data, notices):
@@ -192,6 +197,7 @@ def test_benchmark_results(spark, tmp_path, data):
 @pytest.mark.parametrize(
     "land",
     [
+        landing.follow_probe_files,
         landing.land_audit_logs,
         landing.land_benchmark_results,
         landing.land_csv_files,
