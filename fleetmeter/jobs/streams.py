@@ -1,16 +1,20 @@
 """Running the streams on folders of arriving files."""
 
 import inspect
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.errors import JobError
-from fleetmeter.plans.alarms import HIGH_MEMORY, LOSING_CAPACITY
+from fleetmeter.errors import JobError, MissingSourceError
+from fleetmeter.filesystem import FileSystem
+from fleetmeter.plans.alarms import HIGH_MEMORY, LOSING_CAPACITY, STANDARD_ALARMS, Alarm, alarm_rule
 from fleetmeter.sinks.output import Output
 from fleetmeter.sources.tables import BATCH_BYTES, stream_table
+from fleetmeter.streaming.base import Stream
 from fleetmeter.streaming.billing import GcpVcpuStream
 from fleetmeter.streaming.capacity import CapacityErrorStream
+from fleetmeter.streaming.feeds import LATENESS_SECONDS, AlarmChangeFeed, CapacityErrorFeed
 from fleetmeter.streaming.metrics import AlarmEpisodeStream, DailyPeakStream, IdleWindowStream
 from fleetmeter.streaming.telemetry import DashboardStream, MetricPublishStream
 
@@ -42,6 +46,47 @@ def run_stream(
     settings = {"partition_seconds": partition_seconds} if partition_seconds else {}
     if not settings.keys() <= inspect.signature(STREAMS[name]).parameters.keys():
         raise JobError(f"the partitions of {name} have a fixed length")
-    stream = STREAMS[name](spark, output, **settings)
-    stream.start(stream_table(spark, source, stream.source_table, batch_bytes), every).awaitTermination()
-    return Output(output).table("snapshot", stream.result()) if snapshot else stream.result()
+    result = _run(STREAMS[name](spark, output, **settings), source, every, batch_bytes)
+    return Output(output).table("snapshot", result) if snapshot else result
+
+
+def publish_capacity_errors(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    lateness_seconds: int = LATENESS_SECONDS,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Append each half hour's capacity errors per region to a feed when it closes, and keep late events apart."""
+    return _run(CapacityErrorFeed(spark, output, lateness_seconds), source, every, batch_bytes)
+
+
+def publish_alarm_changes(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    rules: str | None = None,
+    lateness_seconds: int = LATENESS_SECONDS,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Append each firing and clearing of an alarm to a feed when its period closes, and keep late samples apart."""
+    alarms = _read_rules(spark, rules) if rules else STANDARD_ALARMS
+    return _run(AlarmChangeFeed(spark, output, lateness_seconds, alarms), source, every, batch_bytes)
+
+
+def _run(stream: Stream, source: str, every: str | None, batch_bytes: int) -> DataFrame:
+    stream.start(stream_table(stream.spark, source, stream.source_table, batch_bytes), every).awaitTermination()
+    return stream.result()
+
+
+def _read_rules(spark: SparkSession, path: str) -> dict[str, Alarm]:
+    """A JSON object that gives for each alarm's name the arguments of `alarm_rule`."""
+    files = FileSystem(spark)
+    if not files.exists(path):
+        raise MissingSourceError(f"no alarm rules at {path}")
+    try:
+        return {name: alarm_rule(**fields) for name, fields in json.loads(files.read_text(path)).items()}
+    except (AttributeError, TypeError, ValueError) as error:
+        raise JobError(f"cannot read the alarm rules at {path}: {error}") from error

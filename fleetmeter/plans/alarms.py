@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetmeter.errors import JobError
 from fleetmeter.functions.periods import period_number, period_time
 from fleetmeter.operators.streaks import ends_streak, streak_id
-from fleetmeter.plans.metrics import MEMORY_USE, SERIES, TERMINATING_CAPACITY, Metric
+from fleetmeter.plans.metrics import INSTANCE_DIMENSION, MEMORY_USE, SERIES, TERMINATING_CAPACITY, Metric
 
 _STATISTICS = {"average": "total / samples", "maximum": "highest"}
 
@@ -98,6 +98,21 @@ class Alarm:
 
 HIGH_MEMORY = Alarm(MEMORY_USE, "average", threshold=80, period_seconds=300)
 LOSING_CAPACITY = Alarm(TERMINATING_CAPACITY, "maximum", threshold=0, period_seconds=60)
+STANDARD_ALARMS = {"memory": HIGH_MEMORY, "scaling_group": LOSING_CAPACITY}
+
+
+def alarm_rule(
+    namespace: str,
+    metric: str,
+    statistic: str,
+    threshold: float,
+    period_seconds: int,
+    periods: int = Alarm.periods,
+    dimension: str = INSTANCE_DIMENSION,
+) -> Alarm:
+    """An alarm as a user states it."""
+    watched = Metric(namespace, metric, dimension, key="dimension_value")
+    return Alarm(watched, statistic.lower(), float(threshold), int(period_seconds), int(periods))
 
 
 def mark_alarms(datapoints: DataFrame, alarms: Sequence[Alarm]) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Streams that keep stored tables current, counting every row exactly once however late it arrives.
+"""Streams that keep stored tables current, and feeds that publish closed periods.
 
-Billing rows come months late and samples hours late, and none may be dropped, so there is no watermark.
-Spark's state store would then have to hold every group forever. These streams keep their partial
-aggregates in time-partitioned tables instead, and a batch either appends or rewrites only the periods that
-it touches.
+Billing rows come months late and samples hours late. A table that must count them all can have no watermark, and
+Spark's state store would then have to hold every group forever. Such streams keep their partial aggregates in
+time-partitioned tables instead, and a batch either appends or rewrites only the periods that it touches. The
+`feeds` make the opposite choice: they wait for a stated time, publish once, and set later rows aside.
 """
