@@ -1,14 +1,18 @@
 """Analyses of a bucket of benchmark results. A source is the landed objects table or a folder of files."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.errors import JobError, MissingSourceError
 from fleetmeter.plans import benchmark_runs, compression, listing, perf_counters, scorecard
 from fleetmeter.sinks.output import Output
+from fleetmeter.sinks.search_index import SearchIndex
 from fleetmeter.sinks.stored_table import StoredTable
 from fleetmeter.sources.objects import read_listing, read_objects
+from fleetmeter.sources.tables import empty_frame
 from fleetmeter.workspace import checkpoint, concurrently
 
 
@@ -69,6 +73,26 @@ def search_bucket(spark: SparkSession, source: str, output: str, term: str) -> D
     return Output(output).table("found_files", listing.search(read_listing(spark, source), term))
 
 
+def update_search_index(
+    spark: SparkSession, index: str, added: str | None = None, removed: str | None = None
+) -> DataFrame:
+    """Build or update the stored search index of a bucket from listings of the keys that came and that went."""
+    if not added and not removed:
+        raise JobError("name a listing of added keys, of removed keys, or both")
+    nothing = empty_frame(spark, "object_key string")
+    stored = SearchIndex(spark, index)
+    stored.update(*(read_listing(spark, source) if source else nothing for source in (added, removed)))
+    return stored.keys()
+
+
+def search_index(spark: SparkSession, index: str, output: str, terms: Sequence[str]) -> DataFrame:
+    """Write for each term the files whose path contains it and the folders that lead to them, from a stored index."""
+    stored = SearchIndex(spark, index)
+    if not stored.updates:
+        raise MissingSourceError(f"no search index at {index}")
+    return Output(output).table("found_by_term", stored.search(terms))
+
+
 def find_new_profiles(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the profiler folders that each run created, and name the runs that created none."""
     objects, folder = read_objects(spark, source, listing.LISTING_NAMES), Output(output)

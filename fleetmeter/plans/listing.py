@@ -65,7 +65,13 @@ def search(listing: DataFrame, term: str) -> DataFrame:
     keys = _keys(listing)
     if len(term) >= SHORTEST_TERM:
         keys = keys.where(F.col("is_file") & F.lower("key").contains(F.lower(F.lit(term))))
-    return _nodes(keys.distinct()).groupBy("kind", "path").agg(F.expr("count_if(is_file) AS matching_files"))
+    return shown_nodes(keys.selectExpr("key AS object_key"))
+
+
+def shown_nodes(found: DataFrame, *by: str) -> DataFrame:
+    """The files and folders of the keys that a search found, each with the number of files at or below it."""
+    nodes = _nodes(_keys(found, *by).distinct(), *by)
+    return nodes.groupBy(*by, "kind", "path").agg(F.expr("count_if(is_file) AS matching_files"))
 
 
 def archive_catalog(objects: DataFrame) -> DataFrame:
@@ -105,9 +111,9 @@ def _run_listings(objects: DataFrame) -> DataFrame:
     )
 
 
-def _keys(listing: DataFrame) -> DataFrame:
+def _keys(listing: DataFrame, *kept: str) -> DataFrame:
     keys = evaluate_once(listing, key=trimmed(F.col("object_key")))
-    return keys.selectExpr("key", "key != '' AND NOT endswith(key, '/') AS is_file")
+    return keys.selectExpr(*kept, "key", "key != '' AND NOT endswith(key, '/') AS is_file")
 
 
 def _folder_of(path: Column) -> Column:
@@ -116,12 +122,13 @@ def _folder_of(path: Column) -> Column:
     return F.array_join(F.array_remove(F.split(before_name, "/"), ""), "/")
 
 
-def _nodes(keys: DataFrame) -> DataFrame:
+def _nodes(keys: DataFrame, *kept: str) -> DataFrame:
     """For each key, a `(kind, path)` row for every folder above it and, if it is a file, for itself."""
     located = keys.withColumn("folder", _folder_of(F.col("key")))
     counted = located.withColumn("folders", F.expr("if(folder = '', 0, size(split(folder, '/')))"))
     levels = counted.withColumn("level", F.expr("explode(sequence(1, folders + 1))"))
     return levels.where("level <= folders OR is_file").selectExpr(
+        *kept,
         "if(level <= folders, 'folder', 'file') AS kind",
         "if(level <= folders, substring_index(folder, '/', level), key) AS path",
         "is_file",

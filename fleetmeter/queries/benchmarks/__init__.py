@@ -1,17 +1,25 @@
 """What a bucket of benchmark results says about runs, hosts and instance types."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.functions.text import trimmed
 from fleetmeter.jobs import benchmarks as jobs
 from fleetmeter.plans import benchmark_runs, compression, hosts, listing, perf_counters
+from fleetmeter.sinks.search_index import SearchIndex
 from fleetmeter.sources.tables import load, table_path
 from fleetmeter.workspace import run_folder
 
 BUCKET_URL = "https://results.example.test/"
 PREVIOUS_UPDATE_TIME = datetime(2026, 1, 1, tzinfo=UTC)
+PREVIOUS_INDEX_TIME = datetime(2026, 2, 1, tzinfo=UTC)
+UNFINISHED_UPLOAD = ".partial"
+SEARCH_TERMS = (
+    "FLAME", "ÜBERSICHT", "結果", "7z", ".zip", "m6a-large_", "run00000", "logs//", "e g", "no-such-file", "x"
+)
 
 
 def perf_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +113,16 @@ def listing_search(spark: SparkSession, data_dir: str, term: str = "FLAME") -> D
     return listing.search(_objects(spark, data_dir), term)
 
 
+def listing_index_search(spark: SparkSession, data_dir: str, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
+    """Index the bucket, update the index with this month's keys less unfinished uploads, and search it for many terms."""
+    objects, folder = _objects(spark, data_dir), run_folder(spark, "search")
+    earlier, index = F.col("last_modified") < PREVIOUS_INDEX_TIME, SearchIndex(spark, f"{folder}/index")
+    unfinished = objects.where(trimmed(F.col("object_key")).endswith(UNFINISHED_UPLOAD))
+    index.update(objects.where(earlier), objects.limit(0))
+    index.update(objects.where(~earlier.eqNullSafe(True)), unfinished)
+    return jobs.search_index(spark, f"{folder}/index", folder, terms)
+
+
 def archive_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result archives by instance type and profiling mode."""
     return listing.archive_catalog(_objects(spark, data_dir))
