@@ -1,21 +1,28 @@
 """Landing billing data as tables stored by period, which is the layout that the exports prune by."""
 
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetmeter.errors import JobError
 from fleetmeter.filesystem import FileSystem
+from fleetmeter.functions.choices import translated
 from fleetmeter.plans import catalog
 from fleetmeter.plans.catalog import PERIOD
 from fleetmeter.sinks.output import Output
+from fleetmeter.sinks.widening_table import REFUSAL_SCHEMA, WideningTable
 from fleetmeter.sources.csv_files import open_csv
-from fleetmeter.sources.tables import empty_frame, source_must_exist
+from fleetmeter.sources.tables import SCHEMAS, empty_frame, source_must_exist
 from fleetmeter.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+_PERIOD_SCHEMA = ", ".join(f"{name} string" for name in PERIOD)
+
 
 def load_aws_usage(spark: SparkSession, source: str, output: str, table: str) -> DataFrame:
     """Land AWS line items in year and month folders, register them as a table and list its periods.
@@ -34,6 +41,27 @@ def load_aws_usage(spark: SparkSession, source: str, output: str, table: str) ->
     return catalog.billing_periods(spark.table(table))
 
 
+def merge_usage_deliveries(spark: SparkSession, deliveries: Sequence[str], data_dir: str) -> DataFrame:
+    """Add deliveries of line items to aws_usage in turn, widening column types, and list each one's periods.
+
+    A delivery with a file that no safe widening fits is refused whole, and those files are named in a notice.
+    """
+    folder = Output(data_dir)
+    table = WideningTable(spark, folder.claim(spark, "aws_usage.parquet"), PERIOD, SCHEMAS["aws_usage"])
+    names = {delivery: delivery.rstrip("/").rpartition("/")[2] for delivery in deliveries}
+    refusals = [empty_frame(spark, f"{REFUSAL_SCHEMA}, delivery string")]
+    unloaded = [empty_frame(spark, f"{_PERIOD_SCHEMA}, delivery string")]
+    for delivery, name in names.items():
+        if (refused := table.add(delivery)) is not None:
+            refusals.append(refused.withColumn("delivery", F.lit(name)))
+            unloaded.append(_periods_of(spark, delivery, refused).withColumn("delivery", F.lit(name)))
+    refusals, unloaded = (reduce(lambda some, more: some.unionByName(more), parts) for parts in (refusals, unloaded))
+    folder.notices("notices/aws_usage", refusals, "refused")
+    labels = translated(F.col("batch"), {table.batch_of(delivery): name for delivery, name in names.items()})
+    loaded = catalog.loaded_periods(table.read().withColumn("delivery", labels).dropna(subset="delivery"))
+    return loaded.unionByName(catalog.refused_periods(unloaded, refusals), allowMissingColumns=True)
+
+
 def merge_legacy_reports(spark: SparkSession, source: str, output: str, line_table: str | None = None) -> DataFrame:
     """Store legacy CSV reports whose columns differ as one table, and profile each of its columns."""
     pattern = f"{source.rstrip('/')}/{catalog.PERIOD_FOLDERS}"
@@ -46,6 +74,14 @@ def merge_legacy_reports(spark: SparkSession, source: str, output: str, line_tab
     return profile
 
 
+def _periods_of(spark: SparkSession, delivery: str, refused: DataFrame) -> DataFrame:
+    """The period of each row that can be read in a refused delivery; null if the period itself is what clashes."""
+    rows = spark.read.schema(_PERIOD_SCHEMA).option("ignoreCorruptFiles", True).parquet(delivery)
+    if refused.where(F.lower("column").isin(*PERIOD)).isEmpty():
+        return rows.select(*PERIOD)
+    return rows.selectExpr(*(f"string(NULL) AS {name}" for name in PERIOD))
+
+
 def _read_delivery(spark: SparkSession, source: str) -> DataFrame:
     """Read every column that any delivered file has. The period stays text even if it is in folder names."""
     with source_must_exist(source, "line items"):

@@ -13,6 +13,7 @@ PROFILE_SCHEMA = (
     "column_name string, files bigint, records bigint, filled bigint, first_period string, last_period string"
 )
 
+_HOUR_FACTORS = {"line_item_usage_amount": "amount", "vcpus": "vcpus"}
 _PERIOD_IN_PATH = "/year=([0-9]{4})/month=([0-9]{2})/"
 
 
@@ -33,6 +34,23 @@ def billing_periods(line_items: DataFrame) -> DataFrame:
     )
 
 
+def loaded_periods(line_items: DataFrame) -> DataFrame:
+    """The rows and vCPU-hours of each `delivery` and period, with the types in which the table holds both factors."""
+    types = dict(line_items.dtypes)
+    amount, vcpus = (F.col(name) if name in types else F.lit(None) for name in _HOUR_FACTORS)
+    periods = line_items.groupBy("delivery", *PERIOD).agg(
+        F.expr("count(*) AS row_count"), F.sum(amount.try_cast("double") * vcpus.try_cast("double")).alias("vcpu_hours")
+    )
+    shown = (F.lit(types.get(name)).cast("string").alias(f"{short}_type") for name, short in _HOUR_FACTORS.items())
+    return periods.select("delivery", *PERIOD, "row_count", *shown, "vcpu_hours", F.expr("string(NULL) AS conflict"))
+
+
+def refused_periods(line_items: DataFrame, refusals: DataFrame) -> DataFrame:
+    """The rows of each refused `delivery` and period, with the first column at which the delivery clashes."""
+    conflicts = refusals.groupBy("delivery").agg(F.min("column").alias("conflict"))
+    return line_items.groupBy("delivery", *PERIOD).agg(F.expr("count(*) AS row_count")).join(conflicts, "delivery")
+
+
 def profile_columns(reports: CsvFiles) -> DataFrame:
     """Every header name with the files and records that have it, how many fill it, and its first and last period."""
     counts = _with_period(reports.column_counts()).withColumn("period", F.concat_ws("-", *PERIOD))
