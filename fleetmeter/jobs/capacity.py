@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.plans.capacity import TRACKED_FAMILIES, failed_reservations, launch_failures
+from fleetmeter.plans.capacity import TRACKED_FAMILIES, failed_reservations, launch_failures, shortage_episodes
 from fleetmeter.sinks.output import Output
 from fleetmeter.sources.aws_replies import read_api_logs
 from fleetmeter.sources.documents import read_documents
@@ -27,3 +27,8 @@ def report_failed_reservations(
     failed = checkpoint(failed_reservations(read_documents(spark, source, "capacity_reservation"), families))
     Output(output).csv("failed_reservations", failed)
     return failed
+
+
+def report_shortage_episodes(spark: SparkSession, logs: str, output: str) -> DataFrame:
+    """Write when launches of a type began to fail in a zone, how many accounts that hit, and when one next succeeded."""
+    return Output(output).table("shortage_episodes", shortage_episodes(read_api_logs(spark, logs)))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetmeter.errors import MissingSourceError
 from fleetmeter.plans import rightsizing
-from fleetmeter.plans.alarms import Alarm
+from fleetmeter.plans.alarms import Alarm, alarm_rule
 from fleetmeter.plans.idleness import IdleRule
-from fleetmeter.plans.metrics import INSTANCE_DIMENSION, Metric, period_statistics
+from fleetmeter.plans.metrics import INSTANCE_DIMENSION, period_statistics
 from fleetmeter.plans.peaks import instance_peaks, peaks_of_whole_days
 from fleetmeter.sinks.output import Output
 from fleetmeter.sources.aws_replies import read_instances, read_metric_points
@@ -75,6 +75,22 @@ def recommend_sizes(
     return Output(output).table("recommendations", advice)
 
 
+def report_rightsizing_savings(
+    spark: SparkSession,
+    instances: str,
+    metrics: str,
+    aws_source: str,
+    output: str,
+    run_time: datetime,
+    lookback_days: int = rightsizing.LOOKBACK_DAYS,
+    target_percent: float = rightsizing.TARGET_PERCENT,
+) -> DataFrame:
+    """Write the recommended sizes, and the vCPUs and vCPU-hours that they free or add per account and family."""
+    advice = recommend_sizes(spark, instances, metrics, aws_source, output, run_time, lookback_days, target_percent)
+    inventory, line_items = read_instances(spark, instances), read_table(spark, aws_source, "aws_usage")
+    return Output(output).table("savings", rightsizing.savings(advice, inventory, line_items, run_time))
+
+
 def export_metric_statistics(
     spark: SparkSession,
     metrics: str,
@@ -107,8 +123,7 @@ def evaluate_alarm(
     dimension: str = INSTANCE_DIMENSION,
 ) -> DataFrame:
     """Write the periods in which a metric's statistic has been above a threshold for so many periods running."""
-    watched = Metric(namespace, metric, dimension, key="dimension_value")
-    alarm = Alarm(watched, statistic.lower(), threshold, period_seconds, periods)
+    alarm = alarm_rule(namespace, metric, statistic, threshold, period_seconds, periods, dimension)
     points = read_metric_points(spark, metrics, statistic.title(), namespace, dimension)
     return Output(output).table("alarms", alarm.evaluate(points))
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.periods import HALF_HOUR, as_utc, iso_time, period_start
 from fleetmeter.functions.text import integer
+from fleetmeter.operators.ordering import total_before
 from fleetmeter.operators.parsing import with_json_object
 from fleetmeter.sources.documents import mentioning, parse_documents
+from fleetmeter.workspace import checkpoint
 
 # The provider's codes for a lack of capacity, and the instance families that are watched for it.
 CAPACITY_ERROR = "InsufficientInstanceCapacity"
@@ -22,7 +24,9 @@ TRACKED_FAMILIES = ("m6a", "c6a", "r6a", "m7a", "c7a", "r7a")
 PLACEMENT = ("region", "availability_zone", "instance_type")
 
 _LAUNCH = "event_name = 'RunInstances'"
-_LAUNCH_FIELDS = "errorCode string, requestParameters struct<instanceType: string, availabilityZone: string>"
+_LAUNCH_FIELDS = """
+    errorCode string, recipientAccountId string,
+    requestParameters struct<instanceType: string, availabilityZone: string>"""
 
 
 def mentions_capacity_error() -> Column:
@@ -105,8 +109,11 @@ def errors_by_source(logs: DataFrame) -> DataFrame:
     )
 
 
-def launch_attempts(logs: DataFrame) -> DataFrame:
-    """Each launch request once, however often it was delivered, and whether it `failed` for capacity."""
+def launch_attempts(logs: DataFrame, *more: str) -> DataFrame:
+    """Each launch request once, however often it was delivered, and whether it `failed` for capacity.
+
+    `more` are further expressions over the parsed `event`.
+    """
     events = with_json_object(logs.where(_LAUNCH), "event", F.col("message"), _LAUNCH_FIELDS)
     attempts = events.selectExpr(
         "event_id",
@@ -115,6 +122,7 @@ def launch_attempts(logs: DataFrame) -> DataFrame:
         "event.requestParameters.availabilityZone AS availability_zone",
         "event.requestParameters.instanceType AS instance_type",
         f"coalesce(contains(event.errorCode, '{CAPACITY_ERROR}'), false) AS failed",
+        *more,
     )
     return attempts.where("instance_type IS NOT NULL").distinct()
 
@@ -125,6 +133,26 @@ def hotspots(attempts: DataFrame) -> DataFrame:
     return counts.withColumn("failure_rate", F.expr("failures / attempts"))
 
 
+def shortage_episodes(logs: DataFrame) -> DataFrame:
+    """The failures of each type and zone, grouped by the strictly later successful launch that ended them, if any.
+
+    Counting the successes before each launch numbers the episodes, and puts each success with the failures that it
+    ends. The count runs over even slices, so a type and zone with most of the launches is shared among tasks.
+    """
+    attempts = launch_attempts(logs, "int(event.errorCode IS NULL) AS success", "event.recipientAccountId AS account")
+    outcomes = checkpoint(attempts.where("failed OR success = 1").drop("event_id"))
+    numbered = total_before(outcomes, PLACEMENT, ["event_time", "failed"], "success", "episode")
+    episodes = numbered.groupBy(*PLACEMENT, "episode").agg(
+        F.expr("min(if(failed, event_time, NULL)) AS started_at"),
+        F.expr("max(if(failed, event_time, NULL)) AS last_failure_at"),
+        F.expr("count_if(failed) AS failures"),
+        F.expr("count(DISTINCT if(failed, account, NULL)) AS accounts"),
+        F.expr("min(if(failed, NULL, event_time)) AS recovered_at"),
+    )
+    wait = F.expr("(unix_micros(recovered_at) - unix_micros(started_at)) DIV 1000000")
+    return episodes.where("failures > 0").drop("episode").withColumn("wait_seconds", wait)
+
+
 def fallback_zones(attempts: DataFrame) -> DataFrame:
     """For each type and zone with failures, the region's zone where that type fails least, if it is better."""
     return _fallbacks(attempts, "region, instance_type", "availability_zone", "fallback_zone")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.machines import aws_family
-from fleetmeter.functions.periods import as_utc
+from fleetmeter.functions.periods import Months, as_utc
 from fleetmeter.functions.text import whole_number
 from fleetmeter.operators.lookup import Lookup
 from fleetmeter.operators.parsing import evaluate_once
+from fleetmeter.plans.billing import ec2_usage
 from fleetmeter.plans.metrics import CPU_USE, MEMORY_USE
 
 LOOKBACK_DAYS = 5
@@ -68,3 +69,23 @@ def recommend_sizes(
         "best.name AS recommended_type",
         "best.vcpus AS recommended_vcpus",
     )
+
+
+def savings(advice: DataFrame, instances: DataFrame, line_items: DataFrame, run_time: datetime) -> DataFrame:
+    """The vCPUs that following the advice frees and adds per account and family, and those times last month's hours."""
+    usage = ec2_usage(line_items, Months.completed(as_utc(run_time), 1))
+    hours = usage.groupBy(F.expr("resource_id AS instance_id")).agg(F.expr("sum(hours) AS hours"))
+    owned = advice.join(instances.select("instance_id", "account_id"), "instance_id").join(hours, "instance_id", "left")
+    changes = owned.withColumn("fewer", F.expr("vcpus - recommended_vcpus"))
+    sums = changes.groupBy("account_id", aws_family(F.col("instance_type")).alias("family")).agg(
+        F.expr("count(*) AS instances"),
+        F.expr("count_if(action = 'downsize') AS downsized"),
+        F.expr("count_if(action = 'upsize') AS upsized"),
+        F.expr("count_if(action IN ('unknown', 'no_fit')) AS undecided"),
+        F.expr("sum(if(fewer > 0, fewer, 0)) AS freed_vcpus"),
+        F.expr("sum(if(fewer < 0, -fewer, 0)) AS added_vcpus"),
+        F.expr("sum(coalesce(fewer, 0)) AS net_vcpus"),
+        F.expr("sum(if(fewer > 0, fewer * coalesce(hours, 0), 0)) AS freed_vcpu_hours"),
+        F.expr("sum(if(fewer < 0, -fewer * coalesce(hours, 0), 0)) AS added_vcpu_hours"),
+    )
+    return sums.withColumn("net_vcpu_hours", F.expr("freed_vcpu_hours - added_vcpu_hours"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmeter.functions.choices import translated
 from fleetmeter.functions.machines import VENDORS
 from fleetmeter.functions.periods import month_label, month_name, quarter_name
 from fleetmeter.workspace import Materialized, materialize
@@ -13,6 +14,15 @@ from fleetmeter.workspace import Materialized, materialize
 BY_ACCOUNT = ("cloud",)
 BY_REGION = ("cloud", "region")
 
+# The keys of each of the report's tables, besides the cloud, the year and the vendor that all have.
+GRAINS = {
+    "account_monthly": ("quarter", "month"),
+    "region_monthly": ("region", "quarter", "month"),
+    "account_quarterly": ("quarter",),
+    "region_quarterly": ("region", "quarter"),
+    "family_detail": ("region", "quarter", "month", "family"),
+}
+
 _PREFIXES = [vendor.lower() for vendor in VENDORS]
 HOUR_COLUMNS = [f"{prefix}_hours" for prefix in (*_PREFIXES, "total")]
 VCPU_COLUMNS = [f"{prefix}_vcpus" for prefix in (*_PREFIXES, "total")]
@@ -98,6 +108,19 @@ class VendorReport:
         return filled.selectExpr("*", *shares)
 
 
+def hours_by_grain(records: DataFrame) -> DataFrame:
+    """Each vendor's vCPU-hours at all the report's grains, from one pass and one shuffle. Unused keys are null."""
+    keys = ("cloud", "region", "year", "quarter", "month", "arch", "family")
+    sets = {grain: ["cloud", "year", "arch", *own] for grain, own in GRAINS.items()}
+    sums = _with_month_names(records).groupingSets(list(sets.values()), *keys).agg(
+        F.grouping_id().alias("grain_id"), F.expr("sum(vcpu_hours) AS hours")
+    )
+    # A grouping id has a bit for each key, the first highest, which is set where the key is left out.
+    ids = {int("".join("0" if key in own else "1" for key in keys), 2): grain for grain, own in sets.items()}
+    named = sums.withColumn("grain", translated(F.col("grain_id"), ids))
+    return named.selectExpr("grain_id", "grain", *keys, f"{_whole('hours')} AS vcpu_hours")
+
+
 def vendor_sums(figure: str) -> list[Column]:
     """The aggregates `intel_<figure>`, `amd_<figure>` and `arm_<figure>`: a pivot that needs no extra shuffle."""
     return [F.expr(f"sum(if(arch = '{vendor}', {figure}, NULL)) AS {vendor.lower()}_{figure}") for vendor in VENDORS]

@@ -46,6 +46,11 @@ def capacity_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.catch_up(table_path(data_dir, "api_logs"), ARRIVAL_CUTS)
 
 
+def capacity_shortage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each stretch in which launches of a type failed in a zone, the accounts that it hit, and when it ended."""
+    return jobs.report_shortage_episodes(spark, table_path(data_dir, "api_logs"), run_folder(spark, "capacity"))
+
+
 def capacity_errors_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which API calls and logs report a lack of capacity in each region, under either error code."""
     return capacity.errors_by_source(load(spark, data_dir, "api_logs"))

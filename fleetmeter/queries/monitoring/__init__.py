@@ -1,10 +1,11 @@
 """Peaks, alarms and idleness according to the monitoring samples."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetmeter.jobs import utilization
+from fleetmeter.jobs import history, utilization
 from fleetmeter.plans import metrics
 from fleetmeter.plans.alarms import HIGH_MEMORY, LOSING_CAPACITY
 from fleetmeter.plans.peaks import instance_peaks, peaks_of_whole_days
@@ -14,6 +15,9 @@ from fleetmeter.sources.tables import load, table_path
 from fleetmeter.streaming.metrics import AlarmEpisodeStream, DailyPeakStream, IdleWindowStream
 from fleetmeter.workspace import run_folder
 
+# When all but the snapshot's last two hours has outlived the tiers of a minute, of five minutes and of an hour.
+AGEING_TIMES = tuple(datetime(*day, 10, tzinfo=UTC) for day in ((2026, 2, 25), (2026, 4, 14), (2027, 5, 11)))
+
 
 def instance_peak_export(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Export every instance's peak CPU, memory, network, disk bandwidth and IOPS of the last day."""
@@ -44,6 +48,22 @@ def instance_rightsizing(spark: SparkSession, data_dir: str, run_time: datetime
     return utilization.recommend_sizes(spark, *sources, run_folder(spark, "rightsizing"), run_time)
 
 
+def rightsizing_savings(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Write the vCPUs and monthly vCPU-hours that the recommended sizes would free or add per account and family."""
+    sources = (table_path(data_dir, table) for table in ("ec2_instances", "metric_points", "aws_usage"))
+    return utilization.report_rightsizing_savings(spark, *sources, run_folder(spark, "rightsizing"), run_time)
+
+
+def metric_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the samples as history and age it through all retention tiers, showing the table after each run."""
+    folder, points = run_folder(spark, "history"), table_path(data_dir, "metric_points")
+    stored = history.add_metric_history(spark, points, folder, SNAPSHOT_TIME, delivery=1)
+    states = stored.select(F.lit(SNAPSHOT_TIME).alias("run_at"), "*")
+    for run_time in AGEING_TIMES:
+        states = states.union(history.compact_metric_history(spark, folder, run_time).select(F.lit(run_time), "*"))
+    return states
+
+
 def metric_period_statistics(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The five-minute average and maximum of every series over the last hour."""
     return metrics.period_statistics(_points(spark, data_dir), run_time)

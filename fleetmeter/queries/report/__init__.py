@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.jobs import vcpu_exports, vendor_report
 from fleetmeter.plans import trends, vcpu_files
-from fleetmeter.plans.vendor_report import BY_ACCOUNT, BY_REGION, VCPU_COLUMNS, VendorReport
+from fleetmeter.plans.vendor_report import BY_ACCOUNT, BY_REGION, VCPU_COLUMNS, VendorReport, hours_by_grain
 from fleetmeter.queries import SNAPSHOT_TIME
 from fleetmeter.queries.azure import EXPORT_FILES
 from fleetmeter.sinks.output import Output
@@ -73,6 +73,11 @@ def vcpu_family_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir).family_detail()
 
 
+def vcpu_hours_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's vCPU-hours at the grains of all five report tables, as one long table for dashboards."""
+    return hours_by_grain(vcpu_files.load_records(_lines(spark, data_dir)))
+
+
 def vcpu_hours_only_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report over the files that give no provisioned vCPUs, with shares of vCPU-hours."""
     records = vcpu_files.load_records(_lines(spark, data_dir), hours_only=True)
