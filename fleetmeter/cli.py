@@ -16,6 +16,7 @@ from fleetmeter.jobs import (
     benchmarks,
     capacity,
     catalog,
+    history,
     inventory,
     landing,
     nodes,
@@ -63,13 +64,17 @@ JOBS = (
     vendor_report.load_vcpu_files,
     vendor_report.build_vendor_report,
     catalog.load_aws_usage,
+    catalog.merge_usage_deliveries,
     catalog.merge_legacy_reports,
     utilization.export_instance_peaks,
     utilization.export_stored_peaks,
     utilization.recommend_sizes,
+    utilization.report_rightsizing_savings,
     utilization.export_metric_statistics,
     utilization.evaluate_alarm,
     utilization.scan_idle_instances,
+    history.add_metric_history,
+    history.compact_metric_history,
     inventory.count_running_instances,
     inventory.flatten_instance_listing,
     inventory.search_instances,
@@ -79,6 +84,7 @@ JOBS = (
     inventory.check_images,
     capacity.report_launch_failures,
     capacity.report_failed_reservations,
+    capacity.report_shortage_episodes,
     nodes.report_pod_placement,
     nodes.sync_cache_labels,
     benchmarks.analyse_perf_reports,
@@ -87,19 +93,25 @@ JOBS = (
     benchmarks.update_latest_runs,
     benchmarks.index_bucket,
     benchmarks.search_bucket,
+    benchmarks.update_search_index,
+    benchmarks.search_index,
     benchmarks.find_new_profiles,
     landing.land_csv_files,
     landing.land_azure_sizes,
     landing.land_documents,
+    landing.land_inventory_replies,
     landing.land_instances,
     landing.land_metrics,
     landing.land_metric_replies,
     landing.land_audit_logs,
     landing.land_probe_text,
+    landing.follow_probe_files,
     landing.land_node_inspections,
     landing.land_image_lookups,
     landing.land_benchmark_results,
     streams.run_stream,
+    streams.publish_capacity_errors,
+    streams.publish_alarm_changes,
     query,
 )
 
@@ -159,6 +171,18 @@ OPTION_HELP = {
     "states": "the states that an instance may be in",
     "instance_types": "the types to be benchmarked",
     "term": "the text to look for, in any case",
+    "terms": "the texts to look for, in any case",
+    "index": "the folder of the stored search index",
+    "added": "a listing of keys that are in the bucket",
+    "removed": "a listing of keys that are no longer there",
+    "kind": "what the replies list, such as gcp_asset or ec2_page",
+    "dimensions": "the request's dimensions, each as Name=Value, or as a name whose value is that of the reply's folder",
+    "download": "the download's number; where two have the same datapoint, the higher wins",
+    "deliveries": "Parquet files or folders, in the order in which to add them; each path counts once",
+    "history": "the folder of the stored metric history",
+    "tiers": "from fine to coarse, each period and the age up to which it is kept, such as 5m:63d",
+    "lateness_seconds": "how long after a period's end its rows may still arrive",
+    "rules": "a JSON file that gives for each alarm's name the options of evaluate-alarm",
 }
 
 
