@@ -1,27 +1,32 @@
 """The main text of web pages by composite text density (Sun, Song and Liao, 2011).
 
 Content has many characters per tag and few of them in links. The node whose children's densities have the
-greatest sum is the core of the article, and the least density on its path to the body is the threshold for
-what else belongs to it. Furniture (menus, threads of reader comments, and whatever the markup labels as
-adverts, notices and the like) is counted as links, and never returned.
+greatest sum is the core of the article, and the least density on its path to the body is the threshold: a box
+beside the article must reach it to join, and a box of links inside the article must reach it to stay.
+
+The markup only gives hints. What it declares to be furniture counts as links and is never returned, and the core
+is expected where the headline's text begins.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.arrays import ArrowColumn
-from fleetmeter.llm.html_furniture import MENU_LINKS, find_headline, mark_furniture
-from fleetmeter.llm.html_tree import PROSE, Node, parse_page, path, within
+from fleetmeter.llm.html_furniture import find_headline, mark_furniture, orphaned_headings
+from fleetmeter.llm.html_tree import PROSE, Node, Page, parse_page, path, within
 from fleetmeter.llm.tasks import Columns, portion_function
 
-# A box with a menu is a sidebar if this share of it is linked.
-_SIDEBAR_SHARE = 0.2
-# The container of a headline is taken for the article's once it has this share of the page's text.
-_ARTICLE_SHARE = 0.2
+# Away from the headline's text, a sum of densities counts this much.
+_DISTANT_WEIGHT = 0.05
+# The headline's text begins with the first run of so many characters.
+_LEAD_CHARS = 80
+# A list or table needs so many lines of links to be a menu; for a box, one is enough.
+_MENU_LINKS = 3
+
+Densities = dict[Node, float]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -41,12 +46,31 @@ def main_text(html: str) -> str:
     page = parse_page(html)
     nodes, headline = page.nodes, find_headline(page)
     mark_furniture(nodes, headline)
-    _add_up(nodes)
-    density = {node: composite_density(node, nodes[0]) for node in nodes}
-    scope = _scope(nodes, headline)
-    core = max(within(nodes, {scope}), key=lambda node: sum(density[child] for child in node.children))
-    parts = {*_article_parts(core, scope, headline, density), *_continuations(scope), *filter(None, [headline])}
-    return "\n".join(node.text for node in within(nodes, parts) if node.text and not node.is_furniture)
+    density = densities(page)
+    core = find_core(nodes, density, headline)
+    threshold = min(density[node] for node in path(core))
+
+    article = list(within(nodes, set(_parts(core, headline, density, threshold))))
+    spared = {*path(core), *path(headline)}
+    sparse = {node for node in article if density[node] < threshold and node not in spared and _may_be_a_menu(node)}
+    for node in within(article, sparse):
+        node.is_furniture = True
+    orphans = orphaned_headings(nodes) - spared
+    return "\n".join(node.text for node in article if node.text and not node.is_furniture and node.parent not in orphans)
+
+
+def densities(page: Page) -> Densities:
+    """Add up the counts of every node's subtree, with furniture as links, and give each its composite density."""
+    for node in reversed(page.nodes[1:]):
+        if node.is_furniture:
+            node.link_chars, node.link_tags, node.menu_chars = node.chars, node.tags, 0
+        parent = node.parent
+        parent.chars += node.chars
+        parent.tags += node.tags + bool(node.tag)
+        parent.link_chars += node.link_chars
+        parent.link_tags += node.link_tags
+        parent.menu_chars += node.menu_chars
+    return {node: composite_density(node, page.nodes[0]) for node in page.nodes}
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -60,83 +84,67 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(rarity, math.log(max(own_links + expected_links, 1) + math.e))
 
 
-def _main_texts(pages: ArrowColumn) -> Columns:
-    return {"text": [main_text(html or "") for html in pages.to_pylist()]}
-
-
-def _add_up(nodes: list[Node]) -> None:
-    for node in reversed(nodes[1:]):
-        if node.is_furniture:
-            node.link_chars, node.link_tags = node.chars, node.tags
-        node.parent.chars += node.chars
-        node.parent.tags += node.tags + bool(node.tag)
-        node.parent.link_chars += node.link_chars
-        node.parent.link_tags += node.link_tags
-
+def find_core(nodes: list[Node], density: Densities, headline: Node | None = None) -> Node:
+    """The first node with the greatest sum of its children's densities.
 
-def _scope(nodes: list[Node], headline: Node | None) -> Node:
-    """Where to look for the core: in the element that says it is the article, or around the headline, or anywhere.
-
-    Many comments can outweigh the article, so it also suffices to hold as much as the page's longest flow of text.
+    Comments or a sidebar can outweigh a short article, so sums count in full only around the start of the headline's
+    text, and not at all outside an `article` element that holds both.
     """
-    share = _ARTICLE_SHARE * nodes[0].plain_chars
-    enough = min(share, max(map(_flow, nodes)))
-    candidates = (
-        *(node for node in path(headline) if node.tag == "article"),
-        *(node for node in path(headline) if node.plain_chars >= enough and node.plain_chars > headline.plain_chars),
-        *(node for node in nodes if node.tag in ("article", "main") and node.plain_chars >= share),
-    )
-    return next((node for node in candidates if node.parent), nodes[0])
+    near = _around_lead(nodes, headline)
+    candidates = within(nodes, {near[-1]}) if near else nodes
+    weights = dict.fromkeys(near, 1.0)
+    return max(candidates, key=lambda node: weights.get(node, _DISTANT_WEIGHT) * sum(map(density.get, node.children)))
 
 
-def _flow(node: Node) -> int:
-    """The characters in a node's own paragraphs, whatever tag they have."""
-    blocks = (child for child in node.children if child.tag == "p" or (child.tag != "li" and len(child.children) <= 1))
-    return sum(block.plain_chars for block in blocks)
+def _main_texts(pages: ArrowColumn) -> Columns:
+    return {"text": [main_text(html or "") for html in pages.to_pylist()]}
 
 
-def _continuations(scope: Node) -> Iterator[Node]:
-    """Later boxes in which the text goes on: of the same kind as the first, or with more in their paragraphs."""
-    if scope.tag not in ("div", "header", "section"):
+def _around_lead(nodes: list[Node], headline: Node | None) -> list[Node]:
+    """The path from the first sizeable run after the headline up to the headline's `article`, or to the body."""
+    if not headline:
+        return []
+    limit = next((node for node in path(headline) if node.tag == "article"), nodes[0])
+    inside = list(within(nodes, {limit}))
+    runs = [node for node in inside[inside.index(headline) :] if node.text and node.parent is not headline]
+    ancestors = list(path(max(runs, key=lambda run: min(run.plain_chars, _LEAD_CHARS), default=None)))
+    return ancestors[: ancestors.index(limit) + 1] if ancestors else []
+
+
+def _parts(core: Node, headline: Node | None, density: Densities, threshold: float) -> Iterator[Node]:
+    """The core's subtree, widened to its headline and `article`, and the dense boxes in which its text goes on."""
+    cored, headed = list(path(core)), set(path(headline or core))
+    common = [node for node in cored if node in headed]
+    articles = [node for node in common if node.tag == "article"]
+    if articles:
+        yield articles[0 if headline else -1]
         return
-    siblings = scope.parent.children
-    for other in siblings[siblings.index(scope) + 1 :]:
-        alike = (other.tag, other.style) == (scope.tag, scope.style) and (scope.style or scope.tag == "section")
-        paragraphs = sum(child.plain_chars for child in other.children if child.tag == "p")
-        if 2 * paragraphs > other.chars and (alike or paragraphs > scope.plain_chars) and not _is_sidebar(other):
-            yield other
-
-
-def _article_parts(core: Node, scope: Node, headline: Node | None, density: dict[Node, float]) -> Iterator[Node]:
-    """The core, and beside each node of its path all that is prose, is free of links or reaches the threshold."""
-    while _is_frame(core):
-        core = _heaviest(core)
-    yield core
-    threshold, headed = min(density[node] for node in path(core)), set(path(headline))
-    for node, parent in pairwise(path(core)):
-        if node is scope or node.tag == "article":
-            return
-        if _is_frame(parent):
-            yield from (other for other in parent.children if node.style and other.style == node.style)
-            return
-        first = next(place for place, other in enumerate(parent.children) if other in headed or other is node)
-        for other in parent.children[first if headline and parent.tag != "article" else 0 :]:
-            if density[other] >= threshold or other.tag in PROSE or not other.link_chars:
+    top, spine = next(node for node in common if node.tag not in PROSE | {"li"}), headed.union(cored)
+    places = [place for place, child in enumerate(top.children) if child in spine]
+    for place, child in enumerate(top.children):
+        # The body is no article, so beyond the core only its own prose belongs to one.
+        belongs = top.parent or top is core or place <= places[-1] or child.text or child.tag in PROSE
+        if belongs and not (headline and place < places[0]):
+            yield child
+    if top.parent:
+        siblings = top.parent.children
+        for other in siblings[siblings.index(top) + 1 :] if headline else siblings:
+            if _goes_on_in(top, other, density[other] >= threshold):
                 yield other
 
 
-def _is_frame(node: Node) -> bool:
-    """Whether a node only lays out boxes beside a sidebar. Where tags are few, that can have the greatest sum."""
-    if not node.children or node.tag == "article" or any(child.tag == "h1" for child in node.children):
-        return False
-    heaviest = _heaviest(node)
-    prose = sum(child.plain_chars for child in node.children if child.text or child.tag in PROSE)
-    return prose < heaviest.plain_chars and any(_is_sidebar(child) for child in node.children if child is not heaviest)
-
-
-def _is_sidebar(node: Node) -> bool:
-    return node.link_tags >= MENU_LINKS and node.link_chars >= _SIDEBAR_SHARE * node.chars
+def _goes_on_in(top: Node, other: Node, dense: bool) -> bool:
+    """A text goes on in further sections, in the rest of `main`, and in dense boxes of its kind or with more prose."""
+    if top.parent.tag == "main":
+        return dense or other.tag != "div" or not other.menu_chars
+    paragraphs = sum(child.plain_chars for child in other.children if child.tag == "p")
+    alike = bool(top.style) and (other.tag, other.style) == (top.tag, top.style)
+    return top.tag == other.tag == "section" or (dense and (alike or paragraphs > top.plain_chars))
 
 
-def _heaviest(node: Node) -> Node:
-    return max(node.children, key=lambda child: child.plain_chars)
+def _may_be_a_menu(node: Node) -> bool:
+    """Whether a node is mostly lines of links, or has some and a doubtful label. Links within sentences do not count."""
+    if node.is_doubtful and node.menu_chars * 5 > node.plain_chars:
+        return True
+    least_links = 1 if node.tag in ("div", "section") or not (node.tag or node.parent.parent) else _MENU_LINKS
+    return node.menu_chars > node.plain_chars and node.link_tags >= least_links

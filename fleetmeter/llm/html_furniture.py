@@ -1,15 +1,11 @@
-"""Telling a page's headline, and the furniture around its article, from labels and from the shape of the markup."""
+"""What a page's markup says outright: which heading is the headline, and which boxes are no part of the article."""
 
 import re
 from collections import Counter, defaultdict
+from itertools import islice
 
-from fleetmeter.llm.html_tree import HEADINGS, Node, Page, containing, path, within
+from fleetmeter.llm.html_tree import HEADINGS, Node, Page, containing, path, within, words_of
 
-# A run is a link if this share of it is linked, and so many links make a menu.
-_LINK_SHARE = 0.7
-MENU_LINKS = 3
-# The line that names a comment's author or date is no longer than this.
-_BYLINE_CHARS = 60
 # A heading can be the headline if it introduces this share of what the best other one does.
 _HEADLINE_SHARE = 0.2
 _SUBHEADINGS = HEADINGS - {"h1"}
@@ -22,6 +18,9 @@ _CAPTION = re.compile(
     r"|advertisement|sponsored( content| links)?|related (articles|posts|stories)",
     re.IGNORECASE,
 )
+# Whole lines that open or close a reader's comment.
+_BYLINE = re.compile(r".{1,50} (commented|replied|said|says|wrote)( on .{1,30})?:?|reply", re.IGNORECASE)
+_BYLINE_DEPTH = 5
 
 
 def find_headline(page: Page) -> Node | None:
@@ -48,11 +47,13 @@ def find_headline(page: Page) -> Node | None:
 
 
 def mark_furniture(nodes: list[Node], headline: Node | None) -> None:
-    """Set `is_furniture` on all that is no part of the article, and on nothing that holds the headline."""
+    """Set `is_furniture` on all that is declared to be no part of the article, and on nothing around the headline."""
     spared = set(path(headline or _sole_wrapper(nodes)))
     for node in spared:
         node.is_furniture = False
-    for find in (_labelled, _menus, _captioned, _threads, _orphaned_headings):
+    for node in nodes:
+        node.is_furniture = node.is_furniture and not _is_named_after_its_heading(node)
+    for find in (_labelled, _captioned, _threads, _appended_articles):
         if found := find(nodes, spared) - spared:
             for node in within(nodes, found):
                 node.is_furniture = True
@@ -87,16 +88,11 @@ def _labelled(nodes: list[Node], _: set[Node]) -> set[Node]:
     return {node for node in nodes if node.is_furniture}
 
 
-def _menus(nodes: list[Node], spared: set[Node]) -> set[Node]:
-    """A box that holds nothing but links and their heading is a menu, and so is a list or line of several links."""
-    headline = {run for node in spared if node.tag in HEADINGS for run in node.children}
-    links = Counter({node: max(node.link_tags, 1) for node in nodes if _is_link(node) and node not in headline})
-    texts = {node for node in nodes if node.text and node not in links and node.parent.tag not in _SUBHEADINGS}
-    loose = {run for run in links if not run.parent.parent}
-    for node in reversed(nodes[1:]):
-        links[node.parent] += links[node]
-    linked = {node for node, count in links.items() if count >= (1 if node.tag in _BOXES else MENU_LINKS)}
-    return loose | linked - containing(nodes, texts)
+def _is_named_after_its_heading(node: Node) -> bool:
+    """Such an id, as that of a section on cookies, is a link target and no label."""
+    if not (node.anchor and node.tag in _BOXES and node.children and node.children[0].tag in _SUBHEADINGS):
+        return False
+    return any(words_of(run.text) == words_of(node.anchor) for run in node.children[0].children)
 
 
 def _captioned(nodes: list[Node], spared: set[Node]) -> set[Node]:
@@ -114,37 +110,36 @@ def _captioned(nodes: list[Node], spared: set[Node]) -> set[Node]:
     return found
 
 
-def _threads(nodes: list[Node], spared: set[Node]) -> set[Node]:
-    """Unlabelled comments and teasers, which no paragraph follows.
-
-    They are neighbours that open alike, with a byline, or articles inside the article.
-    """
-    with_link = containing(nodes, set(filter(_is_link, nodes)))
-    first_run, last_run, followed, with_paragraph = {}, {}, set(), set()
-    for node in reversed(nodes[1:]):
-        if node.text or node in first_run:
-            first_run[node.parent] = first_run.get(node, node)
-            last_run.setdefault(node.parent, last_run.get(node, node))
-            if node.parent in with_paragraph:
-                followed.add(node)
-            if node.tag == "p":
-                with_paragraph.add(node.parent)
-
-    closing = {node for node in first_run.keys() - followed - spared if node.parent not in followed}
+def _threads(nodes: list[Node], _: set[Node]) -> set[Node]:
+    """Unlabelled comments: neighbours of one kind, each of which says who wrote it or offers to reply."""
     series = defaultdict(set)
-    for node in closing:
-        first = first_run[node]
-        if node.tag in _ENTRIES and first is not last_run[node] and _is_byline(first, node in with_link):
-            series[node.parent, node.tag, node.style, first.parent.tag, _is_link(first)].add(node)
-    entries = {entry for alike in series.values() if len(alike) > 1 for entry in alike}
-    if articles := {node for node in closing if node.tag == "article"}:
-        entries |= articles.intersection(within(nodes, {node for node in spared if node.tag == "article"}))
+    for run in nodes:
+        if run.text and _BYLINE.fullmatch(run.text):
+            boxes = (node for node in islice(path(run), _BYLINE_DEPTH) if len(node.children) > 1)
+            if (entry := next(boxes, None)) and entry.tag in _ENTRIES:
+                series[entry.parent, entry.tag, entry.style].add(entry)
+    if not (entries := {entry for alike in series.values() if len(alike) > 1 for entry in alike}):
+        return set()
+    # A page that has nothing but a thread is a forum, and the thread is its text.
     threads = set(within(nodes, entries))
-    rest = (node for node in nodes if node not in threads and not node.is_furniture)
-    return threads if any(node.plain_chars > _BYLINE_CHARS for node in rest) else set()
+    others = (node for node in nodes if node.text and node not in threads and not node.is_furniture)
+    return entries if any(node.plain_chars and node.parent.tag not in HEADINGS for node in others) else set()
 
 
-def _orphaned_headings(nodes: list[Node], _: set[Node]) -> set[Node]:
+def _appended_articles(nodes: list[Node], spared: set[Node]) -> set[Node]:
+    """Articles in a box that ends an article are comments on it, unless they are most of it, as in a live blog."""
+    outer = [node for node in spared if node.tag == "article" and node.children[-1].tag in ("div", "section")]
+    found = set()
+    for article in outer:
+        nested = {node for node in article.children[-1].children if node.tag == "article"}
+        inside, chars = set(within(nodes, nested)), Counter()
+        for node in within(nodes, {article}):
+            chars[node in inside] += node.chars
+        found |= nested if chars[True] < chars[False] else set()
+    return found
+
+
+def orphaned_headings(nodes: list[Node]) -> set[Node]:
     """Subheadings after which their box holds furniture and nothing else."""
     if not (boxes := {node.parent for node in nodes if node.tag in _SUBHEADINGS}):
         return set()
@@ -160,15 +155,3 @@ def _orphaned_headings(nodes: list[Node], _: set[Node]) -> set[Node]:
                 break
             furnished = child.tag not in _SUBHEADINGS and (furnished or child in with_furniture)
     return found
-
-
-def _is_link(node: Node) -> bool:
-    return bool(node.text) and node.link_chars >= _LINK_SHARE * node.chars
-
-
-def _is_byline(run: Node, beside_link: bool) -> bool:
-    """A short line that is no sentence or subheading, with a link nearby, a date, or a colon at its end."""
-    is_subheading = run.parent.tag in ("h1", "h2", "h3") and not _is_link(run)
-    if run.chars > _BYLINE_CHARS or run.text.endswith((".", "?", "!")) or is_subheading:
-        return False
-    return beside_link or (run.parent.tag not in HEADINGS and bool(re.search(r"\d|:$", run.text)))

@@ -38,31 +38,43 @@ _FURNITURE_WORDS = set(
     "recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# Words that only say where a box lies or what shape it has. A label of furniture has no others.
+_LAYOUT_WORDS = set(
+    "area articles bar block bottom box button buttons container form global header icons inline item left links list "
+    "main page panel posts primary right secondary section site slot stories thread top unit wrap wrapper".split()
+)
 # Words that tell an article's own header from that of the page.
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
-# Names that describe the page's state or topic, as in `has-sidebar`, `tag-cookies` and `ad-free`.
-_QUALIFIED = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S*|\S*[-_](?:enabled|free)(?!\S))")
+_PAGE_HEADER_WORDS = {"container", "global", "header", "main", "page", "site", "top", "wrap", "wrapper"}
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED = re.compile(r"[a-zA-Z]*\d+[a-zA-Z][a-zA-Z\d]*")
+_GENERATED = re.compile(r"\d[a-zA-Z]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A run is a line of links if this share of it is linked.
+_LINK_SHARE = 0.7
 # A box with a text field after no more than so many blocks is a form, even without the tag.
 _PROMPT_BLOCKS = 2
 
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """A block element, or (without `tag`) a run of text together with the inline elements in it."""
+    """A block element, or (without `tag`) a run of text together with the inline elements in it.
+
+    It `is_doubtful` if a label has a word for furniture among others. `menu_chars` lie in runs that are mostly links.
+    """
 
     tag: str
     parent: "Node | None"
     style: str = ""
     is_furniture: bool = False
+    is_doubtful: bool = False
+    anchor: str = ""
     text: str = ""
     children: list["Node"] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
+    menu_chars: int = 0
 
     @property
     def plain_chars(self) -> int:
@@ -112,10 +124,15 @@ def path(node: Node | None) -> Iterator[Node]:
         node = node.parent
 
 
+def words_of(name: str) -> set[str]:
+    return {word.lower() for word in _WORD.findall(name)}
+
+
 class _Open(NamedTuple):
     tag: str
     block: Node
     unseen: bool
+    labelled: bool = False
 
 
 class _Builder(HTMLParser):
@@ -123,13 +140,13 @@ class _Builder(HTMLParser):
         super().__init__()
         self.nodes, self.title_parts = [Node("body", None)], []
         self._stack, self._open = [_Open("body", self.nodes[0], False)], Counter()
-        self._parts, self._linked, self._tags, self._links = [], [], 0, 0
+        self._begin_run()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _FRAME:
             return
         self._imply_ends(tag)
-        _, block, unseen = self._stack[-1]
+        _, block, unseen, in_label = self._stack[-1]
         named = {name: value or "" for name, value in attrs}
         if _asks_for_text(tag, named) and not unseen and block.tag == "div" and len(block.children) <= _PROMPT_BLOCKS:
             block.is_furniture = True
@@ -137,20 +154,24 @@ class _Builder(HTMLParser):
             if tag in ("br", "hr") and not unseen:
                 self.end_run()
             return
-        labels = _labels(named) if named else set()
+        labels = _labels(named) if named else []
+        words = set().union(*labels)
         unseen = unseen or tag in _UNSEEN or bool(named and _is_hidden(named))
-        labelled = not labels.isdisjoint(_FURNITURE_WORDS)
+        labelled = any(map(_names_furniture, labels)) and not (self._open["pre"] or self._open["code"])
         if tag not in _BLOCKS:
-            unseen = unseen or (labelled and not (self._open["pre"] or self._open["code"]))
+            in_label = in_label or (labelled and block.tag not in HEADINGS)
             self._tags += not unseen
             self._links += tag == "a" and not unseen
         elif not unseen:
             self.end_run()
-            of_article = self._open["article"] or self._open["main"] or not labels.isdisjoint(_ARTICLE_WORDS)
-            page_header = (tag == "header" or "header" in labels) and not of_article
-            furniture = tag in _FURNITURE or ((labelled or page_header) and tag not in HEADINGS)
-            block = self._add(Node(tag, block, named.get("class", ""), furniture))
-        self._stack.append(_Open(tag, block, unseen))
+            of_article = self._open["article"] or self._open["main"] or not words.isdisjoint(_ARTICLE_WORDS)
+            header = tag == "header" or any({"header"} <= label <= _PAGE_HEADER_WORDS for label in labels)
+            declared = (labelled or (header and not of_article)) and tag not in HEADINGS
+            furniture = in_label or declared or tag in _FURNITURE
+            doubtful = not words.isdisjoint(_FURNITURE_WORDS)
+            block = self._add(Node(tag, block, named.get("class", ""), furniture, doubtful, named.get("id", "")))
+            in_label = False
+        self._stack.append(_Open(tag, block, unseen, in_label))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -168,17 +189,23 @@ class _Builder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].unseen:
             self._parts.append(data)
+            self._unlabelled = self._unlabelled or not (self._stack[-1].labelled or data.isspace())
             if self._open["a"]:
                 self._linked.append(data)
         elif self._stack[-1].tag == "title" and not self._open["svg"]:
             self.title_parts.append(data)
 
     def end_run(self) -> None:
+        """A run is furniture only if all of it is labelled so. No label takes words out of a sentence."""
         if text := " ".join("".join(self._parts).split()):
             linked = len(" ".join("".join(self._linked).split()))
-            counts = {"chars": len(text), "tags": self._tags, "link_chars": linked, "link_tags": self._links}
-            self._add(Node("", self._stack[-1].block, text=text, **counts))
-        self._parts, self._linked, self._tags, self._links = [], [], 0, 0
+            run = self._add(Node("", self._stack[-1].block, is_furniture=not self._unlabelled, text=text))
+            run.chars, run.tags, run.link_chars, run.link_tags = len(text), self._tags, linked, self._links
+            run.menu_chars = len(text) if linked >= _LINK_SHARE * len(text) else 0
+        self._begin_run()
+
+    def _begin_run(self) -> None:
+        self._parts, self._linked, self._tags, self._links, self._unlabelled = [], [], 0, 0, False
 
     def _add(self, node: Node) -> Node:
         node.parent.children.append(node)
@@ -197,10 +224,15 @@ class _Builder(HTMLParser):
                 self.handle_endtag(nearest)
 
 
-def _labels(attributes: dict[str, str]) -> set[str]:
-    names = _QUALIFIED.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    parts = (part for part in re.split(r"[\s_-]+", names) if not _GENERATED.fullmatch(part))
-    return {word.lower() for part in parts for word in _WORD.findall(part)}
+def _labels(attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each class, id and role that a person chose."""
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    return [words_of(name) for name in names if not _GENERATED.search(name)]
+
+
+def _names_furniture(label: set[str]) -> bool:
+    """As `ad-slot` and `cookieBanner` do, and `related-work` and `has-sidebar` do not."""
+    return bool(telling := label - _LAYOUT_WORDS - _ARTICLE_WORDS) and telling <= _FURNITURE_WORDS
 
 
 def _asks_for_text(tag: str, attributes: dict[str, str]) -> bool:

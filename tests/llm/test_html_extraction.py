@@ -1,13 +1,18 @@
 """Main text from pages of several layouts. All pages are made up."""
 
 import html
+import math
 import re
+from random import Random
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetmeter.llm.html_extraction import extract_main_text, main_text
+from fleetmeter.llm import html_extraction
+from fleetmeter.llm.html_extraction import densities, extract_main_text, find_core, main_text
+from fleetmeter.llm.html_tree import parse_page
 from fleetmeter.llm.queries import load, page_main_texts
 from tests.llm.corpus import prose, with_clashes
 from tests.support import data_dir, frame, rows
@@ -64,6 +69,20 @@ TITLED_LAYOUTS = {
     "all in a form": "<form><div>{links}</div><div>{subtitle}{body}</div></form>",
     "own header": "<header><h1>Site</h1>{links}</header><section><header>{title}</header>{body}</section>",
 }
+# Parts of articles that resemble furniture or comments, around the four places for paragraphs.
+LOOKALIKES = [
+    "<section id=social-impact><h2>Impact</h2>{}{}</section><section id=related-work>{}{}</section>",
+    "<section id=binary-search>{}{}{}</section><section id=cookies><h2>Cookies</h2>{}</section>",
+    "<div class='article-body js-share-selection'>{}{}{}{}</div>",
+    "{}<p>The dose is <mark class=search-hit>not</mark> safe, <span class=notice>ever</span>.</p>{}{}{}",
+    "<h2><span id=Social_history>Social history</span></h2>{}{}<h2><span id=Search>Search</span></h2>{}{}",
+    "<ol><li><b>Step 1:</b>{}<li><b>Step 2:</b>{}<li><b>Step 3:</b>{}<li><b>Step 4:</b>{}</ol>",
+    "<div><b>1901</b>{}</div><div><b>1950</b>{}</div><div><b>1999</b>{}{}</div>",
+    "<div class=qa><p>Q:</p>{}{}</div><div class=qa><p>Q:</p>{}{}</div>",
+    "<article><time>10:05</time>{}{}</article><article><time>10:20</time>{}{}</article>",
+    "<div><article><time>10:05</time>{}{}</article><article><time>10:20</time>{}{}</article></div>",
+    "<div><h3><a href=/a>First pick</a></h3>{}{}</div><div><h3><a href=/b>Second pick</a></h3>{}{}</div>",
+]
 FRAGMENTS = '< > </ <! <![ <? & &# &#x9999999; -- ]]> a p h1 li td div nav body script = " / word'.split()
 
 
@@ -79,6 +98,56 @@ def test_the_title_may_quote_both_the_headline_and_the_site(layout):
     assert main_text(f"<title>{BLOCKS[0]} | Site</title>{body}").split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+@pytest.mark.parametrize("ending", LOOKALIKES)
+def test_no_article_text_is_lost_for_its_labels_or_its_shape(element, ending):
+    inside = f"<h1>Title</h1>{{}}{{}}{ending}".format(*(f"<p>{prose(number, 50)}</p>" for number in range(6)))
+    found = main_text(f"<div>{PARTS['links']}</div><{element}>{inside}</{element}><div class=ad>{PARTS['noise']}</div>")
+    assert "".join(found.split()) == "".join(re.sub("<.*?>", "", inside).split())
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_densities_and_the_core_equal_brute_force(seed):
+    def markup(depth: int) -> str:
+        if depth and random.random() < 0.8:
+            return f"<div>{''.join(markup(depth - 1) for _ in range(random.randint(2, 4)))}</div>"
+        words = (f"<{tag}>{'x' * random.randint(1, 60)}</{tag}>" for tag in random.choices("abi", k=random.randint(1, 4)))
+        return f"<p>{''.join(words)}</p>"
+
+    def counts(element: ElementTree.Element) -> tuple[int, int, int, int]:
+        links = element.findall(".//a")
+        return len("".join(element.itertext())), len(element.findall(".//*")), sum(len(a.text) for a in links), len(links)
+
+    def density(element: ElementTree.Element) -> float:
+        (chars, tags, linked, links), (all_chars, _, all_linked, _) = counts(element), counts(body)
+        if chars == linked:
+            return 0
+        base = math.log(max(chars / (chars - linked) * linked + max(all_linked, 1) / all_chars * chars, 1) + math.e)
+        return chars / tags * math.log(chars / max(linked, 1) * tags / max(links, 1)) / math.log(base)
+
+    random = Random(seed)
+    text = f"<body>{markup(3)}{markup(3)}</body>"
+    body, page = ElementTree.fromstring(text), parse_page(text)
+    elements = [element for element in body.iter() if element.tag in ("body", "div", "p")]
+    blocks, found = [node for node in page.nodes if node.tag], densities(page)
+    assert [found[block] for block in blocks] == pytest.approx(list(map(density, elements)))
+    sums = [density(element) if element.tag == "p" else sum(map(density, element)) for element in elements]
+    assert blocks.index(find_core(page.nodes, found)) == sums.index(max(sums))
+
+
+@pytest.mark.parametrize("layout", ["unlabelled", "sections", "table", "blocks", "long thread"])
+def test_it_is_the_density_that_finds_the_article(monkeypatch, layout):
+    monkeypatch.setattr(html_extraction, "composite_density", lambda node, body: 0.0)
+    assert main_text(LAYOUTS[layout].format(**PARTS)).split("\n") != BLOCKS
+
+
+def test_without_any_hint_the_densest_box_wins_and_of_equal_ones_the_first():
+    page = "<div>{noise}</div><div>{links}</div><div>{body}{links}</div><div><p>{noise}</p>{links}</div>"
+    assert main_text(page.format(**PARTS)).split("\n") == BLOCKS[1:]
+    boxes = (f"<div>{f'<p>{letter * 50}</p>' * 9}</div>" for letter in "ab")
+    assert main_text("".join(boxes)).split("\n") == ["a" * 50] * 9
+
+
 def test_a_page_without_a_headline_may_lie_in_a_form():
     assert main_text("<form><div>{links}</div><div>{body}</div></form>".format(**PARTS)).split("\n") == BLOCKS[1:]
 
