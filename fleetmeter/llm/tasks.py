@@ -1,10 +1,6 @@
 """Running NumPy and Arrow code inside Spark tasks, on portions of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from pathlib import Path
-from threading import Lock
 from time import monotonic
 from typing import Any
 
@@ -16,9 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import fleetmeter
-from fleetmeter.filesystem import FileSystem
-from fleetmeter.workspace import run_folder
+from fleetmeter.executors import ship_package
 
 Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]
@@ -27,10 +21,8 @@ PORTION_BYTES = 2**22
 PORTION_ROWS = 2**16
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARCHIVE = "fleetmeter-tasks.zip"
 # Work that took this long hands its freed memory back, since Spark keeps idle workers alive.
 _RELEASE_SECONDS = 0.2
-_shipping = Lock()
 
 
 def map_tasks(frame: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
@@ -115,19 +107,4 @@ def _prepare(spark: SparkSession) -> None:
     # Unless the user chose a size, a batch need be no larger than a portion. Both sides hold one outside the heap.
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, PORTION_BYTES)
-    _ship_package(spark)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed."""
-    with _shipping:
-        if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-            return
-        root, content = Path(fleetmeter.__file__).parent, io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in root.rglob("*.py"):
-                archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-        files = FileSystem(spark)
-        path = files.qualified(f"{run_folder(spark, 'code')}/{_ARCHIVE}")
-        files.write_bytes(path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+    ship_package(spark)

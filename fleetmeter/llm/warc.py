@@ -2,7 +2,8 @@
 
 A chunk table has a row for each `record_id` and `chunk_no`. A record's rows repeat its header fields, and
 a record without payload has one empty chunk. Tasks stream the archives through Arrow's file systems, so
-their folder must be on one of those (a shared mount, HDFS, S3 or GCS).
+their folder must be on one of those (a shared mount, HDFS, S3 under any of Hadoop's schemes, or GCS). They use
+the machine's own credentials, not those in Hadoop's configuration.
 """
 
 import base64
@@ -15,15 +16,15 @@ from functools import partial
 from itertools import chain, count
 from string import punctuation
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.errors import JobError
+from fleetmeter.executors import locate
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.functions.periods import as_utc
 from fleetmeter.llm.sparse_join import with_notes
@@ -108,7 +109,7 @@ def write_archives(chunks: DataFrame, folder: str) -> int:
     if files.names(folder):
         raise JobError(f"{folder} is not empty; archives are written to a new folder")
     files.make_folder(folder)
-    written = map_tasks(chunks, partial(_write_archive, quote(files.qualified(folder), "/:@")), "records long")
+    written = map_tasks(chunks, partial(_write_archive, files.qualified(folder)), "records long")
     return written.agg(F.sum("records")).first()[0] or 0
 
 
@@ -150,7 +151,7 @@ def _write_archive(folder: str, batches: Batches) -> Iterator[Columns]:
     rows = (row for portion in portions(batches, "chunk", rows=2**12) for row in portion.to_pylist())
     if (opening := next(rows, None)) is None:
         return
-    system, path = pyarrow.fs.FileSystem.from_uri(folder)
+    system, path = locate(folder)
     draft, records = f"{path}/_{uuid4().hex}.draft", 0
     with system.open_output_stream(draft, buffer_size=2**20) as archive:
         for first in chain([opening], rows):
@@ -189,7 +190,7 @@ def _payload(first: dict, rows: Iterator[dict]) -> Iterator[bytes]:
 
 def _read_archives(chunk_bytes: int, batches: Batches) -> Iterator[Columns]:
     for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
-        system, path = pyarrow.fs.FileSystem.from_uri(uri)
+        system, path = locate(unquote(uri))
         try:
             with io.BufferedReader(system.open_input_stream(path), 2**20) as archive:
                 yield from _as_columns(_archive_rows(archive, chunk_bytes))
