@@ -4,11 +4,8 @@ Random hyperplanes deal the codes into cells several times over. Inside a cell,
 bounds rule out nearly all pairs. Only the vectors of the remaining pairs are ever shuffled.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.llm import linking
-from fleetmeter.llm.arrays import ArrowColumn, matrix_rows
+from fleetmeter.llm.arrays import ArrowColumn
+from fleetmeter.llm.cells import CellIndex
 from fleetmeter.llm.components import local_roots
 from fleetmeter.llm.rotation_codes import Codes
 from fleetmeter.llm.tasks import Batches, Columns, map_groups, map_tasks
@@ -26,29 +24,8 @@ from fleetmeter.workspace import working_table
 
 _SKETCH = "id long, fingerprint long, digest binary, bytes long, dimensions int, code binary, cells array<long>"
 _COMPONENTS_AT_ONCE = 2**20
-
-
-@dataclass(frozen=True)
-class CellIndex:
-    """So many independent `tables`, each of which cuts the sphere with `planes` random hyperplanes."""
-
-    tables: int
-    planes: int
-
-    @classmethod
-    def for_recall(cls, rows: int, cell_rows: int, threshold: float, recall: float) -> Self:
-        """Cells of about `cell_rows` unrelated vectors, in enough tables to find a pair at the threshold."""
-        if not (0 < threshold < 1 and 0 < recall < 1):
-            raise ValueError("the threshold and the recall must lie between 0 and 1")
-        planes = math.ceil(math.log2(max(rows / cell_rows, 2)))
-        together = (1 - math.acos(threshold) / math.pi) ** planes
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-together)), planes)
-
-    def cells(self, units: np.ndarray, seed: int) -> np.ndarray:
-        """Each vector's cell in every table, numbered across the tables."""
-        normals = np.random.default_rng(seed).standard_normal((units.shape[1], self.tables * self.planes))
-        sides = (units @ normals > 0).reshape(len(units), self.tables, self.planes)
-        return sides @ (1 << np.arange(self.planes)) + (np.arange(self.tables) << self.planes)
+# Longer vectors are not sampled, so that the driver holds at most 32 KiB for each sampled row.
+_SAMPLED_DIMENSIONS = 4096
 
 
 def embedding_duplicates(
@@ -59,23 +36,27 @@ def embedding_duplicates(
     cell_rows: int = 256,
     block_rows: int = linking.BLOCK_ROWS,
     seed: int = 0,
+    sample_rows: int = 1024,
 ) -> DataFrame:
     """Link the rows (`vec_id`, `embedding`) whose cosine is at least `threshold`.
 
     Returns per `vec_id` its `n_links` (other vectors linked directly), its `component_id` (the smallest id
     that it reaches by links) and `kept` (it is that smallest). No pair below the threshold is linked. At
     any table size, a pair exactly at the threshold shares a cell with probability `recall`; the bounds are
-    `confidence` standard errors wide.
+    `confidence` standard errors wide. The cells are centred on at most `sample_rows` distinct vectors, which
+    affects only the cost.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and
-    neither do vectors of different lengths. Equal vectors all link with each other. Rows that share an id
-    are one item, and one of their vectors, always the same, stands for it. Rows without an id link with
-    nothing and are reported together as one kept row. Other columns are ignored, and no rows give no rows.
+    neither do vectors of different lengths. Very long ones count whole, in memory proportional to their length.
+    Equal vectors all link with each other. Rows that share an id are one item, and one of their vectors, always
+    the same, stands for it. Rows without an id link with nothing and are reported together as one kept row.
+    Other columns are ignored, and no rows give no rows.
     """
-    index = CellIndex.for_recall(embeddings.count(), cell_rows, threshold, recall)
     vectors = embeddings.selectExpr(
         "CAST(vec_id AS long) AS id", "xxhash64(embedding, size(embedding)) AS fingerprint", "embedding"
     )
+    rows = embeddings.count()
+    index = CellIndex.for_recall(rows, cell_rows, threshold, recall).centred_on(_sample(vectors, rows, sample_rows))
     members = linking.collapse_copies(map_tasks(vectors, partial(_sketches, index, seed), _SKETCH))
 
     coded = linking.representatives(members).select("id", "dimensions", "code", F.explode("cells").alias("cell"))
@@ -98,6 +79,22 @@ def embedding_duplicates(
     return classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "kept")
 
 
+def _sample(vectors: DataFrame, rows: int, sample_rows: int) -> np.ndarray:
+    """Unit vectors of the commonest length, chosen by their hashes. Copies count once, so they cannot pull the mean."""
+    drawn = vectors.where(F.size("embedding").between(1, _SAMPLED_DIMENSIONS))
+    drawn = drawn.where(F.col("fingerprint") % (rows // sample_rows + 1) == 0).dropDuplicates(["fingerprint"])
+    sample = drawn.orderBy("fingerprint").limit(sample_rows).toArrow()["embedding"]
+    lengths = pc.list_value_length(sample).to_numpy()
+    dimensions = np.bincount(lengths, minlength=1).argmax()
+    matrix = _matrix(sample.filter(pa.array(lengths == dimensions)), dimensions)
+    matrix = matrix[_is_usable(matrix)]
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _is_usable(matrix: np.ndarray) -> np.ndarray:
+    return np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+
+
 def _matrix(vectors: ArrowColumn, dimensions: int) -> np.ndarray:
     """Vectors of one length as doubles, each scaled by a power of two so that its squares stay finite."""
     values = pc.list_flatten(vectors).cast(pa.float64()).to_numpy(zero_copy_only=False)
@@ -117,7 +114,7 @@ def _of_one_length(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
 def _sketches(index: CellIndex, seed: int, batches: Batches) -> Iterator[Columns]:
     for dimensions, rows in _of_one_length(batches):
         matrix = _matrix(rows["embedding"], dimensions)
-        usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+        usable = _is_usable(matrix)
         rows, unusable, matrix = rows.filter(usable), rows.filter(~usable), matrix[usable]
         blanks = dict.fromkeys(("digest", "bytes", "dimensions", "code", "cells"), [None] * len(unusable))
         yield {"id": unusable["id"], "fingerprint": unusable["fingerprint"], **blanks}
@@ -130,7 +127,7 @@ def _sketches(index: CellIndex, seed: int, batches: Batches) -> Iterator[Columns
                 "bytes": np.full(len(rows), matrix[0].nbytes),
                 "dimensions": np.full(len(rows), dimensions),
                 "code": Codes.of(units, seed).as_binary(),
-                "cells": matrix_rows(index.cells(units, seed)),
+                "cells": index.cell_lists(units, seed),
             }
 
 

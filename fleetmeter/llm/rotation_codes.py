@@ -15,6 +15,9 @@ import pyarrow as pa
 from fleetmeter.llm.arrays import ArrowColumn, Ragged
 
 _TOP_LEVEL = 15
+# Up to this length a rotation is a dense matrix, of at most 32 MiB.
+_DENSE_DIMENSIONS = 2048
+_MIXING_PASSES = 3
 
 
 class Codes(NamedTuple):
@@ -24,8 +27,7 @@ class Codes(NamedTuple):
 
     @classmethod
     def of(cls, units: np.ndarray, seed: int) -> Self:
-        rotation, dither = _rotation(units.shape[1], seed)
-        rotated = units @ rotation
+        rotated, dither = _rotate(units, seed)
         low, step = rotated.min(axis=1), np.ptp(rotated, axis=1) / _TOP_LEVEL
         scaled = (rotated - low[:, None]) / np.where(step > 0, step, 1)[:, None]
         levels = np.minimum(scaled + dither, _TOP_LEVEL).astype(np.uint8)
@@ -76,6 +78,19 @@ def _layout(dimensions: int) -> np.dtype:
     return np.dtype([*factors, ("signs", "u1", bits // 8), ("levels", "u1", bits // 2)])
 
 
+def _rotate(units: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rotated vectors and the offsets for rounding. Long ones are turned by random signs and Hartley transforms."""
+    dimensions = units.shape[1]
+    if dimensions <= _DENSE_DIMENSIONS:
+        rotation, dither = _rotation(dimensions, seed)
+        return units @ rotation, dither
+    random, bits = np.random.default_rng([seed, dimensions]), _code_bits(dimensions)
+    for _ in range(_MIXING_PASSES):
+        spectrum = np.fft.fft(units * random.choice([-1, 1], units.shape[1]), bits, norm="ortho")
+        units = spectrum.real - spectrum.imag
+    return units, random.random(bits)
+
+
 @lru_cache(maxsize=4)
 def _rotation(dimensions: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """A uniformly random isometry into the code's space, and the offsets for rounding at random."""

@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
 
-from fleetmeter.llm.embedding_dedup import CellIndex, embedding_duplicates
+from fleetmeter.llm.cells import CellIndex
+from fleetmeter.llm.embedding_dedup import embedding_duplicates
+from fleetmeter.llm.linking import BLOCK_ROWS
 from fleetmeter.llm.rotation_codes import Codes
 from tests.llm.corpus import link_summary, with_clashes
 from tests.support import frame, rows
@@ -68,3 +70,40 @@ def test_cells_keep_their_recall_at_any_size(table_rows):
     first = unit(random.standard_normal((5_000, 64)))
     met = (index.cells(first, 0) == index.cells(turned(first, 0.95, random), 0)).any(axis=1)
     assert met.mean() >= 0.999
+
+
+def sharing_a_direction(count: int, mean_cosine: float, random: np.random.Generator) -> np.ndarray:
+    own = random.standard_normal((count, 64)) / 8
+    return unit(np.sqrt(mean_cosine) * unit(np.ones(64)) + np.sqrt(1 - mean_cosine) * own)
+
+
+def test_vectors_that_share_a_direction_and_those_at_its_centre_equal_brute_force(spark):
+    random = np.random.default_rng(5)
+    loners = np.vstack([sharing_a_direction(1_500, 0.7, random), sharing_a_direction(60, 0.94, random)])
+    vectors = np.vstack([loners, turned(loners[-500:], random.uniform(0.949, 0.953, (500, 1)), random)])
+    ids = list(range(len(vectors)))
+    found = embedding_duplicates(embeddings(spark, zip(ids, vectors.tolist())), cell_rows=64)
+    assert rows(found) == link_summary(ids, vectors @ vectors.T >= 0.95)
+
+
+def test_a_shared_direction_neither_crowds_the_cells_nor_lowers_the_recall():
+    def fitted(units: np.ndarray) -> CellIndex:
+        return CellIndex.for_recall(len(units), 256, 0.95, 0.9999).centred_on(units[:1_024])
+
+    def code_copies(units: np.ndarray) -> int:
+        sizes = np.unique(fitted(units).cell_lists(units, 0).flatten(), return_counts=True)[1]
+        return sizes @ -(-sizes // BLOCK_ROWS)
+
+    random = np.random.default_rng(6)
+    spread, shared = (sharing_a_direction(20_000, cosine, random) for cosine in (0, 0.7))
+    assert code_copies(shared) <= 2.2 * code_copies(spread)
+    own, partners = (fitted(shared).cell_lists(some, 0).to_pylist() for some in (shared, turned(shared, 0.95, random)))
+    assert np.mean([not set(one).isdisjoint(other) for one, other in zip(own, partners)]) >= 0.999
+
+
+def test_very_long_vectors_are_coded_without_a_square_matrix():
+    random = np.random.default_rng(7)
+    first = unit(np.vstack([np.eye(1, 50_000), np.ones(50_000), random.standard_normal(50_000)]))
+    codes = Codes.of(np.vstack([first, turned(first, 0.95, random)]), seed=0)
+    assert codes.estimates([0, 1, 2], [3, 4, 5]).diagonal() == pytest.approx(0.95, abs=0.01)
+    assert (codes.may_reach(np.arange(3), np.arange(3, 6), 0.95, 5) == np.eye(3)).all()
