@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.arrays import ArrowColumn, Ragged, bounds_of, matrix_rows, ranges, split_words
+from fleetmeter.llm.crowds import thin_crowds
 from fleetmeter.llm.linking import BLOCK_ROWS, Tile, collapse_copies, link_classes, representatives, span_classes
 from fleetmeter.llm.sparse_join import keep_documents
 from fleetmeter.llm.tasks import Columns, map_portions
@@ -88,7 +89,8 @@ def jaccard_join(
     schema = "id long, fingerprint long, digest binary, bytes long, bands array<long>"
     sketches = map_portions(texts, partial(_sketch, banding, words, seed), schema, size=_SIGNATURE_BYTES)
     members = collapse_copies(sketches)
-    buckets = representatives(members).select("id", "bytes", F.explode("bands").alias("bucket"))
+    bands = representatives(members).select("id", "fingerprint", "bytes", F.explode("bands").alias("bucket"))
+    buckets = thin_crowds(bands, texts, partial(ngram_sets, words=words), threshold, block_rows)
     link = link_classes if count_links else span_classes
     classes = link(members, buckets, texts, partial(_similar_pairs, words, threshold), block_rows)
     return classes.withColumnRenamed("id", "doc_id")

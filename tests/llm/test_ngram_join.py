@@ -57,6 +57,16 @@ def test_dropping_a_crowd_moves_each_text_only_a_few_times(spark, monkeypatch):
     assert sum(seats) <= 4 * 2_000
 
 
+def test_texts_that_only_share_a_template_are_not_compared_all_with_all(spark, monkeypatch):
+    seats, template = watch_stored_rows(monkeypatch, linking, "seats"), prose(-1, 60)
+    for count in (1_000, 4_000):
+        records = [(number, f"{template} {prose(number + 2, 40)}") for number in range(count)]
+        near_copies = [(count + number, f"{text} more") for number, text in records[: count // 10]]
+        linked = jaccard_join(documents(spark, records + near_copies), block_rows=16).where("n_links > 0")
+        assert rows(linked, "class_id", "n_links") == [(number // 2, 1) for number in range(count // 5)]
+    assert seats[1] <= 5 * seats[0] and seats[1] <= 2 * 4_000
+
+
 def test_the_sample_corpus_equals_brute_force(spark):
     records = rows(load(spark, data_dir("sf0.01"), "documents"), "doc_id", "text")
     assert rows(ngram_jaccard_classes(spark, data_dir("sf0.01"))) == brute_force(records)
