@@ -109,14 +109,16 @@ def pack_documents(
 
     Null or empty text is the end id alone, and a text of any length is cut into as many pieces as it needs.
     Every row is packed, with or without an id; `copy` tells the rows of one id apart. Ties in length go
-    by id, so the result does not depend on partitioning unless a pool swells to four times its size, which
-    is then packed in several goes. Other columns are ignored, and no rows give no rows.
+    by id, and a pool that swells to four times its size is packed in several goes in the order of its ids, so the
+    result depends on neither the order nor the partitioning of the rows. Other columns are ignored, and no rows
+    give no rows.
     """
     texts = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
     total = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_ROW_BYTES)))).first()[0] or 0
     lot = F.xxhash64(F.lit(seed), "doc_id", F.expr("if(doc_id IS NULL, text, NULL)"))
     pooled = texts.withColumn("pool", F.pmod(lot, F.lit(total // pool_bytes + 1)))
-    return map_groups(pooled, ["pool"], partial(_pack_pool, encoder, tiers, 4 * pool_bytes), _PIECES)
+    ordered = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
+    return map_groups(ordered, ["pool"], partial(_pack_pool, encoder, tiers, 4 * pool_bytes), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -133,7 +135,6 @@ def _pack_pool(encoder: DocumentEncoder, tiers: Tiers, limit: int, key: tuple, b
     # Rows without an id lie in all pools, so each pool numbers them from a start of its own.
     seen: dict[int | None, int] = {None: sequence_id}
     for portion in portions(batches, "text", limit, rows=limit // _ROW_BYTES + 1):
-        portion = portion.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         tokens = encoder.encode(portion["text"])
         copies = []
         for doc_id in portion["doc_id"].to_pylist():

@@ -68,3 +68,30 @@ def test_partitioning_does_not_matter_and_no_rows_give_none(spark, encoder):
     given = documents(spark, [(number, prose(number % 7, 100)) for number in range(100)])
     assert rows(pack_documents(given, encoder)) == rows(pack_documents(given.repartition(7), encoder))
     assert rows(pack_documents(given.limit(0), encoder)) == []
+
+
+def test_an_oversized_pool_is_packed_alike_in_any_row_order(spark, encoder):
+    records = [(number, prose(number, 30_000 if number % 20 == 7 else 60)) for number in range(40)]
+    records += [(number % 300, prose(number, 60)) for number in range(40, 600)]
+    forward, backward = (pack_documents(documents(spark, some), encoder, pool_bytes=2**14) for some in (records, records[::-1]))
+    assert rows(forward) == rows(backward)
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_the_plan_equals_a_search_of_all_pieces_at_every_step(seed):
+    random = Random(seed)
+    lengths = [int(random.lognormvariate(2.5, 1)) + 1 for _ in range(200)]
+    left = [Piece(min(32, size - at), row, at) for row, size in enumerate(lengths) for at in range(0, size, 32)]
+    expected = []
+    for window, shorter in ((32, 16), (16, 8), (8, 0)):
+        sequences = []
+        while any(piece.length > shorter for piece in left) or (left and len(sequences) % 3):
+            sequences.append([])
+            while left and (gap := window - sum(piece.length for piece in sequences[-1])):
+                piece = max((piece for piece in left if piece.length <= gap), default=min(left))
+                left.remove(piece)
+                sequences[-1].append(piece._replace(length=min(piece.length, gap)))
+                left += [Piece(piece.length - gap, piece.row, piece.start + gap)] * (piece.length > gap)
+        sequences.sort(key=lambda pieces: -sum(piece.length**2 for piece in pieces))
+        expected += [Step(window, tuple(sequences[at : at + 3])) for at in range(0, len(sequences), 3)]
+    assert list(Tiers((8, 16, 32), ranks=3).plan(lengths)) == expected
