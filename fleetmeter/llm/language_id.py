@@ -12,22 +12,33 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
 from typing import Self
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.errors import JobError
+from fleetmeter.executors import locate
 from fleetmeter.llm.arrays import ArrowColumn, as_texts, bounds_of, matrix_rows
 from fleetmeter.llm.tasks import Batches, Columns, map_tasks, portion_function, portions
+from fleetmeter.workspace import working_table
 
 UNDETERMINED = "und"
+# Prototypes up to this size are sent to the executors: 2,048 languages in the default space.
+MODEL_BYTES = 2**26
 
 # Bounds on the table of counts (profiles by distinct n-grams), and on the characters and n-grams handled at once.
 _COUNT_CELLS = 2**24
 _CHARACTERS = 2**20
 _NGRAMS = 64
+# The n-gram weights that are bundled at once, the stored prototypes that are read at once, and those kept for a text.
+_WEIGHTS = 1024
+_PROTOTYPES = 256
+_NEAREST = 8
 
 
 @dataclass(frozen=True)
@@ -94,29 +105,45 @@ class Hyperspace:
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """A prototype of unit length for each learned language, in alphabetical order."""
+    """A prototype of unit length for each learned language, in alphabetical order, or the `files` that hold them."""
 
     space: Hyperspace
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    files: tuple[str, ...] = ()
 
     @classmethod
-    def learn(cls, labelled: DataFrame, space: Hyperspace = Hyperspace(), max_languages: int = 1000) -> Self:
+    def learn(
+        cls,
+        labelled: DataFrame,
+        space: Hyperspace = Hyperspace(),
+        max_languages: int | None = None,
+        model_bytes: int = MODEL_BYTES,
+    ) -> Self:
         """Learn from all rows that have a `text` and a `lang`; repeated rows count again.
 
-        Tasks add up whole numbers, so the prototypes do not depend on partitioning. `max_languages` bounds the
-        model that is sent to the executors; more distinct labels are refused.
+        Tasks add up whole numbers, so the prototypes do not depend on partitioning. There may be any number of
+        labels, unless `max_languages` is given to catch a wrong column. Prototypes beyond `model_bytes` stay in
+        the shared folder, where tasks go through them in blocks.
         """
-        if labelled.agg(F.count_distinct("lang")).first()[0] > max_languages:
+        if max_languages and labelled.agg(F.count_distinct("lang")).first()[0] > max_languages:
             raise JobError(f"the labels name more than {max_languages} languages")
         examples = labelled.select("text", "lang").dropna()
         counts = map_tasks(examples, partial(_count_by_language, space), "lang string, gram array<int>, count long")
         weights = counts.groupBy("lang", "gram").agg(F.expr("rint(sqrt(sum(count))) AS weight"))
-        sums = map_tasks(weights, partial(_bundle_by_language, space), "lang string, profile array<long>")
+        bundle = partial(_bundle_by_language, space)
+        sums = map_tasks(weights.sortWithinPartitions("lang"), bundle, "lang string, profile array<long>")
         components = sums.select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("sum"))
-        table = components.toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
-        prototypes = table["sum"].to_numpy().reshape(-1, space.dimensions).astype(np.float64)
-        return cls(space, tuple(table["lang"].unique().to_pylist()), _unit_rows(prototypes))
+        profiles = components.groupBy("lang").agg(F.expr("sort_array(collect_list((pos, sum))).sum AS profile"))
+        stored = working_table(profiles, "prototypes")
+        if stored.count() * space.dimensions * 8 > model_bytes:
+            return cls(space, (), np.zeros((0, space.dimensions)), tuple(map(unquote, stored.inputFiles())))
+        return cls._of(space, stored.toArrow())
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether no language was learned."""
+        return not (self.languages or self.files)
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Per row, also a repeated one or one without an id: `doc_id`, `lang_pred`, `score` and `admixture`.
@@ -128,6 +155,7 @@ class LanguageProfiles:
 
         The admixture is the second greatest weight in the least-squares blend of prototypes that gives the profile.
         It is near 0 for one language, even among close relatives, and above a half for equal parts of two.
+        Of stored prototypes, the text's eight nearest make the blend.
         """
         return documents.select("doc_id", self._verdict(documents).alias("verdict")).select("doc_id", "verdict.*")
 
@@ -143,11 +171,34 @@ class LanguageProfiles:
         schema = "lang_pred string, score double, admixture double"
         return portion_function(documents.sparkSession, self._predict, schema, size=2**18, rows=64)(F.col("text"))
 
+    @classmethod
+    def _of(cls, space: Hyperspace, table: pa.Table) -> Self:
+        table = table.sort_by("lang")
+        sums = table["profile"].combine_chunks().flatten().to_numpy().reshape(-1, space.dimensions)
+        return cls(space, tuple(table["lang"].to_pylist()), _unit_rows(sums.astype(np.float64)))
+
     def _predict(self, texts: ArrowColumn) -> Columns:
-        zeros = np.zeros(len(texts))
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": zeros, "admixture": zeros}
         profiles = self.space.profiles(texts)
+        if not self.files:
+            return self._compare(profiles)
+        verdicts = [own._compare(profile[None]) for own, profile in zip(self._nearest(profiles), profiles)]
+        return {name: np.concatenate([verdict[name] for verdict in verdicts]) for name in verdicts[0]}
+
+    def _nearest(self, profiles: np.ndarray) -> list[Self]:
+        """For each profile, the stored prototypes that are nearest to it."""
+        kept = []
+        for system, path in map(locate, self.files):
+            for block in pq.ParquetFile(path, filesystem=system).iter_batches(_PROTOTYPES):
+                seen = pa.concat_tables([*kept, pa.table(block)]).sort_by("lang")
+                closeness = np.einsum("td,ld->tl", profiles, self._of(self.space, seen).prototypes)
+                nearest = np.argsort(-closeness, kind="stable")[:, :_NEAREST]
+                kept = [seen.take(np.unique(nearest))]
+        return [self._of(self.space, seen.take(own)) for own in nearest]
+
+    def _compare(self, profiles: np.ndarray) -> Columns:
+        zeros = np.zeros(len(profiles))
+        if not self.languages:
+            return {"lang_pred": [UNDETERMINED] * len(profiles), "score": zeros, "admixture": zeros}
         cosines = np.einsum("td,ld->tl", _unit_rows(profiles), self.prototypes)
         best = np.array(self.languages, object)[cosines.argmax(axis=1)]
         best[~profiles.any(axis=1)] = UNDETERMINED
@@ -170,15 +221,12 @@ def _count_by_language(space: Hyperspace, batches: Batches) -> Iterator[Columns]
 
 
 def _bundle_by_language(space: Hyperspace, batches: Batches) -> Iterator[Columns]:
-    totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in (whole[start : start + _WEIGHTS] for whole in batches for start in range(0, len(whole), _WEIGHTS)):
         labels = batch["lang"].dictionary_encode()
         weights = np.zeros((len(labels.dictionary), len(batch)))
         weights[labels.indices.to_numpy(), np.arange(len(batch))] = batch["weight"].to_numpy()
         profiles = space.bundle(weights, batch["gram"].flatten().to_numpy().reshape(len(batch), space.order))
-        for language, profile in zip(labels.dictionary.to_pylist(), profiles.astype(np.int64)):
-            totals[language] = totals.get(language, 0) + profile
-    yield {"lang": list(totals), "profile": list(totals.values())}
+        yield {"lang": labels.dictionary, "profile": matrix_rows(profiles.astype(np.int64))}
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -1,4 +1,5 @@
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -75,3 +76,33 @@ def test_without_labels_nothing_is_identified_and_too_many_are_refused(spark):
     assert rows(LanguageProfiles.learn(given).identify(given)) == [(0, "und", 0.0, 0.0)]
     with pytest.raises(JobError, match="more than 1 "):
         LanguageProfiles.learn(documents(spark, [(0, "a", "x"), (1, "b", "y")]), max_languages=1)
+
+
+def test_prototypes_and_scores_equal_brute_force(spark):
+    def counts(*texts: str) -> Counter:
+        return Counter(f" {word} "[at : at + 3] for text in texts for word in text.split() for at in range(len(word)))
+
+    def direction(weights: dict[str, int]) -> np.ndarray:
+        def letter(character: str, place: int) -> np.ndarray:
+            noise = hashlib.shake_128(f"0 {ord(character) if character != ' ' else 0}".encode()).digest(32)
+            return np.roll(1 - 2 * np.unpackbits(np.frombuffer(noise, np.uint8)).astype(int), 8 * place)
+
+        total = sum(weight * np.prod(list(map(letter, gram, range(3))), axis=0) for gram, weight in weights.items())
+        return total / np.linalg.norm(total)
+
+    records = [(key, prose(key, 40, ("aeinr", "einrs", "nrst")[key % 3]), "xyz"[key % 3]) for key in range(12)]
+    learned = {lang: counts(*(text for _, text, label in records if label == lang)) for lang in "xyz"}
+    prototypes = {lang: direction({gram: round(n**0.5) for gram, n in seen.items()}) for lang, seen in learned.items()}
+    expected = [max((direction(counts(text)) @ one, lang) for lang, one in prototypes.items()) for _, text, _ in records]
+    given = documents(spark, records)
+    found = rows(LanguageProfiles.learn(given, Hyperspace(256)).identify(given))
+    assert [(pytest.approx(score), lang) for _, lang, score, _ in found] == expected
+
+
+def test_over_a_thousand_labels_give_the_same_whether_sent_or_read_in_blocks(spark):
+    given = documents(spark, [(key, prose(key, 12), f"{key}") for key in range(1_001)] + [(1_001, None)])
+    sent, stored = (LanguageProfiles.learn(given, Hyperspace(256), model_bytes=size) for size in (2**26, 2**10))
+    assert len(sent.languages) == 1_001 and stored.files and not stored.languages
+    for model in (sent, stored):
+        found = rows(model.identify(given), "doc_id", "lang_pred", "score")
+        assert found == [*((key, f"{key}", pytest.approx(1, abs=0.1)) for key in range(1_001)), (1_001, "und", 0)]
