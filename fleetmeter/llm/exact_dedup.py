@@ -5,52 +5,70 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.llm.sparse_join import flag_possible, keep_documents
+from fleetmeter.llm.sparse_join import flag_possible
 from fleetmeter.workspace import working_table
 
 
-def exact_duplicates(documents: DataFrame, prefix_bytes: int = 256) -> DataFrame:
+def exact_duplicates(documents: DataFrame, prefix_bytes: int = 256, digest_all: bool = False) -> DataFrame:
     """Group identical texts; of each group, the document with the largest id stays.
 
-    Texts are grouped by length, those that share a length by a hash of their first `prefix_bytes`, and
-    only those that still have company are read again and hashed in full, with SHA-256.
+    A first scan notes each text's length and first `prefix_bytes`. Only the prefixes of texts that share their
+    length are hashed and grouped, and a second scan hashes in full only the texts that still have company.
 
-    Returns per document its `doc_id`, `keep_id`, `group_size` (the rows with its text), `kept`, its own number
-    of `rows` and a `fingerprint` of its text. Null text equals empty text, and texts of any length count
-    whole. Rows with the same id and text are one document; an id with several texts is several. A null id
-    is smaller than any other. Other columns are ignored, and no rows give no rows.
+    Returns per document its `doc_id`, `keep_id`, `group_size` (the rows with its text), `kept` and its own number of
+    `rows`. Those last texts also get their SHA-256 `digest`, and with `digest_all` every text does, in the same scan.
+
+    Null text equals empty text, and texts of any length count whole. Rows with the same id and text are one
+    document; an id with several texts is several. A null id is smaller than any other. Other columns are ignored,
+    and no rows give no rows.
     """
-    texts = documents.select("doc_id", _content().alias("content"))
-    outline = {"length": F.length("content"), "prefix": F.xxhash64(F.substring("content", 1, prefix_bytes))}
-    outlined = texts.withColumns(outline)
-    outlines = working_table(outlined.groupBy(*outline).count(), "outlines")
-    same_length = outlines.join(_shared(outlines, ["length"]), "length", "left_semi")
-    same_prefix = _shared(same_length, ["length", "prefix"])
-
-    hashed = flag_possible(outlined, same_prefix, F.struct(*outline), "survives").selectExpr(
-        "doc_id", "xxhash64(content) AS fingerprint", "if(survives, unhex(sha2(content, 256)), NULL) AS digest"
-    )
-    hashed = working_table(hashed, "digests")
-    survivors = hashed.where("digest IS NOT NULL").groupBy(*hashed.columns).agg(F.count("*").alias("rows"))
+    texts = documents.select("doc_id", _content().alias("content")).withColumn("length", F.length("content"))
+    opening = F.substring("content", 1, prefix_bytes)
+    openings = working_table(texts.select("length", opening.alias("opening")), "openings")
+    same_length = _shared(openings.groupBy("length").count(), ["length"])
+    accompanied = flag_possible(openings, same_length, F.col("length"), "shared").where("shared")
+    outlines = working_table(accompanied.groupBy("length", F.xxhash64("opening").alias("prefix")).count(), "outlines")
+    same_prefix = _shared(outlines, ["length", "prefix"])
+
+    outlined = flag_possible(texts, same_length, F.col("length"), "shared")
+    outlined = outlined.withColumn("prefix", F.when(F.col("shared"), F.xxhash64(opening)))
+    survives = F.expr("shared AND alike")
+    digest = F.when(survives | F.lit(digest_all), _digest(F.col("content"))).alias("digest")
+    flagged = flag_possible(outlined, same_prefix, F.struct("length", "prefix"), "alike")
+    hashed = working_table(flagged.select("doc_id", digest, survives.alias("survives")), "digests")
+
+    survivors = hashed.where("survives").groupBy(*hashed.columns).agg(F.count("*").alias("rows"))
     groups = survivors.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"))
     grouped = survivors.join(working_table(groups, "groups"), "digest")
-    alone = hashed.where("digest IS NULL").selectExpr("*", "1L AS rows", "doc_id AS keep_id", "1L AS group_size")
+    alone = hashed.where("NOT survives").selectExpr("*", "1L AS rows", "doc_id AS keep_id", "1L AS group_size")
     return grouped.unionByName(alone).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "rows", "fingerprint"
+        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "rows", "digest"
     )
 
 
 def drop_exact_copies(documents: DataFrame, **options) -> DataFrame:
     """One row for each distinct text, with all its columns, of the document that `exact_duplicates` keeps."""
-    verdicts = exact_duplicates(documents, **options).withColumn("key", F.struct("doc_id", "fingerprint"))
-    return keep_documents(documents, verdicts, F.struct("doc_id", F.xxhash64(_content()).alias("fingerprint")))
+    verdicts = exact_duplicates(documents, **options).where("NOT kept OR rows > 1")
+    verdicts = working_table(verdicts.select("doc_id", "digest", "kept"), "verdicts")
+    wrapped = documents.select("doc_id", F.struct("*").alias("document"))
+    flagged = flag_possible(wrapped, verdicts, F.col("doc_id"), "concerned")
+    # An id may have several texts, so the few rows that are concerned are told apart by their digests.
+    keyed = flagged.where("concerned").select(
+        F.struct("doc_id", _digest(_content("document.text")).alias("digest")).alias("key"), "document"
+    )
+    judged = keyed.dropDuplicates(["key"]).join(verdicts.selectExpr("(doc_id, digest) AS key", "kept"), "key", "left")
+    untouched = flagged.where("NOT concerned").select("document.*")
+    return untouched.union(judged.where("kept IS NOT FALSE").select("document.*"))
+
+
+def _content(text: str = "text") -> Column:
+    return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def _content() -> Column:
-    return F.coalesce("text", F.lit("")).cast("binary")
+def _digest(content: Column) -> Column:
+    return F.unhex(F.sha2(content, 256))
 
 
-def _shared(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _shared(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that more than one text has. Copies come as one row with their `count`, however many they are."""
-    totals = outlines.groupBy(*keys).agg(F.sum("count").alias("texts"))
-    return working_table(totals.where("texts > 1").select(*keys), "shared-keys")
+    return working_table(counts.where("count > 1").select(*keys), "shared-keys")

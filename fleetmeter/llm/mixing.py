@@ -2,7 +2,7 @@
 
 A source is taken whole as often as its target allows. The rest of the target is drawn without
 replacement: every document gets an exponential key divided by its quality, and the smallest keys are
-taken. A source's whole decision is thus two numbers, and applying it shuffles no text.
+taken. A source's whole decision is thus a few numbers, and applying it shuffles no text.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,8 @@ LEAST_QUALITY = 1e-6
 
 # Joins treat null fields of a struct as equal, so that null can be a source like any other.
 _SOURCE = "struct(source) AS origin"
-_COPIES = "epochs + if(key <= last_key, 1, 0)"
+_COPIES = "epochs + if(key < last_key OR (key = last_key AND last_share = 1), 1, 0)"
+_PART = "if(key = last_key AND last_share < 1, last_share, 0)"
 
 
 def word_count(text: Column) -> Column:
@@ -47,19 +48,26 @@ class Mixture:
     key: Column
     keyed: DataFrame
     quotas: Lookup
+    whole: bool
 
     def decisions(self) -> DataFrame:
-        """Per row: `doc_id`, `size`, its source's `source_size` and `target`, `taken`, `source` and `copies`."""
+        """Per row: `doc_id`, `size`, its source's `source_size` and `target`, `taken`, `source` and whole `copies`."""
         decided = self.quotas.attach(self.keyed, ["origin"]).withColumn("copies", F.expr(_COPIES))
-        return decided.selectExpr(
-            "doc_id", "size", "source_size", "target", "size * copies AS taken", "origin.source", "copies"
-        )
+        taken = f"size * copies + bigint(round(size * {_PART})) AS taken"
+        return decided.selectExpr("doc_id", "size", "source_size", "target", taken, "origin.source", "copies")
 
     def documents(self) -> DataFrame:
-        """The mix itself: every row, with all its columns, as often as it is taken."""
+        """The mix itself: every row, with all its columns, as often as it is taken. A part is its first words."""
         rows = self.source_documents.select(F.expr(_SOURCE), self.key.alias("key"), F.struct("*").alias("document"))
-        copies = F.expr(f"explode(array_repeat(0, int({_COPIES})))")
-        return self.quotas.attach(rows, ["origin"]).select("document", copies).select("document.*")
+        shares = F.expr(f"explode(array_append(array_repeat(1D, int({_COPIES})), {_PART})) AS share")
+        taken = self.quotas.attach(rows, ["origin"]).select("document", shares).where("share > 0")
+        if self.whole:
+            return taken.select("document.*")
+        text, is_part = F.col("document.text"), F.col("share") < 1
+        words = F.round(word_count(text) * F.col("share")).cast("long")
+        opening = F.regexp_substr(text, F.concat(F.lit(r"\A(?:\s*+\S++){"), words, F.lit("}+")))
+        cut = F.col("document").withField("text", F.when(is_part, opening).otherwise(text))
+        return taken.where(~is_part | (words > 0)).select(cut.alias("document")).select("document.*")
 
 
 def mix_sources(
@@ -70,13 +78,15 @@ def mix_sources(
     size: Column | None = None,
     quality: Column | None = None,
     seed: int = 0,
+    whole: bool = False,
 ) -> Mixture:
     """Share `budget_share` of the size of all documents (`doc_id`, `text`, `source`) among the sources.
 
     `weights` has a `weight` per `source`. No target exceeds `max_epochs` times its source's size; the excess
     goes to the other sources by weight. `size` is the `word_count` and `quality` the `prose_share` of the
-    text, unless other deterministic expressions are given. Documents are taken whole however long they are,
-    so a source misses its target by at most half a document. The result does not depend on partitioning.
+    text, unless other deterministic expressions are given. The document at which a source reaches its target is
+    taken in part, however long it is. With `whole` it is taken or left, so the source misses its target by at most
+    half a document. The result does not depend on partitioning.
 
     Null is a source like any other, and a source without a positive weight gets nothing. Null sizes count
     as 0, and a quality that is null or not positive comes last. Every row counts, with or without an id.
@@ -99,9 +109,10 @@ def mix_sources(
     draws = keyed.groupBy("origin", "key").agg(F.sum("size").alias("size"))
     in_order = total_before(draws, ["origin"], ["key"], "size", "before")
     rests = Lookup.measure(targets.selectExpr("origin", "target - epochs * source_size AS rest"))
-    drawn = rests.attach(in_order, ["origin"]).where("before + size / 2 < rest")
-    last_keys = drawn.groupBy("origin").agg(F.max("key").alias("last_key"))
-    return Mixture(documents, key, keyed, Lookup.measure(targets.join(last_keys, "origin", "left")))
+    drawn = rests.attach(in_order, ["origin"]).where("before + size / 2 < rest" if whole else "before < rest")
+    share = "1D" if whole else "least(try_divide(rest - before, size), 1D)"
+    last = drawn.groupBy("origin").agg(F.expr("max(key) AS last_key"), F.expr(f"max_by({share}, key) AS last_share"))
+    return Mixture(documents, key, keyed, Lookup.measure(targets.join(last, "origin", "left")), whole)
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:

@@ -77,12 +77,8 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, the member that stays, and the text's SHA-256."""
-    documents = load(spark, data_dir, "documents")
-    text = F.coalesce("text", F.lit(""))
-    key = F.struct("doc_id", F.xxhash64(text).alias("fingerprint"))
-    digests = documents.select(key.alias("key"), F.sha2(text, 256).alias("text_sha256")).distinct()
-    groups = exact_duplicates(documents).withColumn("key", F.struct("doc_id", "fingerprint"))
-    return groups.join(digests, "key").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    groups = exact_duplicates(load(spark, data_dir, "documents"), digest_all=True)
+    return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +135,9 @@ def _deviation(fitted: DataFrame, count: int) -> Column:
     return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
 
 
-def standard_mixture(documents: DataFrame) -> Mixture:
+def standard_mixture(documents: DataFrame, whole: bool = False) -> Mixture:
     """As many words as there are, from sources that weigh 1, 2 and 3 in turn, in at most three epochs of each."""
-    return mix_sources(documents, cyclic_weights(documents, (1, 2, 3)), budget_share=1.0, max_epochs=3)
+    return mix_sources(documents, cyclic_weights(documents, (1, 2, 3)), budget_share=1.0, max_epochs=3, whole=whole)
 
 
 def standard_packing(documents: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from fleetmeter.llm import exact_dedup
 from fleetmeter.llm.exact_dedup import drop_exact_copies, exact_duplicates
 from tests.llm.corpus import documents, watch_stored_rows
@@ -40,6 +42,22 @@ def test_only_survivors_are_hashed_in_full(spark):
     assert set(rows(result, "kept")) == {(True,)}
 
 
+def test_no_hash_of_any_kind_sees_more_of_a_text_than_its_stage_allows(spark, monkeypatch):
+    def guarded(function):
+        def hashed(value, *more):
+            value = F.col(value) if isinstance(value, str) else value
+            forbidden = value.cast("string").isin("alon", "alone in length", "same length 1", "SAME length 2")
+            return function(F.when(forbidden, F.raise_error("hashed in vain")).otherwise(value), *more)
+
+        return hashed
+
+    for name in ("sha2", "xxhash64"):
+        monkeypatch.setattr(F, name, guarded(getattr(F, name)))
+    texts = ["alone in length", "same length 1", "SAME length 2", "a copy", "a copy"]
+    kept = drop_exact_copies(documents(spark, enumerate(texts)), prefix_bytes=4)
+    assert rows(kept, "doc_id") == [(0,), (1,), (2,), (4,)]
+
+
 def test_a_third_of_all_rows_may_be_copies(spark, monkeypatch):
     outlines = watch_stored_rows(monkeypatch, exact_dedup, "outlines")
     given = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text")

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.mixing import cyclic_weights, mix_sources
-from fleetmeter.llm.queries import standard_mixture
+from fleetmeter.llm.queries import load, standard_mixture
 from tests.llm.corpus import documents, prose
-from tests.support import frame, rows
+from tests.support import data_dir, frame, rows
 
 WEIGHTS = "source string, weight double"
 
@@ -38,6 +38,32 @@ def test_the_excess_is_reshared_until_no_target_is_above_its_limit(spark):
     )
 
 
+def test_the_draw_equals_a_plain_sort_of_the_keys_and_meets_every_target(spark):
+    given = load(spark, data_dir("sf0.001"), "documents")
+    mixture = standard_mixture(given)
+    keys, decisions = dict(rows(mixture.keyed, "doc_id", "key")), rows(mixture.decisions())
+    for source, source_size, target in {(row[5], row[2], row[3]) for row in decisions}:
+        own = sorted((row for row in decisions if row[5] == source), key=lambda row: keys[row[0]])
+        epochs, rest = divmod(target, source_size)
+        for _, size, _, _, taken, *_ in own:
+            assert taken == pytest.approx(epochs * size + min(size, rest), abs=0.5)
+            rest = max(rest - size, 0)
+        assert sum(row[4] for row in own) == pytest.approx(target, abs=0.5)
+
+    texts, words = dict(rows(given, "doc_id", "text")), Counter()
+    for key, text in rows(mixture.documents(), "doc_id", "text"):
+        assert texts[key].startswith(text)
+        words[key] += len(text.encode().split())
+    assert +words == +Counter({row[0]: row[4] for row in decisions})
+
+
+def test_a_very_long_document_is_cut_or_else_rounded(spark):
+    given, weights = documents(spark, [(0, " word" * 200_000, None, "web")]), frame(spark, WEIGHTS, [("web", 1.0)])
+    for whole, expected in ((False, [120_000, 200_000]), (True, [200_000] * 2)):
+        mixed = mix_sources(given, weights, budget_share=1.6, whole=whole).documents()
+        assert [text.count("word") for (text,) in rows(mixed, "text")] == expected
+
+
 def test_quality_weighs_on_the_draw(spark):
     given = spark.range(40_000).selectExpr("id AS doc_id", "'word' AS text", "'web' AS source")
     mixture = mix_sources(given, frame(spark, WEIGHTS, [("web", 1.0)]), 0.01, quality=F.expr("1 + 3 * (doc_id % 2)"))
