@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it
 return the columns that they were given, whatever those are, and no rows in give no rows out.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.llm import queries
@@ -12,14 +14,20 @@ from fleetmeter.llm.language_id import LanguageProfiles
 from fleetmeter.llm.ngram_join import drop_near_copies
 from fleetmeter.workspace import working_table
 
+log = logging.getLogger(__name__)
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows whose whole text is in one, and only one, of the languages that the labelled rows teach.
 
-    Text that is null or has no letter goes, and so does everything if no row is labelled. A row's own label
-    and id play no part, and repeated rows stay repeated.
+    Text that is null or has no letter goes. If no row teaches a language, that is all that goes, with a warning.
+    A row's own label and id play no part, and repeated rows stay repeated.
     """
-    return LanguageProfiles.learn(docs).keep_identified(docs)
+    profiles = LanguageProfiles.learn(docs)
+    if profiles.is_empty:
+        log.warning("no document has both a language label and a letter, so none is rejected for its language")
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    return profiles.keep_identified(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,18 +38,25 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each class of texts linked at a five-word similarity of 0.8.
 
-    Rows without words or without an id are linked with nothing, and stay.
+    Rows without words or without an id are linked with nothing, and stay. Texts of any length count whole. Rows that
+    share an id are one document, of which one row stays.
     """
     return drop_near_copies(docs, threshold=0.8, words=5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row whole, from zero to three times, so that the sources reach their weights. Null is a source."""
-    return queries.standard_mixture(docs).documents()
+    """Take each row whole, from zero to three times, so that the sources reach their weights.
+
+    Null is a source, and null text has no words. Rows that tie, as repeated ones do, are taken equally often.
+    """
+    return queries.standard_mixture(docs, whole=True).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens of every row, repeats included, as pieces of sequences. Null text is the end id alone."""
+    """Place all tokens of every row, repeats included, as pieces of sequences.
+
+    Null text is the end id alone, a long text is cut into as many pieces as it needs, and ties in length go by id.
+    """
     return queries.piece_checksums(queries.standard_packing(docs), "ids")
 
 
