@@ -33,3 +33,9 @@ def test_a_very_long_document_and_no_document(spark, tmp_path):
     ):
         write_parquet(tmp_path / name / "documents.parquet", DOCUMENTS, records)
         assert sum(length for (length,) in rows(corpus_pipeline.run(spark, str(tmp_path / name)), "length")) == tokens
+
+
+def test_a_corpus_without_labels_is_kept_with_a_warning(spark, caplog):
+    given = documents(spark, [(0, "some words"), (1, None), (2, "12 34"), (3, "中文")])
+    assert rows(corpus_pipeline.identify_languages(spark, given, ""), "doc_id") == [(0,), (3,)]
+    assert "none is rejected for its language" in caplog.text
