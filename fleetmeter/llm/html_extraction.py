@@ -56,7 +56,7 @@ def main_text(html: str) -> str:
     for node in within(article, sparse):
         node.is_furniture = True
     orphans = orphaned_headings(nodes) - spared
-    return "\n".join(node.text for node in article if node.text and not node.is_furniture and node.parent not in orphans)
+    return "\n".join(run.text for run in article if run.text and not run.is_furniture and run.parent not in orphans)
 
 
 def densities(page: Page) -> Densities:
@@ -143,7 +143,7 @@ def _goes_on_in(top: Node, other: Node, dense: bool) -> bool:
 
 
 def _may_be_a_menu(node: Node) -> bool:
-    """Whether a node is mostly lines of links, or has some and a doubtful label. Links within sentences do not count."""
+    """Whether a node is mostly lines of links, or has some and a doubtful label. Links in sentences do not count."""
     if node.is_doubtful and node.menu_chars * 5 > node.plain_chars:
         return True
     least_links = 1 if node.tag in ("div", "section") or not (node.tag or node.parent.parent) else _MENU_LINKS

@@ -46,6 +46,7 @@ class LatticeLanguageModel:
 
         Each of the `passes` is a step of expectation-maximisation in which the vocabulary's own scores are
         worth `prior_count` pieces; with 0 they are used as they are. The pieces themselves never change.
+        Null text is empty, repeated rows count again, and words of any length count whole, long ones slowly.
         Without training rows, every word is unknown and the vocabulary's scores stand.
         """
         counted = map_portions(training.select("text"), _count_words, "word string, count long", size=2**23)
@@ -71,8 +72,9 @@ class LatticeLanguageModel:
         seen there. `score` is the log10 probability over all segmentations, and `base_score` that of the
         smoothed word counts. Other columns are ignored, and no rows give no rows.
 
-        Up to `common_words` frequent words are looked up in the tasks and only the others by a join, which
-        therefore has no hot keys from the training text. The scores do not depend on that number.
+        Up to `common_words` frequent words are looked up in the tasks and only the others by a join. The scores
+        do not depend on that number. Words over 32 bytes always take the join, where adaptive execution splits a
+        frequent one, and a very long word takes a step for each of its bytes.
         """
         going_on = self.pieces.log_probabilities + math.log1p(-self.end_probability)
         pieces = PieceModel(self.pieces.branches, going_on)

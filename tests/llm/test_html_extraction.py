@@ -111,12 +111,12 @@ def test_densities_and_the_core_equal_brute_force(seed):
     def markup(depth: int) -> str:
         if depth and random.random() < 0.8:
             return f"<div>{''.join(markup(depth - 1) for _ in range(random.randint(2, 4)))}</div>"
-        words = (f"<{tag}>{'x' * random.randint(1, 60)}</{tag}>" for tag in random.choices("abi", k=random.randint(1, 4)))
-        return f"<p>{''.join(words)}</p>"
+        tags = random.choices("abi", k=random.randint(1, 4))
+        return "<p>" + "".join(f"<{tag}>{'x' * random.randint(1, 60)}</{tag}>" for tag in tags) + "</p>"
 
     def counts(element: ElementTree.Element) -> tuple[int, int, int, int]:
-        links = element.findall(".//a")
-        return len("".join(element.itertext())), len(element.findall(".//*")), sum(len(a.text) for a in links), len(links)
+        chars, links = len("".join(element.itertext())), element.findall(".//a")
+        return chars, len(element.findall(".//*")), sum(len(link.text) for link in links), len(links)
 
     def density(element: ElementTree.Element) -> float:
         (chars, tags, linked, links), (all_chars, _, all_linked, _) = counts(element), counts(body)

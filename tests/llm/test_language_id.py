@@ -93,7 +93,8 @@ def test_prototypes_and_scores_equal_brute_force(spark):
     records = [(key, prose(key, 40, ("aeinr", "einrs", "nrst")[key % 3]), "xyz"[key % 3]) for key in range(12)]
     learned = {lang: counts(*(text for _, text, label in records if label == lang)) for lang in "xyz"}
     prototypes = {lang: direction({gram: round(n**0.5) for gram, n in seen.items()}) for lang, seen in learned.items()}
-    expected = [max((direction(counts(text)) @ one, lang) for lang, one in prototypes.items()) for _, text, _ in records]
+    units = [direction(counts(text)) for _, text, _ in records]
+    expected = [max((unit @ prototype, lang) for lang, prototype in prototypes.items()) for unit in units]
     given = documents(spark, records)
     found = rows(LanguageProfiles.learn(given, Hyperspace(256)).identify(given))
     assert [(pytest.approx(score), lang) for _, lang, score, _ in found] == expected

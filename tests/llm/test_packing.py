@@ -73,7 +73,8 @@ def test_partitioning_does_not_matter_and_no_rows_give_none(spark, encoder):
 def test_an_oversized_pool_is_packed_alike_in_any_row_order(spark, encoder):
     records = [(number, prose(number, 30_000 if number % 20 == 7 else 60)) for number in range(40)]
     records += [(number % 300, prose(number, 60)) for number in range(40, 600)]
-    forward, backward = (pack_documents(documents(spark, some), encoder, pool_bytes=2**14) for some in (records, records[::-1]))
+    orders = (documents(spark, records), documents(spark, records[::-1]))
+    forward, backward = (pack_documents(given, encoder, pool_bytes=2**14) for given in orders)
     assert rows(forward) == rows(backward)
 
 
