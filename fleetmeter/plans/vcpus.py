@@ -74,15 +74,26 @@ def gcp_machines(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_GCP_MACHINE).agg(F.expr("sum(vcpu_hours) AS vcpu_hours"))
 
 
-def gcp_groups(machines: DataFrame, shared_core_vcpus: int = GCP_SHARED_CORE_VCPUS) -> DataFrame:
-    """The long table. Types that do not state their vCPUs count `shared_core_vcpus`."""
+def gcp_groups(
+    machines: DataFrame, shared_core_vcpus: int = GCP_SHARED_CORE_VCPUS, counted: Column | None = None
+) -> DataFrame:
+    """The long table. Types that do not state their vCPUs count `shared_core_vcpus`.
+
+    With `counted`, the other machines add only their hours.
+    """
     machine_type = F.col("machine_type")
+    provisioned = gcp_vcpus(machine_type, shared_core_vcpus)
     classified = machines.withColumns(
         {
             "arch": gcp_vendor(machine_type),
             "family": gcp_family(machine_type),
-            "vcpus": gcp_vcpus(machine_type, shared_core_vcpus),
+            "vcpus": provisioned if counted is None else F.when(counted, provisioned),
         }
     )
     groups = classified.groupBy(*GROUP).agg(F.expr("sum(vcpu_hours) AS vcpu_hours"), F.expr("sum(vcpus) AS vcpus"))
     return groups.selectExpr("'GCP' AS cloud", "*")
+
+
+def summed_groups(groups: DataFrame) -> DataFrame:
+    """Long tables over different machines or hours, as one."""
+    return groups.groupBy("cloud", *GROUP).agg(F.expr("sum(vcpu_hours) AS vcpu_hours"), F.expr("sum(vcpus) AS vcpus"))

@@ -5,33 +5,45 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.machines import GCP_SHARED_CORE_VCPUS
 from fleetmeter.plans import vcpus
+from fleetmeter.sinks.appended_table import AppendedTable
 from fleetmeter.sinks.stored_table import Batch
 from fleetmeter.streaming.base import Stream
+from fleetmeter.workspace import materialize
 
-_MACHINES = "year int, month int, region string, machine_type string, vm_name string, vcpu_hours double"
+_MACHINE = "struct(year, month, region, machine_type, vm_name)"
+_MACHINES = "machine struct<year: int, month: int, region: string, machine_type: string, vm_name: string>, period int"
+_PERIOD = "year * 100 + month"
 
 
 class GcpVcpuStream(Stream):
-    """Keeps the long Compute Engine vCPU table current. A VM counts once a month, whichever batches bill it."""
+    """Keeps the long Compute Engine vCPU table current. A VM counts once a month, whichever batches bill it.
+
+    A batch adds its hours, and the vCPUs of the VMs that are new to their month, to the small table of groups. Those
+    VMs are then appended to the large table of the ones seen, which is never rewritten.
+    """
 
     source_table = "gcp_billing"
     arrival_column = "export_time"
 
     def __init__(self, spark: SparkSession, folder: str, shared_core_vcpus: int = GCP_SHARED_CORE_VCPUS):
-        super().__init__(spark, folder, shared_core_vcpus=shared_core_vcpus)
+        super().__init__(spark, folder, shared_core_vcpus=shared_core_vcpus, machines="appended")
         self.shared_core_vcpus = shared_core_vcpus
-        month = F.expr("year * 100 + month")
-        self.machines = self._table("machines", _MACHINES, month)
-        self.groups = self._table("groups", vcpus.LONG_SCHEMA, month)
+        self.machines = AppendedTable(spark, f"{folder}/machines", _MACHINES)
+        self.groups = self._table("groups", vcpus.LONG_SCHEMA, F.expr(_PERIOD))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return vcpus.gcp_usage_rows(rows)
 
     def apply(self, prepared: DataFrame, batch: Batch) -> None:
-        self.machines.accumulate(prepared, vcpus.gcp_machines, batch)
-        months = self.machines.ahead_of(self.groups)
-        groups = vcpus.gcp_groups(self.machines.read(months), self.shared_core_vcpus)
-        self.groups.replace(months, groups, self.machines.as_batch())
+        billed = vcpus.gcp_machines(prepared).selectExpr("*", f"{_MACHINE} AS machine", f"{_PERIOD} AS period")
+        billed = materialize(billed, periods=F.collect_set("period"))
+        seen = self.machines.read().where(F.col("period").isin(billed.measures["periods"]))
+        marked = billed.frame.join(seen.selectExpr("machine", "true AS seen"), "machine", "left")
+        groups = vcpus.gcp_groups(marked, self.shared_core_vcpus, counted=F.isnull("seen"))
+        # The groups go first: once the VMs are stored, a repeat of this batch would find none of them new.
+        self.groups.merge(groups, vcpus.summed_groups, batch)
+        new = marked.where("seen IS NULL").select("machine", "period")
+        self.machines.append(new.sortWithinPartitions("period"), str(batch))
 
     def result(self) -> DataFrame:
         return self.groups.read()

@@ -18,6 +18,7 @@ from fleetmeter.sources.tables import stream_table, table_path
 from fleetmeter.streaming.metrics import AlarmEpisodeStream, DailyPeakStream, IdleWindowStream
 from fleetmeter.streaming.telemetry import DashboardStream
 from tests.awkward_data import Generator
+from tests.records import gcp_charge
 from tests.support import assert_same_rows, duckdb_over, frame, rows, utc, write_parquet
 
 MIDNIGHT = utc("2026-02-10")
@@ -174,3 +175,13 @@ def test_a_stream_does_not_resume_with_other_settings(spark, tmp_path):
         run_stream(spark, "memory-alarm", f"{tmp_path}/in", f"{tmp_path}/out", partition_seconds=3_600)
     with pytest.raises(JobError, match="fixed length"):
         run_stream(spark, "gcp-vcpus", f"{tmp_path}/in", f"{tmp_path}/other", partition_seconds=3_600)
+
+
+def test_a_small_billing_batch_adds_only_its_new_machines(spark, tmp_path):
+    stream = STREAMS["gcp-vcpus"](spark, str(tmp_path))
+    feed(stream, 0, [gcp_charge(name, "n2d-standard-4", 10.0) for name in (None, *"abcdefghi")])
+    files = set(stream.machines.read().inputFiles())
+    for _ in range(2):
+        result = feed(stream, 1, [gcp_charge(name, "n2d-standard-4", 1.0) for name in (None, "a", "new")])
+    assert rows(result, "vcpu_hours", "vcpus") == [(103.0, 44)]
+    assert files < set(stream.machines.read().inputFiles()) and stream.machines.read().count() == 11
