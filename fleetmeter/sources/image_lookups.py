@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.text import integer
 from fleetmeter.operators.parsing import evaluate_once
 from fleetmeter.sources.saved_files import Parsed, percent_decoded, read_folder, unreadable
+from fleetmeter.workspace import working_table
 
 LOOKUP, DRY_RUN = "lookup.txt", ".dry-run"
 DETAILS = ("architecture", "state", "platform", "owner_alias", "image_name")
@@ -39,6 +40,7 @@ def read_image_lookups(spark: SparkSession, folder: str) -> Parsed:
         instance_type=percent_decoded(kind),
         fields=F.split(F.regexp_replace("body", r"\r?\n\z", ""), "\t"),
     )
+    files = working_table(files.drop("path"), "image-replies")
     is_run = F.expr("region_ord IS NOT NULL AND position IS NOT NULL")
     well_formed = f"size(fields) = {len(DETAILS)} OR fields = array('{NOTHING}')"
     is_lookup = F.expr(f"region_ord IS NOT NULL AND position IS NULL AND ({well_formed})")
