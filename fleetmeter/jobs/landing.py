@@ -1,5 +1,6 @@
 """Turning raw files into the tables of a data folder, on which every ready-made analysis can then run."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -25,6 +26,8 @@ from fleetmeter.sources.tables import BATCH_BYTES, SCHEMAS, arriving_files, load
 from fleetmeter.streaming.telemetry import ProbeTailStream, ProbeTextStream
 from fleetmeter.workspace import concurrently, working_table
 
+log = logging.getLogger(__name__)
+
 METRIC_STORE = "metric_datapoints"
 TEXT_REPORTS = (
     perf_counters.REPORT_NAME,
@@ -186,13 +189,16 @@ def _merge_parsed(parsed: Parsed, store: MetricStore, download: int, folder: Out
 
 
 def _land_documents(spark: SparkSession, sources: Mapping[str, str], data_dir: str) -> DataFrame:
-    """Each kind's documents replace its earlier ones, unless unreadable replies are all there is of them."""
+    """Each kind's documents replace its earlier ones, unless unreadable or empty files are all there is of them."""
     folder = Output(data_dir)
     parsed = {kind: read_saved_documents(spark, source, kind) for kind, source in sources.items()}
     table = folder.claim(spark, "resource_docs.parquet")
     FileSystem(spark).make_folder(table)
     for kind, (documents, unreadable) in parsed.items():
-        if unreadable.isEmpty() or not documents.isEmpty():
+        files = spark.read.load(sources[kind], "binaryFile", recursiveFileLookup=True).where("length > 0")
+        if (files.isEmpty() or not unreadable.isEmpty()) and documents.isEmpty():
+            log.warning("nothing at %s can be read; the %s documents stay as they were", sources[kind], kind)
+        else:
             documents.select("doc_id", "body").write.parquet(f"{table}/kind={kind}", "overwrite")
     landed = load(spark, data_dir, "resource_docs").select("doc_id", "kind", "body")
     invalid = invalid_documents(landed.where(F.col("kind").isin(*sources)))

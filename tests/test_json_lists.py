@@ -56,7 +56,8 @@ def test_any_layout_and_any_cut_give_the_elements(spark, tmp_path, setting, chun
 
 def test_a_reply_that_does_not_close_gives_nothing(spark, tmp_path, monkeypatch):
     whole = '{"items": [{"a": "x]}"}, [1, 2]], "next": null}'
-    broken = [whole[:length] for length in range(1, len(whole))] + ["<html>", "[1] more", "[1]][2", '{"other": [1, 2, 3]}']
+    broken = [whole[:length] for length in range(1, len(whole))]
+    broken += ["<html>", "[1] more", "[1]][2", '{"other": [1, 2, 3]}']
     monkeypatch.setattr(json_lists, "DOCUMENT_BYTES", 20)
     folder = write_files(tmp_path, {f"{number}.json": text for number, text in enumerate([*broken, "[9]"])})
     parsed = read_lists(spark, folder, "items", chunk_bytes=8)
@@ -78,8 +79,8 @@ def test_a_large_reply_is_shared_among_tasks_and_equals_its_lines(spark, tmp_pat
 def test_kinds_land_side_by_side_and_a_cut_off_reply_is_reported(spark, tmp_path):
     listing = {"Reservations": [{"ReservationId": "r-1", "Instances": [{"InstanceId": "i-1"}] * 2}, {}]}
     files = {"assets.json": json.dumps([asset(1), {}]), "listing.json": json.dumps(listing), "cut.json": '[{}, {"res'}
-    folder, data = write_files(tmp_path / "saved", files), str(tmp_path / "data")
-    for name, kind in (("assets", "gcp_asset"), ("listing", "ec2_page"), ("cut", "gcp_asset")):
+    folder, data = write_files(tmp_path / "saved", files | {"empty.json": ""}), str(tmp_path / "data")
+    for name, kind in (("assets", "gcp_asset"), ("listing", "ec2_page"), ("empty", "ec2_page"), ("cut", "gcp_asset")):
         landed = land_inventory_replies(spark, f"{folder}/{name}.json", data, kind)
     assert rows(list_machines(landed), "cloud", "machine", "size", "reservation_id") == [
         *[("AWS", "i-1", None, "r-1")] * 2,
