@@ -176,7 +176,7 @@ OPTION_HELP = {
     "added": "a listing of keys that are in the bucket",
     "removed": "a listing of keys that are no longer there",
     "kind": "what the replies list, such as gcp_asset or ec2_page",
-    "dimensions": "the request's dimensions, each as Name=Value, or as a name whose value is that of the reply's folder",
+    "dimensions": "the request's dimensions, each as Name=Value, or as a name whose value is the reply's folder",
     "download": "the download's number; where two have the same datapoint, the higher wins",
     "deliveries": "Parquet files or folders, in the order in which to add them; each path counts once",
     "history": "the folder of the stored metric history",

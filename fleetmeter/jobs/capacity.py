@@ -30,5 +30,5 @@ def report_failed_reservations(
 
 
 def report_shortage_episodes(spark: SparkSession, logs: str, output: str) -> DataFrame:
-    """Write when launches of a type began to fail in a zone, how many accounts that hit, and when one next succeeded."""
+    """Write when launches of a type began to fail in a zone, the accounts that it hit, and when one next succeeded."""
     return Output(output).table("shortage_episodes", shortage_episodes(read_api_logs(spark, logs)))

@@ -73,14 +73,15 @@ def combined(history: DataFrame) -> DataFrame:
 
 def as_history(points: DataFrame) -> DataFrame:
     """Every sample, in the shape of a period of its own."""
-    return points.where("metric_value IS NOT NULL").selectExpr(
-        *SERIES, "ts AS period_start", "1 AS period_seconds", "1L AS samples", "metric_value total", "metric_value maximum"
-    )
+    figures = ("1L AS samples", "metric_value AS total", "metric_value AS maximum")
+    samples = points.where("metric_value IS NOT NULL")
+    return samples.selectExpr(*SERIES, "ts AS period_start", "1 AS period_seconds", *figures)
 
 
 def with_averages(history: DataFrame) -> DataFrame:
     """The stored periods as they are reported."""
-    return history.selectExpr(*SERIES, "period_start", "period_seconds", "samples", "total / samples average", "maximum")
+    figures = ("samples", "total / samples AS average", "maximum")
+    return history.selectExpr(*SERIES, "period_start", "period_seconds", *figures)
 
 
 def _tier(text: str) -> Tier:

@@ -114,7 +114,7 @@ def listing_search(spark: SparkSession, data_dir: str, term: str = "FLAME") -> D
 
 
 def listing_index_search(spark: SparkSession, data_dir: str, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
-    """Index the bucket, update the index with this month's keys less unfinished uploads, and search it for many terms."""
+    """Index the bucket, add this month's keys, take out unfinished uploads, and search the index for many terms."""
     objects, folder = _objects(spark, data_dir), run_folder(spark, "search")
     earlier, index = F.col("last_modified") < PREVIOUS_INDEX_TIME, SearchIndex(spark, f"{folder}/index")
     unfinished = objects.where(trimmed(F.col("object_key")).endswith(UNFINISHED_UPLOAD))

@@ -34,7 +34,9 @@ _GRAM = 3
 class SearchIndex:
     """The index at `folder`. It has one writer at a time, and an update that was stopped can be run again."""
 
-    def __init__(self, spark: SparkSession, folder: str, block_keys: int = BLOCK_KEYS, shelf_blocks: int = SHELF_BLOCKS):
+    def __init__(
+        self, spark: SparkSession, folder: str, block_keys: int = BLOCK_KEYS, shelf_blocks: int = SHELF_BLOCKS
+    ):
         self.spark, self.block_keys, self.shelf_blocks = spark, block_keys, shelf_blocks
         place = "batch int, shelf bigint, block bigint"
         self.entries = AppendedTable(spark, f"{folder}/entries", f"object_key string, change int, {place}")

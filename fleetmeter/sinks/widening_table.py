@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetmeter.filesystem import FileSystem
@@ -67,7 +66,8 @@ class WideningTable:
     def read(self) -> DataFrame:
         """All rows in the current types, each with the `batch` of its delivery."""
         self._files.make_folder(self.folder)
-        return self.spark.read.schema(StructType([*self.schema, StructField("batch", StringType())])).parquet(self.folder)
+        with_batch = StructType([*self.schema, StructField("batch", StringType())])
+        return self.spark.read.schema(with_batch).parquet(self.folder)
 
     def batch_of(self, delivery: str) -> str:
         """A delivery is known by its path."""

@@ -88,7 +88,7 @@ def _place_chunks(notes: DataFrame) -> DataFrame:
         .withColumn("brackets", F.concat(F.first("opening").over(whole)[1:1], F.last("closing").over(whole)))
         .withColumn("level", level.otherwise(0))
     )
-    ends_in_list = "CASE WHEN level = 1 OR depth + open_list = 2 THEN true WHEN depth + outer_bracket <= 2 THEN false END"
+    ends_in_list = "if(level = 1 OR depth + open_list = 2, true, if(depth + outer_bracket <= 2, false, NULL))"
     intact = (
         F.col("brackets").isin("[]", "{}")
         & (F.sum("quotes").over(whole) % 2 == 0)

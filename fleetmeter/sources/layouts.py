@@ -41,9 +41,7 @@ _WIDER = {
     TimestampNTZType(): (TimestampType(),),
 }
 # The decimals that Spark reads each stored integer as.
-_AS_DECIMAL = {
-    ByteType(): DecimalType(10), ShortType(): DecimalType(10), IntegerType(): DecimalType(10), LongType(): DecimalType(20)
-}
+_AS_DECIMAL = dict.fromkeys((ByteType(), ShortType(), IntegerType()), DecimalType(10)) | {LongType(): DecimalType(20)}
 _MOST_DIGITS = 38
 
 
@@ -89,7 +87,8 @@ def widened(table: DataType, file: DataType, column: str = "") -> tuple[DataType
             fields, clashes = {field.name.lower(): field for field in table}, []
             for field in file:
                 stored = fields.get(field.name.lower(), field)
-                kind, own = widened(stored.dataType, field.dataType, f"{column}.{stored.name}" if column else stored.name)
+                name = f"{column}.{stored.name}" if column else stored.name
+                kind, own = widened(stored.dataType, field.dataType, name)
                 fields[field.name.lower()] = StructField(stored.name, kind)
                 clashes += own
             return StructType(list(fields.values())), clashes

@@ -36,8 +36,9 @@ class ProbeTailStream(Stream):
 
     def __init__(self, spark: SparkSession, folder: str, target: str):
         super().__init__(spark, folder)
-        self.lines = AppendedTable(spark, target, f"{SCHEMAS['telemetry_lines']}, saved_as string, byte_offset bigint")
-        self.unreadable = AppendedTable(spark, f"{folder}/unreadable", "saved_as string, byte_offset long, value string")
+        place = "saved_as string, byte_offset bigint"
+        self.lines = AppendedTable(spark, target, f"{SCHEMAS['telemetry_lines']}, {place}")
+        self.unreadable = AppendedTable(spark, f"{folder}/unreadable", f"{place}, value string")
 
     def follow(self, lines: DataFrame, every: str | None = None) -> DataFrame:
         """Land the rows of `follow_lines` at an interval, or else all that are there now."""

@@ -27,12 +27,13 @@ def memory(time: str, value: float, received: str | None = None) -> tuple:
     return sample("i-1", "mem_used_percent", DAY + time, value, DAY + (received or time))
 
 
-def test_a_half_hour_is_published_when_any_row_has_happened_and_arrived_after_its_deadline(spark, tmp_path, monkeypatch):
+def test_a_half_hour_closes_when_any_row_has_happened_and_arrived_after_its_deadline(spark, tmp_path, monkeypatch):
     source, output, append = tmp_path / "logs", str(tmp_path / "out"), AppendedTable.append
 
     def deliver(name: str, *events: tuple) -> list[tuple]:
         write_parquet(source / name, "api_logs", events)
-        return [(start.strftime("%H:%M"), *counts) for _, start, *counts in rows(publish_capacity_errors(spark, str(source), output))]
+        published = rows(publish_capacity_errors(spark, str(source), output))
+        return [(start.strftime("%H:%M"), *counts) for _, start, *counts in published]
 
     def fail_on_late_rows(table: AppendedTable, *arguments) -> None:
         if table.folder.endswith("late"):
@@ -78,7 +79,8 @@ def test_an_alarm_fires_clears_and_leaves_no_state_behind(spark, tmp_path):
 
 def test_own_rules_equal_a_walk_through_every_minute(spark, tmp_path):
     random, start = Random(0), utc(f"{DAY}08:00")
-    loads = {(subject, at): float(random.randrange(100)) for subject in "ab" for at in range(90) if random.random() < 0.9}
+    sampled = [(subject, at) for subject in "ab" for at in range(90) if random.random() < 0.9]
+    loads = {minute: float(random.randrange(100)) for minute in sampled}
     limits = {"brief": (80, 1), "long": (30, 3), "high": (50, 3)}
     common = {"namespace": "AWS/EC2", "metric": "CPUUtilization", "statistic": "Maximum", "period_seconds": 60}
     rules = {name: common | {"threshold": limit, "periods": periods} for name, (limit, periods) in limits.items()}
@@ -95,6 +97,7 @@ def test_own_rules_equal_a_walk_through_every_minute(spark, tmp_path):
                 breaching = all(loads.get((subject, at - back), 0) > limit for back in range(periods))
                 if state != (state := "ALARM" if breaching else "OK"):
                     expected.append((name, subject, utc(times[at + 1]), state, loads.get((subject, at))))
-    assert rows(publish_alarm_changes(spark, source, f"{tmp_path}/out", f"{tmp_path}/rules.json", 120)) == sorted(expected)
+    changes = publish_alarm_changes(spark, source, f"{tmp_path}/out", f"{tmp_path}/rules.json", lateness_seconds=120)
+    assert rows(changes) == sorted(expected)
     with pytest.raises(JobError, match="cannot read the alarm rules"):
         publish_alarm_changes(spark, source, f"{tmp_path}/other", f"{tmp_path}/broken.json")

@@ -46,7 +46,8 @@ def test_a_batch_reads_the_same_after_the_file_has_grown_further(tmp_path):
 
 
 def test_hidden_files_are_ignored_and_a_shrunken_one_starts_afresh(tmp_path):
-    reader = GrowthReader(f"file:{write_files(tmp_path, {'a/b': 'long line\n', '.draft': 'x\n', '_work/c': 'x\n'})}", 99)
+    write_files(tmp_path, {"a/b": "long line\n", ".draft": "x\n", "_work/c": "x\n"})
+    reader = GrowthReader(f"file:{tmp_path}", 99)
     start = reader.latestOffset()
     write_files(tmp_path, {"a/b": b"n\xffw\n"})
     assert list(start) == ["a/b"] and read_between(reader, start, reader.latestOffset()) == [(0, "n\ufffdw")]

@@ -39,7 +39,8 @@ def test_the_highest_download_wins_whole_in_any_order(spark, tmp_path, order):
 
 
 def test_a_landing_keeps_other_namespaces_series_and_days(spark, tmp_path):
-    files = {"i-1/a.json": reply([0], Average=1), "b/b.json": reply([0], Average=2), "c/c.json": reply([0], [], day=9, Sum=3)}
+    files = {"i-1/a.json": reply([0], Average=1), "b/b.json": reply([0], Average=2)}
+    files["c/c.json"] = reply([0], [], day=9, Sum=3)
     saved, data = write_files(tmp_path / "saved", files), str(tmp_path / "data")
     store = MetricStore(spark, f"{data}/{METRIC_STORE}")
     land_metric_replies(spark, f"{saved}/i-1", data)
@@ -59,5 +60,6 @@ def test_within_a_download_the_last_reply_gives_each_statistic(spark, tmp_path):
     saved = write_files(tmp_path / "saved", files)
     os.utime(f"{saved}/i-1/old.json", (1e9, 1e9))
     landed = land_metric_replies(spark, saved, str(tmp_path / "data"))
-    assert rows(landed, "statistic", "metric_value") == [*[("Average", 1.0)] * 2, ("Average", 9.0), *[("Maximum", 9.0)] * 2]
+    expected = [*[("Average", 1.0)] * 2, ("Average", 9.0), *[("Maximum", 9.0)] * 2]
+    assert rows(landed, "statistic", "metric_value") == expected
     assert rows(read_metric_points(spark, f"{saved}/*/*.json", "Average"), "metric_value") == [(1.0,), (1.0,), (9.0,)]

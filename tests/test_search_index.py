@@ -54,7 +54,8 @@ def test_a_search_reads_only_its_terms_postings_and_their_shelves(spark, tmp_pat
 
 
 def test_a_stopped_update_is_unseen_until_it_is_run_again(spark, tmp_path, monkeypatch):
-    lists, index, append = write_files(tmp_path, {"old": "a.log", "new": "b.log"}), f"{tmp_path}/index", AppendedTable.append
+    lists = write_files(tmp_path, {"old": "a.log", "new": "b.log"})
+    index, append = f"{tmp_path}/index", AppendedTable.append
 
     def found() -> list[tuple]:
         return rows(search_index(spark, index, f"{tmp_path}/out", ["."]), "path")

@@ -1,6 +1,7 @@
 """Shortage episodes, savings and the report's grains, on cases that are worked by hand. All rows are made up."""
 
 import json
+from itertools import product
 
 from fleetmeter.plans import rightsizing
 from fleetmeter.plans.capacity import CAPACITY_ERROR, shortage_episodes
@@ -30,7 +31,8 @@ def test_a_shortage_lasts_until_a_strictly_later_success(spark):
 
 
 def test_savings_weigh_each_change_by_last_months_hours(spark):
-    changes = [("i-1", 8, "downsize", 2), ("i-2", 2, "upsize", 4), ("i-3", 4, "downsize", 2), ("i-4", 4, "no_fit", None)]
+    changes = [("i-1", 8, "downsize", 2), ("i-2", 2, "upsize", 4), ("i-3", 4, "downsize", 2)]
+    changes.append(("i-4", 4, "no_fit", None))
     advice = frame(spark, "instance_id string, vcpus long, action string, recommended_vcpus long", changes)
     instances = frame(spark, "ec2_instances", [instance(name, account_id="a") for name, *_ in changes])
     items = [line_item("i-1", 12.5), line_item("i-1", -2), line_item("i-2", 100), line_item("i-3", 9, period="2026-02")]
@@ -40,8 +42,8 @@ def test_savings_weigh_each_change_by_last_months_hours(spark):
 
 
 def test_one_aggregation_gives_the_hours_of_all_five_report_tables(spark):
-    places = [(month, region, family) for month in (1, 3, 4) for region in ("east", "west") for family in ("m7a", "c7a")]
-    figures = [("AWS", 2025, month, region, "AMD", family, 10.25 * at, 2) for at, (month, region, family) in enumerate(places)]
+    places = product((1, 3, 4), ("east", "west"), ["AMD"], ("m7a", "c7a"))
+    figures = [("AWS", 2025, *place, 10.25 * at, 2) for at, place in enumerate(places)]
     records = frame(spark, LONG_SCHEMA, figures)
     report, grains = VendorReport.of(records), hours_by_grain(records)
     assert physical_plan(grains).count("Exchange") == 1

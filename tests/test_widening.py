@@ -41,7 +41,8 @@ def test_types_widen_only_where_every_value_survives(spark, left, right, common)
 
 def test_stored_files_are_read_in_the_wider_types_without_being_rewritten(spark, tmp_path):
     table = WideningTable(spark, f"{tmp_path}/table", PERIOD, "year string")
-    write_parquet(tmp_path / "a/year=2026/month=01/[1].parquet", "n int, cost int, tag struct<x: float>", [(1, 7, (0.5,))])
+    narrow = "n int, cost int, tag struct<x: float>"
+    write_parquet(tmp_path / "a/year=2026/month=01/[1].parquet", narrow, [(1, 7, (0.5,))])
     write_parquet(tmp_path / "a/year=2026/month=1/2.parquet", "N bigint", [(2**62 + 1,)])
     later = "year string, month string, cost decimal(4,2), tag struct<x: double, y: string>"
     write_parquet(tmp_path / "b/3.parquet", later, [("2026", "02", Decimal("0.25"), (0.1, "new"))])
