@@ -1,7 +1,7 @@
 """What a page's markup says outright: which heading is the headline, and which boxes are no part of the article."""
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import islice
 
 from fleetmeter.llm.html_tree import HEADINGS, Node, Page, containing, path, within, words_of
@@ -128,15 +128,12 @@ def _threads(nodes: list[Node], _: set[Node]) -> set[Node]:
 
 def _appended_articles(nodes: list[Node], spared: set[Node]) -> set[Node]:
     """Articles in a box that ends an article are comments on it, unless they are most of it, as in a live blog."""
-    outer = [node for node in spared if node.tag == "article" and node.children[-1].tag in ("div", "section")]
-    found = set()
-    for article in outer:
-        nested = {node for node in article.children[-1].children if node.tag == "article"}
-        inside, chars = set(within(nodes, nested)), Counter()
-        for node in within(nodes, {article}):
-            chars[node in inside] += node.chars
-        found |= nested if chars[True] < chars[False] else set()
-    return found
+    article = next((node for node in reversed(nodes) if node.tag == "article" and node in spared), None)
+    if not article or article.children[-1].tag not in ("div", "section"):
+        return set()
+    nested = {node for node in article.children[-1].children if node.tag == "article"}
+    appended, whole = (sum(node.chars for node in within(nodes, roots)) for roots in (nested, {article}))
+    return nested if 2 * appended < whole else set()
 
 
 def orphaned_headings(nodes: list[Node]) -> set[Node]:
