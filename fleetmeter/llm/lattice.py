@@ -75,53 +75,73 @@ class PieceModel:
 
 
 class _Lattice:
-    """The positions between the bytes of many words, which the recursions walk through in step."""
+    """The positions between the bytes of many words.
+
+    Every segmentation passes through a position that no piece runs across, so the strands between such positions
+    are independent. The recursions walk through all strands in step, however long the words are.
+    """
 
     def __init__(self, model: PieceModel, words: ArrowColumn):
         spelled = utf8_bytes(words)
         lengths = spelled.lengths + 1
         starts = bounds_of(lengths + 1)[:-1]
-        self._logs, self._ends = model.log_probabilities, starts + lengths
-        data = np.full(self._ends[-1] + 1, _STOP)
+        self._logs = model.log_probabilities
+        data = np.full(starts[-1] + lengths[-1] + 1, _STOP)
         data[starts] = ord(" ")
         data[ranges(starts + 1, spelled.lengths).values] = spelled.values
 
         # Row n has, for each position, the trie node of the n + 1 bytes that end there, or else the root.
         arriving, reached, nodes = [], np.arange(len(data)), np.zeros(len(data), np.int64)
+        longest = np.zeros(len(data), np.int64)
         while len(reached):
             nodes = model.branches.get_indexer(nodes * (_STOP + 1) + data[reached]) + 1
             alive = np.flatnonzero(nodes)
             reached, nodes = reached[alive] + 1, nodes[alive]
             arriving.append(np.zeros(len(data), np.int32))
             arriving[-1][reached] = nodes
+            longest[reached[self._logs[nodes] > -np.inf]] = len(arriving)
         self._arriving = np.stack(arriving[:-1])
         self._spans = np.arange(1, len(arriving))[:, None]
-        self._starts = starts[np.argsort(-lengths)]
-        self._words_reaching = np.bincount(lengths)[::-1].cumsum()[::-1]
+
+        cuts = _uncrossed(longest)
+        in_word = data[cuts[:-1]] != _STOP
+        starts, self._ends, self._words = cuts[:-1][in_word], cuts[1:][in_word], np.cumsum(~in_word)[in_word]
+        self._starts = starts[np.argsort(starts - self._ends, kind="stable")]
+        self._strands_reaching = np.bincount(self._ends - starts)[::-1].cumsum()[::-1]
 
         self._forward = np.zeros(len(data))
-        for depth in range(1, len(self._words_reaching)):
+        for depth in range(1, len(self._strands_reaching)):
             positions, _, _, paths = self._edges(depth)
             best = paths.max(axis=0)
             self._forward[positions] = best + np.log(np.exp(paths - best).sum(axis=0))
 
     def marginals(self) -> np.ndarray:
-        return self._forward[self._ends]
+        return np.bincount(self._words, self._forward[self._ends])
 
     def expected_counts(self, weights: np.ndarray) -> np.ndarray:
-        """Send each word's weight back from its end, dividing it among the arriving edges by their probability."""
+        """Send each word's weight back through its strands, dividing it among arriving edges by their probability."""
         through, carried = np.zeros(len(self._forward)), np.zeros(self._arriving.shape)
-        through[self._ends] = weights
-        for depth in range(len(self._words_reaching) - 1, 0, -1):
+        through[self._ends] = weights[self._words]
+        for depth in range(len(self._strands_reaching) - 1, 0, -1):
             positions, origins, nodes, paths = self._edges(depth)
             flows = np.exp(paths - self._forward[positions]) * through[positions]
-            inside = nodes > 0
+            inside = (nodes > 0) & (self._spans[:depth] < depth)
             through[origins[inside]] += flows[inside]
             carried[:depth, positions] = flows
         return np.bincount(self._arriving.ravel(), carried.ravel(), len(self._logs))
 
     def _edges(self, depth: int) -> tuple[np.ndarray, ...]:
-        """The positions `depth` bytes into the words and, by piece length, each edge's origin, node and log weight."""
-        positions = self._starts[: self._words_reaching[depth]] + depth
+        """The positions `depth` bytes into strands and, by piece length, each edge's origin, node and log weight."""
+        positions = self._starts[: self._strands_reaching[depth]] + depth
         origins, nodes = positions - self._spans[:depth], self._arriving[:depth].take(positions, axis=1)
-        return positions, origins, nodes, self._forward[origins] + self._logs.take(nodes)
+        before = self._forward[origins]
+        # A strand's start holds the total of the strand that ends there.
+        before[depth - 1 :] = 0
+        return positions, origins, nodes, before + self._logs.take(nodes)
+
+
+def _uncrossed(longest: np.ndarray) -> np.ndarray:
+    """The positions that no piece runs across, given the length of the longest one that ends at each."""
+    positions = np.arange(len(longest))
+    earliest_origin = np.minimum.accumulate((positions - longest)[::-1])[::-1]
+    return np.flatnonzero(np.append(earliest_origin[1:], len(longest)) >= positions)

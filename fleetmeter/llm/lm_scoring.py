@@ -24,7 +24,7 @@ from fleetmeter.workspace import working_table
 
 # Added to every count of the baseline.
 SMOOTHING = 0.5
-# The broadcast part of the word table has at most so many words, of at most so many bytes.
+# The broadcast part of the word table has room for so many words of so many bytes. A longer one counts as several.
 COMMON_WORDS = 2**19
 COMMON_WORD_BYTES = 32
 
@@ -46,7 +46,7 @@ class LatticeLanguageModel:
 
         Each of the `passes` is a step of expectation-maximisation in which the vocabulary's own scores are
         worth `prior_count` pieces; with 0 they are used as they are. The pieces themselves never change.
-        Null text is empty, repeated rows count again, and words of any length count whole, long ones slowly.
+        Null text is empty, repeated rows count again, and words of any length count whole.
         Without training rows, every word is unknown and the vocabulary's scores stand.
         """
         counted = map_portions(training.select("text"), _count_words, "word string, count long", size=2**23)
@@ -73,8 +73,8 @@ class LatticeLanguageModel:
         smoothed word counts. Other columns are ignored, and no rows give no rows.
 
         Up to `common_words` frequent words are looked up in the tasks and only the others by a join. The scores
-        do not depend on that number. Words over 32 bytes always take the join, where adaptive execution splits a
-        frequent one, and a very long word takes a step for each of its bytes.
+        do not depend on that number. A very long word costs as much as its bytes would in short ones, except for
+        a stretch such as `======` in which every position lies within some piece: that takes a step for each byte.
         """
         going_on = self.pieces.log_probabilities + math.log1p(-self.end_probability)
         pieces = PieceModel(self.pieces.branches, going_on)
@@ -104,13 +104,12 @@ class LatticeLanguageModel:
         )
 
     def _common_words(self, pieces: PieceModel, limit: int) -> pa.Table:
-        """The most frequent short words, cut off between two classes of frequency so that no sort is needed."""
-        short = self.word_counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-        frequency = F.floor(4 * F.log2("count"))
-        classes = sorted(short.groupBy(frequency).count().collect(), reverse=True)
+        """The most frequent words, cut off between two classes of frequency so that no sort is needed."""
+        frequency, room = F.floor(4 * F.log2("count")), F.ceil(F.octet_length("word") / COMMON_WORD_BYTES)
+        classes = sorted(self.word_counts.groupBy(frequency).agg(F.sum(room)).collect(), reverse=True)
         totals = np.cumsum([size for _, size in classes])
         admitted = [level for (level, _), total in zip(classes, totals) if total <= limit]
-        common = short.where(frequency >= min(admitted, default=math.inf))
+        common = self.word_counts.where(frequency >= min(admitted, default=math.inf))
         schema = "word string, count long, log double"
         return map_portions(common, partial(_score_words, pieces), schema, sized_by="word").toArrow()
 

@@ -1,11 +1,13 @@
 import math
 from collections import Counter
 from collections.abc import Iterator
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from fleetmeter.llm import lattice
 from fleetmeter.llm.lattice import PieceModel
 from fleetmeter.llm.lm_scoring import LatticeLanguageModel
 from fleetmeter.llm.queries import in_fold, load
@@ -85,3 +87,22 @@ def test_adapting_the_scores_helps_held_out_text_and_gibberish_stays_unlikely(sp
         return sum(score for (score,) in rows(model.score(held_out), "score"))
 
     assert total(adapted) > max(total(given), total(adapted, "reverse(text)"))
+
+
+def test_a_very_long_word_equals_the_plain_recursion_and_takes_few_steps(monkeypatch):
+    word, steps, edges = "".join(Random(0).choices("aabbz", k=20_000)), [], lattice._Lattice._edges
+    spelled, forward = f" {word}".encode(), [0.0]
+    for end in range(1, len(spelled) + 1):
+        origins = (start for start in range(max(end - 3, 0), end) if spelled[start:end] in WEIGHTS)
+        forward.append(np.logaddexp.reduce([forward[at] + math.log(probability([spelled[at:end]])) for at in origins]))
+
+    monkeypatch.setattr(lattice._Lattice, "_edges", lambda own, depth: steps.append(depth) or edges(own, depth))
+    assert TOY.word_logs(pa.array([word])) == pytest.approx(forward[-1:], rel=1e-10)
+    assert len(steps) < 30
+
+
+def test_frequent_long_words_stay_out_of_the_join_as_far_as_there_is_room(spark):
+    address = f"https://example.test/{'a' * 70}"
+    model = LatticeLanguageModel.learn(documents(spark, [(0, f"{address} " * 9 + "ab ab rare")]), TOY, passes=0)
+    common = [sorted(model._common_words(TOY, room)["word"].to_pylist()) for room in (2, 3, 4)]
+    assert common == [[], [address], ["ab", address]]
