@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.llm.tasks import Batches, Columns, map_groups, portions
 from fleetmeter.llm.tokens import DocumentEncoder
+from fleetmeter.operators.lookup import Lookup
 
 POOL_BYTES = 2**22
 
@@ -26,6 +27,7 @@ _PIECES = """
     doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long,
     window long, step_id long, rank long, ids binary"""
 _ROW_BYTES = 64
+_BUNDLES_PER_POOL = 4
 # A sequence's or step's id has its pool above these bits, and its number in the pool below.
 _NUMBER_BITS = 32
 
@@ -108,16 +110,13 @@ def pack_documents(
     integers. Ids of sequences and steps are unique but not consecutive.
 
     Null or empty text is the end id alone, and a text of any length is cut into as many pieces as it needs.
-    Every row is packed, with or without an id; `copy` tells the rows of one id apart. Ties in length go
-    by id, and a pool that swells to four times its size is packed in several goes in the order of its ids, so the
-    result depends on neither the order nor the partitioning of the rows. Other columns are ignored, and no rows
-    give no rows.
+    Every row is packed, with or without an id; `copy` tells the rows of one id apart, and where these would fill
+    more than a pool they are spread over many. Ties in length go by id, and a pool that swells to four times its
+    size is packed in several goes in the order of its ids, so the result depends on neither the order nor the
+    partitioning of the rows. Other columns are ignored, and no rows give no rows.
     """
     texts = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
-    total = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_ROW_BYTES)))).first()[0] or 0
-    lot = F.xxhash64(F.lit(seed), "doc_id", F.expr("if(doc_id IS NULL, text, NULL)"))
-    pooled = texts.withColumn("pool", F.pmod(lot, F.lit(total // pool_bytes + 1)))
-    ordered = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
+    ordered = _deal(texts, pool_bytes, seed).sortWithinPartitions("pool", "doc_id", "text")
     return map_groups(ordered, ["pool"], partial(_pack_pool, encoder, tiers, 4 * pool_bytes), _PIECES)
 
 
@@ -130,15 +129,37 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     return sequences.withColumns({"lengths": F.col("pieces.length"), "ids": padded}).drop("pieces")
 
 
+def _deal(texts: DataFrame, pool_bytes: int, seed: int) -> DataFrame:
+    """Shuffle each row to its `pool`, and say whether other rows of its id may be `scattered` over other pools."""
+    size = F.greatest(F.octet_length("text"), F.lit(_ROW_BYTES))
+    drawn = texts.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", F.expr("if(doc_id IS NULL, text, NULL)")))
+    overfull = (F.count("*") > 1) & (F.sum(size) > pool_bytes)
+    lots = drawn.groupBy("lot").agg(F.sum(size).alias("bytes"), overfull.alias("crowded"))
+    total, any_crowded = lots.selectExpr("coalesce(sum(bytes), 0)", "any(crowded)").first()
+
+    bundles = drawn.withColumns({"rows": F.lit(1).cast("long"), "scattered": F.isnull("doc_id")})
+    if any_crowded:
+        marked = Lookup.measure(lots.where("crowded").drop("bytes")).attach(bundles, ["lot"], "left")
+        # Equal rows cannot be told apart by a hash. They are counted, and dealt in bundles with lots of their own.
+        counted = marked.where("crowded").groupBy("lot", "doc_id", "text").count()
+        firsts = counted.withColumn("most", F.ceil(pool_bytes / _BUNDLES_PER_POOL / size))
+        split = firsts.withColumn("first", F.expr("explode(sequence(0, count - 1, most))")).selectExpr(
+            "doc_id", "text", "xxhash64(lot, text, first) lot", "least(most, count - first) rows", "true scattered"
+        )
+        bundles = marked.where("crowded IS NULL").drop("crowded").unionByName(split)
+    pooled = bundles.withColumn("pool", F.pmod("lot", F.lit(total // pool_bytes + 1))).drop("lot").repartition("pool")
+    return pooled.withColumn("row", F.expr("explode(sequence(1, rows))")).drop("row", "rows")
+
+
 def _pack_pool(encoder: DocumentEncoder, tiers: Tiers, limit: int, key: tuple, batches: Batches) -> Iterator[Columns]:
-    sequence_id = step_id = key[0] << _NUMBER_BITS
-    # Rows without an id lie in all pools, so each pool numbers them from a start of its own.
-    seen: dict[int | None, int] = {None: sequence_id}
+    first_id = sequence_id = step_id = key[0] << _NUMBER_BITS
+    seen: dict[int | None, int] = {}
     for portion in portions(batches, "text", limit, rows=limit // _ROW_BYTES + 1):
         tokens = encoder.encode(portion["text"])
         copies = []
-        for doc_id in portion["doc_id"].to_pylist():
-            copies.append(seen.get(doc_id, 0))
+        for doc_id, scattered in zip(portion["doc_id"].to_pylist(), portion["scattered"].to_pylist()):
+            # Where an id's rows lie in many pools, each pool numbers them from a start of its own.
+            copies.append(seen.get(doc_id, first_id if scattered else 0))
             seen[doc_id] = copies[-1] + 1
 
         placed = []

@@ -78,6 +78,17 @@ def test_an_oversized_pool_is_packed_alike_in_any_row_order(spark, encoder):
     assert rows(forward) == rows(backward)
 
 
+@pytest.mark.parametrize(("hot_id", "versions"), [(7, 1), (7, 3_000), (None, 1)])
+def test_the_rows_of_a_hot_id_are_spread_over_the_pools(spark, encoder, hot_id, versions):
+    records = [(number, prose(number, 30)) for number in range(10, 3_010)]
+    given = documents(spark, records + [(hot_id, prose(number % versions, 30)) for number in range(3_000)])
+    pieces = pack_documents(given, encoder, pool_bytes=2**15).toArrow()
+    assert rows(pieces) == rows(pack_documents(given.repartition(5), encoder, pool_bytes=2**15))
+    firsts = [place for start, *place in rows(pieces, "start", "doc_id", "copy", "sequence_id") if start == 0]
+    assert len(firsts) == len({(doc_id, copy) for doc_id, copy, _ in firsts}) == 6_000
+    assert max(Counter(sequence >> 32 for *_, sequence in firsts).values()) < 750
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_the_plan_equals_a_search_of_all_pieces_at_every_step(seed):
     random = Random(seed)
