@@ -50,12 +50,13 @@ def collapse_copies(sketches: DataFrame) -> DataFrame:
     """One row per `id`, with the smallest id of equal `digest` as its `node` and the number of such `copies`.
 
     `sketches` has the columns `id`, `digest` (null if the item can link with nothing), `fingerprint` and
-    `bytes` of the content, and whatever else describes it. Of the `rows` that share an id, the one with the
-    greatest digest counts. Rows without an id link with nothing.
+    `bytes` of the content, and whatever else describes it. Of the `rows` that share an id and have a digest, the
+    one with the greatest fingerprint counts. Rows without an id link with nothing.
     """
     others = [name for name in sketches.columns if name not in ("id", "digest")]
     sketch = F.struct(F.expr("if(id IS NULL, NULL, digest) AS digest"), *others)
-    merged = sketches.groupBy("id").agg(F.max(sketch).alias("sketch"), F.count("*").alias("rows"))
+    standing = F.max_by(sketch, F.struct(F.isnotnull("digest"), "fingerprint"))
+    merged = sketches.groupBy("id").agg(standing.alias("sketch"), F.count("*").alias("rows"))
     items = working_table(merged.select("id", "rows", "sketch.*"), "sketches")
     groups = items.where("digest IS NOT NULL").groupBy("digest").agg(F.expr("min(id) node"), F.expr("count(*) copies"))
     joined = items.join(working_table(groups.where("copies > 1"), "copies"), "digest", "left")

@@ -97,9 +97,13 @@ def jaccard_join(
 
 
 def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
-    """One row of the document with the smallest id of each class of `jaccard_join`. Rows without an id all stay."""
+    """The document with the smallest id of each class of `jaccard_join`. Rows without an id all stay.
+
+    Of rows that share an id, one with the text that was compared stays, so no near copy is left behind.
+    """
     verdicts = jaccard_join(documents, count_links=False, **options).withColumnRenamed("doc_id", "key")
-    kept = keep_documents(documents.where("doc_id IS NOT NULL"), verdicts, F.col("doc_id").cast("long"))
+    compared = F.struct(F.col("text").rlike(r"\S").eqNullSafe(True), F.xxhash64("text"))
+    kept = keep_documents(documents.where("doc_id IS NOT NULL"), verdicts, F.col("doc_id").cast("long"), compared)
     return kept.union(documents.where("doc_id IS NULL"))
 
 

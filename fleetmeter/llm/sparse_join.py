@@ -29,12 +29,15 @@ def with_notes(frame: DataFrame, notes: DataFrame, key: str) -> DataFrame:
     return flagged.where("NOT _noted").unionByName(noted, allowMissingColumns=True).drop("_noted")
 
 
-def keep_documents(documents: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
-    """One row of each document that is kept, with all its columns.
+def keep_documents(documents: DataFrame, verdicts: DataFrame, key: Column, preference: Column) -> DataFrame:
+    """Of each document that is kept, the row of greatest `preference`, with all its columns.
 
     `verdicts` has a document's `key`, its number of `rows` and whether it is `kept`. Documents without
     a verdict stay.
     """
     notes = working_table(verdicts.where("NOT kept OR rows > 1").select("key", "kept"), "verdicts")
-    wrapped = documents.select(key.alias("key"), F.struct("*").alias("document"))
-    return with_notes(wrapped, notes, "key").where("kept IS NOT FALSE").select("document.*")
+    wrapped = documents.select(key.alias("key"), preference.alias("preference"), F.struct("*").alias("document"))
+    flagged = flag_possible(wrapped, notes, F.col("key"), "noted")
+    chosen = flagged.where("noted").groupBy("key").agg(F.max_by("document", "preference").alias("document"))
+    kept = chosen.join(notes.where("NOT kept"), "key", "left_anti")
+    return flagged.where("NOT noted").select("document.*").union(kept.select("document.*"))

@@ -98,3 +98,11 @@ def test_the_banding_reaches_its_recall_at_the_threshold():
     assert found == pytest.approx(banding.recall(0.8), abs=0.02)
     with pytest.raises(ValueError, match="cannot reach"):
         Banding.for_recall(0.1, 0.999, 8)
+
+
+def test_an_id_with_several_texts_keeps_the_one_that_was_compared(spark):
+    texts = [prose(seed, 30) for seed in range(40)]
+    records = [(number // 2, text) for number, text in enumerate(texts)] + [(number, " ") for number in range(20)]
+    records += list(enumerate(texts, 100))
+    for ordered in (records, records[::-1]):
+        assert rows(drop_near_copies(documents(spark, ordered)), "text") == sorted((text,) for text in texts)
