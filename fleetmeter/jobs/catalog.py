@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,8 +15,9 @@ from fleetmeter.functions.choices import translated
 from fleetmeter.plans import catalog
 from fleetmeter.plans.catalog import PERIOD
 from fleetmeter.sinks.output import Output
-from fleetmeter.sinks.widening_table import REFUSAL_SCHEMA, WideningTable
+from fleetmeter.sinks.widening_table import WideningTable
 from fleetmeter.sources.csv_files import open_csv
+from fleetmeter.sources.layouts import REFUSAL_SCHEMA, Layouts, widened
 from fleetmeter.sources.tables import SCHEMAS, empty_frame, source_must_exist
 from fleetmeter.workspace import checkpoint
 
@@ -27,11 +29,20 @@ _PERIOD_SCHEMA = ", ".join(f"{name} string" for name in PERIOD)
 def load_aws_usage(spark: SparkSession, source: str, output: str, table: str) -> DataFrame:
     """Land AWS line items in year and month folders, register them as a table and list its periods.
 
-    A delivery holds whole periods. It replaces those, adds new ones and leaves all others in place.
+    A delivery holds whole periods. It replaces those, adds new ones and leaves all others in place. Types that
+    differ are widened where no value can change, for which the table is registered anew. If some file cannot fit,
+    nothing is loaded, and a notice names each such file with its column and both types.
     """
-    delivery, files = _read_delivery(spark, source), FileSystem(spark)
-    location = files.qualified(Output(output).claim(spark, "aws_usage"))
-    _register(spark, table, location, delivery.schema)
+    folder, files = Output(output), FileSystem(spark)
+    location = files.qualified(folder.claim(spark, "aws_usage"))
+    schema = StructType.fromDDL(_PERIOD_SCHEMA)
+    if spark.catalog.tableExists(table):
+        schema = _registered_schema(spark, table, location)
+    elif files.matches(f"{location}/year=*"):
+        schema = _schema_holding(spark, location, schema, folder)
+    schema = _schema_holding(spark, source, schema, folder)
+    _register(spark, table, location, schema)
+    delivery = spark.read.schema(schema).parquet(source)
     if not files.matches(f"{source}/year=*/month=*"):
         # Files that mix periods would each leave a sliver in every folder. Rebalancing gives evenly
         # sized files instead, and splits a period that dwarfs the others.
@@ -82,31 +93,50 @@ def _periods_of(spark: SparkSession, delivery: str, refused: DataFrame) -> DataF
     return rows.selectExpr(*(f"string(NULL) AS {name}" for name in PERIOD))
 
 
-def _read_delivery(spark: SparkSession, source: str) -> DataFrame:
-    """Read every column that any delivered file has. The period stays text even if it is in folder names."""
-    with source_must_exist(source, "line items"):
-        merged = spark.read.parquet(source, mergeSchema=True).schema
-    schema = StructType([field for field in merged if field.name not in PERIOD])
-    for name in PERIOD:
-        schema.add(name, "string")
-    return spark.read.schema(schema).parquet(source)
+def _schema_holding(spark: SparkSession, source: str, schema: StructType, folder: Output) -> StructType:
+    """Widen a schema to every column of every file of a source. The period stays text even if it is in folder names."""
+    if (delivered := _common_schema(spark, source)) is not None:
+        wider, clashes = widened(schema, StructType([field for field in delivered if field.name not in PERIOD]))
+        if not clashes:
+            return wider
+    wider, refused = Layouts.find(spark, source).fit(schema)
+    if refused is not None:
+        folder.notices("refused_files", refused, "refused")
+        raise JobError(f"some files at {source} do not fit the table; {folder.path('refused_files')} lists them")
+    return wider
+
+
+def _common_schema(spark: SparkSession, source: str) -> StructType | None:
+    """The columns of all files, unless some column's type differs between them."""
+    try:
+        with source_must_exist(source, "line items"):
+            return spark.read.parquet(source, mergeSchema=True).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        return None
+
+
+def _registered_schema(spark: SparkSession, table: str, location: str) -> StructType:
+    details = dict(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table}).drop("comment").collect())
+    if details.get("Type") != "EXTERNAL" or FileSystem(spark).qualified(details["Location"]) != location:
+        raise JobError(f"the table {table} exists already and is not an external one at {location}")
+    return spark.table(table).schema
 
 
 def _register(spark: SparkSession, table: str, location: str, schema: StructType) -> None:
-    """Create the external table, or add the columns that it does not have yet."""
-    files = FileSystem(spark)
-    if not spark.catalog.tableExists(table):
-        files.make_folder(location)
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:table) ({schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(PERIOD)}) LOCATION :location",
-            {"table": table, "location": location},
-        )
-        return
-    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table})
-    registered = details.where("col_name = 'Location'").tail(1)
-    if not registered or files.qualified(registered[0].data_type) != location:
-        raise JobError(f"the table {table} exists already and does not lie at {location}")
-    known = {name.lower() for name in spark.table(table).columns}
-    if added := [field for field in schema if field.name.lower() not in known]:
-        spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({StructType(added).toDDL()})", {"table": table})
+    """Create the external table, or bring its columns up to date."""
+    if spark.catalog.tableExists(table):
+        known = {field.name: field.dataType for field in spark.table(table).schema}
+        if all(known.get(field.name, field.dataType) == field.dataType for field in schema):
+            if added := [field for field in schema if field.name not in known]:
+                spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD COLUMNS ({StructType(added).toDDL()})", {"table": table})
+            return
+        # Spark cannot change a column's type in a Parquet table. Dropping an external one leaves all its files.
+        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+    FileSystem(spark).make_folder(location)
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:table) ({schema.toDDL()}) USING parquet "
+        f"PARTITIONED BY ({', '.join(PERIOD)}) LOCATION :location",
+        {"table": table, "location": location},
+    )

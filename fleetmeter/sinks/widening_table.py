@@ -15,10 +15,6 @@ from fleetmeter.filesystem import FileSystem
 from fleetmeter.sinks.appended_table import AppendedTable
 from fleetmeter.sources.layouts import Clash, Layouts, widened
 
-REFUSAL_SCHEMA = "file string, column string, table_type string, file_type string"
-
-_NOT_PARQUET = "not Parquet"
-
 
 class WideningTable:
     """The table at `folder`, in subfolders by the text columns `partition_by`.
@@ -45,16 +41,9 @@ class WideningTable:
         """
         if self._files.exists(f"{self.folder}/batch={self.batch_of(delivery)}"):
             return None
-        layouts, schema, clashes = Layouts.find(self.spark, delivery), self.schema, []
-        for layout, delivered in layouts.schemas.items():
-            wider, own = widened(schema, delivered)
-            own = own or self._unreadable(wider)
-            clashes += [(layout, *clash) for clash in own]
-            schema = schema if own else wider
-        if clashes or not layouts.all_readable:
-            reasons = [*clashes, (_NOT_PARQUET, None, None, _NOT_PARQUET)]
-            named = self.spark.createDataFrame(reasons, REFUSAL_SCHEMA).withColumnRenamed("file", "layout")
-            return layouts.files.fillna({"layout": _NOT_PARQUET}).join(named, "layout").drop("layout")
+        schema, refused = Layouts.find(self.spark, delivery).fit(self.schema, self._unreadable)
+        if refused is not None:
+            return refused
         # The schema goes first, since a wider one does no harm if the rows never follow.
         if schema != self.schema:
             self._files.publish_text(f"{self.folder}/_schemas/{len(self._schema_files()):010d}.json", schema.json())

@@ -1,6 +1,6 @@
 """Parquet files whose columns or types differ: which layouts occur, and the narrowest that holds them all."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 from typing import NamedTuple, Self
@@ -32,6 +32,9 @@ from fleetmeter.sources.saved_files import percent_decoded
 from fleetmeter.sources.tables import source_must_exist
 from fleetmeter.workspace import working_table
 
+REFUSAL_SCHEMA = "file string, column string, table_type string, file_type string"
+
+_NOT_PARQUET = "not Parquet"
 # For each type, narrowest first, those that hold all its values and that Spark reads its files as. Times are UTC.
 _WIDER = {
     ByteType(): (ShortType(), IntegerType(), LongType(), DoubleType()),
@@ -73,6 +76,22 @@ class Layouts:
         schemas = {layout: spark.read.parquet(_literally(file)).schema for layout, file in examples.items() if layout}
         return cls(files, schemas, None not in examples)
 
+    def fit(
+        self, schema: StructType, objections: Callable[[StructType], list[Clash]] = lambda wider: []
+    ) -> tuple[StructType, DataFrame | None]:
+        """Widen a schema to hold all layouts. If any does not fit, also name its files, the column and both types."""
+        clashes = []
+        for layout, delivered in self.schemas.items():
+            wider, own = widened(schema, delivered)
+            own = own or objections(wider)
+            clashes += [(layout, *clash) for clash in own]
+            schema = schema if own else wider
+        if self.all_readable and not clashes:
+            return schema, None
+        reasons = [*clashes, (_NOT_PARQUET, None, None, _NOT_PARQUET)]
+        named = self.files.sparkSession.createDataFrame(reasons, REFUSAL_SCHEMA).withColumnRenamed("file", "layout")
+        return schema, self.files.fillna({"layout": _NOT_PARQUET}).join(named, "layout").drop("layout")
+
 
 def widened(table: DataType, file: DataType, column: str = "") -> tuple[DataType, list[Clash]]:
     """The narrowest type that holds the values of both unchanged, and the clashes, at which it keeps the table's.

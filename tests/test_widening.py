@@ -1,11 +1,13 @@
 """Deliveries of differing types become one table, and no value changes. All line items are made up."""
 
 from decimal import Decimal
+from uuid import uuid4
 
 import pytest
 from pyspark.sql.types import DataType
 
-from fleetmeter.jobs.catalog import merge_usage_deliveries
+from fleetmeter.errors import JobError
+from fleetmeter.jobs.catalog import load_aws_usage, merge_usage_deliveries
 from fleetmeter.plans.catalog import PERIOD
 from fleetmeter.sinks.widening_table import WideningTable
 from fleetmeter.sources.layouts import widened
@@ -77,3 +79,27 @@ def test_a_delivery_that_does_not_fit_is_refused_whole_and_its_files_are_named(s
         ("0.parquet", "line_item_usage_amount", "double", "bigint"),
     ]
     assert rows(load(spark, data, "aws_usage"), "month", "line_item_usage_amount") == [("01", 2.0**30)]
+
+
+def test_the_registered_table_widens_within_and_between_deliveries_and_refuses_a_clash(spark, tmp_path):
+    table, again, output = f"line_items_{uuid4().hex}", f"line_items_{uuid4().hex}", f"{tmp_path}/out"
+
+    def deliver(file: str, month: str, kind: str, vcpus: object) -> str:
+        columns = f"vcpus {kind}, line_item_id bigint, line_item_usage_account_id string, delivered_at timestamp"
+        write_parquet(tmp_path / file / f"year=2026/month={month}/{file}.parquet", columns, [(vcpus,)])
+        return f"{tmp_path}/{file}"
+
+    deliver("first", "01", "smallint", 1)
+    load_aws_usage(spark, deliver("first", "02", "int", 2**20), output, table)
+    load_aws_usage(spark, deliver("second", "03", "bigint", 2**62 + 1), output, table)
+    deliver("third", "01", "int", 5)
+    with pytest.raises(JobError, match="do not fit"):
+        load_aws_usage(spark, deliver("third", "04", "double", 0.5), output, table)
+    ((file, *clash),) = rows(spark.read.parquet(f"{output}/refused_files"))
+    assert file.endswith("month=04/third.parquet") and clash == ["vcpus", "bigint", "double"]
+    expected = [("01", 1), ("02", 2**20), ("03", 2**62 + 1)]
+    assert rows(spark.table(table), "month", "vcpus") == expected
+
+    # A catalog that does not know the table yet takes the types of the stored files into account.
+    load_aws_usage(spark, deliver("fourth", "05", "tinyint", 2), output, again)
+    assert rows(spark.table(again), "month", "vcpus") == [*expected, ("05", 2)]
