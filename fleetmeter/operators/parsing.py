@@ -32,7 +32,9 @@ def with_json_object(frame: DataFrame, name: str, text: Column, schema: str) ->
     # The parser reads on after a field of the wrong type, which is wanted, but also after some syntax
     # errors. The few texts that it stumbled over get a second opinion.
     valid = f"{name}.complete AND ({name}.suspect IS NULL OR try_parse_json({name}.suspect) IS NOT NULL)"
-    checked = evaluate_once(frame, **{name: F.when(F.json_array_length(in_array) == 1, parsed)})
+    # Nothing can trail an object whose only closing brace ends the text, so that needs no second reading.
+    flat = text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
+    checked = evaluate_once(frame, **{name: F.when(flat | (F.json_array_length(in_array) == 1), parsed)})
     return checked.withColumn(name, F.expr(f"if({valid}, {name}.content, NULL)"))
 
 

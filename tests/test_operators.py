@@ -93,9 +93,9 @@ def test_a_costly_column_is_not_copied_into_filters(spark):
     assert physical_plan(hashed.where("digest > '1' AND digest < 'e'")).count("md5(") == 1
 
 
-def test_json_is_accepted_exactly_when_it_is_one_valid_object(spark):
+@pytest.mark.parametrize("valid", ['{"a":"x\\n","b":{"c":"y","d":[1,{"e":null}]},"f":"z"}', '{"a":"é","d":[1],"f":2}'])
+def test_json_is_accepted_exactly_when_it_is_one_valid_object(spark, valid):
     # Made-up JSON, corrupted in every way that one deletion, insertion or cut can.
-    valid = '{"a":"x\\n","b":{"c":"y","d":[1,{"e":null}]},"f":"z"}'
     texts = {valid[:at] + rest for at in range(len(valid) + 1) for rest in ("", valid[at + 1 :])}
     texts |= {valid[:at] + extra + valid[at:] for at in range(len(valid) + 1) for extra in "{}[],:\"'x\\\t"}
     texts |= {
