@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.periods import DAY, period_number
 from fleetmeter.plans.metrics import INSTANCE_DIMENSION
 from fleetmeter.sinks.stored_table import DEFAULT_BUCKETS, StoredTable, hash_bucket
+from fleetmeter.workspace import materialize
 
 DATAPOINT = ("namespace", "metric_name", "dimensions", "ts")
 DIMENSIONS = "array<struct<name: string, value: string>>"
@@ -26,12 +27,20 @@ class MetricStore:
     """The store at `folder`. A landing rewrites only the days that it has datapoints for, and its own namespaces'."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        partition = period_number(F.col("ts"), DAY) * DEFAULT_BUCKETS + hash_bucket("namespace")
-        self.table = StoredTable(spark, folder, _SCHEMA, partition)
+        self._partition = period_number(F.col("ts"), DAY) * DEFAULT_BUCKETS + hash_bucket("namespace")
+        self.table = StoredTable(spark, folder, _SCHEMA, self._partition)
 
     def merge(self, datapoints: DataFrame, download: int) -> None:
-        """Take in the rows of `read_datapoints`, and keep all others."""
-        self.table.merge(datapoints.withColumn("download", F.lit(download).cast("int")), _of_highest_download)
+        """Take in the rows of `read_datapoints`, and keep all others. Only the time that they span is shuffled."""
+        numbered, time = datapoints.withColumn("download", F.lit(download).cast("int")), F.unix_micros("ts")
+        landed = materialize(numbered, partitions=F.collect_set(self._partition), first=F.min(time), last=F.max(time))
+        if not landed.rows and self.table.version.number:
+            return
+        stored = self.table.read(landed.measures["partitions"])
+        span = (F.timestamp_micros(F.lit(landed.measures[end]).cast("long")) for end in ("first", "last"))
+        contested = F.col("ts").between(*span)
+        settled = _of_highest_download(stored.where(contested).unionByName(landed.frame))
+        self.table.replace(landed.measures["partitions"], settled.unionByName(stored.where(~contested)))
 
     def points(self) -> DataFrame:
         """All statistics in the shape that alarms and the other analyses read."""

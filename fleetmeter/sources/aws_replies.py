@@ -14,7 +14,7 @@ from fleetmeter.functions.text import captured, number
 from fleetmeter.operators.parsing import evaluate_once, with_json_object
 from fleetmeter.sinks.metric_store import DIMENSIONS, MetricStore, as_points, last_saved
 from fleetmeter.sources.documents import read_saved_documents
-from fleetmeter.sources.saved_files import Parsed, percent_decoded, read_texts, unreadable
+from fleetmeter.sources.saved_files import Parsed, parsed_once, percent_decoded, read_texts, unreadable
 from fleetmeter.sources.tables import read_table
 
 _INSTANCE_LISTING = """
@@ -91,8 +91,9 @@ def read_datapoints(
     timed = F.forall("Datapoints", lambda point: iso_time(point["Timestamp"]).isNotNull())
     named = F.expr("forall(Dimensions, one -> one.Name || one.Value IS NOT NULL) IS NOT FALSE")
     readable = F.coalesce(F.isnotnull("Label") & timed & named, F.lit(False))
+    replies = parsed_once(replies, "reply.*", readable.alias("readable"))
     subject = F.coalesce(F.col("Dimensions").cast(DIMENSIONS), _requested_dimensions(dimensions))
-    points = replies.where(readable).select(
+    points = replies.where("readable").select(
         F.coalesce("Namespace", F.lit(namespace), F.expr(_USUAL_NAMESPACE)).alias("namespace"),
         F.col("Label").alias("metric_name"),
         F.sort_array(F.array_distinct(subject)).alias("dimensions"),
@@ -102,7 +103,7 @@ def read_datapoints(
     values = points.withColumn("statistic", F.explode(F.lit(sorted(set(statistics))))).withColumns(
         {"ts": iso_time(F.expr("point['Timestamp']")), "metric_value": F.expr("try_cast(point[statistic] AS double)")}
     )
-    return Parsed(values.where("metric_value IS NOT NULL").drop("point"), unreadable(replies.where(~readable)))
+    return Parsed(values.where("metric_value IS NOT NULL").drop("point"), unreadable(replies.where("NOT readable")))
 
 
 def read_api_logs(spark: SparkSession, source: str) -> DataFrame:
@@ -128,7 +129,8 @@ def read_events(spark: SparkSession, source: str, region: str | None = None) ->
     )
     audit = F.transform(lists["audit"], lambda event: _event(event, "audit", event["name"], micros_per_unit=10**6))
     log = F.transform(lists["log"], lambda event: _event(event, "log", F.lit(None), micros_per_unit=10**3))
-    listed = evaluate_once(replies, listed=F.coalesce(audit, log))
+    complete = F.expr("forall(listed, one -> one.source_id IS NOT NULL AND one.event_time IS NOT NULL) IS TRUE")
+    listed = parsed_once(evaluate_once(replies, listed=F.coalesce(audit, log)), "listed", complete.alias("complete"))
     in_path = percent_decoded(percent_decoded(captured(F.col("saved_as"), ".*/region=([^/]+)/")))
     stated = F.coalesce(F.replace(in_path, F.lit(_EMPTY_FOLDER_VALUE)), F.get_json_object("message", "$.awsRegion"))
     rows = listed.select("saved_as", "saved_at", F.inline("listed")).dropna(subset=["source_id", "event_time"]).select(
@@ -141,8 +143,7 @@ def read_events(spark: SparkSession, source: str, region: str | None = None) ->
         "source_id",
         "source",
     )
-    complete = "forall(listed, event -> event.source_id IS NOT NULL AND event.event_time IS NOT NULL)"
-    return Parsed(rows, unreadable(listed.where(f"{complete} IS NOT TRUE")))
+    return Parsed(rows, unreadable(listed.where("NOT complete")))
 
 
 def _event(event: Column, source: str, name: Column, micros_per_unit: int) -> Column:

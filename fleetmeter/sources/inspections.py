@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.text import BLANK, LINE_START, last_segment, non_empty
 from fleetmeter.operators.parsing import with_json_object
-from fleetmeter.sources.saved_files import Parsed, read_folder, unreadable
+from fleetmeter.sources.saved_files import Parsed, parsed_once, read_folder, unreadable
 
 PODS, CPU_SETS, CACHES = "pods.txt", "cpusets.txt", "caches.txt"
 TYPE_LABEL = "node.kubernetes.io/instance-type"
@@ -26,6 +26,7 @@ def read_inspections(spark: SparkSession, folder: str) -> Parsed:
     """One row for each listed node. Where a node or a text was saved several times, the latest counts."""
     files, path = read_folder(spark, folder), F.col("path")
     lists = with_json_object(files.where(path.isNull() | path.endswith(".json")), "list", F.col("body"), _NODE_LIST)
+    lists = parsed_once(lists, "list")
     nodes = (
         lists.selectExpr("saved_at", "inline(list.items.metadata)")
         .where("name IS NOT NULL")

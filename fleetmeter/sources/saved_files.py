@@ -14,6 +14,7 @@ from fleetmeter.errors import JobError
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.operators.parsing import with_json_object
 from fleetmeter.sources.tables import source_must_exist
+from fleetmeter.workspace import working_table
 
 OPENING_LENGTH = 80
 
@@ -59,6 +60,12 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return bundled.select(path.alias("path"), body.alias("body"), "saved_as", "saved_at")
 
 
+def parsed_once(texts: DataFrame, *parsed: Column | str) -> DataFrame:
+    """Store what was parsed with the opening of each `body`, so that rows and notices need only one reading."""
+    opening = F.expr(f"left(body, {OPENING_LENGTH}) AS body")
+    return working_table(texts.select("saved_as", "saved_at", opening, *parsed), "parsed-replies")
+
+
 def unreadable(texts: DataFrame) -> DataFrame:
     """What a notice says about a text that cannot be used."""
     return texts.selectExpr("saved_as", f"left(body, {OPENING_LENGTH}) AS opening")

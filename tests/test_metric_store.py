@@ -8,7 +8,7 @@ import pytest
 from fleetmeter.jobs.landing import METRIC_STORE, land_metric_replies
 from fleetmeter.jobs.utilization import evaluate_alarm
 from fleetmeter.sinks.metric_store import MetricStore
-from fleetmeter.sources.aws_replies import read_metric_points
+from fleetmeter.sources.aws_replies import read_datapoints, read_events, read_metric_points
 from tests.support import rows, utc, write_files
 
 INSTANCE, IMAGE = {"Name": "InstanceId", "Value": "i-1"}, {"Name": "ImageId", "Value": "ami-1"}
@@ -63,3 +63,12 @@ def test_within_a_download_the_last_reply_gives_each_statistic(spark, tmp_path):
     expected = [*[("Average", 1.0)] * 2, ("Average", 9.0), *[("Maximum", 9.0)] * 2]
     assert rows(landed, "statistic", "metric_value") == expected
     assert rows(read_metric_points(spark, f"{saved}/*/*.json", "Average"), "metric_value") == [(1.0,), (1.0,), (9.0,)]
+
+
+def test_rows_and_notices_come_from_one_reading_of_the_replies(spark, tmp_path):
+    saved = write_files(tmp_path, {"i-1/a.json": reply([0], Average=1), "i-1/cut.json": '{"Label'})
+    datapoints = read_datapoints(spark, saved, ["Average"], None, [])
+    for part in (*datapoints, *read_events(spark, saved)):
+        assert all("parsed-replies" in path for path in part.inputFiles())
+    assert rows(datapoints.rows, "metric_value") == [(1.0,)]
+    assert rows(datapoints.unreadable, "opening") == [('{"Label',)]
