@@ -85,12 +85,16 @@ def update_search_index(
     return stored.keys()
 
 
+def compact_search_index(spark: SparkSession, index: str) -> DataFrame:
+    """Merge the updates of a stored search index, so that searches open fewer files and meet no removed keys."""
+    stored = _existing_index(spark, index)
+    stored.compact()
+    return stored.keys()
+
+
 def search_index(spark: SparkSession, index: str, output: str, terms: Sequence[str]) -> DataFrame:
     """Write for each term the files whose path contains it and the folders that lead to them, from a stored index."""
-    stored = SearchIndex(spark, index)
-    if not stored.updates:
-        raise MissingSourceError(f"no search index at {index}")
-    return Output(output).table("found_by_term", stored.search(terms))
+    return Output(output).table("found_by_term", _existing_index(spark, index).search(terms))
 
 
 def find_new_profiles(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -99,3 +103,10 @@ def find_new_profiles(spark: SparkSession, source: str, output: str) -> DataFram
     entries = folder.table("new_profiles", listing.new_entries(objects))
     folder.notices("unproductive_runs", listing.unproductive_runs(objects, entries), "run produced nothing new")
     return entries
+
+
+def _existing_index(spark: SparkSession, index: str) -> SearchIndex:
+    stored = SearchIndex(spark, index)
+    if not stored.updates:
+        raise MissingSourceError(f"no search index at {index}")
+    return stored

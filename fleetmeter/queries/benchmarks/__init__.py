@@ -16,6 +16,7 @@ from fleetmeter.workspace import run_folder
 BUCKET_URL = "https://results.example.test/"
 PREVIOUS_UPDATE_TIME = datetime(2026, 1, 1, tzinfo=UTC)
 PREVIOUS_INDEX_TIME = datetime(2026, 2, 1, tzinfo=UTC)
+RETAINED_SINCE = datetime(2026, 1, 1, tzinfo=UTC)
 UNFINISHED_UPLOAD = ".partial"
 SEARCH_TERMS = (
     "FLAME", "ÜBERSICHT", "結果", "7z", ".zip", "m6a-large_", "run00000", "logs//", "e g", "no-such-file", "x"
@@ -123,6 +124,16 @@ def listing_index_search(spark: SparkSession, data_dir: str, terms: Sequence[str
     return jobs.search_index(spark, f"{folder}/index", folder, terms)
 
 
+def listing_index_compaction(spark: SparkSession, data_dir: str, terms: Sequence[str] = SEARCH_TERMS) -> DataFrame:
+    """Index the bucket, take out the objects that expired before this year, compact the index and search it."""
+    objects, folder = _objects(spark, data_dir), run_folder(spark, "search")
+    index = SearchIndex(spark, f"{folder}/index")
+    index.update(objects, objects.limit(0))
+    index.update(objects.limit(0), objects.where(F.col("last_modified") < RETAINED_SINCE))
+    jobs.compact_search_index(spark, f"{folder}/index")
+    return jobs.search_index(spark, f"{folder}/index", folder, terms)
+
+
 def archive_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result archives by instance type and profiling mode."""
     return listing.archive_catalog(_objects(spark, data_dir))

@@ -5,19 +5,22 @@ most of their trigrams in common, so that is far less than a posting per key. A
 terms' trigrams, intersects them, and tests the keys of the blocks that remain.
 
 An update appends the keys that came and went as entries of +1 and -1, indexed alike. A key is there if its entries
-add up to 1, so nothing stored is rewritten. After many updates, an index built afresh in a new folder is smaller.
+add up to 1, so nothing stored is rewritten. After many updates, compacting builds the index afresh in a subfolder,
+and one small file then points all later readers and writers there.
 """
 
 import zlib
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.filesystem import FileSystem
 from fleetmeter.functions.text import trimmed
-from fleetmeter.operators.lookup import Lookup
+from fleetmeter.operators.lookup import Lookup, broadcast_limit
 from fleetmeter.operators.parsing import evaluate_once
 from fleetmeter.plans.listing import SHORTEST_TERM, shown_nodes
 from fleetmeter.sinks.appended_table import AppendedTable
@@ -37,14 +40,13 @@ class SearchIndex:
     def __init__(
         self, spark: SparkSession, folder: str, block_keys: int = BLOCK_KEYS, shelf_blocks: int = SHELF_BLOCKS
     ):
-        self.spark, self.block_keys, self.shelf_blocks = spark, block_keys, shelf_blocks
-        place = "batch int, shelf bigint, block bigint"
-        self.entries = AppendedTable(spark, f"{folder}/entries", f"object_key string, change int, {place}")
-        self.postings = AppendedTable(spark, f"{folder}/postings", f"gram string, folder int, {place}")
+        self.spark, self.folder, self.block_keys, self.shelf_blocks = spark, folder, block_keys, shelf_blocks
+        self._files = FileSystem(spark)
+        self.entries, self.postings = self._current_tables()
 
     @property
     def updates(self) -> int:
-        """The number of updates that have taken effect, which they do when their postings are complete."""
+        """The updates that have taken effect, which they do when their postings are complete. Compacting leaves one."""
         return self.postings.batch_count()
 
     def keys(self) -> DataFrame:
@@ -55,7 +57,14 @@ class SearchIndex:
         """Add and remove `object_key` values; one that is in both goes. Only real changes are stored."""
         self._index_new_entries()
         wishes = added.selectExpr("object_key", "1 AS wanted").union(removed.selectExpr("object_key", "0"))
-        history = wishes.unionByName(self.entries.read().select("object_key", "change"), allowMissingColumns=True)
+        stored = self.entries.read().select("object_key", "change")
+        if self.updates:
+            # Of the stored entries, a small update shuffles only those of its own keys.
+            named = Lookup.measure(wishes.groupBy("object_key").agg(F.min("wanted").alias("wanted")))
+            wishes = named.frame
+            if named.size_bytes <= broadcast_limit(self.spark):
+                stored = named.attach(stored, ["object_key"], "left_semi")
+        history = wishes.unionByName(stored, allowMissingColumns=True)
         changes = history.groupBy("object_key").agg(F.expr("int(min(wanted) - coalesce(sum(change), 0)) AS change"))
         changes = changes.where("change != 0 AND object_key IS NOT NULL")
         if self.updates and changes.isEmpty():
@@ -66,6 +75,16 @@ class SearchIndex:
         self.entries.append(shelved, str(self.updates + 1), ["shelf"])
         self._index_new_entries()
 
+    def compact(self) -> None:
+        """Merge all updates into one, without the keys that went. The old files stay for searches under way."""
+        self._index_new_entries()
+        if self.updates > 1:
+            name, keys = f"compacted/{uuid4().hex}", self.keys()
+            fresh = SearchIndex(self.spark, f"{self.folder}/{name}", self.block_keys, self.shelf_blocks)
+            fresh.update(keys, keys.limit(0))
+            self._files.publish_text(f"{self.folder}/current/{len(self._pointers()):010d}.txt", name)
+            self.entries, self.postings = self._current_tables()
+
     def search(self, terms: Sequence[str]) -> DataFrame:
         """For each `term`, what `listing.search` gives over the keys of the index."""
         found = self._matching([term for term in terms if len(term) >= SHORTEST_TERM])
@@ -92,6 +111,18 @@ class SearchIndex:
         entries = self.entries.read().where(reduce(or_, opened, F.lit(False)))
         return blocks.attach(entries, ["batch", "shelf", "block"]).withColumn("term", F.explode("terms"))
 
+    def _pointers(self) -> list[str]:
+        return [name for name in self._files.names(f"{self.folder}/current") if name.endswith(".txt")]
+
+    def _current_tables(self) -> tuple[AppendedTable, AppendedTable]:
+        folder, place = self.folder, "batch int, shelf bigint, block bigint"
+        if pointers := self._pointers():
+            folder += "/" + self._files.read_text(f"{folder}/current/{max(pointers)}")
+        return (
+            AppendedTable(self.spark, f"{folder}/entries", f"object_key string, change int, {place}"),
+            AppendedTable(self.spark, f"{folder}/postings", f"gram string, folder int, {place}"),
+        )
+
     def _matching(self, terms: Sequence[str]) -> DataFrame:
         path = _searched(F.col("object_key"))
         return _present(self.entries_to_test(terms).where(path.contains(F.lower("term"))), "term")

@@ -2,9 +2,15 @@
 
 A line belongs to the stretch of bytes that holds its LF. Stretches can therefore be cut anywhere, by a writer's
 flush or to share a file among tasks: each line is read once and whole, and an unfinished one waits.
+
+Where files are rotated, a name says little about which file it is. The offsets then also hold each file's first
+bytes, by which it is recognised under another name, and by which a new file under its old name is told from it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
@@ -19,28 +25,46 @@ from fleetmeter.executors import locate, pickled_by_value
 from fleetmeter.filesystem import FileSystem
 
 TASK_BYTES = 2**24
+# Enough for the instance and the time on a probe's first line.
+HEAD_BYTES = 128
 
 # Opening a file counts as reading this much, so that many small files are spread over tasks too.
 _OPENING_BYTES = 2**15
 _LOOKBACK_BYTES = 2**12
+_OPEN_AT_ONCE = 32
 
-# For each file's path below the folder, its size and the microsecond in which it was last modified.
-Offset = dict[str, list[int]]
+# For each file's path below the folder, the fields of its `FileState`.
+Offset = dict[str, list]
 
 
-def follow_lines(spark: SparkSession, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+def follow_lines(spark: SparkSession, folder: str, task_bytes: int = TASK_BYTES, rotated: bool = False) -> DataFrame:
     """Stream every finished line below a folder as `value`, with `saved_as`, `saved_at` and its `byte_offset`.
 
     Lines end at LF or CRLF. Names that start with `.` or `_` are ignored. A file that has shrunk is taken to have
     been started afresh, and a renamed one is a new file. Each batch lists the folder and records all its files,
     so finished ones should be moved out in time.
+
+    With `rotated`, a file that was renamed, or copied and then truncated, goes on from where it was. That costs one
+    small read of each changed file per batch. A copy that is listed before its original is truncated is a new file.
     """
     files = FileSystem(spark)
     if not files.exists(folder):
         raise MissingSourceError(f"no files to follow at {folder}")
     with pickled_by_value(__name__, locate.__module__):
         spark.dataSource.register(GrowingFiles)
-    return spark.readStream.load(format=GrowingFiles.name(), folder=files.qualified(folder), task_bytes=task_bytes)
+    options = {"folder": files.qualified(folder), "task_bytes": task_bytes, "rotated": rotated}
+    return spark.readStream.load(format=GrowingFiles.name(), **options)
+
+
+class FileState(NamedTuple):
+    """A file's size, the microsecond in which it was last modified, and its first bytes in hex if they were read."""
+
+    size: int
+    modified: int
+    head: str = ""
+
+    def continues(self, earlier: "FileState") -> bool:
+        return self.size >= earlier.size and self.head.startswith(earlier.head[: len(self.head)])
 
 
 class Stretch(NamedTuple):
@@ -48,6 +72,7 @@ class Stretch(NamedTuple):
     start: int
     stop: int
     modified: int
+    head: str
 
 
 class GrowingFiles(DataSource):
@@ -55,15 +80,17 @@ class GrowingFiles(DataSource):
         return "value string, byte_offset bigint, saved_as string, saved_at timestamp"
 
     def streamReader(self, schema: StructType) -> "GrowthReader":
-        return GrowthReader(self.options["folder"], int(self.options["task_bytes"]))
+        return GrowthReader(self.options["folder"], int(self.options["task_bytes"]), self.options["rotated"] == "true")
 
 
 class GrowthReader(DataSourceStreamReader):
-    """The driver only lists the files. Tasks open them, and read what was added."""
+    """The driver only lists and recognises the files. Tasks read what was added."""
 
-    def __init__(self, folder: str, task_bytes: int):
+    def __init__(self, folder: str, task_bytes: int, rotated: bool = False):
         self.folder = folder
         self.task_bytes = task_bytes
+        self.rotated = rotated
+        self._listed: Offset = {}
 
     def initialOffset(self) -> Offset:
         return {}
@@ -71,11 +98,29 @@ class GrowthReader(DataSourceStreamReader):
     def latestOffset(self) -> Offset:
         system, root = locate(self.folder)
         listed = {info.path[len(root) + 1 :]: info for info in system.get_file_info(fs.FileSelector(root, True, True))}
-        return {
+        files = {
             name: [info.size, info.mtime_ns // 1000]
             for name, info in sorted(listed.items())
             if info.is_file and not any(segment.startswith((".", "_")) for segment in name.split("/"))
         }
+        if not self.rotated:
+            return files
+
+        def with_head(name: str) -> list | None:
+            if self._listed.get(name, [])[:2] == files[name]:
+                return self._listed[name]
+            with suppress(FileNotFoundError), system.open_input_file(f"{root}/{name}") as file:
+                if file.size() >= files[name][0]:
+                    return [*files[name], file.read(min(files[name][0], HEAD_BYTES)).hex()]
+            # The file was rotated since the listing. It keeps its last state, for the next batch to find it by.
+            return self._listed.get(name)
+
+        with ThreadPoolExecutor(_OPEN_AT_ONCE) as pool:
+            states = list(pool.map(with_head, files))
+        if None in states:
+            return self.latestOffset()
+        self._listed = dict(zip(files, states))
+        return self._listed
 
     def partitions(self, start: Offset, end: Offset) -> list[InputPartition]:
         tasks, room = [[]], self.task_bytes
@@ -89,8 +134,8 @@ class GrowthReader(DataSourceStreamReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         system, root = locate(self.folder)
-        for name, start, stop, modified in partition.value:
-            with system.open_input_file(f"{root}/{name}") as file:
+        for name, start, stop, modified, head in partition.value:
+            with _open_listed(system, f"{root}/{name}", stop, bytes.fromhex(head)) as file:
                 lines = file.read_at(stop - start, start).split(b"\n")[:-1]
                 if not lines:
                     continue
@@ -107,10 +152,47 @@ class GrowthReader(DataSourceStreamReader):
             )
 
     def _growth(self, start: Offset, end: Offset) -> Iterator[Stretch]:
-        for name, (size, modified) in end.items():
-            known = start.get(name, [0])[0]
-            for first in range(known if known <= size else 0, size, self.task_bytes):
-                yield Stretch(name, first, min(first + self.task_bytes, size), modified)
+        before, after = ({name: FileState(*state) for name, state in offset.items()} for offset in (start, end))
+        known = _bytes_read(before, after)
+        for name, (size, modified, head) in after.items():
+            for first in range(known.get(name, 0), size, self.task_bytes):
+                yield Stretch(name, first, min(first + self.task_bytes, size), modified, head)
+
+
+def _bytes_read(before: dict[str, FileState], after: dict[str, FileState]) -> dict[str, int]:
+    """How far each file had been read: under its own name, or else under one that another file or none has now."""
+    begun = {name: old for name, old in before.items() if old.size}
+    known = {name: old.size for name, old in begun.items() if name in after and after[name].continues(old)}
+    displaced = defaultdict(list)
+    for name, old in begun.items():
+        if name not in known and old.head:
+            displaced[old.head].append(old)
+    lengths = {len(head) for head in displaced}
+    for name in sorted(after.keys() - known.keys()):
+        alike = (old for length in lengths for old in displaced.get(after[name].head[:length], ()))
+        if former := max(filter(after[name].continues, alike), default=None):
+            displaced[former.head].remove(former)
+            known[name] = former.size
+    return known
+
+
+def _open_listed(system: fs.FileSystem, path: str, size: int, head: bytes) -> pa.NativeFile:
+    """Open the file that was listed at a path. If it has been rotated since, it is looked for in the same folder."""
+    if not head:
+        return system.open_input_file(path)
+
+    def places() -> Iterator[str]:
+        yield path
+        beside = (info.path for info in system.get_file_info(fs.FileSelector(path.rpartition("/")[0])) if info.is_file)
+        yield from sorted(beside, key=lambda other: (not other.startswith(path), other))
+
+    for place in places():
+        with suppress(FileNotFoundError):
+            file = system.open_input_file(place)
+            if file.size() >= size and file.read_at(len(head), 0) == head:
+                return file
+            file.close()
+    raise FileNotFoundError(f"{path} was rotated away before its last lines were read")
 
 
 def _unfinished_before(file: pa.NativeFile, position: int) -> bytes:

@@ -1,6 +1,7 @@
 """Following files while they are written. All lines are made up."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -53,6 +54,67 @@ def test_hidden_files_are_ignored_and_a_shrunken_one_starts_afresh(tmp_path):
     assert list(start) == ["a/b"] and read_between(reader, start, reader.latestOffset()) == [(0, "n\ufffdw")]
 
 
+def rotate(file: Path, by_copy: bool) -> None:
+    """Number the older files up, and leave an empty one in the place of the current one."""
+    for age in range(len(list(file.parent.glob(f"{file.name}.*"))), 0, -1):
+        Path(f"{file}.{age}").rename(f"{file}.{age + 1}")
+    if by_copy:
+        Path(f"{file}.1").write_bytes(file.read_bytes())
+    else:
+        file.rename(f"{file}.1")
+    file.write_bytes(b"")
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_every_line_comes_once_whenever_files_are_rotated(tmp_path, seed):
+    random, written, found, offset = Random(seed), [], [], {}
+    waiting = {tmp_path / name: b"" for name in ("a.log", "b.log")}
+
+    def work() -> None:
+        for file in random.choices(list(waiting), k=random.randrange(8)):
+            grow(file, waiting[file])
+            if random.random() < 0.2:
+                rotate(file, by_copy=random.random() < 0.5)
+            written.append(f"{file.name} {len(written):04d} {'é' * random.randrange(60)}")
+            line = f"{written[-1]}\n".encode()
+            cut = random.randint(10, len(line))
+            grow(file, line[:cut])
+            waiting[file] = line[cut:]
+
+    for _ in range(12):
+        work()
+        reader = GrowthReader(f"file:{tmp_path}", 50, rotated=True)
+        before, offset = offset, reader.latestOffset()
+        work()
+        found += read_between(reader, before, offset)
+    for file, rest in waiting.items():
+        grow(file, rest)
+    found += read_between(reader, offset, reader.latestOffset())
+    assert sorted(line for _, line in found) == sorted(written)
+
+
+def test_files_that_begin_alike_stay_apart_and_lost_lines_are_not_passed_over(tmp_path):
+    reader, banner = GrowthReader(f"file:{tmp_path}", 2**20, rotated=True), "#" * 200
+    write_files(tmp_path, {"a": f"{banner}\n"})
+    start = reader.latestOffset()
+    write_files(tmp_path, {"b": f"{banner}\nown\n"})
+    end = reader.latestOffset()
+    assert read_between(reader, start, end) == [(0, banner), (201, "own")]
+    write_files(tmp_path, {"b": "overwritten\n" * 50})
+    with pytest.raises(FileNotFoundError, match="rotated away"):
+        read_between(reader, start, end)
+
+
+def test_a_rotated_probe_file_lands_only_its_remaining_lines(spark, tmp_path):
+    lines = [f"i-1\t2026-02-10T11:00:0{second}Z\t4\t8\t{second}\n".encode() for second in range(4)]
+    source, data = write_files(tmp_path / "probes", {"1.log": lines[0] + lines[1][:9]}), str(tmp_path / "data")
+    follow_probe_files(spark, source, data, rotated=True)
+    grow(tmp_path / "probes/1.log", lines[1][9:])
+    rotate(tmp_path / "probes/1.log", by_copy=False)
+    grow(tmp_path / "probes/1.log", lines[2] + lines[3])
+    assert rows(follow_probe_files(spark, source, data, rotated=True), "line_text") == [("0",), ("1",), ("2",), ("3",)]
+
+
 def test_appended_lines_land_once_across_stops_and_a_failure(spark, tmp_path, monkeypatch):
     def line(instance: str, text: str) -> bytes:
         return f"{instance}\t2026-02-10T11:00:00Z\t4\t8\t{text}\n".encode()

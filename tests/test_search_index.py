@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from fleetmeter.errors import MissingSourceError
-from fleetmeter.jobs.benchmarks import search_index, update_search_index
+from fleetmeter.filesystem import FileSystem
+from fleetmeter.jobs.benchmarks import compact_search_index, search_index, update_search_index
 from fleetmeter.plans import listing
 from fleetmeter.sinks.appended_table import AppendedTable
 from fleetmeter.sinks.search_index import GRAM_FOLDERS, SearchIndex
@@ -74,3 +75,22 @@ def test_a_stopped_update_is_unseen_until_it_is_run_again(spark, tmp_path, monke
     assert found() == [("a.log",)]
     update_search_index(spark, index, f"{lists}/new", f"{lists}/old")
     assert found() == [("b.log",)]
+
+
+def test_compacting_drops_removed_keys_survives_a_stop_and_takes_further_updates(spark, tmp_path, monkeypatch):
+    def stop(*arguments) -> None:
+        raise OSError("stopped before the compacted index was named")
+
+    older = SearchIndex(spark, str(tmp_path))
+    older.update(keys(spark, "a.log", "b.log", "c.log"), keys(spark))
+    older.update(keys(spark, "d.log"), keys(spark, "a.log", "b.log"))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(FileSystem, "publish_text", stop)
+        compact_search_index(spark, str(tmp_path))
+    assert SearchIndex(spark, str(tmp_path)).updates == 2
+
+    assert rows(compact_search_index(spark, str(tmp_path))) == rows(older.keys()) == [("c.log",), ("d.log",)]
+    index = SearchIndex(spark, str(tmp_path))
+    assert (index.updates, index.entries.read().count()) == (1, 2)
+    index.update(keys(spark, "a.log", "d.log"), keys(spark, "c.log"))
+    assert rows(index.search([".LOG"]), "path") == [("a.log",), ("d.log",)]
