@@ -113,6 +113,8 @@ JOBS = (
     streams.run_stream,
     streams.publish_capacity_errors,
     streams.publish_alarm_changes,
+    streams.review_capacity_lateness,
+    streams.review_alarm_lateness,
     query,
 )
 
@@ -184,6 +186,7 @@ OPTION_HELP = {
     "history": "the folder of the stored metric history",
     "tiers": "from fine to coarse, each period and the age up to which it is kept, such as 5m:63d",
     "lateness_seconds": "how long after a period's end its rows may still arrive",
+    "lateness_choices": "the values of --lateness-seconds to compare",
     "rules": "a JSON file that gives for each alarm's name the options of evaluate-alarm",
 }
 

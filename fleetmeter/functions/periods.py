@@ -52,7 +52,7 @@ class Months:
 ALL_MONTHS = Months(datetime(1, 1, 1, tzinfo=UTC), datetime(9999, 11, 1, tzinfo=UTC))
 
 
-def period_number(time: Column, seconds: int) -> Column:
+def period_number(time: Column, seconds: Column | int) -> Column:
     """How many whole periods lie between the epoch and a time; neighbours differ by one."""
     return F.floor(F.unix_seconds(time) / seconds)
 

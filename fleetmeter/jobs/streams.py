@@ -1,7 +1,8 @@
-"""Running the streams on folders of arriving files."""
+"""Running the streams on folders of arriving files, and reviewing how long the feeds should wait."""
 
 import inspect
 import json
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.errors import JobError, MissingSourceError
 from fleetmeter.filesystem import FileSystem
 from fleetmeter.plans.alarms import HIGH_MEMORY, LOSING_CAPACITY, STANDARD_ALARMS, Alarm, alarm_rule
+from fleetmeter.plans.lateness import LATENESS_CHOICES, error_count_completeness, judge_alarm_changes, verdict_counts
 from fleetmeter.sinks.output import Output
-from fleetmeter.sources.tables import BATCH_BYTES, stream_table
+from fleetmeter.sources.tables import BATCH_BYTES, read_table, stream_table
 from fleetmeter.streaming.base import Stream
 from fleetmeter.streaming.billing import GcpVcpuStream
 from fleetmeter.streaming.capacity import CapacityErrorStream
@@ -76,6 +78,29 @@ def publish_alarm_changes(
     return _run(AlarmChangeFeed(spark, output, lateness_seconds, alarms), source, every, batch_bytes)
 
 
+def review_capacity_lateness(
+    spark: SparkSession, source: str, output: str, lateness_choices: Sequence[int] = LATENESS_CHOICES
+) -> DataFrame:
+    """Write for each region and lateness how many capacity errors the feed would have left out of its counts."""
+    completeness = error_count_completeness(read_table(spark, source, "api_logs"), lateness_choices)
+    return Output(output).table("capacity_lateness", completeness)
+
+
+def review_alarm_lateness(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    rules: str | None = None,
+    lateness_choices: Sequence[int] = LATENESS_CHOICES,
+) -> DataFrame:
+    """Write for each lateness which changes of the alarm feed stand once all samples are in, and which it misses."""
+    alarms, folder = _read_rules(spark, rules) if rules else STANDARD_ALARMS, Output(output)
+    changes = judge_alarm_changes(read_table(spark, source, "metric_points"), alarms, lateness_choices)
+    judged = folder.table("judged_alarm_changes", changes)
+    folder.table("alarm_lateness", verdict_counts(judged))
+    return judged
+
+
 def _run(stream: Stream, source: str, every: str | None, batch_bytes: int) -> DataFrame:
     stream.start(stream_table(stream.spark, source, stream.source_table, batch_bytes), every).awaitTermination()
     return stream.result()

@@ -14,6 +14,7 @@ from fleetmeter.operators.streaks import ends_streak, streak_id
 from fleetmeter.plans.metrics import INSTANCE_DIMENSION, MEMORY_USE, SERIES, TERMINATING_CAPACITY, Metric
 
 _STATISTICS = {"average": "total / samples", "maximum": "highest"}
+_RULE_FIELDS = ("period_seconds", "periods", "statistic", "threshold")
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,11 @@ class Alarm:
         if self.period_seconds < 1 or self.periods < 1:
             raise JobError("an alarm needs at least one period of at least a second")
 
+    def watch(self, name: str) -> Column:
+        """On the samples of its metric, the rule as a struct with `name` as its `alarm`; null on other rows."""
+        fields = (F.lit(getattr(self, one)).alias(one) for one in _RULE_FIELDS)
+        return F.when(self.metric.selects(), F.struct(F.lit(name).alias("alarm"), *fields))
+
     def sample_totals(self, points: DataFrame) -> DataFrame:
         """Every sample, in the shape of its period's totals."""
         samples = self.metric.samples(points).withColumn("period", period_number(F.col("ts"), self.period_seconds))

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.jobs import capacity as jobs
+from fleetmeter.jobs.streams import review_capacity_lateness
 from fleetmeter.plans import capacity
 from fleetmeter.plans.failure_model import score_attempts
 from fleetmeter.queries import ARRIVAL_CUTS, SNAPSHOT_TIME
@@ -40,6 +41,11 @@ def capacity_error_rate(spark: SparkSession, data_dir: str, run_time: datetime =
     return capacity.error_rate(load(spark, data_dir, "api_logs"), run_time)
 
 
+def capacity_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capacity errors that each region's published counts lack, if the feed waits 0, 1, 10 or 60 minutes."""
+    return review_capacity_lateness(spark, table_path(data_dir, "api_logs"), run_folder(spark, "lateness"))
+
+
 def capacity_error_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct capacity errors per region and half hour, kept current as the logs stream in."""
     stream = CapacityErrorStream(spark, run_folder(spark, "capacity-errors"))

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.jobs import history, utilization
+from fleetmeter.jobs import history, streams, utilization
 from fleetmeter.plans import metrics
 from fleetmeter.plans.alarms import HIGH_MEMORY, LOSING_CAPACITY
 from fleetmeter.plans.peaks import instance_peaks, peaks_of_whole_days
@@ -64,6 +64,11 @@ def metric_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return states
 
 
+def alarm_feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which alarm changes late samples confirm, undo or reveal, if the feed waits 0, 1, 10 or 60 minutes."""
+    return streams.review_alarm_lateness(spark, table_path(data_dir, "metric_points"), run_folder(spark, "lateness"))
+
+
 def metric_period_statistics(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The five-minute average and maximum of every series over the last hour."""
     return metrics.period_statistics(_points(spark, data_dir), run_time)

@@ -21,6 +21,7 @@ from fleetmeter.filesystem import FileSystem
 from fleetmeter.functions.periods import HALF_HOUR
 from fleetmeter.plans.alarms import STANDARD_ALARMS, Alarm
 from fleetmeter.plans.capacity import mentions_capacity_error
+from fleetmeter.plans.lateness import feed_clock, is_on_time, period_end_second
 from fleetmeter.sinks.appended_table import AppendedTable
 from fleetmeter.sinks.stored_table import Batch
 from fleetmeter.sources.tables import BATCH_BYTES, SCHEMAS
@@ -68,7 +69,7 @@ class Feed(Stream):
         if self.spark.conf.get(_WATERMARK_POLICY) != "min":
             raise JobError(f"a feed needs the default of {_WATERMARK_POLICY}")
         time, arrival, delay = F.col(self.time_column), F.col(self.arrival_column), f"{self.lateness_seconds} seconds"
-        clocked = rows.withColumn("clock", F.when(time <= arrival, time).when(arrival < time, arrival))
+        clocked = rows.withColumn("clock", feed_clock(time, arrival))
         arrivals = self._watched(clocked.withWatermark("clock", delay))
         closed = self.summarise(self._watched(rows.withWatermark(self.time_column, delay)).where("on_time"))
         arrived = F.struct(*StructType.fromDDL(self.late.schema).names).alias("arrived")
@@ -96,9 +97,9 @@ class Feed(Stream):
     def _watched(self, rows: DataFrame) -> DataFrame:
         # A filter would be moved before the watermark, and the other rows would no longer advance it.
         watched = rows.select("*", F.inline(F.array_compact(F.array(*self.watches()))))
-        end = (F.floor(F.unix_seconds(self.time_column) / F.col("period_seconds")) + 1) * F.col("period_seconds")
-        on_time = F.col(self.arrival_column) < F.timestamp_seconds(end + self.lateness_seconds)
-        return watched.withColumns({"period_end": F.timestamp_seconds(end), "on_time": on_time.eqNullSafe(True)})
+        end = period_end_second(F.col(self.time_column), F.col("period_seconds"))
+        on_time = is_on_time(F.col(self.arrival_column), end, self.lateness_seconds)
+        return watched.withColumns({"period_end": F.timestamp_seconds(end), "on_time": on_time})
 
     def _watermark(self, batch: int) -> Column:
         """The watermark by which a batch closed its periods, and by which the next one ignores rows."""
@@ -154,11 +155,7 @@ class AlarmChangeFeed(Feed):
         super().__init__(spark, folder, lateness_seconds, alarms=self.alarms)
 
     def watches(self) -> Sequence[Column]:
-        def rule(name: str, alarm: Alarm) -> Column:
-            fields = ("period_seconds", "periods", "statistic", "threshold")
-            return F.struct(F.lit(name).alias("alarm"), *(F.lit(getattr(alarm, one)).alias(one) for one in fields))
-
-        return [F.when(alarm.metric.selects(), rule(name, alarm)) for name, alarm in self.alarms.items()]
+        return [alarm.watch(name) for name, alarm in self.alarms.items()]
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         """Rules with the same length and number of periods share their windows."""
