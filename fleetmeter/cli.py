@@ -155,6 +155,7 @@ OPTION_HELP = {
     "name": "which one to run",
     "every": "an interval such as '5 minutes' at which to keep running",
     "rotated": "recognise files by their first bytes, so that they may be renamed, or copied and truncated",
+    "accept_loss": "go on where a file was removed or truncated before it was read, and list the lost bytes",
     "snapshot": "once caught up, also write the whole result as a plain Parquet table",
     "batch_bytes": "the most input to take into one batch",
     "partition_seconds": "the time that one stored partition covers, a day unless given; less suits frequent batches",

@@ -145,13 +145,20 @@ def land_probe_text(
 
 
 def follow_probe_files(
-    spark: SparkSession, source: str, data_dir: str, every: str | None = None, rotated: bool = False
+    spark: SparkSession,
+    source: str,
+    data_dir: str,
+    every: str | None = None,
+    rotated: bool = False,
+    accept_loss: bool = False,
 ) -> DataFrame:
     """Stream files that CPU probes keep appending to into telemetry_lines. A line lands once, when it is finished."""
-    lines, folder = follow_lines(spark, source, rotated=rotated), Output(data_dir)
+    lines, folder = follow_lines(spark, source, rotated=rotated, accept_loss=accept_loss), Output(data_dir)
     stream = ProbeTailStream(spark, folder.path("probe_following"), folder.claim(spark, "telemetry_lines.parquet"))
     landed = stream.follow(lines, every)
     folder.notices("notices/followed_lines", stream.unreadable.read(), "cannot be read")
+    if stream.lost.batch_count():
+        folder.notices("notices/lost_bytes", stream.lost.read(), "gone before it was read")
     return landed
 
 

@@ -18,13 +18,19 @@ class AppendedTable:
     folder: str
     schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def has(self, batch: str) -> bool:
+        return FileSystem(self.spark).exists(f"{self.folder}/batch={batch}")
+
     def append(self, rows: DataFrame, batch: str, partition_by: Sequence[str] = ()) -> None:
         """Add rows, unless a batch of that name is there already."""
-        files, target = FileSystem(self.spark), f"{self.folder}/batch={batch}"
-        if not files.exists(target):
+        if not self.has(batch):
             draft = f"{self.folder}/_draft-{uuid4().hex}"
             rows.write.parquet(draft, partitionBy=list(partition_by))
-            files.move(draft, target)
+            FileSystem(self.spark).move(draft, f"{self.folder}/batch={batch}")
 
     def extend(self, rows: DataFrame) -> None:
         """Add rows, if there are any, as the next numbered batch."""
@@ -36,4 +42,4 @@ class AppendedTable:
 
     def read(self) -> DataFrame:
         FileSystem(self.spark).make_folder(self.folder)
-        return self.spark.read.schema(self.schema).parquet(self.folder).select(StructType.fromDDL(self.schema).names)
+        return self.spark.read.schema(self.schema).parquet(self.folder).select(self.columns)

@@ -8,7 +8,7 @@ bytes, by which it is recognised under another name, and by which a new file und
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from typing import NamedTuple
@@ -37,7 +37,9 @@ _OPEN_AT_ONCE = 32
 Offset = dict[str, list]
 
 
-def follow_lines(spark: SparkSession, folder: str, task_bytes: int = TASK_BYTES, rotated: bool = False) -> DataFrame:
+def follow_lines(
+    spark: SparkSession, folder: str, task_bytes: int = TASK_BYTES, rotated: bool = False, accept_loss: bool = False
+) -> DataFrame:
     """Stream every finished line below a folder as `value`, with `saved_as`, `saved_at` and its `byte_offset`.
 
     Lines end at LF or CRLF. Names that start with `.` or `_` are ignored. A file that has shrunk is taken to have
@@ -46,14 +48,18 @@ def follow_lines(spark: SparkSession, folder: str, task_bytes: int = TASK_BYTES,
 
     With `rotated`, a file that was renamed, or copied and then truncated, goes on from where it was. That costs one
     small read of each changed file per batch. A copy that is listed before its original is truncated is a new file.
+
+    Bytes that were listed but are gone when they are to be read stop the stream. With `accept_loss`, which may differ
+    from run to run, they give a row without a `value` instead, whose `lost_bytes` counts them. While the folder itself
+    is missing, as when its mount is down, nothing counts as new or as removed.
     """
     files = FileSystem(spark)
     if not files.exists(folder):
         raise MissingSourceError(f"no files to follow at {folder}")
     with pickled_by_value(__name__, locate.__module__):
         spark.dataSource.register(GrowingFiles)
-    options = {"folder": files.qualified(folder), "task_bytes": task_bytes, "rotated": rotated}
-    return spark.readStream.load(format=GrowingFiles.name(), **options)
+    options = {"task_bytes": task_bytes, "rotated": rotated, "accept_loss": accept_loss}
+    return spark.readStream.load(format=GrowingFiles.name(), folder=files.qualified(folder), **options)
 
 
 class FileState(NamedTuple):
@@ -77,19 +83,21 @@ class Stretch(NamedTuple):
 
 class GrowingFiles(DataSource):
     def schema(self) -> str:
-        return "value string, byte_offset bigint, saved_as string, saved_at timestamp"
+        return "value string, byte_offset bigint, saved_as string, saved_at timestamp, lost_bytes bigint"
 
     def streamReader(self, schema: StructType) -> "GrowthReader":
-        return GrowthReader(self.options["folder"], int(self.options["task_bytes"]), self.options["rotated"] == "true")
+        switches = (self.options[name] == "true" for name in ("rotated", "accept_loss"))
+        return GrowthReader(self.options["folder"], int(self.options["task_bytes"]), *switches)
 
 
 class GrowthReader(DataSourceStreamReader):
     """The driver only lists and recognises the files. Tasks read what was added."""
 
-    def __init__(self, folder: str, task_bytes: int, rotated: bool = False):
+    def __init__(self, folder: str, task_bytes: int, rotated: bool = False, accept_loss: bool = False):
         self.folder = folder
         self.task_bytes = task_bytes
         self.rotated = rotated
+        self.accept_loss = accept_loss
         self._listed: Offset = {}
 
     def initialOffset(self) -> Offset:
@@ -98,12 +106,15 @@ class GrowthReader(DataSourceStreamReader):
     def latestOffset(self) -> Offset:
         system, root = locate(self.folder)
         listed = {info.path[len(root) + 1 :]: info for info in system.get_file_info(fs.FileSelector(root, True, True))}
+        if not listed and system.get_file_info(root).type == fs.FileType.NotFound:
+            return self._listed
         files = {
             name: [info.size, info.mtime_ns // 1000]
             for name, info in sorted(listed.items())
             if info.is_file and not any(segment.startswith((".", "_")) for segment in name.split("/"))
         }
         if not self.rotated:
+            self._listed = files
             return files
 
         def with_head(name: str) -> list | None:
@@ -134,22 +145,36 @@ class GrowthReader(DataSourceStreamReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         system, root = locate(self.folder)
-        for name, start, stop, modified, head in partition.value:
-            with _open_listed(system, f"{root}/{name}", stop, bytes.fromhex(head)) as file:
+        for stretch in partition.value:
+            name, start, stop, _, head = stretch
+            if (file := _open_listed(system, f"{root}/{name}", stop, bytes.fromhex(head))) is None:
+                if not self.accept_loss:
+                    raise FileNotFoundError(
+                        f"{self.folder}/{name} was removed, truncated or rotated away before its bytes from {start} "
+                        f"to {stop} were read; put it back or accept the loss"
+                    )
+                yield self._rows(stretch, [None], [start], lost_bytes=stop - start)
+                continue
+            with file:
                 lines = file.read_at(stop - start, start).split(b"\n")[:-1]
                 if not lines:
                     continue
                 begun = _unfinished_before(file, start)
             lines[0] = begun + lines[0]
             lengths = np.array([len(line) + 1 for line in lines])
-            yield pa.record_batch(
-                {
-                    "value": [line.removesuffix(b"\r").decode(errors="replace") for line in lines],
-                    "byte_offset": start - len(begun) + lengths.cumsum() - lengths,
-                    "saved_as": pa.repeat(f"{self.folder}/{name}", len(lines)),
-                    "saved_at": pa.repeat(pa.scalar(modified, pa.timestamp("us", "UTC")), len(lines)),
-                }
-            )
+            values = [line.removesuffix(b"\r").decode(errors="replace") for line in lines]
+            yield self._rows(stretch, values, start - len(begun) + lengths.cumsum() - lengths)
+
+    def _rows(self, stretch: Stretch, values: list, offsets: Sequence[int], lost_bytes: int = 0) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "value": pa.array(values, pa.string()),
+                "byte_offset": offsets,
+                "saved_as": pa.repeat(f"{self.folder}/{stretch.name}", len(values)),
+                "saved_at": pa.repeat(pa.scalar(stretch.modified, pa.timestamp("us", "UTC")), len(values)),
+                "lost_bytes": pa.repeat(lost_bytes, len(values)),
+            }
+        )
 
     def _growth(self, start: Offset, end: Offset) -> Iterator[Stretch]:
         before, after = ({name: FileState(*state) for name, state in offset.items()} for offset in (start, end))
@@ -176,15 +201,15 @@ def _bytes_read(before: dict[str, FileState], after: dict[str, FileState]) -> di
     return known
 
 
-def _open_listed(system: fs.FileSystem, path: str, size: int, head: bytes) -> pa.NativeFile:
-    """Open the file that was listed at a path. If it has been rotated since, it is looked for in the same folder."""
-    if not head:
-        return system.open_input_file(path)
+def _open_listed(system: fs.FileSystem, path: str, size: int, head: bytes) -> pa.NativeFile | None:
+    """Open the file that was listed at a path, unless it is gone. One with a `head` is also looked for beside it."""
 
     def places() -> Iterator[str]:
         yield path
-        beside = (info.path for info in system.get_file_info(fs.FileSelector(path.rpartition("/")[0])) if info.is_file)
-        yield from sorted(beside, key=lambda other: (not other.startswith(path), other))
+        if head:
+            folder = fs.FileSelector(path.rpartition("/")[0], allow_not_found=True)
+            beside = (info.path for info in system.get_file_info(folder) if info.is_file)
+            yield from sorted(beside, key=lambda other: (not other.startswith(path), other))
 
     for place in places():
         with suppress(FileNotFoundError):
@@ -192,7 +217,7 @@ def _open_listed(system: fs.FileSystem, path: str, size: int, head: bytes) -> pa
             if file.size() >= size and file.read_at(len(head), 0) == head:
                 return file
             file.close()
-    raise FileNotFoundError(f"{path} was rotated away before its last lines were read")
+    return None
 
 
 def _unfinished_before(file: pa.NativeFile, position: int) -> bytes:

@@ -39,6 +39,7 @@ class ProbeTailStream(Stream):
         place = "saved_as string, byte_offset bigint"
         self.lines = AppendedTable(spark, target, f"{SCHEMAS['telemetry_lines']}, {place}")
         self.unreadable = AppendedTable(spark, f"{folder}/unreadable", f"{place}, value string")
+        self.lost = AppendedTable(spark, f"{folder}/lost", f"{place}, lost_bytes bigint")
 
     def follow(self, lines: DataFrame, every: str | None = None) -> DataFrame:
         """Land the rows of `follow_lines` at an interval, or else all that are there now."""
@@ -52,13 +53,18 @@ class ProbeTailStream(Stream):
         return telemetry.parse_probe_text(rows.withColumnRenamed("saved_at", "received_at"))
 
     def apply(self, prepared: DataFrame, batch: Batch) -> None:
+        """The lines are stored last. A batch that has them is whole, and its files need not be there any more."""
         name = f"tail-{batch.number}"
+        if self.lines.has(name):
+            return
         prepared.persist()
         try:
-            self.lines.append(prepared.where("complete").drop("value", "complete"), name)
-            incomplete = prepared.where("NOT complete").select("saved_as", "byte_offset", "value")
-            if not incomplete.isEmpty():
-                self.unreadable.append(incomplete, name)
+            kinds = {"lost_bytes > 0": self.lost, "lost_bytes = 0 AND NOT complete": self.unreadable}
+            counts = prepared.select(*(F.count_if(F.expr(kind)) for kind in kinds)).first()
+            for (kind, table), count in zip(kinds.items(), counts):
+                if count:
+                    table.append(prepared.where(kind).select(table.columns), name)
+            self.lines.append(prepared.where("complete").select(self.lines.columns), name)
         finally:
             prepared.unpersist()
 

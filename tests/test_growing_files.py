@@ -140,6 +140,54 @@ def test_appended_lines_land_once_across_stops_and_a_failure(spark, tmp_path, mo
     assert rows(spark.read.parquet(f"{data}/notices/followed_lines"), "value") == [("noise",)]
 
 
+@pytest.mark.parametrize("rotated", [False, True])
+def test_a_folder_that_is_away_for_a_while_is_not_read_again(tmp_path, rotated):
+    write_files(tmp_path, {"mount/a": "one\n"})
+    reader = GrowthReader(f"file:{tmp_path}/mount", 99, rotated)
+    start = reader.latestOffset()
+    (tmp_path / "mount").rename(tmp_path / "away")
+    meanwhile = reader.latestOffset()
+    (tmp_path / "away").rename(tmp_path / "mount")
+    grow(tmp_path / "mount/a", b"two\n")
+    assert meanwhile == start and read_between(reader, meanwhile, reader.latestOffset()) == [(4, "two")]
+
+
+@pytest.mark.parametrize("rotated", [False, True])
+@pytest.mark.parametrize("lose", [Path.unlink, lambda file: file.write_text("new\n")], ids=["removed", "truncated"])
+def test_bytes_that_are_gone_are_an_error_unless_their_loss_is_accepted(tmp_path, rotated, lose):
+    write_files(tmp_path, {"a": "one\ntwo\n", "b": "kept\n"})
+    strict, lenient = (GrowthReader(f"file:{tmp_path}", 99, rotated, accept_loss) for accept_loss in (False, True))
+    end = strict.latestOffset()
+    lose(tmp_path / "a")
+    with pytest.raises(FileNotFoundError, match="bytes from 0 to 8"):
+        read_between(strict, {}, end)
+    assert read_between(lenient, {}, end) == [(0, None), (0, "kept")]
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_stopped_stream_goes_on_after_a_file_of_its_last_batch_was_removed(spark, tmp_path, monkeypatch, stored):
+    lines, store = {f"{name}.log": f"i-1\t2026-02-10T11:00:00Z\t4\t8\t{name}\n" for name in "ab"}, ProbeTailStream.apply
+    source, data = write_files(tmp_path / "probes", lines), str(tmp_path / "data")
+
+    def fail(*arguments) -> None:
+        if stored:
+            store(*arguments)
+        raise OSError("stopped before the batch was committed")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(ProbeTailStream, "apply", fail)
+        follow_probe_files(spark, source, data)
+    (tmp_path / "probes/a.log").unlink()
+    if stored:
+        assert rows(follow_probe_files(spark, source, data), "line_text") == [("a",), ("b",)]
+    else:
+        with pytest.raises(StreamingQueryException, match="accept the loss"):
+            follow_probe_files(spark, source, data)
+        assert rows(follow_probe_files(spark, source, data, accept_loss=True), "line_text") == [("b",)]
+        assert rows(spark.read.parquet(f"{data}/notices/lost_bytes"), "lost_bytes") == [(len(lines["a.log"]),)]
+    assert rows(spark.read.parquet(f"{data}/notices/followed_lines")) == []
+
+
 def test_arrow_gets_hadoops_paths_in_its_own_spelling():
     assert arrow_uri("s3a://bucket/a b/100%") == "s3://bucket/a%20b/100%25"
     assert arrow_uri("hdfs://host:8020/data") == "hdfs://host:8020/data"
