@@ -14,12 +14,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.errors import JobError
 from fleetmeter.llm.arrays import bounds_of
 from fleetmeter.llm.hashed_ngrams import hashed_ngrams
+from fleetmeter.llm.model_files import load_arrays, save_arrays
 from fleetmeter.llm.sparse_join import flag_possible
 from fleetmeter.llm.tasks import Batches, Columns, map_tasks, portion_function, portions
 from fleetmeter.operators.ordering import number_within
@@ -50,6 +51,15 @@ class ImportanceModel:
         ratios = (wanted + 1.0) * float(raw.sum() + buckets) / ((raw + 1.0) * float(wanted.sum() + buckets))
         return cls(np.array([math.floor(SCALE * math.log(ratio)) for ratio in ratios]), orders)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        gains, orders = load_arrays(spark, path, ("gains", "orders"))
+        return cls(gains, int(orders))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new file, so that a later crawl can be weighed on the same scale without counting again."""
+        save_arrays(spark, path, gains=self.gains, orders=self.orders)
+
     def weigh(self, documents: DataFrame) -> DataFrame:
         """Each row's `doc_id`, a `fingerprint` of its text, `n_words`, `n_features` and the `weight` of their gains."""
         spark, orders = documents.sparkSession, self.orders

@@ -13,6 +13,7 @@ of a very common passage, is split by cutting these again under longer anchors,
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,17 @@ def remove_repeats(
     return untouched.union(map_portions(affected, _cut_out, schema, "content"))
 
 
+def kept_texts(cleaned: DataFrame) -> DataFrame:
+    """The `doc_id` and remaining `text` of each row that `remove_repeats` gave. It is empty if nothing remains.
+
+    A character that has lost a byte goes whole, so the text is valid, and the remains of two characters never join
+    into a third. The rows are read twice, and those from which nothing was removed stay in the JVM.
+    """
+    whole = cleaned.where("size(removed) = 0").selectExpr("doc_id", "string(kept) AS text")
+    cut = cleaned.where("size(removed) > 0").selectExpr("doc_id", "removed.start", "removed.length", "kept")
+    return whole.union(map_portions(cut, _decode_remains, whole.schema.toDDL(), "kept"))
+
+
 @dataclass(frozen=True)
 class _Search:
     window_bytes: int
@@ -169,6 +181,15 @@ def _cut_out(texts: pa.Table) -> Columns:
     }
 
 
+def _decode_remains(rows: pa.Table) -> Columns:
+    def decoded(kept: bytes, starts: list[int], lengths: list[int]) -> str:
+        seams = [0, *(starts - bounds_of(lengths)[:-1]), len(kept)]
+        return "".join(kept[first:stop].decode(errors="ignore") for first, stop in pairwise(seams))
+
+    texts = map(decoded, *(rows[name].to_pylist() for name in ("kept", "start", "length")))
+    return {"doc_id": rows["doc_id"], "text": list(texts)}
+
+
 def _flat_spans(texts: pa.Table, content: Ragged) -> tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
     """The `spans` of all rows, each with its row and with where it begins and stops among the bytes of all rows."""
     listed = texts["spans"].combine_chunks()

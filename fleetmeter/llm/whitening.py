@@ -10,17 +10,20 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.errors import JobError
 from fleetmeter.llm.arrays import matrix_rows
+from fleetmeter.llm.model_files import load_arrays, save_arrays
 from fleetmeter.llm.spectral import EPSILON, leading_eigenpairs
 from fleetmeter.llm.tasks import Batches, Columns, array_function, map_groups, map_tasks
 
 # A covariance matrix of this many dimensions takes 128 MiB.
 MOST_DIMENSIONS = 4096
 
+_SAVED = ("count", "mean", "covariance", "variances", "axes")
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -73,6 +76,16 @@ class Whitening:
         rounding = len(axes) * EPSILON * variances.max(initial=0) + np.square(8 * EPSILON * moments.mean).sum()
         return cls(moments, variances[variances > rounding], axes[:, variances > rounding])
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        count, mean, covariance, variances, axes = load_arrays(spark, path, _SAVED)
+        return cls(Moments(int(count), mean, covariance), variances, axes)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new file, so that later vectors, such as a search's queries, get exactly the same transformation."""
+        fields = vars(self.moments) | vars(self)
+        save_arrays(spark, path, **{name: fields[name] for name in _SAVED})
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the whole variance."""

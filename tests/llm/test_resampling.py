@@ -85,6 +85,19 @@ def test_the_draw_resembles_the_target(spark):
     assert rows(resample(corpus, model, share=0.1).documents(), "doc_id") == [(key,) for key in range(0, 300, 10)]
 
 
+def test_a_saved_model_weighs_a_later_crawl_alike_and_is_never_replaced(spark, tmp_path):
+    corpus, target, later = (documents(spark, [(seed, prose(seed, 200, "abc")), (9, None)]) for seed in range(3))
+    model, path = ImportanceModel.fit(corpus, target, buckets=50, orders=2), f"{tmp_path}/model.npz"
+    model.save(spark, path)
+    assert rows(ImportanceModel.load(spark, path).weigh(later)) == rows(model.weigh(later))
+    with pytest.raises(JobError, match="not replaced"):
+        model.save(spark, path)
+    (tmp_path / "other").write_text("no archive")
+    for name, complaint in (("other", "not a saved model"), ("absent", "no model")):
+        with pytest.raises(JobError, match=complaint):
+            ImportanceModel.load(spark, f"{tmp_path}/{name}")
+
+
 def test_no_rows_and_impossible_settings(spark):
     nothing = documents(spark, [])
     model = ImportanceModel.fit(nothing, nothing)

@@ -14,8 +14,9 @@ from hypothesis import strategies as st
 from fleetmeter.llm import queries, substring_dedup
 from fleetmeter.llm.anchors import cut_excerpts
 from fleetmeter.llm.arrays import raw_bytes
-from fleetmeter.llm.substring_dedup import remove_repeats
+from fleetmeter.llm.substring_dedup import kept_texts, remove_repeats
 from fleetmeter.llm.suffix_array import COVER, PERIOD, SuffixSorter
+from fleetmeter.workspace import working_table
 from tests.llm.corpus import documents, prose, watch_stored_rows
 from tests.support import data_dir, rows
 
@@ -123,6 +124,16 @@ def test_a_passage_in_a_third_of_all_texts_is_split_under_longer_anchors(spark,
     assert len(cuts) == 3
 
 
+def test_kept_texts_have_whole_characters_only(spark):
+    # é and © end in the same byte, and ж and з begin with the same, so the passage between them cuts into all four.
+    passage, refrain = "the shared passage", "another repeated one"
+    texts = [f"aé{passage}жb{refrain}ü", f"c©{passage}зd", refrain, "größe", None, ""]
+    cleaned = working_table(remove_repeats(documents(spark, enumerate(texts)), window_bytes=12), "cleaned")
+    assert bytes(cleaned.where("doc_id = 0").first().kept).decode() == "aöbü"
+    assert rows(kept_texts(cleaned)) == list(enumerate(["abü", "cd", "", "größe", "", ""]))
+    assert rows(kept_texts(cleaned.limit(0))) == []
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 

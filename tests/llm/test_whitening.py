@@ -103,6 +103,16 @@ def test_directions_without_variance_are_left_out(spark, tmp_path, vectors, comp
     assert len(queries.whitened_components(spark, str(tmp_path)).collect()) == components * len(vectors)
 
 
+@pytest.mark.parametrize("count", [0, 50])
+def test_a_saved_whitening_treats_later_vectors_exactly_alike(spark, tmp_path, count):
+    fitted = Whitening.fit(frame(spark, EMBEDDINGS, enumerate(correlated(count, 6).tolist())), components=3)
+    fitted.save(spark, f"{tmp_path}/whitening.npz")
+    loaded = Whitening.load(spark, f"{tmp_path}/whitening.npz")
+    later = frame(spark, EMBEDDINGS, enumerate([*correlated(4, 6).tolist(), None]))
+    assert rows(loaded.apply(later)) == rows(fitted.apply(later))
+    assert loaded.moments.count == count and loaded.explained.tolist() == fitted.explained.tolist()
+
+
 def test_too_many_dimensions(spark):
     with pytest.raises(JobError, match="dimensions"):
         Whitening.fit(frame(spark, EMBEDDINGS, [(1, [0.0] * (MOST_DIMENSIONS + 1))]))
