@@ -1,4 +1,4 @@
-"""What Python code needs when it runs in Spark's tasks: this package, and a way to open files."""
+"""What Python code needs when it runs in Spark's tasks: this package, small batches, and a way to open files."""
 
 import io
 import re
@@ -21,6 +21,9 @@ from fleetmeter.workspace import run_folder
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _QUALIFIED = re.compile(r"([^:/]+):(?://([^/]*))?(.*)", re.DOTALL)
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
+
 _ARCHIVE = "fleetmeter-tasks.zip"
 _shipping = Lock()
 
@@ -40,6 +43,12 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(path)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the user chose a size, send Python a few megabytes at a time. Both sides hold them outside the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 @contextmanager
 def pickled_by_value(*modules: str) -> Iterator[None]:
     """Let these modules' code travel inside pickles. The process that plans a Python stream gets no shipped files."""

@@ -24,7 +24,7 @@ from fleetmeter.sources.objects import read_objects
 from fleetmeter.sources.saved_files import Parsed, path_below
 from fleetmeter.sources.tables import BATCH_BYTES, SCHEMAS, arriving_files, load, source_must_exist
 from fleetmeter.streaming.telemetry import ProbeTailStream, ProbeTextStream
-from fleetmeter.workspace import concurrently, working_table
+from fleetmeter.workspace import LONG_ROWS, concurrently, working_table
 
 log = logging.getLogger(__name__)
 
@@ -208,7 +208,8 @@ def _land_documents(spark: SparkSession, sources: Mapping[str, str], data_dir: s
         if (files.isEmpty() or not unreadable.isEmpty()) and documents.isEmpty():
             log.warning("nothing at %s can be read; the %s documents stay as they were", sources[kind], kind)
         else:
-            documents.select("doc_id", "body").write.parquet(f"{table}/kind={kind}", "overwrite")
+            options = LONG_ROWS if kind == "ec2_page" else {}
+            documents.select("doc_id", "body").write.options(**options).parquet(f"{table}/kind={kind}", "overwrite")
     landed = load(spark, data_dir, "resource_docs").select("doc_id", "kind", "body")
     invalid = invalid_documents(landed.where(F.col("kind").isin(*sources)))
     broken = reduce(lambda some, more: some.union(more), (replies.unreadable for replies in parsed.values()))

@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetmeter.executors import ship_package
+from fleetmeter.executors import limit_arrow_batches, ship_package
 from fleetmeter.functions.text import trimmed
 from fleetmeter.operators.lookup import Lookup
 from fleetmeter.sources.saved_files import OPENING_LENGTH, Parsed, holds_lines
 from fleetmeter.sources.tables import source_must_exist
-from fleetmeter.workspace import working_table
+from fleetmeter.workspace import LONG_ROWS, working_table
 
-CHUNK_BYTES = 2**19
+CHUNK_BYTES = 2**17
 # A reply without the list is one document, and thus one row. Beyond this size it is reported instead.
 DOCUMENT_BYTES = 2**26
 
@@ -56,9 +56,10 @@ def read_lists(spark: SparkSession, source: str, field: str, chunk_bytes: int =
         pieces = spark.read.text(source, lineSep=",", recursiveFileLookup=True).where(~holds_lines())
         listing = spark.read.load(source, "binaryFile", recursiveFileLookup=True).where(~holds_lines())
     ship_package(spark)
+    limit_arrow_batches(spark)
     scanner, file = _Scanner(field, max(chunk_bytes, 2)), "xxhash64(_metadata.file_path) AS file"
     pieces = pieces.selectExpr(file, "_metadata.file_block_start AS block", "binary(value) AS text")
-    chunks = working_table(_map_rows(pieces, scanner.note_chunks, _CHUNKS), "reply-chunks")
+    chunks = working_table(_map_rows(pieces, scanner.note_chunks, _CHUNKS), "reply-chunks", **LONG_ROWS)
     files = listing.selectExpr(file, "_metadata.file_path AS saved_as", "_metadata.file_modification_time AS saved_at")
     places = Lookup.measure(_place_chunks(chunks.drop("text")).join(files, "file"))
 

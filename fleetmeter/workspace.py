@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+# Parquet options for rows of many kilobytes. By default a page takes a hundred rows, and a reader thousands at once.
+LONG_ROWS = {
+    "compression": "snappy",
+    "parquet.block.size": 2**20,
+    "parquet.enable.dictionary": False,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,13 +43,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def working_table(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a result once and keep it as Parquet below the shared root.
+def working_table(frame: DataFrame, purpose: str, **options: object) -> DataFrame:
+    """Compute a result once and keep it as Parquet, written with these options, below the shared root.
 
     Unlike a checkpoint, the table is compressed, is read by column and tells the planner its true size.
     """
     folder = run_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
+    frame.write.options(**options).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -3,7 +3,9 @@
 import gzip
 import json
 from random import Random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetmeter.errors import JobError
@@ -92,3 +94,17 @@ def test_kinds_land_side_by_side_and_a_cut_off_reply_is_reported(spark, tmp_path
     assert rows(spark.read.parquet(f"{data}/notices/resource_replies"), "opening") == [('[{}, {"res',)]
     with pytest.raises(JobError, match="cut.json"):
         read_documents(spark, f"{folder}/cut.json", "gcp_asset")
+
+
+def test_no_reader_has_to_hold_more_than_a_few_chunks_of_a_long_listing(spark, tmp_path, setting):
+    setting("spark.sql.files.minPartitionNum", "1")
+    setting("spark.sql.shuffle.partitions", "1")
+    reservations = [{"ReservationId": Random(number).randbytes(500).hex()} for number in range(12_000)]
+    source = write_files(tmp_path / "replies", {"all.json": json.dumps({"Reservations": reservations})})
+    landed = land_inventory_replies(spark, source, f"{tmp_path}/data", "ec2_page")
+    assert sum(len(json.loads(body)["Reservations"]) for (body,) in rows(landed, "body")) == len(reservations)
+    stored = read_lists(spark, source, "Reservations").rows.inputFiles()
+    chunks = [urlparse(path).path for path in stored if "reply-chunks" in path]
+    for files in (chunks, tmp_path.glob("data/resource_docs.parquet/*/*.parquet")):
+        footers = map(pq.read_metadata, files)
+        assert max(one.row_group(at).total_byte_size for one in footers for at in range(one.num_row_groups)) < 2**21
