@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.errors import JobError
 from fleetmeter.functions.periods import period_number, period_time
+from fleetmeter.operators.sizing import dealt_by
 from fleetmeter.operators.streaks import ends_streak, streak_id
 from fleetmeter.plans.metrics import INSTANCE_DIMENSION, MEMORY_USE, SERIES, TERMINATING_CAPACITY, Metric
 
@@ -123,14 +124,17 @@ def alarm_rule(
 
 def mark_alarms(datapoints: DataFrame, alarms: Sequence[Alarm]) -> DataFrame:
     """Every datapoint, and whether one of the alarms on its series and statistic is on in its period."""
+    rows = datapoints.count()
 
     def alarming(alarm: Alarm) -> DataFrame:
         metric, statistic = alarm.metric, alarm.statistic.title()
-        periods = alarm.evaluate(datapoints.where(F.col("statistic") == statistic))
+        watched = datapoints.where(metric.selects() & (F.col("statistic") == statistic))
+        periods = alarm.evaluate(dealt_by(watched, "dimension_value", rows=rows))
         names = map(F.lit, (metric.namespace, metric.name, metric.dimension))
         return periods.select(*names, metric.key, "period_start", F.lit(statistic), F.lit(True))
 
     key = [*SERIES, "period_start", "statistic"]
-    on = reduce(lambda some, more: some.union(more), map(alarming, alarms)).toDF(*key, "in_alarm").distinct()
-    marked = datapoints.withColumnRenamed("ts", "period_start").join(on, key, "left")
+    on = reduce(lambda some, more: some.union(more), map(alarming, alarms)).toDF(*key, "in_alarm")
+    points = dealt_by(datapoints.withColumnRenamed("ts", "period_start"), *key, rows=rows)
+    marked = points.join(dealt_by(on, *key, rows=rows).distinct(), key, "left")
     return marked.selectExpr(*key, "metric_value", "in_alarm IS TRUE AS in_alarm")

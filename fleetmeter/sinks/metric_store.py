@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.periods import DAY, period_number
+from fleetmeter.operators.sizing import dealt_by
 from fleetmeter.plans.metrics import INSTANCE_DIMENSION
 from fleetmeter.sinks.stored_table import DEFAULT_BUCKETS, StoredTable, hash_bucket
 from fleetmeter.workspace import materialize
@@ -39,7 +40,9 @@ class MetricStore:
         stored = self.table.read(landed.measures["partitions"])
         span = (F.timestamp_micros(F.lit(landed.measures[end]).cast("long")) for end in ("first", "last"))
         contested = F.col("ts").between(*span)
-        settled = _of_highest_download(stored.where(contested).unionByName(landed.frame))
+        rivals = stored.where(contested)
+        versions = dealt_by(rivals.unionByName(landed.frame), *DATAPOINT, rows=rivals.count() + landed.rows)
+        settled = _of_highest_download(versions)
         self.table.replace(landed.measures["partitions"], settled.unionByName(stored.where(~contested)))
 
     def points(self) -> DataFrame:
