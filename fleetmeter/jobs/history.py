@@ -26,8 +26,9 @@ class MetricHistory:
 
     def add(self, points: DataFrame, run_time: datetime, delivery: int) -> None:
         """Add samples in the periods that their age calls for. Each delivery number counts once, in any order."""
-        aged = self.retention.aged(as_history(points), run_time)
-        self.table.merge(aged, combined, Batch(0, f"delivery-{delivery}"))
+        aged, batch = self.retention.aged(as_history(points), run_time), Batch(0, f"delivery-{delivery}")
+        # Without stored periods, the aged rows are already one for each series and period.
+        self.table.merge(aged, combined if self.table.partitions() else lambda rows: rows, batch)
 
     def age(self, run_time: datetime) -> None:
         """Coarsen what has grown too old for its tier. Only those days are read, and expired ones not even that."""

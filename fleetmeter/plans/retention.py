@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.errors import JobError
 from fleetmeter.functions.periods import DAY, as_utc
+from fleetmeter.operators.sizing import dealt_by
 from fleetmeter.plans.metrics import SERIES
 
 # The provider's tiers, each as the length of its periods and the age up to which they are kept.
@@ -65,8 +66,9 @@ class Retention:
 
 
 def combined(history: DataFrame) -> DataFrame:
-    """One row for each series and period."""
-    return history.groupBy(*SERIES, "period_start", "period_seconds").agg(
+    """One row for each series and period. The given rows are counted first, so they should be cheap to read."""
+    key = (*SERIES, "period_start", "period_seconds")
+    return dealt_by(history, *key).groupBy(*key).agg(
         F.expr("sum(samples) AS samples"), F.expr("sum(total) AS total"), F.expr("max(maximum) AS maximum")
     )
 

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmeter.jobs.history import MetricHistory
 from fleetmeter.plans.alarms import HIGH_MEMORY, LOSING_CAPACITY, mark_alarms
+from fleetmeter.plans.retention import Retention
 from fleetmeter.sinks.metric_store import MetricStore, as_points
-from tests.support import rows
+from fleetmeter.workspace import working_table
+from tests.support import rows, utc
 
 TASK_ROWS = 250
 # Hashing and sampling deal rows nearly evenly.
@@ -54,3 +57,14 @@ def test_alarms_are_marked_in_small_tasks(spark):
     marked = mark_alarms(as_points(memory_datapoints(spark, 400)), [HIGH_MEMORY, LOSING_CAPACITY, HIGH_MEMORY])
     assert rows(marked.groupBy("in_alarm").count()) == [(False, 400), (True, 3_600)]
     assert largest_task(marked) <= MOST_ROWS
+
+
+def test_history_is_added_and_aged_in_small_tasks(spark, tmp_path):
+    history = MetricHistory(spark, str(tmp_path), Retention.parse())
+    for delivery, instances in enumerate((400, 3)):
+        samples = working_table(as_points(memory_datapoints(spark, instances)), "samples")
+        history.add(samples, utc("2026-02-10T12:00"), delivery)
+    assert rows(history.read().groupBy("period_seconds", "samples").count()) == [(1, 1, 3_970), (1, 2, 30)]
+    history.age(utc("2026-06-01T12:00"))
+    assert rows(history.read().groupBy("period_seconds", "samples").count()) == [(3_600, 10, 397), (3_600, 20, 3)]
+    assert largest_file(tmp_path) <= MOST_ROWS
