@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.periods import utc_date
+from fleetmeter.operators.sizing import task_count
 from fleetmeter.plans import telemetry
 from fleetmeter.sinks.appended_table import AppendedTable
 from fleetmeter.sinks.stored_table import Batch
@@ -87,8 +88,9 @@ class MetricPublishStream(Stream):
 
     def apply(self, prepared: DataFrame, batch: Batch) -> None:
         # Gathering each day's samples gives few files of even size, and is cheapest before they become seven rows.
-        day = utc_date(F.col("ts"))
-        samples = prepared.withColumn("day", day).hint("rebalance", "day")
+        # The writer sorts all seven, so it is their number that decides how many tasks there are.
+        day, tasks = utc_date(F.col("ts")), task_count(self.spark, prepared.count() * len(telemetry.METRICS))
+        samples = prepared.repartitionByRange(tasks, day, "instance_id", "ts")
         self.metrics.append(telemetry.published_metrics(samples).withColumn("day", day), str(batch), ["day"])
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """More metric rows mean more tasks, not larger ones. All samples are made up."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,8 +12,9 @@ from fleetmeter.jobs.history import MetricHistory
 from fleetmeter.plans.alarms import HIGH_MEMORY, LOSING_CAPACITY, mark_alarms
 from fleetmeter.plans.retention import Retention
 from fleetmeter.sinks.metric_store import MetricStore, as_points
+from fleetmeter.streaming.telemetry import MetricPublishStream
 from fleetmeter.workspace import working_table
-from tests.support import rows, utc
+from tests.support import rows, utc, write_parquet
 
 TASK_ROWS = 250
 # Hashing and sampling deal rows nearly evenly.
@@ -68,3 +70,13 @@ def test_history_is_added_and_aged_in_small_tasks(spark, tmp_path):
     history.age(utc("2026-06-01T12:00"))
     assert rows(history.read().groupBy("period_seconds", "samples").count()) == [(3_600, 10, 397), (3_600, 20, 3)]
     assert largest_file(tmp_path) <= MOST_ROWS
+
+
+def test_one_day_of_one_probe_is_published_in_small_tasks(spark, tmp_path):
+    noon = utc("2026-02-10T12:00")
+    lines = [("i-1", noon - timedelta(seconds=age), "1 2 3 4 5 6", 7, 8, noon) for age in range(600)]
+    source = write_parquet(tmp_path / "lines" / "day.parquet", "telemetry_lines", lines)
+    published = MetricPublishStream(spark, str(tmp_path / "stream")).catch_up(source)
+    assert rows(published.groupBy("metric_value").count()) == [(float(value), 600) for value in range(1, 8)]
+    assert {path.parent.name for path in tmp_path.rglob("part-*.parquet")} == {"day=2026-02-10"}
+    assert largest_file(tmp_path / "stream") <= MOST_ROWS
