@@ -32,7 +32,7 @@ class MetricStore:
         self.table = StoredTable(spark, folder, _SCHEMA, self._partition)
 
     def merge(self, datapoints: DataFrame, download: int) -> None:
-        """Take in the rows of `read_datapoints`, and keep all others. Only the time that they span is shuffled."""
+        """Take in the rows of `read_datapoints`, and keep all others. Only the time that they span is compared."""
         numbered, time = datapoints.withColumn("download", F.lit(download).cast("int")), F.unix_micros("ts")
         landed = materialize(numbered, partitions=F.collect_set(self._partition), first=F.min(time), last=F.max(time))
         if not landed.rows and self.table.version.number:
@@ -43,7 +43,9 @@ class MetricStore:
         rivals = stored.where(contested)
         versions = dealt_by(rivals.unionByName(landed.frame), *DATAPOINT, rows=rivals.count() + landed.rows)
         settled = _of_highest_download(versions)
-        self.table.replace(landed.measures["partitions"], settled.unionByName(stored.where(~contested)))
+        # The writer sorts all that a task holds, and one split of the stored files can hold millions of rows.
+        carried = dealt_by(stored.where(~contested), *DATAPOINT)
+        self.table.replace(landed.measures["partitions"], settled.unionByName(carried))
 
     def points(self) -> DataFrame:
         """All statistics in the shape that alarms and the other analyses read."""
@@ -55,7 +57,8 @@ class MetricStore:
             F.max(F.when(F.col("statistic") == name, F.col("metric_value"))).alias(name.lower())
             for name in dict.fromkeys(statistics)
         )
-        wide = self.table.read().groupBy(*DATAPOINT, "download").agg(F.struct(*values).alias("values"))
+        stored = dealt_by(self.table.read(), *DATAPOINT)
+        wide = stored.groupBy(*DATAPOINT, "download").agg(F.struct(*values).alias("values"))
         return wide.selectExpr(
             "namespace",
             "metric_name",

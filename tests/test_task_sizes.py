@@ -80,3 +80,19 @@ def test_one_day_of_one_probe_is_published_in_small_tasks(spark, tmp_path):
     assert rows(published.groupBy("metric_value").count()) == [(float(value), 600) for value in range(1, 8)]
     assert {path.parent.name for path in tmp_path.rglob("part-*.parquet")} == {"day=2026-02-10"}
     assert largest_file(tmp_path / "stream") <= MOST_ROWS
+
+
+def test_statistics_are_put_side_by_side_in_small_tasks(spark, tmp_path):
+    store, maxima = MetricStore(spark, str(tmp_path)), memory_datapoints(spark, 200, value=99)
+    store.merge(memory_datapoints(spark, 200).union(maxima.withColumn("statistic", F.lit("Maximum"))), download=1)
+    wide = store.datapoints()
+    assert rows(wide.groupBy("download", "average", "maximum").count()) == [(1, 90.0, 99.0, 2_000)]
+    assert largest_task(wide) <= MOST_ROWS
+
+
+def test_rows_outside_a_landings_time_are_carried_over_in_small_tasks(spark, tmp_path):
+    store, last = MetricStore(spark, str(tmp_path)), F.col("ts") == utc("2026-02-10T11:45")
+    store.table.insert(memory_datapoints(spark, 400).where(~last).withColumn("download", F.lit(1)))
+    store.merge(memory_datapoints(spark, 3).where(last), download=2)
+    assert rows(store.table.read().groupBy("download").count()) == [(1, 3_600), (2, 3)]
+    assert all(largest_file(tmp_path / folder) <= MOST_ROWS for folder in store.table.version.folders.values())
