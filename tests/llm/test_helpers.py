@@ -91,3 +91,13 @@ def test_notes_reach_their_rows_even_through_a_full_bitmap(spark, monkeypatch, w
     notes = spark.range(0, 2_000, 2).withColumn("note", -F.col("id"))
     joined = sparse_join.with_notes(spark.range(2_000).union(spark.range(1)), notes, "id")
     assert rows(joined) == [(number, None if number % 2 else -number) for number in range(2_000)]
+
+
+@pytest.mark.parametrize("words", [16, sparse_join.BITMAP_WORDS])
+def test_exactly_the_flagged_rows_are_kept(spark, monkeypatch, words):
+    monkeypatch.setattr(sparse_join, "BITMAP_WORDS", words)
+    given = spark.range(2_000).selectExpr("nullif(id DIV 2, 0) AS id")
+    wanted = given.where("id IS NULL OR id % 5 = 0")
+    kept = rows(sparse_join.keep_possible(given, wanted, F.col("id")))
+    assert kept == rows(sparse_join.flag_possible(given, wanted, F.col("id"), "flag").where("flag"), "id")
+    assert set(rows(wanted)) <= set(kept) and len(kept) < 1_000

@@ -4,11 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetmeter.llm import linking
+from fleetmeter.llm import crowds, linking
 from fleetmeter.llm.ngram_join import Banding, drop_near_copies, jaccard_join, ngram_sets
 from fleetmeter.llm.queries import load, ngram_jaccard_classes
+from fleetmeter.workspace import working_table
 from tests.llm.corpus import documents, link_summary, prose, watch_stored_rows
-from tests.support import data_dir, rows
+from tests.support import data_dir, physical_plan, rows
 
 
 def brute_force(records: list[tuple]) -> list[tuple]:
@@ -67,6 +68,21 @@ def test_texts_that_only_share_a_template_are_not_compared_all_with_all(spark, m
     assert seats[1] <= 5 * seats[0] and seats[1] <= 2 * 4_000
 
 
+def test_the_common_ngrams_of_a_crowd_are_dropped_inside_the_bitmap_join(spark, monkeypatch):
+    plans, template = {}, prose(-1, 200)
+
+    def explaining(table, purpose):
+        plans[purpose] = physical_plan(table)
+        return working_table(table, purpose)
+
+    monkeypatch.setattr(crowds, "working_table", explaining)
+    records = [(number, f"{template} pair{number // 2} own{number}") for number in range(40)]
+    linked = jaccard_join(documents(spark, records), block_rows=16)
+    assert rows(linked, "class_id", "n_links") == [(0, 39)] * 40
+    probes = [step for step in plans["prefixes"].splitlines() if "Join [_word" in step]
+    assert probes and all("LeftSemi" in step for step in probes)
+
+
 def test_the_sample_corpus_equals_brute_force(spark):
     records = rows(load(spark, data_dir("sf0.01"), "documents"), "doc_id", "text")
     assert rows(ngram_jaccard_classes(spark, data_dir("sf0.01"))) == brute_force(records)
